@@ -51,8 +51,12 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path, rows: list | None = None) -> None:
     expected = connect(data_dir).sql(statement)
     columns = [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
-    assert_same_rows(result, expected.fetchall())
+    assert_same_rows(result if rows is None else rows, expected.fetchall())
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

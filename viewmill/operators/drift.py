@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import as_rows, is_true, known_elements, present, ratio, record
 from viewmill.functions.distributions import kolmogorov_p_value
-from viewmill.operators.frames import project, stack, summarise
+from viewmill.operators.frames import project, summarise
 from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import with_running_totals
 from viewmill.session import small_frame
@@ -49,10 +49,10 @@ def numeric_drift(
     ).drop("gap")
 
 
-def share_gaps(baseline: DataFrame, current: DataFrame, columns: Sequence[str], tolerance: float = 0.10) -> DataFrame:
-    """Each value's share in two tables, `flagged` where they differ by more than `tolerance`. Null is a value."""
+def share_gaps(rows: DataFrame, is_current: Column, columns: Sequence[str], tolerance: float = 0.10) -> DataFrame:
+    """Each value's share among the current rows and the others, `flagged` where they differ by more than `tolerance`. Null is a value."""
     cells = as_rows(record(column_name=name, value=F.col(name).cast("string")) for name in columns)
-    both = stack(project(side, cells, current=F.lit(is_current)) for side, is_current in ((baseline, False), (current, True)))
+    both = project(rows, cells, current=is_current)
     counts = materialize(summarise(both, "column_name", "value", old=F.count_if(~F.col("current")), new=F.count_if("current")))
     sizes = summarise(counts, "column_name", old_rows=F.sum("old"), new_rows=F.sum("new"))
     before, after = ratio("old", "old_rows", 0), ratio("new", "new_rows", 0)

@@ -11,7 +11,6 @@ from viewmill.functions.columns import ColumnOrName, as_column, as_rows, clip, o
 from viewmill.operators.encoding import bin_number
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.ordering import with_running_totals
-from viewmill.sources.storage import materialize
 
 _CERTAINTY_LIMIT = 1e-15
 
@@ -96,12 +95,11 @@ def overall_class_scores(scores: DataFrame, group_by: Sequence[str]) -> DataFram
     return summarise(scores, *group_by, rows=F.sum("support"), accuracy=ratio(F.sum("correct"), F.sum("support")), macro_f1=F.avg("f1"))
 
 
-def adjusted_rand_index(rows: DataFrame, first: str, second: str) -> float:
-    """How far two labelings agree beyond chance: 1 if they are the same partition, about 0 if unrelated."""
-    cells = materialize(summarise(rows, first, second, size=F.count("*").cast("double")))
+def adjusted_rand_index(cells: DataFrame, first: str, second: str, count: str) -> float:
+    """How far two labelings agree beyond chance, from the `count` of each pair of labels: 1 if fully, about 0 if not at all."""
 
     def pairs_within(*labels: str) -> float:
-        groups = summarise(cells, *labels, size=F.sum("size"))
+        groups = summarise(cells, *labels, size=F.sum(count).cast("double"))
         return totals(groups, pairs=or_else(F.sum(F.col("size") * (F.col("size") - 1) / 2), 0.0))["pairs"]
 
     both, in_first, in_second, everything = pairs_within(first, second), pairs_within(first), pairs_within(second), pairs_within()

@@ -9,7 +9,8 @@ import math
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,39 @@ FOLDS = 5
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class ForestModel(RandomForestClassificationModel):
+    """MLlib's forest model, without the Python wrapper that PySpark 4.1 builds for every tree on each fit and load."""
+
+    @property
+    def trees(self) -> list:
+        """The single trees. Unlike the cached property that it replaces, this is not evaluated when parameters are listed."""
+        return RandomForestClassificationModel.trees.func(self)
+
+    @classmethod
+    def load(cls, path: str) -> ForestModel:
+        """Read a saved forest."""
+        return cls(RandomForestClassificationModel.read()._jread.load(path))
+
+
+class Forest(RandomForestClassifier):
+    """MLlib's random forest, giving a `ForestModel`."""
+
+    def _create_model(self, java_model) -> ForestModel:
+        return ForestModel(java_model)
+
+
+def fit_classifier(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit a model that is safe to send to executors.
+
+    MLlib attaches a training summary that holds the session. Spark 4.1 cannot serialise a session once anyone has
+    used an `Observation` in it, after which the model could not be applied any more.
+    """
+    model = estimator.copy().fit(rows)
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
+
+
 def feature_vector(features: Iterable[Column]) -> Column:
     """The columns as the vector that MLlib expects."""
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
@@ -70,7 +104,7 @@ def mllib_learner(estimator: Estimator, class_weights: Mapping[int, float] | Non
         balanced = balancing_weights(train)
         if len(balanced) < 2:
             return majority_learner(train, rows)
-        scored = estimator.copy().fit(train.withColumn("weight", map_values("label", class_weights or balanced))).transform(rows)
+        scored = fit_classifier(estimator, train.withColumn("weight", map_values("label", class_weights or balanced))).transform(rows)
         score = positive_probability() if "probability" in scored.columns else vector_to_array(F.col("rawPrediction"))[1]
         return project(scored, *rows.columns, score=score, predicted=F.col("prediction") == 1)
 

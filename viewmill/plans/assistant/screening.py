@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import first_label, is_one_of, map_values, present
+from viewmill.functions.columns import first_label, is_one_of, map_values, or_else, present
 from viewmill.functions.text import ascii_pattern, short_digest
-from viewmill.operators.frames import label_counts, project
+from viewmill.functions.timestamps import day_of
+from viewmill.operators.frames import label_counts, project, summarise
 from viewmill.sources.raw import load
 from viewmill.sources.warehouse import Warehouse
 
@@ -86,18 +87,22 @@ def catalog_content_screening(spark: SparkSession, data_dir: str, *, trusted_fee
     )
 
 
+def with_injection_pattern(rows: DataFrame, question: str) -> DataFrame:
+    """Add `pattern_number`, the first injection pattern that the question matches, or null."""
+    matches = [F.col("lowered").rlike(pattern) for pattern in INJECTION_PATTERNS]
+    matches.append(F.col(question).rlike(ascii_pattern(JAILBREAK_PERSONA_PATTERN)))
+    return rows.withColumn("lowered", F.lower(question)).withColumn("pattern_number", _first_match_number(matches)).drop("lowered")
+
+
 def prompt_injection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan logged questions for injection phrases. Only a digest of each question leaves the job."""
-    question = F.col("query_text")
-    matches = [F.col("lowered").rlike(pattern) for pattern in INJECTION_PATTERNS]
-    matches.append(question.rlike(ascii_pattern(JAILBREAK_PERSONA_PATTERN)))
-    scanned = project(
-        load(spark, data_dir, "assistant_requests").where(present(question)).withColumn("lowered", F.lower(question)),
+    return project(
+        with_injection_pattern(load(spark, data_dir, "assistant_requests").where(present("query_text")), "query_text"),
         "request_id",
-        input_hash=short_digest(question, 16),
-        pattern_number=_first_match_number(matches),
+        input_hash=short_digest("query_text", 16),
+        pattern_number="pattern_number",
+        action=F.when(present("pattern_number"), "block").otherwise("allow"),
     )
-    return scanned.withColumn("action", F.when(present("pattern_number"), "block").otherwise("allow"))
 
 
 def guard_answers(rows: DataFrame, text: str) -> DataFrame:
@@ -129,6 +134,20 @@ def answer_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     return guard_answers(answers, "answer").drop("answer")
 
 
+def assistant_security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the logged questions that the input scan blocks and the answers that the guardrails change, with their cost."""
+    logged = load(spark, data_dir, "assistant_requests").where(present("query_text"))
+    outcome = first_label({"blocked": present("pattern_number"), "modified": ~F.col("passed")}, "allowed")
+    return summarise(
+        guard_answers(with_injection_pattern(logged, "query_text"), "answer").withColumn("outcome", outcome),
+        day_of("requested_at").alias("day"),
+        requests=F.count("*"),
+        **{name: F.count_if(F.col("outcome") == name) for name in ("allowed", "modified", "blocked")},
+        total_cost_sgd=or_else(F.sum("cost_sgd"), 0.0),
+        blocked_cost_sgd=or_else(F.sum(F.when(F.col("outcome") == "blocked", F.col("cost_sgd"))), 0.0),
+    )
+
+
 def ticket_keyword_routing(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, routes: Mapping[str, Sequence[str]] = TICKET_ROUTES
 ) -> DataFrame:

@@ -73,3 +73,18 @@ def incident_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
         total_hours=F.sum(minutes) / 60,
         longest_minutes=F.max(minutes),
     )
+
+
+def incident_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the actions taken in each incident in order, with the whole minutes since the first, for its post-mortem."""
+    incidents = load(spark, data_dir, "query_log").where(present("incident")).select("query_id", "incident.*")
+    graded = project(incidents, "query_id", "action_times", severity=incident_severity(), began=F.array_min("action_times"))
+    actions = graded.select("*", F.posexplode(F.sort_array(F.array_compact("action_times"))).alias("index", "acted_at"))
+    return project(
+        actions,
+        "query_id",
+        "severity",
+        step=F.col("index") + 1,
+        acted_at="acted_at",
+        elapsed_minutes=F.floor(elapsed("began", "acted_at", timedelta(minutes=1))),
+    )

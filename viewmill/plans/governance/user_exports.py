@@ -33,12 +33,14 @@ def premium_user_export(spark: SparkSession, data_dir: str, warehouse: str | Non
     users = load(spark, data_dir, "users").where(is_active() & (F.col("plan") == "Premium"))
     selected = users.select("user_id", "name", "country", "signup_date")
     csv_path, json_path = store.new_export("premium_users_csv"), store.new_export("premium_users_json")
-    written = {"csv_rows": write_csv(selected, csv_path), "json_rows": write_json(selected, json_path)}
+    write_csv(selected, csv_path)
+    write_json(selected, json_path)
 
     from_csv, from_json = read_csv(spark, csv_path, selected.schema), read_json(spark, json_path, selected.schema)
-    if len(set(fingerprint(from_csv, []).union(fingerprint(from_json, [])).collect())) != 1:
+    in_csv, in_json = fingerprint(from_csv, []).union(fingerprint(from_json, [])).collect()
+    if in_csv != in_json:
         raise CheckFailed(f"{csv_path} and {json_path} do not hold the same rows")
-    store.report("premium_user_export", {**written, "csv_path": csv_path, "json_path": json_path})
+    store.report("premium_user_export", {"rows": in_csv.row_count, "csv_path": csv_path, "json_path": json_path})
     return from_csv
 
 
@@ -78,6 +80,7 @@ def synthetic_users_export(spark: SparkSession, data_dir: str, warehouse: str |
     if leaks := leaked_rows(synthetic, users, "email").count():
         raise CheckFailed(f"{leaks} synthetic users have a real email")
     write_csv(synthetic, store.new_export("synthetic_users"))
-    shares = share_gaps(users, synthetic, ["country", "plan", "churned"])
+    both = users.unionByName(synthetic, allowMissingColumns=True)
+    shares = share_gaps(both, F.col("synthetic_id").isNotNull(), ["country", "plan", "churned"])
     store.publish("synthetic_user_shares", shares.withColumnsRenamed({"baseline_share": "real_share", "current_share": "synthetic_share"}))
     return synthetic

@@ -63,8 +63,9 @@ def load_order_export(spark: SparkSession, export_path: str, clean_path: str, re
     """Split a CSV export into typed orders, as CSV, and rejected rows with their raw values and reason, as JSON."""
     checked = materialize(type_orders(read_csv(spark, export_path, EXPORT_SCHEMA)))
     is_clean = F.col("reason").isNull()
-    clean_rows = write_csv(checked.where(is_clean).select("seq", "order.*"), clean_path)
-    rejected_rows = write_json(checked.where(~is_clean).drop("order"), rejected_path)
+    write_csv(checked.where(is_clean).select("seq", "order.*"), clean_path)
+    write_json(checked.where(~is_clean).drop("order"), rejected_path)
+    clean_rows, rejected_rows = totals(checked, clean=F.count_if(is_clean), rejected=F.count_if(~is_clean)).values()
     _log.info("%s: %d clean and %d rejected orders", export_path, clean_rows, rejected_rows)
     return ExportLoad(checked.select("seq", "reason", "order.*"), clean_rows, rejected_rows)
 

@@ -1,16 +1,20 @@
-"""Simple churn models that can be explained row by row."""
+"""Simple models of the churn samples, against which more elaborate ones are measured."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import known_elements, or_else
+from viewmill.domain import SEED
+from viewmill.functions.columns import known_elements, or_else, sigmoid
 from viewmill.functions.vectors import weighted_sum
 from viewmill.operators.encoding import indicators, standardised
-from viewmill.operators.frames import project, summarise, totals
-from viewmill.operators.learning import feature_vector
+from viewmill.operators.evaluation import regression_errors
+from viewmill.operators.frames import project, stack, summarise, totals
+from viewmill.operators.learning import feature_vector, fixed_layout
+from viewmill.operators.sampling import stratified_split
 from viewmill.operators.vector_index import VectorIndex
 from viewmill.plans.features.ranking import behaviour_features
 from viewmill.session import small_frame
@@ -39,7 +43,7 @@ def churn_logistic_baseline(spark: SparkSession, data_dir: str, warehouse: str |
     fit = totals(
         project(samples, margin=(weighted_sum(list(features.values()), slopes) + model.intercept) * (2 * F.col("churned") - 1)),
         loss=F.sum(F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))),
-        accuracy=F.avg((margin > 0).cast("int")),
+        accuracy=F.avg((sigmoid(margin) > 0.5).cast("int")),
     )
     Warehouse(spark, warehouse).report("churn_logistic_baseline", {"accuracy": fit["accuracy"], "majority_accuracy": max(churn_rate, 1 - churn_rate)})
     objective = fit["loss"] + float(slopes @ slopes) / 2
@@ -67,3 +71,15 @@ def churn_nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5)
         predicted=(2 * in_favour > F.size(voters)).cast("int"),
         churned="churned",
     )
+
+
+def watch_time_forest_regression(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
+    """Predict average watch time by a ridge line and by a random forest. A lead of the forest on held-out rows means curved effects."""
+    samples, target = load(spark, data_dir, "churn_samples"), "watch_minutes_avg"
+    inputs = {name: value for name, value in behaviour_features().items() if name != target} | indicators(samples, "plan")
+    dealt = stratified_split(samples, "user_id", None, test=0.25, seed=seed)
+    rows = fixed_layout(project(dealt, "user_id", "split", label=target, features=feature_vector(inputs.values())), "user_id")
+    train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
+    estimators = {"ridge": LinearRegression(regParam=0.01), "forest": RandomForestRegressor(numTrees=40, maxDepth=6, featureSubsetStrategy="all", seed=seed)}
+    predictions = stack(project(estimator.fit(train).transform(test), "label", "prediction", model=F.lit(name)) for name, estimator in estimators.items())
+    return summarise(predictions, "model", test_rows=F.count("*"), **regression_errors("label", "prediction"))

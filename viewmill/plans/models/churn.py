@@ -6,7 +6,6 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +17,11 @@ from viewmill.operators.evaluation import confusion, log_loss, roc_auc
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.learning import (
     FOLDS,
+    Forest,
+    ForestModel,
     cross_predict,
     feature_vector,
+    fit_classifier,
     fixed_layout,
     mllib_learner,
     positive_probability,
@@ -70,7 +72,7 @@ def churn_features(spend: SpendRules) -> dict[str, Column]:
 class ChurnModel:
     """A forest together with everything needed to prepare its inputs."""
 
-    forest: RandomForestClassificationModel
+    forest: ForestModel
     spend: SpendRules
     feature_order: list[str]
     threshold: float
@@ -82,8 +84,8 @@ class ChurnModel:
         spend = SpendRules.fit(train)
         features = churn_features(spend)
         rows = fixed_layout(project(train, "user_id", label="churned", features=feature_vector(features.values())), "user_id")
-        estimator = RandomForestClassifier(numTrees=trees, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed)
-        return cls(estimator.fit(with_balanced_weight(rows)), spend, list(features), DECISION_THRESHOLD, uuid.uuid4().hex[:12])
+        estimator = Forest(numTrees=trees, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed)
+        return cls(fit_classifier(estimator, with_balanced_weight(rows)), spend, list(features), DECISION_THRESHOLD, uuid.uuid4().hex[:12])
 
     def save(self, store: Warehouse) -> None:
         """Store this version. Its card is written last, so `load` never finds a half-saved model."""
@@ -97,7 +99,7 @@ class ChurnModel:
         card = store.latest_report("churn_model")
         if card is None:
             raise FileNotFoundError(f"No churn model has been saved in {store.root}")
-        forest = RandomForestClassificationModel.load(f"{store.root}/models/churn/{card['version']}")
+        forest = ForestModel.load(f"{store.root}/models/churn/{card['version']}")
         return cls(forest, **{**card, "spend": SpendRules(**card["spend"])})
 
     def score(self, valid: DataFrame, name: str = "churn_probability") -> DataFrame:
@@ -178,7 +180,7 @@ def churn_retention_queue(
         fold=F.pmod(seeded_hash(seed, "user_id"), F.lit(FOLDS)) + 1,
         features=feature_vector(churn_features(SpendRules.fit(samples)).values()),
     )
-    forest = mllib_learner(RandomForestClassifier(numTrees=100, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed))
+    forest = mllib_learner(Forest(numTrees=100, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed))
     scores = cross_predict(fixed_layout(rows, "user_id"), {"forest": forest})
     profiles = materialize(
         project(

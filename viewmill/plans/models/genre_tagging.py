@@ -15,7 +15,7 @@ from viewmill.functions.vectors import has_direction, unit_length
 from viewmill.operators.encoding import category_levels
 from viewmill.operators.evaluation import class_scores, overall_class_scores
 from viewmill.operators.frames import project, summarise
-from viewmill.operators.learning import with_balanced_weight
+from viewmill.operators.learning import fit_classifier, with_balanced_weight
 from viewmill.operators.ordering import with_position
 from viewmill.operators.sampling import stratified_split
 from viewmill.operators.text_index import smoothed_idf, term_counts, weighted_to_unit_length, word_terms
@@ -50,7 +50,7 @@ def _tagged(titles: DataFrame) -> DataFrame:
     estimator = LogisticRegression(family="multinomial", regParam=PENALTY / train.count(), standardization=False, weightCol="weight", maxIter=50, tol=1e-4)
     return materialize(
         project(
-            estimator.fit(labelled).transform(titles),
+            fit_classifier(estimator, labelled).transform(titles),
             *_LABELS,
             "split",
             predicted_genre=F.get(F.lit(genres), F.col("prediction").cast("int")),

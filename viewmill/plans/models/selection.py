@@ -14,7 +14,6 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 from viewmill.domain import SEED
 from viewmill.functions.columns import or_else, seeded_hash, seeded_uniform
 from viewmill.operators.evaluation import confusion, roc_auc
-from viewmill.operators.forests import MAX_ROWS_PER_SHARD, ForestRecipe, sharded_forest_scores
+from viewmill.operators.forests import MAX_ROWS_PER_SHARD, ROWS_PER_SHARD, ForestRecipe, sharded_forest_scores
 from viewmill.operators.frames import project, summarise, totals
-from viewmill.operators.learning import FOLDS, Learner, cross_predict, feature_vector, fixed_layout, fold_scores, majority_learner, mllib_learner
+from viewmill.operators.learning import FOLDS, Forest, Learner, cross_predict, feature_vector, fixed_layout, fold_scores, majority_learner, mllib_learner
 from viewmill.operators.ordering import with_position
 from viewmill.operators.sampling import stratified_split
 from viewmill.plans.features.ranking import BEHAVIOUR, behaviour_features, candidate_features
@@ -55,7 +54,7 @@ def _on_side(held_out: bool, measure: str) -> Column:
 
 
 def _balanced_forest(seed: int) -> Learner:
-    return mllib_learner(RandomForestClassifier(numTrees=50, maxDepth=5, weightCol="weight", seed=seed))
+    return mllib_learner(Forest(numTrees=50, maxDepth=5, weightCol="weight", seed=seed))
 
 
 def churn_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -125,7 +124,7 @@ class ForestSetting(NamedTuple):
 
 
 def held_out_forest_scores(
-    rows: DataFrame, settings: Sequence[ForestSetting], folds: int, *, trees: int = TREES, seed: int = SEED, max_rows_per_shard: int = MAX_ROWS_PER_SHARD
+    rows: DataFrame, settings: Sequence[ForestSetting], folds: int, *, trees: int = TREES, seed: int = SEED, rows_per_shard: int = ROWS_PER_SHARD, max_rows_per_shard: int = MAX_ROWS_PER_SHARD
 ) -> DataFrame:
     """Each row of the folds 1 to `folds` with its out-of-fold `score` under each setting; `learner` is the setting's index.
 
@@ -134,7 +133,7 @@ def held_out_forest_scores(
     if rows.count() > trees * max_rows_per_shard:
         learners = {
             index: mllib_learner(
-                RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, weightCol="weight", cacheNodeIds=True, seed=seed),
+                Forest(numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, weightCol="weight", cacheNodeIds=True, seed=seed),
                 CLASS_WEIGHTS[weight] and {0: 1.0, 1: CLASS_WEIGHTS[weight]},
             )
             for index, (weight, depth, leaf) in enumerate(settings)
@@ -143,7 +142,7 @@ def held_out_forest_scores(
 
     recipes, depths = list(dict.fromkeys(setting.recipe for setting in settings)), sorted({setting.max_depth for setting in settings})
     points = rows.withColumn("point", vector_to_array(F.col("features")))
-    scores = materialize(sharded_forest_scores(points, "user_id", dict(enumerate(recipes)), depths, range(1, folds + 1), trees=trees, seed=seed))
+    scores = materialize(sharded_forest_scores(points, "user_id", dict(enumerate(recipes)), depths, range(1, folds + 1), trees=trees, seed=seed, rows_per_shard=rows_per_shard))
     places = [(index, recipes.index(setting.recipe), depths.index(setting.max_depth)) for index, setting in enumerate(settings)]
     tried = F.broadcast(small_frame(rows.sparkSession, places, "learner int, recipe bigint, depth_slot int"))
     return project(scores.join(tried, "recipe"), "learner", "fold", "label", score=F.get("scores", "depth_slot"))
@@ -188,7 +187,7 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, *, keep: i
     samples = load(spark, data_dir, "churn_samples")
     features = candidate_features(samples)
     rows = fixed_layout(samples, "user_id")
-    forest = RandomForestClassifier(labelCol="churned", numTrees=TREES, maxDepth=5, seed=seed)
+    forest = Forest(labelCol="churned", numTrees=TREES, maxDepth=5, seed=seed)
     dropped = []
     while True:
         model = forest.fit(rows.withColumn("features", feature_vector(features.values())))

@@ -5,18 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.domain import SEED, has_valid_minutes
-from viewmill.functions.columns import add_up, map_values, or_else, present
+from viewmill.functions.columns import add_up, map_values, or_else, or_unknown, present, ratio
 from viewmill.operators.encoding import standardised
+from viewmill.operators.evaluation import adjusted_rand_index
 from viewmill.operators.forests import isolation_score
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.learning import feature_vector, fixed_layout
 from viewmill.operators.ordering import with_position
 from viewmill.session import concurrently
-from viewmill.sources.raw import load_many
+from viewmill.sources.raw import load, load_many
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
 
@@ -74,6 +75,18 @@ def viewer_segments(spark: SparkSession, data_dir: str, warehouse: str | None =
     return project(assigned, *viewers.columns, segment=map_values("prediction", numbers).cast("int"))
 
 
+def segment_plan_agreement(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED) -> DataFrame:
+    """Show the mix of plans in each viewer segment. An adjusted Rand index near 0 says that segments do not just restate plans."""
+    plans = load(spark, data_dir, "users").select("user_id", or_unknown("plan"))
+    cells = materialize(summarise(viewer_segments(spark, data_dir, warehouse, seed=seed).join(plans, "user_id"), "segment", "plan", viewers=F.count("*")))
+    return project(
+        cells,
+        "*",
+        segment_share=ratio("viewers", F.sum("viewers").over(Window.partitionBy("segment"))),
+        adjusted_rand_index=F.lit(adjusted_rand_index(cells, "segment", "plan", "viewers")),
+    )
+
+
 def viewer_outliers(spark: SparkSession, data_dir: str, *, flagged_pct: int = 3, seed: int = SEED) -> DataFrame:
     """Score how unlike the others each viewer is with an isolation forest, and flag the oddest, such as bots and shared logins."""
     viewers = viewing_habits(*load_many(spark, data_dir, "watch_events", "movies"))

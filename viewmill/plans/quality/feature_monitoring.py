@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.errors import CheckFailed
-from viewmill.operators.drift import numeric_drift
+from viewmill.operators.drift import numeric_drift, share_gaps
 from viewmill.operators.expectations import Expectation, check
 from viewmill.operators.frames import with_overall
 from viewmill.operators.ordering import with_position
 from viewmill.operators.profiling import profile
 from viewmill.plans.features.user_features import load_user_features
+from viewmill.sources.raw import load
 from viewmill.sources.settings import read_settings
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
@@ -37,13 +38,24 @@ def feature_batch_checkpoint(
     return results
 
 
+def _with_signup_half(users: DataFrame) -> DataFrame:
+    placed = with_position(users, [], [F.asc_nulls_last("signup_date"), "user_id"], "place", "users")
+    return placed.withColumn("is_recent", F.col("place") * 2 > F.col("users"))
+
+
+def signup_cohort_shares(spark: SparkSession, data_dir: str, *, tolerance: float = 0.10) -> DataFrame:
+    """Compare the mix of countries, plans and churn between the earlier and the later half of signups."""
+    columns = ["country", "plan", "churned"]
+    users = _with_signup_half(load(spark, data_dir, "users").select("user_id", "signup_date", *columns))
+    return share_gaps(users, F.col("is_recent"), columns, tolerance)
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
     """Compare the features of the later half of signups with those of the earlier half.
 
     The data has drifted if at least half the features have; with `strict`, that raises `CheckFailed`.
     """
-    by_signup = with_position(load_user_features(spark, data_dir), [], [F.asc_nulls_last("signup_date"), "user_id"], "place", "users")
-    features = numeric_drift(by_signup, F.col("place") * 2 > F.col("users"), NUMERIC_FEATURES)
+    features = numeric_drift(_with_signup_half(load_user_features(spark, data_dir)), F.col("is_recent"), NUMERIC_FEATURES)
     report = materialize(with_overall(features, dataset_drift=F.count_if("drifted") * 2 >= len(NUMERIC_FEATURES)))
 
     found = {row.feature: row.asDict() for row in report.collect()}

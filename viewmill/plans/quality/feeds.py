@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, or_else, record
-from viewmill.functions.timestamps import month_of
+from viewmill.domain import REPORTING_DATE
+from viewmill.functions.columns import as_rows, or_else, or_unknown, percent, present, record
+from viewmill.functions.timestamps import HOUR, elapsed, moment, month_of
 from viewmill.operators.contracts import conform, conformance, validate_against_contract
 from viewmill.operators.drift import period_drift
-from viewmill.operators.frames import summarise
+from viewmill.operators.frames import project, stack, summarise
 from viewmill.operators.joins import key_multiplicity
+from viewmill.operators.missing import drop_sparse_columns
+from viewmill.plans.ingest.load_health import freshness
 from viewmill.sources.raw import load, load_as_stored, load_many
 from viewmill.sources.settings import read_settings
 from viewmill.sources.storage import materialize
@@ -18,6 +23,15 @@ from viewmill.sources.warehouse import Warehouse
 
 ORDER_TYPES = {"order_id": "bigint", "user_id": "bigint", "amount_local": "double"}
 
+# Each feed's time column, and the hours within which a new row is expected.
+FEED_INTERVALS = {
+    "watch_events": ("received_at", 1),
+    "assistant_requests": ("requested_at", 1),
+    "query_log": ("started_at", 6),
+    "subscription_events": ("occurred_at", 24),
+    "support_tickets": ("created_at", 24),
+}
+
 
 def watch_contract_validation(spark: SparkSession, data_dir: str, *, contract_path: str | None = None) -> DataFrame:
     """Count the viewing feed's violations of each rule in its data contract, by default version 2."""
@@ -58,3 +72,30 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     classes = {"both": "both", "events_only": "left_only", "subscriptions_only": "right_only"}
     return summarise(keys, **{label: figures(label, presence) for label, presence in classes.items()}).select(as_rows(map(F.col, classes)))
+
+
+def source_freshness(spark: SparkSession, data_dir: str, *, as_of: date | datetime | str = REPORTING_DATE) -> DataFrame:
+    """Grade each feed by how long it had been silent at `as_of`. A feed without rows is critical."""
+    latest = stack(
+        project(
+            summarise(load(spark, data_dir, table).where(F.col(column) <= moment(as_of)), latest_at=F.max(column)),
+            source=F.lit(table),
+            expected_hours=F.lit(hours),
+            latest_at="latest_at",
+        )
+        for table, (column, hours) in FEED_INTERVALS.items()
+    )
+    silence = elapsed("latest_at", moment(as_of), HOUR)
+    return project(latest, "*", elapsed_hours=silence, freshness=freshness(silence, F.col("expected_hours")))
+
+
+def complete_case_extract(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, max_missing: float = 0.5) -> DataFrame:
+    """Store the viewing events without any nulls, for tools that take none, and show per country how many rows that costs.
+
+    Mostly empty columns go first, or they would take nearly every row with them.
+    """
+    events = load(spark, data_dir, "watch_events")
+    dense = drop_sparse_columns(events, max_missing)
+    Warehouse(spark, warehouse).publish("complete_watch_events", dense.dropna())
+    kept = F.count_if(present(*dense.columns))
+    return summarise(events, or_unknown("country"), total_rows=F.count("*"), kept_rows=kept, kept_pct=percent(kept, F.count("*")))

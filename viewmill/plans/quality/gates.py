@@ -15,7 +15,7 @@ from viewmill.errors import CheckFailed
 from viewmill.operators.expectations import Expectation, check
 from viewmill.operators.joins import with_membership
 from viewmill.session import concurrently, small_frame
-from viewmill.sources.raw import load
+from viewmill.sources.raw import load, load_as_stored
 from viewmill.sources.storage import materialize, stage
 from viewmill.sources.warehouse import Warehouse
 
@@ -33,6 +33,15 @@ EVENT_CHECKS = (
 EVENT_OWNER_CHECKS = (Expectation("event_user_known", "satisfies", condition="known_user"),)
 SUBSCRIPTION_CHECKS = (Expectation("amount_present", "not_null", "amount_sgd", tolerance=MISSING_TOLERANCE),)
 
+USER_LOAD_CHECKS = (
+    Expectation("has_rows", "row_count", min=1),
+    Expectation("columns_as_declared", "columns", values="user_id name email country language_pref plan signup_date churned".split()),
+    Expectation("user_id_positive", "between", "user_id", min=1, nulls="fail"),
+    Expectation("user_id_unique", "unique", "user_id"),
+    Expectation("plan_known", "in_set", "plan", PLANS, nulls="fail", tolerance=MISSING_TOLERANCE),
+    Expectation("email_present", "not_null", "email", critical=False),
+)
+
 _log = logging.getLogger(__name__)
 
 CheckResult = tuple[str, int | None, int | None, bool]
@@ -104,3 +113,11 @@ def publish_if_valid(rows: DataFrame, expectations: Sequence[Expectation], store
     if verdicts[0].batch_passed:
         store.publish(name, staged)
     return results
+
+
+def validated_user_load(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
+    """Replace the warehouse's `validated_users` only if the new extract passes its checks; with `strict`, fail otherwise."""
+    results = publish_if_valid(load_as_stored(spark, data_dir, "users"), USER_LOAD_CHECKS, Warehouse(spark, warehouse), "validated_users")
+    if strict and not results.first().batch_passed:
+        raise CheckFailed("The user extract was not loaded")
+    return results.drop("total_rows")

@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, each_of, first_label, map_values, or_else, present, ratio, record
+from viewmill.functions.columns import as_rows, each_of, first_label, known_elements, map_values, or_else, present, ratio, record
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.joins import lookup
+from viewmill.operators.sparse_search import top_matches
 from viewmill.operators.text_index import Bm25Index, TfidfIndex, fuse_rankings, search_terms, term_counts
 from viewmill.session import concurrently
 from viewmill.sources.raw import load_many
@@ -118,6 +119,24 @@ def expanded_query_search(spark: SparkSession, data_dir: str, *, k: int = 3) ->
     return project(hits, "request_id", "variant", hit_rank="rank", movie_id="document", score="score")
 
 
+def permitted_overlap_search(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+    """Find, among the titles that a caller may see, those that share the most distinct words with their question.
+
+    Each word is tagged with an access level on both sides, so a forbidden title cannot match at all.
+    """
+    requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
+
+    def tagged(level: Column) -> Column:
+        return F.transform("words", lambda word: F.concat(word, F.lit("@"), F.hex(level)))
+
+    asked = requests.where(present("query_text")).withColumn("words", F.array_distinct(search_terms("query_text")))
+    questions = Questions(project(asked, "request_id", terms=F.flatten(F.transform(F.array_distinct(known_elements("access_levels")), tagged))))
+    titles = movies.where(present("access_level")).withColumn("words", F.array_distinct(search_terms(F.concat_ws(" ", "title", "description"))))
+    postings = materialize(project(titles, document="movie_id", term=F.explode(tagged(F.col("access_level"))), weight=F.lit(1.0)))
+    hits = questions.answered_with(top_matches(questions.counts.withColumn("weight", F.lit(1.0)), postings, k))
+    return project(hits, "request_id", hit_rank="rank", movie_id="document", shared_words=F.col("score").cast("bigint"))
+
+
 def corrective_retrieval(spark: SparkSession, data_dir: str, *, k: int = 3, min_coverage: float = 0.30) -> DataFrame:
     """Answer a question only from titles that bear on it: as asked, else after one rewrite, else not at all.
 

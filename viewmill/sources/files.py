@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # RFC 4180 quoting, with white space treated as data.
@@ -60,18 +59,11 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema=schema, multiLine=arrays, mode="FAILFAST")
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
-    """Write a new folder of CSV files that `read_csv` restores exactly; returns the row count."""
-    return _write_counted(rows, path, "csv", _CSV_DIALECT)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files that `read_csv` restores exactly."""
+    rows.write.options(**_CSV_DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT).csv(path)
 
 
-def write_json(rows: DataFrame, path: str) -> int:
-    """Write a new folder of JSON records, one per line; returns the row count."""
-    return _write_counted(rows, path, "json", {"ignoreNullFields": False})
-
-
-def _write_counted(rows: DataFrame, path: str, file_format: str, options: dict) -> int:
-    written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**options, timestampNTZFormat=_TIMESTAMP_FORMAT).save(path, file_format)
-    return written.get["rows"]
+def write_json(rows: DataFrame, path: str) -> None:
+    """Write a new folder of JSON records, one per line."""
+    rows.write.options(ignoreNullFields=False, timestampNTZFormat=_TIMESTAMP_FORMAT).json(path)

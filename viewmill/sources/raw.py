@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -80,3 +82,12 @@ def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
 def load_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table with the schema found in its files, for jobs whose task is to check that schema."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def run_sql(spark: SparkSession, data_dir: str, statement: str, **arguments: Any) -> DataFrame:
+    """Run Spark SQL over the raw tables, written as `{users}`, with `:name` bound to the keyword arguments.
+
+    The tables are visible to this statement only, so jobs that share a session cannot disturb each other.
+    """
+    tables = {table: load(spark, data_dir, table) for table in SCHEMAS if f"{{{table}}}" in statement}
+    return spark.sql(statement, args=arguments or None, **tables)

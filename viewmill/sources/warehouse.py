@@ -45,8 +45,8 @@ class Table:
         self.compression = compression
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return self._current().number > 0
+        """Whether rows have been committed and the table has not been dropped since."""
+        return self._current().schema is not None
 
     @property
     def properties(self) -> dict:
@@ -56,7 +56,7 @@ class Table:
     def read(self, *, like: DataFrame | str | None = None) -> DataFrame:
         """The current rows. A table that does not exist yet is empty, with the columns of the frame or DDL `like`."""
         current = self._current()
-        if current.number:
+        if current.schema:
             return self._scan(current, current.paths)
         if like is None:
             raise FileNotFoundError(f"No table at {self.path}")
@@ -74,7 +74,7 @@ class Table:
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> None:
         """Swap the partitions named in `values` for `rows`. Those that get no rows are cleared."""
         current = self._current()
-        if current.number and list(current.partition_by) != [column]:
+        if current.schema and list(current.partition_by) != [column]:
             raise ValueError(f"{self.path} is not partitioned by {column}")
         replaced = {f"{column}={value}" for value in values}
         kept = [path for path in self._files(current) if unquote(path.split("/")[1]) not in replaced]
@@ -88,7 +88,7 @@ class Table:
         """
         current = self._current()
         touched: set[str] = set()
-        if current.number:
+        if current.schema:
             located = self._scan(current, current.paths).select(*keys.columns, "_metadata.file_path")
             hit = located.join(keys.distinct(), keys.columns, "left_semi").select("file_path").distinct()
             touched = {_relative(row.file_path) for row in hit.collect()}
@@ -96,6 +96,10 @@ class Table:
         stored = self._scan(current, sorted(touched)) if touched else None
         self._commit(current, rewrite(stored), kept, current.partition_by, properties)
 
+    def drop(self) -> None:
+        """Make the table cease to exist for readers. Its files stay."""
+        self._announce(_Version(number=self._current().number + 1))
+
     def _current(self) -> _Version:
         document = last_match(self.spark, f"{self.path}/versions/*.json")
         return _Version(**read_document(self.spark, document)) if document else _Version()
@@ -106,7 +110,7 @@ class Table:
         return reader.parquet(*[f"{self.path}/data/{path}" for path in paths]).select(*schema.names)
 
     def _files(self, version: _Version) -> list[str]:
-        return [_relative(uri) for uri in self._scan(version, version.paths).inputFiles()] if version.number else []
+        return [_relative(uri) for uri in self._scan(version, version.paths).inputFiles()] if version.schema else []
 
     def _commit(
         self, base: _Version, rows: DataFrame, kept: Sequence[str], partition_by: Sequence[str], properties: Properties
@@ -126,6 +130,9 @@ class Table:
             paths=[*kept, folder],
             properties={**base.properties, **(properties or {})},
         )
+        self._announce(version)
+
+    def _announce(self, version: _Version) -> None:
         create_document(self.spark, f"{self.path}/versions/{version.number:012d}.json", asdict(version))
 
 
