@@ -187,11 +187,26 @@ def test_sharded_forests_agree_with_mllib(spark):
     settings = [ForestSetting("none", 6, 2), ForestSetting("w10", 2, 2)]
     sharded, mllib = (held_out_forest_scores(rows, settings, 1, trees=30, **limits).toPandas() for limits in ({"rows_per_shard": 400}, {"max_rows_per_shard": 1}))
     assert len(sharded) == len(mllib) == 800
-    np.testing.assert_allclose(sharded.groupby("learner").score.mean(), mllib.groupby("learner").score.mean(), atol=0.05)
-    deep = [scores[scores.learner == 0] for scores in (sharded, mllib)]
+    deep, shallow = ([scores[scores.learner == learner] for scores in (sharded, mllib)] for learner in (0, 1))
+    # MLlib merges leaves that predict the same class, which flattens the weighted forest; only decisions compare.
+    assert shallow[1].score.std() < 0.05 and [(scores.score >= 0.5).mean() for scores in shallow] == pytest.approx([1, 1], abs=0.05)
+    assert deep[0].score.mean() == pytest.approx(deep[1].score.mean(), abs=0.05)
     assert auc(deep[0].label, deep[0].score) == pytest.approx(auc(deep[1].label, deep[1].score), abs=0.02)
 
 
+@pytest.mark.parametrize(("class_weight", "expected"), [("none", (0.1, 0.5)), ("w10", (10 / 19, 10 / 11)), ("balanced", (7 / 34, 0.7))])
+def test_sharded_forests_give_the_weighted_share_of_each_leaf(spark, class_weight, expected):
+    side, draw = F.col("id") % 2, F.floor(F.col("id") / 2) % 10
+    rows = spark.range(2200).select(
+        F.col("id").alias("user_id"),
+        (F.col("id") < 200).cast("int").alias("fold"),
+        (draw < 1 + 4 * side).cast("int").alias("label"),
+        feature_vector([side]).alias("features"),
+    )
+    scores = held_out_forest_scores(rows, [ForestSetting(class_weight, 30, 1)], 1, rows_per_shard=1100)
+    assert sorted({row.score for row in scores.collect()}) == pytest.approx(expected, abs=0.02)
+
+
 def test_models_can_be_applied_in_a_session_that_has_used_observations(spark):
     rows = spark.newSession().range(20).select((F.col("id") % 2).alias("label"), feature_vector([F.col("id") % 2]).alias("features"))
     rows.observe(Observation(), F.count("*")).collect()

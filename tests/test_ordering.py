@@ -17,7 +17,9 @@ from viewmill.session import small_frame
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
 
-IN_ORDER = Window.partitionBy("key").orderBy("id")
+
+def in_order():
+    return Window.partitionBy("key").orderBy("id")
 
 
 @pytest.fixture(scope="module")
@@ -35,17 +37,17 @@ def rows(spark, records):
 
 def test_positions_and_equal_parts(rows):
     placed = with_position(rows, ["key"], ["id"], "place", "size").select("id", "place", equal_part("place", "size", 7))
-    assert_same_rows(placed, rows.select("id", F.row_number().over(IN_ORDER), F.ntile(7).over(IN_ORDER)))
+    assert_same_rows(placed, rows.select("id", F.row_number().over(in_order()), F.ntile(7).over(in_order())))
 
 
 def test_running_totals(rows):
     amount = F.coalesce("value", F.lit(0))
-    expected = rows.select("*", F.sum(amount).over(IN_ORDER), F.sum(amount).over(Window.partitionBy("key")))
+    expected = rows.select("*", F.sum(amount).over(in_order()), F.sum(amount).over(Window.partitionBy("key")))
     assert_same_rows(with_running_totals(rows, ["key"], ["id"], so_far="value"), expected)
 
 
 def test_earlier_maximum(rows):
-    expected = rows.select("*", F.max("value").over(IN_ORDER.rowsBetween(Window.unboundedPreceding, -1)))
+    expected = rows.select("*", F.max("value").over(in_order().rowsBetween(Window.unboundedPreceding, -1)))
     assert_same_rows(with_earlier_maximum(rows, ["key"], ["id"], "value", "largest"), expected)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewmill.errors import CheckFailed
 from viewmill.functions.columns import all_of, first_label, is_true, present
 from viewmill.functions.timestamps import moment
-from viewmill.operators.frames import project, summarise, totals
+from viewmill.operators.frames import summarise, totals
 from viewmill.operators.ordering import with_earlier_maximum
 
 

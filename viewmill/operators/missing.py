@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import ColumnOrName, ratio
 from viewmill.operators.frames import project, totals
-from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import with_known_neighbours
-from viewmill.operators.quantiles import quantiles
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
@@ -26,11 +24,6 @@ def drop_sparse_columns(rows: DataFrame, max_missing: float = 0.0) -> DataFrame:
     return rows.drop(*[name for name, share in missing.items() if share > max_missing])
 
 
-def with_group_median(rows: DataFrame, group_by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the exact median of `value` in each row's group, the usual fill for its nulls."""
-    return lookup(rows, quantiles(rows, group_by, value, **{name: 0.5}), group_by, match_nulls=True)
-
-
 def with_neighbour_fills(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Add `forward_fill`, `backward_fill` and `interpolated` for `value`, within each group.
 

@@ -20,7 +20,7 @@ REVENUE, VIEWERS, COMPLETION = "Monthly MRR (S$)", "Active Viewers", "Completion
 
 
 def _one_decimal(numerator: Column, denominator: Column) -> Column:
-    """An exact quotient of whole numbers, so that halves round the same way everywhere."""
+    """An exact quotient of whole numbers, so that halves are rounded the same way everywhere."""
     return F.round(F.try_divide(numerator.cast("decimal(20,0)"), denominator), 1)
 
 
