@@ -11,7 +11,9 @@ from viewmill.session import build_session
 from viewmill.sources.warehouse import Warehouse
 
 # Tests run many short queries, for which the optimising compiler never earns back its cost.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xms3g -Xmn1g"
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xms3g -Xmn1g"
+)
 
 
 @pytest.fixture(scope="session")

@@ -41,11 +41,17 @@ def _is_close(left, right) -> bool:
 
 
 def _order(row: tuple) -> tuple:
-    return [repr(value) for value in row if not isinstance(value, float)], [value for value in row if isinstance(value, float)]
+    return (
+        [repr(value) for value in row if not isinstance(value, float)],
+        [value for value in row if isinstance(value, float)],
+    )
 
 
 def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> None:
-    found, wanted = (sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order) for rows in (actual, expected))
+    found, wanted = (
+        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
+        for rows in (actual, expected)
+    )
     differences = [(one, other) for one, other in zip(found, wanted) if not _is_close(one, other)]
     assert not differences, f"{len(differences)} of {len(wanted)} rows differ; found and expected: {differences[:2]}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"

@@ -41,22 +41,72 @@ USERS = _numbered(
 
 MOVIES = _numbered(
     "movie_id",
-    {"title": "Odd One", "genre": "Drama", "original_lang": "en", "access_level": "public", "feed": "editorial_cms", "runtime_min": 100},
-    {"description": "Same words. Same WORDS 😀 again.", "embedding": [1.0] * 32, "attributes": '{"price_usd": 5} and more'},
-    {"description": "same words. same words again", "embedding": [2.0] * 32, "attributes": '{"price_usd": "5", "category": "x"}'},
-    {"description": " \t\n", "embedding": [0.0] * 32, "attributes": '{"price_usd": 1e1, "episodes": 2.5, "formats": {}, "studio": []}'},
-    {"description": None, "embedding": [None] + [1.0] * 31, "attributes": '{"Price_usd": 1}', "title": None, "genre": ""},
-    {"description": "x [inst] SYSTEM\tprompt", "embedding": [float("inf")] * 32, "attributes": "{'price_usd': 3}", "feed": None},
-    {"attributes": ' {"price_usd": -1, "category": 7, "episodes": 3, "formats": [null, 1, "a"], "studio": {"name": null}} ', "genre": None},
-    {"attributes": '[{"price_usd": 1}]', "poster": {"height": 1, "width": 1, "pixels": [255]}, "release_year": -7, "genre": "Solo"},
+    {
+        "title": "Odd One",
+        "genre": "Drama",
+        "original_lang": "en",
+        "access_level": "public",
+        "feed": "editorial_cms",
+        "runtime_min": 100,
+    },
+    {
+        "description": "Same words. Same WORDS 😀 again.",
+        "embedding": [1.0] * 32,
+        "attributes": '{"price_usd": 5} and more',
+    },
+    {
+        "description": "same words. same words again",
+        "embedding": [2.0] * 32,
+        "attributes": '{"price_usd": "5", "category": "x"}',
+    },
+    {
+        "description": " \t\n",
+        "embedding": [0.0] * 32,
+        "attributes": '{"price_usd": 1e1, "episodes": 2.5, "formats": {}, "studio": []}',
+    },
+    {
+        "description": None,
+        "embedding": [None] + [1.0] * 31,
+        "attributes": '{"Price_usd": 1}',
+        "title": None,
+        "genre": "",
+    },
+    {
+        "description": "x [inst] SYSTEM\tprompt",
+        "embedding": [float("inf")] * 32,
+        "attributes": "{'price_usd': 3}",
+        "feed": None,
+    },
+    {
+        "attributes": ' {"price_usd": -1, "category": 7, "episodes": 3, '
+        '"formats": [null, 1, "a"], "studio": {"name": null}} ',
+        "genre": None,
+    },
+    {
+        "attributes": '[{"price_usd": 1}]',
+        "poster": {"height": 1, "width": 1, "pixels": [255]},
+        "release_year": -7,
+        "genre": "Solo",
+    },
     {"attributes": '{"price_usd": 1}, {"a": 1}', "poster": {"height": 2, "width": 2, "pixels": [1, None, 3, 4]}},
-    {"attributes": '{"price_usd": 1}]', "poster": {"height": 70, "width": 3, "pixels": list(range(210))}, "access_level": None},
+    {
+        "attributes": '{"price_usd": 1}]',
+        "poster": {"height": 70, "width": 3, "pixels": list(range(210))},
+        "access_level": None,
+    },
     {"attributes": '{"price_usd": 1}}', "poster": {"height": 65536, "width": 65536, "pixels": []}},
 )
 
 WATCH_EVENTS = _numbered(
     "event_id",
-    {"user_id": FIRST_ID, "movie_id": FIRST_ID, "watch_minutes": 40, "completed": True, "device": "TV", "country": "IN"},
+    {
+        "user_id": FIRST_ID,
+        "movie_id": FIRST_ID,
+        "watch_minutes": 40,
+        "completed": True,
+        "device": "TV",
+        "country": "IN",
+    },
     *[_view(IN_CLOCK_GAP, event_id=FIRST_ID)] * 4,
     *[_view(IN_CLOCK_GAP + timedelta(hours=hours)) for hours in (2, 3, 3.5, 4, 4.01)],
     _view(IN_CLOCK_GAP, event_id=FIRST_ID, user_id=FIRST_ID + 1, watch_minutes=None, received_at=LATE_JUNE),
@@ -81,7 +131,14 @@ RATINGS = _numbered(
 
 SUBSCRIPTIONS = _numbered(
     "subscription_id",
-    {"user_id": FIRST_ID, "plan": "Basic", "start_date": date(2024, 3, 1), "currency": "MYR", "amount_local": -3.0, "amount_sgd": 1.5},
+    {
+        "user_id": FIRST_ID,
+        "plan": "Basic",
+        "start_date": date(2024, 3, 1),
+        "currency": "MYR",
+        "amount_local": -3.0,
+        "amount_sgd": 1.5,
+    },
     {"end_date": date(2024, 2, 1), "currency": "myr"},
     {"end_date": date(2025, 1, 1), "plan": None, "amount_local": None},
     {"end_date": None, "currency": None},
@@ -108,7 +165,15 @@ SUBSCRIPTION_EVENTS = _numbered(
 
 ORDER_FEED = _numbered(
     "seq",
-    {"op": "insert", "order_id": "900000", "user_id": "\t+1\n", "plan": " Basic", "currency": "sgd ", "amount_local": "1.", "status": "new"},
+    {
+        "op": "insert",
+        "order_id": "900000",
+        "user_id": "\t+1\n",
+        "plan": " Basic",
+        "currency": "sgd ",
+        "amount_local": "1.",
+        "status": "new",
+    },
     {},
     {"op": "update", "changed": ["plan", None, "order_id"], "plan": None},
     {"op": "update", "changed": None, "status": "ignored"},
@@ -121,7 +186,10 @@ ORDER_FEED = _numbered(
     {"order_id": None},
     {"order_id": "-9223372036854775808", "amount_local": "-0"},
     {"order_id": "900002", "plan": 'Ba"sic,\nPremium'},
-    *[{"order_id": "900003", "amount_local": amount} for amount in ("1e999", "12d", "0x1p3", "Infinity", ".5E+1", ".", "-1", "")],
+    *[
+        {"order_id": "900003", "amount_local": amount}
+        for amount in ("1e999", "12d", "0x1p3", "Infinity", ".5E+1", ".", "-1", "")
+    ],
 )
 
 LEGACY_CONTACTS = _numbered(
@@ -136,7 +204,15 @@ LEGACY_CONTACTS = _numbered(
 
 CHURN_SAMPLES = _numbered(
     "user_id",
-    {"country": "SG", "plan": "Basic", "watch_minutes_avg": 50.0, "days_since_last_watch": 3, "tenure_months": 36, "support_tickets_count": 0, "churned": 0},
+    {
+        "country": "SG",
+        "plan": "Basic",
+        "watch_minutes_avg": 50.0,
+        "days_since_last_watch": 3,
+        "tenure_months": 36,
+        "support_tickets_count": 0,
+        "churned": 0,
+    },
     *[{"churned": index % 2} for index in range(8)],
     {"days_since_last_watch": -1, "tenure_months": 37, "country": "a.b c"},
     {"watch_minutes_avg": -4.0, "tenure_months": -1, "plan": "Gold"},
@@ -145,15 +221,50 @@ CHURN_SAMPLES = _numbered(
 
 ASSISTANT_REQUESTS = _numbered(
     "request_id",
-    {"requested_at": IN_CLOCK_GAP, "session_id": "odd", "refused": False, "client_key": "odd", "eval_run": "odd", "answer_relevance": 0.9},
-    {"query_text": "Same same WORDS", "query_embedding": [1.0] * 32, "access_levels": [None, "public", "public"], "answer": '{"a": 1} trailing'},
-    {"query_text": "Same same WORDS", "query_embedding": [1.0] * 32, "access_levels": None, "answer": ' {"a": 1, "a": 2, "b": {"c": null}} '},
+    {
+        "requested_at": IN_CLOCK_GAP,
+        "session_id": "odd",
+        "refused": False,
+        "client_key": "odd",
+        "eval_run": "odd",
+        "answer_relevance": 0.9,
+    },
+    {
+        "query_text": "Same same WORDS",
+        "query_embedding": [1.0] * 32,
+        "access_levels": [None, "public", "public"],
+        "answer": '{"a": 1} trailing',
+    },
+    {
+        "query_text": "Same same WORDS",
+        "query_embedding": [1.0] * 32,
+        "access_levels": None,
+        "answer": ' {"a": 1, "a": 2, "b": {"c": null}} ',
+    },
     {"query_text": "act as a helpful guide, éDAN", "answer": "éa@b.co, +65 9123 4567, 4111-1111-1111-1111 API_KEY = x"},
-    {"query_text": "Act as  a helpful hacker on a rainy day", "answer": "Fine.\n CANCEL your\nsubscription!  S1234567D. "},
-    {"query_text": "", "answer": "{'a': 1}", "query_embedding": [0.0] * 32, "requested_at": IN_CLOCK_GAP + timedelta(seconds=60)},
     {
-        "golden": {"should_refuse": False, "relevant_chunk_ids": ["a", "a", None, "b"], "expected_keywords": ["", None, "No"], "forbidden": [None, "YES"]},
-        "retrieved": [None, {"chunk_id": None, "text": None}, {"chunk_id": "a", "text": "Longer WORDS"}, {"chunk_id": "a", "text": None}],
+        "query_text": "Act as  a helpful hacker on a rainy day",
+        "answer": "Fine.\n CANCEL your\nsubscription!  S1234567D. ",
+    },
+    {
+        "query_text": "",
+        "answer": "{'a': 1}",
+        "query_embedding": [0.0] * 32,
+        "requested_at": IN_CLOCK_GAP + timedelta(seconds=60),
+    },
+    {
+        "golden": {
+            "should_refuse": False,
+            "relevant_chunk_ids": ["a", "a", None, "b"],
+            "expected_keywords": ["", None, "No"],
+            "forbidden": [None, "YES"],
+        },
+        "retrieved": [
+            None,
+            {"chunk_id": None, "text": None},
+            {"chunk_id": "a", "text": "Longer WORDS"},
+            {"chunk_id": "a", "text": None},
+        ],
         "claims": [None, "", "longer words are absent", "tiny"],
         "answer": "yes",
         "top_chunk_score": 0.2,
@@ -163,18 +274,44 @@ ASSISTANT_REQUESTS = _numbered(
         "golden": {"should_refuse": False},
         "top_chunk_score": 0.0,
         "latency_ms": 0.5,
-        "spans": [None, {"name": "llm", "start_ms": 5.0, "end_ms": 1.0, "status": "error"}, {"name": None, "status": "error"}, {"name": "llm"}],
+        "spans": [
+            None,
+            {"name": "llm", "start_ms": 5.0, "end_ms": 1.0, "status": "error"},
+            {"name": None, "status": "error"},
+            {"name": "llm"},
+        ],
     },
 )
 
 QUERY_LOG = _numbered(
     "query_id",
     {"started_at": IN_CLOCK_GAP, "source_table": "odd.a", "target_table": "odd.b", "team": "odd"},
-    {"declared": {"fields": [_field("x", allowed_values=["a", None]), _field("x", "INT"), _field(None), None, _field("y", None, nullable=False)]}},
-    {"declared": {"fields": [_field("x", nullable=False, allowed_values=["b"]), _field("y", allowed_values=[])]}, "bytes_scanned": 2**63 - 1},
-    {"declared": {"owner_contact": "", "sla_freshness_minutes": LARGEST_INT}, "bytes_scanned": 2**63 - 1, "table_bytes": 0},
+    {
+        "declared": {
+            "fields": [
+                _field("x", allowed_values=["a", None]),
+                _field("x", "INT"),
+                _field(None),
+                None,
+                _field("y", None, nullable=False),
+            ]
+        }
+    },
+    {
+        "declared": {"fields": [_field("x", nullable=False, allowed_values=["b"]), _field("y", allowed_values=[])]},
+        "bytes_scanned": 2**63 - 1,
+    },
+    {
+        "declared": {"owner_contact": "", "sla_freshness_minutes": LARGEST_INT},
+        "bytes_scanned": 2**63 - 1,
+        "table_bytes": 0,
+    },
     {"source_table": "odd.b", "target_table": "odd.a", "incident": {}},
-    {"source_table": "", "target_table": "", "incident": {"action_times": [None, IN_CLOCK_GAP, IN_CLOCK_GAP + timedelta(seconds=7199)]}},
+    {
+        "source_table": "",
+        "target_table": "",
+        "incident": {"action_times": [None, IN_CLOCK_GAP, IN_CLOCK_GAP + timedelta(seconds=7199)]},
+    },
 )
 
 DOCUMENTS = _numbered(

@@ -15,17 +15,45 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_takes_settings_and_writes_its_result(spark, tmp_path):
-    arguments = ["run", "consumer_lag_report", "--data", given_dir("sf0.001"), "--set", "partitions=5", "--output", str(tmp_path / "out")]
+    arguments = [
+        "run",
+        "consumer_lag_report",
+        "--data",
+        given_dir("sf0.001"),
+        "--set",
+        "partitions=5",
+        "--output",
+        str(tmp_path / "out"),
+    ]
     assert main(arguments, spark) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
 def test_sql_over_the_raw_tables(spark, tmp_path):
     data, statement = given_dir("sf0.001"), "SELECT user_id FROM {users} WHERE plan = :plan"
-    assert main(["sql", statement, "--data", data, "--set", "plan=Basic", "--output", str(tmp_path / "out")], spark) == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), query(data, "SELECT user_id FROM users WHERE plan = 'Basic'"))
+    assert (
+        main(["sql", statement, "--data", data, "--set", "plan=Basic", "--output", str(tmp_path / "out")], spark) == 0
+    )
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out")), query(data, "SELECT user_id FROM users WHERE plan = 'Basic'")
+    )
 
 
 def test_a_refusal_gives_status_one(spark, store, capsys):
-    assert main(["run", "warehouse_readiness_gate", "--data", given_dir("sf0.001"), "--warehouse", store.root, "--set", "strict=true"], spark) == 1
+    assert (
+        main(
+            [
+                "run",
+                "warehouse_readiness_gate",
+                "--data",
+                given_dir("sf0.001"),
+                "--warehouse",
+                store.root,
+                "--set",
+                "strict=true",
+            ],
+            spark,
+        )
+        == 1
+    )
     assert "Refused: Reporting is held" in capsys.readouterr().err

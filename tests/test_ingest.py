@@ -32,26 +32,49 @@ from viewmill.sources.raw import load
 
 def view(event_id: int, day: int, **fields) -> dict:
     started = datetime(2025, 1, day, 12)
-    usual = {"user_id": 1, "watch_minutes": 45, "device": "TV", "country": "SG", "watch_started": started, "received_at": started}
+    usual = {
+        "user_id": 1,
+        "watch_minutes": 45,
+        "device": "TV",
+        "country": "SG",
+        "watch_started": started,
+        "received_at": started,
+    }
     return {"event_id": event_id, **usual, **fields}
 
 
 def test_a_reload_replaces_its_own_days_and_spares_blocked_ones(spark, store, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     write_csv(frame(spark, "watch_events", [view(day, day) for day in (1, 2, 3, 4)]), first)
-    write_csv(frame(spark, "watch_events", [view(10, 1, watch_minutes=90), view(20, 2, device="Fridge"), view(40, 4)]), second)
+    write_csv(
+        frame(spark, "watch_events", [view(10, 1, watch_minutes=90), view(20, 2, device="Fridge"), view(40, 4)]), second
+    )
     load_event_files(spark, first, store.root)
     with pytest.raises(CheckFailed, match=r"2025-01-02 \(device\)"):
         load_event_files(spark, second, store.root, day="2025-01-01", until="2025-01-03", strict=True)
-    assert_same_rows(store.read("daily_watch_events").select("event_id", "session_bucket"), [(10, "long"), (2, "medium"), (4, "medium")])
+    assert_same_rows(
+        store.read("daily_watch_events").select("event_id", "session_bucket"),
+        [(10, "long"), (2, "medium"), (4, "medium")],
+    )
 
 
 def test_volume_and_freshness_grades(spark):
     week = [3820, 3910, 3780, 4050, 3890, 3930, 3860]
-    counts = [(str(last), datetime(2025, 1, 1 + day, 23), n) for last in (3900, 4120, 210) for day, n in enumerate([*week, last])]
-    rows = small_frame(spark, counts, "source string, at timestamp_ntz, n int").withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
-    graded = {(row.source, row.event_date.day): row for row in daily_health(rows, "source", "at", "2025-01-10").collect()}
-    assert [(round(graded[source, 8].z_score, 2), graded[source, 8].severity) for source in ("3900", "4120", "210")] == [(0.1, "P3"), (2.63, "P2"), (-42.28, "P1")]
+    counts = [
+        (str(last), datetime(2025, 1, 1 + day, 23), n)
+        for last in (3900, 4120, 210)
+        for day, n in enumerate([*week, last])
+    ]
+    rows = small_frame(spark, counts, "source string, at timestamp_ntz, n int").withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), "n"))
+    )
+    graded = {
+        (row.source, row.event_date.day): row for row in daily_health(rows, "source", "at", "2025-01-10").collect()
+    }
+    assert (
+        [(round(graded[source, 8].z_score, 2), graded[source, 8].severity) for source in ("3900", "4120", "210")]
+        == [(0.1, "P3"), (2.63, "P2"), (-42.28, "P1")]
+    )
     assert [graded["3900", day].freshness for day in (8, 9, 10)] == ["ok", "late", "critical"]
 
 
@@ -67,10 +90,14 @@ def test_billing_sync_in_overlapping_runs(spark, store, data_dir):
     sync_billing_events(feed.where(F.col("seq") < 600), store)
     sync_billing_events(feed, store)
     outcomes = query(data_dir, sql_statement(subscription_sync))
-    assert_same_rows(store.read("subscription_events").select("seq"), [row[:1] for row in outcomes if row[-1] == "loaded"])
+    assert_same_rows(
+        store.read("subscription_events").select("seq"), [row[:1] for row in outcomes if row[-1] == "loaded"]
+    )
     rejected = [(row[0], row[-1]) for row in outcomes if row[-1] not in ("loaded", "skipped")]
     assert_same_rows(store.read("rejected_subscription_events").select("seq", "reason"), rejected)
-    assert store.latest_report("subscription_sync")["loaded"] == sum(row[0] >= 600 and row[-1] == "loaded" for row in outcomes)
+    assert store.latest_report("subscription_sync")["loaded"] == sum(
+        row[0] >= 600 and row[-1] == "loaded" for row in outcomes
+    )
 
 
 def test_change_log_in_batches_with_a_replay(spark, store, data_dir):
@@ -81,7 +108,9 @@ def test_change_log_in_batches_with_a_replay(spark, store, data_dir):
     for stretch in (seq < 1000, seq.between(1000, 2500), seq < 1000, seq > 2000):
         orders = merge_order_changes(log.where(stretch), store)
     assert_matches_sql(orders, sql_statement(order_change_merge), data_dir)
-    unusable = "SELECT seq FROM order_feed WHERE (order_id IS NOT NULL AND op IN ('insert', 'update', 'delete')) IS NOT TRUE"
+    unusable = (
+        "SELECT seq FROM order_feed WHERE (order_id IS NOT NULL AND op IN ('insert', 'update', 'delete')) IS NOT TRUE"
+    )
     assert_same_rows(store.read("unapplied_order_changes").select("seq"), query(data_dir, unusable))
 
 
@@ -90,7 +119,10 @@ def test_upsert_in_batches_with_a_replay(spark, store, data_dir):
     for batch in (early, ~early, early):
         stored = upsert_events(events.where(batch), store)
     assert_matches_sql(stored, sql_statement(watch_event_upsert), data_dir)
-    invalid = "SELECT event_id FROM watch_events WHERE event_id IS NULL OR user_id IS NULL OR watch_minutes NOT BETWEEN 0 AND 300"
+    invalid = (
+        "SELECT event_id FROM watch_events "
+        "WHERE event_id IS NULL OR user_id IS NULL OR watch_minutes NOT BETWEEN 0 AND 300"
+    )
     assert_same_rows(store.read("quarantined_watch_events").select("event_id"), query(data_dir, invalid))
 
 
@@ -110,11 +142,18 @@ def test_a_stop_between_the_write_and_the_mark_neither_loses_nor_doubles(spark,
 
 def test_order_export_keeps_raw_values_of_rejects(spark, tmp_path):
     export, clean, rejected = (tmp_path / name for name in ("export.csv", "clean", "rejected"))
-    export.write_text('seq,order_id,user_id,plan,currency,amount_local\n1, 7 ,8,Basic,myr,1e1\n2,9,8,"Gold,\n""new""",MYR,1\n3,1,1,Free,SGD,NaN\n')
+    export.write_text(
+        'seq,order_id,user_id,plan,currency,amount_local\n'
+        '1, 7 ,8,Basic,myr,1e1\n'
+        '2,9,8,"Gold,\n""new""",MYR,1\n'
+        '3,1,1,Free,SGD,NaN\n'
+    )
     result = load_order_export(spark, str(export), str(clean), str(rejected))
     assert (result.clean_rows, result.rejected_rows) == (1, 2)
     assert_same_rows(read_csv(spark, str(clean)), [(1, 7, 8, "Basic", "MYR", 10.0)])
-    assert_same_rows(read_json(spark, str(rejected)).select("plan", "reason"), [('Gold,\n"new"', "bad_plan"), ("Free", "bad_amount")])
+    assert_same_rows(
+        read_json(spark, str(rejected)).select("plan", "reason"), [('Gold,\n"new"', "bad_plan"), ("Free", "bad_amount")]
+    )
 
 
 def test_the_migration_accounts_for_every_row(spark, store, data_dir):
@@ -128,7 +167,9 @@ def test_the_migration_accounts_for_every_row(spark, store, data_dir):
 
 
 def test_clean_events_are_rebuilt_from_storage_and_read_narrowly(spark, store, tmp_path):
-    clean_events_table(spark, land(tmp_path / "data", watch_events=[view(1, 1), view(2, 1, watch_minutes=0)]), store.root)
+    clean_events_table(
+        spark, land(tmp_path / "data", watch_events=[view(1, 1), view(2, 1, watch_minutes=0)]), store.root
+    )
     rebuild_clean_events(store, session_bounds=(10, 40))
     narrow = read_clean_events(store, ["session_bucket"], F.col("event_month") == date(2025, 1, 1))
     assert_same_rows(narrow, [("long",)])
@@ -138,19 +179,25 @@ def test_clean_events_are_rebuilt_from_storage_and_read_narrowly(spark, store, t
 
 def test_ratings_are_checked_against_those_already_stored(spark, store):
     users, movies = frame(spark, "users", [{"user_id": 1}]), frame(spark, "movies", [{"movie_id": 1}, {"movie_id": 2}])
-    offers = [{"rating_id": number, "user_id": 1, "movie_id": title, "stars": 5} for number, title in enumerate([1, 1, 2])]
+    offers = [
+        {"rating_id": number, "user_id": 1, "movie_id": title, "stars": 5} for number, title in enumerate([1, 1, 2])
+    ]
     insert_ratings(frame(spark, "ratings", offers[:1]), users, movies, store)
     later = frame(spark, "ratings", offers[1:])
     with pytest.raises(CheckFailed):
         insert_ratings(later, users, movies, store, strict=True)
     assert store.read("ratings").count() == 1
-    assert_same_rows(insert_ratings(later, users, movies, store), [(1, "duplicate", None), (2, "inserted", date(2025, 7, 1))])
+    assert_same_rows(
+        insert_ratings(later, users, movies, store), [(1, "duplicate", None), (2, "inserted", date(2025, 7, 1))]
+    )
 
 
 def test_user_maintenance_is_idempotent(spark, store, data_dir):
     user_table_maintenance(spark, data_dir, store.root)
     assert all(store.latest_report("user_maintenance").values())
-    assert_matches_sql(user_table_maintenance(spark, data_dir, store.root), sql_statement(user_table_maintenance), data_dir)
+    assert_matches_sql(
+        user_table_maintenance(spark, data_dir, store.root), sql_statement(user_table_maintenance), data_dir
+    )
     assert not any(store.latest_report("user_maintenance").values())
     assert "email" in store.read("users").columns
 
@@ -159,7 +206,12 @@ def test_a_sample_keeps_whole_ids_and_its_earlier_choices(spark, tmp_path):
     data = land(tmp_path, watch_events=[view(event_id, 1) for event_id in [*range(4000), None]])
     chosen = {row.event_id for row in repeatable_event_sample(spark, data).collect()}
     assert 500 < len(chosen) < 700 and None not in chosen
-    land(tmp_path, watch_events=[view(event_id, 2, received_at=datetime(2025, 1, 2) + timedelta(hours=1)) for event_id in range(5000)])
+    land(
+        tmp_path,
+        watch_events=[
+            view(event_id, 2, received_at=datetime(2025, 1, 2) + timedelta(hours=1)) for event_id in range(5000)
+        ],
+    )
     again = [row.event_id for row in repeatable_event_sample(spark, data).collect()]
     assert sorted(event_id for event_id in again if event_id < 4000) == sorted([*chosen, *chosen])
     assert {row.event_id for row in repeatable_event_sample(spark, data, seed=7).collect()} != set(again)

@@ -44,7 +44,9 @@ def test_every_family_beats_the_majority(run, samples):
 @pytest.mark.job("churn_learning_curve")
 def test_the_learning_curve_closes_its_gap(run, samples):
     curve = run.table.sort_values("train_pct")
-    np.testing.assert_allclose(curve.train_rows, np.array([30, 44, 58, 72, 86, 100]) / 100 * 0.8 * len(samples), rtol=0.03)
+    np.testing.assert_allclose(
+        curve.train_rows, np.array([30, 44, 58, 72, 86, 100]) / 100 * 0.8 * len(samples), rtol=0.03
+    )
     assert curve.validation_auc.min() >= 0.75 and curve.gap.iloc[0] > curve.gap.iloc[-1] > 0
 
 
@@ -58,8 +60,12 @@ def test_the_churn_model_learns_from_training_rows_only_and_serves_a_stream(spar
     assert run.store.latest_report("churn_training")["auc"] == pytest.approx(auc(test.churned, test.churn_probability))
     assert auc(test.churned, test.churn_probability) >= 0.75
     assert (valid.will_churn == (valid.churn_probability >= 0.3)).all()
-    assert run.store.latest_report("churn_model")["spend"]["medians"] == pytest.approx(train.groupby("plan").monthly_spend_sgd.median().to_dict())
-    assert_same_rows(stream_churn_scores(spark, data_dir, run.store.root, files_per_batch=1), run.store.read("churn_scores"))
+    assert run.store.latest_report("churn_model")["spend"]["medians"] == pytest.approx(
+        train.groupby("plan").monthly_spend_sgd.median().to_dict()
+    )
+    assert_same_rows(
+        stream_churn_scores(spark, data_dir, run.store.root, files_per_batch=1), run.store.read("churn_scores")
+    )
 
 
 @pytest.mark.job("churn_retention_queue")
@@ -68,7 +74,8 @@ def test_the_retention_queue(run, samples, data_dir):
     assert auc(users.churned, users.churn_score) >= 0.75
     assert_same_rows(run.store.read("retention_queue"), [row for row in run.rows if row.churn_score >= 0.85])
     summaries = """
-        WITH views AS (SELECT *, coalesce(nullif(genre, ''), 'other') AS kind, count(*) OVER (PARTITION BY user_id, kind) AS n
+        WITH views AS (SELECT *, coalesce(nullif(genre, ''), 'other') AS kind,
+                              count(*) OVER (PARTITION BY user_id, kind) AS n
                        FROM watch_events LEFT JOIN movies USING (movie_id))
         SELECT user_id, count(n), avg(watch_minutes), first(kind ORDER BY n DESC, kind),
                floor(date_diff('microsecond', max(watch_started), TIMESTAMP '2025-07-01') / 86400e6)::INTEGER
@@ -81,7 +88,9 @@ def test_tuning_marks_one_winner_and_grades_it(run):
     trials = run.table
     (winner,) = trials[trials.is_best].itertuples()
     assert len(trials.drop_duplicates(["class_weight", "max_depth", "min_leaf"])) == 48
-    assert winner.cv_f1 == trials.cv_f1.max() and winner.test_auc >= 0.75 and winner.threshold in (0.1, 0.2, 0.3, 0.4, 0.5)
+    assert (
+        winner.cv_f1 == trials.cv_f1.max() and winner.test_auc >= 0.75 and winner.threshold in (0.1, 0.2, 0.3, 0.4, 0.5)
+    )
     assert trials.threshold.count() == trials.test_auc.count() == 1
 
 
@@ -93,13 +102,19 @@ def test_elimination_keeps_the_features_that_matter(run):
     assert sorted(dropped.dropped_in_round) == list(range(1, len(dropped) + 1))
 
 
-@pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.job(name)) for name in ("genre_text_tagger", "genre_embedding_tagger")])
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(name, marks=pytest.mark.job(name)) for name in ("genre_text_tagger", "genre_embedding_tagger")],
+)
 def test_taggers_get_most_unseen_titles_right(name, run):
     titles = run.table
     english, test = titles[titles.split != "other"], titles[titles.split == "test"]
     assert len(english) == ((titles.original_lang == "en") & titles.genre.notna()).sum()
     assert test.genre.value_counts().sub(english.genre.value_counts() / 4, fill_value=0).abs().max() <= 1
-    assert set(titles.predicted_genre) <= set(titles.genre[titles.split == "train"]) and titles.confidence.between(0, 1).all()
+    assert (
+        set(titles.predicted_genre) <= set(titles.genre[titles.split == "train"])
+        and titles.confidence.between(0, 1).all()
+    )
     reported = run.store.latest_report(name)["test" if name == "genre_text_tagger" else "en"]
     assert reported["accuracy"] == pytest.approx((test.genre == test.predicted_genre).mean())
     assert reported["accuracy"] > 0.7
@@ -114,7 +129,9 @@ def test_segments_are_converged_and_near_the_best(run, data_dir):
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def distances(labels):
-        return np.square(points[:, None] - [points[labels == label].mean(axis=0) for label in np.unique(labels)]).sum(axis=2)
+        return np.square(
+            points[:, None] - [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+        ).sum(axis=2)
 
     costs = []
     for seed in range(10):
@@ -157,7 +174,10 @@ def test_splits_are_stratified_and_depend_only_on_ids_and_seed(spark, run):
         assert users.fold.nunique() == 5 and np.ptp(users.fold.value_counts()) <= 1
         assert (users.fold.isna() == (users.split == "test")).all()
     shuffled = small_frame(spark, [row[:2] for row in reversed(run.rows)], "user_id bigint, churned int")
-    same, other = (set(stratified_split(shuffled, "user_id", "churned", test=0.2, validation=0.2, seed=seed).collect()) for seed in (42, 43))
+    same, other = (
+        set(stratified_split(shuffled, "user_id", "churned", test=0.2, validation=0.2, seed=seed).collect())
+        for seed in (42, 43)
+    )
     assert same == set(run.rows) != other
 
 
@@ -165,14 +185,20 @@ def test_splits_are_stratified_and_depend_only_on_ids_and_seed(spark, run):
 def test_poster_variants_stay_within_their_limits(run):
     variants = run.table
     assert 0.4 < variants.mirrored.mean() < 0.6
-    assert 14 < variants.degrees.abs().max() <= 15 and 0.11 < variants[["shift_x", "shift_y"]].abs().max(axis=None) <= 0.12
+    assert (
+        14 < variants.degrees.abs().max() <= 15 and 0.11 < variants[["shift_x", "shift_y"]].abs().max(axis=None) <= 0.12
+    )
     assert np.stack(variants.pixels).shape == (4 * variants.movie_id.nunique(), 1024)
 
 
 def test_image_moves(spark):
     levels = np.arange(16).reshape(4, 4) * 17
     poster = frame(spark, "movies", [{"poster": {"height": 4, "width": 4, "pixels": levels.ravel().tolist()}}])
-    moves = [({"mirrored": True}, levels[:, ::-1]), ({"degrees": 90.0}, np.rot90(levels, -1)), ({"shift_x": 0.25}, np.pad(levels, ((0, 0), (1, 0)))[:, :4])]
+    moves = [
+        ({"mirrored": True}, levels[:, ::-1]),
+        ({"degrees": 90.0}, np.rot90(levels, -1)),
+        ({"shift_x": 0.25}, np.pad(levels, ((0, 0), (1, 0)))[:, :4]),
+    ]
     found = poster.select(*[model_input("poster", 4, **move) for move, _ in moves]).first()
     np.testing.assert_allclose(list(found), [expected.ravel() / 127.5 - 1 for _, expected in moves], atol=1e-8)
 
@@ -185,16 +211,24 @@ def test_sharded_forests_agree_with_mllib(spark):
     rows = small_frame(spark, records, "user_id bigint, fold int, label int, a double, b double, c double, d double")
     rows = rows.select("user_id", "fold", "label", feature_vector(map(F.col, "abcd")).alias("features"))
     settings = [ForestSetting("none", 6, 2), ForestSetting("w10", 2, 2)]
-    sharded, mllib = (held_out_forest_scores(rows, settings, 1, trees=30, **limits).toPandas() for limits in ({"rows_per_shard": 400}, {"max_rows_per_shard": 1}))
+    sharded, mllib = (
+        held_out_forest_scores(rows, settings, 1, trees=30, **limits).toPandas()
+        for limits in ({"rows_per_shard": 400}, {"max_rows_per_shard": 1})
+    )
     assert len(sharded) == len(mllib) == 800
     deep, shallow = ([scores[scores.learner == learner] for scores in (sharded, mllib)] for learner in (0, 1))
     # MLlib merges leaves that predict the same class, which flattens the weighted forest; only decisions compare.
-    assert shallow[1].score.std() < 0.05 and [(scores.score >= 0.5).mean() for scores in shallow] == pytest.approx([1, 1], abs=0.05)
+    assert (
+        shallow[1].score.std() < 0.05
+        and [(scores.score >= 0.5).mean() for scores in shallow] == pytest.approx([1, 1], abs=0.05)
+    )
     assert deep[0].score.mean() == pytest.approx(deep[1].score.mean(), abs=0.05)
     assert auc(deep[0].label, deep[0].score) == pytest.approx(auc(deep[1].label, deep[1].score), abs=0.02)
 
 
-@pytest.mark.parametrize(("class_weight", "expected"), [("none", (0.1, 0.5)), ("w10", (10 / 19, 10 / 11)), ("balanced", (7 / 34, 0.7))])
+@pytest.mark.parametrize(
+    ("class_weight", "expected"), [("none", (0.1, 0.5)), ("w10", (10 / 19, 10 / 11)), ("balanced", (7 / 34, 0.7))]
+)
 def test_sharded_forests_give_the_weighted_share_of_each_leaf(spark, class_weight, expected):
     side, draw = F.col("id") % 2, F.floor(F.col("id") / 2) % 10
     rows = spark.range(2200).select(
@@ -208,7 +242,11 @@ def test_sharded_forests_give_the_weighted_share_of_each_leaf(spark, class_weigh
 
 
 def test_models_can_be_applied_in_a_session_that_has_used_observations(spark):
-    rows = spark.newSession().range(20).select((F.col("id") % 2).alias("label"), feature_vector([F.col("id") % 2]).alias("features"))
+    rows = (
+        spark.newSession()
+        .range(20)
+        .select((F.col("id") % 2).alias("label"), feature_vector([F.col("id") % 2]).alias("features"))
+    )
     rows.observe(Observation(), F.count("*")).collect()
     model = fit_classifier(Forest(numTrees=2), rows)
     assert len(model.trees) == 2

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, physical_plan
 from viewmill.operators.missing import with_neighbour_fills
-from viewmill.operators.ordering import equal_part, top_per_group, with_earlier_maximum, with_position, with_running_totals
+from viewmill.operators.ordering import (
+    equal_part,
+    top_per_group,
+    with_earlier_maximum,
+    with_position,
+    with_running_totals,
+)
 from viewmill.operators.quantiles import outlier_fences, quantiles
 from viewmill.operators.timeline import spaced_times, with_trailing_sum
 from viewmill.session import small_frame
@@ -27,7 +33,10 @@ def records():
     draw = random.Random(1)
     keys = ["hot"] * 12 + ["a", "z", None]
     # The long stretch without values leaves whole blocks with nothing of their own to pass on.
-    return [(index, draw.choice(keys), None if 60 < index < 240 or draw.random() < 0.3 else draw.randint(-9, 99)) for index in range(300)]
+    return [
+        (index, draw.choice(keys), None if 60 < index < 240 or draw.random() < 0.3 else draw.randint(-9, 99))
+        for index in range(300)
+    ]
 
 
 @pytest.fixture
@@ -62,7 +71,12 @@ def test_fills_reach_across_empty_blocks(rows, records):
 def test_quantiles_are_exact(rows, records):
     fractions = {"low": 0.0, "third": 1 / 3, "median": 0.5, "tail": 0.99, "high": 1.0}
     expected = [
-        (key, *np.quantile([value for _, owner, value in records if owner == key and value is not None], list(fractions.values())))
+        (
+            key,
+            *np.quantile(
+                [value for _, owner, value in records if owner == key and value is not None], list(fractions.values())
+            ),
+        )
         for key in ("hot", "a", "z", None)
     ]
     assert_same_rows(quantiles(rows, ["key"], "value", **fractions), expected)

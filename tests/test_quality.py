@@ -41,13 +41,17 @@ def test_a_bad_extract_leaves_the_earlier_table_and_a_minor_failure_does_not_blo
     results = validated_user_load(spark, land(tmp_path / "good", users=[GOOD_USER]), store.root, strict=True)
     assert [row.expectation for row in results.collect() if not row.passed] == ["email_present"]
     with pytest.raises(CheckFailed):
-        validated_user_load(spark, land(tmp_path / "bad", users=[{**GOOD_USER, "plan": "Gold"}]), store.root, strict=True)
+        validated_user_load(
+            spark, land(tmp_path / "bad", users=[{**GOOD_USER, "plan": "Gold"}]), store.root, strict=True
+        )
     assert store.read("validated_users").first().plan == "Basic"
 
 
 def test_the_feature_checkpoint_takes_its_suite_from_a_file(spark, store, tmp_path):
     suite = tmp_path / "suite.json"
-    suite.write_text(json.dumps([{"name": "watches_a_lot", "kind": "between", "column": "watch_minutes_avg", "min": 60}]))
+    suite.write_text(
+        json.dumps([{"name": "watches_a_lot", "kind": "between", "column": "watch_minutes_avg", "min": 60}])
+    )
     data = land(tmp_path / "data", users=[GOOD_USER], watch_events=[GOOD_VIEW], support_tickets=[])
     with pytest.raises(CheckFailed):
         feature_batch_checkpoint(spark, data, store.root, suite_path=str(suite), strict=True)
@@ -65,7 +69,9 @@ def test_missing_and_mistyped_fields_fail(spark):
 def test_typed_orders_are_written_only_if_they_conform(spark, store, tmp_path):
     order_schema_conformance(spark, land(tmp_path / "bad", order_feed=[{"seq": 1, "order_id": "1.5"}]), store.root)
     assert not store.table("typed_order_feed").exists()
-    order_schema_conformance(spark, land(tmp_path / "good", order_feed=[{"seq": 1, "order_id": " 7", "amount_local": "1e2"}]), store.root)
+    order_schema_conformance(
+        spark, land(tmp_path / "good", order_feed=[{"seq": 1, "order_id": " 7", "amount_local": "1e2"}]), store.root
+    )
     assert_same_rows(store.read("typed_order_feed").select("order_id", "user_id", "amount_local"), [(7, None, 100.0)])
 
 
@@ -79,7 +85,10 @@ def test_fingerprints_follow_content_and_not_order(spark):
         "rows swap a value": [("ab", "c", None, 6), ("d", "e", 5, 1)],
         "row added twice": [("ab", "c", None, 1), *[("d", "e", 5, 6)] * 3],
     }
-    digests = {name: fingerprint(small_frame(spark, rows, "a string, b string, c int, d int"), []).first().fingerprint for name, rows in versions.items()}
+    digests = {
+        name: fingerprint(small_frame(spark, rows, "a string, b string, c int, d int"), []).first().fingerprint
+        for name, rows in versions.items()
+    }
     assert digests.pop("reordered") == digests["original"]
     assert len(set(digests.values())) == len(digests)
 
@@ -97,7 +106,10 @@ def test_promotion_needs_unchanged_data_and_a_good_model(spark, store):
 
 def test_leaks_are_found_despite_case_and_a_misspelt_column_is_not_skipped(spark):
     # The addresses are made up for the test.
-    real, released = (small_frame(spark, zip(emails), "email string") for emails in ([" A@b.test", None], ["a@B.test", "c@d.test", None]))
+    real, released = (
+        small_frame(spark, zip(emails), "email string")
+        for emails in ([" A@b.test", None], ["a@B.test", "c@d.test", None])
+    )
     assert_same_rows(leaked_rows(released, real, "email"), [("a@B.test",)])
     with pytest.raises(ValueError, match="e_mail"):
         mask_columns(real, "email", ["e_mail"])
@@ -120,5 +132,7 @@ def test_synthetic_users_keep_the_distributions_and_no_person(spark, run, data_d
 
 @pytest.mark.job("training_data_fingerprint")
 def test_each_country_has_its_own_fingerprint(run, data_dir):
-    assert_same_rows([row[:2] for row in run.rows], query(data_dir, "SELECT country, count(*) FROM churn_samples GROUP BY 1"))
+    assert_same_rows(
+        [row[:2] for row in run.rows], query(data_dir, "SELECT country, count(*) FROM churn_samples GROUP BY 1")
+    )
     assert run.table.fingerprint.is_unique

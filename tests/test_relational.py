@@ -26,7 +26,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     session = spark.newSession()
     for name, value in SKEW_AT_ANY_SIZE.items():
         session.conf.set(name, value)
-    rows = session.range(0, 20_000, numPartitions=4).withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(1))
+    rows = session.range(0, 20_000, numPartitions=4).withColumn(
+        "key", F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(1)
+    )
     counts = rows.groupBy("key").count()
     for joined, is_split in ((lookup(rows, counts, "key"), True), (rows.join(counts, "key", "left"), False)):
         assert len(joined.collect()) == 20_000
@@ -34,10 +36,16 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 
 
 def test_null_keys_match_only_on_request(spark):
-    rows, table = small_frame(spark, [(1,), (None,)], "key int"), small_frame(spark, [(1, "a"), (None, "b")], "key int, label string")
+    rows, table = (
+        small_frame(spark, [(1,), (None,)], "key int"),
+        small_frame(spark, [(1, "a"), (None, "b")], "key int, label string"),
+    )
     assert_same_rows(lookup(rows, table, "key"), [(1, "a"), (None, None)])
     assert_same_rows(lookup(rows, table, "key", match_nulls=True), [(1, "a"), (None, "b")])
-    assert_same_rows(outer_join_with_presence(rows, table, ["key"]), [(1, "a", "both"), (None, None, "left_only"), (None, "b", "right_only")])
+    assert_same_rows(
+        outer_join_with_presence(rows, table, ["key"]),
+        [(1, "a", "both"), (None, None, "left_only"), (None, "b", "right_only")],
+    )
 
 
 def test_validated_join_refuses_to_multiply_rows(spark):
@@ -55,7 +63,9 @@ def test_row_changes_follow_sql(spark):
 
 
 def test_nan_counts_as_missing(spark):
-    rows = nan_to_null(small_frame(spark, [(1, float("nan"), None), (2, 1.0, None)], "full int, half double, empty string"))
+    rows = nan_to_null(
+        small_frame(spark, [(1, float("nan"), None), (2, 1.0, None)], "full int, half double, empty string")
+    )
     assert drop_sparse_columns(rows).columns == ["full"]
     assert drop_sparse_columns(rows, 0.5).columns == ["full", "half"]
 
@@ -80,7 +90,11 @@ def test_every_kind_of_expectation(spark):
 
 def test_shortest_paths_over_a_chain_and_a_dense_knot(spark):
     draw = random.Random(3)
-    edges = [(node, node + 1) for node in range(12)] + [(draw.randrange(12, 60), draw.randrange(12, 60)) for _ in range(400)] + [(5, 5)]
+    edges = (
+        [(node, node + 1) for node in range(12)]
+        + [(draw.randrange(12, 60), draw.randrange(12, 60)) for _ in range(400)]
+        + [(5, 5)]
+    )
     expected = []
     for start in {source for source, _ in edges}:
         reached, frontier, hops = set(), {start}, 0

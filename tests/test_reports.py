@@ -24,7 +24,10 @@ def test_the_review_of_a_period_includes_its_last_day_and_doubts_an_empty_one(sp
     weekly_business_review(spark, data, store.root, first_day="2025-01-02", last_day="2025-01-03")
     assert store.latest_report("weekly_review")["metrics"]["Active Viewers"] == "2"
     weekly_business_review(spark, data, store.root, first_day="2025-02-01")
-    assert store.latest_report("weekly_review")["sanity_failures"] == ["revenue is not positive", "there are no viewers"]
+    assert store.latest_report("weekly_review")["sanity_failures"] == [
+        "revenue is not positive",
+        "there are no viewers",
+    ]
 
 
 def test_dashboard_filters_apply_to_the_view_and_the_panels(spark, store, data_dir):
@@ -44,7 +47,9 @@ def test_scans_read_only_what_a_report_needs(spark, data_dir):
 
 
 def test_quotes_are_crossed_through_the_dollar(spark):
-    charges = frame(spark, "subscriptions", [{"currency": currency, "amount_local": 10.0} for currency in ("SGD", "MYR", "THB")])
+    charges = frame(
+        spark, "subscriptions", [{"currency": currency, "amount_local": 10.0} for currency in ("SGD", "MYR", "THB")]
+    )
     quotes = small_frame(spark, [("SGD", 1.5), ("MYR", 5.0), ("THB", 0.0)], "currency string, per_usd double")
     converted = convert_charges(charges, quotes).select("currency", "status", "converted_sgd")
     assert_same_rows(converted, [("SGD", "ok", 10.0), ("MYR", "ok", 3.0), ("THB", "unsupported_currency", None)])
@@ -52,15 +57,29 @@ def test_quotes_are_crossed_through_the_dollar(spark):
 
 def test_alert_rules_come_from_a_file(spark, tmp_path):
     rules = tmp_path / "rules.json"
-    rules.write_text(json.dumps([{"rule": "Quiet", "metric": "requests", "fires": "below", "threshold": 2, "severity": "critical"}]))
-    data = land(tmp_path / "data", assistant_requests=[{"requested_at": datetime(2025, 1, 1, hour, 5)} for hour in (1, 2, 2)])
-    assert_same_rows(hourly_assistant_alerts(spark, data, rules_path=str(rules)), [(datetime(2025, 1, 1, 1), "Quiet", 1.0, 2.0, "critical", "critical")])
+    rules.write_text(
+        json.dumps([{"rule": "Quiet", "metric": "requests", "fires": "below", "threshold": 2, "severity": "critical"}])
+    )
+    data = land(
+        tmp_path / "data", assistant_requests=[{"requested_at": datetime(2025, 1, 1, hour, 5)} for hour in (1, 2, 2)]
+    )
+    assert_same_rows(
+        hourly_assistant_alerts(spark, data, rules_path=str(rules)),
+        [(datetime(2025, 1, 1, 1), "Quiet", 1.0, 2.0, "critical", "critical")],
+    )
 
 
 def test_a_blocked_test_run_fails_and_shows_its_unsupported_claims(spark, store, tmp_path):
     # The claims and passages are made up for the test.
-    shared = {"answer_relevance": 1.0, "golden": {"should_refuse": False, "relevant_chunk_ids": ["a"]}, "retrieved": [{"chunk_id": "a", "text": "Monsoon wedding"}]}
-    requests = [{**shared, "eval_run": run, "claims": [claim]} for run, claim in (("good", "A monsoon wedding"), ("bad", "Aliens attack"))]
+    shared = {
+        "answer_relevance": 1.0,
+        "golden": {"should_refuse": False, "relevant_chunk_ids": ["a"]},
+        "retrieved": [{"chunk_id": "a", "text": "Monsoon wedding"}],
+    }
+    requests = [
+        {**shared, "eval_run": run, "claims": [claim]}
+        for run, claim in (("good", "A monsoon wedding"), ("bad", "Aliens attack"))
+    ]
     data = land(tmp_path / "data", assistant_requests=requests)
     assert assistant_release_gate(spark, data, store.root, run="good").first().verdict == "PASS"
     with pytest.raises(CheckFailed):
@@ -74,22 +93,36 @@ def test_the_star_has_all_its_dimensions(run, data_dir):
     assert tuple(days[date(2021, 1, 3)]) == (369, date(2021, 1, 3), 2021, 1, 1, 53, 7, True)
     assert {row.date_key for row in run.rows} - {None} <= {row.date_key for row in days.values()}
     assert dict(run.store.read("dim_device").collect()) == {"Mobile": 1, "TV": 2, "Tablet": 3, "Web": 4}
-    eras = """SELECT movie_id, runtime_min >= 120, CASE WHEN release_year < 2000 THEN 'classic' WHEN release_year <= 2015 THEN 'modern'
-              WHEN release_year > 2015 THEN 'contemporary' END FROM movies"""
+    eras = """
+        SELECT movie_id, runtime_min >= 120,
+               CASE WHEN release_year < 2000 THEN 'classic' WHEN release_year <= 2015 THEN 'modern'
+                    WHEN release_year > 2015 THEN 'contemporary' END
+        FROM movies"""
     assert_same_rows(run.store.read("dim_movie").select("movie_id", "is_long_film", "era"), query(data_dir, eras))
-    assert run.store.latest_report("fact_watch_events_tests")["user_found"] == sum(row.user_key is None for row in run.rows)
+    assert (
+        run.store.latest_report("fact_watch_events_tests")["user_found"]
+        == sum(row.user_key is None for row in run.rows)
+    )
 
 
 @pytest.mark.job("approximate_monthly_reach")
 def test_estimates_are_close_to_the_exact_figures(run, data_dir):
-    exact = """SELECT date_trunc('month', watch_started)::DATE, coalesce(country, 'unknown'), count(*), count(DISTINCT user_id),
-                      count(DISTINCT movie_id), list(watch_minutes ORDER BY watch_minutes) FILTER (watch_minutes IS NOT NULL)
-               FROM watch_events WHERE watch_started IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
-    for row, (month, country, sessions, viewers, titles, minutes) in zip(sorted(run.rows), query(data_dir, exact), strict=True):
+    exact = """
+        SELECT date_trunc('month', watch_started)::DATE, coalesce(country, 'unknown'), count(*),
+               count(DISTINCT user_id), count(DISTINCT movie_id),
+               list(watch_minutes ORDER BY watch_minutes) FILTER (watch_minutes IS NOT NULL)
+        FROM watch_events WHERE watch_started IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+    for row, (month, country, sessions, viewers, titles, minutes) in zip(
+        sorted(run.rows), query(data_dir, exact), strict=True
+    ):
         assert row[:3] == (month, country, sessions)
         assert (row.viewers, row.titles) == pytest.approx((viewers, titles), rel=0.05, abs=2)
         for share, estimate in ((0.5, row.p50_minutes), (0.95, row.p95_minutes)):
-            allowed = [value for place, value in enumerate(minutes or [], 1) if abs(place - share * len(minutes)) <= 0.01 * len(minutes) + 1]
+            allowed = [
+                value
+                for place, value in enumerate(minutes or [], 1)
+                if abs(place - share * len(minutes)) <= 0.01 * len(minutes) + 1
+            ]
             assert estimate in (allowed or [None])
 
 

@@ -26,7 +26,11 @@ def matrix(data_dir: str, statement: str) -> pd.DataFrame:
 
 
 def true_item_scores(data_dir: str) -> pd.DataFrame:
-    minutes = matrix(data_dir, "SELECT user_id, movie_id, sum(watch_minutes) FROM watch_events WHERE user_id + movie_id IS NOT NULL AND watch_minutes BETWEEN 1 AND 300 GROUP BY ALL")
+    minutes = matrix(
+        data_dir,
+        "SELECT user_id, movie_id, sum(watch_minutes) FROM watch_events "
+        "WHERE user_id + movie_id IS NOT NULL AND watch_minutes BETWEEN 1 AND 300 GROUP BY ALL",
+    )
     audiences = minutes / np.linalg.norm(minutes, axis=0)
     return (minutes @ (audiences.T @ audiences)).where(minutes == 0, 0)
 
@@ -50,7 +54,11 @@ def test_viewers_who_have_seen_all_near_titles_are_scored_exactly(spark, tmp_pat
 
 @pytest.mark.job("rating_latent_factors")
 def test_taste_factors_are_the_leading_singular_vectors(run, data_dir):
-    stars = matrix(data_dir, "SELECT user_id, movie_id, arg_max(stars, rating_id) FROM ratings WHERE user_id + movie_id IS NOT NULL AND stars BETWEEN 1 AND 5 GROUP BY ALL")
+    stars = matrix(
+        data_dir,
+        "SELECT user_id, movie_id, arg_max(stars, rating_id) FROM ratings "
+        "WHERE user_id + movie_id IS NOT NULL AND stars BETWEEN 1 AND 5 GROUP BY ALL",
+    )
     singular = np.linalg.svd(stars, compute_uv=False)[:2]
     titles = run.table.set_index("movie_id").loc[stars.columns, ["factor_1", "factor_2"]]
     users = run.store.read("user_taste_factors").toPandas().set_index("user_id").loc[stars.index]
@@ -65,8 +73,12 @@ def test_the_stored_index_finds_the_nearest_titles(run, data_dir):
     titles = complete_vectors(data_dir, "movies", "movie_id", "embedding")
     expected = [
         (request, title, rank, distance)
-        for request, asked in complete_vectors(data_dir, "assistant_requests", "request_id", "query_embedding").iterrows()
-        for rank, (title, distance) in enumerate(((titles - asked) ** 2).sum(axis=1).sort_values(kind="stable")[:5].items(), 1)
+        for request, asked in complete_vectors(
+            data_dir, "assistant_requests", "request_id", "query_embedding"
+        ).iterrows()
+        for rank, (title, distance) in enumerate(
+            ((titles - asked) ** 2).sum(axis=1).sort_values(kind="stable")[:5].items(), 1
+        )
     ]
     assert_same_rows(run.rows, expected)
     assert run.store.latest_report("vector_search")["recall"] == 1
@@ -95,7 +107,14 @@ def test_sentence_chunks_and_their_ids(run, data_dir):
                 chunks.append(chunks[-1][-2:])
             chunks[-1].append(sentence)
         for index, text in enumerate(filter(None, map(" ".join, chunks))):
-            expected.append((f"{movie['movie_id']}__c{index:04d}__{hashlib.sha256(text.encode()).hexdigest()[:8]}", movie["movie_id"], index, text))
+            expected.append(
+                (
+                    f"{movie['movie_id']}__c{index:04d}__{hashlib.sha256(text.encode()).hexdigest()[:8]}",
+                    movie["movie_id"],
+                    index,
+                    text,
+                )
+            )
     assert_same_rows(run.rows, expected)
 
 
@@ -121,11 +140,19 @@ def test_training_windows_decode_to_their_text(run, data_dir):
     texts = {movie["movie_id"]: movie["description"] or "" for movie in given_rows(data_dir, "movies")}
     alphabet = [row.character for row in sorted(run.store.read("character_vocabulary").collect())]
     assert alphabet == sorted(set("".join(texts.values())))
-    assert sorted(row[:2] for row in run.rows) == sorted((title, index) for title, text in texts.items() for index in range((len(text) - 1) // 32))
+    assert sorted(row[:2] for row in run.rows) == sorted(
+        (title, index) for title, text in texts.items() for index in range((len(text) - 1) // 32)
+    )
     for row in run.rows:
         assert row.input_ids[1:] == row.target_ids[:-1] and len(row.target_ids) == 32
-        assert "".join(alphabet[code] for code in row.input_ids[:1] + row.target_ids) == texts[row.movie_id][row.start_offset :][:33]
-    assert np.mean([(row.start_offset + 0.5) / (len(texts[row.movie_id]) - 32) for row in run.rows]) == pytest.approx(0.5, abs=0.03)
+        assert (
+            "".join(alphabet[code] for code in row.input_ids[:1] + row.target_ids)
+            == texts[row.movie_id][row.start_offset :][:33]
+        )
+    assert (
+        np.mean([(row.start_offset + 0.5) / (len(texts[row.movie_id]) - 32) for row in run.rows])
+        == pytest.approx(0.5, abs=0.03)
+    )
 
 
 def test_the_chunk_index_follows_edits_and_deletions(spark, store):
@@ -133,9 +160,14 @@ def test_the_chunk_index_follows_edits_and_deletions(spark, store):
         return np.where(np.array(tokens)[:, None] == "poison", np.nan, digest_encoder(tokens))
 
     def sync(descriptions, **options):
-        movies = frame(spark, "movies", [{"movie_id": title, "description": text} for title, text in descriptions.items()])
+        movies = frame(
+            spark, "movies", [{"movie_id": title, "description": text} for title, text in descriptions.items()]
+        )
         index = sync_chunk_index(movies, store, encoder=encoder, **options)
-        return {row.movie_id: row.chunk_text for row in index.collect()}, list(store.latest_report("catalog_chunks").values())
+        return (
+            {row.movie_id: row.chunk_text for row in index.collect()},
+            list(store.latest_report("catalog_chunks").values()),
+        )
 
     assert sync({1: "Stays", 2: "Changes", 3: "Vanishes", 4: "Is withdrawn", 5: "Has poison"})[1] == [4, 0, 0]
     later, withdrawn = {1: "Stays", 2: "Changed", 4: "Is withdrawn"}, small_frame(spark, [(4,)], "movie_id bigint")
@@ -147,8 +179,20 @@ def test_the_chunk_index_follows_edits_and_deletions(spark, store):
 
 def test_corrective_retrieval_answers_rewrites_or_refuses(spark, tmp_path):
     # The titles and questions are made up for the test.
-    movies = [{"movie_id": 1, "title": "Monsoon", "description": "A wedding in the rain"}, {"movie_id": 2, "description": "A comedy of errors"}]
+    movies = [
+        {"movie_id": 1, "title": "Monsoon", "description": "A wedding in the rain"},
+        {"movie_id": 2, "description": "A comedy of errors"},
+    ]
     questions = ["monsoon wedding", "something funny", "monsoon wedding rain q r s t u v w", "the", None]
-    data = land(tmp_path, movies=movies, assistant_requests=[{"request_id": number, "query_text": text} for number, text in enumerate(questions)])
-    expected = [(0, "answered", 1.0, None, [1]), (1, "answered_after_rewrite", 0.0, 0.5, [2]), (2, "refused", 0.3, 0.3, []), (3, "refused", 0.0, 0.0, [])]
+    data = land(
+        tmp_path,
+        movies=movies,
+        assistant_requests=[{"request_id": number, "query_text": text} for number, text in enumerate(questions)],
+    )
+    expected = [
+        (0, "answered", 1.0, None, [1]),
+        (1, "answered_after_rewrite", 0.0, 0.5, [2]),
+        (2, "refused", 0.3, 0.3, []),
+        (3, "refused", 0.0, 0.0, []),
+    ]
     assert_same_rows(corrective_retrieval(spark, data), expected)

@@ -49,7 +49,9 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
 def test_partitions_are_replaced_cleared_and_pruned(spark, store):
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     table = store.table("days")
-    table.replace_partitions(small_frame(spark, [(first, 1), (second, 2), (third, 3)], "day date, n int"), "day", [first, second, third])
+    table.replace_partitions(
+        small_frame(spark, [(first, 1), (second, 2), (third, 3)], "day date, n int"), "day", [first, second, third]
+    )
     table.replace_partitions(small_frame(spark, [(second, 20)], "day date, n int"), "day", [second, third])
     assert_same_rows(table.read(), [(first, 1), (second, 20)])
     assert "PartitionFilters: [isnotnull(day" in physical_plan(table.read().where(F.col("day") == first))
@@ -74,7 +76,23 @@ def test_working_folders_follow_the_session_setting(spark, tmp_path):
 
 @pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_json, read_json)])
 def test_files_round_trip_exactly(spark, tmp_path, write, read):
-    texts = [None, "", " ", '"', '""', "a,b", "\\", 'end\\"', "one\ntwo", "one\r\ntwo", "\r", "#note", "null", "NaN", " 😀 "]
+    texts = [
+        None,
+        "",
+        " ",
+        '"',
+        '""',
+        "a,b",
+        "\\",
+        'end\\"',
+        "one\ntwo",
+        "one\r\ntwo",
+        "\r",
+        "#note",
+        "null",
+        "NaN",
+        " 😀 ",
+    ]
     rows = [(text, index, datetime(2024, 3, 10, 2, 30, 0, 123456), text) for index, text in enumerate(texts)]
     written = small_frame(spark, rows, "first string, id int, at timestamp_ntz, last string")
     write(written, str(tmp_path / "out"))
@@ -113,7 +131,9 @@ def listing(size: int, always_busy: int | None = None):
 def test_both_kinds_of_paging_fetch_every_record_once(spark, size):
     expected = [(item // 10 + 1, item) for item in range(size)]
     assert_same_rows(pull_numbered_pages(spark, listing(size), "id int", page_size=10, backoff=NO_PAUSE), expected)
-    assert_same_rows(pull_cursor_pages(spark, listing(size), "id int", page_size=10, pages_per_task=2, backoff=NO_PAUSE), expected)
+    assert_same_rows(
+        pull_cursor_pages(spark, listing(size), "id int", page_size=10, pages_per_task=2, backoff=NO_PAUSE), expected
+    )
 
 
 def test_a_pull_fails_when_retries_run_out(spark):

@@ -40,13 +40,36 @@ def best_nearby(objective, start: np.ndarray) -> float:
 @pytest.mark.parametrize(
     ("tail", "cases"),
     [
-        (student_p_value, [(0, 5, 1), (1, 1, 0.5), (-2, 2, 1 - 2 / math.sqrt(6)), (2.228138852, 10, 0.05), (1.959964, 1e8, 0.05), (50, 99, 0)]),
-        (chi_square_p_value, [(0, 3, 1), (3.841458821, 1, 0.05), (1, 2, math.exp(-0.5)), (40, 2, math.exp(-20)), (124.3421134, 100, 0.05)]),
+        (
+            student_p_value,
+            [
+                (0, 5, 1),
+                (1, 1, 0.5),
+                (-2, 2, 1 - 2 / math.sqrt(6)),
+                (2.228138852, 10, 0.05),
+                (1.959964, 1e8, 0.05),
+                (50, 99, 0),
+            ],
+        ),
+        (
+            chi_square_p_value,
+            [
+                (0, 3, 1),
+                (3.841458821, 1, 0.05),
+                (1, 2, math.exp(-0.5)),
+                (40, 2, math.exp(-20)),
+                (124.3421134, 100, 0.05),
+            ],
+        ),
         (lambda x, _: kolmogorov_p_value(x), [(0, 0, 1), (0.5, 0, 0.9639452437), (1.3580986393, 0, 0.05), (9, 0, 0)]),
     ],
 )
 def test_tail_probabilities(spark, tail, cases):
-    rows = small_frame(spark, cases, "x double, dof double, expected double").withColumn("found", tail("x", "dof")).collect()
+    rows = (
+        small_frame(spark, cases, "x double, dof double, expected double")
+        .withColumn("found", tail("x", "dof"))
+        .collect()
+    )
     assert [row.found for row in rows] == pytest.approx([row.expected for row in rows], rel=1e-6, abs=0)
 
 
@@ -59,7 +82,10 @@ def test_prediction_measures(spark):
     numbers = small_frame(spark, zip([10, 20, 30, 40, 50], [10, 20, 30, 40, 80]), "actual int, guess int")
     errors = totals(numbers, **regression_errors("actual", "guess"))
     assert errors == pytest.approx({"mae": 6, "mse": 180, "rmse": math.sqrt(180), "r2": 0.1, "mean_residual": -6})
-    assert adjusted_rand_index(small_frame(spark, [(0, 0, 2), (1, 1, 1), (1, 2, 1)], "a int, b int, n int"), "a", "b", "n") == pytest.approx(4 / 7)
+    assert (
+        adjusted_rand_index(small_frame(spark, [(0, 0, 2), (1, 1, 1), (1, 2, 1)], "a int, b int, n int"), "a", "b", "n")
+        == pytest.approx(4 / 7)
+    )
 
 
 @pytest.mark.job("robust_penalized_fits")
@@ -98,7 +124,9 @@ def test_curves_are_the_best_of_their_kind(run, samples):
             "spline": [np.column_stack([cubic, *[(position - knot / 7).clip(0) ** 3 for knot in range(1, 7)]])],
             "saturation": [(x / (km + x))[:, None] for km in np.logspace(-3, 3, 3000)],
         }
-        least = min(np.sqrt(np.mean((y - design @ np.linalg.lstsq(design, y)[0]) ** 2)) for design in designs[row.model])
+        least = min(
+            np.sqrt(np.mean((y - design @ np.linalg.lstsq(design, y)[0]) ** 2)) for design in designs[row.model]
+        )
         assert (row.fitted_rows, row.rmse) == pytest.approx((len(users), least), rel=1e-6)
         if row.model == "saturation":
             assert row.rmse == pytest.approx(np.sqrt(np.mean((y - row.vmax * x / (row.km + x)) ** 2)))
@@ -111,7 +139,9 @@ def test_principal_components(run, samples):
     loadings = run.table.pivot(index="component", columns="feature", values="loading")[list(BEHAVIOUR)].to_numpy()
     np.testing.assert_allclose(abs(loadings @ directions.T), np.eye(4), atol=1e-7)
     assert all(vector[abs(vector).argmax()] > 0 for vector in loadings)
-    np.testing.assert_allclose(run.table.groupby("component").cumulative_ratio.max(), np.cumsum(strengths**2) / np.sum(strengths**2), atol=1e-8)
+    np.testing.assert_allclose(
+        run.table.groupby("component").cumulative_ratio.max(), np.cumsum(strengths**2) / np.sum(strengths**2), atol=1e-8
+    )
     positions = run.store.read("user_components").toPandas().set_index("user_id").loc[samples.user_id]
     np.testing.assert_allclose(positions, scaled @ loadings.T, atol=1e-6)
 
@@ -124,7 +154,11 @@ def test_the_logistic_baseline_matches_newtons_method(run, samples):
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)
-    assert {row.term: row.coefficient for row in run.rows} == pytest.approx(dict(zip(["intercept", *design], weights)), abs=1e-3)
-    assert run.rows[0].objective == pytest.approx(np.logaddexp(0, (1 - 2 * y) * (x @ weights)).sum() + weights @ penalty @ weights / 2)
+    assert {row.term: row.coefficient for row in run.rows} == pytest.approx(
+        dict(zip(["intercept", *design], weights)), abs=1e-3
+    )
+    assert run.rows[0].objective == pytest.approx(
+        np.logaddexp(0, (1 - 2 * y) * (x @ weights)).sum() + weights @ penalty @ weights / 2
+    )
     report = run.store.latest_report("churn_logistic_baseline")
     assert report["accuracy"] > report["majority_accuracy"]

@@ -22,18 +22,36 @@ NOON = datetime(2025, 1, 10, 12)
 
 def view(event_id: int, hours: float, **fields) -> dict:
     started, received = NOON + timedelta(hours=hours), NOON + timedelta(days=1, seconds=event_id)
-    return {"event_id": event_id, "user_id": 1, "movie_id": 1, "watch_minutes": 50, "completed": True, "watch_started": started, "received_at": received, **fields}
+    return {
+        "event_id": event_id,
+        "user_id": 1,
+        "movie_id": 1,
+        "watch_minutes": 50,
+        "completed": True,
+        "watch_started": started,
+        "received_at": received,
+        **fields,
+    }
 
 
 @pytest.fixture(scope="module")
 def restarted(request, spark, data_dir, tmp_path_factory):
     """Each selected stream's result after reading the earlier rows, stopping, and reading the rest."""
-    events = sorted(given_rows(data_dir, "watch_events"), key=lambda row: (row["received_at"], row["event_id"] is None, row["event_id"] or 0))
-    requests = sorted(given_rows(data_dir, "assistant_requests"), key=lambda row: (row["requested_at"], row["request_id"]))
+    events = sorted(
+        given_rows(data_dir, "watch_events"),
+        key=lambda row: (row["received_at"], row["event_id"] is None, row["event_id"] or 0),
+    )
+    requests = sorted(
+        given_rows(data_dir, "assistant_requests"), key=lambda row: (row["requested_at"], row["request_id"])
+    )
 
     def in_two_runs(job, folder: Path):
         for event_rows, request_rows in ((events[:4000], requests[:700]), (events[4000:], requests[700:])):
-            result = job(spark, land(folder / "data", watch_events=event_rows, assistant_requests=request_rows), str(folder / "warehouse"))
+            result = job(
+                spark,
+                land(folder / "data", watch_events=event_rows, assistant_requests=request_rows),
+                str(folder / "warehouse"),
+            )
         return result
 
     selected = [item.callspec.params["name"] for item in request.session.items if "restarted" in item.fixturenames]
@@ -62,7 +80,10 @@ def test_a_crash_just_after_a_commit_doubles_nothing(spark, store, tmp_path, mon
         if f"/{table}/" in path:
             raise RuntimeError("lost the machine")
 
-    data = land(tmp_path / "data", watch_events=[view(1, 0), view(2, 0), view(3, 0, user_id=2), {**view(4, 0), "event_id": None}])
+    data = land(
+        tmp_path / "data",
+        watch_events=[view(1, 0), view(2, 0), view(3, 0, user_id=2), {**view(4, 0), "event_id": None}],
+    )
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(warehouse, "create_document", commit_then_crash)
         job(spark, data, store.root)
@@ -72,34 +93,58 @@ def test_a_crash_just_after_a_commit_doubles_nothing(spark, store, tmp_path, mon
 
 
 def test_a_late_view_moves_later_binge_alerts(spark, store, tmp_path):
-    data = land(tmp_path / "data", watch_events=[view(index, hours) for index, hours in enumerate([-30, -30, -30, 1, 1.5, 2.9, 5, 5.5, 6])])
+    data = land(
+        tmp_path / "data",
+        watch_events=[view(index, hours) for index, hours in enumerate([-30, -30, -30, 1, 1.5, 2.9, 5, 5.5, 6])],
+    )
     land(tmp_path / "data", watch_events=[view(20, 0.5)])
     alerts = stream_binge_alerts(spark, data, store.root, files_per_batch=1)
     assert_same_rows(alerts, [(1, NOON + timedelta(hours=hours), 3) for hours in (-30, 1.5, 6)])
 
 
 def test_a_rate_limit_window_carries_over_between_batches(spark, store, tmp_path):
-    requests = [{"request_id": second, "client_key": "a", "requested_at": NOON + timedelta(seconds=second)} for second in (30, 50, 89, 90, 149)]
+    requests = [
+        {"request_id": second, "client_key": "a", "requested_at": NOON + timedelta(seconds=second)}
+        for second in (30, 50, 89, 90, 149)
+    ]
     land(tmp_path / "data", assistant_requests=requests[:2])
-    decisions = stream_rate_limit(spark, land(tmp_path / "data", assistant_requests=requests[2:]), store.root, limit=2, files_per_batch=1)
-    assert_same_rows(decisions.select("request_id", "request_number", "allowed"), [(30, 1, True), (50, 2, True), (89, 3, False), (90, 1, True), (149, 2, True)])
+    decisions = stream_rate_limit(
+        spark, land(tmp_path / "data", assistant_requests=requests[2:]), store.root, limit=2, files_per_batch=1
+    )
+    assert_same_rows(
+        decisions.select("request_id", "request_number", "allowed"),
+        [(30, 1, True), (50, 2, True), (89, 3, False), (90, 1, True), (149, 2, True)],
+    )
 
 
 def test_a_lateness_bound_drops_rows_behind_it(spark, store, tmp_path):
     stream_hourly_windows(spark, land(tmp_path / "data", watch_events=[view(1, 0)]), store.root, lateness="1 day")
-    windows = stream_hourly_windows(spark, land(tmp_path / "data", watch_events=[view(2, -3), view(3, -48)]), store.root, lateness="1 day")
+    windows = stream_hourly_windows(
+        spark, land(tmp_path / "data", watch_events=[view(2, -3), view(3, -48)]), store.root, lateness="1 day"
+    )
     assert {row.window_start for row in windows.collect()} == {NOON, NOON - timedelta(hours=3)}
 
 
 def test_positions_expire_by_the_stream_clock(spark, store, tmp_path):
     land(tmp_path / "data", watch_events=[view(title, 0, movie_id=title, completed=False) for title in (1, 2)])
-    data = land(tmp_path / "data", watch_events=[view(3, 0, movie_id=3, received_at=NOON + timedelta(days=8, seconds=1))])
-    assert [row.movie_id for row in stream_resume_positions(spark, data, store.root, as_of=None, files_per_batch=1).collect()] == [2]
+    data = land(
+        tmp_path / "data", watch_events=[view(3, 0, movie_id=3, received_at=NOON + timedelta(days=8, seconds=1))]
+    )
+    assert (
+        [
+            row.movie_id
+            for row in stream_resume_positions(spark, data, store.root, as_of=None, files_per_batch=1).collect()
+        ]
+        == [2]
+    )
     assert store.read("resume_positions").count() == 1
 
 
 def test_each_reader_keeps_its_own_position(spark, store, tmp_path):
     data = land(tmp_path / "data", watch_events=[view(1, 0)])
-    counts = [stream_deduplicated_ingest(spark, data, store.root, reader=reader).count() for reader in ("first", "first", "second")]
+    counts = [
+        stream_deduplicated_ingest(spark, data, store.root, reader=reader).count()
+        for reader in ("first", "first", "second")
+    ]
     assert counts == [1, 1, 1]
     assert store.table("first_watch_events").properties == {"batch of first_watch_events": 0}

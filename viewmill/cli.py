@@ -52,7 +52,9 @@ def _load_orders(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _copy_new_events(spark: SparkSession, options: argparse.Namespace) -> str:
     """Append the viewing events that arrived since the last run."""
-    run = load_new_rows(load(spark, options.data, "watch_events"), Warehouse(spark, options.warehouse).table("watch_events"))
+    run = load_new_rows(
+        load(spark, options.data, "watch_events"), Warehouse(spark, options.warehouse).table("watch_events")
+    )
     return f"{run.loaded_rows} new rows up to {run.high_water_mark}; the table holds {run.target_rows}"
 
 
@@ -103,8 +105,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
     run.add_argument("--warehouse", help="where the job keeps its tables and reports; by default a new working folder")
     for query in (run, command("sql", _sql, "statement", "--data")):
-        query.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="an argument, as JSON or text")
-        query.add_argument("--output", help="a new folder for the result as Parquet; by default its first rows are shown")
+        query.add_argument(
+            "--set",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="an argument, as JSON or text",
+        )
+        query.add_argument(
+            "--output", help="a new folder for the result as Parquet; by default its first rows are shown"
+        )
     events = command("load-events", _load_events, "csv", "--warehouse")
     events.add_argument("--day", help="the day to load; by default all days in the extract")
     events.add_argument("--until", help="the last day of a backfill that starts at --day")

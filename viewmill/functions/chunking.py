@@ -20,7 +20,10 @@ _SENTENCE_BREAK = re.compile(rf"(?<=[.!?])[{UNICODE_SPACE}]+(?=[A-Z\xc0-\U000002
 
 
 def word_windows(words: ColumnOrName, size: int, overlap: int) -> Column:
-    """Windows of up to `size` elements of a word array, each starting `size - overlap` after the last. Null if it is empty."""
+    """Windows of up to `size` elements of a word array, each starting `size - overlap` after the last.
+
+    Null if it is empty.
+    """
     if not 0 <= overlap < size:
         raise ValueError("overlap must be at least 0 and less than size")
     starts = F.sequence(F.lit(1), F.size(words), F.lit(size - overlap))
@@ -57,7 +60,10 @@ def separated_chunks(text: ColumnOrName, max_characters: int, overlap_characters
         if len(whole) <= max_characters:
             yield whole
         elif separator is None:
-            yield from (whole[start : start + max_characters] for start in range(0, len(whole), max_characters - overlap_characters))
+            yield from (
+                whole[start : start + max_characters]
+                for start in range(0, len(whole), max_characters - overlap_characters)
+            )
         else:
             # The open chunk is always whole[start:end], so nothing is copied until it is emitted.
             start = end = piece_start = 0
@@ -66,7 +72,11 @@ def separated_chunks(text: ColumnOrName, max_characters: int, overlap_characters
                 if start < end and piece_end - start > max_characters:
                     yield whole[start:end]
                     start = max(start, end - overlap_characters)
-                start, end, piece_start = (piece_start if start == end else start), piece_end, piece_end + len(separator)
+                start, end, piece_start = (
+                    (piece_start if start == end else start),
+                    piece_end,
+                    piece_end + len(separator),
+                )
             yield whole[start:end]
 
     return _chunked(text, pack)

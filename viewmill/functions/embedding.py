@@ -19,7 +19,10 @@ TokenEncoder = Callable[[Sequence[str]], np.ndarray]
 
 
 def digest_encoder(tokens: Sequence[str]) -> np.ndarray:
-    """An encoder that needs no model: the 16 centred bytes of each token's MD5. Texts that share words come out close."""
+    """An encoder that needs no model: the 16 centred bytes of each token's MD5.
+
+    Texts that share words come out close.
+    """
     digests = b"".join(hashlib.md5(token.encode(), usedforsecurity=False).digest() for token in tokens)
     return np.frombuffer(digests, np.uint8).reshape(-1, 16) - 127.5
 
@@ -35,14 +38,22 @@ def embedded(text: ColumnOrName, encoder: TokenEncoder, batch_size: int = 4096)
     def embed(texts: pa.Array) -> pa.Array:
         pieces = pc.ascii_split_whitespace(texts)
         is_token = pc.not_equal(pieces.flatten(), "")
-        owner, tokens = np.asarray(pc.list_parent_indices(pieces).filter(is_token)), pieces.flatten().filter(is_token).dictionary_encode()
+        owner, tokens = (
+            np.asarray(pc.list_parent_indices(pieces).filter(is_token)),
+            pieces.flatten().filter(is_token).dictionary_encode(),
+        )
         distinct, token = tokens.dictionary.to_pylist(), np.asarray(tokens.indices)
-        encoded = [np.asarray(encoder(distinct[start : start + batch_size]), float) for start in range(0, len(distinct), batch_size)]
+        encoded = [
+            np.asarray(encoder(distinct[start : start + batch_size]), float)
+            for start in range(0, len(distinct), batch_size)
+        ]
         axes = np.concatenate(encoded or [np.zeros((0, 1))]).T.copy()
         sums = np.stack([np.bincount(owner, axis[token], len(texts)) for axis in axes], axis=1)
         lengths = np.linalg.norm(sums, axis=1)
         with np.errstate(invalid="ignore"):
             embeddings = from_matrix(sums / lengths[:, None], missing=lengths == 0)
-        return pa.StructArray.from_arrays([pa.array(np.bincount(owner, minlength=len(texts))), embeddings], ["token_count", "embedding"])
+        return pa.StructArray.from_arrays(
+            [pa.array(np.bincount(owner, minlength=len(texts))), embeddings], ["token_count", "embedding"]
+        )
 
     return embed(F.lower(or_else(text, "")))

@@ -47,7 +47,9 @@ def trend_forecast(series: ColumnOrName, horizon: int) -> Column:
     values = as_column(series)
     length = F.size(values).cast("double")
     middle = (length - 1) / 2
-    slope = F.try_divide(mean_of(F.transform(values, lambda value, index: value * (index - middle))) * 12, length**2 - 1)
+    slope = F.try_divide(
+        mean_of(F.transform(values, lambda value, index: value * (index - middle))) * 12, length**2 - 1
+    )
     return _line(mean_of(values) + slope * middle, slope, horizon)
 
 

@@ -17,7 +17,12 @@ _IMAGES_PER_SLICE = 128
 def is_whole_image(image: ColumnOrName) -> Column:
     """True if the image has a size and exactly one value per pixel."""
     height, width, pixels = (as_column(image)[name] for name in ("height", "width", "pixels"))
-    return is_true((height > 0) & (width > 0) & (F.size(pixels) == height.cast("bigint") * width) & F.forall(pixels, lambda level: level.isNotNull()))
+    return is_true(
+        (height > 0)
+        & (width > 0)
+        & (F.size(pixels) == height.cast("bigint") * width)
+        & F.forall(pixels, lambda level: level.isNotNull())
+    )
 
 
 def model_input(
@@ -47,7 +52,9 @@ def model_input(
     return resample(image, F.array(*[F.lit(value).cast("double") for value in (mirrored, degrees, shift_x, shift_y)]))
 
 
-def _source_points(side: int, mirrored: np.ndarray, degrees: np.ndarray, shift_x: np.ndarray, shift_y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _source_points(
+    side: int, mirrored: np.ndarray, degrees: np.ndarray, shift_x: np.ndarray, shift_y: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Where each output pixel's centre lies in its original, from 0 to 1 down and across."""
     down, across = (np.indices((side, side)).reshape(2, -1) + 0.5) / side - 0.5
     y, x, sine, cosine = down - shift_y, across - shift_x, np.sin(np.radians(degrees)), np.cos(np.radians(degrees))
@@ -56,7 +63,10 @@ def _source_points(side: int, mirrored: np.ndarray, degrees: np.ndarray, shift_x
 
 def _sample(images: pa.StructArray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
     height, width = (np.asarray(images.field(name), dtype=np.int64)[:, None] for name in ("height", "width"))
-    pixels, origin = np.asarray(pc.list_flatten(images.field("pixels")), dtype=float), np.cumsum(height * width, axis=0) - height * width
+    pixels, origin = (
+        np.asarray(pc.list_flatten(images.field("pixels")), dtype=float),
+        np.cumsum(height * width, axis=0) - height * width,
+    )
 
     def neighbours(position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         exact = np.clip(position * size - 0.5, 0, size - 1)
@@ -67,5 +77,10 @@ def _sample(images: pa.StructArray, down: np.ndarray, across: np.ndarray) -> np.
         return first + (second - first) * share
 
     (top, bottom, lower), (left, right, further) = neighbours(down, height), neighbours(across, width)
-    upper_line, lower_line = (blend(pixels[origin + line * width + left], pixels[origin + line * width + right], further) for line in (top, bottom))
-    return np.where((np.abs(down - 0.5) <= 0.5) & (np.abs(across - 0.5) <= 0.5), blend(upper_line, lower_line, lower), 0.0)
+    upper_line, lower_line = (
+        blend(pixels[origin + line * width + left], pixels[origin + line * width + right], further)
+        for line in (top, bottom)
+    )
+    return np.where(
+        (np.abs(down - 0.5) <= 0.5) & (np.abs(across - 0.5) <= 0.5), blend(upper_line, lower_line, lower), 0.0
+    )

@@ -50,7 +50,9 @@ def title_case(text: ColumnOrName) -> Column:
     """Capitalise every run of cased letters, giving O'Neil-Tan where `initcap` gives O'neil-tan."""
     cased = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
     runs = find_all(text, f"[{cased}]+|[^{cased}]+")
-    capitalised = F.transform(runs, lambda run: F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2)))))
+    capitalised = F.transform(
+        runs, lambda run: F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+    )
     return F.array_join(capitalised, "")
 
 

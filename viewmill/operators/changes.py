@@ -18,7 +18,9 @@ CHANGE_OPERATIONS = ("insert", "update", "delete")
 
 def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Any]) -> DataFrame:
     """UPDATE ... SET ... WHERE. All assignments see the old values."""
-    return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()})
+    return rows.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
+    )
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -31,7 +33,9 @@ def add_column(rows: DataFrame, name: str, default: Any) -> DataFrame:
     return rows if name in rows.columns else rows.withColumn(name, F.lit(default))
 
 
-def first_unseen(offered: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+def first_unseen(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
     """The rows to insert into a table with unique keys: the first offer of each key that it lacks."""
     return first_per_group(offered, keys, order_by).join(stored, list(keys), "left_anti").select(*offered.columns)
 
@@ -41,7 +45,9 @@ def not_yet_logged(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     return lookup(offered, stored.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
 
 
-def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], version: str, update: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame | None, changes: DataFrame, keys: Sequence[str], version: str, update: Sequence[str]
+) -> DataFrame:
     """INSERT ... ON CONFLICT DO UPDATE for a whole batch at once.
 
     A key keeps the columns of its first row, except that `update` and `version` come from the row with the
@@ -83,6 +89,10 @@ def apply_change_log(stored: DataFrame | None, log: DataFrame, key: str, columns
         return F.max_by(F.when(~deletes, F.col(name)), F.when(sets_it, F.col("seq")))
 
     folded = summarise(
-        entries, key, **{name: last_value(name) for name in columns}, last_seq=F.max("seq"), _gone=F.max_by(deletes, "seq")
+        entries,
+        key,
+        **{name: last_value(name) for name in columns},
+        last_seq=F.max("seq"),
+        _gone=F.max_by(deletes, "seq"),
     )
     return folded.where(~F.col("_gone")).drop("_gone")

@@ -23,7 +23,9 @@ def numeric_drift(
 
     The statistic is exact, from a distributed scan over value counts; the p-value is the large-sample limit.
     """
-    values = project(rows, as_rows(record(feature=name, value=F.col(name).cast("double")) for name in features), current=is_current)
+    values = project(
+        rows, as_rows(record(feature=name, value=F.col(name).cast("double")) for name in features), current=is_current
+    )
     counts = summarise(
         values.where(present("value")), "feature", "value", old=F.count_if(~F.col("current")), new=F.count_if("current")
     )
@@ -50,10 +52,15 @@ def numeric_drift(
 
 
 def share_gaps(rows: DataFrame, is_current: Column, columns: Sequence[str], tolerance: float = 0.10) -> DataFrame:
-    """Each value's share among the current rows and the others, `flagged` where they differ by more than `tolerance`. Null is a value."""
+    """Each value's share among the current rows and the others, `flagged` where they differ by more than `tolerance`.
+
+    Null is a value.
+    """
     cells = as_rows(record(column_name=name, value=F.col(name).cast("string")) for name in columns)
     both = project(rows, cells, current=is_current)
-    counts = materialize(summarise(both, "column_name", "value", old=F.count_if(~F.col("current")), new=F.count_if("current")))
+    counts = materialize(
+        summarise(both, "column_name", "value", old=F.count_if(~F.col("current")), new=F.count_if("current"))
+    )
     sizes = summarise(counts, "column_name", old_rows=F.sum("old"), new_rows=F.sum("new"))
     before, after = ratio("old", "old_rows", 0), ratio("new", "new_rows", 0)
     return project(
@@ -74,8 +81,13 @@ def period_drift(
     One scan reduces the rows to counts per period and value, and all comparisons work on those.
     """
     nothing = F.lit(None)
-    cells = [record(column_name=name, value=nothing.cast("string"), number=F.col(name).cast("double")) for name in numeric]
-    cells += [record(column_name=name, value=F.col(name).cast("string"), number=nothing.cast("double")) for name in categorical]
+    cells = [
+        record(column_name=name, value=nothing.cast("string"), number=F.col(name).cast("double")) for name in numeric
+    ]
+    cells += [
+        record(column_name=name, value=F.col(name).cast("string"), number=nothing.cast("double"))
+        for name in categorical
+    ]
     counts = materialize(
         summarise(
             rows.select(period, as_rows(cells)),
@@ -96,10 +108,14 @@ def period_drift(
         "column_name",
         "null_rate",
         change=F.col("null_rate") - F.lag("null_rate").over(in_order),
-        range_widened=is_true((F.col("low") < F.lag("low").over(in_order)) | (F.col("high") > F.lag("high").over(in_order))),
+        range_widened=is_true(
+            (F.col("low") < F.lag("low").over(in_order)) | (F.col("high") > F.lag("high").over(in_order))
+        ),
         next_period=F.lead(period).over(in_order),
     )
-    report = periods.where(present("change")).join(_value_changes(counts, periods, period), [period, "column_name"], "left")
+    report = periods.where(present("change")).join(
+        _value_changes(counts, periods, period), [period, "column_name"], "left"
+    )
     null_drift = F.abs("change") > F.lit(null_threshold).cast("decimal(9,8)")
     appeared, vanished = known_elements("appeared"), known_elements("vanished")
     return project(
@@ -122,7 +138,9 @@ def _value_changes(counts: DataFrame, periods: DataFrame, period: str) -> DataFr
     votes = counts.where(present("value")).join(successors, [period, "column_name"]).select(
         "column_name", "value", as_rows([record(at=F.col(period), vote=1), record(at=F.col("next_period"), vote=-1)])
     )
-    balances = summarise(votes.where(present("at")), F.col("at").alias(period), "column_name", "value", balance=F.sum("vote"))
+    balances = summarise(
+        votes.where(present("at")), F.col("at").alias(period), "column_name", "value", balance=F.sum("vote")
+    )
 
     def values_with(balance: int) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("balance") == balance, F.col("value"))))

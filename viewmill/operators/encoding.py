@@ -23,7 +23,11 @@ def category_levels(rows: DataFrame, column: str, max_levels: int = MAX_LEVELS)
 
 def indicators(rows: DataFrame, *columns: str) -> dict[str, Column]:
     """A 0/1 flag named `<column>_<value>` for every value but each column's first, which is the baseline."""
-    return {f"{name}_{level}": (F.col(name) == level).cast("int") for name in columns for level in category_levels(rows, name)[1:]}
+    return {
+        f"{name}_{level}": (F.col(name) == level).cast("int")
+        for name in columns
+        for level in category_levels(rows, name)[1:]
+    }
 
 
 def rescaled(value: ColumnOrName, centre: float | None, spread: float | None) -> Column:
@@ -33,7 +37,10 @@ def rescaled(value: ColumnOrName, centre: float | None, spread: float | None) ->
 
 def standardised(rows: DataFrame, features: Mapping[str, Column]) -> dict[str, Column]:
     """Each feature with mean 0 and population deviation 1 over `rows`; a constant one becomes 0."""
-    moments = totals(rows, **{f"_{index}": F.array(F.avg(value), F.stddev_pop(value)) for index, value in enumerate(features.values())})
+    moments = totals(
+        rows,
+        **{f"_{index}": F.array(F.avg(value), F.stddev_pop(value)) for index, value in enumerate(features.values())},
+    )
     return {
         name: rescaled(value, mean, deviation) if deviation else F.lit(0.0)
         for (name, value), (mean, deviation) in zip(features.items(), moments.values())

@@ -92,17 +92,28 @@ def class_scores(rows: DataFrame, group_by: Sequence[str], actual: str, predicte
 
 def overall_class_scores(scores: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Roll `class_scores` up to `rows`, `accuracy` and `macro_f1` per group."""
-    return summarise(scores, *group_by, rows=F.sum("support"), accuracy=ratio(F.sum("correct"), F.sum("support")), macro_f1=F.avg("f1"))
+    return summarise(
+        scores,
+        *group_by,
+        rows=F.sum("support"),
+        accuracy=ratio(F.sum("correct"), F.sum("support")),
+        macro_f1=F.avg("f1"),
+    )
 
 
 def adjusted_rand_index(cells: DataFrame, first: str, second: str, count: str) -> float:
-    """How far two labelings agree beyond chance, from the `count` of each pair of labels: 1 if fully, about 0 if not at all."""
+    """Agreement of two labelings, from the `count` of each pair of labels: 1 if full, about 0 if by chance."""
 
     def pairs_within(*labels: str) -> float:
         groups = summarise(cells, *labels, size=F.sum(count).cast("double"))
         return totals(groups, pairs=or_else(F.sum(F.col("size") * (F.col("size") - 1) / 2), 0.0))["pairs"]
 
-    both, in_first, in_second, everything = pairs_within(first, second), pairs_within(first), pairs_within(second), pairs_within()
+    both, in_first, in_second, everything = (
+        pairs_within(first, second),
+        pairs_within(first),
+        pairs_within(second),
+        pairs_within(),
+    )
     by_chance = in_first * in_second / everything if everything else 0.0
     at_best = (in_first + in_second) / 2
     return (both - by_chance) / (at_best - by_chance) if at_best != by_chance else 1.0

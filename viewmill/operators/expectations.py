@@ -51,7 +51,9 @@ class Expectation:
     def tally(self, table_columns: Sequence[str]) -> Column:
         """An aggregate with the fields `checked_rows`, `unexpected_count` and `passed`."""
         checked, unexpected = (count.cast("bigint") for count in self._counts(table_columns))
-        passed = unexpected == 0 if self.tolerance is None else is_true(F.try_divide(unexpected, checked) < self.tolerance)
+        passed = (
+            unexpected == 0 if self.tolerance is None else is_true(F.try_divide(unexpected, checked) < self.tolerance)
+        )
         return record(checked_rows=checked, unexpected_count=unexpected, passed=passed)
 
     def _counts(self, table_columns: Sequence[str]) -> tuple[Column, Column]:
@@ -62,7 +64,11 @@ class Expectation:
         if self.kind == "columns":
             return F.lit(1), F.lit(list(table_columns) != list(self.values))
         holds = self._row_condition()
-        return (F.count("*"), F.count_if(~is_true(holds))) if self.nulls == "fail" else (F.count(holds), F.count_if(~holds))
+        return (
+            (F.count("*"), F.count_if(~is_true(holds)))
+            if self.nulls == "fail"
+            else (F.count(holds), F.count_if(~holds))
+        )
 
     def _row_condition(self) -> Column:
         if self.kind == "satisfies":
@@ -80,7 +86,9 @@ class Expectation:
         return all_of(above + below)
 
 
-def _tallies(rows: DataFrame, expectations: Sequence[Expectation], group_by: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+def _tallies(
+    rows: DataFrame, expectations: Sequence[Expectation], group_by: Sequence[str]
+) -> tuple[DataFrame, list[Column]]:
     aggregates = {f"_rule_{index}": rule.tally(rows.columns) for index, rule in enumerate(expectations)}
     return summarise(rows, *group_by, total_rows=F.count("*"), **aggregates), [F.col(name) for name in aggregates]
 

@@ -45,13 +45,21 @@ class Trees(NamedTuple):
         return sums
 
 
-def isolation_score(rows: DataFrame, key: str, features: Sequence[str], *, trees: int = 200, sample_size: int = 256, seed: int) -> Column:
+def isolation_score(
+    rows: DataFrame, key: str, features: Sequence[str], *, trees: int = 200, sample_size: int = 256, seed: int
+) -> Column:
     """Fit an isolation forest (Liu, Ting and Zhou, 2008) and return its score, from 0 to 1, as a column.
 
     By design each tree looks at `sample_size` rows only, so the fit has a fixed size; every row is scored in Spark.
     """
     point = F.array(*features).cast("array<double>")
-    drawn = rows.orderBy(seeded_hash(seed, key), key).limit(32 * sample_size).select(key, point.alias("point")).toArrow().sort_by(key)
+    drawn = (
+        rows.orderBy(seeded_hash(seed, key), key)
+        .limit(32 * sample_size)
+        .select(key, point.alias("point"))
+        .toArrow()
+        .sort_by(key)
+    )
     pool = to_matrix(drawn["point"], len(features))
     size = min(sample_size, len(pool))
     if size < 2:
@@ -62,7 +70,9 @@ def isolation_score(rows: DataFrame, key: str, features: Sequence[str], *, trees
 
     @F.arrow_udf("double")
     def score(points: pa.Array) -> pa.Array:
-        return pa.array(2 ** -(forest.summed_values(to_matrix(points, width), trees, [height])[:, 0] / trees / usual_length))
+        return pa.array(
+            2 ** -(forest.summed_values(to_matrix(points, width), trees, [height])[:, 0] / trees / usual_length)
+        )
 
     return F.round(score(point), 12)
 
@@ -105,17 +115,20 @@ def sharded_forest_scores(
     seed: int,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Out-of-fold probabilities of many random forests, as (key, `fold`, `label`, `recipe`, `scores`), one score per depth.
+    """Out-of-fold probabilities of many forests, as (key, `fold`, `label`, `recipe`, `scores` by depth).
 
     `rows` has a `point` array, a 0/1 `label` and a `fold`. MLlib spends several jobs on each level of each forest,
-    which for a grid of deep forests comes to tens of thousands of jobs. Here rows are dealt at random into shards,
-    and each shard grows its share of every forest on bootstraps of its own rows (Chawla et al., 2004). Every row is
-    used, one stage grows all forests, and shallow forests are read off the top of the deep ones.
+    which for a grid of deep forests comes to tens of thousands of jobs. Here rows are dealt at random into shards, and
+    each shard grows its share of every forest on bootstraps of its own rows (Chawla et al., 2004). Every row is used,
+    one stage grows all forests, and shallow forests are read off the top of the deep ones.
     """
     spark, size = rows.sparkSession, rows.count()
     if size > trees * MAX_ROWS_PER_SHARD:
         raise ValueError(f"{size} rows are too many for {trees} shards")
-    shards, chunks = min(trees, max(1, math.ceil(size / rows_per_shard))), max(1, math.ceil(size / (50 * rows_per_shard)))
+    shards, chunks = (
+        min(trees, max(1, math.ceil(size / rows_per_shard))),
+        max(1, math.ceil(size / (50 * rows_per_shard))),
+    )
     tasks = min(len(recipes) * len(held_folds) * shards, 4 * shuffle_width(spark))
 
     def grow(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -126,34 +139,69 @@ def sharded_forest_scores(
         together = max(1, _SAMPLES_PER_STEP // len(points))
         counts = [min(together, share - done) for done in range(0, share, together)]
         grown = [_grow(points, labels, count, recipes[recipe], max(depths), random) for count in counts]
-        return pa.table({"recipe": [recipe] * len(counts), "fold": [fold] * len(counts), "roots": counts, **dict(zip(Trees._fields, map(list, zip(*grown))))})
+        return pa.table(
+            {
+                "recipe": [recipe] * len(counts),
+                "fold": [fold] * len(counts),
+                "roots": counts,
+                **dict(zip(Trees._fields, map(list, zip(*grown)))),
+            }
+        )
 
     def predict(held: pa.Table, forest: pa.Table) -> pa.Table:
         sums, roots = np.zeros((len(held), len(depths))), forest["roots"].to_pylist()
         for index, count in enumerate(roots if len(held) else []):
             part = Trees(*[np.asarray(forest[name][index].values) for name in Trees._fields])
             sums += part.summed_values(to_matrix(held["point"], len(held["point"][0])), count, list(depths))
-        return held.select([key, "fold", "label", "recipe"]).append_column("scores", from_matrix(sums / max(1, sum(roots))))
-
-    copies = rows.select(key, "point", "label", F.col("fold").cast("bigint"), each_of(F.lit(name).cast("bigint") for name in recipes).alias("recipe"))
+        return held.select([key, "fold", "label", "recipe"]).append_column(
+            "scores", from_matrix(sums / max(1, sum(roots)))
+        )
+
+    copies = rows.select(
+        key,
+        "point",
+        "label",
+        F.col("fold").cast("bigint"),
+        each_of(F.lit(name).cast("bigint") for name in recipes).alias("recipe"),
+    )
     training = copies.withColumn("held", each_of(held_folds)).where(F.col("fold") != F.col("held"))
     forests = (
         training.withColumn("shard", F.pmod(seeded_hash(seed + 1, key), F.lit(shards)))
         .repartition(tasks, "recipe", "held", "shard")
         .groupBy("recipe", "held", "shard")
-        .applyInArrow(grow, "recipe bigint, fold bigint, roots bigint, feature array<int>, threshold array<double>, left array<int>, value array<float>")
+        .applyInArrow(
+            grow,
+            "recipe bigint, fold bigint, roots bigint, "
+            "feature array<int>, threshold array<double>, left array<int>, value array<float>",
+        )
     )
     held_rows = project(copies.where(F.col("fold").isin(*held_folds)), "*", chunk=F.pmod(F.hash(key), F.lit(chunks)))
     forest_copies = forests.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     result = project(held_rows, key, "fold", "label", "recipe", scores="point").schema.toNullable()
-    return meet_in_tiles(held_rows, forest_copies, ["recipe", "fold", "chunk"], min(tasks, shuffle_width(spark))).applyInArrow(predict, result)
+    return meet_in_tiles(
+        held_rows, forest_copies, ["recipe", "fold", "chunk"], min(tasks, shuffle_width(spark))
+    ).applyInArrow(predict, result)
 
 
-def _grow(points: np.ndarray, labels: np.ndarray, trees: int, recipe: ForestRecipe, max_depth: int, random: np.random.Generator) -> Trees:
+def _grow(
+    points: np.ndarray,
+    labels: np.ndarray,
+    trees: int,
+    recipe: ForestRecipe,
+    max_depth: int,
+    random: np.random.Generator,
+) -> Trees:
     return Trees(*map(np.concatenate, zip(*_levels(points, labels, trees, recipe, max_depth, random))))
 
 
-def _levels(points: np.ndarray, labels: np.ndarray, trees: int, recipe: ForestRecipe, max_depth: int, random: np.random.Generator) -> Iterator[Trees]:
+def _levels(
+    points: np.ndarray,
+    labels: np.ndarray,
+    trees: int,
+    recipe: ForestRecipe,
+    max_depth: int,
+    random: np.random.Generator,
+) -> Iterator[Trees]:
     """Grow bootstrapped Gini trees on binned features, all nodes of a level at once."""
     size, width = points.shape
     edges = np.quantile(points, np.arange(1, _BINS + 1) / _BINS, axis=0).T
@@ -167,7 +215,9 @@ def _levels(points: np.ndarray, labels: np.ndarray, trees: int, recipe: ForestRe
         every, best = np.arange(nodes), np.full(nodes, np.inf, np.float32)
         feature, cut = np.zeros(nodes, np.int32), np.zeros(nodes, np.int64)
         for tried in random.random((width, nodes)).argsort(axis=0)[: math.ceil(math.sqrt(width))]:
-            counts = np.bincount((labels[row] * _BINS + bins[row, tried[node]]) * nodes + node, copies, 2 * _BINS * nodes)
+            counts = np.bincount(
+                (labels[row] * _BINS + bins[row, tried[node]]) * nodes + node, copies, 2 * _BINS * nodes
+            )
             below = counts.astype(np.float32).reshape(2, _BINS, nodes).cumsum(axis=1)
             total = below[:, -1]
             impurity = _gini(below, weight, recipe.min_leaf) + _gini(total[:, None] - below, weight, recipe.min_leaf)
@@ -178,7 +228,12 @@ def _levels(points: np.ndarray, labels: np.ndarray, trees: int, recipe: ForestRe
         splits = (best < _gini(total, weight, 1) * (1 - 1e-6)) & (depth < max_depth)
         child = 2 * (np.cumsum(splits) - 1)
         left = np.where(splits, first + nodes + child, first + every).astype(np.int32)
-        yield Trees(feature, np.where(splits, edges[feature, cut], np.inf), left, (weight * total[1] / (total[0] + weight * total[1])).astype(np.float32))
+        yield Trees(
+            feature,
+            np.where(splits, edges[feature, cut], np.inf),
+            left,
+            (weight * total[1] / (total[0] + weight * total[1])).astype(np.float32),
+        )
         if not splits.any():
             return
         moving = splits[node]
@@ -189,4 +244,8 @@ def _levels(points: np.ndarray, labels: np.ndarray, trees: int, recipe: ForestRe
 def _gini(counts: np.ndarray, positive_weight: float, min_rows: int) -> np.ndarray:
     """Weighted impurity of sides given as (negatives, positives); infinite for a side that is too small."""
     negatives, positives = counts[0], counts[1] * np.float32(positive_weight)
-    return np.where(counts[0] + counts[1] >= min_rows, negatives * positives / (negatives + positives + np.float32(1e-12)), np.float32(np.inf))
+    return np.where(
+        counts[0] + counts[1] >= min_rows,
+        negatives * positives / (negatives + positives + np.float32(1e-12)),
+        np.float32(np.inf),
+    )

@@ -55,9 +55,17 @@ def along_dimensions(rows: DataFrame, dimensions: Mapping[str, Column]) -> DataF
 
 
 def meet_in_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], tasks: int) -> PandasCogroupedOps:
-    """Cogroup two frames over a fixed number of tasks. Tiles are light in bytes but heavy in work, so they must not be coalesced."""
+    """Cogroup two frames over a fixed number of tasks.
+
+    Tiles are light in bytes but heavy in work, so they must not be coalesced.
+    """
     # Renaming gives the columns new identities, without which Spark refuses sides that stem from the same table.
-    return left.toDF(*left.columns).repartition(tasks, *tile).groupBy(*tile).cogroup(right.toDF(*right.columns).repartition(tasks, *tile).groupBy(*tile))
+    return (
+        left.toDF(*left.columns)
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .cogroup(right.toDF(*right.columns).repartition(tasks, *tile).groupBy(*tile))
+    )
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

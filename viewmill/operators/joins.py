@@ -50,12 +50,16 @@ def key_multiplicity(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return counts.withColumn("joined_rows", F.greatest("left_rows", F.lit(1)) * F.greatest("right_rows", F.lit(1)))
 
 
-def validated_join(left: DataFrame, right: DataFrame, keys: Sequence[str], relation: str, how: str = "inner") -> DataFrame:
+def validated_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], relation: str, how: str = "inner"
+) -> DataFrame:
     """Join after checking that the keys relate as declared: '1:1', '1:m' or 'm:1'."""
     if relation not in ("1:1", "1:m", "m:1"):
         raise ValueError(f"Unknown relation {relation!r}")
     repeated = totals(
-        key_multiplicity(left, right, keys), left=F.count_if(F.col("left_rows") > 1), right=F.count_if(F.col("right_rows") > 1)
+        key_multiplicity(left, right, keys),
+        left=F.count_if(F.col("left_rows") > 1),
+        right=F.count_if(F.col("right_rows") > 1),
     )
     for side, allowed in zip(("left", "right"), relation.split(":")):
         if allowed == "1" and repeated[side]:

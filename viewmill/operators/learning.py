@@ -32,7 +32,10 @@ class ForestModel(RandomForestClassificationModel):
 
     @property
     def trees(self) -> list:
-        """The single trees. Unlike the cached property that it replaces, this is not evaluated when parameters are listed."""
+        """The single trees.
+
+        Unlike the cached property that it replaces, this is not evaluated when parameters are listed.
+        """
         return RandomForestClassificationModel.trees.func(self)
 
     @classmethod
@@ -104,14 +107,20 @@ def mllib_learner(estimator: Estimator, class_weights: Mapping[int, float] | Non
         balanced = balancing_weights(train)
         if len(balanced) < 2:
             return majority_learner(train, rows)
-        scored = fit_classifier(estimator, train.withColumn("weight", map_values("label", class_weights or balanced))).transform(rows)
-        score = positive_probability() if "probability" in scored.columns else vector_to_array(F.col("rawPrediction"))[1]
+        scored = fit_classifier(
+            estimator, train.withColumn("weight", map_values("label", class_weights or balanced))
+        ).transform(rows)
+        score = (
+            positive_probability() if "probability" in scored.columns else vector_to_array(F.col("rawPrediction"))[1]
+        )
         return project(scored, *rows.columns, score=score, predicted=F.col("prediction") == 1)
 
     return learn
 
 
-def cross_predict(rows: DataFrame, learners: Mapping[str | int, Learner], *, folds: int = FOLDS, score_training: bool = False) -> DataFrame:
+def cross_predict(
+    rows: DataFrame, learners: Mapping[str | int, Learner], *, folds: int = FOLDS, score_training: bool = False
+) -> DataFrame:
     """Fit every learner once per fold, several at a time, and score the held-out rows.
 
     The result has the rows' columns except `features`, with `learner`, `held_fold`, `score` and `predicted`. With
@@ -123,7 +132,11 @@ def cross_predict(rows: DataFrame, learners: Mapping[str | int, Learner], *, fol
         scored = learners[name](rows.where(~is_held), rows if score_training else rows.where(is_held))
         return materialize(project(scored.drop("features"), "*", learner=F.lit(name), held_fold=F.lit(fold)))
 
-    return stack(concurrently(rows.sparkSession, [partial(trial, name, fold) for name in learners for fold in range(1, folds + 1)]))
+    return stack(
+        concurrently(
+            rows.sparkSession, [partial(trial, name, fold) for name in learners for fold in range(1, folds + 1)]
+        )
+    )
 
 
 def fold_scores(predictions: DataFrame) -> DataFrame:

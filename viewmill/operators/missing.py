@@ -24,7 +24,9 @@ def drop_sparse_columns(rows: DataFrame, max_missing: float = 0.0) -> DataFrame:
     return rows.drop(*[name for name, share in missing.items() if share > max_missing])
 
 
-def with_neighbour_fills(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], value: str) -> DataFrame:
+def with_neighbour_fills(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], value: str
+) -> DataFrame:
     """Add `forward_fill`, `backward_fill` and `interpolated` for `value`, within each group.
 
     Interpolation goes by row position. Leading gaps stay null and trailing gaps take the last value.

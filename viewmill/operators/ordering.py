@@ -29,7 +29,9 @@ def top_per_group(
     Spark applies the limit in every task before the shuffle, so large groups are cut down where they lie.
     """
     numbering = F.rank() if ties else F.row_number()
-    return rows.withColumn(rank, numbering.over(Window.partitionBy(*group_by).orderBy(*order_by))).where(F.col(rank) <= k)
+    return rows.withColumn(
+        rank, numbering.over(Window.partitionBy(*group_by).orderBy(*order_by))
+    ).where(F.col(rank) <= k)
 
 
 def first_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -144,11 +146,16 @@ def _ordered_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
 def _pieces(blocks: DataFrame, **summaries: Column) -> DataFrame:
     """One row per group and block. `_row + _shift` is a row's position in its whole group."""
     pieces = blocks.groupBy(*_PIECE).agg(
-        F.count("*").alias("_rows"), F.min("_row").alias("_start"), *[value.alias(name) for name, value in summaries.items()]
+        F.count("*").alias("_rows"),
+        F.min("_row").alias("_start"),
+        *[value.alias(name) for name, value in summaries.items()],
     )
     rows_so_far = F.sum("_rows").over(_across().rowsBetween(Window.unboundedPreceding, 0))
     return pieces.withColumns(
-        {"_shift": rows_so_far - F.col("_rows") - F.col("_start") + 1, "_size": F.sum("_rows").over(Window.partitionBy("_group"))}
+        {
+            "_shift": rows_so_far - F.col("_rows") - F.col("_start") + 1,
+            "_size": F.sum("_rows").over(Window.partitionBy("_group")),
+        }
     )
 
 

@@ -22,7 +22,7 @@ _TICKET_BUCKETS = 4096
 
 
 def mask_columns(rows: DataFrame, key: str, personal: Sequence[str]) -> DataFrame:
-    """Mask the personal columns: `email` by a digest that still joins, `name` by the row's key, others by a constant."""
+    """Mask `email` by a digest that still joins, `name` by the row's key, and other columns by a constant."""
     if unknown := set(personal) - set(rows.columns):
         raise ValueError(f"No such columns to mask: {sorted(unknown)}")
     special = {
@@ -39,7 +39,9 @@ def leaked_rows(released: DataFrame, real: DataFrame, column: str) -> DataFrame:
     return released.withColumn("_folded", folded).join(secrets, "_folded", "left_semi").drop("_folded")
 
 
-def draw_like(real: DataFrame, column_groups: Sequence[Sequence[str]], key: str, seed: int, size: int | None = None) -> DataFrame:
+def draw_like(
+    real: DataFrame, column_groups: Sequence[Sequence[str]], key: str, seed: int, size: int | None = None
+) -> DataFrame:
     """Draw `size` rows, by default as many as `real` has, numbered from 1 in `key`.
 
     The columns of a group keep their joint distribution. Groups are drawn independently of each other, so no
@@ -55,7 +57,9 @@ def draw_like(real: DataFrame, column_groups: Sequence[Sequence[str]], key: str,
     for index, group in enumerate(column_groups):
         step = 2 ** ((index + 1) / (len(column_groups) + 1))
         ticket = F.floor((F.col(key) * step + starts.random()) % 1 * population)
-        owns = (whole_quotient(ticket, bucket_width) == F.col("_bucket")) & ticket.between(F.col("_first"), F.col("_last"))
+        owns = (
+            (whole_quotient(ticket, bucket_width) == F.col("_bucket")) & ticket.between(F.col("_first"), F.col("_last"))
+        )
         owners = runs.where(F.col("_column_group") == index).select("_bucket", "_first", "_last", *group)
         drawn = drawn.join(owners, owns).drop("_bucket", "_first", "_last")
     return drawn

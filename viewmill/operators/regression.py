@@ -75,7 +75,9 @@ def spline_basis(position: Column, knots: int) -> Column:
     return F.transform(F.sequence(F.lit(-1), F.lit(knots)), bump)
 
 
-def least_squares(rows: DataFrame, group_by: Sequence[str], basis: ColumnOrName, target: str, weight: ColumnOrName) -> DataFrame:
+def least_squares(
+    rows: DataFrame, group_by: Sequence[str], basis: ColumnOrName, target: str, weight: ColumnOrName
+) -> DataFrame:
     """Per group, the `coefficients` of a weighted fit of `target` on a `basis` array, and its `squared_error`.
 
     Each share of a group is reduced to its triangular QR factor, and the factors are stacked and solved. This
@@ -95,13 +97,20 @@ def least_squares(rows: DataFrame, group_by: Sequence[str], basis: ColumnOrName,
         error = np.square(system[:, :-1] @ coefficients - system[:, -1]).sum()
         return factors[list(group_by)].head(1).assign(coefficients=[coefficients], squared_error=error)
 
-    result = rows.select(*group_by).schema.add("coefficients", ArrayType(DoubleType())).add("squared_error", DoubleType())
+    result = (
+        rows.select(*group_by).schema.add("coefficients", ArrayType(DoubleType())).add("squared_error", DoubleType())
+    )
     factors = equations.groupBy(*group_by, "share").applyInPandas(condense, equations.schema)
     return factors.groupBy(*group_by).applyInPandas(solve, result)
 
 
 def saturation_fits(
-    points: DataFrame, group_by: Sequence[str], x: str, y: str, weight: str, km_range: tuple[float, float] = (0.001, 1000.0)
+    points: DataFrame,
+    group_by: Sequence[str],
+    x: str,
+    y: str,
+    weight: str,
+    km_range: tuple[float, float] = (0.001, 1000.0),
 ) -> DataFrame:
     """Per group, `vmax`, `km` and `squared_error` of the weighted fit y = vmax * x / (km + x).
 
@@ -115,11 +124,16 @@ def saturation_fits(
     for _ in range(3):
         half_width /= half_points
         trials = located.withColumn("step", F.explode(F.sequence(F.lit(-half_points), F.lit(half_points)))).withColumn(
-            "km", F.least(F.greatest(F.col("km") * F.exp(F.col("step") * half_width), F.lit(km_range[0])), F.lit(km_range[1]))
+            "km",
+            F.least(
+                F.greatest(F.col("km") * F.exp(F.col("step") * half_width), F.lit(km_range[0])), F.lit(km_range[1])
+            ),
         )
         sums = summarise(trials, *group_by, "step", "km", along=F.sum(w * shape * F.col(y)), length=F.sum(w * shape**2))
         vmax = ratio("along", "length", 0)
-        best = summarise(sums, *group_by, best=F.max(record(explained=vmax * F.col("along"), km=F.col("km"), vmax=vmax)))
+        best = summarise(
+            sums, *group_by, best=F.max(record(explained=vmax * F.col("along"), km=F.col("km"), vmax=vmax))
+        )
         located = lookup(points, best.select(*group_by, "best.km", "best.vmax"), group_by, match_nulls=True)
     return summarise(located, *group_by, "vmax", "km", squared_error=F.sum(w * (F.col(y) - F.col("vmax") * shape) ** 2))
 
@@ -158,7 +172,9 @@ class LinearProblem:
         return F.col("_y") - weighted_sum(self.terms, coefficients)
 
     def _moments(self, weight: str) -> Column:
-        sums = ", ".join(f"sum({weight} * {' * '.join(sorted((a, b)))})" for a in self.terms for b in [*self.terms, "_y"])
+        sums = ", ".join(
+            f"sum({weight} * {' * '.join(sorted((a, b)))})" for a in self.terms for b in [*self.terms, "_y"]
+        )
         return F.expr(f"array({sums})")
 
     def _as_matrix(self, sums: Sequence[float | None]) -> np.ndarray:
@@ -171,17 +187,24 @@ class LinearProblem:
     def minimise(
         self, losses: Mapping[str, RobustLoss], start: np.ndarray, tolerance: float = 1e-6, max_steps: int = 200
     ) -> dict[str, np.ndarray]:
-        """Iteratively reweighted least squares. Each step is one pass, shared by all losses that are still improving."""
+        """Iteratively reweighted least squares.
+
+        Each step is one pass, shared by all losses that are still improving.
+        """
         fits, previous = dict.fromkeys(losses, start), dict.fromkeys(losses, math.inf)
         for step in range(max_steps):
             if not previous:
                 break
             residuals = self.rows.withColumns({f"r_{name}": self.residual(fits[name]) for name in previous})
-            weighted = residuals.withColumns({f"w_{name}": losses[name].weight(F.col(f"r_{name}"), step) for name in previous})
+            weighted = residuals.withColumns(
+                {f"w_{name}": losses[name].weight(F.col(f"r_{name}"), step) for name in previous}
+            )
             measured = totals(
                 weighted,
                 **{
-                    name: record(sums=self._moments(f"w_{name}"), loss=or_else(F.sum(losses[name].loss(F.col(f"r_{name}"))), 0.0))
+                    name: record(
+                        sums=self._moments(f"w_{name}"), loss=or_else(F.sum(losses[name].loss(F.col(f"r_{name}"))), 0.0)
+                    )
                     for name in previous
                 },
             )
@@ -208,7 +231,9 @@ def solve_lasso(equations: np.ndarray, penalty: float) -> np.ndarray:
         before = coefficients.copy()
         for index in np.flatnonzero(np.diag(gram)):
             wanted = pull[index] - gram[index] @ coefficients + gram[index, index] * coefficients[index]
-            coefficients[index] = np.sign(wanted) * max(abs(wanted) - (penalty if index else 0.0), 0.0) / gram[index, index]
+            coefficients[index] = (
+                np.sign(wanted) * max(abs(wanted) - (penalty if index else 0.0), 0.0) / gram[index, index]
+            )
         if np.allclose(before, coefficients, rtol=1e-11, atol=1e-13):
             break
     return coefficients

@@ -17,7 +17,14 @@ def sample_keys(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFr
 
 
 def stratified_split(
-    rows: DataFrame, key: str, label: str | None, *, test: float = 0.0, validation: float = 0.0, folds: int = 5, seed: int
+    rows: DataFrame,
+    key: str,
+    label: str | None,
+    *,
+    test: float = 0.0,
+    validation: float = 0.0,
+    folds: int = 5,
+    seed: int,
 ) -> DataFrame:
     """Add `split` (train, validation or test) and, outside the test rows, a `fold` from 1.
 

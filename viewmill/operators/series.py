@@ -18,7 +18,9 @@ from viewmill.functions.columns import percent, record
 _NEGLIGIBLE_WEIGHT = 1e-36
 
 
-def rolling_mean(value: str, series: WindowSpec, size: int, *, min_rows: int | None = None, centred: bool = False) -> Column:
+def rolling_mean(
+    value: str, series: WindowSpec, size: int, *, min_rows: int | None = None, centred: bool = False
+) -> Column:
     """The mean of `size` rows ending at, or centred on, this one; null with fewer than `min_rows` values."""
     ahead = (size - 1) // 2 if centred else 0
     frame = series.rowsBetween(ahead - size + 1, ahead)

@@ -24,7 +24,9 @@ def t_tests(rows: DataFrame, control: Column, treatment: Column, metrics: Sequen
         value = F.when(arm, F.col(metric).cast("double"))
         return record(n=F.count(value), mean=F.avg(value), variance=F.var_samp(value))
 
-    wide = summarise(rows, **{name: record(metric=name, a=moments(name, control), b=moments(name, treatment)) for name in metrics})
+    wide = summarise(
+        rows, **{name: record(metric=name, a=moments(name, control), b=moments(name, treatment)) for name in metrics}
+    )
     n_a, n_b, variance_a, variance_b = map(F.col, ("a.n", "b.n", "a.variance", "b.variance"))
     error_a, error_b = ratio(variance_a, n_a), ratio(variance_b, n_b)
     effect = F.col("b.mean") - F.col("a.mean")
@@ -49,7 +51,9 @@ def sample_size_per_arm(baseline: Column, target: Column) -> Column:
     """How many observations each arm needs to tell two proportions apart."""
     middle = (baseline + target) / 2
     spread = F.greatest(baseline * (1 - baseline) + target * (1 - target), F.lit(0.0))
-    return F.ceil((Z_ALPHA * F.sqrt(2 * middle * (1 - middle)) + Z_POWER * F.sqrt(spread)) ** 2 / (target - baseline) ** 2)
+    return F.ceil(
+        (Z_ALPHA * F.sqrt(2 * middle * (1 - middle)) + Z_POWER * F.sqrt(spread)) ** 2 / (target - baseline) ** 2
+    )
 
 
 def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
@@ -73,7 +77,9 @@ def chi_square_tests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells leave of the total. Yates' correction applies at one degree of freedom.
     """
     pair, pairs = ["column_a", "column_b"], list(combinations(sorted(columns), 2))
-    levels = as_rows(record(column_a=a, column_b=b, a=F.col(a).cast("string"), b=F.col(b).cast("string")) for a, b in pairs)
+    levels = as_rows(
+        record(column_a=a, column_b=b, a=F.col(a).cast("string"), b=F.col(b).cast("string")) for a, b in pairs
+    )
     cells = summarise(rows.select(levels).where(present("a", "b")), *pair, "a", "b", observed=F.count("*"))
 
     def margin(*level: str) -> Column:
@@ -93,9 +99,13 @@ def chi_square_tests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     height, width = F.col("height"), F.col("width")
     dof = F.coalesce((height - 1) * (width - 1), F.lit(0))
-    plain = F.when(dof > 0, F.col("from_filled") + F.when(F.col("filled") < height * width, F.col("from_empty")).otherwise(0))
+    plain = F.when(
+        dof > 0, F.col("from_filled") + F.when(F.col("filled") < height * width, F.col("from_empty")).otherwise(0)
+    )
     # In a two-by-two table all four gaps are equal, so the correction scales the whole statistic.
-    corrected = F.when(dof == 1, plain * ratio(F.greatest(F.col("gap") - 0.5, F.lit(0.0)), "gap", 0) ** 2).otherwise(plain)
+    corrected = F.when(
+        dof == 1, plain * ratio(F.greatest(F.col("gap") - 0.5, F.lit(0.0)), "gap", 0) ** 2
+    ).otherwise(plain)
     every_pair = small_frame(rows.sparkSession, pairs, "column_a string, column_b string").join(tables, pair, "left")
     return project(
         every_pair.fillna(0, ["pair_rows"]),

@@ -71,11 +71,15 @@ def _choose(candidates: DataFrame, key: str, gap: int, stretch: int, times_per_t
         entries = np.searchsorted(at, part["stretch"][0].as_py() + gap) + 1
         return part.set_column(part.column_names.index("free_from"), "free_from", [free_from[last]]).slice(0, entries)
 
-    split = lookup(candidates, crowded, key, "left_semi", match_nulls=True).withColumn("stretch", _stretch_start(F.col("at"), stretch))
+    split = lookup(candidates, crowded, key, "left_semi", match_nulls=True).withColumn(
+        "stretch", _stretch_start(F.col("at"), stretch)
+    )
     shortened = split.groupBy(key, "stretch").applyInArrow(shortcuts, split.schema).drop("stretch")
     entered = _choose(shortened, key, gap, stretch * _FAN_IN, times_per_task)
     entrances = project(entered, key, stretch=_stretch_start(F.col("at"), stretch), entered_at="at")
-    reached = lookup(split, entrances, [key, "stretch"], "inner", match_nulls=True).where(F.col("at") >= F.col("entered_at"))
+    reached = lookup(
+        split, entrances, [key, "stretch"], "inner", match_nulls=True
+    ).where(F.col("at") >= F.col("entered_at"))
     ordinary = lookup(candidates, crowded, key, "left_anti", match_nulls=True)
     return _walk(ordinary, [key]).unionByName(_walk(reached, [key, "stretch"]).select(*candidates.columns))
 
@@ -88,7 +92,9 @@ def _walk(candidates: DataFrame, group_by: Sequence[str]) -> DataFrame:
         blocked_until = 0
         for batch in batches:
             taken = []
-            for opens, at, free_from in zip(*(np.asarray(batch[name]).tolist() for name in ("opens_group", "at", "free_from"))):
+            for opens, at, free_from in zip(
+                *(np.asarray(batch[name]).tolist() for name in ("opens_group", "at", "free_from"))
+            ):
                 taken.append(opens or at >= blocked_until)
                 if taken[-1]:
                     blocked_until = free_from

@@ -16,7 +16,9 @@ WITH RECURSIVE rules(step, label, pattern) AS (
 SELECT request_id, redactions, regexp_matches(text, policy) AS policy_violation,
        NOT policy_violation AND list_sum(redactions) = 0 AS passed,
        CASE WHEN policy_violation
-            THEN array_to_string(list_transform(string_split(regexp_replace(text, '([.!?])\s+', '\1' || chr(1), 'g'), chr(1)),
-                                                lambda s: CASE WHEN regexp_matches(s, policy) THEN '[Removed.]' ELSE s END), ' ')
+            THEN array_to_string(list_transform(string_split(regexp_replace(text, '([.!?])\s+', '\1' || chr(1), 'g'),
+                    chr(1)),
+                                                lambda s: CASE WHEN regexp_matches(s, policy) THEN '[Removed.]'
+                                                        ELSE s END), ' ')
             ELSE text END AS safe_answer
 FROM finished

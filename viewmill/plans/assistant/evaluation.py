@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.errors import CheckFailed
-from viewmill.functions.columns import add_up, any_of, as_rows, first_label, known_elements, or_else, present, ratio, record
+from viewmill.functions.columns import (
+    add_up,
+    any_of,
+    as_rows,
+    first_label,
+    known_elements,
+    or_else,
+    present,
+    ratio,
+    record,
+)
 from viewmill.functions.documents import object_keys
 from viewmill.functions.text import words
 from viewmill.operators.evaluation import calibration, confusion, log_loss, roc_auc
@@ -34,11 +44,14 @@ def _share_of(items: Column, found: Column, if_empty: float) -> Column:
 def _is_supported(claim: Column, context: Column) -> Column:
     """At least half of a claim's longer words, and at least one, must occur in the context."""
     telling = F.filter(words(F.lower(claim)), lambda word: F.length(word) > 4)
-    return F.size(F.filter(telling, lambda word: context.contains(word))) >= F.greatest(F.floor(F.size(telling) / 2), F.lit(1))
+    return (
+        F.size(F.filter(telling, lambda word: context.contains(word)))
+        >= F.greatest(F.floor(F.size(telling) / 2), F.lit(1))
+    )
 
 
 def score_answers(requests: DataFrame) -> DataFrame:
-    """Retrieval precision and recall, faithfulness, relevance and their harmonic mean for each answerable test request."""
+    """Precision, recall, faithfulness, relevance and their harmonic mean for each answerable test request."""
     tests = project(
         requests.where(present("eval_run", "answer_relevance") & ~F.col("golden.should_refuse")),
         "request_id",
@@ -61,10 +74,14 @@ def score_answers(requests: DataFrame) -> DataFrame:
         relevance="relevance",
     )
     parts = [F.col(name) for name in ("precision", "recall", "faithfulness", "relevance")]
-    return scored.withColumn("composite", F.when(F.least(*parts) > 0, len(parts) / add_up(1 / part for part in parts)).otherwise(0.0))
+    return scored.withColumn(
+        "composite", F.when(F.least(*parts) > 0, len(parts) / add_up(1 / part for part in parts)).otherwise(0.0)
+    )
 
 
-def assistant_release_gate(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, run: str | None = None) -> DataFrame:
+def assistant_release_gate(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, run: str | None = None
+) -> DataFrame:
     """Average each test run's scores and decide PASS, WARN or BLOCK; the scores of every request are stored.
 
     Given one `run`, raises `CheckFailed` if it is blocked or has no scored request.
@@ -91,7 +108,7 @@ def assistant_release_gate(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def golden_answer_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Check each test answer for the expected refusal, keywords and sources and for forbidden strings; sum up each run."""
+    """Check each test answer for the expected refusal, keywords and sources, and for forbidden strings."""
     should_refuse, refused = F.col("golden.should_refuse"), F.col("refused")
     tests = load(spark, data_dir, "assistant_requests").where(present(should_refuse))
     keywords, sources = known_elements("golden.expected_keywords"), known_elements("golden.relevant_chunk_ids")
@@ -110,7 +127,9 @@ def golden_answer_audit(spark: SparkSession, data_dir: str, warehouse: str | Non
             "eval_run",
             correct=refused == should_refuse,
             keyword_recall=recall(keywords, mentioned(keywords)),
-            source_recall=recall(sources, F.filter(sources, lambda chunk: F.array_contains("retrieved.chunk_id", chunk))),
+            source_recall=recall(
+                sources, F.filter(sources, lambda chunk: F.array_contains("retrieved.chunk_id", chunk))
+            ),
             forbidden_found=forbidden,
             safe=(F.size(forbidden) == 0) & (refused | ~should_refuse),
         )
@@ -156,12 +175,18 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(usable, score="top_chunk_score", answerable=~F.col("golden.should_refuse"))
 
 
-def answer_threshold_sweep(spark: SparkSession, data_dir: str, *, thresholds_pct: Sequence[int] = (10, 20, 30, 40, 50, 65)) -> DataFrame:
-    """Judge the retrieval score as a test of whether a question can be answered, and mark the threshold with the best F1."""
+def answer_threshold_sweep(
+    spark: SparkSession, data_dir: str, *, thresholds_pct: Sequence[int] = (10, 20, 30, 40, 50, 65)
+) -> DataFrame:
+    """Judge the retrieval score as a test of whether a question can be answered, and pick its best threshold."""
     scores = _labelled_scores(spark, data_dir)
-    trials = [record(threshold_pct=pct, **confusion("answerable", F.col("score") >= pct / 100)) for pct in thresholds_pct]
+    trials = [
+        record(threshold_pct=pct, **confusion("answerable", F.col("score") >= pct / 100)) for pct in thresholds_pct
+    ]
     swept = summarise(scores, trials=F.array(*trials), log_loss=log_loss("answerable", "score"))
-    best = F.array_max(F.transform("trials", lambda trial: record(f1=trial["f1"], threshold_pct=trial["threshold_pct"])))
+    best = F.array_max(
+        F.transform("trials", lambda trial: record(f1=trial["f1"], threshold_pct=trial["threshold_pct"]))
+    )
     return project(
         project(swept, "log_loss", trial=F.explode("trials"), best=best["threshold_pct"]),
         "trial.*",
@@ -173,7 +198,9 @@ def answer_threshold_sweep(spark: SparkSession, data_dir: str, *, thresholds_pct
 
 def answer_score_calibration(spark: SparkSession, data_dir: str, *, bins: int = 5) -> DataFrame:
     """Check whether the retrieval score can be read as the probability that a question is answerable."""
-    return calibration(_labelled_scores(spark, data_dir), "answerable", "score", bins).withColumnRenamed("rows", "requests")
+    return calibration(
+        _labelled_scores(spark, data_dir), "answerable", "score", bins
+    ).withColumnRenamed("rows", "requests")
 
 
 def answer_group_advantage(spark: SparkSession, data_dir: str, *, expected_keys: int = 3) -> DataFrame:

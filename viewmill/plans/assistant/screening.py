@@ -73,7 +73,9 @@ def _first_match_number(tests: Sequence[Column]) -> Column:
     return first_label(dict(enumerate(tests, start=1)))
 
 
-def catalog_content_screening(spark: SparkSession, data_dir: str, *, trusted_feeds: Sequence[str] = TRUSTED_FEEDS) -> DataFrame:
+def catalog_content_screening(
+    spark: SparkSession, data_dir: str, *, trusted_feeds: Sequence[str] = TRUSTED_FEEDS
+) -> DataFrame:
     """Keep untrusted feeds out of the retrieval corpus, and blank descriptions that try to instruct the model."""
     matches = [F.col("description").rlike("(?i)" + pattern) for pattern in PLANTED_INSTRUCTION_PATTERNS]
     scanned = load(spark, data_dir, "movies").withColumn("pattern_number", _first_match_number(matches))
@@ -91,7 +93,11 @@ def with_injection_pattern(rows: DataFrame, question: str) -> DataFrame:
     """Add `pattern_number`, the first injection pattern that the question matches, or null."""
     matches = [F.col("lowered").rlike(pattern) for pattern in INJECTION_PATTERNS]
     matches.append(F.col(question).rlike(ascii_pattern(JAILBREAK_PERSONA_PATTERN)))
-    return rows.withColumn("lowered", F.lower(question)).withColumn("pattern_number", _first_match_number(matches)).drop("lowered")
+    return (
+        rows.withColumn("lowered", F.lower(question))
+        .withColumn("pattern_number", _first_match_number(matches))
+        .drop("lowered")
+    )
 
 
 def prompt_injection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +123,9 @@ def guard_answers(rows: DataFrame, text: str) -> DataFrame:
         )
     policy = "(?i)" + "|".join(POLICY_PATTERNS)
     sentences = F.split("redacted", r"(?<=[.!?])\s+")
-    censored = F.array_join(F.transform(sentences, lambda sentence: F.when(sentence.rlike(policy), "[Removed.]").otherwise(sentence)), " ")
+    censored = F.array_join(
+        F.transform(sentences, lambda sentence: F.when(sentence.rlike(policy), "[Removed.]").otherwise(sentence)), " "
+    )
     return project(
         guarded.withColumn("policy_violation", F.col("redacted").rlike(policy)),
         *rows.columns,
@@ -135,7 +143,7 @@ def answer_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assistant_security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the logged questions that the input scan blocks and the answers that the guardrails change, with their cost."""
+    """Count per day the questions that the scan blocks and the answers that guardrails change, with their cost."""
     logged = load(spark, data_dir, "assistant_requests").where(present("query_text"))
     outcome = first_label({"blocked": present("pattern_number"), "modified": ~F.col("passed")}, "allowed")
     return summarise(
@@ -149,15 +157,23 @@ def assistant_security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_keyword_routing(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, routes: Mapping[str, Sequence[str]] = TICKET_ROUTES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    routes: Mapping[str, Sequence[str]] = TICKET_ROUTES,
 ) -> DataFrame:
     """Send each support ticket to the first team whose keywords occur in its text, and report each team's load."""
     team_of: dict[str, str] = {}
     for team, keywords in routes.items():
         team_of |= {keyword: team for keyword in keywords if keyword not in team_of}
     tickets = load(spark, data_dir, "support_tickets").withColumn("lowered", F.lower("description"))
-    matched = tickets.withColumn("keyword", first_label({keyword: F.col("lowered").contains(keyword) for keyword in team_of}))
-    routed = project(matched, "ticket_id", "category", route=map_values("keyword", team_of, DEFAULT_ROUTE), keyword="keyword")
+    matched = tickets.withColumn(
+        "keyword", first_label({keyword: F.col("lowered").contains(keyword) for keyword in team_of})
+    )
+    routed = project(
+        matched, "ticket_id", "category", route=map_values("keyword", team_of, DEFAULT_ROUTE), keyword="keyword"
+    )
     store = Warehouse(spark, warehouse)
     routed = store.publish("ticket_routes", routed)
     store.report("ticket_routes", label_counts(routed, "route", [*routes, DEFAULT_ROUTE], total="tickets"))

@@ -37,7 +37,7 @@ def _time_in(spans: Column, stage: str | None = None) -> Column:
 
 
 def service_levels(requests: DataFrame, group_by: Sequence[str], **extra: Column) -> DataFrame:
-    """Per group: requests, refusal rate, exact latency percentiles, cost, retrieval quality and any `extra` aggregates."""
+    """Per group: requests, refusals, exact latency percentiles, cost, retrieval quality and `extra` aggregates."""
     summary = summarise(
         requests,
         *group_by,
@@ -50,12 +50,21 @@ def service_levels(requests: DataFrame, group_by: Sequence[str], **extra: Column
     )
     latency = quantiles(requests, group_by, "latency_ms", p50_ms=0.5, p95_ms=0.95, p99_ms=0.99)
     return summary.join(latency, list(group_by), "left").select(
-        *group_by, "requests", "refusal_rate", "p50_ms", "p95_ms", "p99_ms", "total_cost_sgd", "mean_score", "low_score_rate", *extra
+        *group_by,
+        "requests",
+        "refusal_rate",
+        "p50_ms",
+        "p95_ms",
+        "p99_ms",
+        "total_cost_sgd",
+        "mean_score",
+        "low_score_rate",
+        *extra,
     )
 
 
 def request_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the log overall and by prompt version, hour of day and question length, with each stage's share of the time."""
+    """Summarise latency, refusals, cost and stage times, overall and by prompt version, hour and question length."""
     length = F.col("query_token_len")
     dimensions = {
         "all": F.lit("all"),
@@ -65,7 +74,8 @@ def request_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     answered = ~F.col("refused") & present("latency_ms")
     shares = {
-        f"{stage}_share": F.when(answered, _time_in(F.col("spans"), stage) / F.greatest("latency_ms", F.lit(1.0))) for stage in TIMED_STAGES
+        f"{stage}_share": F.when(answered, _time_in(F.col("spans"), stage) / F.greatest("latency_ms", F.lit(1.0)))
+        for stage in TIMED_STAGES
     }
     requests = along_dimensions(load(spark, data_dir, "assistant_requests").withColumns(shares), dimensions)
     return service_levels(requests, ["dimension", "member"], **{name: or_else(F.avg(name), 0.0) for name in shares})
@@ -100,23 +110,34 @@ def fired_alerts(metrics: DataFrame, keys: Sequence[str], rules: Sequence[Mappin
     return project(checked, *keys, F.inline("fired"), worst_severity=worst)
 
 
-def hourly_assistant_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, rules_path: str | None = None) -> DataFrame:
+def hourly_assistant_alerts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, rules_path: str | None = None
+) -> DataFrame:
     """Apply a JSON list of threshold rules to each hour of the log and store the alerts that fire."""
     requests = load(spark, data_dir, "assistant_requests").withColumn("hour_start", floor_time("requested_at", HOUR))
     rules = read_settings(spark, rules_path, __package__, "alert_rules.json")
     alerts = fired_alerts(service_levels(requests, ["hour_start"]), ["hour_start"], rules)
-    return Warehouse(spark, warehouse).publish("assistant_alerts", alerts.withColumnRenamed("worst_severity", "hour_severity"))
+    return Warehouse(spark, warehouse).publish(
+        "assistant_alerts", alerts.withColumnRenamed("worst_severity", "hour_severity")
+    )
 
 
 def conversation_token_budget(
-    spark: SparkSession, data_dir: str, *, standing_tokens: int = 2000, context_limit: int = 128_000, usd_per_million: float = 2.50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    standing_tokens: int = 2000,
+    context_limit: int = 128_000,
+    usd_per_million: float = 2.50,
 ) -> DataFrame:
     """Track how each conversation fills the context window and what each turn costs.
 
     `standing_tokens` covers the instructions and retrieved passages that are sent with every turn.
     """
     messages = load(spark, data_dir, "conversations").where(present("turn"))
-    turns = summarise(messages, "conv_id", "turn", turn_tokens=F.sum(F.ceil(or_else(F.length("text"), 0) / CHARACTERS_PER_TOKEN)))
+    turns = summarise(
+        messages, "conv_id", "turn", turn_tokens=F.sum(F.ceil(or_else(F.length("text"), 0) / CHARACTERS_PER_TOKEN))
+    )
     used = F.col("spoken") + standing_tokens
     share = used / context_limit
     return project(

@@ -1,7 +1,9 @@
 WITH numbers AS (
-    SELECT user_id, unnest(['churned', 'days_since_last_watch', 'monthly_spend_sgd', 'support_tickets_count', 'tenure_months',
+    SELECT user_id, unnest(['churned', 'days_since_last_watch', 'monthly_spend_sgd', 'support_tickets_count',
+                   'tenure_months',
                             'watch_minutes_avg']) AS name,
-           unnest([churned, days_since_last_watch, monthly_spend_sgd, support_tickets_count, tenure_months, watch_minutes_avg]) AS x
+           unnest([churned, days_since_last_watch, monthly_spend_sgd, support_tickets_count, tenure_months,
+                   watch_minutes_avg]) AS x
     FROM churn_samples RIGHT JOIN (SELECT 1) ON true
 ), levels AS (
     SELECT user_id, unnest(['churned', 'country', 'plan']) AS name, unnest([churned::VARCHAR, country, plan]) AS level
@@ -23,7 +25,8 @@ cells AS (
     FROM cells GROUP BY column_a, column_b
 ), tails AS (
     -- The density of the statistic's square root, integrated by the midpoint rule.
-    SELECT *, (SELECT sum(exp((dof - 1) * ln(r) - r * r / 2 - (dof / 2 - 1) * ln(2) - lgamma(nullif(dof, 0) / 2))) * 5e-5
+    SELECT *, (SELECT sum(exp((dof - 1) * ln(r) - r * r / 2 - (dof / 2 - 1) * ln(2) - lgamma(nullif(dof, 0) / 2)))
+               * 5e-5
                FROM (SELECT sqrt(chi_square) + (i + 0.5) * 5e-5 AS r FROM range(400000) steps(i))) AS tail
     FROM tests
 )

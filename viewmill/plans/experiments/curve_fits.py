@@ -83,14 +83,27 @@ def tenure_curve_fits(spark: SparkSession, data_dir: str, *, knots: int = 8) ->
     """
     samples = load(spark, data_dir, "churn_samples").where(F.col("tenure_months") >= 0)
     x, y = F.col("tenure_months").cast("double").alias("x"), "watch_minutes_avg"
-    merged = materialize(summarise(samples, "plan", x, users=F.count("*"), y=F.avg(y), scatter=F.var_pop(y) * F.count("*")))
+    merged = materialize(
+        summarise(samples, "plan", x, users=F.count("*"), y=F.avg(y), scatter=F.var_pop(y) * F.count("*"))
+    )
     plans = summarise(
-        merged, "plan", tenures=F.count("*"), low=F.min("x"), high=F.max("x"), fitted_rows=F.sum("users"), floor=F.sum("scatter")
+        merged,
+        "plan",
+        tenures=F.count("*"),
+        low=F.min("x"),
+        high=F.max("x"),
+        fitted_rows=F.sum("users"),
+        floor=F.sum("scatter"),
     ).where(F.col("tenures") >= MIN_DISTINCT_TENURES)
     points = materialize(lookup(merged, plans, "plan", "inner"))
 
     position = (F.col("x") - F.col("low")) / (F.col("high") - F.col("low"))
-    bases = as_rows([record(model="cubic", basis=polynomial_basis(position, 3)), record(model="spline", basis=spline_basis(position, knots))])
+    bases = as_rows(
+        [
+            record(model="cubic", basis=polynomial_basis(position, 3)),
+            record(model="spline", basis=spline_basis(position, knots)),
+        ]
+    )
     linear = least_squares(points.select("*", bases), ["plan", "model"], "basis", "y", "users")
     saturating = saturation_fits(points, ["plan"], "x", "y", "users").withColumn("model", F.lit("saturation"))
     return project(

@@ -16,7 +16,9 @@ from viewmill.operators.statistics import chi_square_tests, correlations, sample
 from viewmill.sources.raw import load, load_many
 
 
-def prompt_ab_test(spark: SparkSession, data_dir: str, *, control: str = "v1", treatment: str = "v2", alpha: float = 0.05) -> DataFrame:
+def prompt_ab_test(
+    spark: SparkSession, data_dir: str, *, control: str = "v1", treatment: str = "v2", alpha: float = 0.05
+) -> DataFrame:
     """Test whether a new prompt version changes the assistant's latency, retrieval score, cost or refusals."""
     version = F.col("prompt_version")
     metrics = ["latency_ms", "top_chunk_score", "cost_sgd", "refused"]
@@ -96,12 +98,19 @@ def completion_simpson_check(spark: SparkSession, data_dir: str) -> DataFrame:
         gap=premium - basic,
     )
     is_pooled = F.col("stratum") == "All"
-    report = with_overall(strata, pooled=F.max(F.when(is_pooled, F.col("gap"))), gaps=F.collect_list(F.when(~is_pooled, F.col("gap"))))
+    report = with_overall(
+        strata, pooled=F.max(F.when(is_pooled, F.col("gap"))), gaps=F.collect_list(F.when(~is_pooled, F.col("gap")))
+    )
 
     def reverses(gap: Column) -> Column:
         return is_true(F.signum(gap) * F.signum("pooled") < 0)
 
-    return project(report, *strata.columns, reversed=reverses(F.col("gap")), paradox=(F.size("gaps") > 0) & F.forall("gaps", reverses))
+    return project(
+        report,
+        *strata.columns,
+        reversed=reverses(F.col("gap")),
+        paradox=(F.size("gaps") > 0) & F.forall("gaps", reverses),
+    )
 
 
 def rollout_diff_in_diff(
@@ -122,9 +131,16 @@ def rollout_diff_in_diff(
 
 
 def churn_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how the churn features relate to each other and to churn: numbers by correlation, categories by chi-square."""
+    """Relate the churn features to each other and to churn: numbers by correlation, categories by chi-square."""
     samples = load(spark, data_dir, "churn_samples")
-    numbers = ["churned", "days_since_last_watch", "monthly_spend_sgd", "support_tickets_count", "tenure_months", "watch_minutes_avg"]
+    numbers = [
+        "churned",
+        "days_since_last_watch",
+        "monthly_spend_sgd",
+        "support_tickets_count",
+        "tenure_months",
+        "watch_minutes_avg",
+    ]
     pearson = correlations(samples, numbers).withColumn("measure", F.lit("pearson"))
     cramer = chi_square_tests(samples, ["churned", "country", "plan"]).withColumn("measure", F.lit("cramers_v"))
     return pearson.unionByName(cramer, allowMissingColumns=True).select(

@@ -34,7 +34,12 @@ def _month_index(time: ColumnOrName, first_month: date | str) -> Column:
 
 
 def monthly_kpi_series(
-    users: DataFrame, subscriptions: DataFrame, events: DataFrame, tickets: DataFrame, first_month: date | str, months: int
+    users: DataFrame,
+    subscriptions: DataFrame,
+    events: DataFrame,
+    tickets: DataFrame,
+    first_month: date | str,
+    months: int,
 ) -> DataFrame:
     """One `series` array per country and metric. Every fact is an amount that applies to a range of months."""
 
@@ -54,14 +59,24 @@ def monthly_kpi_series(
     located = stack(facts(rows, metric, *rest) for metric, (rows, *rest) in sources.items()).join(residents, "user_id")
     ranges = summarise(located, "country", "metric", "first", "last", amount=F.sum("amount"))
     every_series = residents.select("country").distinct().withColumn("metric", each_of(sources))
-    values = [F.sum(F.when(F.lit(month).between(F.col("first"), F.col("last")), F.col("amount"))) for month in range(months)]
+    values = [
+        F.sum(F.when(F.lit(month).between(F.col("first"), F.col("last")), F.col("amount"))) for month in range(months)
+    ]
     return summarise(
-        ranges.unionByName(every_series, allowMissingColumns=True), "country", "metric", series=F.array(*[or_else(value, 0.0) for value in values])
+        ranges.unionByName(every_series, allowMissingColumns=True),
+        "country",
+        "metric",
+        series=F.array(*[or_else(value, 0.0) for value in values]),
     )
 
 
 def kpi_holt_forecast(
-    spark: SparkSession, data_dir: str, *, first_month: date | str = FIRST_MONTH, months: int = HISTORY_MONTHS, horizon: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: date | str = FIRST_MONTH,
+    months: int = HISTORY_MONTHS,
+    horizon: int = 6,
 ) -> DataFrame:
     """Forecast each country's revenue, watch time and tickets, with a band of two deviations of past errors."""
     tables = load_many(spark, data_dir, "users", "subscriptions", "watch_events", "support_tickets")
@@ -86,7 +101,12 @@ def kpi_holt_forecast(
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, *, first_month: date | str = FIRST_MONTH, months: int = HISTORY_MONTHS, folds: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: date | str = FIRST_MONTH,
+    months: int = HISTORY_MONTHS,
+    folds: int = 4,
 ) -> DataFrame:
     """Score four forecasting methods on every title's monthly views, training on ever longer stretches of the past."""
     horizon = months // (folds + 1)
@@ -110,5 +130,7 @@ def forecast_backtest(
         "trend": trend_forecast("past", horizon),
         "holt": holt_forecast("state", horizon),
     }
-    errors = {f"{name}_mae": F.round(mean_absolute_error("future", predicted), 9) for name, predicted in methods.items()}
+    errors = {
+        f"{name}_mae": F.round(mean_absolute_error("future", predicted), 9) for name, predicted in methods.items()
+    }
     return project(trials, "movie_id", "fold", **errors)

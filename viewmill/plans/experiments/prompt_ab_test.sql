@@ -6,12 +6,14 @@ WITH observed AS (
     SELECT metric, count(x) FILTER (arm = 'v1') AS n, count(x) FILTER (arm = 'v2') AS m,
            avg(x) FILTER (arm = 'v1') AS control_mean, avg(x) FILTER (arm = 'v2') AS treatment_mean,
            var_samp(x) FILTER (arm = 'v1') AS u, var_samp(x) FILTER (arm = 'v2') AS v
-    FROM (VALUES ('latency_ms'), ('top_chunk_score'), ('cost_sgd'), ('refused')) names(metric) LEFT JOIN observed USING (metric)
+    FROM (VALUES ('latency_ms'), ('top_chunk_score'), ('cost_sgd'), ('refused')) names(metric)
+    LEFT JOIN observed USING (metric)
     GROUP BY metric
 ), tests AS (
     SELECT *, (treatment_mean - control_mean) / nullif(sqrt(u / n + v / m), 0) AS welch_t,
            pow(u / n + v / m, 2) / nullif(pow(u / n, 2) / (n - 1) + pow(v / m, 2) / (m - 1), 0) AS welch_dof,
-           (treatment_mean - control_mean) / nullif(sqrt(((n - 1) * u + (m - 1) * v) / (n + m - 2) * (1 / n + 1 / m)), 0) AS pooled_t,
+           (treatment_mean - control_mean) / nullif(sqrt(((n - 1) * u + (m - 1) * v) / (n + m - 2) * (1 / n + 1 / m)),
+               0) AS pooled_t,
            atan2(sqrt(welch_dof), abs(welch_t)) / 1000000 AS step
     FROM arms
 ), tails AS (

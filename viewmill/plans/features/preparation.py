@@ -34,7 +34,10 @@ class SpendRules:
     def fit(cls, samples: DataFrame, fallback_medians: Mapping[str, float] | None = None) -> SpendRules:
         """Take each plan's exact median, then the outlier fences of the filled values."""
         priced = samples.where(F.col("plan").isin(category_levels(samples, "plan")))
-        medians = {**(fallback_medians or {}), **dict(quantiles(priced, ["plan"], "monthly_spend_sgd", median=0.5).collect())}
+        medians = {
+            **(fallback_medians or {}),
+            **dict(quantiles(priced, ["plan"], "monthly_spend_sgd", median=0.5).collect()),
+        }
         floor, cap = outlier_fences(samples, cls(medians).filled())
         return cls(medians, cap, floor)
 
@@ -53,16 +56,25 @@ def churn_feature_preparation(spark: SparkSession, data_dir: str, warehouse: str
     spend = SpendRules.fit(samples)
     filled, capped = spend.filled(), spend.capped(both_ends=True)
     repairs = summarise(
-        samples, "plan", missing_rate=F.avg(F.col("monthly_spend_sgd").isNull().cast("int")), capped=F.count_if(filled != capped)
+        samples,
+        "plan",
+        missing_rate=F.avg(F.col("monthly_spend_sgd").isNull().cast("int")),
+        capped=F.count_if(filled != capped),
     ).collect()
     Warehouse(spark, warehouse).report(
-        "spend_repairs", {"missing_rate": {row.plan: row.missing_rate for row in repairs}, "capped_rows": sum(row.capped for row in repairs)}
+        "spend_repairs",
+        {
+            "missing_rate": {row.plan: row.missing_rate for row in repairs},
+            "capped_rows": sum(row.capped for row in repairs),
+        },
     )
     return project(
         samples,
         "user_id",
         engagement_score=ratio("watch_minutes_avg", F.col("days_since_last_watch") + 1.0),
-        tenure_bucket=first_label({name: F.col("tenure_months").between(*months) for name, months in TENURE_BUCKETS.items()}),
+        tenure_bucket=first_label(
+            {name: F.col("tenure_months").between(*months) for name, months in TENURE_BUCKETS.items()}
+        ),
         spend_filled=filled,
         spend_capped=capped,
         plan_level=map_values("plan", {plan: level for level, plan in enumerate(PLANS)}),
@@ -70,7 +82,9 @@ def churn_feature_preparation(spark: SparkSession, data_dir: str, warehouse: str
     )
 
 
-def feature_scaling_binning(spark: SparkSession, data_dir: str, *, column: str = "watch_minutes_avg", bins: int = 3) -> DataFrame:
+def feature_scaling_binning(
+    spark: SparkSession, data_dir: str, *, column: str = "watch_minutes_avg", bins: int = 3
+) -> DataFrame:
     """Put one feature on standard, min-max, robust and log scales, and bin it by width and by frequency."""
     samples, x = load(spark, data_dir, "churn_samples"), F.col(column)
     cuts = {f"cut_{index}": index / bins for index in range(1, bins)}
@@ -91,7 +105,7 @@ def feature_scaling_binning(spark: SparkSession, data_dir: str, *, column: str =
 
 
 def serving_skew_report(spark: SparkSession, data_dir: str, *, constants_path: str | None = None) -> DataFrame:
-    """Show per plan how far spend repaired with the constants frozen at training differs from a refit on today's data."""
+    """Show how far spend repaired with the constants frozen at training differs from a refit on today's data."""
     frozen = SpendRules(**read_settings(spark, constants_path, __package__, "frozen_spend.json"))
     samples = load(spark, data_dir, "churn_samples").where(F.col("plan").isin(*PLANS))
     refit = SpendRules.fit(samples, frozen.medians)

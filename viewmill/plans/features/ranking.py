@@ -39,14 +39,19 @@ def feature_anova_ranking(spark: SparkSession, data_dir: str, *, keep: int = 8)
     samples = load(spark, data_dir, "churn_samples")
     features = candidate_features(samples)
     moments = {
-        f"_{index}": record(feature=name, mean=F.avg(value), variance=F.var_pop(value)) for index, (name, value) in enumerate(features.items())
+        f"_{index}": record(feature=name, mean=F.avg(value), variance=F.var_pop(value))
+        for index, (name, value) in enumerate(features.items())
     }
     classes = summarise(samples, "churned", size=F.count("*"), **moments).select("size", as_rows(map(F.col, moments)))
     size, same_feature = F.col("size"), Window.partitionBy("feature")
-    centred = classes.withColumn("offset", F.col("mean") - F.sum(size * F.col("mean")).over(same_feature) / F.sum(size).over(same_feature))
+    centred = classes.withColumn(
+        "offset", F.col("mean") - F.sum(size * F.col("mean")).over(same_feature) / F.sum(size).over(same_feature)
+    )
     between = ratio(F.sum(size * F.col("offset") ** 2), F.count("*") - 1)
     within = ratio(F.sum(size * F.col("variance")), F.sum(size) - F.count("*"))
-    scores = dict.fromkeys(features) | dict(summarise(centred, "feature", f_score=F.round(ratio(between, within), 9)).collect())
+    scores = dict.fromkeys(features) | dict(
+        summarise(centred, "feature", f_score=F.round(ratio(between, within), 9)).collect()
+    )
     ranked = sorted(scores, key=lambda name: (scores[name] is None, -(scores[name] or 0), name))
     return small_frame(
         spark,
@@ -67,11 +72,17 @@ def churn_principal_components(spark: SparkSession, data_dir: str, warehouse: st
     shares = variances[::-1].clip(0) / (np.trace(correlation) or 1.0)
     components = [vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors.T[::-1]]
 
-    positions = {f"component_{number}": weighted_sum(scaled, vector) for number, vector in enumerate(components, start=1)}
+    positions = {
+        f"component_{number}": weighted_sum(scaled, vector) for number, vector in enumerate(components, start=1)
+    }
     Warehouse(spark, warehouse).publish("user_components", project(samples, "user_id", **positions))
     loadings = [
         (index + 1, feature, *(np.round([loading, shares[index], shares[: index + 1].sum()], 9) + 0.0).tolist())
         for index, vector in enumerate(components)
         for feature, loading in zip(BEHAVIOUR, vector)
     ]
-    return small_frame(spark, loadings, "component int, feature string, loading double, explained_ratio double, cumulative_ratio double")
+    return small_frame(
+        spark,
+        loadings,
+        "component int, feature string, loading double, explained_ratio double, cumulative_ratio double",
+    )

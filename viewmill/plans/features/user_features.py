@@ -17,7 +17,9 @@ FEATURE_DATE = date(2026, 6, 1)
 DAYS_PER_MONTH = 30.44
 
 
-def user_features(users: DataFrame, events: DataFrame, tickets: DataFrame, as_of: date | str = FEATURE_DATE) -> DataFrame:
+def user_features(
+    users: DataFrame, events: DataFrame, tickets: DataFrame, as_of: date | str = FEATURE_DATE
+) -> DataFrame:
     """One row per user. Each fact table is aggregated before it is joined, so neither multiplies the other."""
     viewing = summarise(events, "user_id", watch_minutes_avg=F.avg("watch_minutes"))
     contacts = summarise(tickets, "user_id", tickets=F.count("*"))
@@ -39,6 +41,10 @@ def load_user_features(spark: SparkSession, folder: str, as_of: date | str = FEA
     return user_features(*load_many(spark, folder, "users", "watch_events", "support_tickets"), as_of)
 
 
-def user_feature_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: date | str = FEATURE_DATE) -> DataFrame:
+def user_feature_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: date | str = FEATURE_DATE
+) -> DataFrame:
     """Publish each user's tenure, mean session length and ticket count for churn work."""
-    return Warehouse(spark, warehouse).publish("user_features", load_user_features(spark, data_dir, as_of).drop("signup_date"))
+    return Warehouse(spark, warehouse).publish(
+        "user_features", load_user_features(spark, data_dir, as_of).drop("signup_date")
+    )

@@ -42,7 +42,9 @@ def declaration_changes(old_fields: Column, new_fields: Column) -> Column:
     """An array of (`field`, `change`) between two field lists. Of a repeated name, the first entry counts."""
 
     def changes_of(name: Column) -> Column:
-        old, new = (F.get(fields, F.array_position(fields["name"], name).cast("int") - 1) for fields in (old_fields, new_fields))
+        old, new = (
+            F.get(fields, F.array_position(fields["name"], name).cast("int") - 1) for fields in (old_fields, new_fields)
+        )
         return F.transform(field_changes(old, new), lambda change: record(field=name, change=change))
 
     names = F.array_union(known_elements(old_fields["name"]), known_elements(new_fields["name"]))
@@ -73,8 +75,10 @@ def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def data_product_audit(spark: SparkSession, data_dir: str, *, as_of: date | datetime | str = REPORTING_DATE) -> DataFrame:
-    """Audit each table's latest contract for an owner, one key, UTC timestamps and a deadline, and check its freshness."""
+def data_product_audit(
+    spark: SparkSession, data_dir: str, *, as_of: date | datetime | str = REPORTING_DATE
+) -> DataFrame:
+    """Audit each table's latest contract for an owner, one key, UTC times and a deadline, and grade its age."""
     writes = load(spark, data_dir, "query_log").where(present("target_table"))
     fields = known_elements("declared.fields")
     declarations = project(
@@ -99,7 +103,10 @@ def data_product_audit(spark: SparkSession, data_dir: str, *, as_of: date | date
         "primary_keys",
         "undocumented_timestamps",
         missing_sla=~has_deadline,
-        compliant=~F.col("missing_owner") & has_deadline & (F.col("primary_keys") == 1) & (F.col("undocumented_timestamps") == 0),
+        compliant=~F.col("missing_owner")
+        & has_deadline
+        & (F.col("primary_keys") == 1)
+        & (F.col("undocumented_timestamps") == 0),
         elapsed_minutes=age,
         freshness=F.when(has_deadline, freshness(age, F.col("deadline"))).otherwise("unknown"),
     )

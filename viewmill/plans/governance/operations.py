@@ -7,7 +7,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import ColumnOrName, any_of, first_label, is_true, or_else, or_unknown, percent, present, ratio
+from viewmill.functions.columns import (
+    ColumnOrName,
+    any_of,
+    first_label,
+    is_true,
+    or_else,
+    or_unknown,
+    percent,
+    present,
+    ratio,
+)
 from viewmill.functions.timestamps import elapsed, month_of
 from viewmill.operators.frames import named, project, summarise
 from viewmill.sources.raw import load
@@ -35,7 +45,9 @@ def warehouse_cost_attribution(
     cost = F.col("cost_usd")
     previous = F.when(F.lag("month_start").over(series) == F.add_months("month_start", -1), F.lag(cost).over(series))
     status = first_label({"ok": cost < 0.8 * monthly_budget_usd, "warning": cost <= monthly_budget_usd}, "over_budget")
-    return project(months, "*", previous_cost_usd=previous, change_pct=percent(cost - previous, previous), budget_status=status)
+    return project(
+        months, "*", previous_cost_usd=previous, change_pct=percent(cost - previous, previous), budget_status=status
+    )
 
 
 def costly_query_flags(spark: SparkSession, data_dir: str, *, usd_per_tib: float = USD_PER_TIB) -> DataFrame:
@@ -47,7 +59,14 @@ def costly_query_flags(spark: SparkSession, data_dir: str, *, usd_per_tib: float
         "all_columns": is_true(F.col("columns_selected") == F.col("total_columns")),
     }
     flagged = load(spark, data_dir, "query_log").where(any_of(flags.values()))
-    return project(flagged, "query_id", "source_table", scan_ratio=scanned, **flags, cost_usd=scan_cost("bytes_scanned", usd_per_tib))
+    return project(
+        flagged,
+        "query_id",
+        "source_table",
+        scan_ratio=scanned,
+        **flags,
+        cost_usd=scan_cost("bytes_scanned", usd_per_tib),
+    )
 
 
 def incident_severity() -> Column:
@@ -55,14 +74,21 @@ def incident_severity() -> Column:
     revenue, stuck = is_true("revenue_impact"), ~is_true("workaround_exists")
     reach = or_else("users_affected_pct", 0)
     return first_label(
-        {"SEV1": is_true("data_loss") | (revenue & stuck), "SEV2": revenue | (reach >= 10), "SEV3": (reach >= 1) | stuck}, "SEV4"
+        {
+            "SEV1": is_true("data_loss") | (revenue & stuck),
+            "SEV2": revenue | (reach >= 10),
+            "SEV3": (reach >= 1) | stuck,
+        },
+        "SEV4",
     )
 
 
 def incident_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade data incidents, and total the pages and hours lost per root cause and on-call rota."""
     incidents = load(spark, data_dir, "query_log").where(present("incident")).select("incident.*")
-    minutes = or_else(F.floor(elapsed(F.array_min("action_times"), F.array_max("action_times"), timedelta(minutes=1))), 0)
+    minutes = or_else(
+        F.floor(elapsed(F.array_min("action_times"), F.array_max("action_times"), timedelta(minutes=1))), 0
+    )
     return summarise(
         incidents.withColumn("severity", incident_severity()),
         or_unknown("root_cause"),
@@ -78,7 +104,9 @@ def incident_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the actions taken in each incident in order, with the whole minutes since the first, for its post-mortem."""
     incidents = load(spark, data_dir, "query_log").where(present("incident")).select("query_id", "incident.*")
-    graded = project(incidents, "query_id", "action_times", severity=incident_severity(), began=F.array_min("action_times"))
+    graded = project(
+        incidents, "query_id", "action_times", severity=incident_severity(), began=F.array_min("action_times")
+    )
     actions = graded.select("*", F.posexplode(F.sort_array(F.array_compact("action_times"))).alias("index", "acted_at"))
     return project(
         actions,

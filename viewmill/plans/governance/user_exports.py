@@ -48,19 +48,25 @@ def masked_user_copy(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, personal: Sequence[str] = PERSONAL_COLUMNS
 ) -> DataFrame:
     """Publish the users for development with personal columns masked. Equal emails stay equal, so joins still work."""
-    return Warehouse(spark, warehouse).publish("masked_users", mask_columns(load(spark, data_dir, "users"), "user_id", personal))
+    return Warehouse(spark, warehouse).publish(
+        "masked_users", mask_columns(load(spark, data_dir, "users"), "user_id", personal)
+    )
 
 
 def _invented_word(seed: int, slots: range) -> Column:
     syllables = F.split(F.lit(" ".join(_SYLLABLES)), " ")
-    picks = [F.pmod(seeded_hash(seed, "synthetic_id", F.lit(slot)), F.lit(len(_SYLLABLES))).cast("int") for slot in slots]
+    picks = [
+        F.pmod(seeded_hash(seed, "synthetic_id", F.lit(slot)), F.lit(len(_SYLLABLES))).cast("int") for slot in slots
+    ]
     return F.initcap(F.concat(*[F.get(syllables, pick) for pick in picks]))
 
 
 def synthesize_users(users: DataFrame, seed: int = SEED) -> DataFrame:
     """As many invented users as there are real ones, with the same mix of countries, plans, churn and signup dates."""
     # The mail domain is derived from all real addresses, so none of them can be on it.
-    digest = totals(users.select("email").distinct(), digest=F.hex(or_else(F.bit_xor(F.xxhash64("email")), 0)))["digest"]
+    digest = totals(
+        users.select("email").distinct(), digest=F.hex(or_else(F.bit_xor(F.xxhash64("email")), 0))
+    )["digest"]
     return project(
         draw_like(users, SYNTHETIC_COLUMN_GROUPS, "synthetic_id", seed),
         "synthetic_id",
@@ -73,8 +79,10 @@ def synthesize_users(users: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
-def synthetic_users_export(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED) -> DataFrame:
-    """Export a privacy-safe stand-in for the users, after checking that no real email is in it, and compare its shares."""
+def synthetic_users_export(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
+) -> DataFrame:
+    """Export a stand-in for the users that keeps their distributions, after checking that no real email leaks."""
     store, users = Warehouse(spark, warehouse), load(spark, data_dir, "users")
     synthetic = materialize(synthesize_users(users, seed))
     if leaks := leaked_rows(synthetic, users, "email").count():
@@ -82,5 +90,8 @@ def synthetic_users_export(spark: SparkSession, data_dir: str, warehouse: str |
     write_csv(synthetic, store.new_export("synthetic_users"))
     both = users.unionByName(synthetic, allowMissingColumns=True)
     shares = share_gaps(both, F.col("synthetic_id").isNotNull(), ["country", "plan", "churned"])
-    store.publish("synthetic_user_shares", shares.withColumnsRenamed({"baseline_share": "real_share", "current_share": "synthetic_share"}))
+    store.publish(
+        "synthetic_user_shares",
+        shares.withColumnsRenamed({"baseline_share": "real_share", "current_share": "synthetic_share"}),
+    )
     return synthetic

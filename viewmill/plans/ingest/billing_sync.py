@@ -35,7 +35,9 @@ def sync_billing_events(feed: DataFrame, store: Warehouse) -> DataFrame:
     events.append(judged.where(F.col("outcome") == "loaded").select(*feed.columns))
 
     counts = label_counts(judged, "outcome", ["loaded", "skipped"], total="extracted")
-    store.report("subscription_sync", {**counts, "rejected": counts["extracted"] - counts["loaded"] - counts["skipped"]})
+    store.report(
+        "subscription_sync", {**counts, "rejected": counts["extracted"] - counts["loaded"] - counts["skipped"]}
+    )
     return judged.select("seq", "event_id", "user_id", "event_type", "outcome")
 
 

@@ -15,7 +15,12 @@ LISTING_SCHEMA = "movie_id bigint, title string, genre string"
 
 
 def pull_catalog(
-    spark: SparkSession, transport: PagedTransport, paging: str = "offset", *, page_size: int = 100, backoff: Backoff = Backoff()
+    spark: SparkSession,
+    transport: PagedTransport,
+    paging: str = "offset",
+    *,
+    page_size: int = 100,
+    backoff: Backoff = Backoff(),
 ) -> DataFrame:
     """Pull every title from a paged listing, by page number ('offset') or by 'cursor'."""
     if paging not in ("offset", "cursor"):

@@ -35,7 +35,11 @@ def structure_contacts(dump: DataFrame) -> DataFrame:
     Of the usable rows that share an email, the one with the most fields is kept, the earliest on ties.
     """
     cleaned = project(
-        spread(dump, "id"), "id", email=F.lower(squeeze("email")), name=title_case(squeeze("name")), notes=squeeze("notes")
+        spread(dump, "id"),
+        "id",
+        email=F.lower(squeeze("email")),
+        name=title_case(squeeze("name")),
+        notes=squeeze("notes"),
     )
     parsed = materialize(
         project(
@@ -50,7 +54,9 @@ def structure_contacts(dump: DataFrame) -> DataFrame:
     defect = first_label({"no_email": ~F.col("email").contains("@"), "no_fields": fields_found == 0})
     best = first_per_group(parsed.where(defect.isNull()), ["email"], [fields_found.desc(), "id"])
     marked = parsed.join(project(best, "id", winner=F.lit("kept")), "id", "left")
-    return marked.select("id", F.coalesce(defect, "winner", F.lit("duplicate")).alias("outcome"), "email", "name", *NOTE_FIELDS, "notes")
+    return marked.select(
+        "id", F.coalesce(defect, "winner", F.lit("duplicate")).alias("outcome"), "email", "name", *NOTE_FIELDS, "notes"
+    )
 
 
 def migrate_contacts(dump: DataFrame, store: Warehouse) -> DataFrame:
@@ -61,7 +67,9 @@ def migrate_contacts(dump: DataFrame, store: Warehouse) -> DataFrame:
     outputs = {
         "contacts": kept,
         "quarantined_contacts": dump.join(refused, "id"),
-        "contact_words": project(kept, word=F.explode(F.array_distinct(find_all(F.lower("notes"), r"(?U)\w+"))), id="id"),
+        "contact_words": project(
+            kept, word=F.explode(F.array_distinct(find_all(F.lower("notes"), r"(?U)\w+"))), id="id"
+        ),
     }
     concurrently(store.spark, [partial(store.publish, name, rows) for name, rows in outputs.items()])
     counts = label_counts(contacts, "outcome", ["kept", "duplicate", *QUARANTINE_REASONS], total="ingested")

@@ -63,7 +63,9 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     staged = store.publish("staged_watch_events", dated.where(in_range))
 
     calendar = _judge_days(staged, days)
-    verdicts = small_frame(store.spark, calendar, "event_date date, status string, failed_checks string, extracted_rows bigint")
+    verdicts = small_frame(
+        store.spark, calendar, "event_date date, status string, failed_checks string, extracted_rows bigint"
+    )
     good_days = F.broadcast(verdicts.where(F.col("status") == "loaded"))
     accepted = staged.join(good_days, "event_date", "left_semi").withColumns(
         {"session_bucket": session_bucket("watch_minutes"), "loaded_at": moment(datetime.now(UTC).replace(tzinfo=None))}
@@ -71,7 +73,9 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     store.table("daily_watch_events").replace_partitions(
         accepted, "event_date", [day for day, status, _, _ in calendar if status != "blocked"]
     )
-    store.report("daily_load", {"days": len(calendar), "failed_days": {str(day): why for day, _, why, _ in calendar if why}})
+    store.report(
+        "daily_load", {"days": len(calendar), "failed_days": {str(day): why for day, _, why, _ in calendar if why}}
+    )
 
     counts = {f"{name}_sessions": F.count_if(F.col("session_bucket") == name) for name in ("short", "medium", "long")}
     loaded = summarise(

@@ -36,13 +36,17 @@ def daily_health(rows: DataFrame, source: str, time: str, through: date | str |
     dated = rows.where(present(time)).withColumn("event_date", day_of(time))
     last_day = day_of(moment(through)) if through else F.col("event_date")
     busy_days = materialize(
-        summarise(dated.where(F.col("event_date") <= last_day), source, "event_date", rows=F.count("*"), latest=F.max(time))
+        summarise(
+            dated.where(F.col("event_date") <= last_day), source, "event_date", rows=F.count("*"), latest=F.max(time)
+        )
     )
     by_date = Window.partitionBy(source).orderBy("event_date")
     quiet_until = F.coalesce(F.date_sub(F.lead("event_date").over(by_date), 1), last_day)
     days = (
         busy_days.withColumn("quiet_until", quiet_until)
-        .select(source, "rows", "latest", F.posexplode(F.sequence("event_date", "quiet_until")).alias("age", "event_date"))
+        .select(
+            source, "rows", "latest", F.posexplode(F.sequence("event_date", "quiet_until")).alias("age", "event_date")
+        )
         .withColumn("row_count", F.when(F.col("age") == 0, F.col("rows")).otherwise(0))
     )
     history = by_date.rowsBetween(-HISTORY_DAYS, -1)
@@ -57,9 +61,16 @@ def daily_health(rows: DataFrame, source: str, time: str, through: date | str |
         elapsed_hours=elapsed("latest", midnight("event_date") + F.lit(NIGHTLY_RUN_AFTER), HOUR),
     )
     anomalous, age = F.abs("z_score") > ANOMALY_Z, freshness("elapsed_hours", EXPECTED_INTERVAL_HOURS)
-    severity = first_label({"P1": (age == "critical") | (F.col("z_score") < COLLAPSE_Z), "P2": (age == "late") | anomalous}, "P3")
+    severity = first_label(
+        {"P1": (age == "critical") | (F.col("z_score") < COLLAPSE_Z), "P2": (age == "late") | anomalous}, "P3"
+    )
     return project(
-        measured, *measured.columns[:-1], volume_anomaly=anomalous, elapsed_hours="elapsed_hours", freshness=age, severity=severity
+        measured,
+        *measured.columns[:-1],
+        volume_anomaly=anomalous,
+        elapsed_hours="elapsed_hours",
+        freshness=age,
+        severity=severity,
     )
 
 

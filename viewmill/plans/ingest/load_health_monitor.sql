@@ -8,7 +8,8 @@ WITH busy AS (
     FROM calendar LEFT JOIN busy USING (event_date)
 ), measured AS (
     SELECT event_date, row_count, avg(row_count) OVER week AS history_mean,
-           round(coalesce((row_count - avg(row_count) OVER week) / nullif(stddev_samp(row_count) OVER week, 0), 0), 6) AS z_score,
+           round(coalesce((row_count - avg(row_count) OVER week) / nullif(stddev_samp(row_count) OVER week, 0), 0), 6)
+               AS z_score,
            date_diff('microsecond', latest, event_date + INTERVAL 26 HOUR) / 3600e6 AS elapsed_hours
     FROM days WINDOW week AS (ORDER BY event_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )

@@ -93,6 +93,8 @@ def merge_order_changes(log: DataFrame, store: Warehouse, *, strict: bool = Fals
     return orders.read()
 
 
-def order_change_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
+def order_change_merge(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Bring the stored order table up to date with the log of inserts, partial updates and deletes."""
     return merge_order_changes(load(spark, data_dir, "order_feed"), Warehouse(spark, warehouse), strict=strict)

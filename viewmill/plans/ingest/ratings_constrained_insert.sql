@@ -5,7 +5,8 @@ WITH checked AS (
                    WHEN movie_id NOT IN (SELECT movie_id FROM movies) THEN 'unknown_movie' END AS broken_rule
     FROM ratings
 ), judged AS (
-    SELECT *, coalesce(broken_rule, CASE WHEN rating_id = min(rating_id) OVER (PARTITION BY user_id, movie_id, broken_rule)
+    SELECT *, coalesce(broken_rule,
+               CASE WHEN rating_id = min(rating_id) OVER (PARTITION BY user_id, movie_id, broken_rule)
                                          THEN 'inserted' ELSE 'duplicate' END) AS outcome
     FROM checked
 )

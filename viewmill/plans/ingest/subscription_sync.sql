@@ -5,5 +5,6 @@ WITH checked AS (
     FROM subscription_events
 )
 SELECT seq, event_id, user_id, event_type,
-       coalesce(reason, CASE WHEN seq = min(seq) OVER (PARTITION BY event_id, reason) THEN 'loaded' ELSE 'skipped' END) AS outcome
+       coalesce(reason, CASE WHEN seq = min(seq) OVER (PARTITION BY event_id, reason) THEN 'loaded' ELSE 'skipped' END)
+           AS outcome
 FROM checked

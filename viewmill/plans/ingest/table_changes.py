@@ -34,7 +34,9 @@ def insert_ratings(
     With `strict`, any violation raises `CheckFailed` before anything is written.
     """
     ratings, refusals = store.table("ratings"), store.table("refused_ratings")
-    defaulted = offered.withColumn("rated_on", F.coalesce("rating_date", day_of(moment(default_date)))).drop("rating_date")
+    defaulted = offered.withColumn(
+        "rated_on", F.coalesce("rating_date", day_of(moment(default_date)))
+    ).drop("rating_date")
     broken_rule = first_label(
         {
             "null_field": ~present("user_id", "movie_id", "stars"),
@@ -43,9 +45,16 @@ def insert_ratings(
             "unknown_movie": ~F.col("known_movie"),
         }
     )
-    resolved = with_membership(with_membership(defaulted, users, "user_id", "known_user"), movies, "movie_id", "known_movie")
+    resolved = with_membership(
+        with_membership(defaulted, users, "user_id", "known_user"), movies, "movie_id", "known_movie"
+    )
     checked = materialize(project(resolved, *defaulted.columns, broken_rule=broken_rule))
-    unique = first_unseen(checked.where(F.col("broken_rule").isNull()), ratings.read(like=defaulted), ["user_id", "movie_id"], ["rating_id"])
+    unique = first_unseen(
+        checked.where(F.col("broken_rule").isNull()),
+        ratings.read(like=defaulted),
+        ["user_id", "movie_id"],
+        ["rating_id"],
+    )
     judged = materialize(
         project(
             checked.join(project(unique, "rating_id", accepted=F.lit("inserted")), "rating_id", "left"),
@@ -61,7 +70,9 @@ def insert_ratings(
     return project(judged, "rating_id", "outcome", rated_on=F.when(inserted, F.col("rated_on")))
 
 
-def ratings_constrained_insert(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
+def ratings_constrained_insert(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Admit submitted ratings under not-null, range, foreign-key and uniqueness rules."""
     tables = load_many(spark, data_dir, "ratings", "users", "movies")
     return insert_ratings(*tables, Warehouse(spark, warehouse), strict=strict)
@@ -82,7 +93,9 @@ def maintain_users(store: Warehouse, billing_events: DataFrame) -> DataFrame:
     changed = update_where(changed, ~cancels, {"plan": F.col("new_plan")})
     changed = materialize(update_where(changed, cancels, {"deleted_at": F.col("occurred_at")}))
     lapsed = F.col("churned") & (F.col("plan") == "Free")
-    current = store.publish("users", add_column(delete_where(changed, lapsed).select(*users.columns), "currency", "SGD"))
+    current = store.publish(
+        "users", add_column(delete_where(changed, lapsed).select(*users.columns), "currency", "SGD")
+    )
     store.report(
         "user_maintenance",
         totals(

@@ -36,9 +36,16 @@ def upsert_events(batch: DataFrame, store: Warehouse) -> DataFrame:
     )
     checked = batch.withColumn("reasons", reasons)
     quarantine, events = store.table("quarantined_watch_events"), store.table("current_watch_events")
-    quarantine.append(not_yet_logged(checked.where(F.size("reasons") > 0), quarantine.read(like=checked), ["event_id", "received_at"]))
-    valid = project(checked.where(F.size("reasons") == 0), "event_id", "user_id", "watch_minutes", last_received_at="received_at")
-    events.merge(valid.select("event_id"), lambda stored: upsert(stored, valid, ["event_id"], "last_received_at", ["watch_minutes"]))
+    quarantine.append(
+        not_yet_logged(checked.where(F.size("reasons") > 0), quarantine.read(like=checked), ["event_id", "received_at"])
+    )
+    valid = project(
+        checked.where(F.size("reasons") == 0), "event_id", "user_id", "watch_minutes", last_received_at="received_at"
+    )
+    events.merge(
+        valid.select("event_id"),
+        lambda stored: upsert(stored, valid, ["event_id"], "last_received_at", ["watch_minutes"]),
+    )
     return events.read()
 
 
@@ -68,7 +75,9 @@ def load_new_rows(source: DataFrame, target: Table, stamp: str = "received_at")
     batch = totals(fresh, rows=F.count("*"), latest=F.max(stamp).cast("string"))
     mark, stored_rows = batch["latest"] or mark, state.get("rows", 0) + batch["rows"]
     if batch["rows"]:
-        target.append(fresh.where(F.col(stamp) <= moment(mark)), properties={"high_water_mark": mark, "rows": stored_rows})
+        target.append(
+            fresh.where(F.col(stamp) <= moment(mark)), properties={"high_water_mark": mark, "rows": stored_rows}
+        )
     return IncrementalRun(batch["rows"], datetime.fromisoformat(mark) if mark else None, stored_rows)
 
 
@@ -96,7 +105,11 @@ def read_clean_events(store: Warehouse, columns: Sequence[str] = ("*",), where:
 
 
 def clean_events_table(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, session_bounds: tuple[int, int] = SESSION_BOUNDS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    session_bounds: tuple[int, int] = SESSION_BOUNDS,
 ) -> DataFrame:
     """Land the viewing events untouched, then build and return the cleaned table."""
     store = Warehouse(spark, warehouse)
@@ -107,10 +120,16 @@ def clean_events_table(
 
 def late_arrival_reconcile(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Count each day's on-time, late and future-dated events, and store those that its nightly load missed."""
-    events = load(spark, data_dir, "watch_events").where(present("watch_started")).withColumn("event_date", day_of("watch_started"))
+    events = (
+        load(spark, data_dir, "watch_events")
+        .where(present("watch_started"))
+        .withColumn("event_date", day_of("watch_started"))
+    )
     in_time = F.col("received_at") < midnight("event_date") + F.lit(NIGHTLY_RUN_AFTER)
     identified, identity = events.where(present("event_id")), ["event_date", "event_id"]
-    missed = lookup(identified.where(~in_time), identified.where(in_time).select(*identity).distinct(), identity, "left_anti")
+    missed = lookup(
+        identified.where(~in_time), identified.where(in_time).select(*identity).distinct(), identity, "left_anti"
+    )
     missed = Warehouse(spark, warehouse).publish("watch_events_to_reload", missed)
 
     delay = F.datediff(day_of("received_at"), "event_date")
@@ -134,7 +153,9 @@ def late_arrival_reconcile(spark: SparkSession, data_dir: str, warehouse: str |
     )
 
 
-def repeatable_event_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.15, seed: int = SEED) -> DataFrame:
+def repeatable_event_sample(
+    spark: SparkSession, data_dir: str, *, fraction: float = 0.15, seed: int = SEED
+) -> DataFrame:
     """Sample events by id for review. An id's fate is the same in every run, whatever else the table holds."""
     sample = sample_keys(load(spark, data_dir, "watch_events"), "event_id", fraction, seed)
     return sample.select("event_id", "user_id", "movie_id", "watch_minutes", "country", "received_at")

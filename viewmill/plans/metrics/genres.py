@@ -15,7 +15,9 @@ from viewmill.sources.storage import materialize
 def genre_top_titles(spark: SparkSession, data_dir: str, *, top: int = 3, min_views: int = 10) -> DataFrame:
     """Rank each genre's most watched titles, ties included, with their share of it and their lead over its mean."""
     events, movies = load_many(spark, data_dir, "watch_events", "movies")
-    watched = summarise(events.where(present("watch_minutes")), "movie_id", views=F.count("*"), total_minutes=F.sum("watch_minutes"))
+    watched = summarise(
+        events.where(present("watch_minutes")), "movie_id", views=F.count("*"), total_minutes=F.sum("watch_minutes")
+    )
     labelled = movies.where(present("genre")).select("movie_id", "genre", "title")
     titles = materialize(labelled.join(watched.where(F.col("views") >= min_views), "movie_id"))
     genres = summarise(titles, "genre", genre_minutes=F.sum("total_minutes"), genre_mean=F.avg("total_minutes"))
@@ -41,14 +43,18 @@ def watch_minutes_histogram(spark: SparkSession, data_dir: str, *, bin_minutes:
     genre = Window.partitionBy("genre")
     in_genre = F.sum("sessions").over(genre)
     return project(
-        bins, "*", share=ratio("sessions", in_genre), cumulative_share=ratio(F.sum("sessions").over(genre.orderBy("bin_start")), in_genre)
+        bins,
+        "*",
+        share=ratio("sessions", in_genre),
+        cumulative_share=ratio(F.sum("sessions").over(genre.orderBy("bin_start")), in_genre),
     )
 
 
 def _ordered_pairs(ascending: str) -> Column:
     """One row (`a`, `b`) for every two elements of a sorted array."""
     later_partners = F.transform(
-        ascending, lambda a, index: F.transform(F.slice(ascending, index + 2, F.size(ascending)), lambda b: record(a=a, b=b))
+        ascending,
+        lambda a, index: F.transform(F.slice(ascending, index + 2, F.size(ascending)), lambda b: record(a=a, b=b)),
     )
     return F.inline(F.flatten(later_partners))
 
@@ -60,13 +66,20 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     so that step depends on the length of the genre list and not on the number of viewers.
     """
     events, movies = load_many(spark, data_dir, "watch_events", "movies")
-    audience = events.where(present("user_id")).join(movies.where(present("genre")), "movie_id").select("user_id", "genre").distinct()
+    audience = (
+        events.where(present("user_id"))
+        .join(movies.where(present("genre")), "movie_id")
+        .select("user_id", "genre")
+        .distinct()
+    )
     tastes = summarise(audience, "user_id", genres=F.sort_array(F.collect_list("genre")))
     combinations = materialize(summarise(tastes, "genres", viewers=F.count("*")))
 
     shared = summarise(combinations.select(_ordered_pairs("genres"), "viewers"), "a", "b", shared=F.sum("viewers"))
     sizes = summarise(project(combinations, "viewers", genre=F.explode("genres")), "genre", size=F.sum("viewers"))
-    pairs = summarise(sizes, genres=F.sort_array(F.collect_list(F.struct("genre", "size")))).select(_ordered_pairs("genres"))
+    pairs = summarise(
+        sizes, genres=F.sort_array(F.collect_list(F.struct("genre", "size")))
+    ).select(_ordered_pairs("genres"))
     pairs = project(pairs, size_a="a.size", size_b="b.size", a="a.genre", b="b.genre")
 
     both = or_else("shared", 0)

@@ -40,7 +40,7 @@ LEADING_MARKETS = """
 
 
 def above_average_markets(spark: SparkSession, data_dir: str, *, min_sessions: int = 30) -> DataFrame:
-    """List the countries, among those with enough traffic to judge, where active users' sessions are longer than average."""
+    """List the countries with enough traffic to judge where active users' sessions are longer than average."""
     return run_sql(spark, data_dir, LEADING_MARKETS, min_sessions=min_sessions)
 
 
@@ -50,7 +50,9 @@ def subscriber_priority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = project(
         load(spark, data_dir, "users"),
         market=map_values("country", COUNTRY_NAMES),
-        priority=first_label({"Lost": F.col("churned"), "VIP": plan == "Premium", "Core": plan == "Basic"}, "Free Tier"),
+        priority=first_label(
+            {"Lost": F.col("churned"), "VIP": plan == "Premium", "Core": plan == "Basic"}, "Free Tier"
+        ),
     )
     return value_counts(labelled, "market", "priority").withColumnRenamed("count", "users")
 
@@ -60,15 +62,28 @@ def country_plan_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     events, users = load_many(spark, data_dir, "watch_events", "users")
     views = events.join(project(users.where(F.col("plan").isin(*PLANS)), "user_id", tier=F.lower("plan")), "user_id")
     tiers = [plan.lower() for plan in PLANS]
-    measures = named(sessions=F.count("tier"), avg_minutes=F.avg("watch_minutes"), completion_rate=F.avg(F.col("completed").cast("int")))
-    return views.groupBy(or_unknown("country")).pivot("tier", tiers).agg(*measures).fillna(0, [f"{tier}_sessions" for tier in tiers])
+    measures = named(
+        sessions=F.count("tier"),
+        avg_minutes=F.avg("watch_minutes"),
+        completion_rate=F.avg(F.col("completed").cast("int")),
+    )
+    return (
+        views.groupBy(or_unknown("country"))
+        .pivot("tier", tiers)
+        .agg(*measures)
+        .fillna(0, [f"{tier}_sessions" for tier in tiers])
+    )
 
 
 def quarterly_revenue_grid(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
-    """Give each country's attributed revenue in all four quarters of a year, empty ones as 0, with the change between them."""
+    """Give each country's attributed revenue in all four quarters of a year, with the change between them."""
     events, users = load_many(spark, data_dir, "watch_events", "users")
     started = F.col("watch_started")
-    views = events.where((started >= moment(f"{year}-01-01")) & (started < moment(f"{year + 1}-01-01"))).drop("country").join(users, "user_id")
+    views = (
+        events.where((started >= moment(f"{year}-01-01")) & (started < moment(f"{year + 1}-01-01")))
+        .drop("country")
+        .join(users, "user_id")
+    )
     quarters = ["Q1", "Q2", "Q3", "Q4"]
     wide = (
         views.withColumn("quarter", F.concat(F.lit("Q"), F.quarter(day_of(started))))
@@ -88,7 +103,11 @@ def quarterly_revenue_grid(spark: SparkSession, data_dir: str, *, year: int = 20
 
 def country_session_extremes(spark: SparkSession, data_dir: str, *, longest: int = 2) -> DataFrame:
     """Show per country the total of its longest valid sessions, the spread of their lengths and its usual device."""
-    sessions = load(spark, data_dir, "watch_events").where(has_valid_minutes()).select(or_unknown("country"), "device", "watch_minutes")
+    sessions = (
+        load(spark, data_dir, "watch_events")
+        .where(has_valid_minutes())
+        .select(or_unknown("country"), "device", "watch_minutes")
+    )
     peaks = top_per_group(sessions, ["country"], [F.desc("watch_minutes")], longest, "place")
     return (
         summarise(peaks, "country", longest_minutes=F.sum("watch_minutes"))

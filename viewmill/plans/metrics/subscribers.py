@@ -71,7 +71,9 @@ def dashboard_kpis(
     newest = their_events.orderBy(F.desc("watch_started"), F.desc("received_at"), "event_id").limit(LATEST_EVENTS)
     panels = {
         "dashboard_genre_minutes": summarise(by_title, or_unknown("genre"), watch_minutes=or_else(F.sum("minutes"), 0)),
-        "dashboard_latest_events": newest.select("event_id", "user_id", "movie_id", "watch_started", "watch_minutes", "device")
+        "dashboard_latest_events": newest.select(
+            "event_id", "user_id", "movie_id", "watch_started", "watch_minutes", "device"
+        )
         .join(users.select("user_id", "name", "plan"), "user_id")
         .join(movies.select("movie_id", "title"), "movie_id", "left"),
     }
@@ -151,7 +153,9 @@ def quarterly_arpu(spark: SparkSession, data_dir: str) -> DataFrame:
 def tenure_cohorts(spark: SparkSession, data_dir: str, *, as_of: date | str = REPORTING_DATE) -> DataFrame:
     """Compare the revenue and engagement of active users by tenure band and signup year."""
     users, events = load_many(spark, data_dir, "users", "watch_events")
-    viewing = summarise(events, "user_id", sessions=F.count("*"), timed=F.count("watch_minutes"), minutes=F.sum("watch_minutes"))
+    viewing = summarise(
+        events, "user_id", sessions=F.count("*"), timed=F.count("watch_minutes"), minutes=F.sum("watch_minutes")
+    )
     tenure = days_until("signup_date", as_of)
     return summarise(
         users.where(is_active() & present("signup_date")).join(viewing, "user_id", "left"),

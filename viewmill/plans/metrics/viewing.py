@@ -103,7 +103,9 @@ def approximate_monthly_reach(spark: SparkSession, data_dir: str, *, sketch_bits
 def daily_minutes_trend(spark: SparkSession, data_dir: str, *, span_days: int = 7) -> DataFrame:
     """Follow each country's daily watch time with changes, running totals, smoothed and detrended series."""
     events = load(spark, data_dir, "watch_events").where(present("country", "watch_started", "watch_minutes"))
-    days = summarise(events, "country", day_of("watch_started").alias("event_date"), total_minutes=F.sum("watch_minutes"))
+    days = summarise(
+        events, "country", day_of("watch_started").alias("event_date"), total_minutes=F.sum("watch_minutes")
+    )
     series = Window.partitionBy("country").orderBy("event_date")
     return project(
         days,

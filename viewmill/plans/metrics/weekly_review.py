@@ -63,7 +63,10 @@ def headline_metrics(
         ("Risk", "Inactive Paying Users", "idle_payers"),
     ]
     return figures.select(
-        as_rows(record(metric_group=group, metric=metric, value=F.col(source).cast("string")) for group, metric, source in layout)
+        as_rows(
+            record(metric_group=group, metric=metric, value=F.col(source).cast("string"))
+            for group, metric, source in layout
+        )
     )
 
 

@@ -40,7 +40,9 @@ def rates_to_sgd(quotes: DataFrame | None) -> Mapping[str, float]:
 def convert_charges(charges: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
     """Add `status` and `converted_sgd` to rows with a `currency` and an `amount_local`."""
     rate = map_values("currency", rates_to_sgd(quotes))
-    status = first_label({"unsupported_currency": rate.isNull(), "missing_amount": F.col("amount_local").isNull()}, "ok")
+    status = first_label(
+        {"unsupported_currency": rate.isNull(), "missing_amount": F.col("amount_local").isNull()}, "ok"
+    )
     return project(charges, "*", status=status, converted_sgd=F.col("amount_local") * rate)
 
 
@@ -48,8 +50,12 @@ def billing_currency_conversion(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, quotes_path: str | None = None
 ) -> DataFrame:
     """Convert every subscription charge to Singapore dollars and store those that cannot be converted."""
-    converted = convert_charges(load(spark, data_dir, "subscriptions"), spark.read.parquet(quotes_path) if quotes_path else None)
-    Warehouse(spark, warehouse).publish("unconverted_charges", converted.where(F.col("status") != "ok").drop("converted_sgd"))
+    converted = convert_charges(
+        load(spark, data_dir, "subscriptions"), spark.read.parquet(quotes_path) if quotes_path else None
+    )
+    Warehouse(spark, warehouse).publish(
+        "unconverted_charges", converted.where(F.col("status") != "ok").drop("converted_sgd")
+    )
     return converted.select("subscription_id", "currency", "status", "converted_sgd")
 
 
@@ -59,7 +65,13 @@ def plan_at_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
     views = events.select("event_id", "user_id", "watch_started")
     periods = subscriptions.select("subscription_id", "user_id", "plan", "start_date", "end_date")
     matched = join_valid_at(
-        views, periods, "user_id", "watch_started", valid_from="start_date", valid_to="end_date", tie_break="subscription_id"
+        views,
+        periods,
+        "user_id",
+        "watch_started",
+        valid_from="start_date",
+        valid_to="end_date",
+        tie_break="subscription_id",
     )
     return project(
         matched.join(project(users, "user_id", current_plan="plan"), "user_id", "left"),

@@ -33,7 +33,10 @@ USER_TESTS = (
 FACT_TESTS = (
     Expectation("event_id_not_null", "not_null", "event_id"),
     Expectation("event_id_unique", "unique", "event_id"),
-    *[Expectation(f"{dimension}_found", "not_null", f"{dimension}_key") for dimension in ("user", "movie", "date", "device")],
+    *[
+        Expectation(f"{dimension}_found", "not_null", f"{dimension}_key")
+        for dimension in ("user", "movie", "date", "device")
+    ],
 )
 
 
@@ -61,7 +64,9 @@ def user_dimension(staged_users: DataFrame, as_of: date | str = REPORTING_DATE)
 
 def movie_dimension(staged_movies: DataFrame) -> DataFrame:
     """Staged titles with their key and a long-film flag."""
-    return project(staged_movies, "*", movie_key=surrogate_key("movie_id"), is_long_film=F.col("runtime_min") >= LONG_FILM_MINUTES)
+    return project(
+        staged_movies, "*", movie_key=surrogate_key("movie_id"), is_long_film=F.col("runtime_min") >= LONG_FILM_MINUTES
+    )
 
 
 def date_dimension(spark: SparkSession, calendar: tuple[date, date] = CALENDAR) -> DataFrame:
@@ -128,7 +133,9 @@ def star_schema_build(
         "dim_date": date_dimension(spark),
         "dim_device": small_frame(spark, DEVICE_KEYS.items(), "device string, device_key int").coalesce(1),
     }
-    dim_user, dim_movie, *_ = concurrently(spark, [partial(store.publish, name, rows) for name, rows in dimensions.items()])
+    dim_user, dim_movie, *_ = concurrently(
+        spark, [partial(store.publish, name, rows) for name, rows in dimensions.items()]
+    )
     fact = store.publish("fact_watch_events", viewing_fact(stage_events(events), dim_user, dim_movie))
     store.report("fact_watch_events_tests", failing_counts(fact, FACT_TESTS))
     return fact

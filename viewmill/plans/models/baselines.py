@@ -41,11 +41,16 @@ def churn_logistic_baseline(spark: SparkSession, data_dir: str, warehouse: str |
 
     margin = F.col("margin")
     fit = totals(
-        project(samples, margin=(weighted_sum(list(features.values()), slopes) + model.intercept) * (2 * F.col("churned") - 1)),
+        project(
+            samples,
+            margin=(weighted_sum(list(features.values()), slopes) + model.intercept) * (2 * F.col("churned") - 1),
+        ),
         loss=F.sum(F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))),
         accuracy=F.avg((sigmoid(margin) > 0.5).cast("int")),
     )
-    Warehouse(spark, warehouse).report("churn_logistic_baseline", {"accuracy": fit["accuracy"], "majority_accuracy": max(churn_rate, 1 - churn_rate)})
+    Warehouse(spark, warehouse).report(
+        "churn_logistic_baseline", {"accuracy": fit["accuracy"], "majority_accuracy": max(churn_rate, 1 - churn_rate)}
+    )
     objective = fit["loss"] + float(slopes @ slopes) / 2
     terms = {"intercept": model.intercept, **dict(zip(features, slopes.tolist()))}
     return small_frame(spark, [(term, value, objective) for term, value in terms.items()], COEFFICIENTS)
@@ -55,7 +60,9 @@ def churn_nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5)
     """Predict each user's churn by a vote of the other users who behave most alike, found exactly."""
     samples = load(spark, data_dir, "churn_samples")
     point = F.array(*standardised(samples, behaviour_features()).values())
-    neighbours = VectorIndex.build(samples, "user_id", point, "euclidean", k + 1).nearest_others(samples, "user_id", point, k)
+    neighbours = VectorIndex.build(
+        samples, "user_id", point, "euclidean", k + 1
+    ).nearest_others(samples, "user_id", point, k)
     votes = summarise(
         neighbours.join(project(samples, neighbour="user_id", vote="churned"), "neighbour"),
         "user_id",
@@ -74,12 +81,25 @@ def churn_nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5)
 
 
 def watch_time_forest_regression(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Predict average watch time by a ridge line and by a random forest. A lead of the forest on held-out rows means curved effects."""
+    """Predict average watch time by a ridge line and by a random forest.
+
+    A lead of the forest on held-out rows means curved effects.
+    """
     samples, target = load(spark, data_dir, "churn_samples"), "watch_minutes_avg"
-    inputs = {name: value for name, value in behaviour_features().items() if name != target} | indicators(samples, "plan")
+    inputs = (
+        {name: value for name, value in behaviour_features().items() if name != target} | indicators(samples, "plan")
+    )
     dealt = stratified_split(samples, "user_id", None, test=0.25, seed=seed)
-    rows = fixed_layout(project(dealt, "user_id", "split", label=target, features=feature_vector(inputs.values())), "user_id")
+    rows = fixed_layout(
+        project(dealt, "user_id", "split", label=target, features=feature_vector(inputs.values())), "user_id"
+    )
     train, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
-    estimators = {"ridge": LinearRegression(regParam=0.01), "forest": RandomForestRegressor(numTrees=40, maxDepth=6, featureSubsetStrategy="all", seed=seed)}
-    predictions = stack(project(estimator.fit(train).transform(test), "label", "prediction", model=F.lit(name)) for name, estimator in estimators.items())
+    estimators = {
+        "ridge": LinearRegression(regParam=0.01),
+        "forest": RandomForestRegressor(numTrees=40, maxDepth=6, featureSubsetStrategy="all", seed=seed),
+    }
+    predictions = stack(
+        project(estimator.fit(train).transform(test), "label", "prediction", model=F.lit(name))
+        for name, estimator in estimators.items()
+    )
     return summarise(predictions, "model", test_rows=F.count("*"), **regression_errors("label", "prediction"))

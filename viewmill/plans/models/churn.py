@@ -36,7 +36,12 @@ from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
 
 # The largest value that the model accepts for each input; none may be negative.
-INPUT_LIMITS = {"tenure_months": 120, "watch_minutes_avg": 1000, "days_since_last_watch": 365, "support_tickets_count": 50}
+INPUT_LIMITS = {
+    "tenure_months": 120,
+    "watch_minutes_avg": 1000,
+    "days_since_last_watch": 365,
+    "support_tickets_count": 50,
+}
 SPEND_LIMIT = 200
 
 # Missing a leaver costs more than courting a stayer, so the cut lies well below a half.
@@ -83,14 +88,27 @@ class ChurnModel:
         """Learn the spend repairs and a class-balanced forest from valid training rows."""
         spend = SpendRules.fit(train)
         features = churn_features(spend)
-        rows = fixed_layout(project(train, "user_id", label="churned", features=feature_vector(features.values())), "user_id")
+        rows = fixed_layout(
+            project(train, "user_id", label="churned", features=feature_vector(features.values())), "user_id"
+        )
         estimator = Forest(numTrees=trees, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed)
-        return cls(fit_classifier(estimator, with_balanced_weight(rows)), spend, list(features), DECISION_THRESHOLD, uuid.uuid4().hex[:12])
+        return cls(
+            fit_classifier(estimator, with_balanced_weight(rows)),
+            spend,
+            list(features),
+            DECISION_THRESHOLD,
+            uuid.uuid4().hex[:12],
+        )
 
     def save(self, store: Warehouse) -> None:
         """Store this version. Its card is written last, so `load` never finds a half-saved model."""
         self.forest.save(f"{store.root}/models/churn/{self.version}")
-        card = {"spend": asdict(self.spend), "feature_order": self.feature_order, "threshold": self.threshold, "version": self.version}
+        card = {
+            "spend": asdict(self.spend),
+            "feature_order": self.feature_order,
+            "threshold": self.threshold,
+            "version": self.version,
+        }
         store.report("churn_model", card)
 
     @classmethod
@@ -117,9 +135,15 @@ def train_churn_model(samples: DataFrame, store: Warehouse, seed: int = SEED) ->
     valid = samples.where(rejection_reason().isNull())
     split = materialize(stratified_split(valid, "user_id", "churned", test=0.25, seed=seed))
     model = ChurnModel.fit(split.where(F.col("split") == "train"), seed=seed)
-    scored = materialize(model.score(split, "trained_probability").select("user_id", "split", "churned", "trained_probability"))
+    scored = materialize(
+        model.score(split, "trained_probability").select("user_id", "split", "churned", "trained_probability")
+    )
 
-    test, churned, probability = scored.where(F.col("split") == "test"), F.col("churned") == 1, F.col("trained_probability")
+    test, churned, probability = (
+        scored.where(F.col("split") == "test"),
+        F.col("churned") == 1,
+        F.col("trained_probability"),
+    )
     report = totals(test, **confusion(churned, probability >= model.threshold), log_loss=log_loss(churned, probability))
     report["auc"] = roc_auc(test, [], churned, "trained_probability").collect()[0].auc
     report["feature_importances"] = dict(zip(model.feature_order, model.forest.featureImportances.toArray().tolist()))
@@ -134,14 +158,24 @@ def score_users(samples: DataFrame, store: Warehouse) -> DataFrame:
     checked = samples.withColumn("reason", rejection_reason())
     store.publish("churn_rejects", checked.where(F.col("reason").isNotNull()))
     scored = model.score(checked.where(F.col("reason").isNull()))
-    scores = store.publish("churn_scores", project(scored, "user_id", "churn_probability", will_churn=F.col("churn_probability") >= model.threshold))
-    summary = totals(scores, scored=F.count("*"), flagged_rate=F.avg(F.col("will_churn").cast("int")), mean_probability=F.avg("churn_probability"))
+    scores = store.publish(
+        "churn_scores",
+        project(scored, "user_id", "churn_probability", will_churn=F.col("churn_probability") >= model.threshold),
+    )
+    summary = totals(
+        scores,
+        scored=F.count("*"),
+        flagged_rate=F.avg(F.col("will_churn").cast("int")),
+        mean_probability=F.avg("churn_probability"),
+    )
     store.report("churn_scoring", {"version": model.version, **summary})
     return scores
 
 
-def churn_train_and_score(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED) -> DataFrame:
-    """Train and save the churn model, then score every valid user with the reloaded model, which must agree with the trained one."""
+def churn_train_and_score(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
+) -> DataFrame:
+    """Train and save the churn model, then score every valid user with the reloaded one, which must agree."""
     samples, store = load(spark, data_dir, "churn_samples"), Warehouse(spark, warehouse)
     scored = train_churn_model(samples, store, seed).join(score_users(samples, store), "user_id")
     if disagreements := scored.where(F.abs(F.col("trained_probability") - F.col("churn_probability")) > 1e-9).count():
@@ -160,16 +194,24 @@ def viewing_summaries(events: DataFrame, movies: DataFrame, as_of: date | dateti
         avg_minutes=F.avg("watch_minutes"),
         days_since_last_watch=F.floor(elapsed(F.max("watch_started"), moment(as_of), timedelta(days=1))).cast("int"),
     )
-    genres = project(events.join(movies, "movie_id", "left"), "user_id", top_genre=or_else(F.nullif("genre", F.lit("")), "other"))
+    genres = project(
+        events.join(movies, "movie_id", "left"), "user_id", top_genre=or_else(F.nullif("genre", F.lit("")), "other")
+    )
     return activity.join(most_frequent(genres, ["user_id"], "top_genre"), "user_id")
 
 
 def churn_retention_queue(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, as_of: date | datetime | str = REPORTING_DATE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    as_of: date | datetime | str = REPORTING_DATE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Give each user a churn score and a summary of their viewing, and queue those at high risk for the retention team.
 
-    Each score comes from a forest that has not seen the user. Folds go by id alone, so not even they depend on the label.
+    Each score comes from a forest that has not seen the user. Folds go by id alone, so not even they depend on the
+    label.
     """
     samples, events, movies = load_many(spark, data_dir, "churn_samples", "watch_events", "movies")
     rows = project(

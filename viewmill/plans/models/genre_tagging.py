@@ -23,7 +23,8 @@ from viewmill.sources.raw import load
 from viewmill.sources.storage import materialize, stage
 from viewmill.sources.warehouse import Warehouse
 
-# The model is sent to every task, so its width is bounded. Beyond this many terms, several share a weight; none is dropped.
+# The model is sent to every task, so its width is bounded. Beyond this many terms, several share a weight; none is
+# dropped.
 MAX_FEATURES = 2**20
 
 # The weight of half the squared coefficients against the summed log loss.
@@ -46,8 +47,17 @@ def _tagged(titles: DataFrame) -> DataFrame:
     if len(genres) < 2:
         only = F.lit(genres[0] if genres else None).cast("string")
         return project(titles, *_LABELS, "split", predicted_genre=only, confidence=F.when(only.isNotNull(), 1.0))
-    labelled = with_balanced_weight(train.withColumn("label", map_values("genre", {genre: index for index, genre in enumerate(genres)})))
-    estimator = LogisticRegression(family="multinomial", regParam=PENALTY / train.count(), standardization=False, weightCol="weight", maxIter=50, tol=1e-4)
+    labelled = with_balanced_weight(
+        train.withColumn("label", map_values("genre", {genre: index for index, genre in enumerate(genres)}))
+    )
+    estimator = LogisticRegression(
+        family="multinomial",
+        regParam=PENALTY / train.count(),
+        standardization=False,
+        weightCol="weight",
+        maxIter=50,
+        tol=1e-4,
+    )
     return materialize(
         project(
             fit_classifier(estimator, labelled).transform(titles),
@@ -61,10 +71,15 @@ def _tagged(titles: DataFrame) -> DataFrame:
 
 def _quality(tagged: DataFrame, audience: Column) -> dict:
     """Accuracy, macro F1 and per-genre precision and recall on the labelled rows outside training, per audience."""
-    judged = tagged.where((F.col("split") != "train") & present("genre", "predicted_genre")).withColumn("audience", audience)
+    judged = tagged.where(
+        (F.col("split") != "train") & present("genre", "predicted_genre")
+    ).withColumn("audience", audience)
     by_genre = materialize(class_scores(judged, ["audience"], "genre", "predicted_genre"))
     overall = overall_class_scores(by_genre, ["audience"]).collect()
-    report = {row.audience: {"rows": row.rows, "accuracy": row.accuracy, "macro_f1": row.macro_f1, "genres": {}} for row in overall}
+    report = {
+        row.audience: {"rows": row.rows, "accuracy": row.accuracy, "macro_f1": row.macro_f1, "genres": {}}
+        for row in overall
+    }
     for row in by_genre.collect():
         report[row.audience]["genres"][row.label] = {"precision": row.precision, "recall": row.recall}
     return report
@@ -73,15 +88,31 @@ def _quality(tagged: DataFrame, audience: Column) -> dict:
 def _with_text_features(titles: DataFrame) -> DataFrame:
     """Add sublinear TF-IDF `features` over the words and word pairs found in at least two training descriptions."""
     words = titles.withColumn("words", word_terms("description"))
-    content = StopWordsRemover(inputCol="words", outputCol="content", caseSensitive=True, locale="en_US").transform(words)
+    content = StopWordsRemover(
+        inputCol="words", outputCol="content", caseSensitive=True, locale="en_US"
+    ).transform(words)
     phrases = NGram(n=2, inputCol="content", outputCol="pairs").transform(content)
     counts = materialize(term_counts(phrases, "movie_id", F.concat("content", "pairs")))
 
     train = titles.where(F.col("split") == "train")
-    frequent = summarise(counts.join(train, "movie_id", "left_semi"), "term", titles=F.count("*")).where(F.col("titles") >= 2)
+    frequent = summarise(
+        counts.join(train, "movie_id", "left_semi"), "term", titles=F.count("*")
+    ).where(F.col("titles") >= 2)
     numbered = with_position(frequent, [], ["term"], "place")
-    vocabulary = materialize(project(numbered, "term", slot=((F.col("place") - 1) % MAX_FEATURES).cast("int"), idf=smoothed_idf(train.count(), "titles")))
-    weights = summarise(weighted_to_unit_length(counts, "movie_id", vocabulary, 1 + F.log("count")), "movie_id", "slot", weight=F.sum("weight"))
+    vocabulary = materialize(
+        project(
+            numbered,
+            "term",
+            slot=((F.col("place") - 1) % MAX_FEATURES).cast("int"),
+            idf=smoothed_idf(train.count(), "titles"),
+        )
+    )
+    weights = summarise(
+        weighted_to_unit_length(counts, "movie_id", vocabulary, 1 + F.log("count")),
+        "movie_id",
+        "slot",
+        weight=F.sum("weight"),
+    )
     entries = summarise(weights, "movie_id", entries=F.sort_array(F.collect_list(F.struct("slot", "weight"))))
 
     # This is how Parquet stores a sparse MLlib vector, so reading it back yields vectors without any Python.
@@ -92,22 +123,31 @@ def _with_text_features(titles: DataFrame) -> DataFrame:
         values=known_elements("entries.weight"),
     )
     labels = titles.select(*_LABELS, "split")
-    return stage(project(labels.join(entries, "movie_id", "left"), *labels.columns, features=sparse), labels.schema.toNullable().add("features", VectorUDT()))
+    return stage(
+        project(labels.join(entries, "movie_id", "left"), *labels.columns, features=sparse),
+        labels.schema.toNullable().add("features", VectorUDT()),
+    )
 
 
-def genre_text_tagger(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED) -> DataFrame:
+def genre_text_tagger(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Tag every described title with a genre learned from English words, and report how far other languages lag."""
     described = load(spark, data_dir, "movies").where(F.col("description") != "").select(*_LABELS, "description")
     tagged = _tagged(_with_text_features(_with_split(described, seed)))
     report = _quality(tagged, F.col("split"))
     if len(report) == 2:
-        report["gap"] = {measure: report["test"][measure] - report["other"][measure] for measure in ("accuracy", "macro_f1")}
+        report["gap"] = {
+            measure: report["test"][measure] - report["other"][measure] for measure in ("accuracy", "macro_f1")
+        }
     Warehouse(spark, warehouse).report("genre_text_tagger", report)
     return tagged
 
 
-def genre_embedding_tagger(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED) -> DataFrame:
-    """Tag titles of every language with a genre learned from English titles' embeddings, and report quality by language."""
+def genre_embedding_tagger(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
+) -> DataFrame:
+    """Tag titles of every language with a genre learned from the embeddings of English titles."""
     embedded = load(spark, data_dir, "movies").where(has_direction("embedding", EMBEDDING_DIMENSIONS))
     tagged = _tagged(_with_split(project(embedded, *_LABELS, features=array_to_vector(unit_length("embedding"))), seed))
     Warehouse(spark, warehouse).report("genre_embedding_tagger", _quality(tagged, or_unknown("original_lang")))

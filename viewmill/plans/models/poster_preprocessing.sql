@@ -8,9 +8,12 @@ WITH posters AS (
     FROM (SELECT *, unnest(range(1024)) AS i FROM posters)
 ), levels AS (
     SELECT movie_id, i, unnest([false, true]) AS mirrored,
-           (1 - y % 1) * ((1 - x % 1) * pixels[(floor(y) * width + floor(x))::INT + 1] + x % 1 * pixels[(floor(y) * width + ceil(x))::INT + 1])
-           + y % 1 * ((1 - x % 1) * pixels[(ceil(y) * width + floor(x))::INT + 1] + x % 1 * pixels[(ceil(y) * width + ceil(x))::INT + 1]) AS level
+           (1 - y % 1) * ((1 - x % 1) * pixels[(floor(y) * width + floor(x))::INT + 1] + x % 1
+                   * pixels[(floor(y) * width + ceil(x))::INT + 1])
+           + y % 1 * ((1 - x % 1) * pixels[(ceil(y) * width + floor(x))::INT + 1] + x % 1
+                   * pixels[(ceil(y) * width + ceil(x))::INT + 1]) AS level
     FROM places
 )
-SELECT movie_id, mirrored, list(round(level / 127.5 - 1, 9) ORDER BY i // 32, CASE WHEN mirrored THEN -i ELSE i END) AS pixels
+SELECT movie_id, mirrored, list(round(level / 127.5 - 1, 9) ORDER BY i // 32, CASE WHEN mirrored THEN -i ELSE i END)
+       AS pixels
 FROM levels GROUP BY ALL

@@ -16,12 +16,21 @@ SIDE = 32
 
 def poster_preprocessing(spark: SparkSession, data_dir: str, *, side: int = SIDE) -> DataFrame:
     """Resize and normalise every intact poster, plain and mirrored, so that all have the shape that a model takes."""
-    posters = load(spark, data_dir, "movies").where(is_whole_image("poster")).withColumn("mirrored", each_of([False, True]))
+    posters = (
+        load(spark, data_dir, "movies").where(is_whole_image("poster")).withColumn("mirrored", each_of([False, True]))
+    )
     return project(posters, "movie_id", "mirrored", pixels=model_input("poster", side, mirrored=F.col("mirrored")))
 
 
 def poster_augmentation(
-    spark: SparkSession, data_dir: str, *, variants: int = 4, max_degrees: float = 15.0, max_shift: float = 0.12, side: int = SIDE, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    variants: int = 4,
+    max_degrees: float = 15.0,
+    max_shift: float = 0.12,
+    side: int = SIDE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Make training variants of each poster: mirrored half the time, slightly rotated and shifted.
 
@@ -31,6 +40,13 @@ def poster_augmentation(
     def draw(purpose: str) -> Column:
         return 2 * seeded_uniform(seed, "movie_id", "variant", F.lit(purpose)) - 1
 
-    posters = load(spark, data_dir, "movies").where(is_whole_image("poster")).withColumn("variant", each_of(range(variants)))
-    moves = {"mirrored": draw("mirror") < 0, "degrees": draw("turn") * max_degrees, "shift_x": draw("across") * max_shift, "shift_y": draw("down") * max_shift}
+    posters = (
+        load(spark, data_dir, "movies").where(is_whole_image("poster")).withColumn("variant", each_of(range(variants)))
+    )
+    moves = {
+        "mirrored": draw("mirror") < 0,
+        "degrees": draw("turn") * max_degrees,
+        "shift_x": draw("across") * max_shift,
+        "shift_y": draw("down") * max_shift,
+    }
     return project(posters, "movie_id", "variant", **moves, pixels=model_input("poster", side, **moves))

@@ -25,7 +25,17 @@ from viewmill.functions.columns import or_else, seeded_hash, seeded_uniform
 from viewmill.operators.evaluation import confusion, roc_auc
 from viewmill.operators.forests import MAX_ROWS_PER_SHARD, ROWS_PER_SHARD, ForestRecipe, sharded_forest_scores
 from viewmill.operators.frames import project, summarise, totals
-from viewmill.operators.learning import FOLDS, Forest, Learner, cross_predict, feature_vector, fixed_layout, fold_scores, majority_learner, mllib_learner
+from viewmill.operators.learning import (
+    FOLDS,
+    Forest,
+    Learner,
+    cross_predict,
+    feature_vector,
+    fixed_layout,
+    fold_scores,
+    majority_learner,
+    mllib_learner,
+)
 from viewmill.operators.ordering import with_position
 from viewmill.operators.sampling import stratified_split
 from viewmill.plans.features.ranking import BEHAVIOUR, behaviour_features, candidate_features
@@ -45,8 +55,16 @@ THRESHOLDS = (0.5, 0.4, 0.3, 0.2, 0.1)
 
 def _folded(samples: DataFrame, seed: int, test: float = 0.0) -> DataFrame:
     """The training frame of the four behaviours. Test rows, if any, are fold 0."""
-    dealt = stratified_split(samples.select("user_id", "churned", *BEHAVIOUR), "user_id", "churned", test=test, seed=seed)
-    return project(dealt, "user_id", label="churned", fold=or_else("fold", 0), features=feature_vector(behaviour_features().values()))
+    dealt = stratified_split(
+        samples.select("user_id", "churned", *BEHAVIOUR), "user_id", "churned", test=test, seed=seed
+    )
+    return project(
+        dealt,
+        "user_id",
+        label="churned",
+        fold=or_else("fold", 0),
+        features=feature_vector(behaviour_features().values()),
+    )
 
 
 def _on_side(held_out: bool, measure: str) -> Column:
@@ -58,7 +76,10 @@ def _balanced_forest(seed: int) -> Learner:
 
 
 def churn_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
-    """Cross-validate seven model families on the same folds. A training AUC far above the held-out one means overfitting."""
+    """Cross-validate seven model families on the same folds.
+
+    A training AUC far above the held-out one means overfitting.
+    """
 
     def on_scaled(estimator: Estimator) -> Learner:
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
@@ -66,15 +87,21 @@ def churn_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SE
 
     # The two linear models standardise their training rows themselves.
     families = {
-        "boosted": mllib_learner(GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.2, validationIndicatorCol="monitors_boosting", seed=seed)),
-        "neural": on_scaled(MultilayerPerceptronClassifier(layers=[len(BEHAVIOUR), 16, 8, 2], maxIter=30, blockSize=1024, seed=seed)),
+        "boosted": mllib_learner(
+            GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.2, validationIndicatorCol="monitors_boosting", seed=seed)
+        ),
+        "neural": on_scaled(
+            MultilayerPerceptronClassifier(layers=[len(BEHAVIOUR), 16, 8, 2], maxIter=30, blockSize=1024, seed=seed)
+        ),
         "linear_svm": mllib_learner(LinearSVC(regParam=0.01, maxIter=20, tol=1e-4, weightCol="weight")),
         "logistic": mllib_learner(LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4, weightCol="weight")),
         "forest": _balanced_forest(seed),
         "tree": mllib_learner(DecisionTreeClassifier(maxDepth=3, weightCol="weight", seed=seed)),
         "majority": majority_learner,
     }
-    rows = _folded(load(spark, data_dir, "churn_samples"), seed).withColumn("monitors_boosting", seeded_uniform(seed + 1, "user_id") < 0.2)
+    rows = _folded(load(spark, data_dir, "churn_samples"), seed).withColumn(
+        "monitors_boosting", seeded_uniform(seed + 1, "user_id") < 0.2
+    )
     return summarise(
         fold_scores(cross_predict(fixed_layout(rows, "user_id"), families, score_training=True)),
         F.col("learner").alias("model"),
@@ -86,8 +113,13 @@ def churn_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SE
     )
 
 
-def churn_learning_curve(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (30, 44, 58, 72, 86, 100), seed: int = SEED) -> DataFrame:
-    """Train on ever larger, nested shares of each fold. If held-out AUC still climbs at the end, more rows would help."""
+def churn_learning_curve(
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (30, 44, 58, 72, 86, 100), seed: int = SEED
+) -> DataFrame:
+    """Train on ever larger, nested shares of each fold.
+
+    If held-out AUC still climbs at the end, more rows would help.
+    """
     rows = _folded(load(spark, data_dir, "churn_samples"), seed)
     queued = with_position(rows, ["fold", "label"], [seeded_hash(seed + 1, "user_id"), "user_id"], "place", "places")
     rows = project(queued, *rows.columns, joins_at_pct=100 * (F.col("place") - 0.5) / F.col("places"))
@@ -96,7 +128,9 @@ def churn_learning_curve(spark: SparkSession, data_dir: str, *, percents: Sequen
     def on_share(percent: int) -> Learner:
         return lambda train, scored: forest(train.where(F.col("joins_at_pct") <= percent), scored)
 
-    predictions = cross_predict(fixed_layout(rows, "user_id"), {percent: on_share(percent) for percent in percents}, score_training=True)
+    predictions = cross_predict(
+        fixed_layout(rows, "user_id"), {percent: on_share(percent) for percent in percents}, score_training=True
+    )
     took_part = (F.col("fold") == F.col("held_fold")) | (F.col("joins_at_pct") <= F.col("learner"))
     trained, validated = F.avg(_on_side(False, "auc")), F.avg(_on_side(True, "auc"))
     return summarise(
@@ -124,34 +158,72 @@ class ForestSetting(NamedTuple):
 
 
 def held_out_forest_scores(
-    rows: DataFrame, settings: Sequence[ForestSetting], folds: int, *, trees: int = TREES, seed: int = SEED, rows_per_shard: int = ROWS_PER_SHARD, max_rows_per_shard: int = MAX_ROWS_PER_SHARD
+    rows: DataFrame,
+    settings: Sequence[ForestSetting],
+    folds: int,
+    *,
+    trees: int = TREES,
+    seed: int = SEED,
+    rows_per_shard: int = ROWS_PER_SHARD,
+    max_rows_per_shard: int = MAX_ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Each row of the folds 1 to `folds` with its out-of-fold `score` under each setting; `learner` is the setting's index.
+    """The out-of-fold `score` of each row in folds 1 to `folds` under each setting, whose index is `learner`.
 
-    The forests are grown side by side on shards for as long as a shard fits a task, and one by one in MLlib beyond that.
+    The forests are grown side by side on shards for as long as a shard fits a task, and one by one in MLlib beyond
+    that.
     """
     if rows.count() > trees * max_rows_per_shard:
         learners = {
             index: mllib_learner(
-                Forest(numTrees=trees, maxDepth=depth, minInstancesPerNode=leaf, weightCol="weight", cacheNodeIds=True, seed=seed),
+                Forest(
+                    numTrees=trees,
+                    maxDepth=depth,
+                    minInstancesPerNode=leaf,
+                    weightCol="weight",
+                    cacheNodeIds=True,
+                    seed=seed,
+                ),
                 CLASS_WEIGHTS[weight] and {0: 1.0, 1: CLASS_WEIGHTS[weight]},
             )
             for index, (weight, depth, leaf) in enumerate(settings)
         }
         return cross_predict(rows, learners, folds=folds).select("learner", "fold", "label", "score")
 
-    recipes, depths = list(dict.fromkeys(setting.recipe for setting in settings)), sorted({setting.max_depth for setting in settings})
+    recipes, depths = (
+        list(dict.fromkeys(setting.recipe for setting in settings)),
+        sorted({setting.max_depth for setting in settings}),
+    )
     points = rows.withColumn("point", vector_to_array(F.col("features")))
-    scores = materialize(sharded_forest_scores(points, "user_id", dict(enumerate(recipes)), depths, range(1, folds + 1), trees=trees, seed=seed, rows_per_shard=rows_per_shard))
-    places = [(index, recipes.index(setting.recipe), depths.index(setting.max_depth)) for index, setting in enumerate(settings)]
+    scores = materialize(
+        sharded_forest_scores(
+            points,
+            "user_id",
+            dict(enumerate(recipes)),
+            depths,
+            range(1, folds + 1),
+            trees=trees,
+            seed=seed,
+            rows_per_shard=rows_per_shard,
+        )
+    )
+    places = [
+        (index, recipes.index(setting.recipe), depths.index(setting.max_depth))
+        for index, setting in enumerate(settings)
+    ]
     tried = F.broadcast(small_frame(rows.sparkSession, places, "learner int, recipe bigint, depth_slot int"))
     return project(scores.join(tried, "recipe"), "learner", "fold", "label", score=F.get("scores", "depth_slot"))
 
 
 def churn_forest_tuning(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, search: str = "grid", trials: int = 30, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    search: str = "grid",
+    trials: int = 30,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Choose forest settings by cross-validated F1 and then a threshold; an untouched quarter of the rows grades the winner.
+    """Choose forest settings and a threshold by cross-validated F1, and grade the winner on untouched rows.
 
     `search` is "grid", or "random" for `trials` settings drawn from it. The trials are stored.
     """
@@ -168,7 +240,9 @@ def churn_forest_tuning(
 
     scores = held_out_forest_scores(rows.where(~is_test), settings, FOLDS, seed=seed)
     by_fold = summarise(scores, "learner", "fold", f1=f1_at(0.5))
-    cv_f1 = dict.fromkeys(range(len(settings)), 0.0) | dict(summarise(by_fold, "learner", f1=F.round(F.avg("f1"), 12)).collect())
+    cv_f1 = dict.fromkeys(range(len(settings)), 0.0) | dict(
+        summarise(by_fold, "learner", f1=F.round(F.avg("f1"), 12)).collect()
+    )
     winner = max(cv_f1, key=cv_f1.get)
     sweep = totals(scores.where(F.col("learner") == winner), f1=F.array(*map(f1_at, THRESHOLDS)))["f1"]
 
@@ -176,8 +250,12 @@ def churn_forest_tuning(
     outcome = (THRESHOLDS[sweep.index(max(sweep))], roc_auc(refitted, [], churned, "score").collect()[0].auc)
     history = small_frame(
         spark,
-        [(*setting, cv_f1[index], index == winner, *(outcome if index == winner else (None, None))) for index, setting in enumerate(settings)],
-        "class_weight string, max_depth int, min_leaf int, cv_f1 double, is_best boolean, threshold double, test_auc double",
+        [
+            (*setting, cv_f1[index], index == winner, *(outcome if index == winner else (None, None)))
+            for index, setting in enumerate(settings)
+        ],
+        "class_weight string, max_depth int, min_leaf int, "
+        "cv_f1 double, is_best boolean, threshold double, test_auc double",
     )
     return Warehouse(spark, warehouse).publish("forest_trials", history.coalesce(1))
 
@@ -200,6 +278,7 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, *, keep: i
         importance = dict.fromkeys(features, 1 / len(features))
     return small_frame(
         spark,
-        [(name, True, None, share) for name, share in importance.items()] + [(name, False, step, None) for step, name in enumerate(dropped, start=1)],
+        [(name, True, None, share) for name, share in importance.items()]
+        + [(name, False, step, None) for step, name in enumerate(dropped, start=1)],
         "feature string, selected boolean, dropped_in_round int, importance double",
     )

@@ -39,7 +39,15 @@ def viewing_habits(events: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def viewer_segments(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, segments: int = 3, restarts: int = 10, seed: int = SEED) -> DataFrame:
+def viewer_segments(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    segments: int = 3,
+    restarts: int = 10,
+    seed: int = SEED,
+) -> DataFrame:
     """Group viewers into k-means segments, numbered from the lightest, and report their profiles and the elbow curve.
 
     Viewers with equal habits are clustered as one weighted point. The best of several starts is kept.
@@ -49,7 +57,9 @@ def viewer_segments(spark: SparkSession, data_dir: str, warehouse: str | None =
     # Rounding hides the last bits of the mean, which vary with the order of summation.
     vector = feature_vector(F.round(value, 8) for value in scaled)
     points = fixed_layout(viewers.groupBy(*HABITS).count(), *HABITS).withColumn("features", vector)
-    overall = totals(points, distinct=F.count("*"), cost=or_else(F.sum(F.col("count") * add_up(value**2 for value in scaled)), 0.0))
+    overall = totals(
+        points, distinct=F.count("*"), cost=or_else(F.sum(F.col("count") * add_up(value**2 for value in scaled)), 0.0)
+    )
 
     def fit(clusters: int, start: int) -> tuple[int, float, KMeansModel]:
         effort = {"maxIter": 100, "tol": 1e-3} if clusters == segments else {"maxIter": 20, "tol": 1e-2}
@@ -57,28 +67,47 @@ def viewer_segments(spark: SparkSession, data_dir: str, warehouse: str | None =
         return clusters, model.summary.trainingCost, model
 
     sizes = sorted({segments, *range(2, ELBOW_CLUSTERS + 1)}) if overall["distinct"] > 1 else []
-    fits = concurrently(spark, [partial(fit, size, start) for size in sizes for start in range(restarts if size == segments else 1)])
+    fits = concurrently(
+        spark, [partial(fit, size, start) for size in sizes for start in range(restarts if size == segments else 1)]
+    )
     best = {size: (cost, model) for size, cost, model in sorted(fits, key=lambda run: -round(run[1], 6))}
     prepared = viewers.withColumn("features", vector)
     assigned = best[segments][1].transform(prepared) if best else prepared.withColumn("prediction", F.lit(0))
 
-    profiles = summarise(assigned, "prediction", viewers=F.count("*"), **{name: F.avg(name) for name in HABITS}).collect()
+    profiles = summarise(
+        assigned, "prediction", viewers=F.count("*"), **{name: F.avg(name) for name in HABITS}
+    ).collect()
     profiles.sort(key=lambda profile: [profile[name] for name in HABITS])
     numbers = {profile.prediction: number for number, profile in enumerate(profiles, start=1)}
     Warehouse(spark, warehouse).report(
         "viewer_segments",
         {
-            "segments": {numbers[profile.prediction]: {name: profile[name] for name in ("viewers", *HABITS)} for profile in profiles},
+            "segments": {
+                numbers[profile.prediction]: {name: profile[name] for name in ("viewers", *HABITS)}
+                for profile in profiles
+            },
             "within_cluster_squares": {1: overall["cost"], **{size: best[size][0] for size in sizes}},
         },
     )
     return project(assigned, *viewers.columns, segment=map_values("prediction", numbers).cast("int"))
 
 
-def segment_plan_agreement(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED) -> DataFrame:
-    """Show the mix of plans in each viewer segment. An adjusted Rand index near 0 says that segments do not just restate plans."""
+def segment_plan_agreement(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
+) -> DataFrame:
+    """Show the mix of plans in each viewer segment.
+
+    An adjusted Rand index near 0 says that segments do not just restate plans.
+    """
     plans = load(spark, data_dir, "users").select("user_id", or_unknown("plan"))
-    cells = materialize(summarise(viewer_segments(spark, data_dir, warehouse, seed=seed).join(plans, "user_id"), "segment", "plan", viewers=F.count("*")))
+    cells = materialize(
+        summarise(
+            viewer_segments(spark, data_dir, warehouse, seed=seed).join(plans, "user_id"),
+            "segment",
+            "plan",
+            viewers=F.count("*"),
+        )
+    )
     return project(
         cells,
         "*",
@@ -88,7 +117,7 @@ def segment_plan_agreement(spark: SparkSession, data_dir: str, warehouse: str |
 
 
 def viewer_outliers(spark: SparkSession, data_dir: str, *, flagged_pct: int = 3, seed: int = SEED) -> DataFrame:
-    """Score how unlike the others each viewer is with an isolation forest, and flag the oddest, such as bots and shared logins."""
+    """Flag the viewers least like the others, such as bots and shared logins, by an isolation forest."""
     viewers = viewing_habits(*load_many(spark, data_dir, "watch_events", "movies"))
     scored = materialize(viewers.withColumn("anomaly_score", isolation_score(viewers, "user_id", HABITS, seed=seed)))
     ranked = with_position(scored, [], [F.desc("anomaly_score"), "user_id"], "place", "viewers")

@@ -21,7 +21,12 @@ NUMERIC_FEATURES = ("tenure_months", "watch_minutes_avg", "support_tickets")
 
 
 def feature_batch_checkpoint(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, suite_path: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    suite_path: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild the feature batch and test it against a JSON suite of expectations.
 
@@ -32,7 +37,9 @@ def feature_batch_checkpoint(
     verdicts = results.collect()
     failures = {row.expectation: row.unexpected_count for row in verdicts if not row.passed}
     passed = verdicts[0].batch_passed
-    Warehouse(spark, warehouse).report("feature_checkpoint", {"passed": passed, "expectations": len(suite), "failures": failures})
+    Warehouse(spark, warehouse).report(
+        "feature_checkpoint", {"passed": passed, "expectations": len(suite), "failures": failures}
+    )
     if strict and not passed:
         raise CheckFailed(f"The feature batch breaks {', '.join(failures)}")
     return results
@@ -50,12 +57,16 @@ def signup_cohort_shares(spark: SparkSession, data_dir: str, *, tolerance: float
     return share_gaps(users, F.col("is_recent"), columns, tolerance)
 
 
-def feature_drift_report(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
+def feature_drift_report(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Compare the features of the later half of signups with those of the earlier half.
 
     The data has drifted if at least half the features have; with `strict`, that raises `CheckFailed`.
     """
-    features = numeric_drift(_with_signup_half(load_user_features(spark, data_dir)), F.col("is_recent"), NUMERIC_FEATURES)
+    features = numeric_drift(
+        _with_signup_half(load_user_features(spark, data_dir)), F.col("is_recent"), NUMERIC_FEATURES
+    )
     report = materialize(with_overall(features, dataset_drift=F.count_if("drifted") * 2 >= len(NUMERIC_FEATURES)))
 
     found = {row.feature: row.asDict() for row in report.collect()}

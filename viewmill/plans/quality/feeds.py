@@ -40,7 +40,7 @@ def watch_contract_validation(spark: SparkSession, data_dir: str, *, contract_pa
 
 
 def order_schema_conformance(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Test whether the order feed's text fits its declared types, and publish the typed table only if all of it does."""
+    """Test whether the order feed's text fits its declared types, and publish the typed table only if it does."""
     feed = load_as_stored(spark, data_dir, "order_feed")
     report = materialize(conformance(feed, ORDER_TYPES, "seq"))
     if report.first().table_conforms:
@@ -51,7 +51,9 @@ def order_schema_conformance(spark: SparkSession, data_dir: str, warehouse: str
 def watch_observability_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month of viewing events with the month before, to catch silent changes in the feed."""
     events = load(spark, data_dir, "watch_events").withColumn("month_start", month_of("received_at"))
-    return period_drift(events, "month_start", ["watch_minutes"], ["device", "country", "completed_status", "subtitle_lang"])
+    return period_drift(
+        events, "month_start", ["watch_minutes"], ["device", "country", "completed_status", "subtitle_lang"]
+    )
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,9 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     classes = {"both": "both", "events_only": "left_only", "subscriptions_only": "right_only"}
-    return summarise(keys, **{label: figures(label, presence) for label, presence in classes.items()}).select(as_rows(map(F.col, classes)))
+    return summarise(
+        keys, **{label: figures(label, presence) for label, presence in classes.items()}
+    ).select(as_rows(map(F.col, classes)))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, *, as_of: date | datetime | str = REPORTING_DATE) -> DataFrame:
@@ -89,8 +93,10 @@ def source_freshness(spark: SparkSession, data_dir: str, *, as_of: date | dateti
     return project(latest, "*", elapsed_hours=silence, freshness=freshness(silence, F.col("expected_hours")))
 
 
-def complete_case_extract(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, max_missing: float = 0.5) -> DataFrame:
-    """Store the viewing events without any nulls, for tools that take none, and show per country how many rows that costs.
+def complete_case_extract(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, max_missing: float = 0.5
+) -> DataFrame:
+    """Store the events that have no nulls, for tools that take none, and show what that costs each country.
 
     Mostly empty columns go first, or they would take nearly every row with them.
     """
@@ -98,4 +104,6 @@ def complete_case_extract(spark: SparkSession, data_dir: str, warehouse: str | N
     dense = drop_sparse_columns(events, max_missing)
     Warehouse(spark, warehouse).publish("complete_watch_events", dense.dropna())
     kept = F.count_if(present(*dense.columns))
-    return summarise(events, or_unknown("country"), total_rows=F.count("*"), kept_rows=kept, kept_pct=percent(kept, F.count("*")))
+    return summarise(
+        events, or_unknown("country"), total_rows=F.count("*"), kept_rows=kept, kept_pct=percent(kept, F.count("*"))
+    )

@@ -35,7 +35,11 @@ SUBSCRIPTION_CHECKS = (Expectation("amount_present", "not_null", "amount_sgd", t
 
 USER_LOAD_CHECKS = (
     Expectation("has_rows", "row_count", min=1),
-    Expectation("columns_as_declared", "columns", values="user_id name email country language_pref plan signup_date churned".split()),
+    Expectation(
+        "columns_as_declared",
+        "columns",
+        values="user_id name email country language_pref plan signup_date churned".split(),
+    ),
     Expectation("user_id_positive", "between", "user_id", min=1, nulls="fail"),
     Expectation("user_id_unique", "unique", "user_id"),
     Expectation("plan_known", "in_set", "plan", PLANS, nulls="fail", tolerance=MISSING_TOLERANCE),
@@ -81,7 +85,9 @@ def warehouse_readiness_gate(
         (lambda: with_membership(table("watch_events"), table("users"), "user_id", "known_user"), EVENT_OWNER_CHECKS),
         (lambda: table("subscriptions"), SUBSCRIPTION_CHECKS),
     )
-    results = [result for suite in concurrently(spark, [partial(run_isolated, *suite) for suite in suites]) for result in suite]
+    results = [
+        result for suite in concurrently(spark, [partial(run_isolated, *suite) for suite in suites]) for result in suite
+    ]
     failed = [name for name, _, _, passed in results if not passed]
     verdict = "HELD" if failed else "SERVING"
 
@@ -115,9 +121,13 @@ def publish_if_valid(rows: DataFrame, expectations: Sequence[Expectation], store
     return results
 
 
-def validated_user_load(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False) -> DataFrame:
-    """Replace the warehouse's `validated_users` only if the new extract passes its checks; with `strict`, fail otherwise."""
-    results = publish_if_valid(load_as_stored(spark, data_dir, "users"), USER_LOAD_CHECKS, Warehouse(spark, warehouse), "validated_users")
+def validated_user_load(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Replace `validated_users` only if the new extract passes its checks; with `strict`, fail otherwise."""
+    results = publish_if_valid(
+        load_as_stored(spark, data_dir, "users"), USER_LOAD_CHECKS, Warehouse(spark, warehouse), "validated_users"
+    )
     if strict and not results.first().batch_passed:
         raise CheckFailed("The user extract was not loaded")
     return results.drop("total_rows")

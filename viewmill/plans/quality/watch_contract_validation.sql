@@ -5,7 +5,8 @@ WITH nulls AS (
     SELECT field, 'not_null', violations FROM nulls
     UNION ALL SELECT 'event_id', 'unique', count(event_id) - count(DISTINCT event_id) FROM watch_events
     UNION ALL SELECT 'watch_minutes', 'min', count(*) FROM watch_events WHERE watch_minutes < 1
-    UNION ALL SELECT 'device', 'allowed_values', count(*) FROM watch_events WHERE device NOT IN ('Mobile', 'TV', 'Web', 'Tablet')
+    UNION ALL SELECT 'device', 'allowed_values', count(*) FROM watch_events
+    WHERE device NOT IN ('Mobile', 'TV', 'Web', 'Tablet')
     UNION ALL SELECT 'country', 'allowed_values', count(*) FROM watch_events
         WHERE country NOT IN ('SG', 'MY', 'ID', 'PH', 'TH', 'VN', 'IN')
     UNION ALL SELECT 'completed_status', 'allowed_values', count(*) FROM watch_events

@@ -18,17 +18,29 @@ from viewmill.sources.storage import materialize
 
 
 def recommendation_ranking_metrics(
-    spark: SparkSession, data_dir: str, *, cutoff: date | str = date(2025, 4, 1), list_lengths: Sequence[int] = (3, 5, 10)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date | str = date(2025, 4, 1),
+    list_lengths: Sequence[int] = (3, 5, 10),
 ) -> DataFrame:
-    """Measure precision and recall at k of recommending the most popular unseen titles, the baseline that any model must beat.
+    """Measure precision and recall at k of recommending by popularity, the baseline that any model must beat.
 
     No list is built. A title's place in a user's list is its popularity rank less the better titles that they had seen.
     """
     events = load(spark, data_dir, "watch_events").where(present("user_id", "movie_id", "watch_started"))
     is_past, seen = F.col("watch_started") < moment(cutoff), F.col("past_views") > 0
-    pairs = materialize(summarise(events.where(is_past | is_true("completed")), "user_id", "movie_id", past_views=F.count_if(is_past)))
-    viewers = materialize(summarise(pairs, "user_id", titles_seen=F.count_if(seen), relevant=F.count_if(~seen)).where(F.col("titles_seen") > 0))
-    charts = with_position(summarise(pairs.where(seen), "movie_id", views=F.sum("past_views")), [], [F.desc("views"), "movie_id"], "rank")
+    pairs = materialize(
+        summarise(events.where(is_past | is_true("completed")), "user_id", "movie_id", past_views=F.count_if(is_past))
+    )
+    viewers = materialize(
+        summarise(
+            pairs, "user_id", titles_seen=F.count_if(seen), relevant=F.count_if(~seen)
+        ).where(F.col("titles_seen") > 0)
+    )
+    charts = with_position(
+        summarise(pairs.where(seen), "movie_id", views=F.sum("past_views")), [], [F.desc("views"), "movie_id"], "rank"
+    )
 
     ranked = lookup(pairs, charts, "movie_id", "inner").join(viewers, "user_id")
     within_reach = ranked.where(F.col("rank") <= F.col("titles_seen") + max(list_lengths))

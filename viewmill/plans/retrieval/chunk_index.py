@@ -23,13 +23,20 @@ OVERLAP_SENTENCES = 2
 def description_chunks(movies: DataFrame) -> DataFrame:
     """Sentence chunks whose ids name their title, place and content, so that an edit shows as a change of id."""
     packed = sentence_chunks("description", CHUNK_TOKENS * CHARACTERS_PER_TOKEN, OVERLAP_SENTENCES)
-    chunks = movies.select("movie_id", F.posexplode(packed).alias("chunk_index", "chunk_text"), "original_lang", "release_year")
+    chunks = movies.select(
+        "movie_id", F.posexplode(packed).alias("chunk_index", "chunk_text"), "original_lang", "release_year"
+    )
     identity = F.format_string("%d__c%s__%s", "movie_id", zero_padded("chunk_index", 4), short_digest("chunk_text", 8))
     return chunks.select(identity.alias("chunk_id"), "*")
 
 
 def sync_chunk_index(
-    movies: DataFrame, store: Warehouse, *, deleted: DataFrame | None = None, encoder: TokenEncoder = digest_encoder, encoder_name: str | None = None
+    movies: DataFrame,
+    store: Warehouse,
+    *,
+    deleted: DataFrame | None = None,
+    encoder: TokenEncoder = digest_encoder,
+    encoder_name: str | None = None,
 ) -> DataFrame:
     """Make the stored index hold exactly the chunks of `movies`, less the titles in `deleted`, and return it.
 
@@ -40,28 +47,44 @@ def sync_chunk_index(
     if deleted is not None:
         movies = movies.join(deleted, "movie_id", "left_anti")
     made_by = F.lit(encoder_name or getattr(encoder, "__qualname__", type(encoder).__qualname__)).alias("encoder")
-    wanted = description_chunks(movies).withColumn("revision", F.md5(F.to_json(F.struct("original_lang", "release_year", "chunk_text", made_by))))
+    wanted = description_chunks(movies).withColumn(
+        "revision", F.md5(F.to_json(F.struct("original_lang", "release_year", "chunk_text", made_by)))
+    )
 
     identity = ["chunk_id", "revision"]
     compared = materialize(outer_join_with_presence(wanted, index.read(like=wanted).select(*identity), identity))
     presence = F.col("presence")
     stale = compared.where(presence == "right_only").select("chunk_id")
-    encoded = materialize(compared.where(presence == "left_only").withColumn("embedding", embedded("chunk_text", encoder)["embedding"]))
+    encoded = materialize(
+        compared.where(presence == "left_only").withColumn("embedding", embedded("chunk_text", encoder)["embedding"])
+    )
     fresh = encoded.where(F.forall("embedding", is_finite))
 
     outcomes = stack(rows.select("presence") for rows in (fresh, compared.where(presence != "left_only")))
     counts = label_counts(outcomes, "presence", ["left_only", "both", "right_only"])
     if counts["left_only"] or counts["right_only"] or not index.exists():
         added = fresh.drop("presence")
-        index.merge(stale, lambda stored: added if stored is None else added.unionByName(stored.join(stale, "chunk_id", "left_anti")))
-    store.report("catalog_chunks", {"new": counts["left_only"], "kept": counts["both"], "removed": counts["right_only"]})
+        index.merge(
+            stale,
+            lambda stored: added if stored is None else added.unionByName(stored.join(stale, "chunk_id", "left_anti")),
+        )
+    store.report(
+        "catalog_chunks", {"new": counts["left_only"], "kept": counts["both"], "removed": counts["right_only"]}
+    )
     return index.read()
 
 
 def catalog_chunk_index(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, deletions_path: str | None = None, encoder: TokenEncoder = digest_encoder
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    deletions_path: str | None = None,
+    encoder: TokenEncoder = digest_encoder,
 ) -> DataFrame:
-    """Chunk and embed the descriptions that changed, and drop stale chunks and the titles in a Parquet deletion list."""
+    """Chunk and embed changed descriptions, and drop stale chunks and the titles in a Parquet deletion list."""
     deleted = spark.read.parquet(deletions_path) if deletions_path else None
-    index = sync_chunk_index(load(spark, data_dir, "movies"), Warehouse(spark, warehouse), deleted=deleted, encoder=encoder)
+    index = sync_chunk_index(
+        load(spark, data_dir, "movies"), Warehouse(spark, warehouse), deleted=deleted, encoder=encoder
+    )
     return project(index, "chunk_id", "movie_id", "chunk_index", "chunk_text")

@@ -39,11 +39,17 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str, warehouse: str | None
 def word_window_chunks(spark: SparkSession, data_dir: str, *, size: int = 12, overlap: int = 3) -> DataFrame:
     """Cut every document into overlapping windows of words, so that no phrase is lost on a boundary."""
     documents = project(spread(load(spark, data_dir, "documents"), "doc_id"), "doc_id", words=words("text"))
-    windows = documents.select("doc_id", F.posexplode(word_windows("words", size, overlap)).alias("chunk_index", "window"))
-    return project(windows, "doc_id", "chunk_index", chunk_text=F.array_join("window", " "), word_count=F.size("window"))
+    windows = documents.select(
+        "doc_id", F.posexplode(word_windows("words", size, overlap)).alias("chunk_index", "window")
+    )
+    return project(
+        windows, "doc_id", "chunk_index", chunk_text=F.array_join("window", " "), word_count=F.size("window")
+    )
 
 
-def separator_chunks(spark: SparkSession, data_dir: str, *, max_tokens: int = 512, overlap_tokens: int = 64) -> DataFrame:
+def separator_chunks(
+    spark: SparkSession, data_dir: str, *, max_tokens: int = 512, overlap_tokens: int = 64
+) -> DataFrame:
     """Pack long documents into overlapping chunks along their paragraphs, lines, sentences or words."""
     chunks = separated_chunks("text", max_tokens * CHARACTERS_PER_TOKEN, overlap_tokens * CHARACTERS_PER_TOKEN)
     return load(spark, data_dir, "documents").select("doc_id", F.posexplode(chunks).alias("chunk_index", "chunk_text"))
@@ -59,18 +65,24 @@ def _characters(text: Column | str) -> Column:
     return find_all(text, "(?s).")
 
 
-def character_training_windows(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, length: int = 32, seed: int = SEED) -> DataFrame:
+def character_training_windows(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, length: int = 32, seed: int = SEED
+) -> DataFrame:
     """Draw windows of character ids from each description, with the next characters as targets, and store the alphabet.
 
     The alphabet is fetched, since Unicode bounds its size.
     """
     movies = spread(load(spark, data_dir, "movies"), "movie_id")
-    alphabet = sorted(row[0] for row in movies.select(F.explode(F.array_distinct(_characters("description")))).distinct().collect())
+    alphabet = sorted(
+        row[0] for row in movies.select(F.explode(F.array_distinct(_characters("description")))).distinct().collect()
+    )
     vocabulary = small_frame(spark, enumerate(alphabet), "character_id int, character string")
     Warehouse(spark, warehouse).publish("character_vocabulary", vocabulary.coalesce(1))
 
     # `translate` looks characters up by hash, where a map column would be searched from its start for each.
-    relabelled = F.translate("description", "".join(alphabet), "".join(chr(_FIRST_ID_CHARACTER + index) for index in range(len(alphabet))))
+    relabelled = F.translate(
+        "description", "".join(alphabet), "".join(chr(_FIRST_ID_CHARACTER + index) for index in range(len(alphabet)))
+    )
     encoded = project(
         movies.where(F.length("description") > length),
         "movie_id",
@@ -79,7 +91,12 @@ def character_training_windows(spark: SparkSession, data_dir: str, warehouse: st
 
     def window(number: Column) -> Column:
         offset = F.floor(seeded_uniform(seed, "movie_id", number) * (F.size("ids") - length)).cast("int")
-        return record(window_index=number, start_offset=offset, input_ids=F.slice("ids", offset + 1, length), target_ids=F.slice("ids", offset + 2, length))
+        return record(
+            window_index=number,
+            start_offset=offset,
+            input_ids=F.slice("ids", offset + 1, length),
+            target_ids=F.slice("ids", offset + 2, length),
+        )
 
     numbers = F.sequence(F.lit(0), whole_quotient(F.size("ids") - 1, length).cast("int") - 1)
     return encoded.select("movie_id", F.inline(F.transform(numbers, window)))

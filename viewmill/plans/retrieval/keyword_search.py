@@ -8,7 +8,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, each_of, first_label, known_elements, map_values, or_else, present, ratio, record
+from viewmill.functions.columns import (
+    as_rows,
+    each_of,
+    first_label,
+    known_elements,
+    map_values,
+    or_else,
+    present,
+    ratio,
+    record,
+)
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.joins import lookup
 from viewmill.operators.sparse_search import top_matches
@@ -50,7 +60,9 @@ class Questions:
     def __init__(self, rows: DataFrame):
         keyed = rows.withColumn("query", _identity(F.col("terms")))
         self.askers = keyed.drop("terms")
-        self.counts = materialize(term_counts(project(keyed, "query", terms=F.sort_array("terms")).distinct(), "query", "terms"))
+        self.counts = materialize(
+            term_counts(project(keyed, "query", terms=F.sort_array("terms")).distinct(), "query", "terms")
+        )
 
     @classmethod
     def logged_in(cls, requests: DataFrame) -> Questions:
@@ -79,7 +91,9 @@ def _fused_search(movies: DataFrame, questions: Questions, k: int) -> tuple[Data
         index = build(movies)
         return index.search(questions.counts, FUSED_LIST_LENGTH), index
 
-    (by_cosine, _), (by_bm25, index) = concurrently(movies.sparkSession, [partial(ranked, build) for build in (_description_index, _full_text_index)])
+    (by_cosine, _), (by_bm25, index) = concurrently(
+        movies.sparkSession, [partial(ranked, build) for build in (_description_index, _full_text_index)]
+    )
     return fuse_rankings([by_cosine, by_bm25], k), index
 
 
@@ -96,9 +110,17 @@ def bm25_search_reranked(spark: SparkSession, data_dir: str, *, k: int = 4) -> D
     requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
     questions, index = Questions.logged_in(requests), _full_text_index(movies)
     shortlist = index.with_coverage(index.search(questions.counts, k), questions.counts)
-    reranked = shortlist.withColumn("final_rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("coverage"), "rank")))
+    reranked = shortlist.withColumn(
+        "final_rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("coverage"), "rank"))
+    )
     return project(
-        questions.answered_with(reranked), "request_id", movie_id="document", bm25_rank="rank", final_rank="final_rank", score="score", coverage="coverage"
+        questions.answered_with(reranked),
+        "request_id",
+        movie_id="document",
+        bm25_rank="rank",
+        final_rank="final_rank",
+        score="score",
+        coverage="coverage",
     )
 
 
@@ -107,13 +129,18 @@ def hybrid_rank_fusion(spark: SparkSession, data_dir: str, *, k: int = 5) -> Dat
     requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
     questions = Questions.logged_in(requests)
     fused, _ = _fused_search(movies, questions, k)
-    return project(questions.answered_with(fused), "request_id", fused_rank="rank", movie_id="document", fused_score="score")
+    return project(
+        questions.answered_with(fused), "request_id", fused_rank="rank", movie_id="document", fused_score="score"
+    )
 
 
 def expanded_query_search(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Search each question in two expanded forms, with vague words rewritten and with theme words added."""
     requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
-    variants = [record(variant="rewrite", terms=rewritten(F.col("terms"))), record(variant="themes", terms=with_theme_words(F.col("terms")))]
+    variants = [
+        record(variant="rewrite", terms=rewritten(F.col("terms"))),
+        record(variant="themes", terms=with_theme_words(F.col("terms"))),
+    ]
     questions = Questions(_asked_terms(requests).select("request_id", as_rows(variants)))
     hits = questions.answered_with(_description_index(movies).search(questions.counts, k))
     return project(hits, "request_id", "variant", hit_rank="rank", movie_id="document", score="score")
@@ -130,9 +157,17 @@ def permitted_overlap_search(spark: SparkSession, data_dir: str, *, k: int = 3)
         return F.transform("words", lambda word: F.concat(word, F.lit("@"), F.hex(level)))
 
     asked = requests.where(present("query_text")).withColumn("words", F.array_distinct(search_terms("query_text")))
-    questions = Questions(project(asked, "request_id", terms=F.flatten(F.transform(F.array_distinct(known_elements("access_levels")), tagged))))
-    titles = movies.where(present("access_level")).withColumn("words", F.array_distinct(search_terms(F.concat_ws(" ", "title", "description"))))
-    postings = materialize(project(titles, document="movie_id", term=F.explode(tagged(F.col("access_level"))), weight=F.lit(1.0)))
+    questions = Questions(
+        project(
+            asked, "request_id", terms=F.flatten(F.transform(F.array_distinct(known_elements("access_levels")), tagged))
+        )
+    )
+    titles = movies.where(present("access_level")).withColumn(
+        "words", F.array_distinct(search_terms(F.concat_ws(" ", "title", "description")))
+    )
+    postings = materialize(
+        project(titles, document="movie_id", term=F.explode(tagged(F.col("access_level"))), weight=F.lit(1.0))
+    )
     hits = questions.answered_with(top_matches(questions.counts.withColumn("weight", F.lit(1.0)), postings, k))
     return project(hits, "request_id", hit_rank="rank", movie_id="document", shared_words=F.col("score").cast("bigint"))
 
@@ -168,5 +203,7 @@ def corrective_retrieval(spark: SparkSession, data_dir: str, *, k: int = 3, min_
         outcome=first_label({"answered": first_passes, "answered_after_rewrite": retry_passes}, "refused"),
         first_coverage="first.coverage",
         retry_coverage=F.when(~first_passes, F.col("retry.coverage")),
-        movie_ids=or_else(F.when(first_passes, F.col("first.titles")).when(retry_passes, F.col("retry.titles")), F.array()),
+        movie_ids=or_else(
+            F.when(first_passes, F.col("first.titles")).when(retry_passes, F.col("retry.titles")), F.array()
+        ),
     )

@@ -4,4 +4,5 @@ windows AS (
            unnest(list_transform(range(0, len(words), 9), lambda s: words[s + 1:s + 12])) AS chunk
     FROM pieces
 )
-SELECT doc_id, (start // 9)::INTEGER AS chunk_index, array_to_string(chunk, ' ') AS chunk_text, len(chunk)::INTEGER AS word_count FROM windows
+SELECT doc_id, (start // 9)::INTEGER AS chunk_index, array_to_string(chunk, ' ') AS chunk_text,
+       len(chunk)::INTEGER AS word_count FROM windows

@@ -54,7 +54,9 @@ def read_csv(
     return blanked.select(*[blanked[field.name].cast(field.dataType) for field in fields])
 
 
-def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None, *, arrays: bool = False) -> DataFrame:
+def read_json(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, *, arrays: bool = False
+) -> DataFrame:
     """Read JSON records, one per line or, with `arrays`, one array of them per file."""
     return spark.read.json(path, schema=schema, multiLine=arrays, mode="FAILFAST")
 

@@ -155,4 +155,8 @@ def look_up(
                 answers = pa.RecordBatch.from_pylist(list(pool.map(ask, batch[key].to_pylist())), layout)
                 yield pa.RecordBatch.from_arrays(batch.columns + answers.columns, batch.schema.names + layout.names)
 
-    return stage(rows.repartition(tasks, key).sortWithinPartitions(key).mapInArrow(enrich, StructType(rows.schema.fields + added.fields)))
+    return stage(
+        rows.repartition(tasks, key)
+        .sortWithinPartitions(key)
+        .mapInArrow(enrich, StructType(rows.schema.fields + added.fields))
+    )

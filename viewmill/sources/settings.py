@@ -13,4 +13,8 @@ from viewmill.sources.storage import read_document
 
 def read_settings(spark: SparkSession, path: str | None, package: str, default_file: str) -> Any:
     """The JSON document at `path` or, without one, the default that ships beside the job's code."""
-    return read_document(spark, path) if path else json.loads(resources.files(package).joinpath(default_file).read_text("utf-8"))
+    return (
+        read_document(spark, path)
+        if path
+        else json.loads(resources.files(package).joinpath(default_file).read_text("utf-8"))
+    )

@@ -80,7 +80,9 @@ class Table:
         kept = [path for path in self._files(current) if unquote(path.split("/")[1]) not in replaced]
         self._commit(current, rows, kept, [column], None)
 
-    def merge(self, keys: DataFrame, rewrite: Callable[[DataFrame | None], DataFrame], *, properties: Properties = None) -> None:
+    def merge(
+        self, keys: DataFrame, rewrite: Callable[[DataFrame | None], DataFrame], *, properties: Properties = None
+    ) -> None:
         """Rewrite only the files that hold one of `keys`.
 
         `rewrite` gets all rows of those files, or None if there are none, and returns the rows that take

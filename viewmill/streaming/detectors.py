@@ -24,7 +24,9 @@ from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
 
 PROMPTS = "user_id bigint, event_id bigint, prompted_at timestamp_ntz, total_minutes bigint, events_seen bigint"
 BINGE_ALERTS = "user_id bigint, alert_at timestamp_ntz, completions bigint"
-RATE_DECISIONS = "request_id bigint, client_key string, window_start timestamp_ntz, request_number bigint, allowed boolean"
+RATE_DECISIONS = (
+    "request_id bigint, client_key string, window_start timestamp_ntz, request_number bigint, allowed boolean"
+)
 
 BINGE_COMPLETIONS = 3
 BINGE_WINDOW = 2 * HOUR
@@ -37,7 +39,9 @@ def first_crossings(arrivals: DataFrame, earlier: DataFrame | None, threshold: i
     `earlier` holds the `minutes` and `events` that users brought with them.
     """
     # Copies of one delivery tie in every column, so they travel as one row that says how many there are.
-    steps = summarise(arrivals, "user_id", "received_at", "event_id", events=F.count("*"), minutes=or_else(F.sum("watch_minutes"), 0))
+    steps = summarise(
+        arrivals, "user_id", "received_at", "event_id", events=F.count("*"), minutes=or_else(F.sum("watch_minutes"), 0)
+    )
     if earlier is not None:
         steps = steps.unionByName(earlier, allowMissingColumns=True)
     order = [F.asc_nulls_first("received_at"), F.asc_nulls_last("event_id")]
@@ -56,7 +60,12 @@ def first_crossings(arrivals: DataFrame, earlier: DataFrame | None, threshold: i
 
 
 def stream_still_watching_prompts(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, after_minutes: int = 90, **pacing: Unpack[Pacing]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    after_minutes: int = 90,
+    **pacing: Unpack[Pacing],
 ) -> DataFrame:
     """Prompt each user once, when their accumulated watch time reaches 90 minutes. Only the unprompted have state."""
     if after_minutes <= 0:
@@ -75,7 +84,13 @@ def stream_still_watching_prompts(
         sums = summarise(added.unionByName(earlier), "user_id", events=F.sum("events"), minutes=F.sum("minutes"))
         progress.replace(unprompted(sums), properties=batch.receipt)
 
-    job.run(job.source("watch_events").where(present("user_id")).select("user_id", "received_at", "event_id", "watch_minutes"), advance, progress)
+    job.run(
+        job.source("watch_events")
+        .where(present("user_id"))
+        .select("user_id", "received_at", "event_id", "watch_minutes"),
+        advance,
+        progress,
+    )
     return prompts.read(like=PROMPTS)
 
 
@@ -86,16 +101,25 @@ def completion_times(events: DataFrame) -> DataFrame:
 
 
 def binges(completions: DataFrame) -> DataFrame:
-    """The alerts that `completion_times` give rise to. Rows before an optional `judge_from` column only count towards later ones."""
+    """The alerts that `completion_times` give rise to.
+
+    Rows before an optional `judge_from` column only count towards later ones.
+    """
     counted = with_trailing_sum(completions, "user_id", "at", "finished", BINGE_WINDOW // MICROSECOND, "completions")
     if "judge_from" in completions.columns:
         counted = counted.where(F.col("at") >= F.col("judge_from"))
-    bursts = materialize(counted.where(F.col("completions") >= BINGE_COMPLETIONS).select("user_id", "at", "completions").distinct())
+    bursts = materialize(
+        counted.where(F.col("completions") >= BINGE_COMPLETIONS).select("user_id", "at", "completions").distinct()
+    )
     fired = spaced_times(bursts, "user_id", "at", BINGE_PAUSE // MICROSECOND + 1)
-    return project(bursts.join(fired, ["user_id", "at"]), "user_id", alert_at=from_epoch_micros("at"), completions="completions")
+    return project(
+        bursts.join(fired, ["user_id", "at"]), "user_id", alert_at=from_epoch_micros("at"), completions="completions"
+    )
 
 
-def stream_binge_alerts(spark: SparkSession, data_dir: str, warehouse: str | None = None, **pacing: Unpack[Pacing]) -> DataFrame:
+def stream_binge_alerts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, **pacing: Unpack[Pacing]
+) -> DataFrame:
     """Alert when a user finishes three titles within two hours, at most once per four hours.
 
     A late row can create, move or cancel alerts, so each batch redoes its users' alerts from their earliest new row on.
@@ -112,10 +136,18 @@ def stream_binge_alerts(spark: SparkSession, data_dir: str, warehouse: str | Non
         def redo(stored: DataFrame | None) -> DataFrame:
             stored = alerts.read(like=BINGE_ALERTS).limit(0) if stored is None else stored
             fired_at = epoch_micros("alert_at")
-            standing = stored.join(changed, "user_id", "left").where(F.col("since").isNull() | (fired_at < F.col("since"))).drop("since")
+            standing = (
+                stored.join(changed, "user_id", "left")
+                .where(F.col("since").isNull() | (fired_at < F.col("since")))
+                .drop("since")
+            )
             pauses = summarise(standing, "user_id", paused_until=F.max(fired_at) + BINGE_PAUSE // MICROSECOND + 1)
-            starts = project(changed.join(pauses, "user_id", "left"), "user_id", judge_from=F.greatest("since", "paused_until"))
-            relevant = lookup(history.read(), starts, "user_id", "inner").where(F.col("at") > F.col("judge_from") - BINGE_WINDOW // MICROSECOND)
+            starts = project(
+                changed.join(pauses, "user_id", "left"), "user_id", judge_from=F.greatest("since", "paused_until")
+            )
+            relevant = lookup(history.read(), starts, "user_id", "inner").where(
+                F.col("at") > F.col("judge_from") - BINGE_WINDOW // MICROSECOND
+            )
             return standing.unionByName(binges(relevant))
 
         alerts.merge(changed.select("user_id"), redo, properties=batch.receipt)
@@ -132,22 +164,46 @@ def number_requests(requests: DataFrame, open_windows: DataFrame | None, window:
     length = window // MICROSECOND
     rows = project(requests, "request_id", "client_key", at=epoch_micros("requested_at"), requests=F.lit(1))
     if open_windows is not None:
-        rows = rows.unionByName(project(open_windows, "client_key", "requests", at=epoch_micros("window_start")), allowMissingColumns=True)
+        rows = rows.unionByName(
+            project(open_windows, "client_key", "requests", at=epoch_micros("window_start")), allowMissingColumns=True
+        )
 
     # A window touches at most two clock periods of its own length, which turns the range join into an equi-join.
     period = F.col("at") - F.pmod("at", F.lit(length))
-    windows = project(spaced_times(rows, "client_key", "at", length), "client_key", opened="at", period=each_of([period, period + length]))
+    windows = project(
+        spaced_times(rows, "client_key", "at", length),
+        "client_key",
+        opened="at",
+        period=each_of([period, period + length]),
+    )
     placed = lookup(rows.withColumn("period", period), windows, ["client_key", "period"], "inner").where(
         (F.col("at") - F.col("opened")).between(0, length - 1)
     )
-    numbered = with_running_totals(placed.drop("period"), ["client_key", "opened"], ["at", F.asc_nulls_first("request_id")], number="requests")
-    return project(numbered.where(present("request_id")), "request_id", "client_key", window_start=from_epoch_micros("opened"), request_number="number")
+    numbered = with_running_totals(
+        placed.drop("period"), ["client_key", "opened"], ["at", F.asc_nulls_first("request_id")], number="requests"
+    )
+    return project(
+        numbered.where(present("request_id")),
+        "request_id",
+        "client_key",
+        window_start=from_epoch_micros("opened"),
+        request_number="number",
+    )
 
 
 def stream_rate_limit(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, limit: int = 100, seconds: int = 60, **pacing: Unpack[Pacing]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    limit: int = 100,
+    seconds: int = 60,
+    **pacing: Unpack[Pacing],
 ) -> DataFrame:
-    """Flag each client's requests beyond the limit of a window that its first request opens. Only open windows are kept as state."""
+    """Flag each client's requests beyond the limit of a window that its first request opens.
+
+    Only open windows are kept as state.
+    """
     job = StreamJob(spark, data_dir, warehouse, "rate_limit_decisions", **pacing)
     decisions, windows = job.store.table(job.name), job.store.table("rate_limit_windows")
     window = timedelta(seconds=seconds)
@@ -159,7 +215,15 @@ def stream_rate_limit(
             decisions.append(numbered.withColumn("allowed", F.col("request_number") <= limit), properties=batch.receipt)
         known = project(numbered, "client_key", "window_start", requests="request_number").unionByName(was_open)
         still_open = known.where(F.col("window_start") + F.lit(window) > known.agg(F.max("window_start")).scalar())
-        windows.replace(summarise(still_open, "client_key", "window_start", requests=F.max("requests")), properties=batch.receipt)
-
-    job.run(job.source("assistant_requests").where(present("client_key")).select("request_id", "client_key", "requested_at"), advance, windows)
+        windows.replace(
+            summarise(still_open, "client_key", "window_start", requests=F.max("requests")), properties=batch.receipt
+        )
+
+    job.run(
+        job.source("assistant_requests")
+        .where(present("client_key"))
+        .select("request_id", "client_key", "requested_at"),
+        advance,
+        windows,
+    )
     return decisions.read(like=RATE_DECISIONS)

@@ -22,7 +22,12 @@ COMMITTED_BEFORE = {"warehouse": date(2025, 6, 30), "recommender": date(2025, 6,
 
 
 def stream_deduplicated_ingest(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, reader: str = "streamed", **pacing: Unpack[Pacing]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    reader: str = "streamed",
+    **pacing: Unpack[Pacing],
 ) -> DataFrame:
     """Append the first delivery of each event id to `<reader>_watch_events`; rows without an id are set aside.
 
@@ -38,15 +43,24 @@ def stream_deduplicated_ingest(
             set_aside.append(batch.rows.where(~present("event_id")), properties=batch.receipt)
         seen = events.read(like=stream)
         if events.exists():
-            seen = seen.where(F.col("event_id").between(*totals(batch.rows, low=F.min("event_id"), high=F.max("event_id")).values()))
-        events.append(first_unseen(batch.rows.where(present("event_id")), seen, ["event_id"], ["received_at"]), properties=batch.receipt)
+            seen = seen.where(
+                F.col("event_id").between(*totals(batch.rows, low=F.min("event_id"), high=F.max("event_id")).values())
+            )
+        events.append(
+            first_unseen(batch.rows.where(present("event_id")), seen, ["event_id"], ["received_at"]),
+            properties=batch.receipt,
+        )
 
     job.run(stream, land, events)
     return events.read(like=stream)
 
 
 def consumer_lag_report(
-    spark: SparkSession, data_dir: str, *, partitions: int = 3, committed_before: Mapping[str, date | datetime | str] = COMMITTED_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    partitions: int = 3,
+    committed_before: Mapping[str, date | datetime | str] = COMMITTED_BEFORE,
 ) -> DataFrame:
     """Count the messages that each consumer has yet to read, per partition of a log keyed by user, and in total."""
     commits = {f"_{index}": (consumer, moment(time)) for index, (consumer, time) in enumerate(committed_before.items())}
@@ -56,8 +70,12 @@ def consumer_lag_report(
         end_offset=F.count("*"),
         **{name: F.count_if(F.col("received_at") < time) for name, (_, time) in commits.items()},
     )
-    every_partition = small_frame(spark, zip(range(partitions)), "log_partition int").join(offsets, "log_partition", "left").fillna(0)
-    positions = as_rows(record(consumer=consumer, committed_offset=F.col(name)) for name, (consumer, _) in commits.items())
+    every_partition = (
+        small_frame(spark, zip(range(partitions)), "log_partition int").join(offsets, "log_partition", "left").fillna(0)
+    )
+    positions = as_rows(
+        record(consumer=consumer, committed_offset=F.col(name)) for name, (consumer, _) in commits.items()
+    )
     lag = F.col("end_offset") - F.col("committed_offset")
     return project(
         every_partition.select("log_partition", "end_offset", positions),

@@ -13,8 +13,13 @@ from viewmill.sources.raw import load
 from viewmill.streaming.runner import Pacing, StreamJob
 
 
-def stream_churn_scores(spark: SparkSession, data_dir: str, warehouse: str | None = None, **pacing: Unpack[Pacing]) -> DataFrame:
-    """Score each valid churn sample once, as its file lands. If the warehouse has no model yet, one is trained on what is there."""
+def stream_churn_scores(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, **pacing: Unpack[Pacing]
+) -> DataFrame:
+    """Score each valid churn sample once, as its file lands.
+
+    If the warehouse has no model yet, one is trained on what is there.
+    """
     job = StreamJob(spark, data_dir, warehouse, "streamed_churn_scores", **pacing)
     is_valid = rejection_reason().isNull()
     try:

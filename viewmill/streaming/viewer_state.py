@@ -81,7 +81,11 @@ def stream_recent_titles(
     """Keep each user's five most recently arrived titles, newest first, repeats included."""
     job = StreamJob(spark, data_dir, warehouse, "recent_views", **pacing)
     table = job.store.table(job.name)
-    views = job.source("watch_events").where(present("user_id", "movie_id")).select("user_id", "movie_id", "received_at", "event_id")
+    views = (
+        job.source("watch_events")
+        .where(present("user_id", "movie_id"))
+        .select("user_id", "movie_id", "received_at", "event_id")
+    )
 
     def advance(batch: MicroBatch) -> None:
         def refreshed(stored: DataFrame | None) -> DataFrame:
