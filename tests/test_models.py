@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, query
 from tests.support.tables import frame, given_rows
 from viewmill.functions.images import model_input
-from viewmill.operators.learning import Forest, feature_vector, fit_classifier
+from viewmill.operators.learning import Forest, feature_vector, fit_model
 from viewmill.operators.sampling import stratified_split
 from viewmill.plans.models.selection import ForestSetting, held_out_forest_scores
 from viewmill.plans.models.viewers import HABITS
@@ -115,7 +115,7 @@ def test_taggers_get_most_unseen_titles_right(name, run):
         set(titles.predicted_genre) <= set(titles.genre[titles.split == "train"])
         and titles.confidence.between(0, 1).all()
     )
-    reported = run.store.latest_report(name)["test" if name == "genre_text_tagger" else "en"]
+    reported = run.store.read(f"{name}_quality").where(F.col("audience").isin("test", "en")).first()
     assert reported["accuracy"] == pytest.approx((test.genre == test.predicted_genre).mean())
     assert reported["accuracy"] > 0.7
 
@@ -248,6 +248,6 @@ def test_models_can_be_applied_in_a_session_that_has_used_observations(spark):
         .select((F.col("id") % 2).alias("label"), feature_vector([F.col("id") % 2]).alias("features"))
     )
     rows.observe(Observation(), F.count("*")).collect()
-    model = fit_classifier(Forest(numTrees=2), rows)
+    model = fit_model(Forest(numTrees=2), rows)
     assert len(model.trees) == 2
     assert model.transform(rows).where("prediction = label").count() == 20

@@ -44,6 +44,7 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     table.merge(spark.range(4, 5), lambda stored: stored.where(F.col("id") != 4))
     assert_same_rows(table.read(), list(zip([0, 1, 2, 3, 5])))
     assert set(untouched) < set(table.read().inputFiles())
+    assert_same_rows(spark.read.parquet(*table.superseded_folders()), list(zip([3, 4, 5])))
 
 
 def test_partitions_are_replaced_cleared_and_pruned(spark, store):

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewmill.errors import CheckFailed
 from viewmill.functions.columns import map_values, or_else
 from viewmill.operators.evaluation import confusion, roc_auc
 from viewmill.operators.frames import project, stack, summarise
@@ -23,6 +24,8 @@ from viewmill.sources.storage import materialize
 
 FOLDS = 5
 
+_MAX_PARTITION_ROWS = 200_000
+
 # Fits on the first frame and returns the second with a `score` and a boolean `predicted`.
 Learner = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -51,12 +54,14 @@ class Forest(RandomForestClassifier):
         return ForestModel(java_model)
 
 
-def fit_classifier(estimator: Estimator, rows: DataFrame) -> Model:
+def fit_model(estimator: Estimator, rows: DataFrame) -> Model:
     """Fit a model that is safe to send to executors.
 
     MLlib attaches a training summary that holds the session. Spark 4.1 cannot serialise a session once anyone has
     used an `Observation` in it, after which the model could not be applied any more.
     """
+    if rows.isEmpty():
+        raise CheckFailed("There are no rows to train on")
     model = estimator.copy().fit(rows)
     if getattr(model, "hasSummary", False):
         model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
@@ -68,13 +73,14 @@ def feature_vector(features: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*[feature.cast("double") for feature in features]))
 
 
-def fixed_layout(rows: DataFrame, *keys: str) -> DataFrame:
+def fixed_layout(rows: DataFrame, *keys: str, min_partition_rows: int = 20_000) -> DataFrame:
     """Store the rows in partitions and an order that depend only on their keys and number.
 
-    MLlib seeds its sampling per partition, so only then does a seed give the same model on any cluster.
+    MLlib seeds its sampling per partition, so only then does a seed give the same model on any cluster. A model
+    that is costly per row and fitted on its own wants a lower `min_partition_rows`.
     """
     size = rows.count()
-    partitions = max(1, min(math.ceil(size / 20_000), 32), math.ceil(size / 1_000_000))
+    partitions = max(1, min(size // min_partition_rows, 8), math.ceil(size / _MAX_PARTITION_ROWS))
     return materialize(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
@@ -86,7 +92,7 @@ def balancing_weights(rows: DataFrame, label: str = "label") -> dict:
 
 def with_balanced_weight(rows: DataFrame) -> DataFrame:
     """Add the `weight` that `balancing_weights` gives each row."""
-    return rows.withColumn("weight", map_values("label", balancing_weights(rows)))
+    return rows.withColumn("weight", map_values("label", balancing_weights(rows), 1.0))
 
 
 def positive_probability() -> Column:
@@ -107,7 +113,7 @@ def mllib_learner(estimator: Estimator, class_weights: Mapping[int, float] | Non
         balanced = balancing_weights(train)
         if len(balanced) < 2:
             return majority_learner(train, rows)
-        scored = fit_classifier(
+        scored = fit_model(
             estimator, train.withColumn("weight", map_values("label", class_weights or balanced))
         ).transform(rows)
         score = (

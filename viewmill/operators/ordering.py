@@ -133,7 +133,7 @@ def _ordered_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
     """Sort into blocks. Their bounds come from a sample, so they are fixed by a checkpoint before reuse."""
     order = [*group_by, *order_by]
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
+    blocks = materialize(
         ranged.select(
             "*",
             (F.struct(*group_by) if group_by else F.lit(0)).alias("_group"),
@@ -141,6 +141,8 @@ def _ordered_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
             F.monotonically_increasing_id().alias("_row"),
         )
     )
+    # A small input ends up as one block. Saying so spares it every later shuffle.
+    return blocks.coalesce(1) if blocks.rdd.getNumPartitions() == 1 else blocks
 
 
 def _pieces(blocks: DataFrame, **summaries: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from viewmill.functions.columns import ColumnOrName, as_column, or_else, present, ratio, record
+from viewmill.functions.columns import ColumnOrName, as_column, present, ratio, record
 from viewmill.functions.vectors import weighted_sum
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
@@ -20,7 +20,10 @@ from viewmill.session import task_slots
 from viewmill.sources.storage import materialize
 
 # By this step the smoothing of the absolute loss is too small to matter.
-_MIN_STEPS = 8
+_MIN_STEPS = 7
+
+# A reweighted step minimises a parabola that lies above the loss, so any stretch of it below 2 still descends.
+_OVERSHOOT = 1.6
 
 
 def line_fits(rows: DataFrame, group_by: Sequence[str], x: str, y: str, variance_ratio: float = 1.0) -> DataFrame:
@@ -185,36 +188,38 @@ class LinearProblem:
         return self._as_matrix(totals(self.rows.withColumn("_w", F.lit(weight)), sums=self._moments("_w"))["sums"])
 
     def minimise(
-        self, losses: Mapping[str, RobustLoss], start: np.ndarray, tolerance: float = 1e-6, max_steps: int = 200
+        self, losses: Mapping[str, RobustLoss], start: np.ndarray, tolerance: float = 5e-6, max_steps: int = 200
     ) -> dict[str, np.ndarray]:
-        """Iteratively reweighted least squares.
-
-        Each step is one pass, shared by all losses that are still improving.
-        """
-        fits, previous = dict.fromkeys(losses, start), dict.fromkeys(losses, math.inf)
+        """Iteratively reweighted least squares, with one pass per step for all losses that are still improving."""
+        fits, improving = dict.fromkeys(losses, start), dict.fromkeys(losses, math.inf)
         for step in range(max_steps):
-            if not previous:
+            if not improving:
                 break
-            residuals = self.rows.withColumns({f"r_{name}": self.residual(fits[name]) for name in previous})
-            weighted = residuals.withColumns(
-                {f"w_{name}": losses[name].weight(F.col(f"r_{name}"), step) for name in previous}
-            )
-            measured = totals(
-                weighted,
-                **{
-                    name: record(
-                        sums=self._moments(f"w_{name}"), loss=or_else(F.sum(losses[name].loss(F.col(f"r_{name}"))), 0.0)
-                    )
-                    for name in previous
-                },
-            )
-            for name, result in measured.items():
-                if step >= _MIN_STEPS and abs(previous[name] - result["loss"]) <= tolerance * result["loss"] + 1e-9:
-                    del previous[name]
+            measured = self._reweighted({name: losses[name] for name in improving}, fits, step)
+            for name, (equations, loss) in measured.items():
+                if step >= _MIN_STEPS and abs(improving[name] - loss) <= tolerance * loss + 1e-9:
+                    del improving[name]
                 else:
-                    fits[name], previous[name] = solve_ridge(self._as_matrix(result["sums"])), result["loss"]
+                    fits[name] = fits[name] + _OVERSHOOT * (solve_ridge(equations) - fits[name])
+                    improving[name] = loss
         return fits
 
+    def _reweighted(
+        self, losses: Mapping[str, RobustLoss], fits: Mapping[str, np.ndarray], step: int
+    ) -> dict[str, tuple[np.ndarray, float]]:
+        """Each loss's weighted normal equations and its value at the current fit."""
+        rows, aggregates = self.rows, {}
+        for name, rule in losses.items():
+            residual, weight = F.col(f"_r_{name}"), f"_w_{name}"
+            rows = rows.withColumn(f"_r_{name}", self.residual(fits[name])).withColumn(
+                weight, rule.weight(residual, step)
+            )
+            aggregates[name] = record(sums=self._moments(weight), loss=F.sum(rule.loss(residual)))
+        return {
+            name: (self._as_matrix(found["sums"]), found["loss"] or 0.0)
+            for name, found in totals(rows, **aggregates).items()
+        }
+
 
 def solve_ridge(equations: np.ndarray, penalty: float = 0.0) -> np.ndarray:
     """Minimise the squared error plus `penalty` times the squared slopes; without a penalty, plain least squares."""

@@ -1,7 +1,20 @@
-SELECT CASE country WHEN 'SG' THEN 'Singapore' WHEN 'MY' THEN 'Malaysia' WHEN 'ID' THEN 'Indonesia'
-           WHEN 'PH' THEN 'Philippines'
-                    WHEN 'TH' THEN 'Thailand' WHEN 'VN' THEN 'Vietnam' WHEN 'IN' THEN 'India' END AS market,
-       CASE WHEN churned THEN 'Lost' WHEN plan = 'Premium' THEN 'VIP' WHEN plan = 'Basic' THEN 'Core'
-               ELSE 'Free Tier' END AS priority,
-       count(*) AS users, count(*) / sum(count(*)) OVER () AS share
-FROM users GROUP BY 1, 2
+SELECT
+    CASE country
+        WHEN 'SG' THEN 'Singapore'
+        WHEN 'MY' THEN 'Malaysia'
+        WHEN 'ID' THEN 'Indonesia'
+        WHEN 'PH' THEN 'Philippines'
+        WHEN 'TH' THEN 'Thailand'
+        WHEN 'VN' THEN 'Vietnam'
+        WHEN 'IN' THEN 'India'
+    END AS market,
+    CASE
+        WHEN churned THEN 'Lost'
+        WHEN plan = 'Premium' THEN 'VIP'
+        WHEN plan = 'Basic' THEN 'Core'
+        ELSE 'Free Tier'
+    END AS priority,
+    count(*) AS users,
+    count(*) / sum(count(*)) OVER () AS share
+FROM users
+GROUP BY 1, 2

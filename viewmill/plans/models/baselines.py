@@ -13,7 +13,7 @@ from viewmill.functions.vectors import weighted_sum
 from viewmill.operators.encoding import indicators, standardised
 from viewmill.operators.evaluation import regression_errors
 from viewmill.operators.frames import project, stack, summarise, totals
-from viewmill.operators.learning import feature_vector, fixed_layout
+from viewmill.operators.learning import feature_vector, fit_model, fixed_layout
 from viewmill.operators.sampling import stratified_split
 from viewmill.operators.vector_index import VectorIndex
 from viewmill.plans.features.ranking import behaviour_features
@@ -99,7 +99,7 @@ def watch_time_forest_regression(spark: SparkSession, data_dir: str, *, seed: in
         "forest": RandomForestRegressor(numTrees=40, maxDepth=6, featureSubsetStrategy="all", seed=seed),
     }
     predictions = stack(
-        project(estimator.fit(train).transform(test), "label", "prediction", model=F.lit(name))
+        project(fit_model(estimator, train).transform(test), "label", "prediction", model=F.lit(name))
         for name, estimator in estimators.items()
     )
     return summarise(predictions, "model", test_rows=F.count("*"), **regression_errors("label", "prediction"))

@@ -14,14 +14,14 @@ from viewmill.errors import CheckFailed
 from viewmill.functions.columns import first_label, is_one_of, is_true, or_else, seeded_hash
 from viewmill.functions.timestamps import elapsed, moment
 from viewmill.operators.evaluation import confusion, log_loss, roc_auc
-from viewmill.operators.frames import project, summarise, totals
+from viewmill.operators.frames import project, spread, summarise, totals
 from viewmill.operators.learning import (
     FOLDS,
     Forest,
     ForestModel,
     cross_predict,
     feature_vector,
-    fit_classifier,
+    fit_model,
     fixed_layout,
     mllib_learner,
     positive_probability,
@@ -31,6 +31,7 @@ from viewmill.operators.reshaping import most_frequent
 from viewmill.operators.sampling import stratified_split
 from viewmill.plans.features.preparation import TENURE_BUCKETS, SpendRules
 from viewmill.plans.features.ranking import behaviour_features, engagement_score
+from viewmill.session import shuffle_width
 from viewmill.sources.raw import load, load_many
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
@@ -73,6 +74,10 @@ def churn_features(spend: SpendRules) -> dict[str, Column]:
     }
 
 
+def _churn_forest(trees: int, seed: int) -> Forest:
+    return Forest(numTrees=trees, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed)
+
+
 @dataclass(frozen=True)
 class ChurnModel:
     """A forest together with everything needed to prepare its inputs."""
@@ -88,17 +93,10 @@ class ChurnModel:
         """Learn the spend repairs and a class-balanced forest from valid training rows."""
         spend = SpendRules.fit(train)
         features = churn_features(spend)
-        rows = fixed_layout(
-            project(train, "user_id", label="churned", features=feature_vector(features.values())), "user_id"
-        )
-        estimator = Forest(numTrees=trees, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed)
-        return cls(
-            fit_classifier(estimator, with_balanced_weight(rows)),
-            spend,
-            list(features),
-            DECISION_THRESHOLD,
-            uuid.uuid4().hex[:12],
-        )
+        rows = project(train, "user_id", label="churned", features=feature_vector(features.values()))
+        rows = with_balanced_weight(fixed_layout(rows, "user_id", min_partition_rows=1500))
+        forest = fit_model(_churn_forest(trees, seed), rows)
+        return cls(forest, spend, list(features), DECISION_THRESHOLD, uuid.uuid4().hex[:12])
 
     def save(self, store: Warehouse) -> None:
         """Store this version. Its card is written last, so `load` never finds a half-saved model."""
@@ -133,7 +131,8 @@ def train_churn_model(samples: DataFrame, store: Warehouse, seed: int = SEED) ->
     Returns each valid user's `split` and the `trained_probability` given before saving.
     """
     valid = samples.where(rejection_reason().isNull())
-    split = materialize(stratified_split(valid, "user_id", "churned", test=0.25, seed=seed))
+    split = stratified_split(valid, "user_id", "churned", test=0.25, seed=seed)
+    split = materialize(split.repartition(shuffle_width(store.spark), "user_id"))
     model = ChurnModel.fit(split.where(F.col("split") == "train"), seed=seed)
     scored = materialize(
         model.score(split, "trained_probability").select("user_id", "split", "churned", "trained_probability")
@@ -157,7 +156,7 @@ def score_users(samples: DataFrame, store: Warehouse) -> DataFrame:
     model = ChurnModel.load(store)
     checked = samples.withColumn("reason", rejection_reason())
     store.publish("churn_rejects", checked.where(F.col("reason").isNotNull()))
-    scored = model.score(checked.where(F.col("reason").isNull()))
+    scored = model.score(spread(checked.where(F.col("reason").isNull()), "user_id"))
     scores = store.publish(
         "churn_scores",
         project(scored, "user_id", "churn_probability", will_churn=F.col("churn_probability") >= model.threshold),
@@ -222,7 +221,7 @@ def churn_retention_queue(
         fold=F.pmod(seeded_hash(seed, "user_id"), F.lit(FOLDS)) + 1,
         features=feature_vector(churn_features(SpendRules.fit(samples)).values()),
     )
-    forest = mllib_learner(Forest(numTrees=100, maxDepth=5, minInstancesPerNode=7, weightCol="weight", seed=seed))
+    forest = mllib_learner(_churn_forest(100, seed))
     scores = cross_predict(fixed_layout(rows, "user_id"), {"forest": forest})
     profiles = materialize(
         project(

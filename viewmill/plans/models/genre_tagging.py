@@ -15,7 +15,7 @@ from viewmill.functions.vectors import has_direction, unit_length
 from viewmill.operators.encoding import category_levels
 from viewmill.operators.evaluation import class_scores, overall_class_scores
 from viewmill.operators.frames import project, summarise
-from viewmill.operators.learning import fit_classifier, with_balanced_weight
+from viewmill.operators.learning import fit_model, with_balanced_weight
 from viewmill.operators.ordering import with_position
 from viewmill.operators.sampling import stratified_split
 from viewmill.operators.text_index import smoothed_idf, term_counts, weighted_to_unit_length, word_terms
@@ -60,7 +60,7 @@ def _tagged(titles: DataFrame) -> DataFrame:
     )
     return materialize(
         project(
-            fit_classifier(estimator, labelled).transform(titles),
+            fit_model(estimator, labelled).transform(titles),
             *_LABELS,
             "split",
             predicted_genre=F.get(F.lit(genres), F.col("prediction").cast("int")),
@@ -69,20 +69,14 @@ def _tagged(titles: DataFrame) -> DataFrame:
     )
 
 
-def _quality(tagged: DataFrame, audience: Column) -> dict:
-    """Accuracy, macro F1 and per-genre precision and recall on the labelled rows outside training, per audience."""
-    judged = tagged.where(
-        (F.col("split") != "train") & present("genre", "predicted_genre")
-    ).withColumn("audience", audience)
-    by_genre = materialize(class_scores(judged, ["audience"], "genre", "predicted_genre"))
-    overall = overall_class_scores(by_genre, ["audience"]).collect()
-    report = {
-        row.audience: {"rows": row.rows, "accuracy": row.accuracy, "macro_f1": row.macro_f1, "genres": {}}
-        for row in overall
-    }
-    for row in by_genre.collect():
-        report[row.audience]["genres"][row.label] = {"precision": row.precision, "recall": row.recall}
-    return report
+def _publish_quality(tagged: DataFrame, audience: Column, store: Warehouse, name: str) -> DataFrame:
+    """Store each audience's precision and recall per genre, and store and return its accuracy and macro F1.
+
+    Only labelled rows outside training count.
+    """
+    judged = tagged.where((F.col("split") != "train") & present("genre", "predicted_genre"))
+    by_genre = class_scores(judged.withColumn("audience", audience), ["audience"], "genre", "predicted_genre")
+    return store.publish(name, overall_class_scores(store.publish(f"{name}_by_genre", by_genre), ["audience"]))
 
 
 def _with_text_features(titles: DataFrame) -> DataFrame:
@@ -135,12 +129,16 @@ def genre_text_tagger(
     """Tag every described title with a genre learned from English words, and report how far other languages lag."""
     described = load(spark, data_dir, "movies").where(F.col("description") != "").select(*_LABELS, "description")
     tagged = _tagged(_with_text_features(_with_split(described, seed)))
-    report = _quality(tagged, F.col("split"))
-    if len(report) == 2:
-        report["gap"] = {
-            measure: report["test"][measure] - report["other"][measure] for measure in ("accuracy", "macro_f1")
-        }
-    Warehouse(spark, warehouse).report("genre_text_tagger", report)
+    store = Warehouse(spark, warehouse)
+    quality = {
+        row.audience: row
+        for row in _publish_quality(tagged, F.col("split"), store, "genre_text_tagger_quality").collect()
+    }
+    if quality.keys() == {"test", "other"}:
+        store.report(
+            "genre_language_gap",
+            {name: quality["test"][name] - quality["other"][name] for name in ("accuracy", "macro_f1")},
+        )
     return tagged
 
 
@@ -150,5 +148,5 @@ def genre_embedding_tagger(
     """Tag titles of every language with a genre learned from the embeddings of English titles."""
     embedded = load(spark, data_dir, "movies").where(has_direction("embedding", EMBEDDING_DIMENSIONS))
     tagged = _tagged(_with_split(project(embedded, *_LABELS, features=array_to_vector(unit_length("embedding"))), seed))
-    Warehouse(spark, warehouse).report("genre_embedding_tagger", _quality(tagged, or_unknown("original_lang")))
+    _publish_quality(tagged, or_unknown("original_lang"), Warehouse(spark, warehouse), "genre_embedding_tagger_quality")
     return tagged

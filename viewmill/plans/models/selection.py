@@ -31,6 +31,7 @@ from viewmill.operators.learning import (
     Learner,
     cross_predict,
     feature_vector,
+    fit_model,
     fixed_layout,
     fold_scores,
     majority_learner,
@@ -264,11 +265,11 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str, *, keep: i
     """Choose churn features by dropping, one refit at a time, the one that a random forest finds least useful."""
     samples = load(spark, data_dir, "churn_samples")
     features = candidate_features(samples)
-    rows = fixed_layout(samples, "user_id")
+    rows = fixed_layout(samples, "user_id", min_partition_rows=2500)
     forest = Forest(labelCol="churned", numTrees=TREES, maxDepth=5, seed=seed)
     dropped = []
     while True:
-        model = forest.fit(rows.withColumn("features", feature_vector(features.values())))
+        model = fit_model(forest, rows.withColumn("features", feature_vector(features.values())))
         importance = dict(zip(features, model.featureImportances.toArray().tolist()))
         if len(features) <= keep:
             break

@@ -55,10 +55,19 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, pattern: str):
+    filesystem, location = _locate(spark, pattern)
+    return filesystem.globStatus(location) or []
+
+
+def all_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, in alphabetical order."""
+    return [match.getPath().toString() for match in _glob(spark, pattern)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The alphabetically last path that matches a glob."""
-    filesystem, location = _locate(spark, pattern)
-    matches = filesystem.globStatus(location)
+    matches = _glob(spark, pattern)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewmill.session import small_frame
-from viewmill.sources.storage import create_document, last_match, new_working_folder, read_document
+from viewmill.sources.storage import all_matches, create_document, last_match, new_working_folder, read_document
 
 Properties = Mapping[str, Any] | None
 
@@ -102,6 +102,18 @@ class Table:
         """Make the table cease to exist for readers. Its files stay."""
         self._announce(_Version(number=self._current().number + 1))
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the current version does not use.
+
+        They may be removed while nobody is writing or reading.
+        """
+        in_use = {path.partition("/")[0] for path in self._current().paths}
+        return [
+            folder
+            for folder in all_matches(self.spark, f"{self.path}/data/*")
+            if folder.rpartition("/")[2] not in in_use
+        ]
+
     def _current(self) -> _Version:
         document = last_match(self.spark, f"{self.path}/versions/*.json")
         return _Version(**read_document(self.spark, document)) if document else _Version()
