@@ -102,3 +102,9 @@ def test_shortest_paths_over_a_chain_and_a_dense_knot(spark):
             reached, hops = reached | frontier, hops + 1
             expected += [(start, node, hops) for node in frontier]
     assert_same_rows(shortest_paths(small_frame(spark, [*edges, (None, 1)], "a int, b int"), "a", "b"), expected)
+
+
+def test_paths_through_a_hub_are_found_in_pieces(spark):
+    edges = [(node, 0) for node in range(1, 30)] + [(0, -node) for node in range(1, 30)]
+    expected = [(*edge, 1) for edge in edges] + [(start, -end, 2) for start in range(1, 30) for end in range(1, 30)]
+    assert_same_rows(shortest_paths(small_frame(spark, edges, "a int, b int"), "a", "b", paths_per_task=100), expected)

@@ -2,29 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import ColumnOrName, as_column
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The text as a variant if all of it is one JSON object, else null."""
-    return F.when(object_keys(text).isNotNull(), F.try_parse_json(text))
+def _sealed(text: Column) -> Column:
+    """The text as the first element of an array whose second is the text's hash.
+
+    Spark's parsers stop at the end of the first value and ignore what follows. They reach the seal, in second place,
+    only if the text is exactly one value.
+    """
+    return F.concat(F.lit("["), text, F.lit(',{"seal":"'), _seal(text), F.lit('"}]'))
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value a single time, however many branches `use` it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def parse_document(text: ColumnOrName) -> Column:
+    """The text as a variant if all of it is one JSON value, else null."""
+    text = as_column(text)
+    return _once(
+        F.try_parse_json(_sealed(text)),
+        lambda pair: F.when(
+            F.try_variant_get(pair, "$[1].seal", "string") == _seal(text), F.try_variant_get(pair, "$[0]", "variant")
+        ),
+    )
 
 
 def object_keys(text: ColumnOrName) -> Column:
     """The distinct top-level keys if the whole text is one JSON object, else null.
 
-    Spark's parsers stop at the end of the first value and ignore what follows. Nesting the text in an
-    array and in an object makes them read on: no trailing text can be valid in both positions.
+    Unlike a variant, it may repeat keys.
     """
-    text = as_column(text)
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
-    in_object = F.json_object_keys(F.concat(F.lit('{"document":'), text, F.lit("}")))
-    is_whole = (F.size(in_array) == 1) & F.get(in_array, 0).isNotNull() & (F.size(in_object) == 1)
-    return F.when(text.rlike(r"\A\s*\{") & is_whole, F.array_distinct(F.json_object_keys(text)))
+    text, strict = as_column(text), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return _once(
+        F.from_json(_sealed(text), "array<map<string,string>>", strict),
+        lambda pair: F.when(
+            F.try_element_at(F.get(pair, 1), F.lit("seal")) == _seal(text), F.array_distinct(F.map_keys(pair[0]))
+        ),
+    )
 
 
 def _field(document: ColumnOrName, path: str, json_type: str, data_type: str) -> Column:

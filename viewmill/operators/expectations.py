@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import all_labels, all_of, as_rows, is_true, percent, record
+from viewmill.functions.columns import all_labels, all_of, as_rows, is_true, or_else, percent, record
 from viewmill.operators.frames import summarise
 
 KINDS = ("not_null", "unique", "in_set", "between", "greater_than", "satisfies", "row_count", "columns")
@@ -27,7 +27,8 @@ class Expectation:
     - `columns`: the table has exactly the columns in `values`, in that order.
 
     Rules about values skip nulls unless `nulls` is "fail". A rule passes if no row breaks it or, given a
-    `tolerance`, if strictly less than that share of the checked rows does.
+    `tolerance`, if strictly less than that share of the checked rows does. For rows that were counted
+    beforehand, `weight` names the column that says how many each stands for.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Expectation:
     nulls: str = "skip"
     tolerance: float | None = None
     critical: bool = True
+    weight: str | None = None
 
     def __post_init__(self) -> None:
         if self.kind not in KINDS:
@@ -57,18 +59,21 @@ class Expectation:
         return record(checked_rows=checked, unexpected_count=unexpected, passed=passed)
 
     def _counts(self, table_columns: Sequence[str]) -> tuple[Column, Column]:
+        every_row = self._rows_where(F.lit(True))
         if self.kind == "unique":
-            return F.count(self.column), F.count(self.column) - F.count_distinct(self.column)
+            filled = self._rows_where(F.col(self.column).isNotNull())
+            return filled, filled - F.count_distinct(self.column)
         if self.kind == "row_count":
-            return F.lit(1), ~self._within(F.count("*"))
+            return F.lit(1), ~self._within(every_row)
         if self.kind == "columns":
             return F.lit(1), F.lit(list(table_columns) != list(self.values))
         holds = self._row_condition()
-        return (
-            (F.count("*"), F.count_if(~is_true(holds)))
-            if self.nulls == "fail"
-            else (F.count(holds), F.count_if(~holds))
-        )
+        if self.nulls == "fail":
+            return every_row, self._rows_where(~is_true(holds))
+        return self._rows_where(holds.isNotNull()), self._rows_where(~holds)
+
+    def _rows_where(self, condition: Column) -> Column:
+        return or_else(F.sum(F.when(condition, F.col(self.weight))), 0) if self.weight else F.count_if(condition)
 
     def _row_condition(self) -> Column:
         if self.kind == "satisfies":
@@ -107,7 +112,7 @@ def check(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
         for rule, tally in zip(expectations, tallies)
     ]
     batch_passed = all_of(tally["passed"] for rule, tally in zip(expectations, tallies) if rule.critical)
-    return summary.select(as_rows(results), batch_passed.alias("batch_passed"), "total_rows")
+    return summary.select(as_rows(results), batch_passed.alias("batch_passed"))
 
 
 def failing_counts(rows: DataFrame, expectations: Sequence[Expectation]) -> dict[str, int]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.arrow import from_matrix, to_matrix
 from viewmill.functions.columns import each_of, seeded_hash
 from viewmill.operators.frames import meet_in_tiles, project
+from viewmill.operators.sampling import sample_rows
 from viewmill.session import shuffle_width
 
 ROWS_PER_SHARD = 10_000
@@ -53,13 +54,7 @@ def isolation_score(
     By design each tree looks at `sample_size` rows only, so the fit has a fixed size; every row is scored in Spark.
     """
     point = F.array(*features).cast("array<double>")
-    drawn = (
-        rows.orderBy(seeded_hash(seed, key), key)
-        .limit(32 * sample_size)
-        .select(key, point.alias("point"))
-        .toArrow()
-        .sort_by(key)
-    )
+    drawn = sample_rows(project(rows, key, point=point), key, 32 * sample_size, seed).toArrow().sort_by(key)
     pool = to_matrix(drawn["point"], len(features))
     size = min(sample_size, len(pool))
     if size < 2:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from viewmill.functions.columns import ColumnOrName, as_column, as_rows, record
-from viewmill.session import shuffle_width, task_slots
+from viewmill.session import task_slots
 
 
 def named(**columns: ColumnOrName) -> list[Column]:
@@ -71,4 +71,4 @@ def meet_in_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], tasks:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Redistribute a scan of a few files ahead of heavy per-row work. A large table is left where it is."""
     spark = rows.sparkSession
-    return rows.repartition(shuffle_width(spark), key) if len(rows.inputFiles()) < task_slots(spark) else rows
+    return rows.repartition(task_slots(spark), key) if len(rows.inputFiles()) < task_slots(spark) else rows

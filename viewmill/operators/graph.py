@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import or_else, present
 from viewmill.operators.frames import project, summarise
+from viewmill.operators.joins import salted_join
 from viewmill.sources.storage import stage
 
 # A step may produce this many candidate paths per known pair before it falls back to a shorter stride.
 _CANDIDATES_PER_PAIR = 16
 
 
-def shortest_paths(edges: DataFrame, source: str, target: str) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: str, target: str, paths_per_task: int = 5_000_000) -> DataFrame:
     """Every pair joined by a path of one or more edges, with the fewest `hops`. Cycles are allowed.
 
     Once all pairs up to some distance are known, the furthest of them are extended by known paths. Extending by
@@ -24,27 +25,32 @@ def shortest_paths(edges: DataFrame, source: str, target: str) -> DataFrame:
     """
     direct = project(edges.where(present(source, target)), start=source, end=target, hops=F.lit(1))
     known, distance = stage(direct.distinct()), 1
-    while stride := _affordable_stride(known, distance):
+    while step := _plan_step(known, distance):
+        stride, busiest = step
         furthest = project(known.where(F.col("hops") == distance), "start", via="end")
         onward = project(known.where(F.col("hops") <= stride), "end", via="start", hops=F.col("hops") + distance)
-        extended = furthest.join(onward, "via").drop("via")
-        known = stage(summarise(known.unionByName(extended), "start", "end", hops=F.min("hops")))
+        through_hub = busiest > paths_per_task
+        extended = salted_join(furthest, onward, "via", paths_per_task) if through_hub else furthest.join(onward, "via")
+        known = stage(summarise(known.unionByName(extended.drop("via")), "start", "end", hops=F.min("hops")))
         distance += stride
     return known.withColumnsRenamed({"start": source, "end": target})
 
 
-def _affordable_stride(known: DataFrame, distance: int) -> int:
-    """How many hops to extend by; 0 if no path can be extended."""
+def _plan_step(known: DataFrame, distance: int) -> tuple[int, float] | None:
+    """How many hops to extend by, and at most how many candidates pass through one node; None if no path goes on."""
     arriving = summarise(known.where(F.col("hops") == distance), F.col("end").alias("start"), arriving=F.count("*"))
     leaving = summarise(known, "start", "hops", leaving=F.count("*"))
+    through_node = F.col("leaving").cast("double") * or_else("arriving", 0)
     by_length = summarise(
         leaving.join(arriving, "start", "left"),
         "hops",
         pairs=F.sum("leaving"),
-        candidates=F.sum(F.col("leaving").cast("double") * or_else("arriving", 0)),
+        candidates=F.sum(through_node),
+        busiest=F.max(through_node),
     )
     lengths = sorted(by_length.collect())
     if not any(length.candidates for length in lengths):
-        return 0
+        return None
     budget = _CANDIDATES_PER_PAIR * sum(length.pairs for length in lengths)
-    return max(1, sum(cost <= budget for cost in accumulate(length.candidates for length in lengths)))
+    stride = max(1, sum(cost <= budget for cost in accumulate(length.candidates for length in lengths)))
+    return stride, sum(length.busiest for length in lengths[:stride])

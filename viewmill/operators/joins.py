@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from viewmill.errors import CheckFailed
 from viewmill.functions.columns import all_of, first_label, is_true, present
 from viewmill.functions.timestamps import moment
-from viewmill.operators.frames import summarise, totals
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.ordering import with_earlier_maximum
+from viewmill.session import shuffle_width
 
 
 def lookup(
@@ -29,6 +30,23 @@ def lookup(
     return rows.join(right, same_key, how).drop(*aliases.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Inner join for keys that repeat on both sides, split so that no task produces much more than `rows_per_task`.
+
+    Adaptive execution looks at input sizes and would miss a key whose few rows multiply. Each key's left rows are
+    dealt into as many piles as its output needs, and its right rows are copied to each pile.
+    """
+    piles = project(key_multiplicity(left, right, [key]), key, _piles=F.ceil(F.col("joined_rows") / rows_per_task))
+    dealt = lookup(left, piles, key, "inner").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), "_piles"))
+    copied = lookup(right, piles, key, "inner").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_piles") - 1))
+    )
+    dealt, copied = (
+        side.drop("_piles").repartition(shuffle_width(left.sparkSession), key, "_salt") for side in (dealt, copied)
+    )
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def with_membership(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean that says whether the row's key occurs in `table`."""
     members = table.select(key).distinct().withColumn(flag, F.lit(True))

@@ -44,7 +44,9 @@ def with_position(
 ) -> DataFrame:
     """Number the rows of each group from 1, and optionally add the group's size."""
     blocks = _ordered_blocks(rows, group_by, order_by)
-    numbered = blocks.join(_pieces(blocks).select(*_PIECE, "_shift", "_size"), _PIECE)
+    shifts = _pieces(blocks).select(*_PIECE, "_shift", "_size")
+    # Without groups there is one shift per block, so the rows need not move again.
+    numbered = blocks.join(shifts if group_by else F.broadcast(shifts), _PIECE)
     added = [(F.col("_row") + F.col("_shift")).alias(position), *([F.col("_size").alias(size)] if size else [])]
     return numbered.select(*rows.columns, *added)
 
@@ -78,7 +80,7 @@ def with_running_totals(
         whole = total.over(_inside().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         added.append((so_far + or_else(f"_before_{name}", 0)).alias(name))
         added.append(F.coalesce(F.col(f"_whole_{name}"), whole).alias(f"{name}_total"))
-    return blocks.join(carried, _PIECE, "left").select(*rows.columns, *added)
+    return _one_task_each(blocks).join(carried, _PIECE, "left").select(*rows.columns, *added)
 
 
 def with_earlier_maximum(
@@ -90,7 +92,7 @@ def with_earlier_maximum(
         _pieces(blocks, _largest=F.max(value)), _carried=F.max("_largest").over(_across().rowsBetween(*_ALL_EARLIER))
     )
     largest = F.greatest(F.max(value).over(_inside().rowsBetween(*_ALL_EARLIER)), "_carried")
-    return blocks.join(carried, _PIECE, "left").select(*rows.columns, largest.alias(name))
+    return _one_task_each(blocks).join(carried, _PIECE, "left").select(*rows.columns, largest.alias(name))
 
 
 def with_known_neighbours(
@@ -120,7 +122,7 @@ def with_known_neighbours(
     nearest = F.last(known(place, F.col(value)), ignorenulls=True)
     before = F.coalesce(nearest.over(_inside().rowsBetween(Window.unboundedPreceding, 0)), "_before")
     after = F.coalesce(nearest.over(_inside(descending=True).rowsBetween(Window.unboundedPreceding, 0)), "_after")
-    return blocks.join(carried, _PIECE, "left").select(
+    return _one_task_each(blocks).join(carried, _PIECE, "left").select(
         *rows.columns,
         before["value"].alias("before"),
         (place - before["place"]).alias("rows_before"),
@@ -145,6 +147,12 @@ def _ordered_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence
     return blocks.coalesce(1) if blocks.rdd.getNumPartitions() == 1 else blocks
 
 
+def _one_task_each(blocks: DataFrame) -> DataFrame:
+    """Partition for a window over blocks. Hashing so few, large keys would pile some up and leave tasks idle."""
+    count = blocks.rdd.getNumPartitions()
+    return blocks.repartitionById(count, "_block") if count > 1 else blocks
+
+
 def _pieces(blocks: DataFrame, **summaries: Column) -> DataFrame:
     """One row per group and block. `_row + _shift` is a row's position in its whole group."""
     pieces = blocks.groupBy(*_PIECE).agg(

@@ -15,7 +15,7 @@ from viewmill.operators.joins import lookup
 from viewmill.sources.storage import materialize
 
 # A key with more distinct times than this is split into stretches of time.
-TIMES_PER_TASK = 500_000
+TIMES_PER_TASK = 100_000
 
 _FAN_IN = 32
 

@@ -24,12 +24,17 @@ COUNTRY_NAMES = {
 }
 
 LEADING_MARKETS = """
-    WITH markets AS (
-        SELECT country, count(*) AS sessions, count(DISTINCT user_id) AS viewers, sum(watch_minutes) AS minutes
+    WITH viewers AS (
+        SELECT country, user_id, count(*) AS views, sum(watch_minutes) AS minutes
         FROM {watch_events}
-        WHERE watch_minutes BETWEEN 1 AND 300 AND user_id IN (SELECT user_id FROM {users} WHERE NOT churned)
-        GROUP BY country
-        HAVING country IS NOT NULL AND count(*) >= :min_sessions
+        WHERE country IS NOT NULL AND watch_minutes BETWEEN 1 AND 300
+        GROUP BY country, user_id
+    ), markets AS (
+        SELECT v.country, sum(views) AS sessions, count(*) AS viewers, sum(minutes) AS minutes
+        FROM viewers v JOIN {users} u ON u.user_id = v.user_id
+        WHERE NOT churned
+        GROUP BY v.country
+        HAVING sum(views) >= :min_sessions
     ), compared AS (
         SELECT country, sessions, viewers, minutes / sessions AS avg_minutes,
                (SELECT sum(minutes) / sum(sessions) FROM markets) AS benchmark_minutes

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import first_label, is_finite, map_values, present
-from viewmill.functions.documents import length_at, number_at, parse_object, string_at, whole_number_at
+from viewmill.functions.columns import each_of, first_label, is_finite, map_values, present
+from viewmill.functions.documents import length_at, number_at, parse_document, string_at, whole_number_at
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.joins import join_valid_at, lookup
 from viewmill.operators.missing import with_neighbour_fills
@@ -74,7 +74,7 @@ def plan_at_watch_time(spark: SparkSession, data_dir: str) -> DataFrame:
         tie_break="subscription_id",
     )
     return project(
-        matched.join(project(users, "user_id", current_plan="plan"), "user_id", "left"),
+        lookup(matched, project(users, "user_id", current_plan="plan"), "user_id"),
         *views.columns,
         "subscription_id",
         plan_at_time=F.when(present("subscription_id"), F.col("plan")).otherwise("Unknown"),
@@ -109,7 +109,8 @@ def watch_minutes_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_attribute_search(spark: SparkSession, data_dir: str, *, price_below: float = 20.0) -> DataFrame:
     """Find cheap titles by their JSON attributes. Broken documents and fields of the wrong type never fail the job."""
-    documents = project(load(spark, data_dir, "movies"), "movie_id", document=parse_object("attributes"))
+    # Spark would copy the parsing into the filter below; it does not push filters through an explode.
+    documents = project(load(spark, data_dir, "movies"), "movie_id", document=each_of([parse_document("attributes")]))
     return project(
         documents,
         "movie_id",

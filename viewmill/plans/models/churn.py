@@ -31,7 +31,7 @@ from viewmill.operators.reshaping import most_frequent
 from viewmill.operators.sampling import stratified_split
 from viewmill.plans.features.preparation import TENURE_BUCKETS, SpendRules
 from viewmill.plans.features.ranking import behaviour_features, engagement_score
-from viewmill.session import shuffle_width
+from viewmill.session import task_slots
 from viewmill.sources.raw import load, load_many
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
@@ -132,7 +132,7 @@ def train_churn_model(samples: DataFrame, store: Warehouse, seed: int = SEED) ->
     """
     valid = samples.where(rejection_reason().isNull())
     split = stratified_split(valid, "user_id", "churned", test=0.25, seed=seed)
-    split = materialize(split.repartition(shuffle_width(store.spark), "user_id"))
+    split = materialize(split.repartition(task_slots(store.spark), "user_id"))
     model = ChurnModel.fit(split.where(F.col("split") == "train"), seed=seed)
     scored = materialize(
         model.score(split, "trained_probability").select("user_id", "split", "churned", "trained_probability")

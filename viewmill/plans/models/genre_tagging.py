@@ -15,7 +15,7 @@ from viewmill.functions.vectors import has_direction, unit_length
 from viewmill.operators.encoding import category_levels
 from viewmill.operators.evaluation import class_scores, overall_class_scores
 from viewmill.operators.frames import project, summarise
-from viewmill.operators.learning import fit_model, with_balanced_weight
+from viewmill.operators.learning import fit_model, fixed_layout, with_balanced_weight
 from viewmill.operators.ordering import with_position
 from viewmill.operators.sampling import stratified_split
 from viewmill.operators.text_index import smoothed_idf, term_counts, weighted_to_unit_length, word_terms
@@ -42,7 +42,7 @@ def _with_split(titles: DataFrame, seed: int) -> DataFrame:
 
 def _tagged(titles: DataFrame) -> DataFrame:
     """Fit a class-balanced logistic regression on the train rows' `features` and predict for all rows."""
-    train = titles.where(F.col("split") == "train")
+    train = fixed_layout(titles.where(F.col("split") == "train"), "movie_id")
     genres = category_levels(train, "genre")
     if len(genres) < 2:
         only = F.lit(genres[0] if genres else None).cast("string")

@@ -33,7 +33,7 @@ def feature_batch_checkpoint(
     Writes a summary that lists the failures; with `strict`, they also raise `CheckFailed`.
     """
     suite = [Expectation(**rule) for rule in read_settings(spark, suite_path, __package__, "feature_expectations.json")]
-    results = materialize(check(load_user_features(spark, data_dir), suite).drop("total_rows"))
+    results = materialize(check(load_user_features(spark, data_dir), suite))
     verdicts = results.collect()
     failures = {row.expectation: row.unexpected_count for row in verdicts if not row.passed}
     passed = verdicts[0].batch_passed

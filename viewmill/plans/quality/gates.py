@@ -30,7 +30,7 @@ EVENT_CHECKS = (
     Expectation("minutes_non_negative", "between", "watch_minutes", min=0, nulls="fail"),
     Expectation("minutes_present", "not_null", "watch_minutes", tolerance=MISSING_TOLERANCE),
 )
-EVENT_OWNER_CHECKS = (Expectation("event_user_known", "satisfies", condition="known_user"),)
+EVENT_OWNER_CHECKS = (Expectation("event_user_known", "satisfies", condition="known_user", weight="count"),)
 SUBSCRIPTION_CHECKS = (Expectation("amount_present", "not_null", "amount_sgd", tolerance=MISSING_TOLERANCE),)
 
 USER_LOAD_CHECKS = (
@@ -63,7 +63,7 @@ def run_isolated(source: Callable[[], DataFrame], expectations: Sequence[Expecta
             return [result for rule in expectations for result in run_isolated(source, [rule])]
         _log.error("Check %s could not run: %s", expectations[0].name, error)
         return [(expectations[0].name, None, None, False)]
-    return [(row.expectation, row.total_rows, row.unexpected_count, row.passed) for row in results]
+    return [(row.expectation, row.checked_rows, row.unexpected_count, row.passed) for row in results]
 
 
 def warehouse_readiness_gate(
@@ -79,10 +79,16 @@ def warehouse_readiness_gate(
     With `strict`, a held warehouse raises `CheckFailed`.
     """
     table = partial(load, spark, data_dir)
+
+    def event_owners() -> DataFrame:
+        return with_membership(
+            table("watch_events").groupBy("user_id").count(), table("users"), "user_id", "known_user"
+        )
+
     suites = (
         (lambda: table("users"), USER_CHECKS),
         (lambda: table("watch_events"), EVENT_CHECKS),
-        (lambda: with_membership(table("watch_events"), table("users"), "user_id", "known_user"), EVENT_OWNER_CHECKS),
+        (event_owners, EVENT_OWNER_CHECKS),
         (lambda: table("subscriptions"), SUBSCRIPTION_CHECKS),
     )
     results = [
@@ -130,4 +136,4 @@ def validated_user_load(
     )
     if strict and not results.first().batch_passed:
         raise CheckFailed("The user extract was not loaded")
-    return results.drop("total_rows")
+    return results

@@ -7,6 +7,7 @@ import tempfile
 import threading
 import uuid
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +27,8 @@ def working_root(spark: SparkSession) -> str:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
             folder = tempfile.mkdtemp(prefix="viewmill-")
-        if not context.getCheckpointDir():
+        in_use = context.getCheckpointDir()
+        if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -74,7 +74,7 @@ def stream_still_watching_prompts(
     prompts, progress = job.store.table(job.name), job.store.table("still_watching_progress")
 
     def unprompted(rows: DataFrame) -> DataFrame:
-        return rows.join(prompts.read(like=PROMPTS), "user_id", "left_anti")
+        return lookup(rows, prompts.read(like=PROMPTS), "user_id", "left_anti")
 
     def advance(batch: MicroBatch) -> None:
         earlier = progress.read(like="user_id bigint, events bigint, minutes bigint")
