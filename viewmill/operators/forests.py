@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from viewmill.functions.arrow import from_matrix, to_matrix
 from viewmill.functions.columns import each_of, seeded_hash
 from viewmill.operators.frames import meet_in_tiles, project
 from viewmill.operators.sampling import sample_rows
-from viewmill.session import shuffle_width
+from viewmill.session import task_slots
 
 ROWS_PER_SHARD = 10_000
 MAX_ROWS_PER_SHARD = 1_000_000
 
 _BINS = 32
 _SAMPLES_PER_STEP = 60_000
+_GROWN_TREES = pa.schema(
+    {
+        "recipe": pa.int32(),
+        "fold": pa.int32(),
+        "roots": pa.int32(),
+        "feature": pa.list_(pa.int32()),
+        "threshold": pa.list_(pa.float64()),
+        "left": pa.list_(pa.int32()),
+        "value": pa.list_(pa.float32()),
+    }
+)
 
 
 class Trees(NamedTuple):
@@ -101,81 +113,71 @@ class ForestRecipe(NamedTuple):
 
 def sharded_forest_scores(
     rows: DataFrame,
-    key: str,
-    recipes: Mapping[int, ForestRecipe],
+    recipes: Sequence[ForestRecipe],
     depths: Sequence[int],
-    held_folds: Sequence[int],
+    folds: int,
     *,
     trees: int,
     seed: int,
     rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Out-of-fold probabilities of many forests, as (key, `fold`, `label`, `recipe`, `scores` by depth).
+    """Out-of-fold probabilities of many forests, as (`id`, `fold`, `label`, `recipe` index, `scores` by depth).
 
-    `rows` has a `point` array, a 0/1 `label` and a `fold`. MLlib spends several jobs on each level of each forest,
-    which for a grid of deep forests comes to tens of thousands of jobs. Here rows are dealt at random into shards, and
-    each shard grows its share of every forest on bootstraps of its own rows (Chawla et al., 2004). Every row is used,
-    one stage grows all forests, and shallow forests are read off the top of the deep ones.
+    `rows` has an `id`, a `point` array, a 0/1 `label` and a `fold`; folds 1 to `folds` are held out in turn. MLlib
+    spends several jobs on each level of each forest, which for a grid of deep forests comes to thousands of jobs.
+    Here rows are dealt at random into shards, and each shard grows its share of every forest on bootstraps of its
+    own rows (Chawla et al., 2004). Every row is used, one stage grows all forests, and shallow forests are read off
+    the top of the deep ones.
     """
-    spark, size = rows.sparkSession, rows.count()
+    size = rows.count()
     if size > trees * MAX_ROWS_PER_SHARD:
         raise ValueError(f"{size} rows are too many for {trees} shards")
-    shards, chunks = (
-        min(trees, max(1, math.ceil(size / rows_per_shard))),
-        max(1, math.ceil(size / (50 * rows_per_shard))),
-    )
-    tasks = min(len(recipes) * len(held_folds) * shards, 4 * shuffle_width(spark))
-
-    def grow(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        recipe, fold, number = (value.as_py() for value in group)
-        shard = shard.sort_by(key)
-        points, labels = to_matrix(shard["point"], len(shard["point"][0])), np.asarray(shard["label"], dtype=np.int64)
-        random, share = np.random.default_rng([seed, fold, number]), len(range(number, trees, shards))
-        together = max(1, _SAMPLES_PER_STEP // len(points))
-        counts = [min(together, share - done) for done in range(0, share, together)]
-        grown = [_grow(points, labels, count, recipes[recipe], max(depths), random) for count in counts]
-        return pa.table(
-            {
-                "recipe": [recipe] * len(counts),
-                "fold": [fold] * len(counts),
-                "roots": counts,
-                **dict(zip(Trees._fields, map(list, zip(*grown)))),
-            }
-        )
+    copies = project(rows, "id", "point", "label", fold=F.col("fold").cast("int"), recipe=each_of(range(len(recipes))))
+    shards = min(trees, max(1, math.ceil(size / rows_per_shard)))
+    forests = _grow_in_shards(copies, recipes, max(depths), folds, trees, shards, seed)
 
     def predict(held: pa.Table, forest: pa.Table) -> pa.Table:
         sums, roots = np.zeros((len(held), len(depths))), forest["roots"].to_pylist()
         for index, count in enumerate(roots if len(held) else []):
             part = Trees(*[np.asarray(forest[name][index].values) for name in Trees._fields])
             sums += part.summed_values(to_matrix(held["point"], len(held["point"][0])), count, list(depths))
-        return held.select([key, "fold", "label", "recipe"]).append_column(
+        return held.select(["id", "fold", "label", "recipe"]).append_column(
             "scores", from_matrix(sums / max(1, sum(roots)))
         )
 
-    copies = rows.select(
-        key,
-        "point",
-        "label",
-        F.col("fold").cast("bigint"),
-        each_of(F.lit(name).cast("bigint") for name in recipes).alias("recipe"),
-    )
-    training = copies.withColumn("held", each_of(held_folds)).where(F.col("fold") != F.col("held"))
-    forests = (
-        training.withColumn("shard", F.pmod(seeded_hash(seed + 1, key), F.lit(shards)))
+    chunks = max(1, math.ceil(size / (50 * rows_per_shard)))
+    held_rows = copies.where(F.col("fold").between(1, folds)).withColumn("chunk", F.pmod(F.hash("id"), F.lit(chunks)))
+    forest_copies = forests.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+    tile = (F.col("recipe") * folds + F.col("fold") - 1) * chunks + F.col("chunk")
+    result = project(held_rows, "id", "fold", "label", "recipe", scores="point").schema.toNullable()
+    return meet_in_tiles(held_rows, forest_copies, tile, len(recipes) * folds * chunks).applyInArrow(predict, result)
+
+
+def _grow_in_shards(
+    copies: DataFrame, recipes: Sequence[ForestRecipe], depth: int, folds: int, trees: int, shards: int, seed: int
+) -> DataFrame:
+    """Rows of a few trees each, per recipe and held-out `fold`."""
+
+    def grow(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        recipe, fold, number = (value.as_py() for value in group)
+        shard = shard.sort_by("id")
+        points, labels = to_matrix(shard["point"], len(shard["point"][0])), np.asarray(shard["label"], dtype=np.int64)
+        random, share = np.random.default_rng([seed, fold, number]), len(range(number, trees, shards))
+        together = max(1, _SAMPLES_PER_STEP // len(points))
+        grown = []
+        for roots in (min(together, share - done) for done in range(0, share, together)):
+            part = _grow(points, labels, roots, recipes[recipe], depth, random)
+            grown.append({"recipe": recipe, "fold": fold, "roots": roots, **part._asdict()})
+        return pa.Table.from_pylist(grown, _GROWN_TREES)
+
+    training = copies.withColumn("held", each_of(range(1, folds + 1))).where(F.col("fold") != F.col("held"))
+    tasks = min(len(recipes) * folds * shards, 4 * task_slots(copies.sparkSession))
+    return (
+        training.withColumn("shard", F.pmod(seeded_hash(seed + 1, "id"), F.lit(shards)))
         .repartition(tasks, "recipe", "held", "shard")
         .groupBy("recipe", "held", "shard")
-        .applyInArrow(
-            grow,
-            "recipe bigint, fold bigint, roots bigint, "
-            "feature array<int>, threshold array<double>, left array<int>, value array<float>",
-        )
+        .applyInArrow(grow, from_arrow_schema(_GROWN_TREES))
     )
-    held_rows = project(copies.where(F.col("fold").isin(*held_folds)), "*", chunk=F.pmod(F.hash(key), F.lit(chunks)))
-    forest_copies = forests.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    result = project(held_rows, key, "fold", "label", "recipe", scores="point").schema.toNullable()
-    return meet_in_tiles(
-        held_rows, forest_copies, ["recipe", "fold", "chunk"], min(tasks, shuffle_width(spark))
-    ).applyInArrow(predict, result)
 
 
 def _grow(

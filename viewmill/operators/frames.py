@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from viewmill.functions.columns import ColumnOrName, as_column, as_rows, record
-from viewmill.session import task_slots
+from viewmill.session import shuffle_width, task_slots
 
 
 def named(**columns: ColumnOrName) -> list[Column]:
@@ -54,18 +54,19 @@ def along_dimensions(rows: DataFrame, dimensions: Mapping[str, Column]) -> DataF
     return rows.select("*", as_rows(record(dimension=name, member=member) for name, member in dimensions.items()))
 
 
-def meet_in_tiles(left: DataFrame, right: DataFrame, tile: Sequence[str], tasks: int) -> PandasCogroupedOps:
-    """Cogroup two frames over a fixed number of tasks.
+def meet_in_tiles(left: DataFrame, right: DataFrame, tile: Column, tiles: int, *keys: str) -> PandasCogroupedOps:
+    """Cogroup two frames by a `tile` number below `tiles`, and by any further keys.
 
-    Tiles are light in bytes but heavy in work, so they must not be coalesced.
+    Tiles are light in bytes but heavy in work, so they are dealt out evenly instead of being hashed or coalesced.
     """
-    # Renaming gives the columns new identities, without which Spark refuses sides that stem from the same table.
-    return (
-        left.toDF(*left.columns)
-        .repartition(tasks, *tile)
-        .groupBy(*tile)
-        .cogroup(right.toDF(*right.columns).repartition(tasks, *tile).groupBy(*tile))
-    )
+    tasks = max(1, min(tiles, 4 * shuffle_width(left.sparkSession)))
+
+    def dealt(rows: DataFrame) -> GroupedData:
+        # Renaming gives the columns new identities, without which Spark refuses sides that stem from the same table.
+        numbered = project(rows.toDF(*rows.columns), "*", _tile=tile, _task=(tile % tasks).cast("int"))
+        return numbered.repartitionById(tasks, "_task").groupBy("_task", "_tile", *keys)
+
+    return dealt(left).cogroup(dealt(right))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

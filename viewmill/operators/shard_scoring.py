@@ -1,0 +1,110 @@
+"""The part of a sparse search that runs inside a task: one batch of queries against one shard of documents."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Scores are rounded to nine places before ranking, so that the order of additions cannot break ties.
+SCORE_UNITS = 10**9
+
+# From a matrix of scores in whole units and its columns' documents, to the scores worth keeping and their documents.
+Selection = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+_WORK_PER_SLICE = 500_000
+_MAX_DENSE_TERMS = 1024
+
+
+def keep_best(k: int) -> Selection:
+    """Each query's k best. Folding the column into the score settles ties in the same pass."""
+
+    def select(units: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        width = len(documents)
+        units *= width
+        units += np.arange(width - 1, -1, -1)
+        units.partition(max(width - k, 0), axis=1)
+        best, from_end = np.divmod(units[:, -k:], width)
+        return best, documents[width - 1 - from_end]
+
+    return select
+
+
+def keep_band_maxima(band_starts: Sequence[int]) -> Selection:
+    """Each query's best score in each band of documents, reported under the band's first document in the shard."""
+
+    def select(units: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, firsts = np.unique(np.searchsorted(band_starts, documents, side="right"), return_index=True)
+        return np.maximum.reduceat(units, firsts, axis=1), np.tile(documents[firsts], (len(units), 1))
+
+    return select
+
+
+def search_shard(queries: pa.Table, documents: pa.Table, select: Selection) -> Iterator[list]:
+    """Columns of (query, document, score), from slices of the queries that keep memory use flat.
+
+    Both tables have one row per vector with its `entries`; each query also lists its `skipped` documents.
+    """
+    row, terms, weight = _unpacked(queries)
+    shard = _Shard(documents, terms, len(queries))
+    names, skipped = queries["query"].combine_chunks(), queries["skipped"].combine_chunks()
+    located = pc.index_in(skipped.flatten(), pa.array(shard.documents))
+    skip_row = np.asarray(pc.list_parent_indices(skipped).filter(located.is_valid()))
+    skip_column = np.asarray(located.drop_null())
+
+    work = np.cumsum(np.bincount(row, shard.lengths[shard.asked], len(queries)) + len(shard.documents))
+    cuts = [0, *(np.flatnonzero(np.diff(work // _WORK_PER_SLICE)) + 1), len(queries)]
+    for first, end in zip(cuts, cuts[1:]):
+        part, skips = (slice(*np.searchsorted(rows, [first, end])) for rows in (row, skip_row))
+        scores = shard.scores(row[part] - first, shard.asked[part], weight[part] * SCORE_UNITS, end - first)
+        scores[skip_row[skips] - first, skip_column[skips]] = 0
+        units, chosen = select(np.rint(scores, out=scores).astype(np.int64), shard.documents)
+        found = units > 0
+        yield [names.take(found.nonzero()[0] + first), chosen[found], units[found] / SCORE_UNITS]
+
+
+def _unpacked(vectors: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The row number, term and weight of every entry."""
+    lists = vectors["entries"].combine_chunks()
+    terms, weights = lists.flatten().flatten()
+    return np.asarray(pc.list_parent_indices(lists)), terms, np.asarray(weights)
+
+
+class _Shard:
+    """One shard's postings, arranged for scoring. Terms that very many pairs share go into a dense matrix."""
+
+    def __init__(self, documents: pa.Table, asked_terms: pa.Array, queries: int):
+        documents = documents.sort_by("document")
+        column, terms, weight = _unpacked(documents)
+        encoded = terms.dictionary_encode()
+        term, unknown = np.asarray(encoded.indices), len(encoded.dictionary)
+        self.documents = np.asarray(documents["document"])
+        self.asked = np.asarray(pc.index_in(asked_terms, encoded.dictionary).fill_null(unknown))
+
+        lengths = np.bincount(term, minlength=unknown + 1)
+        pairs = lengths * np.bincount(self.asked, minlength=unknown + 1)
+        busiest = np.argsort(-pairs)[:_MAX_DENSE_TERMS]
+        dense_terms = busiest[pairs[busiest] * 200 > queries * len(self.documents)]
+        self.dense_row = np.full(unknown + 1, -1)
+        self.dense_row[dense_terms] = np.arange(len(dense_terms))
+        is_dense = self.dense_row[term] >= 0
+        self.dense = np.zeros((len(dense_terms), len(self.documents)))
+        self.dense[self.dense_row[term[is_dense]], column[is_dense]] = weight[is_dense]
+
+        by_term = np.argsort(term)
+        self.column, self.weight, self.starts = column[by_term], weight[by_term], np.cumsum(lengths) - lengths
+        self.lengths = np.where(self.dense_row >= 0, 0, lengths)
+
+    def scores(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+        """The score matrix of a slice of queries, given as (row, term, weight) entries."""
+        is_dense = self.dense_row[term] >= 0
+        dense_queries = np.zeros((rows, len(self.dense)))
+        dense_queries[row[is_dense], self.dense_row[term[is_dense]]] = weight[is_dense]
+        scores = dense_queries @ self.dense
+        lengths = self.lengths[term]
+        posting = np.repeat(self.starts[term] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        cell = np.repeat(row * len(self.documents), lengths) + self.column[posting]
+        np.add.at(scores.reshape(-1), cell, np.repeat(weight, lengths) * self.weight[posting])
+        return scores

@@ -19,6 +19,7 @@ from viewmill.functions.forecasts import (
 )
 from viewmill.functions.timestamps import day_of
 from viewmill.operators.frames import project, stack, summarise
+from viewmill.session import shuffle_width
 from viewmill.sources.raw import load, load_many
 
 FIRST_MONTH = date(2024, 1, 1)
@@ -118,7 +119,7 @@ def forecast_backtest(
     )
     known = months - (folds - F.col("fold") + 1) * horizon
     trials = project(
-        titles.withColumn("fold", each_of(range(1, folds + 1))),
+        titles.repartition(shuffle_width(spark), "movie_id").withColumn("fold", each_of(range(1, folds + 1))),
         "movie_id",
         "fold",
         past=F.slice("series", 1, known),

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.domain import PLAN_PRICES, PLANS, is_active, plan_price
+from viewmill.domain import PLANS, PLAN_PRICES, is_active, plan_price
 from viewmill.functions.columns import as_rows, or_else, present, record
 from viewmill.functions.timestamps import moment
 from viewmill.operators.frames import summarise

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from viewmill.domain import SEED
 from viewmill.functions.columns import each_of, seeded_uniform
 from viewmill.functions.images import is_whole_image, model_input
-from viewmill.operators.frames import project
+from viewmill.operators.frames import project, spread
 from viewmill.sources.raw import load
 
 SIDE = 32
 
 
+def _intact_posters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "movies").where(is_whole_image("poster")), "movie_id")
+
+
 def poster_preprocessing(spark: SparkSession, data_dir: str, *, side: int = SIDE) -> DataFrame:
     """Resize and normalise every intact poster, plain and mirrored, so that all have the shape that a model takes."""
-    posters = (
-        load(spark, data_dir, "movies").where(is_whole_image("poster")).withColumn("mirrored", each_of([False, True]))
-    )
+    posters = (_intact_posters(spark, data_dir).withColumn("mirrored", each_of([False, True])))
     return project(posters, "movie_id", "mirrored", pixels=model_input("poster", side, mirrored=F.col("mirrored")))
 
 
@@ -40,9 +42,7 @@ def poster_augmentation(
     def draw(purpose: str) -> Column:
         return 2 * seeded_uniform(seed, "movie_id", "variant", F.lit(purpose)) - 1
 
-    posters = (
-        load(spark, data_dir, "movies").where(is_whole_image("poster")).withColumn("variant", each_of(range(variants)))
-    )
+    posters = (_intact_posters(spark, data_dir).withColumn("variant", each_of(range(variants))))
     moves = {
         "mirrored": draw("mirror") < 0,
         "degrees": draw("turn") * max_degrees,

@@ -194,18 +194,9 @@ def held_out_forest_scores(
         list(dict.fromkeys(setting.recipe for setting in settings)),
         sorted({setting.max_depth for setting in settings}),
     )
-    points = rows.withColumn("point", vector_to_array(F.col("features")))
+    points = project(rows, "label", "fold", id="user_id", point=vector_to_array(F.col("features")))
     scores = materialize(
-        sharded_forest_scores(
-            points,
-            "user_id",
-            dict(enumerate(recipes)),
-            depths,
-            range(1, folds + 1),
-            trees=trees,
-            seed=seed,
-            rows_per_shard=rows_per_shard,
-        )
+        sharded_forest_scores(points, recipes, depths, folds, trees=trees, seed=seed, rows_per_shard=rows_per_shard)
     )
     places = [
         (index, recipes.index(setting.recipe), depths.index(setting.max_depth))
