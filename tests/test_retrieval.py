@@ -7,10 +7,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support.compare import assert_same_rows, query
+from tests.support.compare import assert_matches_sql, assert_same_rows, query
 from tests.support.tables import frame, given_rows, land
+from viewmill.catalog import sql_statement
 from viewmill.functions.embedding import digest_encoder
 from viewmill.plans.recommend.collaborative import item_based_recommendations
+from viewmill.plans.recommend.content import hybrid_recommendations
 from viewmill.plans.retrieval.chunk_index import sync_chunk_index
 from viewmill.plans.retrieval.keyword_search import corrective_retrieval
 from viewmill.session import small_frame
@@ -52,6 +54,12 @@ def test_viewers_who_have_seen_all_near_titles_are_scored_exactly(spark, tmp_pat
     assert (picks[1].movie_id, picks[1].score) == (3, pytest.approx(true_item_scores(data).at[1, 3]))
 
 
+def test_hybrid_picks_include_obscure_look_alikes(spark, data_dir):
+    assert_matches_sql(
+        hybrid_recommendations(spark, data_dir, well_known=60), sql_statement(hybrid_recommendations), data_dir
+    )
+
+
 @pytest.mark.job("rating_latent_factors")
 def test_taste_factors_are_the_leading_singular_vectors(run, data_dir):
     stars = matrix(

@@ -64,7 +64,7 @@ def share_gaps(rows: DataFrame, is_current: Column, columns: Sequence[str], tole
     sizes = summarise(counts, "column_name", old_rows=F.sum("old"), new_rows=F.sum("new"))
     before, after = ratio("old", "old_rows", 0), ratio("new", "new_rows", 0)
     return project(
-        counts.join(F.broadcast(sizes), "column_name"),
+        lookup(counts, sizes, "column_name"),
         "column_name",
         "value",
         baseline_share=before,
@@ -134,6 +134,7 @@ def period_drift(
 
 def _value_changes(counts: DataFrame, periods: DataFrame, period: str) -> DataFrame:
     """A value votes +1 in its own period and -1 in the next, so that only changes leave a balance."""
+    # One row per calendar period and column, however many rows the table has.
     successors = F.broadcast(periods.select(period, "column_name", "next_period"))
     votes = counts.where(present("value")).join(successors, [period, "column_name"]).select(
         "column_name", "value", as_rows([record(at=F.col(period), vote=1), record(at=F.col("next_period"), vote=-1)])

@@ -66,6 +66,7 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     verdicts = small_frame(
         store.spark, calendar, "event_date date, status string, failed_checks string, extracted_rows bigint"
     )
+    # At most one row per calendar day.
     good_days = F.broadcast(verdicts.where(F.col("status") == "loaded"))
     accepted = staged.join(good_days, "event_date", "left_semi").withColumns(
         {"session_bucket": session_bucket("watch_minutes"), "loaded_at": moment(datetime.now(UTC).replace(tzinfo=None))}
