@@ -27,7 +27,10 @@ class JobRun:
 
 class JobRuns:
     def __init__(self, spark: SparkSession, data_dir: str, warehouses: Path, pool: Executor):
-        self.spark, self.data_dir, self.warehouses, self.pool = spark, data_dir, warehouses, pool
+        self.spark = spark
+        self.data_dir = data_dir
+        self.warehouses = warehouses
+        self.pool = pool
         self.started: dict[str, Future] = {}
 
     def start(self, name: str) -> Future:
@@ -39,7 +42,8 @@ class JobRuns:
         return self.start(name).result()
 
     def _run(self, name: str) -> JobRun:
-        job, store = jobs()[name], Warehouse(self.spark, str(self.warehouses / name))
+        job = jobs()[name]
+        store = Warehouse(self.spark, str(self.warehouses / name))
         arguments = [store.root] if "warehouse" in inspect.signature(job).parameters else []
         frame = job(self.spark, self.data_dir, *arguments)
         return JobRun(frame, frame.collect(), store)

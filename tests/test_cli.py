@@ -30,7 +30,8 @@ def test_a_job_takes_settings_and_writes_its_result(spark, tmp_path):
 
 
 def test_sql_over_the_raw_tables(spark, tmp_path):
-    data, statement = given_dir("sf0.001"), "SELECT user_id FROM {users} WHERE plan = :plan"
+    data = given_dir("sf0.001")
+    statement = "SELECT user_id FROM {users} WHERE plan = :plan"
     assert (
         main(["sql", statement, "--data", data, "--set", "plan=Basic", "--output", str(tmp_path / "out")], spark) == 0
     )

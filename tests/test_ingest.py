@@ -115,7 +115,8 @@ def test_change_log_in_batches_with_a_replay(spark, store, data_dir):
 
 
 def test_upsert_in_batches_with_a_replay(spark, store, data_dir):
-    events, early = load(spark, data_dir, "watch_events"), F.year("received_at") < 2025
+    events = load(spark, data_dir, "watch_events")
+    early = F.year("received_at") < 2025
     for batch in (early, ~early, early):
         stored = upsert_events(events.where(batch), store)
     assert_matches_sql(stored, sql_statement(watch_event_upsert), data_dir)
@@ -130,7 +131,8 @@ def test_a_stop_between_the_write_and_the_mark_neither_loses_nor_doubles(spark,
     def stop(*_):
         raise KeyboardInterrupt
 
-    target, events = store.table("events"), frame(spark, "watch_events", [view(1, 1), view(2, 2), view(2, 2)])
+    target = store.table("events")
+    events = frame(spark, "watch_events", [view(1, 1), view(2, 2), view(2, 2)])
     load_new_rows(events.where(F.col("event_id") == 1), target)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(warehouse, "create_document", stop)
@@ -178,7 +180,8 @@ def test_clean_events_are_rebuilt_from_storage_and_read_narrowly(spark, store, t
 
 
 def test_ratings_are_checked_against_those_already_stored(spark, store):
-    users, movies = frame(spark, "users", [{"user_id": 1}]), frame(spark, "movies", [{"movie_id": 1}, {"movie_id": 2}])
+    users = frame(spark, "users", [{"user_id": 1}])
+    movies = frame(spark, "movies", [{"movie_id": 1}, {"movie_id": 2}])
     offers = [
         {"rating_id": number, "user_id": 1, "movie_id": title, "stars": 5} for number, title in enumerate([1, 1, 2])
     ]

@@ -13,7 +13,7 @@ from tests.support.tables import frame, given_rows
 from viewmill.functions.images import model_input
 from viewmill.operators.learning import Forest, feature_vector, fit_model
 from viewmill.operators.sampling import stratified_split
-from viewmill.plans.models.selection import ForestSetting, held_out_forest_scores
+from viewmill.plans.models.tuning import ForestSetting, held_out_forest_scores, settings_to_try
 from viewmill.plans.models.viewers import HABITS
 from viewmill.session import small_frame
 from viewmill.streaming.scoring import stream_churn_scores
@@ -53,7 +53,9 @@ def test_the_learning_curve_closes_its_gap(run, samples):
 @pytest.mark.job("churn_train_and_score")
 def test_the_churn_model_learns_from_training_rows_only_and_serves_a_stream(spark, run, samples, data_dir):
     users = run.table.merge(samples, on="user_id", validate="1:1")
-    valid, train, test = users[users.valid], users[users.split == "train"], users[users.split == "test"]
+    valid = users[users.valid]
+    train = users[users.split == "train"]
+    test = users[users.split == "test"]
     assert len(users) == len(samples) and users[~users.valid].churn_probability.isna().all()
     assert run.store.read("churn_rejects").count() == (~users.valid).sum() > 0
     assert (test.churned.value_counts() - valid.churned.value_counts() / 4).abs().max() <= 1
@@ -94,9 +96,16 @@ def test_tuning_marks_one_winner_and_grades_it(run):
     assert trials.threshold.count() == trials.test_auc.count() == 1
 
 
+def test_a_random_search_draws_distinct_points_of_the_grid():
+    drawn = settings_to_try("random", 30, seed=1)
+    assert len(set(drawn)) == 30 and set(drawn) < set(settings_to_try("grid", 30, seed=1))
+    assert drawn == settings_to_try("random", 30, seed=1) != settings_to_try("random", 30, seed=2)
+
+
 @pytest.mark.job("recursive_feature_elimination")
 def test_elimination_keeps_the_features_that_matter(run):
-    kept, dropped = run.table[run.table.selected], run.table[~run.table.selected]
+    kept = run.table[run.table.selected]
+    dropped = run.table[~run.table.selected]
     assert len(kept) == 8 and {"days_since_last_watch", "tenure_months"} <= set(kept.feature)
     assert kept.importance.sum() == pytest.approx(1)
     assert sorted(dropped.dropped_in_round) == list(range(1, len(dropped) + 1))
@@ -108,7 +117,8 @@ def test_elimination_keeps_the_features_that_matter(run):
 )
 def test_taggers_get_most_unseen_titles_right(name, run):
     titles = run.table
-    english, test = titles[titles.split != "other"], titles[titles.split == "test"]
+    english = titles[titles.split != "other"]
+    test = titles[titles.split == "test"]
     assert len(english) == ((titles.original_lang == "en") & titles.genre.notna()).sum()
     assert test.genre.value_counts().sub(english.genre.value_counts() / 4, fill_value=0).abs().max() <= 1
     assert (

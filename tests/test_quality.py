@@ -26,7 +26,8 @@ GOOD_VIEW = {"user_id": 1, "watch_minutes": 10}
 
 
 def test_reports_wait_until_every_check_can_run_and_passes(spark, store, tmp_path):
-    data, reports = land(tmp_path / "data", users=[GOOD_USER], watch_events=[GOOD_VIEW]), {"risk": revenue_at_risk}
+    data = land(tmp_path / "data", users=[GOOD_USER], watch_events=[GOOD_VIEW])
+    reports = {"risk": revenue_at_risk}
     with pytest.raises(CheckFailed):
         warehouse_readiness_gate(spark, data, store.root, reports=reports, strict=True)
     assert store.latest_report("warehouse_readiness") == {"verdict": "HELD", "failed_checks": ["amount_present"]}

@@ -36,10 +36,8 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 
 
 def test_null_keys_match_only_on_request(spark):
-    rows, table = (
-        small_frame(spark, [(1,), (None,)], "key int"),
-        small_frame(spark, [(1, "a"), (None, "b")], "key int, label string"),
-    )
+    rows = small_frame(spark, [(1,), (None,)], "key int")
+    table = small_frame(spark, [(1, "a"), (None, "b")], "key int, label string")
     assert_same_rows(lookup(rows, table, "key"), [(1, "a"), (None, None)])
     assert_same_rows(lookup(rows, table, "key", match_nulls=True), [(1, "a"), (None, "b")])
     assert_same_rows(
@@ -49,7 +47,8 @@ def test_null_keys_match_only_on_request(spark):
 
 
 def test_validated_join_refuses_to_multiply_rows(spark):
-    many, one = small_frame(spark, zip([1, 1, 2]), "key int"), small_frame(spark, zip([1, 2]), "key int")
+    many = small_frame(spark, zip([1, 1, 2]), "key int")
+    one = small_frame(spark, zip([1, 2]), "key int")
     assert validated_join(many, one, ["key"], "m:1").count() == 3
     with pytest.raises(CheckFailed, match="right side"):
         validated_join(one, many, ["key"], "m:1")

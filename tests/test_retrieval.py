@@ -178,7 +178,8 @@ def test_the_chunk_index_follows_edits_and_deletions(spark, store):
         )
 
     assert sync({1: "Stays", 2: "Changes", 3: "Vanishes", 4: "Is withdrawn", 5: "Has poison"})[1] == [4, 0, 0]
-    later, withdrawn = {1: "Stays", 2: "Changed", 4: "Is withdrawn"}, small_frame(spark, [(4,)], "movie_id bigint")
+    later = {1: "Stays", 2: "Changed", 4: "Is withdrawn"}
+    withdrawn = small_frame(spark, [(4,)], "movie_id bigint")
     assert sync(later, deleted=withdrawn) == ({1: "Stays", 2: "Changed"}, [1, 1, 3])
     files = store.read("catalog_chunks").inputFiles()
     assert sync(later, deleted=withdrawn)[1] == [0, 2, 0]

@@ -91,7 +91,8 @@ def test_prediction_measures(spark):
 @pytest.mark.job("robust_penalized_fits")
 def test_each_loss_is_at_its_minimum(run, samples):
     x = with_intercept(standardised(samples[["tenure_months", "days_since_last_watch", "support_tickets_count"]]))
-    y, idle = samples.watch_minutes_avg.to_numpy(), samples.days_since_last_watch.to_numpy().clip(1)
+    y = samples.watch_minutes_avg.to_numpy()
+    idle = samples.days_since_last_watch.to_numpy().clip(1)
     d = 1.35 * math.sqrt(np.linalg.lstsq(x, y)[1][0] / len(y))
     losses = {
         "ols": lambda r, b: r @ r,
@@ -116,7 +117,8 @@ def test_curves_are_the_best_of_their_kind(run, samples):
     assert len(run.rows) == 9
     for row in run.rows:
         users = samples[(samples.plan == row.plan) & (samples.tenure_months >= 0)]
-        x, y = users.tenure_months.to_numpy(float), users.watch_minutes_avg.to_numpy()
+        x = users.tenure_months.to_numpy(float)
+        y = users.watch_minutes_avg.to_numpy()
         position = (x - x.min()) / np.ptp(x)
         cubic = np.vander(position, 4)
         designs = {
@@ -149,8 +151,10 @@ def test_principal_components(run, samples):
 @pytest.mark.job("churn_logistic_baseline")
 def test_the_logistic_baseline_matches_newtons_method(run, samples):
     design = pd.get_dummies(samples[[*BEHAVIOUR, "country", "plan"]], drop_first=True)
-    x, y = with_intercept(standardised(design)), samples.churned.to_numpy()
-    penalty, weights = np.diag([0.0] + [1.0] * design.shape[1]), np.zeros(x.shape[1])
+    x = with_intercept(standardised(design))
+    y = samples.churned.to_numpy()
+    penalty = np.diag([0.0] + [1.0] * design.shape[1])
+    weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - y) + penalty @ weights)

@@ -21,7 +21,8 @@ NOON = datetime(2025, 1, 10, 12)
 
 
 def view(event_id: int, hours: float, **fields) -> dict:
-    started, received = NOON + timedelta(hours=hours), NOON + timedelta(days=1, seconds=event_id)
+    started = NOON + timedelta(hours=hours)
+    received = NOON + timedelta(days=1, seconds=event_id)
     return {
         "event_id": event_id,
         "user_id": 1,

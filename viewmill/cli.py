@@ -60,7 +60,8 @@ def _copy_new_events(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _train_churn(spark: SparkSession, options: argparse.Namespace) -> str:
     """Train and save the churn model, and record which data it saw."""
-    samples, store = load(spark, options.data, "churn_samples"), Warehouse(spark, options.warehouse)
+    samples = load(spark, options.data, "churn_samples")
+    store = Warehouse(spark, options.warehouse)
     train_churn_model(samples, store)
     report = store.latest_report("churn_training")
     record_manifest(samples, store, report["auc"])

@@ -72,11 +72,10 @@ def separated_chunks(text: ColumnOrName, max_characters: int, overlap_characters
                 if start < end and piece_end - start > max_characters:
                     yield whole[start:end]
                     start = max(start, end - overlap_characters)
-                start, end, piece_start = (
-                    (piece_start if start == end else start),
-                    piece_end,
-                    piece_end + len(separator),
-                )
+                if start == end:
+                    start = piece_start
+                end = piece_end
+                piece_start = piece_end + len(separator)
             yield whole[start:end]
 
     return _chunked(text, pack)

@@ -34,26 +34,24 @@ def embedded(text: ColumnOrName, encoder: TokenEncoder, batch_size: int = 4096)
     once. The embedding is null without tokens or if they cancel out.
     """
 
+    def encode(tokens: list[str]) -> np.ndarray:
+        batches = [encoder(tokens[start : start + batch_size]) for start in range(0, len(tokens), batch_size)]
+        return np.concatenate(batches, dtype=float) if batches else np.zeros((0, 1))
+
     @F.arrow_udf("token_count bigint, embedding array<double>")
     def embed(texts: pa.Array) -> pa.Array:
         pieces = pc.ascii_split_whitespace(texts)
         is_token = pc.not_equal(pieces.flatten(), "")
-        owner, tokens = (
-            np.asarray(pc.list_parent_indices(pieces).filter(is_token)),
-            pieces.flatten().filter(is_token).dictionary_encode(),
-        )
-        distinct, token = tokens.dictionary.to_pylist(), np.asarray(tokens.indices)
-        encoded = [
-            np.asarray(encoder(distinct[start : start + batch_size]), float)
-            for start in range(0, len(distinct), batch_size)
-        ]
-        axes = np.concatenate(encoded or [np.zeros((0, 1))]).T.copy()
-        sums = np.stack([np.bincount(owner, axis[token], len(texts)) for axis in axes], axis=1)
+        owner = np.asarray(pc.list_parent_indices(pieces).filter(is_token))
+        tokens = pieces.flatten().filter(is_token).dictionary_encode()
+
+        # Summing one axis at a time avoids a matrix with a row for every token of the batch.
+        axes = encode(tokens.dictionary.to_pylist()).T.copy()
+        sums = np.stack([np.bincount(owner, axis[np.asarray(tokens.indices)], len(texts)) for axis in axes], axis=1)
         lengths = np.linalg.norm(sums, axis=1)
         with np.errstate(invalid="ignore"):
             embeddings = from_matrix(sums / lengths[:, None], missing=lengths == 0)
-        return pa.StructArray.from_arrays(
-            [pa.array(np.bincount(owner, minlength=len(texts))), embeddings], ["token_count", "embedding"]
-        )
+        counts = pa.array(np.bincount(owner, minlength=len(texts)))
+        return pa.StructArray.from_arrays([counts, embeddings], ["token_count", "embedding"])
 
     return embed(F.lower(or_else(text, "")))

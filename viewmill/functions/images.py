@@ -57,16 +57,17 @@ def _source_points(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where each output pixel's centre lies in its original, from 0 to 1 down and across."""
     down, across = (np.indices((side, side)).reshape(2, -1) + 0.5) / side - 0.5
-    y, x, sine, cosine = down - shift_y, across - shift_x, np.sin(np.radians(degrees)), np.cos(np.radians(degrees))
+    y = down - shift_y
+    x = across - shift_x
+    sine = np.sin(np.radians(degrees))
+    cosine = np.cos(np.radians(degrees))
     return y * cosine - x * sine + 0.5, (x * cosine + y * sine) * (1 - 2 * mirrored) + 0.5
 
 
 def _sample(images: pa.StructArray, down: np.ndarray, across: np.ndarray) -> np.ndarray:
     height, width = (np.asarray(images.field(name), dtype=np.int64)[:, None] for name in ("height", "width"))
-    pixels, origin = (
-        np.asarray(pc.list_flatten(images.field("pixels")), dtype=float),
-        np.cumsum(height * width, axis=0) - height * width,
-    )
+    pixels = np.asarray(pc.list_flatten(images.field("pixels")), dtype=float)
+    origin = np.cumsum(height * width, axis=0) - height * width
 
     def neighbours(position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         exact = np.clip(position * size - 0.5, 0, size - 1)
@@ -76,7 +77,8 @@ def _sample(images: pa.StructArray, down: np.ndarray, across: np.ndarray) -> np.
     def blend(first: np.ndarray, second: np.ndarray, share: np.ndarray) -> np.ndarray:
         return first + (second - first) * share
 
-    (top, bottom, lower), (left, right, further) = neighbours(down, height), neighbours(across, width)
+    top, bottom, lower = neighbours(down, height)
+    left, right, further = neighbours(across, width)
     upper_line, lower_line = (
         blend(pixels[origin + line * width + left], pixels[origin + line * width + right], further)
         for line in (top, bottom)

@@ -39,7 +39,8 @@ def numeric_drift(
         gap=F.max(F.abs(ratio("old_below", "old_below_total") - ratio("new_below", "new_below_total"))),
     )
     every_feature = small_frame(rows.sparkSession, zip(features), "feature string").join(compared, "feature", "left")
-    n, m = F.col("baseline_count").cast("double"), F.col("current_count").cast("double")
+    n = F.col("baseline_count").cast("double")
+    m = F.col("current_count").cast("double")
     p_value = kolmogorov_p_value(F.col("gap") * F.sqrt(ratio(n * m, n + m)))
     return project(
         every_feature.fillna(0, ["baseline_count", "current_count"]),
@@ -62,7 +63,8 @@ def share_gaps(rows: DataFrame, is_current: Column, columns: Sequence[str], tole
         summarise(both, "column_name", "value", old=F.count_if(~F.col("current")), new=F.count_if("current"))
     )
     sizes = summarise(counts, "column_name", old_rows=F.sum("old"), new_rows=F.sum("new"))
-    before, after = ratio("old", "old_rows", 0), ratio("new", "new_rows", 0)
+    before = ratio("old", "old_rows", 0)
+    after = ratio("new", "new_rows", 0)
     return project(
         lookup(counts, sizes, "column_name"),
         "column_name",
@@ -80,46 +82,14 @@ def period_drift(
 
     One scan reduces the rows to counts per period and value, and all comparisons work on those.
     """
-    nothing = F.lit(None)
-    cells = [
-        record(column_name=name, value=nothing.cast("string"), number=F.col(name).cast("double")) for name in numeric
-    ]
-    cells += [
-        record(column_name=name, value=F.col(name).cast("string"), number=nothing.cast("double"))
-        for name in categorical
-    ]
-    counts = materialize(
-        summarise(
-            rows.select(period, as_rows(cells)),
-            period,
-            "column_name",
-            "value",
-            rows=F.count("*"),
-            nulls=F.count_if(F.col("value").isNull() & F.col("number").isNull()),
-            low=F.min("number"),
-            high=F.max("number"),
-        )
-    )
-    in_order = Window.partitionBy("column_name").orderBy(period)
-    null_rate = F.round(F.sum("nulls").cast("decimal(20,0)") / F.sum("rows"), 4)
-    periods = project(
-        summarise(counts, period, "column_name", null_rate=null_rate, low=F.min("low"), high=F.max("high")),
-        period,
-        "column_name",
-        "null_rate",
-        change=F.col("null_rate") - F.lag("null_rate").over(in_order),
-        range_widened=is_true(
-            (F.col("low") < F.lag("low").over(in_order)) | (F.col("high") > F.lag("high").over(in_order))
-        ),
-        next_period=F.lead(period).over(in_order),
-    )
-    report = periods.where(present("change")).join(
-        _value_changes(counts, periods, period), [period, "column_name"], "left"
-    )
+    counts = materialize(_counts_per_period(rows, period, numeric, categorical))
+    periods = _period_changes(counts, period)
+    values = _value_changes(counts, periods, period)
     null_drift = F.abs("change") > F.lit(null_threshold).cast("decimal(9,8)")
-    appeared, vanished = known_elements("appeared"), known_elements("vanished")
+    appeared = known_elements("appeared")
+    vanished = known_elements("vanished")
     return project(
-        report,
+        periods.where(present("change")).join(values, [period, "column_name"], "left"),
         period,
         "column_name",
         null_rate=F.col("null_rate").cast("double"),
@@ -132,6 +102,45 @@ def period_drift(
     )
 
 
+def _counts_per_period(rows: DataFrame, period: str, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """One row per period and value of a categorical column, and one per period for a numeric column."""
+
+    def cell(name: str, value: Column | None = None, number: Column | None = None) -> Column:
+        return record(column_name=name, value=F.lit(value).cast("string"), number=F.lit(number).cast("double"))
+
+    numbers = [cell(name, number=F.col(name)) for name in numeric]
+    categories = [cell(name, value=F.col(name)) for name in categorical]
+    return summarise(
+        rows.select(period, as_rows(numbers + categories)),
+        period,
+        "column_name",
+        "value",
+        rows=F.count("*"),
+        nulls=F.count_if(F.col("value").isNull() & F.col("number").isNull()),
+        low=F.min("number"),
+        high=F.max("number"),
+    )
+
+
+def _period_changes(counts: DataFrame, period: str) -> DataFrame:
+    """Null rates and ranges against the period before. Rates are decimals, so that a threshold is met exactly."""
+    in_order = Window.partitionBy("column_name").orderBy(period)
+
+    def earlier(name: str) -> Column:
+        return F.lag(name).over(in_order)
+
+    null_rate = F.round(F.sum("nulls").cast("decimal(20,0)") / F.sum("rows"), 4)
+    return project(
+        summarise(counts, period, "column_name", null_rate=null_rate, low=F.min("low"), high=F.max("high")),
+        period,
+        "column_name",
+        "null_rate",
+        change=F.col("null_rate") - earlier("null_rate"),
+        range_widened=is_true((F.col("low") < earlier("low")) | (F.col("high") > earlier("high"))),
+        next_period=F.lead(period).over(in_order),
+    )
+
+
 def _value_changes(counts: DataFrame, periods: DataFrame, period: str) -> DataFrame:
     """A value votes +1 in its own period and -1 in the next, so that only changes leave a balance."""
     # One row per calendar period and column, however many rows the table has.

@@ -18,8 +18,10 @@ _CERTAINTY_LIMIT = 1e-15
 def confusion(actual: ColumnOrName, predicted: ColumnOrName) -> dict[str, Column]:
     """Aggregates for two booleans: the four counts, accuracy, precision, recall and F1, with 0/0 as 0."""
     actual, predicted = as_column(actual), as_column(predicted)
-    tp, fp = F.count_if(actual & predicted), F.count_if(~actual & predicted)
-    fn, tn = F.count_if(actual & ~predicted), F.count_if(~actual & ~predicted)
+    tp = F.count_if(actual & predicted)
+    fp = F.count_if(~actual & predicted)
+    fn = F.count_if(actual & ~predicted)
+    tn = F.count_if(~actual & ~predicted)
     return {
         "tp": tp,
         "fp": fp,
@@ -76,7 +78,8 @@ def calibration(rows: DataFrame, actual: ColumnOrName, score: str, bins: int = 5
 def class_scores(rows: DataFrame, group_by: Sequence[str], actual: str, predicted: str) -> DataFrame:
     """Per group and `label`, the `support`, `correct` count, precision, recall and F1 of a multi-class prediction."""
     roles = as_rows([record(label=F.col(actual), is_actual=True), record(label=F.col(predicted), is_actual=False)])
-    support, claimed = F.count_if("is_actual"), F.count_if(~F.col("is_actual"))
+    support = F.count_if("is_actual")
+    claimed = F.count_if(~F.col("is_actual"))
     correct = F.count_if(F.col("is_actual") & F.col("agrees"))
     return summarise(
         project(rows, *group_by, roles, agrees=F.col(actual) == F.col(predicted)),
@@ -108,12 +111,10 @@ def adjusted_rand_index(cells: DataFrame, first: str, second: str, count: str) -
         groups = summarise(cells, *labels, size=F.sum(count).cast("double"))
         return totals(groups, pairs=or_else(F.sum(F.col("size") * (F.col("size") - 1) / 2), 0.0))["pairs"]
 
-    both, in_first, in_second, everything = (
-        pairs_within(first, second),
-        pairs_within(first),
-        pairs_within(second),
-        pairs_within(),
-    )
+    both = pairs_within(first, second)
+    in_first = pairs_within(first)
+    in_second = pairs_within(second)
+    everything = pairs_within()
     by_chance = in_first * in_second / everything if everything else 0.0
     at_best = (in_first + in_second) / 2
     return (both - by_chance) / (at_best - by_chance) if at_best != by_chance else 1.0

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +71,8 @@ def isolation_score(
     size = min(sample_size, len(pool))
     if size < 2:
         return F.lit(0.5)
-    random, height = np.random.default_rng(seed), math.ceil(math.log2(size))
+    random = np.random.default_rng(seed)
+    height = math.ceil(math.log2(size))
     forest = _isolate([random.choice(pool, size, replace=False) for _ in range(trees)], height, random)
     usual_length, width = _expected_path(size), len(features)
 
@@ -137,7 +138,8 @@ def sharded_forest_scores(
     forests = _grow_in_shards(copies, recipes, max(depths), folds, trees, shards, seed)
 
     def predict(held: pa.Table, forest: pa.Table) -> pa.Table:
-        sums, roots = np.zeros((len(held), len(depths))), forest["roots"].to_pylist()
+        sums = np.zeros((len(held), len(depths)))
+        roots = forest["roots"].to_pylist()
         for index, count in enumerate(roots if len(held) else []):
             part = Trees(*[np.asarray(forest[name][index].values) for name in Trees._fields])
             sums += part.summed_values(to_matrix(held["point"], len(held["point"][0])), count, list(depths))
@@ -161,8 +163,10 @@ def _grow_in_shards(
     def grow(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         recipe, fold, number = (value.as_py() for value in group)
         shard = shard.sort_by("id")
-        points, labels = to_matrix(shard["point"], len(shard["point"][0])), np.asarray(shard["label"], dtype=np.int64)
-        random, share = np.random.default_rng([seed, fold, number]), len(range(number, trees, shards))
+        points = to_matrix(shard["point"], len(shard["point"][0]))
+        labels = np.asarray(shard["label"], dtype=np.int64)
+        random = np.random.default_rng([seed, fold, number])
+        share = len(range(number, trees, shards))
         together = max(1, _SAMPLES_PER_STEP // len(points))
         grown = []
         for roots in (min(together, share - done) for done in range(0, share, together)):
@@ -188,59 +192,61 @@ def _grow(
     max_depth: int,
     random: np.random.Generator,
 ) -> Trees:
-    return Trees(*map(np.concatenate, zip(*_levels(points, labels, trees, recipe, max_depth, random))))
+    """Grow bootstrapped Gini trees on binned features, all nodes of a level at once.
 
-
-def _levels(
-    points: np.ndarray,
-    labels: np.ndarray,
-    trees: int,
-    recipe: ForestRecipe,
-    max_depth: int,
-    random: np.random.Generator,
-) -> Iterator[Trees]:
-    """Grow bootstrapped Gini trees on binned features, all nodes of a level at once."""
+    `node`, `row` and `copies` list, for every row still in play in any tree, where it is and how often it was drawn.
+    """
     size, width = points.shape
     edges = np.quantile(points, np.arange(1, _BINS + 1) / _BINS, axis=0).T
     bins = np.stack([np.searchsorted(cuts[:-1], values) for cuts, values in zip(edges, points.T)], axis=1)
     weight = recipe.positive_weight or max(1, size - labels.sum()) / max(1, labels.sum())
     draws = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in range(trees)])
     node, row = draws.nonzero()
-    copies, nodes, first = draws[node, row].astype(float), trees, 0
-
-    for depth in range(max_depth + 1):
-        every, best = np.arange(nodes), np.full(nodes, np.inf, np.float32)
-        feature, cut = np.zeros(nodes, np.int32), np.zeros(nodes, np.int64)
-        for tried in random.random((width, nodes)).argsort(axis=0)[: math.ceil(math.sqrt(width))]:
-            counts = np.bincount(
-                (labels[row] * _BINS + bins[row, tried[node]]) * nodes + node, copies, 2 * _BINS * nodes
-            )
-            below = counts.astype(np.float32).reshape(2, _BINS, nodes).cumsum(axis=1)
-            total = below[:, -1]
-            impurity = _gini(below, weight, recipe.min_leaf) + _gini(total[:, None] - below, weight, recipe.min_leaf)
-            place = impurity.argmin(axis=0)
-            better = impurity[place, every] < best
-            best[better], feature[better], cut[better] = impurity[place, every][better], tried[better], place[better]
-
-        splits = (best < _gini(total, weight, 1) * (1 - 1e-6)) & (depth < max_depth)
-        child = 2 * (np.cumsum(splits) - 1)
-        left = np.where(splits, first + nodes + child, first + every).astype(np.int32)
-        yield Trees(
-            feature,
-            np.where(splits, edges[feature, cut], np.inf),
-            left,
-            (weight * total[1] / (total[0] + weight * total[1])).astype(np.float32),
+    copies = draws[node, row].astype(float)
+
+    levels, nodes, earlier_nodes = [], trees, 0
+    while nodes:
+        tried = random.random((width, nodes)).argsort(axis=0)[: math.ceil(math.sqrt(width))]
+        cells = ((labels[row] * _BINS + bins[row, features[node]]) * nodes + node for features in tried)
+        histograms = np.stack(
+            [np.bincount(cell, copies, 2 * _BINS * nodes).reshape(2, _BINS, nodes) for cell in cells],
+            axis=1,
+            dtype=np.float32,
         )
-        if not splits.any():
-            return
-        moving = splits[node]
-        node, row, copies = node[moving], row[moving], copies[moving]
-        node, first, nodes = child[node] + (bins[row, feature[node]] > cut[node]), first + nodes, 2 * int(splits.sum())
+        choice, cut, improves = _best_cuts(histograms, weight, recipe.min_leaf)
+        feature = tried[choice, np.arange(nodes)]
+        splits = improves & (len(levels) < max_depth)
+
+        first_child = 2 * (np.cumsum(splits) - 1)
+        left = earlier_nodes + np.where(splits, nodes + first_child, np.arange(nodes))
+        negatives, positives = histograms[:, 0].sum(axis=1)
+        share = weight * positives / (negatives + weight * positives)
+        threshold = np.where(splits, edges[feature, cut], np.inf)
+        levels.append(Trees(feature.astype(np.int32), threshold, left.astype(np.int32), share.astype(np.float32)))
+
+        node, row, copies = [values[splits[node]] for values in (node, row, copies)]
+        node = first_child[node] + (bins[row, feature[node]] > cut[node])
+        earlier_nodes += nodes
+        nodes = 2 * int(splits.sum())
+    return Trees(*map(np.concatenate, zip(*levels)))
+
+
+def _best_cuts(
+    histograms: np.ndarray, positive_weight: float, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From counts by (label, tried feature, bin, node): each node's best feature and bin, and whether it helps."""
+    below = histograms.cumsum(axis=2)
+    whole = below[:, :, -1:]
+    impurity = _gini(below, positive_weight, min_leaf) + _gini(whole - below, positive_weight, min_leaf)
+    candidates = impurity.reshape(-1, histograms.shape[-1])
+    choice, cut = np.divmod(candidates.argmin(axis=0), _BINS)
+    return choice, cut, candidates.min(axis=0) < _gini(whole[:, 0, 0], positive_weight, 1) * (1 - 1e-6)
 
 
 def _gini(counts: np.ndarray, positive_weight: float, min_rows: int) -> np.ndarray:
     """Weighted impurity of sides given as (negatives, positives); infinite for a side that is too small."""
-    negatives, positives = counts[0], counts[1] * np.float32(positive_weight)
+    negatives = counts[0]
+    positives = counts[1] * np.float32(positive_weight)
     return np.where(
         counts[0] + counts[1] >= min_rows,
         negatives * positives / (negatives + positives + np.float32(1e-12)),

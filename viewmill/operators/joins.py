@@ -94,7 +94,8 @@ def join_valid_at(
     the stretch that no earlier one covers. A fact then matches one row at most, and the large side needs no
     second pass to choose between matches.
     """
-    start, end = F.col(valid_from).cast("timestamp_ntz"), F.col(valid_to).cast("timestamp_ntz")
+    start = F.col(valid_from).cast("timestamp_ntz")
+    end = F.col(valid_to).cast("timestamp_ntz")
     periods = history.withColumn("_end", F.coalesce(end, moment(datetime.max))).where(start < F.col("_end"))
     in_force = (
         with_earlier_maximum(periods, [key], [valid_from, tie_break], "_end", "_covered_until")

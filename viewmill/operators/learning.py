@@ -147,7 +147,8 @@ def cross_predict(
 
 def fold_scores(predictions: DataFrame) -> DataFrame:
     """`rows`, `auc` and `f1` per learner, fold and side (`held_out` or not). With one class, AUC is that of chance."""
-    keys, actual = ["learner", "held_fold", "held_out"], F.col("label") == 1
+    keys = ["learner", "held_fold", "held_out"]
+    actual = F.col("label") == 1
     sided = predictions.withColumn("held_out", F.col("fold") == F.col("held_fold"))
     counted = summarise(sided, *keys, rows=F.count("*"), f1=confusion(actual, "predicted")["f1"])
     return counted.join(roc_auc(sided, keys, actual, "score"), keys).fillna(0.5, ["auc"])

@@ -31,7 +31,8 @@ def with_neighbour_fills(
 
     Interpolation goes by row position. Leading gaps stay null and trailing gaps take the last value.
     """
-    before, after = F.col("before").cast("double"), F.col("after").cast("double")
+    before = F.col("before").cast("double")
+    after = F.col("after").cast("double")
     progress = ratio("rows_before", F.col("rows_before") + F.col("rows_after"))
     return project(
         with_known_neighbours(rows, group_by, order_by, value),

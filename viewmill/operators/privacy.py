@@ -75,7 +75,8 @@ def _ticket_runs(real: DataFrame, column_groups: Sequence[Sequence[str]], bucket
         )
     )
     counts = summarise(combinations, "_column_group", *columns, _count=F.count("*"))
-    first, last = F.col("_reached") - F.col("_count"), F.col("_reached") - 1
+    first = F.col("_reached") - F.col("_count")
+    last = F.col("_reached") - 1
     return stage(
         project(
             with_running_totals(counts, ["_column_group"], columns, _reached="_count"),

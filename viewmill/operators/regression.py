@@ -37,13 +37,16 @@ def line_fits(rows: DataFrame, group_by: Sequence[str], x: str, y: str, variance
     weight = F.col("weight").cast("decimal(38,0)" if whole else "double")
 
     def scatter(a: str, b: str) -> Column:
-        products, sum_a, sum_b = F.sum(weight * F.col(a) * F.col(b)), F.sum(weight * F.col(a)), F.sum(weight * F.col(b))
+        products = F.sum(weight * F.col(a) * F.col(b))
+        sum_a = F.sum(weight * F.col(a))
+        sum_b = F.sum(weight * F.col(b))
         return (F.sum(weight) * products - sum_a * sum_b).cast("double")
 
     xx, xy, yy = scatter(x, x), scatter(x, y), scatter(y, y)
     mean_x, mean_y = (ratio(F.sum(weight * F.col(name)), F.sum(weight)) for name in (x, y))
     excess = yy - variance_ratio * xx
-    slope, deming = ratio(xy, xx), ratio(excess + F.sqrt(excess**2 + 4 * variance_ratio * xy**2), 2 * xy)
+    slope = ratio(xy, xx)
+    deming = ratio(excess + F.sqrt(excess**2 + 4 * variance_ratio * xy**2), 2 * xy)
     lines = summarise(
         points,
         *group_by,
@@ -191,7 +194,8 @@ class LinearProblem:
         self, losses: Mapping[str, RobustLoss], start: np.ndarray, tolerance: float = 5e-6, max_steps: int = 200
     ) -> dict[str, np.ndarray]:
         """Iteratively reweighted least squares, with one pass per step for all losses that are still improving."""
-        fits, improving = dict.fromkeys(losses, start), dict.fromkeys(losses, math.inf)
+        fits = dict.fromkeys(losses, start)
+        improving = dict.fromkeys(losses, math.inf)
         for step in range(max_steps):
             if not improving:
                 break

@@ -49,7 +49,8 @@ def search_shard(queries: pa.Table, documents: pa.Table, select: Selection) -> I
     """
     row, terms, weight = _unpacked(queries)
     shard = _Shard(documents, terms, len(queries))
-    names, skipped = queries["query"].combine_chunks(), queries["skipped"].combine_chunks()
+    names = queries["query"].combine_chunks()
+    skipped = queries["skipped"].combine_chunks()
     located = pc.index_in(skipped.flatten(), pa.array(shard.documents))
     skip_row = np.asarray(pc.list_parent_indices(skipped).filter(located.is_valid()))
     skip_column = np.asarray(located.drop_null())
@@ -79,7 +80,8 @@ class _Shard:
         documents = documents.sort_by("document")
         column, terms, weight = _unpacked(documents)
         encoded = terms.dictionary_encode()
-        term, unknown = np.asarray(encoded.indices), len(encoded.dictionary)
+        term = np.asarray(encoded.indices)
+        unknown = len(encoded.dictionary)
         self.documents = np.asarray(documents["document"])
         self.asked = np.asarray(pc.index_in(asked_terms, encoded.dictionary).fill_null(unknown))
 
@@ -94,7 +96,9 @@ class _Shard:
         self.dense[self.dense_row[term[is_dense]], column[is_dense]] = weight[is_dense]
 
         by_term = np.argsort(term)
-        self.column, self.weight, self.starts = column[by_term], weight[by_term], np.cumsum(lengths) - lengths
+        self.column = column[by_term]
+        self.weight = weight[by_term]
+        self.starts = np.cumsum(lengths) - lengths
         self.lengths = np.where(self.dense_row >= 0, 0, lengths)
 
     def scores(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:

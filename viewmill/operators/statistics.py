@@ -16,6 +16,8 @@ from viewmill.session import small_frame
 # Normal quantiles for a two-sided 5% test with 80% power.
 Z_ALPHA, Z_POWER = 1.96, 0.842
 
+_PAIR = ["column_a", "column_b"]
+
 
 def t_tests(rows: DataFrame, control: Column, treatment: Column, metrics: Sequence[str]) -> DataFrame:
     """Welch's and the pooled t-test for each metric, from one pass. Undefined results are null."""
@@ -70,49 +72,49 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarise(rows, **pairs).select(as_rows(map(F.col, pairs)))
 
 
-def chi_square_tests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cramér's V, as `strength`, and a test of independence for every two categorical columns.
+def _contingency_summaries(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per pair of columns: the table's size and shape, its uncorrected `statistic` and its largest `gap`.
 
-    Empty cells are never listed: each contributes its expected count, and together those are what the observed
-    cells leave of the total. Yates' correction applies at one degree of freedom.
+    Empty cells are never listed. Each contributes its expected count, and together those are what the filled cells
+    leave of the total.
     """
-    pair, pairs = ["column_a", "column_b"], list(combinations(sorted(columns), 2))
     levels = as_rows(
         record(column_a=a, column_b=b, a=F.col(a).cast("string"), b=F.col(b).cast("string")) for a, b in pairs
     )
-    cells = summarise(rows.select(levels).where(present("a", "b")), *pair, "a", "b", observed=F.count("*"))
+    cells = summarise(rows.select(levels).where(present("a", "b")), *_PAIR, "a", "b", observed=F.count("*"))
 
     def margin(*level: str) -> Column:
-        return F.sum("observed").over(Window.partitionBy(*pair, *level)).cast("double")
+        return F.sum("observed").over(Window.partitionBy(*_PAIR, *level)).cast("double")
 
     gap = F.abs(F.col("observed") - F.col("expected"))
-    tables = summarise(
+    height, width = F.count_distinct("a"), F.count_distinct("b")
+    from_empty_cells = F.when(F.count("*") < height * width, F.sum("observed") - F.sum("expected")).otherwise(0)
+    return summarise(
         cells.withColumn("expected", margin("a") * margin("b") / margin()),
-        *pair,
+        *_PAIR,
         pair_rows=F.sum("observed"),
-        height=F.count_distinct("a"),
-        width=F.count_distinct("b"),
-        filled=F.count("*"),
-        from_filled=F.sum(gap**2 / F.col("expected")),
-        from_empty=F.sum("observed") - F.sum("expected"),
+        fewest_levels=F.least(height, width),
+        dof=(height - 1) * (width - 1),
+        statistic=F.sum(gap**2 / F.col("expected")) + from_empty_cells,
         gap=F.max(gap),
     )
-    height, width = F.col("height"), F.col("width")
-    dof = F.coalesce((height - 1) * (width - 1), F.lit(0))
-    plain = F.when(
-        dof > 0, F.col("from_filled") + F.when(F.col("filled") < height * width, F.col("from_empty")).otherwise(0)
-    )
-    # In a two-by-two table all four gaps are equal, so the correction scales the whole statistic.
-    corrected = F.when(
-        dof == 1, plain * ratio(F.greatest(F.col("gap") - 0.5, F.lit(0.0)), "gap", 0) ** 2
-    ).otherwise(plain)
-    every_pair = small_frame(rows.sparkSession, pairs, "column_a string, column_b string").join(tables, pair, "left")
+
+
+def chi_square_tests(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cramér's V, as `strength`, and a test of independence for every two categorical columns."""
+    pairs = list(combinations(sorted(columns), 2))
+    every_pair = small_frame(rows.sparkSession, pairs, "column_a string, column_b string")
+    tables = every_pair.join(_contingency_summaries(rows, pairs), _PAIR, "left").fillna(0, ["pair_rows", "dof"])
+    plain = F.when(F.col("dof") > 0, F.col("statistic"))
+    # In a two-by-two table all four gaps are equal, so Yates' correction scales the whole statistic.
+    yates = ratio(F.greatest(F.col("gap") - 0.5, F.lit(0.0)), "gap", 0) ** 2
+    corrected = F.when(F.col("dof") == 1, plain * yates).otherwise(plain)
     return project(
-        every_pair.fillna(0, ["pair_rows"]),
-        *pair,
+        tables,
+        *_PAIR,
         "pair_rows",
-        strength=F.sqrt(ratio(plain, F.col("pair_rows") * (F.least(height, width) - 1))),
+        strength=F.sqrt(ratio(plain, F.col("pair_rows") * (F.col("fewest_levels") - 1))),
         chi_square=corrected,
-        dof=dof,
-        p_value=chi_square_p_value(corrected, dof),
+        dof="dof",
+        p_value=chi_square_p_value(corrected, "dof"),
     )

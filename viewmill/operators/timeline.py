@@ -17,7 +17,9 @@ from viewmill.sources.storage import materialize
 # A key with more distinct times than this is split into stretches of time.
 TIMES_PER_TASK = 100_000
 
+# Each level's stretches are this many times longer than the last one's, up to what 64 bits can hold.
 _FAN_IN = 32
+_LONGEST_STRETCH = 2**57
 
 
 def _stretch_start(time: Column, length: int) -> Column:
@@ -58,30 +60,32 @@ def _choose(candidates: DataFrame, key: str, gap: int, stretch: int, times_per_t
     """
     candidates = materialize(candidates)
     crowded = materialize(candidates.groupBy(key).count().where(F.col("count") > times_per_task).select(key))
-    if stretch >= 2**57 or crowded.isEmpty():
+    if stretch >= _LONGEST_STRETCH or crowded.isEmpty():
         return _walk(candidates, [key])
 
-    def shortcuts(part: pa.Table) -> pa.Table:
-        part = part.sort_by("at")
-        at, free_from = part["at"].to_numpy(), part["free_from"].to_numpy()
-        following = np.searchsorted(at, free_from)
-        last = np.where(following < len(at), following, np.arange(len(at)))
-        while not np.array_equal(last[last], last):
-            last = last[last]
-        entries = np.searchsorted(at, part["stretch"][0].as_py() + gap) + 1
-        return part.set_column(part.column_names.index("free_from"), "free_from", [free_from[last]]).slice(0, entries)
-
-    split = lookup(candidates, crowded, key, "left_semi", match_nulls=True).withColumn(
-        "stretch", _stretch_start(F.col("at"), stretch)
-    )
-    shortened = split.groupBy(key, "stretch").applyInArrow(shortcuts, split.schema).drop("stretch")
-    entered = _choose(shortened, key, gap, stretch * _FAN_IN, times_per_task)
-    entrances = project(entered, key, stretch=_stretch_start(F.col("at"), stretch), entered_at="at")
-    reached = lookup(
-        split, entrances, [key, "stretch"], "inner", match_nulls=True
-    ).where(F.col("at") >= F.col("entered_at"))
+    own_stretch = _stretch_start(F.col("at"), stretch)
     ordinary = lookup(candidates, crowded, key, "left_anti", match_nulls=True)
-    return _walk(ordinary, [key]).unionByName(_walk(reached, [key, "stretch"]).select(*candidates.columns))
+    split = lookup(candidates, crowded, key, "left_semi", match_nulls=True).withColumn("stretch", own_stretch)
+    shortcuts = split.groupBy(key, "stretch").applyInArrow(lambda part: _shortcuts(part, gap), split.schema)
+    taken = _choose(shortcuts.drop("stretch"), key, gap, stretch * _FAN_IN, times_per_task)
+
+    entrances = project(taken, key, stretch=own_stretch, entered_at="at")
+    entered = lookup(split, entrances, [key, "stretch"], "inner", match_nulls=True)
+    walked = _walk(entered.where(F.col("at") >= F.col("entered_at")), [key, "stretch"])
+    return _walk(ordinary, [key]).unionByName(walked.select(*candidates.columns))
+
+
+def _shortcuts(stretch: pa.Table, gap: int) -> pa.Table:
+    """The times at which a walk could enter one stretch, each with the `free_from` at which it would leave."""
+    stretch = stretch.sort_by("at")
+    at = stretch["at"].to_numpy()
+    free_from = stretch["free_from"].to_numpy()
+    following = np.searchsorted(at, free_from)
+    last = np.where(following < len(at), following, np.arange(len(at)))
+    while not np.array_equal(last[last], last):
+        last = last[last]
+    entrances = np.searchsorted(at, stretch["stretch"][0].as_py() + gap) + 1
+    return stretch.set_column(stretch.column_names.index("free_from"), "free_from", [free_from[last]])[:entrances]
 
 
 def _walk(candidates: DataFrame, group_by: Sequence[str]) -> DataFrame:

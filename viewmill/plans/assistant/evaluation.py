@@ -109,9 +109,11 @@ def assistant_release_gate(
 
 def golden_answer_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check each test answer for the expected refusal, keywords and sources, and for forbidden strings."""
-    should_refuse, refused = F.col("golden.should_refuse"), F.col("refused")
+    should_refuse = F.col("golden.should_refuse")
+    refused = F.col("refused")
     tests = load(spark, data_dir, "assistant_requests").where(present(should_refuse))
-    keywords, sources = known_elements("golden.expected_keywords"), known_elements("golden.relevant_chunk_ids")
+    keywords = known_elements("golden.expected_keywords")
+    sources = known_elements("golden.relevant_chunk_ids")
 
     def mentioned(phrases: Column) -> Column:
         return F.filter(phrases, lambda phrase: F.col("lowered").contains(F.lower(phrase)))

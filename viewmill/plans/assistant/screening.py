@@ -79,7 +79,8 @@ def catalog_content_screening(
     """Keep untrusted feeds out of the retrieval corpus, and blank descriptions that try to instruct the model."""
     matches = [F.col("description").rlike("(?i)" + pattern) for pattern in PLANTED_INSTRUCTION_PATTERNS]
     scanned = load(spark, data_dir, "movies").withColumn("pattern_number", _first_match_number(matches))
-    trusted, suspect = is_one_of("feed", trusted_feeds), present("pattern_number")
+    trusted = is_one_of("feed", trusted_feeds)
+    suspect = present("pattern_number")
     return project(
         scanned,
         "movie_id",

@@ -101,7 +101,8 @@ def fired_alerts(metrics: DataFrame, keys: Sequence[str], rules: Sequence[Mappin
     """One row per rule that a row of metrics breaks, with the `worst_severity` among them. Null metrics never fire."""
 
     def alert(rule: Mapping) -> Column:
-        value, threshold = F.round(F.col(rule["metric"]).cast("double"), 6), float(rule["threshold"])
+        value = F.round(F.col(rule["metric"]).cast("double"), 6)
+        threshold = float(rule["threshold"])
         details = record(rule=rule["rule"], metric_value=value, threshold=threshold, severity=rule["severity"])
         return F.when(_COMPARISONS[rule["fires"]](value, threshold), details)
 

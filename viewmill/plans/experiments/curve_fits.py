@@ -82,7 +82,8 @@ def tenure_curve_fits(spark: SparkSession, data_dir: str, *, knots: int = 8) ->
     Users of equal tenure are merged into one weighted point; the scatter among them is error for every curve.
     """
     samples = load(spark, data_dir, "churn_samples").where(F.col("tenure_months") >= 0)
-    x, y = F.col("tenure_months").cast("double").alias("x"), "watch_minutes_avg"
+    x = F.col("tenure_months").cast("double").alias("x")
+    y = "watch_minutes_avg"
     merged = materialize(
         summarise(samples, "plan", x, users=F.count("*"), y=F.avg(y), scatter=F.var_pop(y) * F.count("*"))
     )

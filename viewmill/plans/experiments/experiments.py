@@ -36,7 +36,9 @@ def experiment_sizing(spark: SparkSession, data_dir: str, *, lift_points: Sequen
         finished=F.count_if("completed"),
         days=F.datediff(day_of(F.max("watch_started")), day_of(F.min("watch_started"))) + 1,
     )
-    sessions, lift, rate = F.col("sessions"), F.col("lift_points"), ratio("finished", "sessions")
+    sessions = F.col("sessions")
+    lift = F.col("lift_points")
+    rate = ratio("finished", "sessions")
     attainable = F.col("finished") * 100 + lift * sessions <= sessions * 100
     per_arm = F.when(attainable, sample_size_per_arm(rate, rate + lift / 100))
     return project(
@@ -120,7 +122,8 @@ def rollout_diff_in_diff(
     events = load(spark, data_dir, "watch_events").where(
         present("country", "watch_started") & has_valid_minutes() & F.col("device").isin(*DEVICES)
     )
-    treated, after = F.col("device") == treated_device, F.col("watch_started") >= moment(rolled_out)
+    treated = F.col("device") == treated_device
+    after = F.col("watch_started") >= moment(rolled_out)
     cells = {
         f"{arm}_{period}": F.avg(F.when(in_arm & in_period, F.col("watch_minutes")))
         for arm, in_arm in (("treated", treated), ("control", ~treated))

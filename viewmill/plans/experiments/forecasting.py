@@ -47,7 +47,8 @@ def monthly_kpi_series(
     def facts(rows: DataFrame, metric: str, amount: Column, first: Column, last: Column) -> DataFrame:
         return project(rows, "user_id", metric=F.lit(metric), first=first, last=last, amount=amount.cast("double"))
 
-    watched, opened = _month_index("watch_started", first_month), _month_index("created_at", first_month)
+    watched = _month_index("watch_started", first_month)
+    opened = _month_index("created_at", first_month)
     # A subscription counts in the months whose first day it covers.
     billed_from = _month_index(F.date_sub("start_date", 1), first_month) + 1
     billed_until = or_else(_month_index(F.date_sub("end_date", 1), first_month), months)

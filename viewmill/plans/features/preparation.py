@@ -86,7 +86,8 @@ def feature_scaling_binning(
     spark: SparkSession, data_dir: str, *, column: str = "watch_minutes_avg", bins: int = 3
 ) -> DataFrame:
     """Put one feature on standard, min-max, robust and log scales, and bin it by width and by frequency."""
-    samples, x = load(spark, data_dir, "churn_samples"), F.col(column)
+    samples = load(spark, data_dir, "churn_samples")
+    x = F.col(column)
     cuts = {f"cut_{index}": index / bins for index in range(1, bins)}
     measured = totals(samples, mean=F.avg(x), deviation=F.stddev_pop(x), low=F.min(x), high=F.max(x))
     measured |= overall_quantiles(samples, x, q1=0.25, median=0.5, q3=0.75, **cuts)

@@ -25,7 +25,8 @@ def field_changes(old: Column, new: Column) -> Column:
     def has_more_values(one: Column, other: Column) -> Column:
         return F.array_size(F.array_except(F.array_compact(one["allowed_values"]), other["allowed_values"])) > 0
 
-    was_nullable, is_nullable = or_else(old["nullable"], True), or_else(new["nullable"], True)
+    was_nullable = or_else(old["nullable"], True)
+    is_nullable = or_else(new["nullable"], True)
     edits = all_labels(
         {
             "type_changed": ~old["type"].eqNullSafe(new["type"]),

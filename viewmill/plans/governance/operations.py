@@ -71,7 +71,8 @@ def costly_query_flags(spark: SparkSession, data_dir: str, *, usd_per_tib: float
 
 def incident_severity() -> Column:
     """SEV1 to SEV4 from an incident's reach, revenue impact, workaround and data loss."""
-    revenue, stuck = is_true("revenue_impact"), ~is_true("workaround_exists")
+    revenue = is_true("revenue_impact")
+    stuck = ~is_true("workaround_exists")
     reach = or_else("users_affected_pct", 0)
     return first_label(
         {

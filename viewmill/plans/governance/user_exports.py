@@ -32,11 +32,13 @@ def premium_user_export(spark: SparkSession, data_dir: str, warehouse: str | Non
     store = Warehouse(spark, warehouse)
     users = load(spark, data_dir, "users").where(is_active() & (F.col("plan") == "Premium"))
     selected = users.select("user_id", "name", "country", "signup_date")
-    csv_path, json_path = store.new_export("premium_users_csv"), store.new_export("premium_users_json")
+    csv_path = store.new_export("premium_users_csv")
+    json_path = store.new_export("premium_users_json")
     write_csv(selected, csv_path)
     write_json(selected, json_path)
 
-    from_csv, from_json = read_csv(spark, csv_path, selected.schema), read_json(spark, json_path, selected.schema)
+    from_csv = read_csv(spark, csv_path, selected.schema)
+    from_json = read_json(spark, json_path, selected.schema)
     in_csv, in_json = fingerprint(from_csv, []).union(fingerprint(from_json, [])).collect()
     if in_csv != in_json:
         raise CheckFailed(f"{csv_path} and {json_path} do not hold the same rows")
@@ -83,7 +85,8 @@ def synthetic_users_export(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
     """Export a stand-in for the users that keeps their distributions, after checking that no real email leaks."""
-    store, users = Warehouse(spark, warehouse), load(spark, data_dir, "users")
+    store = Warehouse(spark, warehouse)
+    users = load(spark, data_dir, "users")
     synthetic = materialize(synthesize_users(users, seed))
     if leaks := leaked_rows(synthetic, users, "email").count():
         raise CheckFailed(f"{leaks} synthetic users have a real email")

@@ -23,7 +23,8 @@ def sync_billing_events(feed: DataFrame, store: Warehouse) -> DataFrame:
     checked = feed.withColumn(
         "reason", first_label({"malformed": malformed, "unknown_type": ~is_one_of("event_type", BILLING_EVENT_TYPES)})
     )
-    events, rejects = store.table("subscription_events"), store.table("rejected_subscription_events")
+    events = store.table("subscription_events")
+    rejects = store.table("rejected_subscription_events")
     unseen = first_unseen(checked.where(F.col("reason").isNull()), events.read(like=feed), ["event_id"], ["seq"])
     judged = materialize(
         checked.join(project(unseen, "seq", accepted=F.lit("loaded")), "seq", "left").withColumn(

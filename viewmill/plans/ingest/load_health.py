@@ -60,7 +60,8 @@ def daily_health(rows: DataFrame, source: str, time: str, through: date | str |
         z_score=F.round(ratio(F.col("row_count") - usual, F.stddev_samp("row_count").over(history), 0), 6),
         elapsed_hours=elapsed("latest", midnight("event_date") + F.lit(NIGHTLY_RUN_AFTER), HOUR),
     )
-    anomalous, age = F.abs("z_score") > ANOMALY_Z, freshness("elapsed_hours", EXPECTED_INTERVAL_HOURS)
+    anomalous = F.abs("z_score") > ANOMALY_Z
+    age = freshness("elapsed_hours", EXPECTED_INTERVAL_HOURS)
     severity = first_label(
         {"P1": (age == "critical") | (F.col("z_score") < COLLAPSE_Z), "P2": (age == "late") | anomalous}, "P3"
     )

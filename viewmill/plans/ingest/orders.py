@@ -76,7 +76,8 @@ def merge_order_changes(log: DataFrame, store: Warehouse, *, strict: bool = Fals
     The table records how far into the log it is, so a replayed stretch is skipped and cannot revive a deleted
     order. Entries without an order or with an unknown operation are set aside, or with `strict` stop the merge.
     """
-    orders, set_aside = store.table("orders"), store.table("unapplied_order_changes")
+    orders = store.table("orders")
+    set_aside = store.table("unapplied_order_changes")
     applied_through = orders.properties.get("applied_through")
     pending = log if applied_through is None else log.where(F.col("seq") > applied_through)
     applicable = is_applicable_change("order_id")

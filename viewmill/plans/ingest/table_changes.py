@@ -33,7 +33,8 @@ def insert_ratings(
 
     With `strict`, any violation raises `CheckFailed` before anything is written.
     """
-    ratings, refusals = store.table("ratings"), store.table("refused_ratings")
+    ratings = store.table("ratings")
+    refusals = store.table("refused_ratings")
     defaulted = offered.withColumn(
         "rated_on", F.coalesce("rating_date", day_of(moment(default_date)))
     ).drop("rating_date")

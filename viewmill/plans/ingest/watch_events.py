@@ -35,7 +35,8 @@ def upsert_events(batch: DataFrame, store: Warehouse) -> DataFrame:
         }
     )
     checked = batch.withColumn("reasons", reasons)
-    quarantine, events = store.table("quarantined_watch_events"), store.table("current_watch_events")
+    quarantine = store.table("quarantined_watch_events")
+    events = store.table("current_watch_events")
     quarantine.append(
         not_yet_logged(checked.where(F.size("reasons") > 0), quarantine.read(like=checked), ["event_id", "received_at"])
     )
@@ -73,7 +74,8 @@ def load_new_rows(source: DataFrame, target: Table, stamp: str = "received_at")
     mark = state.get("high_water_mark")
     fresh = source.where(F.col(stamp) > moment(mark) if mark else present(stamp))
     batch = totals(fresh, rows=F.count("*"), latest=F.max(stamp).cast("string"))
-    mark, stored_rows = batch["latest"] or mark, state.get("rows", 0) + batch["rows"]
+    mark = batch["latest"] or mark
+    stored_rows = state.get("rows", 0) + batch["rows"]
     if batch["rows"]:
         target.append(
             fresh.where(F.col(stamp) <= moment(mark)), properties={"high_water_mark": mark, "rows": stored_rows}
@@ -126,7 +128,8 @@ def late_arrival_reconcile(spark: SparkSession, data_dir: str, warehouse: str |
         .withColumn("event_date", day_of("watch_started"))
     )
     in_time = F.col("received_at") < midnight("event_date") + F.lit(NIGHTLY_RUN_AFTER)
-    identified, identity = events.where(present("event_id")), ["event_date", "event_id"]
+    identified = events.where(present("event_id"))
+    identity = ["event_date", "event_id"]
     missed = lookup(
         identified.where(~in_time), identified.where(in_time).select(*identity).distinct(), identity, "left_anti"
     )

@@ -16,7 +16,9 @@ from viewmill.sources.raw import load_many
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
 
-REVENUE, VIEWERS, COMPLETION = "Monthly MRR (S$)", "Active Viewers", "Completion Rate (%)"
+REVENUE = "Monthly MRR (S$)"
+VIEWERS = "Active Viewers"
+COMPLETION = "Completion Rate (%)"
 
 
 def _one_decimal(numerator: Column, denominator: Column) -> Column:

@@ -85,7 +85,8 @@ def watch_time_forest_regression(spark: SparkSession, data_dir: str, *, seed: in
 
     A lead of the forest on held-out rows means curved effects.
     """
-    samples, target = load(spark, data_dir, "churn_samples"), "watch_minutes_avg"
+    samples = load(spark, data_dir, "churn_samples")
+    target = "watch_minutes_avg"
     inputs = (
         {name: value for name, value in behaviour_features().items() if name != target} | indicators(samples, "plan")
     )

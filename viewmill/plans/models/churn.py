@@ -138,11 +138,9 @@ def train_churn_model(samples: DataFrame, store: Warehouse, seed: int = SEED) ->
         model.score(split, "trained_probability").select("user_id", "split", "churned", "trained_probability")
     )
 
-    test, churned, probability = (
-        scored.where(F.col("split") == "test"),
-        F.col("churned") == 1,
-        F.col("trained_probability"),
-    )
+    test = scored.where(F.col("split") == "test")
+    churned = F.col("churned") == 1
+    probability = F.col("trained_probability")
     report = totals(test, **confusion(churned, probability >= model.threshold), log_loss=log_loss(churned, probability))
     report["auc"] = roc_auc(test, [], churned, "trained_probability").collect()[0].auc
     report["feature_importances"] = dict(zip(model.feature_order, model.forest.featureImportances.toArray().tolist()))
@@ -175,7 +173,8 @@ def churn_train_and_score(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
 ) -> DataFrame:
     """Train and save the churn model, then score every valid user with the reloaded one, which must agree."""
-    samples, store = load(spark, data_dir, "churn_samples"), Warehouse(spark, warehouse)
+    samples = load(spark, data_dir, "churn_samples")
+    store = Warehouse(spark, warehouse)
     scored = train_churn_model(samples, store, seed).join(score_users(samples, store), "user_id")
     if disagreements := scored.where(F.abs(F.col("trained_probability") - F.col("churn_probability")) > 1e-9).count():
         raise CheckFailed(f"The reloaded model disagrees with the trained one on {disagreements} users")

@@ -1,11 +1,8 @@
-"""Choosing the churn model: its family, its settings, its features and how much data it needs."""
+"""Choosing the churn model: its family, its features and how much data it needs."""
 
 from __future__ import annotations
 
-import itertools
-import random
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (
@@ -16,17 +13,13 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import SEED
 from viewmill.functions.columns import or_else, seeded_hash, seeded_uniform
-from viewmill.operators.evaluation import confusion, roc_auc
-from viewmill.operators.forests import MAX_ROWS_PER_SHARD, ROWS_PER_SHARD, ForestRecipe, sharded_forest_scores
-from viewmill.operators.frames import project, summarise, totals
+from viewmill.operators.frames import project, summarise
 from viewmill.operators.learning import (
-    FOLDS,
     Forest,
     Learner,
     cross_predict,
@@ -42,19 +35,9 @@ from viewmill.operators.sampling import stratified_split
 from viewmill.plans.features.ranking import BEHAVIOUR, behaviour_features, candidate_features
 from viewmill.session import small_frame
 from viewmill.sources.raw import load
-from viewmill.sources.storage import materialize
-from viewmill.sources.warehouse import Warehouse
 
-TREES = 100
 
-# The weight of a churned row under each name; None balances the classes.
-CLASS_WEIGHTS = {"none": 1.0, "balanced": None, "w5": 5.0, "w10": 10.0}
-MAX_DEPTHS = (3, 5, 8, 30)
-MIN_LEAVES = (1, 2, 4)
-THRESHOLDS = (0.5, 0.4, 0.3, 0.2, 0.1)
-
-
-def _folded(samples: DataFrame, seed: int, test: float = 0.0) -> DataFrame:
+def behaviour_folds(samples: DataFrame, seed: int, test: float = 0.0) -> DataFrame:
     """The training frame of the four behaviours. Test rows, if any, are fold 0."""
     dealt = stratified_split(
         samples.select("user_id", "churned", *BEHAVIOUR), "user_id", "churned", test=test, seed=seed
@@ -100,9 +83,9 @@ def churn_model_comparison(spark: SparkSession, data_dir: str, *, seed: int = SE
         "tree": mllib_learner(DecisionTreeClassifier(maxDepth=3, weightCol="weight", seed=seed)),
         "majority": majority_learner,
     }
-    rows = _folded(load(spark, data_dir, "churn_samples"), seed).withColumn(
-        "monitors_boosting", seeded_uniform(seed + 1, "user_id") < 0.2
-    )
+    rows = behaviour_folds(load(spark, data_dir, "churn_samples"), seed)
+    # Boosting stops early on a fifth of its own training rows, never on the held-out fold.
+    rows = rows.withColumn("monitors_boosting", seeded_uniform(seed + 1, "user_id") < 0.2)
     return summarise(
         fold_scores(cross_predict(fixed_layout(rows, "user_id"), families, score_training=True)),
         F.col("learner").alias("model"),
@@ -121,7 +104,7 @@ def churn_learning_curve(
 
     If held-out AUC still climbs at the end, more rows would help.
     """
-    rows = _folded(load(spark, data_dir, "churn_samples"), seed)
+    rows = behaviour_folds(load(spark, data_dir, "churn_samples"), seed)
     queued = with_position(rows, ["fold", "label"], [seeded_hash(seed + 1, "user_id"), "user_id"], "place", "places")
     rows = project(queued, *rows.columns, joins_at_pct=100 * (F.col("place") - 0.5) / F.col("places"))
     forest = _balanced_forest(seed)
@@ -133,7 +116,8 @@ def churn_learning_curve(
         fixed_layout(rows, "user_id"), {percent: on_share(percent) for percent in percents}, score_training=True
     )
     took_part = (F.col("fold") == F.col("held_fold")) | (F.col("joins_at_pct") <= F.col("learner"))
-    trained, validated = F.avg(_on_side(False, "auc")), F.avg(_on_side(True, "auc"))
+    trained = F.avg(_on_side(False, "auc"))
+    validated = F.avg(_on_side(True, "auc"))
     return summarise(
         fold_scores(predictions.where(took_part)),
         F.col("learner").alias("train_pct"),
@@ -145,119 +129,12 @@ def churn_learning_curve(
     )
 
 
-class ForestSetting(NamedTuple):
-    """One point of the search grid."""
-
-    class_weight: str
-    max_depth: int
-    min_leaf: int
-
-    @property
-    def recipe(self) -> ForestRecipe:
-        """The part of the setting that forests of all depths share."""
-        return ForestRecipe(CLASS_WEIGHTS[self.class_weight], self.min_leaf)
-
-
-def held_out_forest_scores(
-    rows: DataFrame,
-    settings: Sequence[ForestSetting],
-    folds: int,
-    *,
-    trees: int = TREES,
-    seed: int = SEED,
-    rows_per_shard: int = ROWS_PER_SHARD,
-    max_rows_per_shard: int = MAX_ROWS_PER_SHARD,
-) -> DataFrame:
-    """The out-of-fold `score` of each row in folds 1 to `folds` under each setting, whose index is `learner`.
-
-    The forests are grown side by side on shards for as long as a shard fits a task, and one by one in MLlib beyond
-    that.
-    """
-    if rows.count() > trees * max_rows_per_shard:
-        learners = {
-            index: mllib_learner(
-                Forest(
-                    numTrees=trees,
-                    maxDepth=depth,
-                    minInstancesPerNode=leaf,
-                    weightCol="weight",
-                    cacheNodeIds=True,
-                    seed=seed,
-                ),
-                CLASS_WEIGHTS[weight] and {0: 1.0, 1: CLASS_WEIGHTS[weight]},
-            )
-            for index, (weight, depth, leaf) in enumerate(settings)
-        }
-        return cross_predict(rows, learners, folds=folds).select("learner", "fold", "label", "score")
-
-    recipes, depths = (
-        list(dict.fromkeys(setting.recipe for setting in settings)),
-        sorted({setting.max_depth for setting in settings}),
-    )
-    points = project(rows, "label", "fold", id="user_id", point=vector_to_array(F.col("features")))
-    scores = materialize(
-        sharded_forest_scores(points, recipes, depths, folds, trees=trees, seed=seed, rows_per_shard=rows_per_shard)
-    )
-    places = [
-        (index, recipes.index(setting.recipe), depths.index(setting.max_depth))
-        for index, setting in enumerate(settings)
-    ]
-    tried = F.broadcast(small_frame(rows.sparkSession, places, "learner int, recipe bigint, depth_slot int"))
-    return project(scores.join(tried, "recipe"), "learner", "fold", "label", score=F.get("scores", "depth_slot"))
-
-
-def churn_forest_tuning(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    *,
-    search: str = "grid",
-    trials: int = 30,
-    seed: int = SEED,
-) -> DataFrame:
-    """Choose forest settings and a threshold by cross-validated F1, and grade the winner on untouched rows.
-
-    `search` is "grid", or "random" for `trials` settings drawn from it. The trials are stored.
-    """
-    if search not in ("grid", "random"):
-        raise ValueError("search must be 'grid' or 'random'")
-    settings = [ForestSetting(*values) for values in itertools.product(CLASS_WEIGHTS, MAX_DEPTHS, MIN_LEAVES)]
-    if search == "random":
-        settings = random.Random(seed).sample(settings, trials)
-    rows = fixed_layout(_folded(load(spark, data_dir, "churn_samples"), seed, test=0.25), "user_id")
-    churned, is_test = F.col("label") == 1, F.col("fold") == 0
-
-    def f1_at(threshold: float) -> Column:
-        return confusion(churned, F.col("score") >= threshold)["f1"]
-
-    scores = held_out_forest_scores(rows.where(~is_test), settings, FOLDS, seed=seed)
-    by_fold = summarise(scores, "learner", "fold", f1=f1_at(0.5))
-    cv_f1 = dict.fromkeys(range(len(settings)), 0.0) | dict(
-        summarise(by_fold, "learner", f1=F.round(F.avg("f1"), 12)).collect()
-    )
-    winner = max(cv_f1, key=cv_f1.get)
-    sweep = totals(scores.where(F.col("learner") == winner), f1=F.array(*map(f1_at, THRESHOLDS)))["f1"]
-
-    refitted = held_out_forest_scores(rows.withColumn("fold", is_test.cast("int")), [settings[winner]], 1, seed=seed)
-    outcome = (THRESHOLDS[sweep.index(max(sweep))], roc_auc(refitted, [], churned, "score").collect()[0].auc)
-    history = small_frame(
-        spark,
-        [
-            (*setting, cv_f1[index], index == winner, *(outcome if index == winner else (None, None)))
-            for index, setting in enumerate(settings)
-        ],
-        "class_weight string, max_depth int, min_leaf int, "
-        "cv_f1 double, is_best boolean, threshold double, test_auc double",
-    )
-    return Warehouse(spark, warehouse).publish("forest_trials", history.coalesce(1))
-
-
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, *, keep: int = 8, seed: int = SEED) -> DataFrame:
     """Choose churn features by dropping, one refit at a time, the one that a random forest finds least useful."""
     samples = load(spark, data_dir, "churn_samples")
     features = candidate_features(samples)
     rows = fixed_layout(samples, "user_id", min_partition_rows=2500)
-    forest = Forest(labelCol="churned", numTrees=TREES, maxDepth=5, seed=seed)
+    forest = Forest(labelCol="churned", numTrees=100, maxDepth=5, seed=seed)
     dropped = []
     while True:
         model = fit_model(forest, rows.withColumn("features", feature_vector(features.values())))

@@ -39,6 +39,20 @@ def viewing_habits(events: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def _clusterings(points: DataFrame, segments: int, restarts: int, seed: int) -> dict[int, KMeansModel]:
+    """The best of several converged fits for `segments` clusters, and a rough fit for each other size."""
+
+    def fit(clusters: int, start: int) -> KMeansModel:
+        effort = {"maxIter": 100, "tol": 1e-3} if clusters == segments else {"maxIter": 20, "tol": 1e-2}
+        return KMeans(k=clusters, weightCol="count", seed=seed + start, **effort).fit(points)
+
+    others = [clusters for clusters in range(2, ELBOW_CLUSTERS + 1) if clusters != segments]
+    trials = [(segments, start) for start in range(restarts)] + [(clusters, 0) for clusters in others]
+    models = concurrently(points.sparkSession, [partial(fit, *trial) for trial in trials])
+    best = min(models[:restarts], key=lambda model: round(model.summary.trainingCost, 6))
+    return {segments: best, **dict(zip(others, models[restarts:]))}
+
+
 def viewer_segments(
     spark: SparkSession,
     data_dir: str,
@@ -50,45 +64,25 @@ def viewer_segments(
 ) -> DataFrame:
     """Group viewers into k-means segments, numbered from the lightest, and report their profiles and the elbow curve.
 
-    Viewers with equal habits are clustered as one weighted point. The best of several starts is kept.
+    Viewers with equal habits are clustered as one weighted point.
     """
     viewers = viewing_habits(*load_many(spark, data_dir, "watch_events", "movies"))
     scaled = standardised(viewers, {name: F.col(name) for name in HABITS}).values()
     # Rounding hides the last bits of the mean, which vary with the order of summation.
     vector = feature_vector(F.round(value, 8) for value in scaled)
-    points = fixed_layout(viewers.groupBy(*HABITS).count(), *HABITS).withColumn("features", vector)
-    overall = totals(
-        points, distinct=F.count("*"), cost=or_else(F.sum(F.col("count") * add_up(value**2 for value in scaled)), 0.0)
-    )
-
-    def fit(clusters: int, start: int) -> tuple[int, float, KMeansModel]:
-        effort = {"maxIter": 100, "tol": 1e-3} if clusters == segments else {"maxIter": 20, "tol": 1e-2}
-        model = KMeans(k=clusters, weightCol="count", seed=seed + start, **effort).fit(points)
-        return clusters, model.summary.trainingCost, model
-
-    sizes = sorted({segments, *range(2, ELBOW_CLUSTERS + 1)}) if overall["distinct"] > 1 else []
-    fits = concurrently(
-        spark, [partial(fit, size, start) for size in sizes for start in range(restarts if size == segments else 1)]
-    )
-    best = {size: (cost, model) for size, cost, model in sorted(fits, key=lambda run: -round(run[1], 6))}
-    prepared = viewers.withColumn("features", vector)
-    assigned = best[segments][1].transform(prepared) if best else prepared.withColumn("prediction", F.lit(0))
-
-    profiles = summarise(
-        assigned, "prediction", viewers=F.count("*"), **{name: F.avg(name) for name in HABITS}
-    ).collect()
-    profiles.sort(key=lambda profile: [profile[name] for name in HABITS])
-    numbers = {profile.prediction: number for number, profile in enumerate(profiles, start=1)}
-    Warehouse(spark, warehouse).report(
-        "viewer_segments",
-        {
-            "segments": {
-                numbers[profile.prediction]: {name: profile[name] for name in ("viewers", *HABITS)}
-                for profile in profiles
-            },
-            "within_cluster_squares": {1: overall["cost"], **{size: best[size][0] for size in sizes}},
-        },
-    )
+    total_squares = totals(viewers, squares=or_else(F.sum(add_up(value**2 for value in scaled)), 0.0))["squares"]
+
+    models, assigned = {}, viewers.withColumn("prediction", F.lit(0))
+    if total_squares > 0:
+        points = fixed_layout(viewers.groupBy(*HABITS).count().withColumn("features", vector), *HABITS)
+        models = _clusterings(points, segments, restarts, seed)
+        assigned = models[segments].transform(viewers.withColumn("features", vector))
+
+    means = summarise(assigned, "prediction", **{name: F.avg(name) for name in HABITS}, viewers=F.count("*"))
+    profiles = dict(enumerate((row.asDict() for row in means.orderBy(*HABITS).limit(segments).collect()), start=1))
+    numbers = {profile.pop("prediction"): number for number, profile in profiles.items()}
+    elbow = {1: total_squares, **{clusters: models[clusters].summary.trainingCost for clusters in sorted(models)}}
+    Warehouse(spark, warehouse).report("viewer_segments", {"segments": profiles, "within_cluster_squares": elbow})
     return project(assigned, *viewers.columns, segment=map_values("prediction", numbers).cast("int"))
 
 
@@ -100,14 +94,8 @@ def segment_plan_agreement(
     An adjusted Rand index near 0 says that segments do not just restate plans.
     """
     plans = load(spark, data_dir, "users").select("user_id", or_unknown("plan"))
-    cells = materialize(
-        summarise(
-            viewer_segments(spark, data_dir, warehouse, seed=seed).join(plans, "user_id"),
-            "segment",
-            "plan",
-            viewers=F.count("*"),
-        )
-    )
+    viewers = viewer_segments(spark, data_dir, warehouse, seed=seed).join(plans, "user_id")
+    cells = materialize(summarise(viewers, "segment", "plan", viewers=F.count("*")))
     return project(
         cells,
         "*",

@@ -29,7 +29,8 @@ def recommendation_ranking_metrics(
     No list is built. A title's place in a user's list is its popularity rank less the better titles that they had seen.
     """
     events = load(spark, data_dir, "watch_events").where(present("user_id", "movie_id", "watch_started"))
-    is_past, seen = F.col("watch_started") < moment(cutoff), F.col("past_views") > 0
+    is_past = F.col("watch_started") < moment(cutoff)
+    seen = F.col("past_views") > 0
     pairs = materialize(
         summarise(events.where(is_past | is_true("completed")), "user_id", "movie_id", past_views=F.count_if(is_past))
     )

@@ -108,7 +108,8 @@ def tfidf_search(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame
 def bm25_search_reranked(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
     """Shortlist titles for each question by BM25, then put first those that cover most of the question."""
     requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
-    questions, index = Questions.logged_in(requests), _full_text_index(movies)
+    questions = Questions.logged_in(requests)
+    index = _full_text_index(movies)
     shortlist = index.with_coverage(index.search(questions.counts, k), questions.counts)
     reranked = shortlist.withColumn(
         "final_rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("coverage"), "rank"))

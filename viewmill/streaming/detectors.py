@@ -71,7 +71,8 @@ def stream_still_watching_prompts(
     if after_minutes <= 0:
         raise ValueError("after_minutes must be positive")
     job = StreamJob(spark, data_dir, warehouse, "still_watching_prompts", **pacing)
-    prompts, progress = job.store.table(job.name), job.store.table("still_watching_progress")
+    prompts = job.store.table(job.name)
+    progress = job.store.table("still_watching_progress")
 
     def unprompted(rows: DataFrame) -> DataFrame:
         return lookup(rows, prompts.read(like=PROMPTS), "user_id", "left_anti")
@@ -125,7 +126,8 @@ def stream_binge_alerts(
     A late row can create, move or cancel alerts, so each batch redoes its users' alerts from their earliest new row on.
     """
     job = StreamJob(spark, data_dir, warehouse, "binge_alerts", **pacing)
-    alerts, history = job.store.table(job.name), job.store.table("binge_completions")
+    alerts = job.store.table(job.name)
+    history = job.store.table("binge_completions")
 
     def advance(batch: MicroBatch) -> None:
         arrived = materialize(completion_times(batch.rows))
@@ -205,7 +207,8 @@ def stream_rate_limit(
     Only open windows are kept as state.
     """
     job = StreamJob(spark, data_dir, warehouse, "rate_limit_decisions", **pacing)
-    decisions, windows = job.store.table(job.name), job.store.table("rate_limit_windows")
+    decisions = job.store.table(job.name)
+    windows = job.store.table("rate_limit_windows")
     window = timedelta(seconds=seconds)
 
     def advance(batch: MicroBatch) -> None:

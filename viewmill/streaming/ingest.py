@@ -35,7 +35,8 @@ def stream_deduplicated_ingest(
     id column is read, and only within the batch's range of ids.
     """
     job = StreamJob(spark, data_dir, warehouse, f"{reader}_watch_events", **pacing)
-    events, set_aside = job.store.table(job.name), job.store.table(f"{job.name}_without_id")
+    events = job.store.table(job.name)
+    set_aside = job.store.table(f"{job.name}_without_id")
     stream = job.source("watch_events").drop("completed_status", "subtitle_lang")
 
     def land(batch: MicroBatch) -> None:

@@ -47,7 +47,8 @@ def stream_resume_positions(
     Expiry is judged at `as_of` or, if that is None, at the latest arrival so far.
     """
     job = StreamJob(spark, data_dir, warehouse, "resume_positions", **pacing)
-    table, lifetime = job.store.table(job.name), timedelta(days=lifetime_days)
+    table = job.store.table(job.name)
+    lifetime = timedelta(days=lifetime_days)
     writes = (
         job.source("watch_events")
         .where(present("user_id", "movie_id") & (F.col("completed") | (F.col("watch_minutes") >= 0)))
