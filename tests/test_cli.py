@@ -2,10 +2,12 @@
 
 import inspect
 
+import pytest
+
 from tests.support.compare import assert_same_rows, query
 from tests.support.tables import given_dir
 from viewmill.catalog import jobs
-from viewmill.cli import main
+from viewmill.cli import REFUSED, main
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -40,7 +42,7 @@ def test_sql_over_the_raw_tables(spark, tmp_path):
     )
 
 
-def test_a_refusal_gives_status_one(spark, store, capsys):
+def test_a_refusal_has_its_own_status(spark, store, capsys):
     assert (
         main(
             [
@@ -55,6 +57,15 @@ def test_a_refusal_gives_status_one(spark, store, capsys):
             ],
             spark,
         )
-        == 1
+        == REFUSED
     )
     assert "Refused: Reporting is held" in capsys.readouterr().err
+
+
+def test_a_single_value_stands_for_a_list_and_a_misspelt_setting_is_refused(spark, tmp_path, capsys):
+    command = ["run", "experiment_sizing", "--data", given_dir("sf0.001"), "--output", str(tmp_path / "out"), "--set"]
+    with pytest.raises(SystemExit):
+        main([*command, "lift=4"], spark)
+    assert "it takes: lift_points" in capsys.readouterr().err
+    assert main([*command, "lift_points=4"], spark) == 0
+    assert {row.lift_points for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {4}

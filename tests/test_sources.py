@@ -3,6 +3,7 @@
 import time
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -45,6 +46,8 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert_same_rows(table.read(), list(zip([0, 1, 2, 3, 5])))
     assert set(untouched) < set(table.read().inputFiles())
     assert_same_rows(spark.read.parquet(*table.superseded_folders()), list(zip([3, 4, 5])))
+    table.compact()
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 5)
 
 
 def test_partitions_are_replaced_cleared_and_pruned(spark, store):
@@ -68,11 +71,20 @@ def test_documents_are_never_overwritten(spark):
     assert read_document(spark, path) == {"text": "é"}
 
 
-def test_working_folders_follow_the_session_setting(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert Path(new_working_folder(session, "test")).parent == tmp_path
+def bare_session(master: str, settings: dict) -> SimpleNamespace:
+    """Just enough of a session to see which checkpoint folder is chosen."""
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
+    configured = bare_session("yarn", {"spark.checkpoint.dir": "hdfs://shared/work/"})
+    assert new_working_folder(configured, "test").startswith("hdfs://shared/work/test-")
+    assert configured.sparkContext.getCheckpointDir() == "hdfs://shared/work/"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_working_folder(bare_session("yarn", {}), "test")
+    assert Path(new_working_folder(bare_session("local[2]", {}), "test")).parent.is_dir()
 
 
 @pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_json, read_json)])

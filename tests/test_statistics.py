@@ -11,6 +11,7 @@ from tests.support.tables import given_rows
 from viewmill.functions.distributions import chi_square_p_value, kolmogorov_p_value, student_p_value
 from viewmill.operators.evaluation import adjusted_rand_index, confusion, log_loss, regression_errors
 from viewmill.operators.frames import totals
+from viewmill.operators.regression import line_fits
 from viewmill.plans.features.ranking import BEHAVIOUR
 from viewmill.session import small_frame
 
@@ -88,6 +89,12 @@ def test_prediction_measures(spark):
     )
 
 
+def test_the_orthogonal_line_survives_very_different_scales(spark):
+    points = [("flat", step * 10**9, step) for step in range(3)] + [("steep", step, -step * 10**9) for step in range(3)]
+    fits = line_fits(small_frame(spark, points, "name string, x int, y int"), ["name"], "x", "y").collect()
+    assert {fit.name: fit.deming_slope for fit in fits} == pytest.approx({"flat": 1e-9, "steep": -1e9}, rel=1e-9, abs=0)
+
+
 @pytest.mark.job("robust_penalized_fits")
 def test_each_loss_is_at_its_minimum(run, samples):
     x = with_intercept(standardised(samples[["tenure_months", "days_since_last_watch", "support_tickets_count"]]))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import given_rows, land
+from viewmill import session
 from viewmill.catalog import jobs, sql_statement
 from viewmill.sources import warehouse
 from viewmill.streaming.aggregates import stream_hourly_windows
@@ -149,3 +150,18 @@ def test_each_reader_keeps_its_own_position(spark, store, tmp_path):
     ]
     assert counts == [1, 1, 1]
     assert store.table("first_watch_events").properties == {"batch of first_watch_events": 0}
+
+
+def test_window_state_can_live_on_disk(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "is_single_machine", lambda _: False)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    try:
+        on_cluster = session.build_session(
+            settings={"spark.sql.session.timeZone": spark.conf.get("spark.sql.session.timeZone")}
+        )
+        assert "RocksDB" in on_cluster.conf.get(setting)
+        land(tmp_path / "data", watch_events=[view(1, 0)])
+        data = land(tmp_path / "data", watch_events=[view(2, 0)])
+        assert stream_hourly_windows(on_cluster, data, store.root, files_per_batch=1).first().event_count == 2
+    finally:
+        spark.conf.unset(setting)

@@ -1,4 +1,4 @@
-"""The command line. It exits with status 1 when a gate refuses the data, which is what a scheduler watches for."""
+"""The command line. It exits with status 3 when a gate refuses the data, so that a scheduler knows not to retry."""
 
 from __future__ import annotations
 
@@ -22,16 +22,33 @@ from viewmill.plans.models.churn import score_users, train_churn_model
 from viewmill.session import build_session
 from viewmill.sources.raw import load, run_sql
 from viewmill.sources.warehouse import Warehouse
+from viewmill.streaming.runner import Pacing
+
+REFUSED = 3
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | str]
 
 
+def _job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+    """The job's keyword arguments. Raises `ValueError` for one that it does not take."""
+    parameters = inspect.signature(jobs()[options.job]).parameters
+    defaults = {
+        name: parameter.default for name, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY
+    }
+    if "pacing" in parameters:
+        defaults |= dict.fromkeys(Pacing.__annotations__)
+    arguments = {"warehouse": options.warehouse} if "warehouse" in parameters else {}
+    for name, value in options.set:
+        if name not in defaults:
+            raise ValueError(f"{options.job} has no setting {name}; it takes: {', '.join(defaults) or 'none'}")
+        wants_list = isinstance(defaults[name], tuple) and not isinstance(value, list)
+        arguments[name] = [value] if wants_list else value
+    return arguments
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job over a folder of raw tables."""
-    job, settings = jobs()[options.job], dict(options.set)
-    if "warehouse" in inspect.signature(job).parameters:
-        settings["warehouse"] = options.warehouse
-    return job(spark, options.data, **settings)
+    return jobs()[options.job](spark, options.data, **options.job_arguments)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -130,7 +147,13 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "run":
+        try:
+            options.job_arguments = _job_arguments(options)
+        except ValueError as mistake:
+            parser.error(str(mistake))
     if options.command == "list":
         for name, job in sorted(jobs().items()):
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
@@ -141,7 +164,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result = options.action(spark or build_session(options.master), options)
     except CheckFailed as refusal:
         print(f"Refused: {refusal}", file=sys.stderr)
-        return 1
+        return REFUSED
     if isinstance(result, str):
         print(result)
     elif options.output:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import ColumnOrName, is_one_of, is_true
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import first_per_group
 
@@ -96,3 +96,9 @@ def apply_change_log(stored: DataFrame | None, log: DataFrame, key: str, columns
         _gone=F.max_by(deletes, "seq"),
     )
     return folded.where(~F.col("_gone")).drop("_gone")
+
+
+def in_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the batch's range of a column. Its constants let a scan of the stored table skip whole files."""
+    low, high = totals(batch, low=F.min(column), high=F.max(column)).values()
+    return F.col(column).between(low, high)

@@ -44,9 +44,8 @@ def line_fits(rows: DataFrame, group_by: Sequence[str], x: str, y: str, variance
 
     xx, xy, yy = scatter(x, x), scatter(x, y), scatter(y, y)
     mean_x, mean_y = (ratio(F.sum(weight * F.col(name)), F.sum(weight)) for name in (x, y))
-    excess = yy - variance_ratio * xx
     slope = ratio(xy, xx)
-    deming = ratio(excess + F.sqrt(excess**2 + 4 * variance_ratio * xy**2), 2 * xy)
+    deming = _deming_slope(xx, xy, yy, variance_ratio)
     lines = summarise(
         points,
         *group_by,
@@ -66,6 +65,14 @@ def line_fits(rows: DataFrame, group_by: Sequence[str], x: str, y: str, variance
     )
 
 
+def _deming_slope(xx: Column, xy: Column, yy: Column, variance_ratio: float) -> Column:
+    """Of the two equal forms of the root, the one that does not subtract nearly equal numbers."""
+    excess = yy - variance_ratio * xx
+    root = F.sqrt(excess**2 + 4 * variance_ratio * xy**2)
+    slope = F.when(excess >= 0, ratio(excess + root, 2 * xy)).otherwise(ratio(2 * variance_ratio * xy, root - excess))
+    return F.when(xy != 0, slope)
+
+
 def polynomial_basis(position: Column, degree: int) -> Column:
     """Powers of a position between 0 and 1, centred for a better-conditioned fit."""
     return F.array(*[(2 * position - 1) ** power for power in range(degree + 1)])

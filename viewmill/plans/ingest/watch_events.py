@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewmill.domain import MAX_SESSION_MINUTES, SEED, SESSION_BOUNDS, has_valid_minutes, session_bucket
 from viewmill.functions.columns import all_labels, or_else, present
 from viewmill.functions.timestamps import day_of, midnight, moment, month_of
-from viewmill.operators.changes import not_yet_logged, upsert
+from viewmill.operators.changes import in_range_of, not_yet_logged, upsert
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
 from viewmill.operators.sampling import sample_keys
@@ -46,6 +46,7 @@ def upsert_events(batch: DataFrame, store: Warehouse) -> DataFrame:
     events.merge(
         valid.select("event_id"),
         lambda stored: upsert(stored, valid, ["event_id"], "last_received_at", ["watch_minutes"]),
+        within=in_range_of(valid, "event_id") if events.exists() else "true",
     )
     return events.read()
 

@@ -27,11 +27,23 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark's default keeps streaming state on the heap, which a cluster-sized stream outgrows.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("viewmill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if not is_single_machine(spark) and not spark.conf.get(_STATE_STORE, None):
+        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -12,6 +12,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from viewmill.session import is_single_machine
+
 _CHECKPOINT_SETUP = threading.Lock()
 
 
@@ -24,7 +26,7 @@ def working_root(spark: SparkSession) -> str:
     with _CHECKPOINT_SETUP:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
             folder = tempfile.mkdtemp(prefix="viewmill-")
         in_use = context.getCheckpointDir()

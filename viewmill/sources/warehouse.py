@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewmill.session import small_frame
@@ -81,23 +81,32 @@ class Table:
         self._commit(current, rows, kept, [column], None)
 
     def merge(
-        self, keys: DataFrame, rewrite: Callable[[DataFrame | None], DataFrame], *, properties: Properties = None
+        self,
+        keys: DataFrame,
+        rewrite: Callable[[DataFrame | None], DataFrame],
+        *,
+        within: Column | str = "true",
+        properties: Properties = None,
     ) -> None:
-        """Rewrite only the files that hold one of `keys`.
+        """Rewrite only the files that hold one of `keys` in a row that meets `within`.
 
-        `rewrite` gets all rows of those files, or None if there are none, and returns the rows that take
-        their place together with any new ones.
+        `rewrite` gets all rows of those files, or None if there are none, and returns the rows that take their place
+        together with any new ones. A `within` that Parquet statistics can answer spares reading the other files.
         """
         current = self._current()
         touched: set[str] = set()
         if current.schema:
-            located = self._scan(current, current.paths).select(*keys.columns, "_metadata.file_path")
+            located = self._scan(current, current.paths).where(within).select(*keys.columns, "_metadata.file_path")
             hit = located.join(keys.distinct(), keys.columns, "left_semi").select("file_path").distinct()
             touched = {_relative(row.file_path) for row in hit.collect()}
         kept = [path for path in self._files(current) if path not in touched] if touched else current.paths
         stored = self._scan(current, sorted(touched)) if touched else None
         self._commit(current, rewrite(stored), kept, current.partition_by, properties)
 
+    def compact(self) -> None:
+        """Rewrite the same rows as evenly sized files."""
+        self.replace(self.read().hint("rebalance"), partition_by=self._current().partition_by)
+
     def drop(self) -> None:
         """Make the table cease to exist for readers. Its files stay."""
         self._announce(_Version(number=self._current().number + 1))

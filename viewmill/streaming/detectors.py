@@ -10,15 +10,16 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import each_of, or_else, present
+from viewmill.functions.columns import each_of, is_true, or_else, present
 from viewmill.functions.timestamps import HOUR, MICROSECOND, epoch_micros, from_epoch_micros
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import first_per_group, with_running_totals
 from viewmill.operators.timeline import spaced_times, with_trailing_sum
+from viewmill.session import small_frame
 from viewmill.sources.storage import materialize
 from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
 
@@ -32,6 +33,10 @@ BINGE_COMPLETIONS = 3
 BINGE_WINDOW = 2 * HOUR
 BINGE_PAUSE = 4 * HOUR
 
+_WINDOW_MICROS = BINGE_WINDOW // MICROSECOND
+# The next alert must come strictly later than the pause.
+_ALERT_GAP_MICROS = BINGE_PAUSE // MICROSECOND + 1
+
 
 def first_crossings(arrivals: DataFrame, earlier: DataFrame | None, threshold: int) -> DataFrame:
     """The arrival at which each user's accumulated minutes first reach the threshold.
@@ -85,13 +90,8 @@ def stream_still_watching_prompts(
         sums = summarise(added.unionByName(earlier), "user_id", events=F.sum("events"), minutes=F.sum("minutes"))
         progress.replace(unprompted(sums), properties=batch.receipt)
 
-    job.run(
-        job.source("watch_events")
-        .where(present("user_id"))
-        .select("user_id", "received_at", "event_id", "watch_minutes"),
-        advance,
-        progress,
-    )
+    arrivals = job.source("watch_events").where(present("user_id"))
+    job.run(arrivals.select("user_id", "received_at", "event_id", "watch_minutes"), advance, progress)
     return prompts.read(like=PROMPTS)
 
 
@@ -101,21 +101,25 @@ def completion_times(events: DataFrame) -> DataFrame:
     return summarise(finished, "user_id", epoch_micros("watch_started").alias("at"), finished=F.count("*"))
 
 
-def binges(completions: DataFrame) -> DataFrame:
-    """The alerts that `completion_times` give rise to.
+def binges(completions: DataFrame, is_judged: Column | str = "true") -> DataFrame:
+    """The alerts that `completion_times` give rise to. Rows that are not judged still count towards later ones."""
+    counted = with_trailing_sum(
+        completions, "user_id", "at", "finished", _WINDOW_MICROS, "completions"
+    ).where(is_judged)
+    bursts = counted.where(F.col("completions") >= BINGE_COMPLETIONS).select("user_id", "at", "completions")
+    bursts = materialize(bursts.distinct())
+    fired = bursts.join(spaced_times(bursts, "user_id", "at", _ALERT_GAP_MICROS), ["user_id", "at"])
+    return project(fired, "user_id", alert_at=from_epoch_micros("at"), completions="completions")
 
-    Rows before an optional `judge_from` column only count towards later ones.
-    """
-    counted = with_trailing_sum(completions, "user_id", "at", "finished", BINGE_WINDOW // MICROSECOND, "completions")
-    if "judge_from" in completions.columns:
-        counted = counted.where(F.col("at") >= F.col("judge_from"))
-    bursts = materialize(
-        counted.where(F.col("completions") >= BINGE_COMPLETIONS).select("user_id", "at", "completions").distinct()
-    )
-    fired = spaced_times(bursts, "user_id", "at", BINGE_PAUSE // MICROSECOND + 1)
-    return project(
-        bursts.join(fired, ["user_id", "at"]), "user_id", alert_at=from_epoch_micros("at"), completions="completions"
-    )
+
+def _revised_alerts(stored: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
+    """Keep the stored alerts from before each user's `since`, and work out the later ones again."""
+    fired_at = epoch_micros("alert_at")
+    standing = stored.join(changed, "user_id", "left").where(~is_true(fired_at >= F.col("since"))).drop("since")
+    pauses = summarise(standing, "user_id", paused_until=F.max(fired_at) + _ALERT_GAP_MICROS)
+    starts = project(changed.join(pauses, "user_id", "left"), "user_id", start=F.greatest("since", "paused_until"))
+    relevant = lookup(history, starts, "user_id", "inner").where(F.col("at") > F.col("start") - _WINDOW_MICROS)
+    return standing.unionByName(binges(relevant, is_judged=F.col("at") >= F.col("start")))
 
 
 def stream_binge_alerts(
@@ -124,6 +128,7 @@ def stream_binge_alerts(
     """Alert when a user finishes three titles within two hours, at most once per four hours.
 
     A late row can create, move or cancel alerts, so each batch redoes its users' alerts from their earliest new row on.
+    Stored files that end before the batch's earliest row can matter are not read.
     """
     job = StreamJob(spark, data_dir, warehouse, "binge_alerts", **pacing)
     alerts = job.store.table(job.name)
@@ -134,25 +139,14 @@ def stream_binge_alerts(
         if batch.is_new_to(history):
             history.append(arrived, properties=batch.receipt)
         changed = materialize(summarise(arrived, "user_id", since=F.min("at")))
+        horizon = (totals(changed, earliest=F.min("since"))["earliest"] or 0) - max(_ALERT_GAP_MICROS, _WINDOW_MICROS)
+        recent = history.read().where(F.col("at") >= horizon)
 
-        def redo(stored: DataFrame | None) -> DataFrame:
-            stored = alerts.read(like=BINGE_ALERTS).limit(0) if stored is None else stored
-            fired_at = epoch_micros("alert_at")
-            standing = (
-                stored.join(changed, "user_id", "left")
-                .where(F.col("since").isNull() | (fired_at < F.col("since")))
-                .drop("since")
-            )
-            pauses = summarise(standing, "user_id", paused_until=F.max(fired_at) + BINGE_PAUSE // MICROSECOND + 1)
-            starts = project(
-                changed.join(pauses, "user_id", "left"), "user_id", judge_from=F.greatest("since", "paused_until")
-            )
-            relevant = lookup(history.read(), starts, "user_id", "inner").where(
-                F.col("at") > F.col("judge_from") - BINGE_WINDOW // MICROSECOND
-            )
-            return standing.unionByName(binges(relevant))
-
-        alerts.merge(changed.select("user_id"), redo, properties=batch.receipt)
+        def revise(stored: DataFrame | None) -> DataFrame:
+            return _revised_alerts(small_frame(spark, [], BINGE_ALERTS) if stored is None else stored, changed, recent)
+
+        within = F.col("alert_at") >= from_epoch_micros(F.lit(horizon))
+        alerts.merge(changed.select("user_id"), revise, within=within, properties=batch.receipt)
 
     job.run(job.source("watch_events").select("user_id", "watch_started", "completed"), advance, alerts)
     return alerts.read(like=BINGE_ALERTS)
@@ -222,11 +216,6 @@ def stream_rate_limit(
             summarise(still_open, "client_key", "window_start", requests=F.max("requests")), properties=batch.receipt
         )
 
-    job.run(
-        job.source("assistant_requests")
-        .where(present("client_key"))
-        .select("request_id", "client_key", "requested_at"),
-        advance,
-        windows,
-    )
+    requests = job.source("assistant_requests").where(present("client_key"))
+    job.run(requests.select("request_id", "client_key", "requested_at"), advance, windows)
     return decisions.read(like=RATE_DECISIONS)

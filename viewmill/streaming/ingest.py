@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import as_rows, or_else, present, record
 from viewmill.functions.timestamps import moment
-from viewmill.operators.changes import first_unseen
-from viewmill.operators.frames import project, summarise, totals
+from viewmill.operators.changes import first_unseen, in_range_of
+from viewmill.operators.frames import project, summarise
 from viewmill.session import small_frame
 from viewmill.sources.raw import load
 from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
@@ -44,9 +44,7 @@ def stream_deduplicated_ingest(
             set_aside.append(batch.rows.where(~present("event_id")), properties=batch.receipt)
         seen = events.read(like=stream)
         if events.exists():
-            seen = seen.where(
-                F.col("event_id").between(*totals(batch.rows, low=F.min("event_id"), high=F.max("event_id")).values())
-            )
+            seen = seen.where(in_range_of(batch.rows, "event_id"))
         events.append(
             first_unseen(batch.rows.where(present("event_id")), seen, ["event_id"], ["received_at"]),
             properties=batch.receipt,

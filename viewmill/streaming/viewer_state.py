@@ -76,28 +76,41 @@ def latest_views(views: DataFrame, keep: int) -> DataFrame:
     return top_per_group(views, ["user_id"], _newest_first(), keep, "recency")
 
 
+def recent_titles(views: DataFrame, keep: int) -> DataFrame:
+    """Each user's last titles as one list, and when it last changed."""
+    return summarise(
+        latest_views(views, keep),
+        "user_id",
+        recent_movie_ids=F.sort_array(F.collect_list(F.struct("recency", "movie_id")))["movie_id"],
+        updated_at=F.max("received_at"),
+    )
+
+
 def stream_recent_titles(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, keep: int = 5, **pacing: Unpack[Pacing]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    keep: int = 5,
+    trim_every: int = 20,
+    **pacing: Unpack[Pacing],
 ) -> DataFrame:
-    """Keep each user's five most recently arrived titles, newest first, repeats included."""
+    """Keep each user's five most recently arrived titles, newest first, repeats included.
+
+    A batch only appends its own latest views, so its cost does not grow with the number of users. Displaced views
+    are ignored on reading and dropped from storage every `trim_every` batches.
+    """
     job = StreamJob(spark, data_dir, warehouse, "recent_views", **pacing)
     table = job.store.table(job.name)
-    views = (
-        job.source("watch_events")
-        .where(present("user_id", "movie_id"))
-        .select("user_id", "movie_id", "received_at", "event_id")
-    )
+    events = job.source("watch_events").where(present("user_id", "movie_id"))
+    views = events.select("user_id", "movie_id", "received_at", "event_id")
 
     def advance(batch: MicroBatch) -> None:
-        def refreshed(stored: DataFrame | None) -> DataFrame:
-            return latest_views(batch.rows if stored is None else batch.rows.unionByName(stored.drop("recency")), keep)
-
-        table.merge(batch.rows.select("user_id"), refreshed, properties=batch.receipt)
+        if batch.number % trim_every:
+            table.append(latest_views(batch.rows, keep).drop("recency"), properties=batch.receipt)
+        else:
+            known = batch.rows.unionByName(table.read(like=views))
+            table.replace(latest_views(known, keep).drop("recency"), properties=batch.receipt)
 
     job.run(views, advance, table)
-    return summarise(
-        table.read(like=views.withColumn("recency", F.lit(1))),
-        "user_id",
-        recent_movie_ids=F.sort_array(F.collect_list(F.struct("recency", "movie_id")))["movie_id"],
-        updated_at=F.max("received_at"),
-    )
+    return recent_titles(table.read(like=views), keep)
