@@ -193,6 +193,8 @@ def test_ratings_are_checked_against_those_already_stored(spark, store):
     assert_same_rows(
         insert_ratings(later, users, movies, store), [(1, "duplicate", None), (2, "inserted", date(2025, 7, 1))]
     )
+    insert_ratings(later, users, movies, store)
+    assert (store.read("ratings").count(), store.read("refused_ratings").count()) == (2, 1)
 
 
 def test_user_maintenance_is_idempotent(spark, store, data_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, physical_plan
 from viewmill.errors import CheckFailed
-from viewmill.operators.changes import add_column, delete_where, update_where
+from viewmill.operators.changes import add_column, apply_change_log, delete_where, update_where
 from viewmill.operators.expectations import Expectation, failing_counts
 from viewmill.operators.graph import shortest_paths
 from viewmill.operators.joins import lookup, outer_join_with_presence, validated_join
@@ -61,6 +61,34 @@ def test_row_changes_follow_sql(spark):
     assert_same_rows(changed, [(2, 1, "new"), (None, 3, "new")])
 
 
+def test_a_change_log_equals_applying_its_entries_one_by_one(spark):
+    draw = random.Random(4)
+    operations = ["insert", "update", "update", "update", "delete", "merge"]
+    log = [
+        (
+            seq,
+            draw.choice(operations),
+            draw.choice([0, draw.randrange(150)]),
+            *draw.choices([None, seq], k=2),
+            draw.sample("abc", draw.randrange(3)),
+        )
+        for seq in range(1500)
+    ]
+    table = {}
+    for seq, operation, key, a, b, changed in log:
+        old_a, old_b, _ = table.get(key, (None, None, None))
+        if operation == "delete":
+            table.pop(key, None)
+        elif operation == "insert":
+            table[key] = (a, b, seq)
+        elif operation == "update":
+            table[key] = (a if "a" in changed else old_a, b if "b" in changed else old_b, seq)
+    entries = small_frame(spark, log, "seq bigint, op string, key int, a int, b int, changed array<string>")
+    halfway = apply_change_log(None, entries.where(F.col("seq") < 1000), "key", ["a", "b"])
+    final = apply_change_log(halfway, entries.where(F.col("seq") >= 1000), "key", ["a", "b"])
+    assert_same_rows(final, [(key, *row) for key, row in table.items()])
+
+
 def test_nan_counts_as_missing(spark):
     rows = nan_to_null(
         small_frame(spark, [(1, float("nan"), None), (2, 1.0, None)], "full int, half double, empty string")

@@ -20,6 +20,25 @@ from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Warehouse
 
 
+def _with_outcome(offered: DataFrame, stored: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add `outcome`: the first rule that a rating breaks, or 'inserted'."""
+    broken_rule = first_label(
+        {
+            "null_field": ~present("user_id", "movie_id", "stars"),
+            "bad_stars": ~F.col("stars").between(1, 5),
+            "unknown_user": ~F.col("known_user"),
+            "unknown_movie": ~F.col("known_movie"),
+        }
+    )
+    resolved = with_membership(offered, users, "user_id", "known_user")
+    resolved = with_membership(resolved, movies, "movie_id", "known_movie")
+    checked = materialize(project(resolved, *offered.columns, broken_rule=broken_rule))
+    valid = checked.where(F.col("broken_rule").isNull())
+    unique = first_unseen(valid, stored, ["user_id", "movie_id"], ["rating_id"])
+    marked = checked.join(project(unique, "rating_id", accepted=F.lit("inserted")), "rating_id", "left")
+    return project(marked, *offered.columns, outcome=F.coalesce("broken_rule", "accepted", F.lit("duplicate")))
+
+
 def insert_ratings(
     offered: DataFrame,
     users: DataFrame,
@@ -31,44 +50,22 @@ def insert_ratings(
 ) -> DataFrame:
     """Insert the ratings that break no rule, one per user and title, and store the others with the rule broken.
 
-    With `strict`, any violation raises `CheckFailed` before anything is written.
+    With `strict`, any violation raises `CheckFailed` before anything is written. A replay changes neither table.
     """
     ratings = store.table("ratings")
     refusals = store.table("refused_ratings")
-    defaulted = offered.withColumn(
-        "rated_on", F.coalesce("rating_date", day_of(moment(default_date)))
-    ).drop("rating_date")
-    broken_rule = first_label(
-        {
-            "null_field": ~present("user_id", "movie_id", "stars"),
-            "bad_stars": ~F.col("stars").between(1, 5),
-            "unknown_user": ~F.col("known_user"),
-            "unknown_movie": ~F.col("known_movie"),
-        }
-    )
-    resolved = with_membership(
-        with_membership(defaulted, users, "user_id", "known_user"), movies, "movie_id", "known_movie"
-    )
-    checked = materialize(project(resolved, *defaulted.columns, broken_rule=broken_rule))
-    unique = first_unseen(
-        checked.where(F.col("broken_rule").isNull()),
-        ratings.read(like=defaulted),
-        ["user_id", "movie_id"],
-        ["rating_id"],
-    )
-    judged = materialize(
-        project(
-            checked.join(project(unique, "rating_id", accepted=F.lit("inserted")), "rating_id", "left"),
-            *defaulted.columns,
-            outcome=F.coalesce("broken_rule", "accepted", F.lit("duplicate")),
-        )
-    )
+    rated_on = F.coalesce("rating_date", day_of(moment(default_date)))
+    dated = offered.withColumn("rated_on", rated_on).drop("rating_date")
+    stored = ratings.read(like=dated)
+    outcomes = materialize(_with_outcome(dated, stored, users, movies))
+
     inserted = F.col("outcome") == "inserted"
-    if strict and (violations := judged.where(~inserted).count()):
+    if strict and (violations := outcomes.where(~inserted).count()):
         raise CheckFailed(f"{violations} ratings break a rule; nothing was inserted")
-    refusals.append(not_yet_logged(judged.where(~inserted), refusals.read(like=judged), ["rating_id"]))
-    ratings.append(judged.where(inserted).drop("outcome"))
-    return project(judged, "rating_id", "outcome", rated_on=F.when(inserted, F.col("rated_on")))
+    handled_before = stored.select("rating_id").union(refusals.read(like=outcomes).select("rating_id"))
+    refusals.append(not_yet_logged(outcomes.where(~inserted), handled_before, ["rating_id"]))
+    ratings.append(outcomes.where(inserted).drop("outcome"))
+    return project(outcomes, "rating_id", "outcome", rated_on=F.when(inserted, F.col("rated_on")))
 
 
 def ratings_constrained_insert(

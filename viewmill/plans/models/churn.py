@@ -31,9 +31,8 @@ from viewmill.operators.reshaping import most_frequent
 from viewmill.operators.sampling import stratified_split
 from viewmill.plans.features.preparation import TENURE_BUCKETS, SpendRules
 from viewmill.plans.features.ranking import behaviour_features, engagement_score
-from viewmill.session import task_slots
 from viewmill.sources.raw import load, load_many
-from viewmill.sources.storage import materialize
+from viewmill.sources.storage import materialize, stage
 from viewmill.sources.warehouse import Warehouse
 
 # The largest value that the model accepts for each input; none may be negative.
@@ -128,25 +127,24 @@ class ChurnModel:
 def train_churn_model(samples: DataFrame, store: Warehouse, seed: int = SEED) -> DataFrame:
     """Fit on three quarters of the valid rows, report on the rest and save the model.
 
-    Returns each valid user's `split` and the `trained_probability` given before saving.
+    Returns each valid user's `split` and, for test rows, the `trained_probability` given before saving.
     """
     valid = samples.where(rejection_reason().isNull())
-    split = stratified_split(valid, "user_id", "churned", test=0.25, seed=seed)
-    split = materialize(split.repartition(task_slots(store.spark), "user_id"))
-    model = ChurnModel.fit(split.where(F.col("split") == "train"), seed=seed)
-    scored = materialize(
-        model.score(split, "trained_probability").select("user_id", "split", "churned", "trained_probability")
-    )
+    dealt = stage(stratified_split(valid, "user_id", "churned", test=0.25, seed=seed))
+    train, test = (dealt.where(F.col("split") == side) for side in ("train", "test"))
+    model = ChurnModel.fit(train, seed=seed)
+    tested = materialize(model.score(spread(test, "user_id"), "trained_probability"))
 
-    test = scored.where(F.col("split") == "test")
     churned = F.col("churned") == 1
     probability = F.col("trained_probability")
-    report = totals(test, **confusion(churned, probability >= model.threshold), log_loss=log_loss(churned, probability))
-    report["auc"] = roc_auc(test, [], churned, "trained_probability").collect()[0].auc
+    report = totals(
+        tested, **confusion(churned, probability >= model.threshold), log_loss=log_loss(churned, probability)
+    )
+    report["auc"] = roc_auc(tested, [], churned, "trained_probability").first().auc
     report["feature_importances"] = dict(zip(model.feature_order, model.forest.featureImportances.toArray().tolist()))
     model.save(store)
     store.report("churn_training", {"version": model.version, **report})
-    return scored.drop("churned")
+    return tested.unionByName(train, allowMissingColumns=True).select("user_id", "split", "trained_probability")
 
 
 def score_users(samples: DataFrame, store: Warehouse) -> DataFrame:
