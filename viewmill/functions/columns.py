@@ -139,6 +139,11 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def ranked_list(rank: str, value: str) -> Column:
+    """An aggregate that lists the values in the order of their rank. Only for groups already cut to their top rows."""
+    return F.sort_array(F.collect_list(F.struct(rank, value)))[value]
+
+
 def each_of(values: Iterable) -> Column:
     """Repeat each input row once per constant."""
     return F.explode(F.array(*[F.lit(value) for value in values]))

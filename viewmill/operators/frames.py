@@ -28,6 +28,11 @@ def summarise(rows: DataFrame, /, *group_by: ColumnOrName, **aggregates: Column)
     return rows.groupBy(*group_by).agg(*named(**aggregates))
 
 
+def summary_rows(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """One output row per record of aggregates, all from a single pass. An empty table gets its rows too."""
+    return summarise(rows, _records=F.array(*records)).select(F.inline("_records"))
+
+
 def totals(rows: DataFrame, /, **aggregates: Column) -> dict:
     """Aggregate the whole table and fetch the one resulting row."""
     return summarise(rows, **aggregates).collect()[0].asDict(recursive=True)

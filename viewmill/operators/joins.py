@@ -62,9 +62,9 @@ def outer_join_with_presence(left: DataFrame, right: DataFrame, keys: Sequence[s
 
 def key_multiplicity(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: `left_rows`, `right_rows`, `presence` and the `joined_rows` that a full join would give."""
-    counts = outer_join_with_presence(
-        summarise(left, *keys, left_rows=F.count("*")), summarise(right, *keys, right_rows=F.count("*")), keys
-    ).fillna(0, ["left_rows", "right_rows"])
+    on_left = summarise(left, *keys, left_rows=F.count("*"))
+    on_right = summarise(right, *keys, right_rows=F.count("*"))
+    counts = outer_join_with_presence(on_left, on_right, keys).fillna(0, ["left_rows", "right_rows"])
     return counts.withColumn("joined_rows", F.greatest("left_rows", F.lit(1)) * F.greatest("right_rows", F.lit(1)))
 
 

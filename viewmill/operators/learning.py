@@ -113,9 +113,8 @@ def mllib_learner(estimator: Estimator, class_weights: Mapping[int, float] | Non
         balanced = balancing_weights(train)
         if len(balanced) < 2:
             return majority_learner(train, rows)
-        scored = fit_model(
-            estimator, train.withColumn("weight", map_values("label", class_weights or balanced))
-        ).transform(rows)
+        weighted = train.withColumn("weight", map_values("label", class_weights or balanced))
+        scored = fit_model(estimator, weighted).transform(rows)
         score = (
             positive_probability() if "probability" in scored.columns else vector_to_array(F.col("rawPrediction"))[1]
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import ColumnOrName, as_column, or_else, whole_quotient
@@ -29,9 +29,8 @@ def top_per_group(
     Spark applies the limit in every task before the shuffle, so large groups are cut down where they lie.
     """
     numbering = F.rank() if ties else F.row_number()
-    return rows.withColumn(
-        rank, numbering.over(Window.partitionBy(*group_by).orderBy(*order_by))
-    ).where(F.col(rank) <= k)
+    in_order = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumn(rank, numbering.over(in_order)).where(F.col(rank) <= k)
 
 
 def first_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -175,9 +174,9 @@ def _spanning(pieces: DataFrame, **carried: Column) -> DataFrame:
     return F.broadcast(crossing.select(*_PIECE, *carried))
 
 
-def _inside(descending: bool = False):
+def _inside(descending: bool = False) -> WindowSpec:
     return Window.partitionBy(*_PIECE).orderBy(F.desc("_row") if descending else "_row")
 
 
-def _across(descending: bool = False):
+def _across(descending: bool = False) -> WindowSpec:
     return Window.partitionBy("_group").orderBy(F.desc("_block") if descending else "_block")

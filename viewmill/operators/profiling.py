@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from viewmill.functions.columns import as_rows, is_true, percent, record, seeded_hash
-from viewmill.operators.frames import project, summarise
+from viewmill.functions.columns import is_true, percent, record, seeded_hash
+from viewmill.operators.frames import project, summarise, summary_rows
 from viewmill.operators.missing import nan_to_null
 
 
@@ -31,10 +31,9 @@ def profile(rows: DataFrame, *, attention_pct: float = 2, high_pct: float = 5, o
             mean_value=F.avg(number),
         )
 
-    wide = summarise(nan_to_null(rows), **{name: measures(name) for name in rows.columns})
     mean = F.col("mean_value")
     return project(
-        wide.select(as_rows(map(F.col, rows.columns))),
+        summary_rows(nan_to_null(rows), map(measures, rows.columns)),
         "*",
         needs_attention=is_true(F.col("missing_pct") > attention_pct),
         high_missing=is_true(F.col("missing_pct") > high_pct),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import ColumnOrName, as_rows, present, ratio, record
 from viewmill.functions.distributions import chi_square_p_value, student_p_value
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, summary_rows
 from viewmill.session import small_frame
 
 # Normal quantiles for a two-sided 5% test with 80% power.
@@ -26,8 +26,8 @@ def t_tests(rows: DataFrame, control: Column, treatment: Column, metrics: Sequen
         value = F.when(arm, F.col(metric).cast("double"))
         return record(n=F.count(value), mean=F.avg(value), variance=F.var_samp(value))
 
-    wide = summarise(
-        rows, **{name: record(metric=name, a=moments(name, control), b=moments(name, treatment)) for name in metrics}
+    arms = summary_rows(
+        rows, [record(metric=name, a=moments(name, control), b=moments(name, treatment)) for name in metrics]
     )
     n_a, n_b, variance_a, variance_b = map(F.col, ("a.n", "b.n", "a.variance", "b.variance"))
     error_a, error_b = ratio(variance_a, n_a), ratio(variance_b, n_b)
@@ -36,7 +36,7 @@ def t_tests(rows: DataFrame, control: Column, treatment: Column, metrics: Sequen
     welch_dof = ratio((error_a + error_b) ** 2, ratio(error_a**2, n_a - 1) + ratio(error_b**2, n_b - 1))
     pooled = ratio((n_a - 1) * variance_a + (n_b - 1) * variance_b, n_a + n_b - 2)
     return project(
-        wide.select(as_rows(map(F.col, metrics))),
+        arms,
         "metric",
         control_count=n_a,
         treatment_count=n_b,
@@ -65,11 +65,11 @@ def correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r, as `strength`, for every two columns over the rows that have both."""
-    pairs = {
-        f"_{index}": record(column_a=a, column_b=b, pair_rows=F.count_if(present(a, b)), strength=correlation(a, b))
-        for index, (a, b) in enumerate(combinations(sorted(columns), 2))
-    }
-    return summarise(rows, **pairs).select(as_rows(map(F.col, pairs)))
+    pairs = [
+        record(column_a=a, column_b=b, pair_rows=F.count_if(present(a, b)), strength=correlation(a, b))
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    return summary_rows(rows, pairs)
 
 
 def _contingency_summaries(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -8,21 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.errors import CheckFailed
-from viewmill.functions.columns import (
-    add_up,
-    any_of,
-    as_rows,
-    first_label,
-    known_elements,
-    or_else,
-    present,
-    ratio,
-    record,
-)
+from viewmill.functions.columns import add_up, any_of, first_label, known_elements, or_else, present, ratio, record
 from viewmill.functions.documents import object_keys
 from viewmill.functions.text import words
 from viewmill.operators.evaluation import calibration, confusion, log_loss, roc_auc
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, summary_rows
 from viewmill.operators.joins import lookup
 from viewmill.sources.raw import load
 from viewmill.sources.storage import materialize
@@ -159,16 +149,16 @@ def response_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "answer_has_sources": ("retrieved", refused | (F.size("retrieved") > 0)),
         "response_time": ("latency_ms", F.col("latency_ms") <= 2000),
     }
-    tallies = {
-        name: record(
+    tallies = [
+        record(
             invariant=name,
             checked_requests=F.count_if(present(subject)),
             failed_requests=F.count_if(present(subject) & ~holds),
             first_failed_id=F.min(F.when(present(subject) & ~holds, F.col("request_id"))),
         )
         for name, (subject, holds) in invariants.items()
-    }
-    return summarise(load(spark, data_dir, "assistant_requests"), **tallies).select(as_rows(map(F.col, tallies)))
+    ]
+    return summary_rows(load(spark, data_dir, "assistant_requests"), tallies)
 
 
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,9 +190,8 @@ def answer_threshold_sweep(
 
 def answer_score_calibration(spark: SparkSession, data_dir: str, *, bins: int = 5) -> DataFrame:
     """Check whether the retrieval score can be read as the probability that a question is answerable."""
-    return calibration(
-        _labelled_scores(spark, data_dir), "answerable", "score", bins
-    ).withColumnRenamed("rows", "requests")
+    scores = _labelled_scores(spark, data_dir)
+    return calibration(scores, "answerable", "score", bins).withColumnRenamed("rows", "requests")
 
 
 def answer_group_advantage(spark: SparkSession, data_dir: str, *, expected_keys: int = 3) -> DataFrame:

@@ -66,9 +66,8 @@ def _invented_word(seed: int, slots: range) -> Column:
 def synthesize_users(users: DataFrame, seed: int = SEED) -> DataFrame:
     """As many invented users as there are real ones, with the same mix of countries, plans, churn and signup dates."""
     # The mail domain is derived from all real addresses, so none of them can be on it.
-    digest = totals(
-        users.select("email").distinct(), digest=F.hex(or_else(F.bit_xor(F.xxhash64("email")), 0))
-    )["digest"]
+    addresses = users.select("email").distinct()
+    digest = totals(addresses, digest=F.hex(or_else(F.bit_xor(F.xxhash64("email")), 0)))["digest"]
     return project(
         draw_like(users, SYNTHETIC_COLUMN_GROUPS, "synthetic_id", seed),
         "synthetic_id",

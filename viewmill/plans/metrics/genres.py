@@ -77,9 +77,8 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
     shared = summarise(combinations.select(_ordered_pairs("genres"), "viewers"), "a", "b", shared=F.sum("viewers"))
     sizes = summarise(project(combinations, "viewers", genre=F.explode("genres")), "genre", size=F.sum("viewers"))
-    pairs = summarise(
-        sizes, genres=F.sort_array(F.collect_list(F.struct("genre", "size")))
-    ).select(_ordered_pairs("genres"))
+    genre_list = summarise(sizes, genres=F.sort_array(F.collect_list(F.struct("genre", "size"))))
+    pairs = genre_list.select(_ordered_pairs("genres"))
     pairs = project(pairs, size_a="a.size", size_b="b.size", a="a.genre", b="b.genre")
 
     both = or_else("shared", 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import SEED
-from viewmill.functions.columns import known_elements, or_else, sigmoid
+from viewmill.functions.columns import known_elements, or_else, ranked_list, sigmoid
 from viewmill.functions.vectors import weighted_sum
 from viewmill.operators.encoding import indicators, standardised
 from viewmill.operators.evaluation import regression_errors
@@ -60,13 +60,12 @@ def churn_nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 5)
     """Predict each user's churn by a vote of the other users who behave most alike, found exactly."""
     samples = load(spark, data_dir, "churn_samples")
     point = F.array(*standardised(samples, behaviour_features()).values())
-    neighbours = VectorIndex.build(
-        samples, "user_id", point, "euclidean", k + 1
-    ).nearest_others(samples, "user_id", point, k)
+    index = VectorIndex.build(samples, "user_id", point, "euclidean", k + 1)
+    neighbours = index.nearest_others(samples, "user_id", point, k)
     votes = summarise(
         neighbours.join(project(samples, neighbour="user_id", vote="churned"), "neighbour"),
         "user_id",
-        voters=F.sort_array(F.collect_list(F.struct("rank", "neighbour")))["neighbour"],
+        voters=ranked_list("rank", "neighbour"),
         votes=F.sum("vote").cast("int"),
     )
     voters, in_favour = known_elements("voters"), or_else("votes", 0)

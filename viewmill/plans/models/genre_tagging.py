@@ -82,16 +82,13 @@ def _publish_quality(tagged: DataFrame, audience: Column, store: Warehouse, name
 def _with_text_features(titles: DataFrame) -> DataFrame:
     """Add sublinear TF-IDF `features` over the words and word pairs found in at least two training descriptions."""
     words = titles.withColumn("words", word_terms("description"))
-    content = StopWordsRemover(
-        inputCol="words", outputCol="content", caseSensitive=True, locale="en_US"
-    ).transform(words)
-    phrases = NGram(n=2, inputCol="content", outputCol="pairs").transform(content)
+    remover = StopWordsRemover(inputCol="words", outputCol="content", caseSensitive=True, locale="en_US")
+    phrases = NGram(n=2, inputCol="content", outputCol="pairs").transform(remover.transform(words))
     counts = materialize(term_counts(phrases, "movie_id", F.concat("content", "pairs")))
 
     train = titles.where(F.col("split") == "train")
-    frequent = summarise(
-        counts.join(train, "movie_id", "left_semi"), "term", titles=F.count("*")
-    ).where(F.col("titles") >= 2)
+    in_training = summarise(counts.join(train, "movie_id", "left_semi"), "term", titles=F.count("*"))
+    frequent = in_training.where(F.col("titles") >= 2)
     numbered = with_position(frequent, [], ["term"], "place")
     vocabulary = materialize(
         project(

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import REPORTING_DATE
-from viewmill.functions.columns import as_rows, or_else, or_unknown, percent, present, record
+from viewmill.functions.columns import or_else, or_unknown, percent, present, record
 from viewmill.functions.timestamps import HOUR, elapsed, moment, month_of
 from viewmill.operators.contracts import conform, conformance, validate_against_contract
 from viewmill.operators.drift import period_drift
-from viewmill.operators.frames import project, stack, summarise
+from viewmill.operators.frames import project, stack, summarise, summary_rows
 from viewmill.operators.joins import key_multiplicity
 from viewmill.operators.missing import drop_sparse_columns
 from viewmill.plans.ingest.load_health import freshness
@@ -73,9 +73,7 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     classes = {"both": "both", "events_only": "left_only", "subscriptions_only": "right_only"}
-    return summarise(
-        keys, **{label: figures(label, presence) for label, presence in classes.items()}
-    ).select(as_rows(map(F.col, classes)))
+    return summary_rows(keys, [figures(label, presence) for label, presence in classes.items()])
 
 
 def source_freshness(spark: SparkSession, data_dir: str, *, as_of: date | datetime | str = REPORTING_DATE) -> DataFrame:

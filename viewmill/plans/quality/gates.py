@@ -91,9 +91,8 @@ def warehouse_readiness_gate(
         (event_owners, EVENT_OWNER_CHECKS),
         (lambda: table("subscriptions"), SUBSCRIPTION_CHECKS),
     )
-    results = [
-        result for suite in concurrently(spark, [partial(run_isolated, *suite) for suite in suites]) for result in suite
-    ]
+    by_suite = concurrently(spark, [partial(run_isolated, *suite) for suite in suites])
+    results = [result for suite in by_suite for result in suite]
     failed = [name for name, _, _, passed in results if not passed]
     verdict = "HELD" if failed else "SERVING"
 

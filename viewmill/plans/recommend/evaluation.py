@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, is_true, or_else, present, ratio, record
+from viewmill.functions.columns import is_true, or_else, present, ratio, record
 from viewmill.functions.timestamps import moment
-from viewmill.operators.frames import summarise
+from viewmill.operators.frames import summarise, summary_rows
 from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import with_position, with_running_totals
 from viewmill.sources.raw import load
@@ -34,11 +34,8 @@ def recommendation_ranking_metrics(
     pairs = materialize(
         summarise(events.where(is_past | is_true("completed")), "user_id", "movie_id", past_views=F.count_if(is_past))
     )
-    viewers = materialize(
-        summarise(
-            pairs, "user_id", titles_seen=F.count_if(seen), relevant=F.count_if(~seen)
-        ).where(F.col("titles_seen") > 0)
-    )
+    everyone = summarise(pairs, "user_id", titles_seen=F.count_if(seen), relevant=F.count_if(~seen))
+    viewers = materialize(everyone.where(F.col("titles_seen") > 0))
     charts = with_position(
         summarise(pairs.where(seen), "movie_id", views=F.sum("past_views")), [], [F.desc("views"), "movie_id"], "rank"
     )
@@ -48,14 +45,11 @@ def recommendation_ranking_metrics(
     placed = with_running_totals(within_reach, ["user_id"], ["rank"], passed_over=seen.cast("int")).where(~seen)
 
     users = F.lit(viewers.count()).cast("bigint")
-    measures = {}
+    measures = []
     for k in list_lengths:
         is_hit = F.col("rank") - F.col("passed_over") <= k
-        measures[f"at_{k}"] = record(
-            k=k,
-            evaluated_users=users,
-            hits=F.count_if(is_hit),
-            mean_precision=ratio(F.count_if(is_hit), users * k),
-            mean_recall=ratio(or_else(F.sum(F.when(is_hit, 1 / F.col("relevant"))), 0), users),
-        )
-    return summarise(placed, **measures).select(as_rows(map(F.col, measures)))
+        hits = F.count_if(is_hit)
+        precision = ratio(hits, users * k)
+        recall = ratio(or_else(F.sum(F.when(is_hit, 1 / F.col("relevant"))), 0), users)
+        measures.append(record(k=k, evaluated_users=users, hits=hits, mean_precision=precision, mean_recall=recall))
+    return summary_rows(placed, measures)

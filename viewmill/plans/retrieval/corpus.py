@@ -73,9 +73,8 @@ def character_training_windows(
     The alphabet is fetched, since Unicode bounds its size.
     """
     movies = spread(load(spark, data_dir, "movies"), "movie_id")
-    alphabet = sorted(
-        row[0] for row in movies.select(F.explode(F.array_distinct(_characters("description")))).distinct().collect()
-    )
+    used = movies.select(F.explode(F.array_distinct(_characters("description"))).alias("character")).distinct()
+    alphabet = sorted(row.character for row in used.collect())
     vocabulary = small_frame(spark, enumerate(alphabet), "character_id int, character string")
     Warehouse(spark, warehouse).publish("character_vocabulary", vocabulary.coalesce(1))
 

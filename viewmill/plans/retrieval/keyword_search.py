@@ -16,6 +16,7 @@ from viewmill.functions.columns import (
     map_values,
     or_else,
     present,
+    ranked_list,
     ratio,
     record,
 )
@@ -158,11 +159,8 @@ def permitted_overlap_search(spark: SparkSession, data_dir: str, *, k: int = 3)
         return F.transform("words", lambda word: F.concat(word, F.lit("@"), F.hex(level)))
 
     asked = requests.where(present("query_text")).withColumn("words", F.array_distinct(search_terms("query_text")))
-    questions = Questions(
-        project(
-            asked, "request_id", terms=F.flatten(F.transform(F.array_distinct(known_elements("access_levels")), tagged))
-        )
-    )
+    granted = F.array_distinct(known_elements("access_levels"))
+    questions = Questions(project(asked, "request_id", terms=F.flatten(F.transform(granted, tagged))))
     titles = movies.where(present("access_level")).withColumn(
         "words", F.array_distinct(search_terms(F.concat_ws(" ", "title", "description")))
     )
@@ -189,7 +187,7 @@ def corrective_retrieval(spark: SparkSession, data_dir: str, *, k: int = 3, min_
             index.with_coverage(fused, questions.counts),
             "query",
             matched=F.max("matched"),
-            titles=F.sort_array(F.collect_list(F.struct("rank", "document")))["document"],
+            titles=ranked_list("rank", "document"),
         )
     )
     for name, terms in forms.items():

@@ -103,11 +103,9 @@ def completion_times(events: DataFrame) -> DataFrame:
 
 def binges(completions: DataFrame, is_judged: Column | str = "true") -> DataFrame:
     """The alerts that `completion_times` give rise to. Rows that are not judged still count towards later ones."""
-    counted = with_trailing_sum(
-        completions, "user_id", "at", "finished", _WINDOW_MICROS, "completions"
-    ).where(is_judged)
-    bursts = counted.where(F.col("completions") >= BINGE_COMPLETIONS).select("user_id", "at", "completions")
-    bursts = materialize(bursts.distinct())
+    counted = with_trailing_sum(completions, "user_id", "at", "finished", _WINDOW_MICROS, "completions")
+    bursts = counted.where(is_judged).where(F.col("completions") >= BINGE_COMPLETIONS)
+    bursts = materialize(bursts.select("user_id", "at", "completions").distinct())
     fired = bursts.join(spaced_times(bursts, "user_id", "at", _ALERT_GAP_MICROS), ["user_id", "at"])
     return project(fired, "user_id", alert_at=from_epoch_micros("at"), completions="completions")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import REPORTING_DATE
-from viewmill.functions.columns import is_true, present
+from viewmill.functions.columns import is_true, present, ranked_list
 from viewmill.functions.timestamps import moment
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.ordering import first_per_group, top_per_group
@@ -81,7 +81,7 @@ def recent_titles(views: DataFrame, keep: int) -> DataFrame:
     return summarise(
         latest_views(views, keep),
         "user_id",
-        recent_movie_ids=F.sort_array(F.collect_list(F.struct("recency", "movie_id")))["movie_id"],
+        recent_movie_ids=ranked_list("recency", "movie_id"),
         updated_at=F.max("received_at"),
     )
 
