@@ -162,7 +162,8 @@ def test_backoff_doubles_its_pauses(monkeypatch):
     assert pauses == [0.5, 1, 2]
 
 
-def test_lookups_are_made_once_within_the_limit_and_lose_no_row(spark, tmp_path):
+@pytest.mark.parametrize("keys_per_wave", [1000, 15])
+def test_lookups_are_made_once_within_the_limit_and_lose_no_row(spark, tmp_path, keys_per_wave):
     log = str(tmp_path / "calls")
 
     def client(key):
@@ -174,7 +175,9 @@ def test_lookups_are_made_once_within_the_limit_and_lose_no_row(spark, tmp_path)
             raise ServiceUnavailable("down") if key else KeyError("broken answer")
         return None if key == 2 else {"twice": key * 2}
 
-    found = look_up(spark.range(40), "id", client, "twice int", max_in_flight=10, backoff=NO_PAUSE)
+    found = look_up(
+        spark.range(40), "id", client, "twice int", max_in_flight=10, keys_per_wave=keys_per_wave, backoff=NO_PAUSE
+    )
     failures = [(0, "request_error", None), (1, "request_error", None), (2, "not_found", None)]
     assert found.count() == 40
     assert_same_rows(found, failures + [(key, "ok", key * 2) for key in range(3, 40)])

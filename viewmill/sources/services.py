@@ -1,11 +1,12 @@
 """Reading from outside services: paged listings and per-key lookups.
 
-The caller supplies the client, which is sent to the executors. Results are written to shared storage as
-they arrive, so later steps and lost executors do not repeat finished calls.
+The caller supplies the client, which is sent to the executors. Each task makes a bounded number of calls
+and writes its results to shared storage, so later steps repeat none of them and a lost executor only its own.
 """
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -70,7 +71,7 @@ def pull_numbered_pages(
                 records = backoff.call(transport.page, number, page_size)
                 yield pa.RecordBatch.from_pylist([{**item, "page": number} for item in records], layout)
 
-    tasks = max(min(pages, task_slots(spark)), -(-pages // PAGES_PER_TASK))
+    tasks = max(min(pages, task_slots(spark)), math.ceil(pages / PAGES_PER_TASK))
     return stage(spark.range(1, pages + 1, numPartitions=tasks).mapInArrow(fetch, result))
 
 
@@ -131,12 +132,14 @@ def look_up(
     schema: str,
     *,
     max_in_flight: int = 10,
+    keys_per_wave: int = 100_000,
     backoff: Backoff = Backoff(),
 ) -> DataFrame:
     """Call `client` with each row's key and add its answer's fields and a `status`.
 
     Pass one row per key. The status is ok, not_found where the client returns None, or request_error where
     it raises; no row is lost. Tasks times threads never exceeds `max_in_flight`, whatever the cluster's size.
+    So few tasks would each run for very long, which is why the keys are worked off in waves.
     """
     added = StructType.fromDDL(f"status string, {schema}")
     layout = to_arrow_schema(added)
@@ -155,8 +158,24 @@ def look_up(
                 answers = pa.RecordBatch.from_pylist(list(pool.map(ask, batch[key].to_pylist())), layout)
                 yield pa.RecordBatch.from_arrays(batch.columns + answers.columns, batch.schema.names + layout.names)
 
-    return stage(
-        rows.repartition(tasks, key)
-        .sortWithinPartitions(key)
-        .mapInArrow(enrich, StructType(rows.schema.fields + added.fields))
-    )
+    result = StructType(rows.schema.fields + added.fields)
+    folders = []
+    for wave in _waves(rows, key, keys_per_wave):
+        folders.append(new_working_folder(rows.sparkSession, "answers"))
+        wave.repartition(tasks, key).sortWithinPartitions(key).mapInArrow(enrich, result).write.parquet(folders[-1])
+    return rows.sparkSession.read.schema(result).parquet(*folders)
+
+
+def _waves(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+    """The rows in parts of about `size`, stored so that reading one part does not scan the others."""
+    stored = stage(rows)
+    waves = math.ceil(stored.count() / size)
+    if waves <= 1:
+        yield stored
+        return
+    folder = new_working_folder(rows.sparkSession, "waves")
+    numbered = stored.withColumn("_wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+    numbered.repartition("_wave").write.partitionBy("_wave").parquet(folder)
+    parts = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
+    for wave in range(waves):
+        yield parts.where(F.col("_wave") == wave).drop("_wave")
