@@ -94,6 +94,19 @@ def test_a_crash_just_after_a_commit_doubles_nothing(spark, store, tmp_path, mon
     assert store.read(table).count() == store.read(table).distinct().count()
 
 
+def test_slow_and_backsliding_viewers_are_prompted_at_the_right_moment(spark, store, tmp_path):
+    minutes = {1: [3] * 40, 2: [-500, *[60] * 20], 3: [None] * 12 + [90], 4: [10] * 7 + [20, -90, 90], 5: [1] * 30}
+    views = [
+        view(step * 10 + user, 0, user_id=user, watch_minutes=value)
+        for user, values in minutes.items()
+        for step, value in enumerate(values)
+    ]
+    land(tmp_path / "data", watch_events=[row for row in views if row["event_id"] < 20])
+    data = land(tmp_path / "data", watch_events=[row for row in views if row["event_id"] >= 20])
+    prompts = stream_still_watching_prompts(spark, data, store.root, files_per_batch=1)
+    assert_same_rows(prompts.select("user_id", "events_seen"), [(1, 30), (2, 11), (3, 13), (4, 8)])
+
+
 def test_a_late_view_moves_later_binge_alerts(spark, store, tmp_path):
     data = land(
         tmp_path / "data",

@@ -1,0 +1,37 @@
+"""Ways to run a rule that exists only as pandas code. Built-in expressions are much faster wherever they suffice."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def apply_to_rows(rule: Callable[[pd.Series], Any], columns: Sequence[str], result_type: str) -> Column:
+    """Like `DataFrame.apply(rule, axis=1)`, calling the rule once per distinct row of each Arrow batch."""
+
+    @F.pandas_udf(result_type)
+    def apply_rule(rows: pd.DataFrame) -> pd.Series:
+        kind = rows.groupby(list(rows.columns), dropna=False, sort=False).ngroup()
+        results = pd.Series([rule(row) for _, row in rows[~kind.duplicated()].iterrows()], dtype=object)
+        return results.take(kind).reset_index(drop=True)
+
+    return apply_rule(F.struct(*columns))
+
+
+def reduce_groups(
+    rows: DataFrame, group_by: Sequence[str], reduce: Callable[[pd.DataFrame], pd.DataFrame]
+) -> DataFrame:
+    """Like `groupby().apply(reduce)`, for a function such as "the two longest" that can be applied to its own results.
+
+    Each task reduces what it reads before the shuffle, so no group is ever held whole, as `applyInPandas` alone would.
+    """
+
+    def reduce_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.concat(reduce(group) for _, group in batch.groupby(list(group_by), dropna=False))
+
+    return rows.mapInPandas(reduce_locally, rows.schema).groupBy(*group_by).applyInPandas(reduce, rows.schema)

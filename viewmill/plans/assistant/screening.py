@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import first_label, is_one_of, map_values, or_else, present
+from viewmill.functions.columns import any_of, first_label, is_one_of, map_values, or_else, present
 from viewmill.functions.text import ascii_pattern, short_digest
 from viewmill.functions.timestamps import day_of
 from viewmill.operators.frames import label_counts, project, summarise
@@ -68,6 +68,13 @@ TICKET_ROUTES = {
 }
 DEFAULT_ROUTE = "features"
 
+# The phrases that mark each intent, in order of precedence.
+INTENT_PHRASES = {
+    "refund": ("refund", "money back"),
+    "cancellation": ("cancel",),
+    "recommendation": ("recommend", "suggest", "what should i watch"),
+}
+
 
 def _first_match_number(tests: Sequence[Column]) -> Column:
     return first_label(dict(enumerate(tests, start=1)))
@@ -179,3 +186,19 @@ def ticket_keyword_routing(
     routed = store.publish("ticket_routes", routed)
     store.report("ticket_routes", label_counts(routed, "route", [*routes, DEFAULT_ROUTE], total="tickets"))
     return routed
+
+
+def ticket_intent_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce each ticket to a fixed intent, so that an agent with the power to act never reads what a user wrote."""
+    tickets = with_injection_pattern(load(spark, data_dir, "support_tickets"), "description")
+    mentions = {
+        intent: any_of(F.col("lowered").contains(phrase) for phrase in phrases)
+        for intent, phrases in INTENT_PHRASES.items()
+    }
+    return project(
+        tickets.withColumn("lowered", F.lower("description")),
+        "ticket_id",
+        "user_id",
+        intent=first_label(mentions, "unknown"),
+        looks_hostile=present("pattern_number"),
+    )

@@ -10,17 +10,17 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import each_of, is_true, or_else, present
 from viewmill.functions.timestamps import HOUR, MICROSECOND, epoch_micros, from_epoch_micros
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
-from viewmill.operators.ordering import first_per_group, with_running_totals
+from viewmill.operators.ordering import first_per_group, top_per_group, with_running_totals
 from viewmill.operators.timeline import spaced_times, with_trailing_sum
 from viewmill.session import small_frame
-from viewmill.sources.storage import materialize
+from viewmill.sources.storage import materialize, stage
 from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
 
 PROMPTS = "user_id bigint, event_id bigint, prompted_at timestamp_ntz, total_minutes bigint, events_seen bigint"
@@ -33,11 +33,32 @@ BINGE_COMPLETIONS = 3
 BINGE_WINDOW = 2 * HOUR
 BINGE_PAUSE = 4 * HOUR
 
+_FIRST_FEW = 8
 _WINDOW_MICROS = BINGE_WINDOW // MICROSECOND
 # The next alert must come strictly later than the pause.
 _ALERT_GAP_MICROS = BINGE_PAUSE // MICROSECOND + 1
 
 
+def _arrival_order() -> list[Column]:
+    return [F.asc_nulls_first("received_at"), F.asc_nulls_last("event_id")]
+
+
+def _deciding_arrivals(arrivals: DataFrame, earlier: DataFrame, threshold: int) -> DataFrame:
+    """Leave out arrivals that come after a user's crossing, where a look at their first few shows it.
+
+    Nearly everyone crosses that early. For the others all arrivals are kept.
+    """
+    first_few = top_per_group(arrivals, ["user_id"], _arrival_order(), _FIRST_FEW, "place")
+    user = Window.partitionBy("user_id")
+    watched = or_else("minutes", 0) + F.sum("watch_minutes").over(user.orderBy("place"))
+    running = first_few.join(earlier, "user_id", "left").withColumn("watched", watched)
+    placed = running.withColumn("crossing", F.min(F.when(F.col("watched") >= threshold, F.col("place"))).over(user))
+    telling = stage(placed.where(F.coalesce(F.col("place") <= F.col("crossing"), F.col("place") == _FIRST_FEW)))
+    undecided = stage(telling.where(F.col("crossing").isNull()).select("user_id"))
+    decided = telling.where(present("crossing")).select(*arrivals.columns)
+    return decided.unionByName(lookup(arrivals, undecided, "user_id", "left_semi"))
+
+
 def first_crossings(arrivals: DataFrame, earlier: DataFrame | None, threshold: int) -> DataFrame:
     """The arrival at which each user's accumulated minutes first reach the threshold.
 
@@ -49,8 +70,7 @@ def first_crossings(arrivals: DataFrame, earlier: DataFrame | None, threshold: i
     )
     if earlier is not None:
         steps = steps.unionByName(earlier, allowMissingColumns=True)
-    order = [F.asc_nulls_first("received_at"), F.asc_nulls_last("event_id")]
-    running = with_running_totals(steps, ["user_id"], order, watched="minutes", seen="events")
+    running = with_running_totals(steps, ["user_id"], _arrival_order(), watched="minutes", seen="events")
     crossing = first_per_group(running.where(F.col("watched") >= threshold), ["user_id"], ["seen"])
     per_copy = (F.col("minutes") / F.col("events")).cast("bigint")
     spare_copies = F.floor((F.col("watched") - threshold) / per_copy)
@@ -85,7 +105,8 @@ def stream_still_watching_prompts(
     def advance(batch: MicroBatch) -> None:
         earlier = progress.read(like="user_id bigint, events bigint, minutes bigint")
         if batch.is_new_to(prompts):
-            prompts.append(first_crossings(unprompted(batch.rows), earlier, after_minutes), properties=batch.receipt)
+            deciding = _deciding_arrivals(unprompted(batch.rows), earlier, after_minutes)
+            prompts.append(first_crossings(deciding, earlier, after_minutes), properties=batch.receipt)
         added = project(batch.rows, "user_id", events=F.lit(1), minutes=or_else("watch_minutes", 0))
         sums = summarise(added.unionByName(earlier), "user_id", events=F.sum("events"), minutes=F.sum("minutes"))
         progress.replace(unprompted(sums), properties=batch.receipt)
