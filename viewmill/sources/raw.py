@@ -56,6 +56,8 @@ SCHEMAS = {
                         data_loss: boolean, root_cause: string, on_call: string,
                         action_times: array<timestamp_ntz>>""",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
+    "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 

@@ -6,6 +6,8 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -14,7 +16,10 @@ from pyspark.sql.types import StructType
 
 from viewmill.session import is_single_machine
 
+Stage = Callable[[DataFrame], DataFrame]
+
 _CHECKPOINT_SETUP = threading.Lock()
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def working_root(spark: SparkSession) -> str:
@@ -48,10 +53,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet, so later steps prune columns and plan with the true size."""
-    spark = rows.sparkSession
-    folder = new_working_folder(spark, "stage")
+    return _written(rows, new_working_folder(rows.sparkSession, "stage"), read_as)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Stage]:
+    """Give a `stage` function for intermediate tables, which are removed when the block ends.
+
+    Whatever is used after the block must be stored by `stage` itself. Inside the block Spark drops the shuffle files
+    of each step once its table is written, so a job needs the disk of its largest step and not that of all.
+    """
+    folder = new_working_folder(spark, "scratch")
+    filesystem, location = _locate(spark, folder)
+    filesystem.mkdirs(location)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        if before != "true":
+            spark.conf.set(_DROP_SHUFFLES, before)
+        filesystem.delete(location, True)
+
+
+def _written(rows: DataFrame, folder: str, read_as: StructType | None = None) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(read_as or rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(folder)
 
 
 def _locate(spark: SparkSession, path: str):
