@@ -68,9 +68,13 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
     filesystem.mkdirs(location)
     before = spark.conf.get(_DROP_SHUFFLES)
     spark.conf.set(_DROP_SHUFFLES, "true")
+    spark.sparkContext.addJobTag(location.getName())
     try:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
+        # Adaptive execution leaves a stage running once it no longer needs it, and that may be reading the folder.
+        spark.sparkContext.cancelJobsWithTag(location.getName())
+        spark.sparkContext.removeJobTag(location.getName())
         if before != "true":
             spark.conf.set(_DROP_SHUFFLES, before)
         filesystem.delete(location, True)
