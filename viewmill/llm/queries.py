@@ -5,24 +5,78 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewmill.functions.columns import is_true, or_else
+from viewmill.llm.decontamination import flag_contamination
 from viewmill.llm.exact_dedup import exact_duplicates
+from viewmill.llm.jaccard_join import similarity_classes
+from viewmill.llm.language_id import fit_language_model, predict_language
 from viewmill.llm.licenses import scan_licenses
+from viewmill.llm.main_text import fit_extractor, main_text
 from viewmill.llm.mixing import plan_mix, repeating_weights
+from viewmill.llm.page_layouts import composed_pages
 from viewmill.llm.personal_data import CORE_RECOGNIZERS, personal_spans
+from viewmill.llm.substring_dedup import remove_repeated_spans
+from viewmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from viewmill.llm.words import WHITE_SPACE
 from viewmill.operators.frames import project, spread
 from viewmill.sources.raw import load
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 
+URL_RULES = (
+    Rule(ALLOW, "org"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
 # The notices that the licence report counts and locates; all others only add labels.
 BASE_NOTICES = ("under the mit license", "apache license version 2", "cc by nc")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document. A quarter of them are held out of training, to measure accuracy on."""
+    docs = _documents(spark, data_dir)
+    held_out = is_true(F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    found = predict_language("text", fit_language_model(docs.where(~held_out)))
+    return project(docs, "doc_id", held_out=held_out, found=found).select("doc_id", "held_out", "found.*")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document go into a mix of the corpus's own size, with sources weighed 1, 2, 3."""
     return plan_mix(_documents(spark, data_dir), repeating_weights(SOURCE_WEIGHTS))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class the documents whose five-word shingles overlap by 80% or more, and count the links of each."""
+    return similarity_classes(_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each document loses as part of 13 that an earlier one has, and digest those that stay."""
+    remaining = remove_repeated_spans(_documents(spark, data_dir).select("doc_id", "text"))
+    single_spaced = F.regexp_replace(or_else("text", ""), rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " ")
+    return project(remaining, "doc_id", "n_words", "n_removed", kept_sha256=F.sha2(F.trim(single_spaced), 256))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without its menus, adverts, comments and other surroundings."""
+    pages = spread(load(spark, data_dir, "pages"), "page_id")
+    texts = project(pages, "page_id", "url", text=main_text("html", fit_extractor(composed_pages(spark))))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by `URL_RULES`, and block the other addresses of what is blocked."""
+    return judge_urls(load(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, word for word or with other numbers, names and units."""
+    return flag_contamination(_documents(spark, data_dir), load(spark, data_dir, "benchmark"))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in each document, without repeating any of it."""
     core_kinds = [recognizer.kind for recognizer in CORE_RECOGNIZERS]

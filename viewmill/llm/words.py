@@ -51,6 +51,13 @@ class Words:
         hashes[longer] += np.add.reduceat(scramble(scramble(content) + piece.astype(np.uint64)), offsets(pieces)[:-1])
         return hashes
 
+    def numbers(self) -> np.ndarray:
+        """A 32-bit number for each word that is equal for equal words and for no others."""
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return words_and_gaps.dictionary_encode().indices.to_numpy()[::2].copy()
+
     def joined(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The words from each `first` up to its `end`, with one space between them."""
         places = offsets(self.ends - self.starts + 1)
