@@ -132,7 +132,7 @@ def _leaves(html: str) -> list[tuple[str, float, _Element]]:
             if open_tags[name]:
                 close(name)
         elif name:
-            if is_block and open_tags["p"] and not stack[-1].hidden:
+            if is_block and open_tags["p"] and not any(open_tags[tag] for tag in _NEVER_PROSE):
                 close("p")
             while stack[-1].block_tag in _CLOSES.get(name, ()):
                 close(stack[-1].block_tag)

@@ -7,6 +7,7 @@ time is linear and their stack is flat on texts of any length.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -178,7 +179,8 @@ def redact(text: ColumnOrName, spans: Column) -> Column:
 
     def rewrite(wide: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substr(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
+            piece = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, index: Column) -> Column:
             label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
