@@ -7,7 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -31,5 +31,5 @@ def jobs() -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """The job's result stated in DuckDB's SQL over the raw tables, if SQL can state it. Tests compare the two."""
-    statement = resources.files(inspect.getmodule(job).__package__).joinpath(f"{job.__name__}.sql")
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text("utf-8") if statement.is_file() else None
