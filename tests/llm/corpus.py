@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ def assert_clashing_columns_survive(rows: DataFrame) -> None:
 
 def prose(seed: object, count: int, vocabulary: int = 5000) -> str:
     draw = random.Random(str(seed))
-    return " ".join("".join(ascii_lowercase[int(digit)] for digit in str(draw.randrange(vocabulary))) + "x" for _ in range(count))
+    numbered = " ".join(f"{draw.randrange(vocabulary)}x" for _ in range(count))
+    return numbered.translate(str.maketrans(digits, ascii_lowercase[:10]))
 
 
 def edited(text: str, seed: object, changes: int) -> str:

@@ -29,7 +29,9 @@ def within_prose(text):
 
 CASES = {
     within_prose(ITEMS[0][1]): (1, "verbatim"),
-    within_prose(RACE.format("Mary Jane", "Émile", "1,250.5", "three", "km", 30, "Mary Jane", "Émile")): (1, "template"),
+    within_prose(
+        RACE.format("Mary Jane", "Émile", "1,250.5", "three", "km", 30, "Mary Jane", "Émile")
+    ): (1, "template"),
     RACE.format("Bo", "Al", 9, 4, "meters", 2, "Cy", "Di"): None,
     RACE.format("Bo", "Al", 9, 4, "meters", 2, "Al", "Bo"): None,
     RACE.format("Bo", "Al", "Ed", "Flo", "Rome", "Gus", "Bo", "Al"): None,
@@ -64,7 +66,12 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, monke
     docs = with_clashing_columns(documents(spark, enumerate(CASES)))
     found = sorted(flag_contamination(docs, benchmark(spark)).collect())
     assert [(row.item_id, row.match) if row.contaminated else None for row in found] == list(CASES.values())
-    assert [(row.n_items, row.n_matched, row.coverage) for row in found[5:9]] == [(1, 40, 1), (1, 13, 0.325), (0, 0, 0), (1, 40, 1)]
+    assert [(row.n_items, row.n_matched, row.coverage) for row in found[5:9]] == [
+        (1, 40, 1),
+        (1, 13, 0.325),
+        (0, 0, 0),
+        (1, 40, 1),
+    ]
 
 
 def test_clean_rows_stay_even_if_repeated_or_without_an_id(spark):
@@ -75,7 +82,9 @@ def test_clean_rows_stay_even_if_repeated_or_without_an_id(spark):
 
 
 def test_a_tie_goes_to_the_smaller_item(spark):
-    (row,) = flag_contamination(documents(spark, [(1, PASSAGE)]), benchmark(spark, [(9, PASSAGE), (8, PASSAGE)])).collect()
+    (row,) = flag_contamination(
+        documents(spark, [(1, PASSAGE)]), benchmark(spark, [(9, PASSAGE), (8, PASSAGE)])
+    ).collect()
     assert (row.n_items, row.item_id) == (2, 8)
 
 

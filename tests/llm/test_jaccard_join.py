@@ -28,7 +28,13 @@ ROWS = [
     *[(400, "a b c d e f g h"), (401, "A  b\nc d e f g h i"), (402, "a b c d e f g")],
     *[(410, "too short"), (411, "Too\tshort "), (412, "too"), (413, None), (414, ""), (415, " ")],
     *[(420, "x " * 50), (421, "x " * 5), (430, LONG), (431, edited(LONG, 0, 100))],
-    *[(None, BASE), (None, prose("nameless", 30)), (500, prose("twice", 30)), (500, prose("twice", 30)), (500, "other")],
+    *[
+        (None, BASE),
+        (None, prose("nameless", 30)),
+        (500, prose("twice", 30)),
+        (500, prose("twice", 30)),
+        (500, "other"),
+    ],
 ]
 
 
@@ -46,7 +52,9 @@ def links():
     """The similarity of every linked pair of rows, by brute force."""
     sets = [shingles(text) for _, text in ROWS]
     common = {pair: len(sets[pair[0]] & sets[pair[1]]) for pair in itertools.combinations(range(len(ROWS)), 2)}
-    jaccard = {(one, other): count / (len(sets[one]) + len(sets[other]) - count) for (one, other), count in common.items()}
+    jaccard = {
+        (one, other): count / (len(sets[one]) + len(sets[other]) - count) for (one, other), count in common.items()
+    }
     return {pair: value for pair, value in jaccard.items() if value >= 0.8}
 
 
@@ -60,10 +68,17 @@ def classes(links):
     return members
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(block_texts=7, block_shingles=1000)], ids=["whole", "tiled"])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(), Similarity(block_texts=7, block_shingles=1000)], ids=["whole", "tiled"]
+)
 def test_classes_and_link_counts_agree_with_brute_force(spark, links, classes, similarity):
     expected = [
-        (doc_id, smallest(ROWS[other][0] for other in classes[row]), len(classes[row]), sum(row in pair for pair in links))
+        (
+            doc_id,
+            smallest(ROWS[other][0] for other in classes[row]),
+            len(classes[row]),
+            sum(row in pair for pair in links),
+        )
         for row, (doc_id, _) in enumerate(ROWS)
     ]
     assert 0.8 in links.values()
@@ -73,7 +88,11 @@ def test_classes_and_link_counts_agree_with_brute_force(spark, links, classes, s
 def test_pairs_name_every_link_between_different_texts_once(spark, links):
     texts = [words_of(fold(text)) for _, text in ROWS]
     names = [smallest(row[0] for row, other in zip(ROWS, texts) if other == text) for text in texts]
-    expected = {(*sorted([names[one], names[other]]), value) for (one, other), value in links.items() if texts[one] != texts[other]}
+    expected = {
+        (*sorted([names[one], names[other]]), value)
+        for (one, other), value in links.items()
+        if texts[one] != texts[other]
+    }
     assert_same_rows(similar_pairs(documents(spark, ROWS), Similarity(block_texts=20)), list(expected))
 
 
@@ -81,7 +100,9 @@ def test_one_row_of_each_class_stays(spark, classes):
     docs = with_clashing_columns(documents(spark, ROWS))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id"), [(smallest(ROWS[row][0] for row in rows),) for rows in set(map(frozenset, classes))])
+    assert_same_rows(
+        kept.select("doc_id"), [(smallest(ROWS[row][0] for row in rows),) for rows in set(map(frozenset, classes))]
+    )
     assert_clashing_columns_survive(kept)
 
 
@@ -110,6 +131,17 @@ def test_prefixes_are_shortened_just_to_the_target_and_not_in_a_crowded_tree():
 
 def test_components_of_long_chains_hubs_and_cycles(spark):
     chain = random.Random(0).sample(range(100), 100)
-    edges = [*zip(chain, chain[1:]), *[(500, spoke) for spoke in range(200, 400)], (700, 701), (701, 700), (800, 800), (None, 900)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(500, spoke) for spoke in range(200, 400)],
+        (700, 701),
+        (701, 700),
+        (800, 800),
+        (None, 900),
+    ]
     found = connected_components(documents(spark, edges, "one long, other long"), "one", "other", stage)
-    assert sorted(found.collect()) == [*((node, 0) for node in range(1, 100)), *((node, 200) for node in [*range(201, 400), 500]), (701, 700)]
+    assert sorted(found.collect()) == [
+        *((node, 0) for node in range(1, 100)),
+        *((node, 200) for node in [*range(201, 400), 500]),
+        (701, 700),
+    ]

@@ -34,7 +34,9 @@ LABELLED = [(number, sentence(lang, number), lang) for number, lang in enumerate
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, None, "open"), (1, "12 34", "digits"), (2, "kati", None), *[LABELLED[0]] * 100]
-    return fit_language_model(with_clashing_columns(documents(spark, LABELLED + odd, SCHEMA)), texts_per_language=20, landmarks=60)
+    return fit_language_model(
+        with_clashing_columns(documents(spark, LABELLED + odd, SCHEMA)), texts_per_language=20, landmarks=60
+    )
 
 
 def predictions(spark, model, *texts):
@@ -60,7 +62,9 @@ def test_unseen_texts_get_their_language(spark, model):
 
 
 def test_texts_without_a_letter_are_undetermined_and_long_ones_are_read_to_the_end(spark, model):
-    *blank, foreign, late = predictions(spark, model, None, "", "12 ½ 😀 \u0301", "这是一个句子没有人认识它", "1 " * 10**6 + sentence("far", 0))
+    *blank, foreign, late = predictions(
+        spark, model, None, "", "12 ½ 😀 \u0301", "这是一个句子没有人认识它", "1 " * 10**6 + sentence("far", 0)
+    )
     assert blank == [("und", 0.0)] * 3
     assert foreign.lang_pred in model.languages and foreign.score < 0.1
     assert late.lang_pred == "far"

@@ -35,7 +35,9 @@ def test_the_report_agrees_with_a_word_by_word_search(spark, tmp_path):
             if words[start : start + len(wanted)] == wanted
         ]
         starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-        assert row[1:6] == (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:6] == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+        )
         assert set(labels) <= set(row.labels.split(","))
 
 

@@ -20,7 +20,8 @@ FIRST, SECOND, REMARK = (f"{prose(seed, 45)}." for seed in range(3))
 
 SEMANTIC = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{ margin: 0 }}</style></head>
 <body class="has-sidebar"><div id="cookie-banner"><p>We use cookies to improve your stay. <button>Accept</button></div>
-<header><h1><a href="/">Site</a></h1><p>News since long ago</p><nav><a href="/a">Home</a> <a href="/b">World</a></nav></header>
+<header><h1><a href="/">Site</a></h1><p>News since long ago</p>
+<nav><a href="/a">Home</a> <a href="/b">World</a></nav></header>
 <main><article><header><h1>The title</h1></header><p>{FIRST}</p><div class="ad-slot">Buy our things today.</div>
 <h2>Second part</h2><ul><li>one<li>two</ul><aside><h3>Related</h3><p>{REMARK}</p></aside><p>{SECOND}</p>
 <form><label>Your mail</label><input></form>
@@ -28,14 +29,16 @@ SEMANTIC = f"""<!DOCTYPE html><html><head><title>Site</title><style>p {{ margin:
 <aside><h2>About</h2><p>{REMARK}</p></aside><footer><p>&copy; Site</p></footer></body></html>"""
 
 NAMED = f"""<div id="wrapper"><div class="topMenu"><a href="/">Home</a> | <a href="/x">More</a></div>
-<div class="post"><h1>The title</h1><div class="entry-content"><p>{FIRST}<h2>Second part</h2><ol><li>one</li><li>two</li></ol>
+<div class="post"><h1>The title</h1><div class="entry-content"><p>{FIRST}
+<h2>Second part</h2><ol><li>one</li><li>two</li></ol>
 <p>{SECOND}</div><div class="share"><a href="#">Share</a></div></div>
 <div class="comments"><div class="comment-body"><p>{REMARK} {REMARK} {REMARK}</p></div></div>
 <div class="sidebar"><p>{REMARK}</p></div><div class="site-footer">Imprint and terms</div></div>"""
 
 BARE = f"""<div><a href="/">Home</a> <a href="/x">More</a></div>
 <div><h1>The title</h1><p>{FIRST}</p><h2>Second part</h2><ul><li>one<li>two</ul><p>{SECOND}</p></div>
-<div><h3>Popular</h3><ul><li><a href="/1">Another story</a><li><a href="/2">Yet another</a></ul></div><div>© Site</div>"""
+<div><h3>Popular</h3><ul><li><a href="/1">Another story</a><li><a href="/2">Yet another</a></ul></div>
+<div>© Site</div>"""
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +121,9 @@ def test_the_labels_decide_what_is_learned(spark):
 def test_the_supplied_pages_give_exactly_their_article(spark):
     def article(page):
         blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<br?>", " ", block)).split()) for block in blocks))
+        )
 
     pages = given_rows(given_dir("sf0.01"), "pages")
     expected = [(page["page_id"], page["url"], article(page["html"]), len(article(page["html"]))) for page in pages]

@@ -11,7 +11,10 @@ from viewmill.llm.mixing import fixed_weights, mix_documents, plan_mix, repeatin
 SCHEMA = "doc_id long, text string, source string"
 ROWS = [
     *[(doc_id, prose(doc_id, 5 + doc_id % 40), "hot") for doc_id in range(200)],
-    *[(300 + number, prose(number, 30), source) for number, source in enumerate([*"BBBa", "\uff5e", "😀", None, None] * 2)],
+    *[
+        (300 + number, prose(number, 30), source)
+        for number, source in enumerate([*"BBBa", "\uff5e", "😀", None, None] * 2)
+    ],
     *[(400, None, "a"), (401, " \t\n", "blank"), (402, "one\xa0word", ""), (403, prose("long", 900), "z")],
     *[(500, "the same row", "a")] * 3,
     *[(None, "no id at all", "B")] * 2,

@@ -71,7 +71,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
     mixed = corpus_pipeline.run(spark, corpus).collect()
     assert {row.doc_id for row in mixed} < set(left)
     assert all((len(words_of(row.text)), len(row.text)) == (row.n_words, row.n_chars) for row in mixed)
-    assert sum(row.n_words for row in mixed) == pytest.approx(sum(len(words_of(row.text)) for row in docs.collect()), abs=11)
+    assert sum(row.n_words for row in mixed) == pytest.approx(
+        sum(len(words_of(row.text)) for row in docs.collect()), abs=11
+    )
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):

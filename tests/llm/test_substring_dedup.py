@@ -26,7 +26,9 @@ def assert_like_brute_force(spark, rows, window=13, seed_words=7):
     found = remove_repeated_spans(documents(spark, rows), window, seed_words).collect()
     assert all(sum(span.end - span.start for span in row.removed_spans) == row.n_removed for row in found)
     assert_same_rows(
-        [(row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found], list(brute_force(rows, window))
+        [
+            (row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found
+        ], list(brute_force(rows, window))
     )
 
 
@@ -39,7 +41,13 @@ def test_copies_shared_passages_and_odd_rows(spark):
         *[(210, "la " * 40), (211, "la " * 13), (212, "la " * 12), (213, f"{prose('self', 20)} " * 3)],
         *[(220, None), (221, ""), (222, " \n"), (230, long), (231, edited(long, 0, 30))],
         *[(None, base), (None, prose("nameless", 30)), (240, prose("nameless", 30))],
-        *[(250, prose("twice", 30)), (250, prose("twice", 30)), (250, f"x {stock}"), (250, f"x {stock}"), (250, "short")],
+        *[
+            (250, prose("twice", 30)),
+            (250, prose("twice", 30)),
+            (250, f"x {stock}"),
+            (250, f"x {stock}"),
+            (250, "short"),
+        ],
     ]
     assert_like_brute_force(spark, rows)
 

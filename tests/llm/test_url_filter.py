@@ -53,15 +53,23 @@ def test_a_block_reaches_every_alias_without_a_rule(spark):
         (None, canonical("http://a.net/1"), None),
     ]
     found = sorted(judge_urls(pages(spark, *[case[:2] for case in cases]), URL_RULES).collect())
-    assert [(row.verdict, row.blocked_alias) for row in found] == [(BLOCK if case[2] else ALLOW, case[2]) for case in cases]
+    assert [(row.verdict, row.blocked_alias) for row in found] == [
+        (BLOCK if case[2] else ALLOW, case[2]) for case in cases
+    ]
 
 
 def test_a_log_of_redirects_adds_chains_and_hubs(spark):
     chain = [(f"http://hop.net/{step}", f"http://hop.net/{step + 1}") for step in range(20)]
-    log = [*chain, ("http://hop.net/20", "http://spam.net/"), *[(f"http://fan.net/{n}", "http://hop.net/0") for n in range(300)]]
+    log = [
+        *chain,
+        ("http://hop.net/20", "http://spam.net/"),
+        *[(f"http://fan.net/{n}", "http://hop.net/0") for n in range(300)],
+    ]
     crawled = pages(spark, ("http://fan.net/7", None), ("http://fan.net/700", None))
     aliases = declared_aliases(crawled).union(documents(spark, log, "url string, target string"))
-    assert [row.verdict for row in sorted(judge_urls(crawled, [Rule(BLOCK, "spam.net")], aliases).collect())] == [BLOCK, ALLOW]
+    assert [
+        row.verdict for row in sorted(judge_urls(crawled, [Rule(BLOCK, "spam.net")], aliases).collect())
+    ] == [BLOCK, ALLOW]
 
 
 @pytest.mark.parametrize("rules", [[], [Rule(BLOCK, "net", "/xy"), Rule(ALLOW, "a.net"), Rule(BLOCK, "a.net")]])

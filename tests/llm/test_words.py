@@ -7,7 +7,9 @@ from tests.llm.corpus import words_of
 from viewmill.llm.presence import Presence
 from viewmill.llm.words import slices, split_words, window_hashes, window_starts
 
-TEXTS = st.lists(st.none() | st.text("ab\0é😀\xa0 \t\n", max_size=40) | st.text("ab", min_size=7, max_size=20), max_size=6)
+TEXTS = st.lists(
+    st.none() | st.text("ab\0é😀\xa0 \t\n", max_size=40) | st.text("ab", min_size=7, max_size=20), max_size=6
+)
 SETS = st.lists(st.sets(st.integers(0, 5000), max_size=60), min_size=1, max_size=5)
 
 quick = settings(deadline=None, database=None, derandomize=True)

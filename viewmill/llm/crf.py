@@ -76,7 +76,7 @@ class Field:
             by_transition[link] = forward[here - 1].T @ (onward[here] * backward[here]) * move
         np.subtract.at(by_transition, taken, 1)
         surplus = forward * backward - np.eye(local.shape[1])[states]
-        by_pattern = np.column_stack([np.bincount(chains.pattern, column, len(chains.patterns)) for column in surplus.T])
+        by_pattern = np.array([np.bincount(chains.pattern, column, len(chains.patterns)) for column in surplus.T]).T
         path_score = np.take_along_axis(scores, states[:, None], axis=1).sum() + self.transitions[taken].sum()
         return np.log(scale).sum() - path_score, Field(chains.patterns.T @ by_pattern, by_transition)
 

@@ -66,7 +66,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
             n_matched=F.col("n_matched"),
             coverage=F.col("n_matched") / F.col("item.n_tokens"),
         )
-        return stage(summarise(enough, *ROW_KEY, "item.item_id", best=F.max(match)).select(*ROW_KEY, "item_id", "best.*"))
+        by_item = summarise(enough, *ROW_KEY, "item.item_id", best=F.max(match))
+        return stage(by_item.select(*ROW_KEY, "item_id", "best.*"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:

@@ -140,9 +140,9 @@ def _linked_nodes(docs: DataFrame, sketches: DataFrame, similarity: Similarity,
     nodes = step(_nodes(sketches))
     tallies = step(_tiles(docs, nodes, similarity, step).applyInArrow(tally, "node long, anchor long, links long"))
     links = summarise(tallies, "node", links=F.sum("links"))
-    linked = nodes.join(links, "node", "left").join(connected_components(tallies, "node", "anchor", step), "node", "left")
+    components = connected_components(tallies, "node", "anchor", step)
     return project(
-        linked,
+        nodes.join(links, "node", "left").join(components, "node", "left"),
         *("digest", "copies", "doc_id", *ROW_KEY),
         component=F.coalesce("component", "node"),
         n_links=or_else("links", 0) + F.col("copies") - 1,

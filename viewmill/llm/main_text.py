@@ -65,7 +65,8 @@ def main_text(html: ColumnOrName, extractor: Extractor) -> Column:
             for rows in slices(sources, 2**22):
                 pages = [leaf_blocks(source) for source in sources[rows].to_pylist()]
                 is_main = iter((extractor.field.decode(_chains(pages, extractor.features)) == _MAIN).tolist())
-                yield pa.array([BLOCK_SEPARATOR.join([block.text for block in page if next(is_main)]) for page in pages])
+                articles = [[block.text for block in page if next(is_main)] for page in pages]
+                yield pa.array([BLOCK_SEPARATOR.join(article) for article in articles])
 
     return extract(F.make_valid_utf8(html))
 

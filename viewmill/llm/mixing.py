@@ -111,7 +111,7 @@ def _targets(sources: DataFrame, total_words: int | None, max_epochs: int) -> Da
     bound on the words per weight of the rest. The supposition is true for one, so the largest bound is the answer.
     """
     weight, ceiling = F.col("weight"), F.col("source_size") * max_epochs
-    weighed = materialize(project(sources, "source", "source_size", weight=F.greatest(weight.cast("double"), F.lit(0.0))))
+    weighed = materialize(project(sources, "source", "source_size", weight=F.greatest(weight, F.lit(0.0))))
     whole = totals(weighed, words=or_else(F.sum("source_size"), 0), weight=F.sum(weight))
     words = whole["words"] if total_words is None else total_words
     filling = with_sums_before(

@@ -12,8 +12,8 @@ from viewmill.llm.markup import attributes, decoded, tags
 _SECTIONING = frozenset("article main nav aside header footer form dialog menu address".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = (_SECTIONING | _HEADINGS).union(
-    "html body section div center p hr ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre".split(),
-    "figure figcaption details summary fieldset legend hgroup".split(),
+    "html body section div center p hr ul ol li dl dt dd table caption thead tbody tfoot tr td th".split(),
+    "blockquote pre figure figcaption details summary fieldset legend hgroup".split(),
 )
 _WITHOUT_CONTENT = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_PROSE = frozenset("template svg canvas object video audio select datalist button".split())
@@ -146,7 +146,8 @@ def _leaves(html: str) -> list[tuple[str, float, _Element]]:
 def _opened(parent: _Element, tag: str, raw: str, number: int) -> _Element:
     is_block = tag in _BLOCK_TAGS
     named = attributes(raw) if raw and (is_block or "hidden" in raw or "none" in raw) else {}
-    hidden = parent.hidden or tag in _NEVER_PROSE or "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
+    invisible = "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
+    hidden = parent.hidden or tag in _NEVER_PROSE or invisible
     element = _Element(
         tag, parent.block_tag, parent.ancestry, parent.zone, parent.container, parent.in_link or tag == "a", hidden
     )

@@ -112,7 +112,7 @@ class _Page:
         return self.part("sidebar", self.some(self.heading) + links + extras)
 
     def notice(self) -> str:
-        return self.part("notice", self.remark(40) + self.some(lambda: '<a href="/">ok</a>', lambda: "<button>ok</button>"))
+        return self.part("notice", self.remark(40) + self.some(lambda: '<a href="/">ok</a>'))
 
     def advert(self) -> str:
         linked = self.style == "bare" or self.chance(0.3)
@@ -157,7 +157,9 @@ class _Page:
         return f"<{tag}>{markup or text}</{tag}>"
 
     def words(self, fewest: int, most: int) -> str:
-        return " ".join(self.random.choices(_FILLER, k=self.random.randint(fewest, most))) + str(self.random.random())[-3:]
+        """Filler that ends in a number, so that even short blocks differ and can be told apart in the main text."""
+        chosen = self.random.choices(_FILLER, k=self.random.randint(fewest, most))
+        return f"{' '.join(chosen)}{self.random.randrange(1000)}"
 
     def some(self, *parts: Callable[[], str], chance: float = 0.5) -> str:
         return "".join(part() for part in parts if self.chance(chance))

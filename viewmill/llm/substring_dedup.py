@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import record
 from viewmill.llm.rows import ROW_KEY, keyed, packed
-from viewmill.llm.words import Words, offsets, scramble, sliced_batches, slices, split_words, window_hashes, window_starts
+from viewmill.llm.words import (
+    Words,
+    offsets,
+    scramble,
+    sliced_batches,
+    slices,
+    split_words,
+    window_hashes,
+    window_starts,
+)
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.joins import lookup
 from viewmill.sources.storage import Stage, scratch, stage
@@ -161,7 +170,8 @@ def _branchings(walks: DataFrame, window: int) -> DataFrame:
 
     texts = walks.select("walk", "text")
     edges = texts.mapInArrow(edges_of, "edge long, before long, after long, walk long, position int")
-    degrees = summarise(edges, "edge", merges=F.min("before") != F.max("before"), forks=F.min("after") != F.max("after"))
+    merges, forks = (F.min(side) != F.max(side) for side in ("before", "after"))
+    degrees = summarise(edges, "edge", merges=merges, forks=forks)
     branching = lookup(edges, degrees.where(F.col("merges") | F.col("forks")), "edge", "inner")
     sides = F.array(F.when(F.col("merges"), F.col("position")), F.when(F.col("forks"), F.col("position") + 1))
     return summarise(project(branching, "walk", cut=F.explode(sides)), "walk", cuts=F.collect_set("cut"))
@@ -209,7 +219,8 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     # In `words.data` one added space stands before each text.
     text_ends = offsets(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     resumes = np.minimum(np.append(words.starts, text_ends[-1])[last + 1], text_ends[row + 1])
-    pieces = zip(np.sort(np.append(text_ends[:-1] + 1, resumes)), np.sort(np.append(text_ends[1:], words.starts[first])))
+    pauses = words.starts[first]
+    pieces = zip(np.sort(np.append(text_ends[:-1] + 1, resumes)), np.sort(np.append(text_ends[1:], pauses)))
     runs = np.bincount(row, minlength=len(texts))
     kept = pa.ListArray.from_arrays(offsets(runs + 1), pa.array([words.data[start:end] for start, end in pieces]))
     remaining = pc.if_else(texts.is_valid(), pc.binary_join(kept, pa.scalar(b"")).view(pa.string()), None)

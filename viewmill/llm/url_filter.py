@@ -50,8 +50,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], aliases: DataFrame | Non
     """One row per page: `page_id`, `host`, `path`, the `rule` that fits, its `verdict` and `blocked_alias`.
 
     The longest rule wins, and of equally long ones an allow. Without a rule a page is allowed, unless it is the same
-    as the blocked address `blocked_alias`. `aliases` has rows of `url` and `target`, by default those of `declared_aliases`;
-    add a crawler's log of redirects to them. Rules become part of the plan, so they should number hundreds at most.
+    as the blocked address `blocked_alias`. `aliases` has rows of `url` and `target`, by default those of
+    `declared_aliases`; add a crawler's log of redirects to them. Rules become part of the plan, so they should number
+    hundreds at most.
 
     A URL that is null or lacks `://` has an empty host and path, and neither rule nor alias. Cycles of redirects are
     harmless. Repeated rows get the same verdict, an empty table gives no rows, and other columns are ignored.
@@ -87,7 +88,8 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
 def _blocked_aliases(aliases: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each `address` of a component with a blocked address, and the first of those."""
     with scratch(aliases.sparkSession) as step:
-        links = connected_components(project(aliases, one=_address("url"), other=_address("target")), "one", "other", step)
+        edges = project(aliases, one=_address("url"), other=_address("target"))
+        links = connected_components(edges, "one", "other", step)
         roots = project(links, node="component", component="component").distinct()
         members = links.unionByName(roots).withColumnRenamed("node", "address")
         blocked = _with_rule(members.withColumns(_address_parts()), rules).where(F.col("verdict") == BLOCK)
