@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.tables import given_rows, land
 from viewmill import session
 from viewmill.catalog import jobs, sql_statement
 from viewmill.sources import warehouse
-from viewmill.streaming.aggregates import stream_hourly_windows
+from viewmill.streaming.aggregates import stream_hourly_windows, stream_trending_titles
 from viewmill.streaming.detectors import stream_binge_alerts, stream_rate_limit, stream_still_watching_prompts
 from viewmill.streaming.ingest import stream_deduplicated_ingest
+from viewmill.streaming.runner import MicroBatch
 from viewmill.streaming.viewer_state import stream_resume_positions
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_") and sql_statement(job)}
@@ -155,6 +157,52 @@ def test_positions_expire_by_the_stream_clock(spark, store, tmp_path):
     assert store.read("resume_positions").count() == 1
 
 
+def test_a_live_job_lets_positions_expire_after_the_reporting_date(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", StreamingQuery.processAllAvailable)
+    views = [view(day, 0, movie_id=day, completed=False, received_at=datetime(2026, 1, day)) for day in (1, 9)]
+    positions = stream_resume_positions(
+        spark, land(tmp_path / "data", watch_events=views), store.root, every="1 second"
+    )
+    assert [row.movie_id for row in positions.collect()] == [9]
+
+
+def test_an_earlier_delivery_in_a_later_file_takes_the_place_of_the_stored_one(spark, store, tmp_path):
+    land(tmp_path / "data", watch_events=[view(1, 0), view(2, 0)])
+    data = land(tmp_path / "data", watch_events=[view(1, 0, watch_minutes=7, received_at=NOON), view(3, 0)])
+    events = stream_deduplicated_ingest(spark, data, store.root, files_per_batch=1)
+    assert_same_rows(events.select("event_id", "watch_minutes"), [(1, 7), (2, 50), (3, 50)])
+
+
+@pytest.mark.parametrize("job", [stream_still_watching_prompts, stream_rate_limit])
+def test_a_job_that_cannot_take_decisions_back_stops_at_files_out_of_order(spark, store, tmp_path, job):
+    for number in (2, 1):
+        request = {"request_id": number, "client_key": "a", "requested_at": NOON}
+        data = land(tmp_path / "data", watch_events=[view(number, 0)], assistant_requests=[request])
+    with pytest.raises(StreamingQueryException, match="already handled"):
+        job(spark, data, store.root, files_per_batch=1)
+    assert job(spark, data, store.root, check_order=False).count() > 0
+
+
+def test_the_rows_written_for_a_state_stay_in_proportion_to_its_changes(spark, store):
+    state = store.table("state")
+    for number in range(50):
+        changes = spark.range(10 * number, 10 * number + 20, numPartitions=1)
+        MicroBatch(changes, "reader", number).amend(state, changes, lambda rows: rows.distinct())
+    assert state.read().distinct().count() == 510
+    assert len({Path(file).parent for file in state.read().inputFiles()}) < 10
+    assert spark.read.parquet(f"{state.path}/data").count() < 4 * 50 * 20
+
+
+def test_trending_titles_rewrite_only_the_files_of_changed_moments(spark, store, tmp_path):
+    def files_after(*views):
+        return set(stream_trending_titles(spark, land(tmp_path / "data", watch_events=views), store.root).inputFiles())
+
+    first = files_after(view(1, 0.01))
+    second = files_after(view(2, 1.01))
+    assert first < second and second & files_after(view(3, 1.01)) == first
+    assert sorted(row.plays for row in store.read("trending_titles").collect()) == [1, 2]
+
+
 def test_each_reader_keeps_its_own_position(spark, store, tmp_path):
     data = land(tmp_path / "data", watch_events=[view(1, 0)])
     counts = [

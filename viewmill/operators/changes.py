@@ -100,5 +100,6 @@ def apply_change_log(stored: DataFrame | None, log: DataFrame, key: str, columns
 
 def in_range_of(batch: DataFrame, column: str) -> Column:
     """A filter for the batch's range of a column. Its constants let a scan of the stored table skip whole files."""
-    low, high = totals(batch, low=F.min(column), high=F.max(column)).values()
-    return F.col(column).between(low, high)
+    # As text, a timestamp without a zone comes back as it left.
+    bounds = totals(batch, low=F.min(column).cast("string"), high=F.max(column).cast("string"))
+    return F.col(column).between(*[F.lit(bound).cast(batch.schema[column].dataType) for bound in bounds.values()])

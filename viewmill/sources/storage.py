@@ -106,6 +106,18 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file from any file system that Spark can reach."""
     filesystem, location = _locate(spark, path)

@@ -16,14 +16,29 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from viewmill.operators.changes import in_range_of
 from viewmill.session import small_frame
-from viewmill.sources.storage import all_matches, create_document, last_match, new_working_folder, read_document
+from viewmill.sources.storage import (
+    all_matches,
+    create_document,
+    exists,
+    last_match,
+    new_working_folder,
+    read_document,
+    stored_bytes,
+)
 
 Properties = Mapping[str, Any] | None
 
+ROWS_PER_FILE = 2_000_000
+
+# So many appends are folded into one folder, and so many of those into one again, as long as they are small.
+_FOLD = 8
+_MAX_FOLDED_BYTES = 2**30
+
 _log = logging.getLogger(__name__)
 
 
@@ -39,10 +54,12 @@ class _Version:
 class Table:
     """One stored table. `properties` are committed together with the rows, such as a load's position."""
 
-    def __init__(self, spark: SparkSession, path: str, compression: str = "zstd"):
+    def __init__(self, spark: SparkSession, path: str, compression: str = "zstd", rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.path = path.rstrip("/")
         self.compression = compression
+        self.rows_per_file = rows_per_file
+        self._last_seen: _Version | None = None
 
     def exists(self) -> bool:
         """Whether rows have been committed and the table has not been dropped since."""
@@ -67,9 +84,16 @@ class Table:
         self._commit(self._current(), rows, [], partition_by, properties)
 
     def append(self, rows: DataFrame, *, properties: Properties = None) -> None:
-        """Add rows without rewriting the stored ones."""
+        """Add rows. Every eighth small append takes the seven before it along, so a stream leaves few folders."""
         current = self._current()
-        self._commit(current, rows, current.paths, current.partition_by, properties)
+        kept, folds = list(current.paths), 0
+        while self._are_foldable(kept[1 - _FOLD :], folds):
+            del kept[1 - _FOLD :]
+            folds += 1
+        if folds:
+            self._check_columns(current, rows)
+            rows = self._scan(current, current.paths[len(kept) :]).unionByName(rows)
+        self._commit(current, rows, kept, current.partition_by, properties, folds)
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> None:
         """Swap the partitions named in `values` for `rows`. Those that get no rows are cleared."""
@@ -77,31 +101,38 @@ class Table:
         if current.schema and list(current.partition_by) != [column]:
             raise ValueError(f"{self.path} is not partitioned by {column}")
         replaced = {f"{column}={value}" for value in values}
-        kept = [path for path in self._files(current) if unquote(path.split("/")[1]) not in replaced]
+        kept = [path for path in self._files(current, current.paths) if unquote(path.split("/")[1]) not in replaced]
         self._commit(current, rows, kept, [column], None)
 
     def merge(
-        self,
-        keys: DataFrame,
-        rewrite: Callable[[DataFrame | None], DataFrame],
-        *,
-        within: Column | str = "true",
-        properties: Properties = None,
+        self, keys: DataFrame, rewrite: Callable[[DataFrame | None], DataFrame], *, properties: Properties = None
     ) -> None:
-        """Rewrite only the files that hold one of `keys` in a row that meets `within`.
+        """Rewrite only the files that hold one of `keys`.
 
         `rewrite` gets all rows of those files, or None if there are none, and returns the rows that take their place
-        together with any new ones. A `within` that Parquet statistics can answer spares reading the other files.
+        together with any new ones. They are written in ranges of the key. Keys that lie close together, as recent ids
+        and times do, then touch few files, and the others are passed over by the ranges in their Parquet footers.
         """
         current = self._current()
         touched: set[str] = set()
         if current.schema:
-            located = self._scan(current, current.paths).where(within).select(*keys.columns, "_metadata.file_path")
-            hit = located.join(keys.distinct(), keys.columns, "left_semi").select("file_path").distinct()
-            touched = {_relative(row.file_path) for row in hit.collect()}
-        kept = [path for path in self._files(current) if path not in touched] if touched else current.paths
-        stored = self._scan(current, sorted(touched)) if touched else None
-        self._commit(current, rewrite(stored), kept, current.partition_by, properties)
+            nearby = self._scan(current, current.paths).where(in_range_of(keys, keys.columns[0]))
+            hit = nearby.select(*keys.columns, "_metadata.file_path").join(keys.distinct(), keys.columns, "left_semi")
+            touched = {_relative(row.file_path) for row in hit.select("file_path").distinct().collect()}
+        rows = rewrite(self._scan(current, sorted(touched)) if touched else None)
+        ranged = rows.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
+        if touched:
+            self._commit(current, ranged, self._without(current, touched), current.partition_by, properties)
+        else:
+            self.append(ranged, properties=properties)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, *, properties: Properties = None) -> None:
+        """Remove the stored rows that have one of `keys`, and add `rows`."""
+
+        def swap(stored: DataFrame | None) -> DataFrame:
+            return rows if stored is None else rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
+
+        self.merge(keys, swap, properties=properties)
 
     def compact(self) -> None:
         """Rewrite the same rows as evenly sized files."""
@@ -124,28 +155,56 @@ class Table:
         ]
 
     def _current(self) -> _Version:
-        document = last_match(self.spark, f"{self.path}/versions/*.json")
-        return _Version(**read_document(self.spark, document)) if document else _Version()
+        """Only the first call lists the versions. Later ones look for the successors of the last one seen."""
+        if self._last_seen is None:
+            document = last_match(self.spark, f"{self.path}/versions/*.json")
+            self._last_seen = _Version(**read_document(self.spark, document)) if document else _Version()
+        while exists(self.spark, document := self._document(self._last_seen.number + 1)):
+            self._last_seen = _Version(**read_document(self.spark, document))
+        return self._last_seen
+
+    def _document(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
     def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*[f"{self.path}/data/{path}" for path in paths]).select(*schema.names)
 
-    def _files(self, version: _Version) -> list[str]:
-        return [_relative(uri) for uri in self._scan(version, version.paths).inputFiles()] if version.schema else []
+    def _files(self, version: _Version, paths: Sequence[str]) -> list[str]:
+        return [_relative(uri) for uri in self._scan(version, paths).inputFiles()] if paths else []
+
+    def _without(self, version: _Version, files: set[str]) -> list[str]:
+        """The version's paths less some files. Only the folders that lose one are spelled out file by file."""
+        opened = {file.partition("/")[0] for file in files}.intersection(version.paths)
+        paths = [*self._files(version, sorted(opened)), *(path for path in version.paths if path not in opened)]
+        return [path for path in paths if path not in files]
+
+    def _are_foldable(self, paths: Sequence[str], folds: int) -> bool:
+        alike = len(paths) == _FOLD - 1 and all(path.startswith(f"write=w{folds}-") for path in paths)
+        return alike and sum(stored_bytes(self.spark, f"{self.path}/data/{path}") for path in paths) < _MAX_FOLDED_BYTES
+
+    def _check_columns(self, version: _Version, rows: DataFrame) -> None:
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
+        if stored != dict(rows.dtypes):
+            raise ValueError(f"{self.path} has columns {stored}, but the new rows have {dict(rows.dtypes)}")
 
     def _commit(
-        self, base: _Version, rows: DataFrame, kept: Sequence[str], partition_by: Sequence[str], properties: Properties
+        self,
+        base: _Version,
+        rows: DataFrame,
+        kept: Sequence[str],
+        partition_by: Sequence[str],
+        properties: Properties,
+        folds: int = 0,
     ) -> None:
         if kept:
-            stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(base.schema)}
-            if stored != dict(rows.dtypes):
-                raise ValueError(f"{self.path} has columns {stored}, but the new rows have {dict(rows.dtypes)}")
-        folder = f"write=w{uuid.uuid4().hex}"
+            self._check_columns(base, rows)
+        folder = f"write=w{folds}-{uuid.uuid4().hex}"
         # Rebalancing gives each partition few files and still splits one that is far larger than the rest.
         arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        arranged.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}", compression=self.compression)
+        writer = arranged.write.options(compression=self.compression, maxRecordsPerFile=self.rows_per_file)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         version = _Version(
             number=base.number + 1,
             schema=rows.schema.jsonValue(),
@@ -156,7 +215,7 @@ class Table:
         self._announce(version)
 
     def _announce(self, version: _Version) -> None:
-        create_document(self.spark, f"{self.path}/versions/{version.number:012d}.json", asdict(version))
+        create_document(self.spark, self._document(version.number), asdict(version))
 
 
 def _relative(uri: str) -> str:
@@ -166,13 +225,14 @@ def _relative(uri: str) -> str:
 class Warehouse:
     """A folder of tables, exports and reports. Without `root`, a new one is made in the cluster's working folder."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
+        self.rows_per_file = rows_per_file
         self.root = str(root).rstrip("/") if root else new_working_folder(spark, "warehouse")
 
     def table(self, name: str) -> Table:
         """A handle on the named table, whether or not it exists yet."""
-        return Table(self.spark, f"{self.root}/{name}")
+        return Table(self.spark, f"{self.root}/{name}", rows_per_file=self.rows_per_file)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the named table."""

@@ -13,14 +13,13 @@ from typing import Unpack
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import each_of, is_true, or_else, present
+from viewmill.functions.columns import each_of, or_else, present
 from viewmill.functions.timestamps import HOUR, MICROSECOND, epoch_micros, from_epoch_micros
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import first_per_group, top_per_group, with_running_totals
 from viewmill.operators.timeline import spaced_times, with_trailing_sum
-from viewmill.session import small_frame
-from viewmill.sources.storage import materialize, stage
+from viewmill.sources.storage import materialize
 from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
 
 PROMPTS = "user_id bigint, event_id bigint, prompted_at timestamp_ntz, total_minutes bigint, events_seen bigint"
@@ -53,8 +52,10 @@ def _deciding_arrivals(arrivals: DataFrame, earlier: DataFrame, threshold: int)
     watched = or_else("minutes", 0) + F.sum("watch_minutes").over(user.orderBy("place"))
     running = first_few.join(earlier, "user_id", "left").withColumn("watched", watched)
     placed = running.withColumn("crossing", F.min(F.when(F.col("watched") >= threshold, F.col("place"))).over(user))
-    telling = stage(placed.where(F.coalesce(F.col("place") <= F.col("crossing"), F.col("place") == _FIRST_FEW)))
-    undecided = stage(telling.where(F.col("crossing").isNull()).select("user_id"))
+    telling = materialize(
+        placed.where(F.coalesce(F.col("place") <= F.col("crossing"), F.col("place") == _FIRST_FEW))
+    )
+    undecided = materialize(telling.where(F.col("crossing").isNull()).select("user_id"))
     decided = telling.where(present("crossing")).select(*arrivals.columns)
     return decided.unionByName(lookup(arrivals, undecided, "user_id", "left_semi"))
 
@@ -90,9 +91,13 @@ def stream_still_watching_prompts(
     warehouse: str | None = None,
     *,
     after_minutes: int = 90,
+    check_order: bool = True,
     **pacing: Unpack[Pacing],
 ) -> DataFrame:
-    """Prompt each user once, when their accumulated watch time reaches 90 minutes. Only the unprompted have state."""
+    """Prompt each user once, when their accumulated watch time reaches 90 minutes. Only the unprompted have state.
+
+    The job stops at a batch that goes back in arrival order; without `check_order` it takes the rows as they come.
+    """
     if after_minutes <= 0:
         raise ValueError("after_minutes must be positive")
     job = StreamJob(spark, data_dir, warehouse, "still_watching_prompts", **pacing)
@@ -102,14 +107,18 @@ def stream_still_watching_prompts(
     def unprompted(rows: DataFrame) -> DataFrame:
         return lookup(rows, prompts.read(like=PROMPTS), "user_id", "left_anti")
 
+    def added_up(rows: DataFrame) -> DataFrame:
+        return summarise(rows, "user_id", events=F.sum("events"), minutes=F.sum("minutes"))
+
     def advance(batch: MicroBatch) -> None:
-        earlier = progress.read(like="user_id bigint, events bigint, minutes bigint")
+        batch = batch.following(progress, "received_at", "event_id") if check_order else batch
+        added = added_up(project(batch.rows, "user_id", events=F.lit(1), minutes=or_else("watch_minutes", 0)))
         if batch.is_new_to(prompts):
+            earlier = added_up(progress.read(like=added).join(unprompted(added), "user_id", "left_semi"))
+            earlier = materialize(earlier) if progress.exists() else earlier
             deciding = _deciding_arrivals(unprompted(batch.rows), earlier, after_minutes)
             prompts.append(first_crossings(deciding, earlier, after_minutes), properties=batch.receipt)
-        added = project(batch.rows, "user_id", events=F.lit(1), minutes=or_else("watch_minutes", 0))
-        sums = summarise(added.unionByName(earlier), "user_id", events=F.sum("events"), minutes=F.sum("minutes"))
-        progress.replace(unprompted(sums), properties=batch.receipt)
+        batch.amend(progress, unprompted(added), lambda rows: unprompted(added_up(rows)))
 
     arrivals = job.source("watch_events").where(present("user_id"))
     job.run(arrivals.select("user_id", "received_at", "event_id", "watch_minutes"), advance, progress)
@@ -131,14 +140,12 @@ def binges(completions: DataFrame, is_judged: Column | str = "true") -> DataFram
     return project(fired, "user_id", alert_at=from_epoch_micros("at"), completions="completions")
 
 
-def _revised_alerts(stored: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
-    """Keep the stored alerts from before each user's `since`, and work out the later ones again."""
-    fired_at = epoch_micros("alert_at")
-    standing = stored.join(changed, "user_id", "left").where(~is_true(fired_at >= F.col("since"))).drop("since")
-    pauses = summarise(standing, "user_id", paused_until=F.max(fired_at) + _ALERT_GAP_MICROS)
+def _revised_alerts(standing: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
+    """Each user's alerts from their `since` on, given the `standing` ones before it."""
+    pauses = summarise(standing, "user_id", paused_until=F.max(epoch_micros("alert_at")) + _ALERT_GAP_MICROS)
     starts = project(changed.join(pauses, "user_id", "left"), "user_id", start=F.greatest("since", "paused_until"))
     relevant = lookup(history, starts, "user_id", "inner").where(F.col("at") > F.col("start") - _WINDOW_MICROS)
-    return standing.unionByName(binges(relevant, is_judged=F.col("at") >= F.col("start")))
+    return binges(relevant, is_judged=F.col("at") >= F.col("start"))
 
 
 def stream_binge_alerts(
@@ -147,7 +154,7 @@ def stream_binge_alerts(
     """Alert when a user finishes three titles within two hours, at most once per four hours.
 
     A late row can create, move or cancel alerts, so each batch redoes its users' alerts from their earliest new row on.
-    Stored files that end before the batch's earliest row can matter are not read.
+    Only the files that hold such an alert are rewritten, and none that ends before the batch can matter is read.
     """
     job = StreamJob(spark, data_dir, warehouse, "binge_alerts", **pacing)
     alerts = job.store.table(job.name)
@@ -160,12 +167,10 @@ def stream_binge_alerts(
         changed = materialize(summarise(arrived, "user_id", since=F.min("at")))
         horizon = (totals(changed, earliest=F.min("since"))["earliest"] or 0) - max(_ALERT_GAP_MICROS, _WINDOW_MICROS)
         recent = history.read().where(F.col("at") >= horizon)
-
-        def revise(stored: DataFrame | None) -> DataFrame:
-            return _revised_alerts(small_frame(spark, [], BINGE_ALERTS) if stored is None else stored, changed, recent)
-
-        within = F.col("alert_at") >= from_epoch_micros(F.lit(horizon))
-        alerts.merge(changed.select("user_id"), revise, within=within, properties=batch.receipt)
+        stored = alerts.read(like=BINGE_ALERTS).where(F.col("alert_at") >= from_epoch_micros(F.lit(horizon)))
+        theirs, stands = stored.join(changed, "user_id"), epoch_micros("alert_at") < F.col("since")
+        revised = materialize(_revised_alerts(theirs.where(stands), changed, recent))
+        alerts.replace_keys(theirs.where(~stands).select("alert_at", "user_id"), revised, properties=batch.receipt)
 
     job.run(job.source("watch_events").select("user_id", "watch_started", "completed"), advance, alerts)
     return alerts.read(like=BINGE_ALERTS)
@@ -213,11 +218,13 @@ def stream_rate_limit(
     *,
     limit: int = 100,
     seconds: int = 60,
+    check_order: bool = True,
     **pacing: Unpack[Pacing],
 ) -> DataFrame:
     """Flag each client's requests beyond the limit of a window that its first request opens.
 
-    Only open windows are kept as state.
+    Only open windows are kept as state. The job stops at a batch that goes back in time; without `check_order` it
+    goes on, and such requests meet only the windows that are still open.
     """
     job = StreamJob(spark, data_dir, warehouse, "rate_limit_decisions", **pacing)
     decisions = job.store.table(job.name)
@@ -225,6 +232,7 @@ def stream_rate_limit(
     window = timedelta(seconds=seconds)
 
     def advance(batch: MicroBatch) -> None:
+        batch = batch.following(windows, "requested_at", "request_id") if check_order else batch
         was_open = windows.read(like="client_key string, window_start timestamp_ntz, requests bigint")
         numbered = materialize(number_requests(batch.rows, was_open, window))
         if batch.is_new_to(decisions):

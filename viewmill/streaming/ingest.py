@@ -9,12 +9,14 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, or_else, present, record
+from viewmill.functions.columns import as_rows, is_true, or_else, present, record
 from viewmill.functions.timestamps import moment
-from viewmill.operators.changes import first_unseen, in_range_of
+from viewmill.operators.changes import in_range_of
 from viewmill.operators.frames import project, summarise
+from viewmill.operators.ordering import first_per_group
 from viewmill.session import small_frame
 from viewmill.sources.raw import load
+from viewmill.sources.storage import materialize
 from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
 
 # For each consumer of the event log, the time before which it has committed every message.
@@ -31,8 +33,9 @@ def stream_deduplicated_ingest(
 ) -> DataFrame:
     """Append the first delivery of each event id to `<reader>_watch_events`; rows without an id are set aside.
 
-    The table itself is the memory of what was seen, so a redelivery is recognised however late it comes. Only its
-    id column is read, and only within the batch's range of ids.
+    The table itself is the memory of what was seen, so a redelivery is recognised however late it comes. Only two of
+    its columns are read, and only within the batch's range of ids. If files land out of order, an earlier delivery
+    takes the place of the stored one.
     """
     job = StreamJob(spark, data_dir, warehouse, f"{reader}_watch_events", **pacing)
     events = job.store.table(job.name)
@@ -45,10 +48,11 @@ def stream_deduplicated_ingest(
         seen = events.read(like=stream)
         if events.exists():
             seen = seen.where(in_range_of(batch.rows, "event_id"))
-        events.append(
-            first_unseen(batch.rows.where(present("event_id")), seen, ["event_id"], ["received_at"]),
-            properties=batch.receipt,
-        )
+        firsts = first_per_group(batch.rows.where(present("event_id")), ["event_id"], ["received_at"])
+        compared = firsts.join(project(seen, "event_id", stored_at="received_at"), "event_id", "left")
+        better = materialize(compared.where(~is_true(F.col("stored_at") <= F.col("received_at"))))
+        displaced = better.where(present("stored_at")).select("event_id")
+        events.replace_keys(displaced, better.drop("stored_at"), properties=batch.receipt)
 
     job.run(stream, land, events)
     return events.read(like=stream)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.operators.frames import project
-from viewmill.plans.models.churn import ChurnModel, rejection_reason
+from viewmill.plans.models.churn import ChurnModel, rejection_reason, train_churn_model
 from viewmill.sources.raw import load
 from viewmill.streaming.runner import Pacing, StreamJob
 
@@ -18,16 +18,14 @@ def stream_churn_scores(
 ) -> DataFrame:
     """Score each valid churn sample once, as its file lands.
 
-    If the warehouse has no model yet, one is trained on what is there.
+    The warehouse must hold a trained model. Only a trial run, which names no warehouse and so can replace no model in
+    use, first trains one and reports how it does on held-out rows.
     """
     job = StreamJob(spark, data_dir, warehouse, "streamed_churn_scores", **pacing)
-    is_valid = rejection_reason().isNull()
-    try:
-        model = ChurnModel.load(job.store)
-    except FileNotFoundError:
-        model = ChurnModel.fit(load(spark, data_dir, "churn_samples").where(is_valid))
-        model.save(job.store)
-    scored = model.score(job.source("churn_samples").where(is_valid))
+    if warehouse is None:
+        train_churn_model(load(spark, data_dir, "churn_samples"), job.store)
+    model = ChurnModel.load(job.store)
+    scored = model.score(job.source("churn_samples").where(rejection_reason().isNull()))
     scores = project(scored, "user_id", "churn_probability", will_churn=F.col("churn_probability") >= model.threshold)
     table = job.store.table(job.name)
     job.run(scores, lambda batch: table.append(batch.rows, properties=batch.receipt), table)

@@ -1,7 +1,7 @@
 """What the apps show each viewer: where they stopped, and what they watched last.
 
-A batch is first cut down to the few rows per key that can matter, in the tasks that read it, and then merged
-with the stored state.
+A batch is first cut down to the few rows per key that can matter, in the tasks that read it, and then appended to
+the stored state. Rows that have been displaced are ignored on reading, and dropped whenever the state is settled.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def stream_resume_positions(
 ) -> DataFrame:
     """Keep each user's position in each unfinished title until a week after it was last written.
 
-    Expiry is judged at `as_of` or, if that is None, at the latest arrival so far.
+    Expiry is judged at `as_of`. If that is None, or the job keeps running, it is judged at the latest arrival so far.
     """
     job = StreamJob(spark, data_dir, warehouse, "resume_positions", **pacing)
     table = job.store.table(job.name)
@@ -55,14 +55,16 @@ def stream_resume_positions(
         .select("user_id", "movie_id", "received_at", "event_id", "completed", "watch_minutes", "device")
     )
 
+    def settled(known: DataFrame) -> DataFrame:
+        now = moment(as_of) if as_of and not job.every else known.agg(F.max("received_at")).scalar()
+        return live_positions(known, lifetime, now)
+
     def advance(batch: MicroBatch) -> None:
-        known = batch.rows.unionByName(table.read(like=writes))
-        now = moment(as_of) if as_of else known.agg(F.max("received_at")).scalar()
-        table.replace(live_positions(known, lifetime, now), properties=batch.receipt)
+        batch.amend(table, first_per_group(batch.rows, ["user_id", "movie_id"], _newest_first()), settled)
 
     job.run(writes, advance, table)
     return project(
-        table.read(like=writes),
+        settled(table.read(like=writes)),
         "user_id",
         "movie_id",
         resume_sec=F.col("watch_minutes").cast("bigint") * 60,
@@ -87,30 +89,16 @@ def recent_titles(views: DataFrame, keep: int) -> DataFrame:
 
 
 def stream_recent_titles(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    *,
-    keep: int = 5,
-    trim_every: int = 20,
-    **pacing: Unpack[Pacing],
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, keep: int = 5, **pacing: Unpack[Pacing]
 ) -> DataFrame:
-    """Keep each user's five most recently arrived titles, newest first, repeats included.
-
-    A batch only appends its own latest views, so its cost does not grow with the number of users. Displaced views
-    are ignored on reading and dropped from storage every `trim_every` batches.
-    """
+    """Keep each user's five most recently arrived titles, newest first, repeats included."""
     job = StreamJob(spark, data_dir, warehouse, "recent_views", **pacing)
     table = job.store.table(job.name)
     events = job.source("watch_events").where(present("user_id", "movie_id"))
     views = events.select("user_id", "movie_id", "received_at", "event_id")
 
-    def advance(batch: MicroBatch) -> None:
-        if batch.number % trim_every:
-            table.append(latest_views(batch.rows, keep).drop("recency"), properties=batch.receipt)
-        else:
-            known = batch.rows.unionByName(table.read(like=views))
-            table.replace(latest_views(known, keep).drop("recency"), properties=batch.receipt)
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_views(rows, keep).drop("recency")
 
-    job.run(views, advance, table)
+    job.run(views, lambda batch: batch.amend(table, latest(batch.rows), latest), table)
     return recent_titles(table.read(like=views), keep)
