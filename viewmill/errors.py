@@ -7,3 +7,7 @@ class CheckFailed(Exception):
 
 class ServiceUnavailable(Exception):
     """An outside service turned a call away. The same call may succeed later."""
+
+
+class NotConverged(Exception):
+    """An iterative fit used up its steps before it met its tolerance."""

@@ -1,254 +1,81 @@
-"""The two kinds of forest that MLlib does not serve: isolation forests, and many deep forests at once."""
+"""Isolation forests (Liu, Ting and Zhou, 2008), which MLlib lacks."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from viewmill.functions.arrow import from_matrix, to_matrix
-from viewmill.functions.columns import each_of, seeded_hash
-from viewmill.operators.frames import meet_in_tiles, project
-from viewmill.operators.sampling import sample_rows
-from viewmill.session import task_slots
-
-ROWS_PER_SHARD = 10_000
-MAX_ROWS_PER_SHARD = 1_000_000
-
-_BINS = 32
-_SAMPLES_PER_STEP = 60_000
-_GROWN_TREES = pa.schema(
-    {
-        "recipe": pa.int32(),
-        "fold": pa.int32(),
-        "roots": pa.int32(),
-        "feature": pa.list_(pa.int32()),
-        "threshold": pa.list_(pa.float64()),
-        "left": pa.list_(pa.int32()),
-        "value": pa.list_(pa.float32()),
-    }
-)
-
-
-class Trees(NamedTuple):
-    """Several trees as flat arrays, roots first. A row goes to `left`, or the node after it if above the threshold."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-
-    def summed_values(self, points: np.ndarray, roots: int, depths: Sequence[int]) -> np.ndarray:
-        """For each point and depth, the sum over the trees of the value reached there. A leaf leads to itself."""
-        sums = np.zeros((len(points), len(depths)))
-        step = max(1, _SAMPLES_PER_STEP // roots)
-        for start in range(0, len(points), step):
-            part = points[start : start + step]
-            node = np.tile(np.arange(roots), (len(part), 1))
-            for depth in range(1, max(depths) + 1):
-                node = self.left[node] + (np.take_along_axis(part, self.feature[node], axis=1) > self.threshold[node])
-                if depth in depths:
-                    sums[start : start + step, depths.index(depth)] = self.value[node].sum(axis=1)
-        return sums
+
+from viewmill.functions.arrow import to_matrix
+from viewmill.operators.frames import project
+from viewmill.operators.ordering import with_position
+
+_NODE_FIELDS = ("tree", "node", "feature", "threshold", "left", "length")
+_NODES = "tree long, node long, feature long, threshold double, left long, length double"
+_VISITS_PER_STEP = 60_000
 
 
 def isolation_score(
     rows: DataFrame, key: str, features: Sequence[str], *, trees: int = 200, sample_size: int = 256, seed: int
 ) -> Column:
-    """Fit an isolation forest (Liu, Ting and Zhou, 2008) and return its score, from 0 to 1, as a column.
+    """Fit an isolation forest and return its score, from 0 to 1, as a column.
 
-    By design each tree looks at `sample_size` rows only, so the fit has a fixed size; every row is scored in Spark.
+    Each tree draws its own `sample_size` rows from the whole table, as the method prescribes, and grows in a task.
     """
     point = F.array(*features).cast("array<double>")
-    drawn = sample_rows(project(rows, key, point=point), key, 32 * sample_size, seed).toArrow().sort_by(key)
-    pool = to_matrix(drawn["point"], len(features))
-    size = min(sample_size, len(pool))
+    population = rows.count()
+    size, width = min(sample_size, population), len(features)
     if size < 2:
         return F.lit(0.5)
-    random = np.random.default_rng(seed)
     height = math.ceil(math.log2(size))
-    forest = _isolate([random.choice(pool, size, replace=False) for _ in range(trees)], height, random)
-    usual_length, width = _expected_path(size), len(features)
+
+    def grow(sample: pa.Table) -> pa.Table:
+        tree = sample["tree"][0].as_py()
+        nodes = _isolate(to_matrix(sample["point"], width), height, np.random.default_rng([seed, tree]))
+        return pa.Table.from_pylist([dict(zip(_NODE_FIELDS, (tree, *node))) for node in nodes])
+
+    random = np.random.default_rng(seed)
+    places = np.concatenate([random.choice(population, size, replace=False) + 1 for _ in range(trees)])
+    draws = rows.sparkSession.createDataFrame(pa.table({"tree": np.repeat(np.arange(trees), size), "place": places}))
+    samples = with_position(project(rows, key, point=point), [], [key], "place").join(F.broadcast(draws), "place")
+    forest = samples.groupBy("tree").applyInArrow(grow, _NODES).toArrow()
+    forest = forest.sort_by([("tree", "ascending"), ("node", "ascending")])
+    _, node, feature, threshold, left, length = (forest[name].to_numpy() for name in _NODE_FIELDS)
+    roots, left = np.flatnonzero(node == 0), left + np.arange(len(node)) - node
 
     @F.arrow_udf("double")
-    def score(points: pa.Array) -> pa.Array:
-        return pa.array(
-            2 ** -(forest.summed_values(to_matrix(points, width), trees, [height])[:, 0] / trees / usual_length)
-        )
+    def mean_length(points: pa.Array) -> pa.Array:
+        means = []
+        for part in np.array_split(to_matrix(points, width), 1 + len(points) * trees // _VISITS_PER_STEP):
+            at = np.tile(roots, (len(part), 1))
+            for _ in range(height):
+                at = left[at] + (np.take_along_axis(part, feature[at], axis=1) > threshold[at])
+            means.append(length[at].mean(axis=1))
+        return pa.array(np.concatenate(means))
 
-    return F.round(score(point), 12)
+    return F.round(2 ** (-mean_length(point) / _expected_path(size)), 12)
 
 
 def _expected_path(size: int) -> float:
     """The mean number of further random splits that would isolate one of `size` points."""
-    return 2 * sum(1 / count for count in range(2, size + 1))
+    return 2 * math.fsum(1 / count for count in range(2, size + 1))
 
 
-def _isolate(samples: list[np.ndarray], height: int, random: np.random.Generator) -> Trees:
-    pending, nodes = [(points, 0) for points in samples], []
+def _isolate(sample: np.ndarray, height: int, random: np.random.Generator) -> list[tuple]:
+    """The nodes of one tree. A row goes to `left`, or above the threshold to the node after it. Leaves lead home."""
+    pending, nodes = [(sample, 0)], []
     for index, (points, depth) in enumerate(pending):
         varying = np.flatnonzero(np.ptp(points, axis=0)) if depth < height and len(points) > 1 else []
         if len(varying):
             feature = varying[random.integers(len(varying))]
             values = points[:, feature]
             threshold = random.uniform(values.min(), values.max())
-            nodes.append((feature, threshold, len(pending), 0.0))
+            nodes.append((index, feature, threshold, len(pending), 0.0))
             pending += [(points[values <= threshold], depth + 1), (points[values > threshold], depth + 1)]
         else:
-            nodes.append((0, math.inf, index, depth + _expected_path(len(points))))
-    return Trees(*map(np.array, zip(*nodes)))
-
-
-class ForestRecipe(NamedTuple):
-    """What shapes a classification tree apart from its depth. A `positive_weight` of None balances the classes."""
-
-    positive_weight: float | None
-    min_leaf: int
-
-
-def sharded_forest_scores(
-    rows: DataFrame,
-    recipes: Sequence[ForestRecipe],
-    depths: Sequence[int],
-    folds: int,
-    *,
-    trees: int,
-    seed: int,
-    rows_per_shard: int = ROWS_PER_SHARD,
-) -> DataFrame:
-    """Out-of-fold probabilities of many forests, as (`id`, `fold`, `label`, `recipe` index, `scores` by depth).
-
-    `rows` has an `id`, a `point` array, a 0/1 `label` and a `fold`; folds 1 to `folds` are held out in turn. MLlib
-    spends several jobs on each level of each forest, which for a grid of deep forests comes to thousands of jobs.
-    Here rows are dealt at random into shards, and each shard grows its share of every forest on bootstraps of its
-    own rows (Chawla et al., 2004). Every row is used, one stage grows all forests, and shallow forests are read off
-    the top of the deep ones.
-    """
-    size = rows.count()
-    if size > trees * MAX_ROWS_PER_SHARD:
-        raise ValueError(f"{size} rows are too many for {trees} shards")
-    copies = project(rows, "id", "point", "label", fold=F.col("fold").cast("int"), recipe=each_of(range(len(recipes))))
-    shards = min(trees, max(1, math.ceil(size / rows_per_shard)))
-    forests = _grow_in_shards(copies, recipes, max(depths), folds, trees, shards, seed)
-
-    def predict(held: pa.Table, forest: pa.Table) -> pa.Table:
-        sums = np.zeros((len(held), len(depths)))
-        roots = forest["roots"].to_pylist()
-        for index, count in enumerate(roots if len(held) else []):
-            part = Trees(*[np.asarray(forest[name][index].values) for name in Trees._fields])
-            sums += part.summed_values(to_matrix(held["point"], len(held["point"][0])), count, list(depths))
-        return held.select(["id", "fold", "label", "recipe"]).append_column(
-            "scores", from_matrix(sums / max(1, sum(roots)))
-        )
-
-    chunks = max(1, math.ceil(size / (50 * rows_per_shard)))
-    held_rows = copies.where(F.col("fold").between(1, folds)).withColumn("chunk", F.pmod(F.hash("id"), F.lit(chunks)))
-    forest_copies = forests.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    tile = (F.col("recipe") * folds + F.col("fold") - 1) * chunks + F.col("chunk")
-    result = project(held_rows, "id", "fold", "label", "recipe", scores="point").schema.toNullable()
-    return meet_in_tiles(held_rows, forest_copies, tile, len(recipes) * folds * chunks).applyInArrow(predict, result)
-
-
-def _grow_in_shards(
-    copies: DataFrame, recipes: Sequence[ForestRecipe], depth: int, folds: int, trees: int, shards: int, seed: int
-) -> DataFrame:
-    """Rows of a few trees each, per recipe and held-out `fold`."""
-
-    def grow(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        recipe, fold, number = (value.as_py() for value in group)
-        shard = shard.sort_by("id")
-        points = to_matrix(shard["point"], len(shard["point"][0]))
-        labels = np.asarray(shard["label"], dtype=np.int64)
-        random = np.random.default_rng([seed, fold, number])
-        share = len(range(number, trees, shards))
-        together = max(1, _SAMPLES_PER_STEP // len(points))
-        grown = []
-        for roots in (min(together, share - done) for done in range(0, share, together)):
-            part = _grow(points, labels, roots, recipes[recipe], depth, random)
-            grown.append({"recipe": recipe, "fold": fold, "roots": roots, **part._asdict()})
-        return pa.Table.from_pylist(grown, _GROWN_TREES)
-
-    training = copies.withColumn("held", each_of(range(1, folds + 1))).where(F.col("fold") != F.col("held"))
-    tasks = min(len(recipes) * folds * shards, 4 * task_slots(copies.sparkSession))
-    return (
-        training.withColumn("shard", F.pmod(seeded_hash(seed + 1, "id"), F.lit(shards)))
-        .repartition(tasks, "recipe", "held", "shard")
-        .groupBy("recipe", "held", "shard")
-        .applyInArrow(grow, from_arrow_schema(_GROWN_TREES))
-    )
-
-
-def _grow(
-    points: np.ndarray,
-    labels: np.ndarray,
-    trees: int,
-    recipe: ForestRecipe,
-    max_depth: int,
-    random: np.random.Generator,
-) -> Trees:
-    """Grow bootstrapped Gini trees on binned features, all nodes of a level at once.
-
-    `node`, `row` and `copies` list, for every row still in play in any tree, where it is and how often it was drawn.
-    """
-    size, width = points.shape
-    edges = np.quantile(points, np.arange(1, _BINS + 1) / _BINS, axis=0).T
-    bins = np.stack([np.searchsorted(cuts[:-1], values) for cuts, values in zip(edges, points.T)], axis=1)
-    weight = recipe.positive_weight or max(1, size - labels.sum()) / max(1, labels.sum())
-    draws = np.stack([np.bincount(random.integers(size, size=size), minlength=size) for _ in range(trees)])
-    node, row = draws.nonzero()
-    copies = draws[node, row].astype(float)
-
-    levels, nodes, earlier_nodes = [], trees, 0
-    while nodes:
-        tried = random.random((width, nodes)).argsort(axis=0)[: math.ceil(math.sqrt(width))]
-        cells = ((labels[row] * _BINS + bins[row, features[node]]) * nodes + node for features in tried)
-        histograms = np.stack(
-            [np.bincount(cell, copies, 2 * _BINS * nodes).reshape(2, _BINS, nodes) for cell in cells],
-            axis=1,
-            dtype=np.float32,
-        )
-        choice, cut, improves = _best_cuts(histograms, weight, recipe.min_leaf)
-        feature = tried[choice, np.arange(nodes)]
-        splits = improves & (len(levels) < max_depth)
-
-        first_child = 2 * (np.cumsum(splits) - 1)
-        left = earlier_nodes + np.where(splits, nodes + first_child, np.arange(nodes))
-        negatives, positives = histograms[:, 0].sum(axis=1)
-        share = weight * positives / (negatives + weight * positives)
-        threshold = np.where(splits, edges[feature, cut], np.inf)
-        levels.append(Trees(feature.astype(np.int32), threshold, left.astype(np.int32), share.astype(np.float32)))
-
-        node, row, copies = [values[splits[node]] for values in (node, row, copies)]
-        node = first_child[node] + (bins[row, feature[node]] > cut[node])
-        earlier_nodes += nodes
-        nodes = 2 * int(splits.sum())
-    return Trees(*map(np.concatenate, zip(*levels)))
-
-
-def _best_cuts(
-    histograms: np.ndarray, positive_weight: float, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From counts by (label, tried feature, bin, node): each node's best feature and bin, and whether it helps."""
-    below = histograms.cumsum(axis=2)
-    whole = below[:, :, -1:]
-    impurity = _gini(below, positive_weight, min_leaf) + _gini(whole - below, positive_weight, min_leaf)
-    candidates = impurity.reshape(-1, histograms.shape[-1])
-    choice, cut = np.divmod(candidates.argmin(axis=0), _BINS)
-    return choice, cut, candidates.min(axis=0) < _gini(whole[:, 0, 0], positive_weight, 1) * (1 - 1e-6)
-
-
-def _gini(counts: np.ndarray, positive_weight: float, min_rows: int) -> np.ndarray:
-    """Weighted impurity of sides given as (negatives, positives); infinite for a side that is too small."""
-    negatives = counts[0]
-    positives = counts[1] * np.float32(positive_weight)
-    return np.where(
-        counts[0] + counts[1] >= min_rows,
-        negatives * positives / (negatives + positives + np.float32(1e-12)),
-        np.float32(np.inf),
-    )
+            nodes.append((index, 0, math.inf, index, depth + _expected_path(len(points))))
+    return nodes

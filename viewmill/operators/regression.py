@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from viewmill.errors import NotConverged
 from viewmill.functions.columns import ColumnOrName, as_column, present, ratio, record
 from viewmill.functions.vectors import weighted_sum
 from viewmill.operators.frames import project, summarise, totals
@@ -200,12 +201,13 @@ class LinearProblem:
     def minimise(
         self, losses: Mapping[str, RobustLoss], start: np.ndarray, tolerance: float = 5e-6, max_steps: int = 200
     ) -> dict[str, np.ndarray]:
-        """Iteratively reweighted least squares, with one pass per step for all losses that are still improving."""
+        """Iteratively reweighted least squares, with one pass per step for all losses that are still improving.
+
+        Raises `NotConverged` if one still is after `max_steps`.
+        """
         fits = dict.fromkeys(losses, start)
         improving = dict.fromkeys(losses, math.inf)
         for step in range(max_steps):
-            if not improving:
-                break
             measured = self._reweighted({name: losses[name] for name in improving}, fits, step)
             for name, (equations, loss) in measured.items():
                 if step >= _MIN_STEPS and abs(improving[name] - loss) <= tolerance * loss + 1e-9:
@@ -213,7 +215,9 @@ class LinearProblem:
                 else:
                     fits[name] = fits[name] + _OVERSHOOT * (solve_ridge(equations) - fits[name])
                     improving[name] = loss
-        return fits
+            if not improving:
+                return fits
+        raise NotConverged(f"After {max_steps} steps these fits are still improving: {', '.join(improving)}")
 
     def _reweighted(
         self, losses: Mapping[str, RobustLoss], fits: Mapping[str, np.ndarray], step: int
@@ -251,5 +255,5 @@ def solve_lasso(equations: np.ndarray, penalty: float) -> np.ndarray:
                 np.sign(wanted) * max(abs(wanted) - (penalty if index else 0.0), 0.0) / gram[index, index]
             )
         if np.allclose(before, coefficients, rtol=1e-11, atol=1e-13):
-            break
-    return coefficients
+            return coefficients
+    raise NotConverged("The lasso's coefficients do not settle; its features may be nearly dependent")

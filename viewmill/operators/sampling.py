@@ -16,9 +16,14 @@ def sample_keys(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFr
     return rows.where(present(key) & (seeded_uniform(seed, key) < fraction))
 
 
-def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """`size` rows with distinct keys, or all if there are fewer. Tasks thin their rows out before any are ranked."""
-    fraction = min(1.0, (2 * size + 100) / max(rows.count(), 1))
+def sample_rows(rows: DataFrame, key: str, size: int | None, seed: int) -> DataFrame:
+    """`size` rows with distinct keys; all of them if there are fewer, or without a size.
+
+    Tasks thin their rows out before any are ranked.
+    """
+    if size is None or (population := rows.count()) <= size:
+        return rows
+    fraction = min(1.0, (2 * size + 100) / population)
     return sample_keys(rows, key, fraction, seed).orderBy(seeded_uniform(seed, key), key).limit(size)
 
 

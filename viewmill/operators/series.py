@@ -6,7 +6,6 @@ raw rows see `operators.ordering`.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import percent, record
 
-# Rows that weigh less than this cannot change a double-precision mean.
-_NEGLIGIBLE_WEIGHT = 1e-36
-
 
 def rolling_mean(
     value: str, series: WindowSpec, size: int, *, min_rows: int | None = None, centred: bool = False
@@ -32,9 +28,8 @@ def exponential_mean(value: str, series: WindowSpec, span: float) -> Column:
     if span <= 1:
         raise ValueError("span must exceed 1")
     decay = 1 - 2 / (span + 1)
-    memory = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
     return F.aggregate(
-        F.collect_list(value).over(series.rowsBetween(-memory, 0)),
+        F.collect_list(value).over(series.rowsBetween(Window.unboundedPreceding, 0)),
         record(total=0.0, weight=0.0),
         lambda state, item: record(total=state["total"] * decay + item, weight=state["weight"] * decay + 1),
         lambda state: F.try_divide(state["total"], state["weight"]),

@@ -14,6 +14,9 @@ from viewmill.sources.warehouse import Warehouse
 MANIFEST = "training_data_manifest"
 MIN_TEST_AUC = 0.75
 
+# How many changed countries a refusal names.
+_NAMED = 20
+
 
 def record_manifest(samples: DataFrame, store: Warehouse, test_auc: float | None = None) -> DataFrame:
     """Store the fingerprint of each country's rows, with the test AUC of the model trained on them."""
@@ -30,8 +33,9 @@ def changed_countries(samples: DataFrame, store: Warehouse) -> DataFrame:
 
 def approve_promotion(samples: DataFrame, store: Warehouse, min_auc: float = MIN_TEST_AUC) -> None:
     """Raise `CheckFailed` unless the data is unchanged since training and the recorded test AUC is high enough."""
-    if changed := sorted(row.country for row in changed_countries(samples, store).collect()):
-        raise CheckFailed(f"The training data has changed for {', '.join(changed)}")
+    if changed := [row.country for row in changed_countries(samples, store).orderBy("country").take(_NAMED + 1)]:
+        more = " and more" if len(changed) > _NAMED else ""
+        raise CheckFailed(f"The training data has changed for {', '.join(changed[:_NAMED])}{more}")
     test_auc = store.table(MANIFEST).properties["test_auc"]
     if test_auc is None or test_auc < min_auc:
         raise CheckFailed(f"The recorded test AUC is {test_auc}, but promotion needs {min_auc}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import NGram, StopWordsRemover
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,17 +17,18 @@ from viewmill.functions.vectors import has_direction, unit_length
 from viewmill.operators.encoding import category_levels
 from viewmill.operators.evaluation import class_scores, overall_class_scores
 from viewmill.operators.frames import project, summarise
+from viewmill.operators.joins import with_membership
 from viewmill.operators.learning import fit_model, fixed_layout, with_balanced_weight
 from viewmill.operators.ordering import with_position
-from viewmill.operators.sampling import stratified_split
+from viewmill.operators.sampling import sample_rows, stratified_split
 from viewmill.operators.text_index import smoothed_idf, term_counts, weighted_to_unit_length, word_terms
 from viewmill.sources.raw import load
 from viewmill.sources.storage import materialize, stage
 from viewmill.sources.warehouse import Warehouse
 
-# The model is sent to every task, so its width is bounded. Beyond this many terms, several share a weight; none is
-# dropped.
-MAX_FEATURES = 2**20
+# The text model has a weight for every term that its training descriptions share, and is sent to every task. What
+# bounds its size is therefore the number of those descriptions.
+MAX_TRAINING_ROWS = 200_000
 
 # The weight of half the squared coefficients against the summed log loss.
 PENALTY = 0.1
@@ -33,20 +36,26 @@ PENALTY = 0.1
 _LABELS = ("movie_id", "genre", "original_lang")
 
 
-def _with_split(titles: DataFrame, seed: int) -> DataFrame:
-    """Deal the labelled English titles into train and test; all the rest are 'other'."""
+def _with_split(titles: DataFrame, seed: int, max_training_rows: int | None = None) -> DataFrame:
+    """Deal the labelled English titles into train and test; all the rest are 'other'. Train rows to fit on `teach`."""
     labelled = titles.where(is_true(F.col("original_lang") == "en") & present("genre")).select("movie_id", "genre")
     dealt = stratified_split(labelled, "movie_id", "genre", test=0.25, seed=seed).select("movie_id", "split")
-    return materialize(titles.join(dealt, "movie_id", "left").withColumn("split", or_else("split", "other")))
+    teaching = sample_rows(dealt.where(F.col("split") == "train"), "movie_id", max_training_rows, seed + 1)
+    split = titles.join(dealt, "movie_id", "left").withColumn("split", or_else("split", "other"))
+    return materialize(with_membership(split, teaching, "movie_id", "teaches"))
 
 
-def _tagged(titles: DataFrame) -> DataFrame:
-    """Fit a class-balanced logistic regression on the train rows' `features` and predict for all rows."""
-    train = fixed_layout(titles.where(F.col("split") == "train"), "movie_id")
+def fit_genres(train: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Fit a class-balanced logistic regression of `genre` on `features`, for rows that `keys` identify.
+
+    The function returned replaces the `features` of any rows by their `predicted_genre` and its `confidence`.
+    """
+    train = fixed_layout(train, *keys)
     genres = category_levels(train, "genre")
     if len(genres) < 2:
         only = F.lit(genres[0] if genres else None).cast("string")
-        return project(titles, *_LABELS, "split", predicted_genre=only, confidence=F.when(only.isNotNull(), 1.0))
+        sure = F.when(only.isNotNull(), 1.0)
+        return lambda rows: project(rows.drop("features"), "*", predicted_genre=only, confidence=sure)
     labelled = with_balanced_weight(
         train.withColumn("label", map_values("genre", {genre: index for index, genre in enumerate(genres)}))
     )
@@ -58,17 +67,20 @@ def _tagged(titles: DataFrame) -> DataFrame:
         maxIter=50,
         tol=1e-4,
     )
-    return materialize(
-        project(
-            fit_model(estimator, labelled).transform(titles),
-            *_LABELS,
-            "split",
-            predicted_genre=F.get(F.lit(genres), F.col("prediction").cast("int")),
-            confidence=F.array_max(vector_to_array(F.col("probability"))),
-        )
+    model = fit_model(estimator, labelled)
+    return lambda rows: project(
+        model.transform(rows),
+        *rows.drop("features").columns,
+        predicted_genre=F.get(F.lit(genres), F.col("prediction").cast("int")),
+        confidence=F.array_max(vector_to_array(F.col("probability"))),
     )
 
 
+def _tagged(titles: DataFrame) -> DataFrame:
+    tag = fit_genres(titles.where("teaches"), "movie_id")
+    return materialize(tag(titles.select(*_LABELS, "split", "features")))
+
+
 def _publish_quality(tagged: DataFrame, audience: Column, store: Warehouse, name: str) -> DataFrame:
     """Store each audience's precision and recall per genre, and store and return its accuracy and macro F1.
 
@@ -86,34 +98,23 @@ def _with_text_features(titles: DataFrame) -> DataFrame:
     phrases = NGram(n=2, inputCol="content", outputCol="pairs").transform(remover.transform(words))
     counts = materialize(term_counts(phrases, "movie_id", F.concat("content", "pairs")))
 
-    train = titles.where(F.col("split") == "train")
+    train = titles.where("teaches")
     in_training = summarise(counts.join(train, "movie_id", "left_semi"), "term", titles=F.count("*"))
     frequent = in_training.where(F.col("titles") >= 2)
     numbered = with_position(frequent, [], ["term"], "place")
-    vocabulary = materialize(
-        project(
-            numbered,
-            "term",
-            slot=((F.col("place") - 1) % MAX_FEATURES).cast("int"),
-            idf=smoothed_idf(train.count(), "titles"),
-        )
-    )
-    weights = summarise(
-        weighted_to_unit_length(counts, "movie_id", vocabulary, 1 + F.log("count")),
-        "movie_id",
-        "slot",
-        weight=F.sum("weight"),
-    )
+    slot, idf = (F.col("place") - 1).cast("int"), smoothed_idf(train.count(), "titles")
+    vocabulary = materialize(project(numbered, "term", slot=slot, idf=idf))
+    weights = weighted_to_unit_length(counts, "movie_id", vocabulary, 1 + F.log("count"))
     entries = summarise(weights, "movie_id", entries=F.sort_array(F.collect_list(F.struct("slot", "weight"))))
 
     # This is how Parquet stores a sparse MLlib vector, so reading it back yields vectors without any Python.
     sparse = record(
         type=F.lit(0).cast("tinyint"),
-        size=min(max(1, vocabulary.count()), MAX_FEATURES),
+        size=max(1, vocabulary.count()),
         indices=known_elements("entries.slot"),
         values=known_elements("entries.weight"),
     )
-    labels = titles.select(*_LABELS, "split")
+    labels = titles.select(*_LABELS, "split", "teaches")
     return stage(
         project(labels.join(entries, "movie_id", "left"), *labels.columns, features=sparse),
         labels.schema.toNullable().add("features", VectorUDT()),
@@ -121,11 +122,19 @@ def _with_text_features(titles: DataFrame) -> DataFrame:
 
 
 def genre_text_tagger(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Tag every described title with a genre learned from English words, and report how far other languages lag."""
+    """Tag every described title with a genre learned from English words, and report how far other languages lag.
+
+    The model learns from a random `max_training_rows` of the train rows, or from all if that is None.
+    """
     described = load(spark, data_dir, "movies").where(F.col("description") != "").select(*_LABELS, "description")
-    tagged = _tagged(_with_text_features(_with_split(described, seed)))
+    tagged = _tagged(_with_text_features(_with_split(described, seed, max_training_rows)))
     store = Warehouse(spark, warehouse)
     quality = {
         row.audience: row
