@@ -10,11 +10,13 @@ import pytest
 from tests.support.compare import assert_matches_sql, assert_same_rows, query
 from tests.support.tables import frame, given_rows, land
 from viewmill.catalog import sql_statement
-from viewmill.functions.embedding import digest_encoder
+from viewmill.functions.embedding import digest_encoder, phrase_count_encoder
 from viewmill.plans.recommend.collaborative import item_based_recommendations
 from viewmill.plans.recommend.content import hybrid_recommendations
 from viewmill.plans.retrieval.chunk_index import sync_chunk_index
 from viewmill.plans.retrieval.keyword_search import corrective_retrieval
+from viewmill.plans.retrieval.semantic_search import index_descriptions, search_descriptions
+from viewmill.plans.retrieval.vector_search import indexed_vector_search, near_duplicate_titles
 from viewmill.session import small_frame
 
 
@@ -37,27 +39,50 @@ def true_item_scores(data_dir: str) -> pd.DataFrame:
     return (minutes @ (audiences.T @ audiences)).where(minutes == 0, 0)
 
 
-@pytest.mark.job("item_based_recommendations")
-def test_item_picks_come_close_to_the_best(run, data_dir):
+@pytest.mark.parametrize("neighbours", [64, 16])
+def test_item_picks_come_close_to_the_best_however_few_neighbours_they_start_from(spark, data_dir, neighbours):
     scores = true_item_scores(data_dir)
-    picks = run.table.assign(true=[scores.at[row.user_id, row.movie_id] for row in run.rows])
+    picks = item_based_recommendations(spark, data_dir, neighbours=neighbours).toPandas()
+    picks["true"] = [scores.at[user, title] for user, title in zip(picks.user_id, picks.movie_id)]
     best = scores.apply(lambda row: row.nlargest(3).sum(), axis=1)
     assert (picks.true > 0).all() and (picks.score <= picks.true + 1e-5).all() and picks.pick_rank.max() == 3
-    assert picks.groupby("user_id").true.sum().div(best[best > 0], fill_value=0).mean() > 0.95
+    assert picks.groupby("user_id").true.sum().div(best[best > 0], fill_value=0).mean() > 0.97
 
 
-def test_viewers_who_have_seen_all_near_titles_are_scored_exactly(spark, tmp_path):
-    views = [(1, 1, 100), (1, 2, 100), (2, 2, 5), (2, 3, 50), (3, 3, 60), (4, 9, 10)]
-    data = land(tmp_path, watch_events=[dict(zip(("user_id", "movie_id", "watch_minutes"), view)) for view in views])
-    picks = {row.user_id: row for row in item_based_recommendations(spark, data, neighbours=1, picks=1).collect()}
-    assert set(picks) == {1, 2, 3}
-    assert (picks[1].movie_id, picks[1].score) == (3, pytest.approx(true_item_scores(data).at[1, 3]))
+def test_hybrid_picks_are_exact_when_most_users_need_a_search(spark, data_dir):
+    found = hybrid_recommendations(spark, data_dir, hits=5)
+    assert_matches_sql(found, sql_statement(hybrid_recommendations), data_dir)
 
 
-def test_hybrid_picks_include_obscure_look_alikes(spark, data_dir):
-    assert_matches_sql(
-        hybrid_recommendations(spark, data_dir, well_known=60), sql_statement(hybrid_recommendations), data_dir
+def test_searches_keep_their_recall_in_many_cells(spark, store, data_dir):
+    indexed_vector_search(spark, data_dir, store.root, vectors_per_cell=10)
+    report = store.latest_report("vector_search")
+    assert report["cells"] >= 25 and report["recall"] >= 0.8 and report["audited_questions"] == report["questions"]
+    exact, found = (set(near_duplicate_titles(spark, data_dir, vectors_per_cell=size).collect()) for size in (None, 10))
+    assert len(found & exact) >= 0.9 * len(exact) > 0
+
+
+def test_a_whole_text_encoder_sees_each_new_text_once_and_unchanged(spark, store, tmp_path):
+    log = tmp_path / "seen"
+
+    def encoder(texts):
+        with log.open("a") as seen:
+            seen.writelines(f"{text}|" for text in texts)
+        return phrase_count_encoder(texts)
+
+    # The descriptions are made up for the test.
+    texts = {1: "Dog bites man", 2: "man  BITES dog", 3: " ", 4: None}
+    index = store.table("vectors")
+    for batch in (texts, {1: texts[1], 5: "Cats sleep"}, {2: "Owls hunt"}):
+        movies = [{"movie_id": title, "description": text, "access_level": "open"} for title, text in batch.items()]
+        index_descriptions(frame(spark, "movies", movies), index, encoder)
+    assert sorted(log.read_text().split("|")) == ["", "Cats sleep", "Dog bites man", "Owls hunt", "man  BITES dog"]
+    question = frame(
+        spark, "assistant_requests", [{"request_id": 7, "query_text": texts[2], "access_levels": ["open"]}]
     )
+    assert_same_rows(search_descriptions(question, index), [(7, 1, 1, 0.6), (7, 2, 2, 0.0), (7, 3, 5, 0.0)])
+    chunks = sync_chunk_index(frame(spark, "movies", movies), store, text_encoder=phrase_count_encoder)
+    assert chunks.first().embedding == phrase_count_encoder(["Owls hunt"])[0].tolist()
 
 
 @pytest.mark.job("rating_latent_factors")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from viewmill.functions.columns import ColumnOrName, or_else
 # Maps a batch of tokens to a matrix with one row for each.
 TokenEncoder = Callable[[Sequence[str]], np.ndarray]
 
+# The same for a batch of whole texts, as they were written.
+TextEncoder = Callable[[Sequence[str]], np.ndarray]
+
 
 def digest_encoder(tokens: Sequence[str]) -> np.ndarray:
     """An encoder that needs no model: the 16 centred bytes of each token's MD5.
@@ -55,3 +59,31 @@ def embedded(text: ColumnOrName, encoder: TokenEncoder, batch_size: int = 4096)
         return pa.StructArray.from_arrays([counts, embeddings], ["token_count", "embedding"])
 
     return embed(F.lower(or_else(text, "")))
+
+
+def phrase_count_encoder(texts: Sequence[str], width: int = 384) -> np.ndarray:
+    """An encoder of whole texts that needs no model: counts of hashed words and word pairs, so word order matters."""
+    counts = np.zeros((len(texts), width))
+    for row, text in enumerate(texts):
+        words = text.lower().encode().split()
+        phrases = chain(words, map(b" ".join, pairwise(words)))
+        prefixes = b"".join(hashlib.md5(phrase, usedforsecurity=False).digest()[:4] for phrase in phrases)
+        counts[row] = np.bincount(np.frombuffer(prefixes, ">u4") % width, minlength=width)
+    return counts
+
+
+def encoded(text: ColumnOrName, encoder: TextEncoder, batch_size: int = 256) -> Column:
+    """The encoder's vector for the whole text. It is null for a text without words, or if it is zero or not finite."""
+
+    @F.arrow_udf("array<double>")
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            for start in range(0, len(texts), batch_size):
+                batch = texts[start : start + batch_size]
+                has_words = np.asarray(pc.not_equal(pc.ascii_trim_whitespace(batch), "").fill_null(False))
+                found = np.asarray(encoder(batch.filter(has_words).to_pylist()) if has_words.any() else [[]], float)
+                vectors = np.zeros((len(batch), found.shape[1]))
+                vectors[has_words] = found
+                yield from_matrix(vectors, missing=~(np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)))
+
+    return encode(text)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewmill.domain import CHARACTERS_PER_TOKEN
 from viewmill.functions.chunking import sentence_chunks
 from viewmill.functions.columns import is_finite
-from viewmill.functions.embedding import TokenEncoder, digest_encoder, embedded
+from viewmill.functions.embedding import TextEncoder, TokenEncoder, digest_encoder, embedded, encoded
 from viewmill.functions.text import short_digest, zero_padded
 from viewmill.operators.frames import label_counts, project, stack
 from viewmill.operators.joins import outer_join_with_presence
@@ -36,17 +36,20 @@ def sync_chunk_index(
     *,
     deleted: DataFrame | None = None,
     encoder: TokenEncoder = digest_encoder,
+    text_encoder: TextEncoder | None = None,
     encoder_name: str | None = None,
 ) -> DataFrame:
     """Make the stored index hold exactly the chunks of `movies`, less the titles in `deleted`, and return it.
 
     Only chunks that are new, or whose metadata or encoder changed, are embedded, and only files that hold a stale
-    chunk are rewritten. Chunks whose embedding is not finite are left out.
+    chunk are rewritten. Chunks whose embedding is not finite are left out. A `text_encoder` is given each chunk whole,
+    in place of pooling the token vectors of `encoder`.
     """
     index = store.table("catalog_chunks")
     if deleted is not None:
         movies = movies.join(deleted, "movie_id", "left_anti")
-    made_by = F.lit(encoder_name or getattr(encoder, "__qualname__", type(encoder).__qualname__)).alias("encoder")
+    model = text_encoder or encoder
+    made_by = F.lit(encoder_name or getattr(model, "__qualname__", type(model).__qualname__)).alias("encoder")
     wanted = description_chunks(movies).withColumn(
         "revision", F.md5(F.to_json(F.struct("original_lang", "release_year", "chunk_text", made_by)))
     )
@@ -55,19 +58,14 @@ def sync_chunk_index(
     compared = materialize(outer_join_with_presence(wanted, index.read(like=wanted).select(*identity), identity))
     presence = F.col("presence")
     stale = compared.where(presence == "right_only").select("chunk_id")
-    encoded = materialize(
-        compared.where(presence == "left_only").withColumn("embedding", embedded("chunk_text", encoder)["embedding"])
-    )
-    fresh = encoded.where(F.forall("embedding", is_finite))
+    embedding = encoded("chunk_text", text_encoder) if text_encoder else embedded("chunk_text", encoder)["embedding"]
+    fresh = materialize(compared.where(presence == "left_only").withColumn("embedding", embedding))
+    fresh = fresh.where(F.forall("embedding", is_finite))
 
     outcomes = stack(rows.select("presence") for rows in (fresh, compared.where(presence != "left_only")))
     counts = label_counts(outcomes, "presence", ["left_only", "both", "right_only"])
     if counts["left_only"] or counts["right_only"] or not index.exists():
-        added = fresh.drop("presence")
-        index.merge(
-            stale,
-            lambda stored: added if stored is None else added.unionByName(stored.join(stale, "chunk_id", "left_anti")),
-        )
+        index.replace_keys(stale, fresh.drop("presence"))
     store.report(
         "catalog_chunks", {"new": counts["left_only"], "kept": counts["both"], "removed": counts["right_only"]}
     )
@@ -81,10 +79,10 @@ def catalog_chunk_index(
     *,
     deletions_path: str | None = None,
     encoder: TokenEncoder = digest_encoder,
+    text_encoder: TextEncoder | None = None,
 ) -> DataFrame:
     """Chunk and embed changed descriptions, and drop stale chunks and the titles in a Parquet deletion list."""
     deleted = spark.read.parquet(deletions_path) if deletions_path else None
-    index = sync_chunk_index(
-        load(spark, data_dir, "movies"), Warehouse(spark, warehouse), deleted=deleted, encoder=encoder
-    )
+    movies, store = load(spark, data_dir, "movies"), Warehouse(spark, warehouse)
+    index = sync_chunk_index(movies, store, deleted=deleted, encoder=encoder, text_encoder=text_encoder)
     return project(index, "chunk_id", "movie_id", "chunk_index", "chunk_text")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from viewmill.domain import CHARACTERS_PER_TOKEN, SEED
 from viewmill.functions.chunking import separated_chunks, word_windows
 from viewmill.functions.columns import record, seeded_uniform, whole_quotient
-from viewmill.functions.embedding import TokenEncoder, digest_encoder, embedded
+from viewmill.functions.embedding import TextEncoder, TokenEncoder, digest_encoder, embedded, encoded
 from viewmill.functions.text import find_all, words
+from viewmill.functions.vectors import unit_length
 from viewmill.operators.frames import project, spread, summarise
 from viewmill.operators.ordering import with_position
 from viewmill.operators.text_index import search_terms, smoothed_idf, term_counts
@@ -55,10 +56,20 @@ def separator_chunks(
     return load(spark, data_dir, "documents").select("doc_id", F.posexplode(chunks).alias("chunk_index", "chunk_text"))
 
 
-def document_embeddings(spark: SparkSession, data_dir: str, *, encoder: TokenEncoder = digest_encoder) -> DataFrame:
-    """Embed every whole document by mean pooling of an encoder's token vectors."""
+def document_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    encoder: TokenEncoder = digest_encoder,
+    text_encoder: TextEncoder | None = None,
+) -> DataFrame:
+    """Embed every whole document by mean pooling of an encoder's token vectors, or at once by a `text_encoder`."""
     documents = spread(load(spark, data_dir, "documents"), "doc_id")
-    return project(documents, "doc_id", result=embedded("text", encoder)).select("doc_id", "result.*")
+    if text_encoder is None:
+        return project(documents, "doc_id", result=embedded("text", encoder)).select("doc_id", "result.*")
+    token_count = F.size(find_all("text", r"\S+")).cast("bigint")
+    vectors = project(documents, "doc_id", token_count=token_count, embedding=encoded("text", text_encoder))
+    return vectors.withColumn("embedding", unit_length("embedding"))
 
 
 def _characters(text: Column | str) -> Column:
