@@ -85,6 +85,38 @@ def test_the_monitor_fails_for_a_day_on_which_the_feed_is_dead(spark, tmp_path):
         load_health_monitor(spark, data, day="2025-01-05")
 
 
+def test_checking_one_day_keeps_the_alerts_of_the_others(spark, store, tmp_path):
+    def alert_days():
+        return sorted(row.event_date.day for row in store.read("load_alerts").collect())
+
+    data = land(tmp_path / "data", watch_events=[view(1, 1), view(2, 3), view(3, 6)])
+    load_health_monitor(spark, data, store.root)
+    assert alert_days() == [2, 4, 5]
+    load_health_monitor(spark, land(tmp_path / "data", watch_events=[view(4, 2)]), store.root, day="2025-01-02")
+    assert alert_days() == [4, 5]
+
+
+def test_one_large_extract_is_read_by_many_tasks(spark, store, tmp_path):
+    write_csv(
+        frame(spark, "watch_events", [view(number, 1) for number in range(3000)]).coalesce(1), str(tmp_path / "csv")
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    assert load_event_files(session, str(tmp_path / "csv"), store.root).first().loaded_rows == 3000
+    assert len(store.read("staged_watch_events").inputFiles()) >= 4
+
+
+def test_a_few_changes_leave_most_files_of_a_table_alone(spark, tmp_path):
+    def entries(op, orders, first_seq):
+        rows = [{"seq": first_seq + order, "op": op, "order_id": f"{order:05d}", "changed": []} for order in orders]
+        return frame(spark, "order_feed", rows).repartition(8)
+
+    store = warehouse.Warehouse(spark, str(tmp_path), rows_per_file=100)
+    before = set(merge_order_changes(entries("insert", range(2000), 0), store).inputFiles())
+    merged = merge_order_changes(entries("delete", [700, *range(1980, 2000)], 5000), store)
+    assert (len(before), len(before - set(merged.inputFiles())), merged.count()) == (20, 2, 1979)
+
+
 def test_billing_sync_in_overlapping_runs(spark, store, data_dir):
     feed = load(spark, data_dir, "subscription_events")
     sync_billing_events(feed.where(F.col("seq") < 600), store)

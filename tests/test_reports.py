@@ -84,7 +84,8 @@ def test_a_blocked_test_run_fails_and_shows_its_unsupported_claims(spark, store,
     assert assistant_release_gate(spark, data, store.root, run="good").first().verdict == "PASS"
     with pytest.raises(CheckFailed):
         assistant_release_gate(spark, data, store.root, run="bad")
-    assert store.read("assistant_answer_scores").first().unsupported_claims == ["Aliens attack"]
+    stored = store.read("assistant_answer_scores").select("eval_run", "unsupported_claims")
+    assert_same_rows(stored, [("good", []), ("bad", ["Aliens attack"])])
 
 
 @pytest.mark.job("star_schema_build")

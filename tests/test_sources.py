@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, physical_plan
 from viewmill.errors import ServiceUnavailable
+from viewmill.plans.ingest.catalog_services import pull_catalog, rate_watched_titles
 from viewmill.session import small_frame
 from viewmill.sources.files import read_csv, read_json, write_csv, write_json
 from viewmill.sources.services import Backoff, look_up, pull_cursor_pages, pull_numbered_pages
-from viewmill.sources.storage import create_document, new_working_folder, read_document
+from viewmill.sources.storage import create_document, exists, new_working_folder, read_document, scratch, stage
 from viewmill.sources.warehouse import Warehouse
 
 NO_PAUSE = Backoff(retries=2, first_pause_seconds=0)
@@ -50,6 +51,22 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert (len(table.read().inputFiles()), table.read().count()) == (1, 5)
 
 
+def test_many_small_appends_leave_few_folders(spark, store):
+    table = store.table("numbers")
+    for number in range(66):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert_same_rows(store.read("numbers"), list(zip(range(66))))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert spark.read.parquet(f"{table.path}/data").count() < 3 * 66
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch(spark) as step:
+        passing = step(spark.range(3))
+        lasting = stage(passing)
+    assert lasting.count() == 3 and not exists(spark, passing.inputFiles()[0])
+
+
 def test_partitions_are_replaced_cleared_and_pruned(spark, store):
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     table = store.table("days")
@@ -131,7 +148,9 @@ def listing(size: int, always_busy: int | None = None):
             if number == always_busy or number not in self.asked:
                 self.asked.add(number)
                 raise ServiceUnavailable("slow down")
-            return [{"id": item} for item in range(size)[(number - 1) * page_size : number * page_size]]
+            return [
+                {"id": item, "movie_id": item} for item in range(size)[(number - 1) * page_size : number * page_size]
+            ]
 
         def after(self, cursor, page_size):
             number = int(cursor or 1)
@@ -184,3 +203,24 @@ def test_lookups_are_made_once_within_the_limit_and_lose_no_row(spark, tmp_path,
     calls = [tuple(map(float, line.split())) for line in Path(log).read_text().splitlines()]
     assert sorted(key for key, _, _ in calls) == sorted([*range(40), 1, 1])
     assert 1 < max(sum(began <= moment < ended for _, began, ended in calls) for _, moment, _ in calls) <= 10
+
+
+def test_the_catalogue_is_pulled_from_the_cursors_given(spark):
+    titles = pull_catalog(spark, listing(25), "cursor", first_cursors=["3"], page_size=10, backoff=NO_PAUSE)
+    assert_same_rows(titles, [("cursor", title, 1, None, None) for title in range(20, 25)])
+    assert pull_catalog(spark, listing(25), page_size=10, backoff=NO_PAUSE).count() == 25
+
+
+def test_timeouts_and_lost_connections_are_retried(spark):
+    failures = {1: [TimeoutError()], 2: [ConnectionResetError(), TimeoutError()], 3: [ValueError()]}
+
+    def client(title):
+        if failures[title]:
+            raise failures[title].pop()
+        return {"ext_rating": title / 2}
+
+    events = small_frame(spark, zip([1, 1, 2, 3, None]), "movie_id bigint")
+    assert_same_rows(
+        rate_watched_titles(events, client, backoff=NO_PAUSE),
+        [(1, "ok", 0.5, 2), (2, "ok", 1.0, 1), (3, "request_error", None, 1)],
+    )

@@ -58,7 +58,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load one day or a range of days from a CSV extract of viewing events."""
-    return load_event_files(spark, options.csv, options.warehouse, day=options.day, until=options.until, strict=True)
+    settings = {name: getattr(options, name) for name in ("day", "until", "quoted_line_breaks")}
+    return load_event_files(spark, options.csv, options.warehouse, strict=True, **settings)
 
 
 def _load_orders(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -137,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     events = command("load-events", _load_events, "csv", "--warehouse")
     events.add_argument("--day", help="the day to load; by default all days in the extract")
     events.add_argument("--until", help="the last day of a backfill that starts at --day")
+    events.add_argument("--quoted-line-breaks", action="store_true", help="allow them, at one task per file")
     command("load-orders", _load_orders, "csv", "clean", "rejected")
     command("copy-new-events", _copy_new_events, "--data", "--warehouse")
     command("train-churn", _train_churn, "--data", "--warehouse")

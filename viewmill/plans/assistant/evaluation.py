@@ -74,12 +74,14 @@ def assistant_release_gate(
 ) -> DataFrame:
     """Average each test run's scores and decide PASS, WARN or BLOCK; the scores of every request are stored.
 
-    Given one `run`, raises `CheckFailed` if it is blocked or has no scored request.
+    Given one `run`, raises `CheckFailed` if it is blocked or has no scored request. The stored scores of other runs
+    stay as they are.
     """
     requests = load(spark, data_dir, "assistant_requests")
     if run is not None:
         requests = requests.where(F.col("eval_run") == run)
-    scores = Warehouse(spark, warehouse).publish("assistant_answer_scores", score_answers(requests))
+    scores = materialize(score_answers(requests))
+    Warehouse(spark, warehouse).table("assistant_answer_scores").replace_keys(scores.select("eval_run"), scores)
 
     def falls_short(limits: Mapping[str, float]) -> Column:
         return any_of(F.round(F.avg(name), 9) < limit for name, limit in limits.items())

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,18 @@ def pull_catalog(
     transport: PagedTransport,
     paging: str = "offset",
     *,
+    first_cursors: Sequence[str | None] = (None,),
     page_size: int = 100,
     backoff: Backoff = Backoff(),
 ) -> DataFrame:
-    """Pull every title from a paged listing, by page number ('offset') or by 'cursor'."""
+    """Pull every title from a paged listing, by page number ('offset') or by 'cursor'.
+
+    One chain of cursors can only be followed page by page. Give several `first_cursors`, if the service offers them,
+    to follow their chains side by side.
+    """
     if paging not in ("offset", "cursor"):
         raise ValueError("paging must be 'offset' or 'cursor'")
-    pull = pull_numbered_pages if paging == "offset" else pull_cursor_pages
+    pull = pull_numbered_pages if paging == "offset" else partial(pull_cursor_pages, first_cursors=first_cursors)
     titles = pull(spark, transport, LISTING_SCHEMA, page_size=page_size, backoff=backoff)
     return titles.select(F.lit(paging).alias("paging"), "movie_id", "page", "title", "genre")
 

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import COUNTRIES, DEVICES, MAX_SESSION_MINUTES, session_bucket
 from viewmill.errors import CheckFailed
-from viewmill.functions.columns import percent, present
+from viewmill.functions.columns import first_label, or_else, percent, present
 from viewmill.functions.timestamps import day_of, moment
 from viewmill.operators.expectations import Expectation, failures_by_group
-from viewmill.operators.frames import summarise
-from viewmill.session import small_frame
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.sources.files import read_csv
 from viewmill.sources.raw import SCHEMAS
+from viewmill.sources.storage import stage
 from viewmill.sources.warehouse import Warehouse
 
 DAILY_CHECKS = (
@@ -36,15 +36,18 @@ def load_event_files(
     day: date | str | None = None,
     until: date | str | None = None,
     strict: bool = False,
+    quoted_line_breaks: bool = False,
 ) -> DataFrame:
     """Load one `day` of a CSV extract, the days from `day` to `until` inclusive, or every day in it.
 
-    Returns one row per day. With `strict`, blocked days raise `CheckFailed` after the others have loaded.
+    Returns one row per day. With `strict`, blocked days raise `CheckFailed` after the others have loaded. Events
+    hold no free text, so a large file is split between tasks; `quoted_line_breaks` gives that up for a feed that does.
     """
     days = (date.fromisoformat(str(day)), date.fromisoformat(str(until or day))) if day else None
     if (until and not day) or (days and days[0] > days[1]):
         raise ValueError("until needs a day that is not later")
-    outcome = load_days(read_csv(spark, csv_path, SCHEMAS["watch_events"]), Warehouse(spark, warehouse), days)
+    events = read_csv(spark, csv_path, SCHEMAS["watch_events"], quoted_line_breaks=quoted_line_breaks)
+    outcome = load_days(events, Warehouse(spark, warehouse), days)
     if strict:
         blocked = outcome.where(F.col("status") == "blocked").select("event_date", "failed_checks").collect()
         if blocked:
@@ -62,21 +65,17 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     in_range = F.col("event_date").between(*days) if days else present("event_date")
     staged = store.publish("staged_watch_events", dated.where(in_range))
 
-    calendar = _judge_days(staged, days)
-    verdicts = small_frame(
-        store.spark, calendar, "event_date date, status string, failed_checks string, extracted_rows bigint"
-    )
-    # At most one row per calendar day.
-    good_days = F.broadcast(verdicts.where(F.col("status") == "loaded"))
+    verdicts = stage(_judge_days(staged, days))
+    good_days, blocked_days = (verdicts.where(F.col("status") == status) for status in ("loaded", "blocked"))
     accepted = staged.join(good_days, "event_date", "left_semi").withColumns(
         {"session_bucket": session_bucket("watch_minutes"), "loaded_at": moment(datetime.now(UTC).replace(tzinfo=None))}
     )
-    store.table("daily_watch_events").replace_partitions(
-        accepted, "event_date", [day for day, status, _, _ in calendar if status != "blocked"]
-    )
-    store.report(
-        "daily_load", {"days": len(calendar), "failed_days": {str(day): why for day, _, why, _ in calendar if why}}
-    )
+    table = store.table("daily_watch_events")
+    stored_days = table.read(like=accepted).where(in_range).select("event_date").distinct()
+    outdated = stored_days.join(verdicts.where(F.col("status") != "blocked"), "event_date", "left_semi")
+    table.replace_partitions(accepted, "event_date", [row.event_date for row in outdated.collect()])
+    failures = {str(row.event_date): row.failed_checks for row in blocked_days.orderBy("event_date").collect()}
+    store.report("daily_load", {"days": verdicts.count(), "failed_days": failures})
 
     counts = {f"{name}_sessions": F.count_if(F.col("session_bucket") == name) for name in ("short", "medium", "long")}
     loaded = summarise(
@@ -91,16 +90,15 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     return verdicts.join(loaded, "event_date", "left").fillna(0, ["loaded_rows", "unique_users", *counts])
 
 
-def _judge_days(staged: DataFrame, days: tuple[date, date] | None) -> list[tuple[date, str, str, int]]:
-    """Status, failed checks and row count of each calendar day; its length does not grow with traffic."""
-    checked = {row.event_date: row for row in failures_by_group(staged, DAILY_CHECKS, ["event_date"]).collect()}
-    if not days and not checked:
-        return []
-    first, last = days or (min(checked), max(checked))
-    calendar = []
-    for day in (first + timedelta(offset) for offset in range((last - first).days + 1)):
-        if batch := checked.get(day):
-            calendar.append((day, "blocked" if batch.failed else "loaded", ",".join(batch.failed), batch.total_rows))
-        else:
-            calendar.append((day, "empty", "", 0))
-    return calendar
+def _judge_days(staged: DataFrame, days: tuple[date, date] | None) -> DataFrame:
+    """Status, failed checks and row count of each calendar day, also of those without rows."""
+    first, last = days or totals(staged, first=F.min("event_date"), last=F.max("event_date")).values()
+    offsets = staged.sparkSession.range((last - first).days + 1 if first else 0)
+    calendar = project(offsets, event_date=F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")))
+    return project(
+        calendar.join(failures_by_group(staged, DAILY_CHECKS, ["event_date"]), "event_date", "left"),
+        "event_date",
+        status=first_label({"empty": F.col("total_rows").isNull(), "blocked": F.size("failed") > 0}, "loaded"),
+        failed_checks=F.concat_ws(",", "failed"),
+        extracted_rows=or_else("total_rows", 0),
+    )

@@ -80,13 +80,15 @@ def load_health_monitor(
 ) -> DataFrame:
     """Grade each day's event volume and freshness against the week before, and store the P1 and P2 days.
 
-    Given a `day`, returns that day alone and raises `CheckFailed` if it is P1 or nothing has ever arrived.
+    Given a `day`, grades that day alone and raises `CheckFailed` if it is P1 or nothing has ever arrived. The stored
+    alerts of the days that a run does not grade stay as they are.
     """
     events = load(spark, data_dir, "watch_events").withColumn("source", F.lit("watch_events"))
     health = daily_health(events, "source", "watch_started", day).drop("source")
-    Warehouse(spark, warehouse).publish("load_alerts", health.where(F.col("severity") != "P3"))
+    health = materialize(health.where(F.col("event_date") == day_of(moment(day))) if day else health)
+    alerts = Warehouse(spark, warehouse).table("load_alerts")
+    alerts.replace_keys(health.select("event_date"), health.where(F.col("severity") != "P3"))
     if day:
-        health = health.where(F.col("event_date") == day_of(moment(day)))
         graded = health.first()
         if graded is None or graded.severity == "P1":
             raise CheckFailed(f"P1 for the load of {day}: {graded or 'no events so far'}")

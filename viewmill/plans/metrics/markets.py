@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.domain import PLANS, attributed_revenue, has_valid_minutes
-from viewmill.functions.columns import first_label, map_values, or_else, or_unknown, present
+from viewmill.functions.columns import map_values, or_else, or_unknown, present
 from viewmill.functions.timestamps import day_of, moment
 from viewmill.operators.frames import named, project, summarise
 from viewmill.operators.ordering import top_per_group
 from viewmill.operators.reshaping import most_frequent, value_counts
+from viewmill.plans.modelling.staging import stage_users
 from viewmill.sources.raw import load, load_many, run_sql
 
 COUNTRY_NAMES = {
@@ -23,6 +26,9 @@ COUNTRY_NAMES = {
     "IN": "India",
 }
 
+# How much attention the users on each plan merit.
+PLAN_PRIORITIES = {"Premium": "VIP", "Basic": "Core", "Free": "Free Tier"}
+
 LEADING_MARKETS = """
     WITH viewers AS (
         SELECT country, user_id, count(*) AS views, sum(watch_minutes) AS minutes
@@ -49,15 +55,17 @@ def above_average_markets(spark: SparkSession, data_dir: str, *, min_sessions: i
     return run_sql(spark, data_dir, LEADING_MARKETS, min_sessions=min_sessions)
 
 
-def subscriber_priority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count users by named market and by how much attention they merit: Lost, VIP, Core or Free Tier."""
-    plan = F.col("plan")
+def subscriber_priority_mix(
+    spark: SparkSession, data_dir: str, *, by_plan: Mapping[str, str] = PLAN_PRIORITIES, churned: str = "Lost"
+) -> DataFrame:
+    """Count users by named market and by how much attention they merit: Lost, VIP, Core or Free Tier.
+
+    Padding and case are tidied first. A market or a plan that is still not recognised is counted as unknown.
+    """
     labelled = project(
-        load(spark, data_dir, "users"),
-        market=map_values("country", COUNTRY_NAMES),
-        priority=first_label(
-            {"Lost": F.col("churned"), "VIP": plan == "Premium", "Core": plan == "Basic"}, "Free Tier"
-        ),
+        stage_users(load(spark, data_dir, "users")),
+        market=map_values("country", COUNTRY_NAMES, "unknown"),
+        priority=F.when(F.col("is_churned"), churned).otherwise(map_values("plan", by_plan, "unknown")),
     )
     return value_counts(labelled, "market", "priority").withColumnRenamed("count", "users")
 

@@ -6,6 +6,7 @@ and writes its results to shared storage, so later steps repeat none of them and
 
 from __future__ import annotations
 
+import logging
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -32,17 +33,21 @@ PAGES_PER_TASK = 1000
 
 @dataclass(frozen=True)
 class Backoff:
-    """Retry a call that was turned away, doubling the pause each time."""
+    """Retry a call that raised one of `passing_errors`, doubling the pause each time.
+
+    `OSError` covers timeouts and lost connections, also as the common HTTP clients report them.
+    """
 
     retries: int = 3
     first_pause_seconds: float = 1.0
+    passing_errors: tuple[type[Exception], ...] = (ServiceUnavailable, OSError)
 
     def call(self, request: Callable[..., T], *arguments: Any) -> T:
-        """The request's answer; raises `ServiceUnavailable` once the retries are used up."""
+        """The request's answer; its last error is raised once the retries are used up."""
         for attempt in range(self.retries):
             try:
                 return request(*arguments)
-            except ServiceUnavailable:
+            except self.passing_errors:
                 time.sleep(self.first_pause_seconds * 2**attempt)
         return request(*arguments)
 
@@ -138,7 +143,9 @@ def look_up(
     """Call `client` with each row's key and add its answer's fields and a `status`.
 
     Pass one row per key. The status is ok, not_found where the client returns None, or request_error where
-    it raises; no row is lost. Tasks times threads never exceeds `max_in_flight`, whatever the cluster's size.
+    it still raises after `backoff`, with the cause in the executor's log; no row is lost.
+
+    Tasks times threads never exceeds `max_in_flight`, whatever the cluster's size.
     So few tasks would each run for very long, which is why the keys are worked off in waves.
     """
     added = StructType.fromDDL(f"status string, {schema}")
@@ -148,7 +155,8 @@ def look_up(
     def ask(value: Any) -> Record:
         try:
             answer = backoff.call(client, value)
-        except Exception:
+        except Exception as error:
+            logging.getLogger(__name__).warning("The lookup of %s %r failed: %r", key, value, error)
             return {"status": "request_error"}
         return {"status": "not_found"} if answer is None else {**answer, "status": "ok"}
 
