@@ -9,11 +9,13 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, query
-from tests.support.tables import frame, given_rows
+from tests.support.tables import frame, given_dir, given_rows, land
 from viewmill.functions.images import model_input
 from viewmill.operators.learning import Forest, feature_vector, fit_model
 from viewmill.operators.sampling import stratified_split
-from viewmill.plans.models.tuning import ForestSetting, held_out_forest_scores, settings_to_try
+from viewmill.plans.models.genre_tagging import genre_embedding_tagger, genre_text_tagger
+from viewmill.plans.models.posters import poster_genre_tagger
+from viewmill.plans.models.tuning import churn_forest_tuning, settings_to_try
 from viewmill.plans.models.viewers import HABITS
 from viewmill.session import small_frame
 from viewmill.streaming.scoring import stream_churn_scores
@@ -213,42 +215,60 @@ def test_image_moves(spark):
     np.testing.assert_allclose(list(found), [expected.ravel() / 127.5 - 1 for _, expected in moves], atol=1e-8)
 
 
-def test_sharded_forests_agree_with_mllib(spark):
-    draw = np.random.default_rng(0)
-    points = draw.normal(size=(1200, 4))
-    labels = (np.square(points[:, :2]).sum(axis=1) + draw.normal(scale=0.5, size=1200) > 3).astype(int)
-    records = [(index, index % 3 + 1, int(labels[index]), *points[index].tolist()) for index in range(1200)]
-    rows = small_frame(spark, records, "user_id bigint, fold int, label int, a double, b double, c double, d double")
-    rows = rows.select("user_id", "fold", "label", feature_vector(map(F.col, "abcd")).alias("features"))
-    settings = [ForestSetting("none", 6, 2), ForestSetting("w10", 2, 2)]
-    sharded, mllib = (
-        held_out_forest_scores(rows, settings, 1, trees=30, **limits).toPandas()
-        for limits in ({"rows_per_shard": 400}, {"max_rows_per_shard": 1})
-    )
-    assert len(sharded) == len(mllib) == 800
-    deep, shallow = ([scores[scores.learner == learner] for scores in (sharded, mllib)] for learner in (0, 1))
-    # MLlib merges leaves that predict the same class, which flattens the weighted forest; only decisions compare.
-    assert (
-        shallow[1].score.std() < 0.05
-        and [(scores.score >= 0.5).mean() for scores in shallow] == pytest.approx([1, 1], abs=0.05)
-    )
-    assert deep[0].score.mean() == pytest.approx(deep[1].score.mean(), abs=0.05)
-    assert auc(deep[0].label, deep[0].score) == pytest.approx(auc(deep[1].label, deep[1].score), abs=0.02)
+@pytest.mark.parametrize("max_training_rows", [None, 3000])
+def test_tuning_gives_the_known_f1_of_a_large_table(spark, tmp_path, max_training_rows):
+    # Of the idle half 80% churn and of the others 4%, so under every class weight a forest flags just the idle half.
+    usual = {"watch_minutes_avg": 1.0, "tenure_months": 1, "support_tickets_count": 1}
+    rows = [
+        {"user_id": user, "churned": int(user // 2 % 25 < (20 if user % 2 else 1))}
+        | {name: value * (user % 2) for name, value in (usual | {"days_since_last_watch": 50}).items()}
+        for user in range(20_000)
+    ]
+    options = {"search": "random", "trials": 2, "trees": 5, "max_training_rows": max_training_rows}
+    trials = churn_forest_tuning(spark, land(tmp_path, churn_samples=rows), **options).collect()
+    assert [trial.cv_f1 for trial in trials] == pytest.approx([40 / 46] * 2, abs=0.01)
+
+
+@pytest.mark.job("churn_bias_variance")
+def test_complexity_raises_the_training_score_and_in_the_end_only_that(run, samples):
+    models = run.table.sort_values("complexity").set_index("model")
+    assert list(models.index) == ["stump", "tuned_forest", "deep_forest"] and models.train_auc.is_monotonic_increasing
+    assert (models.train_rows - 0.75 * len(samples)).abs().max() <= 2
+    assert models.gap.idxmax() == "deep_forest" and (models.validation_auc >= [0.65, 0.75, 0.75]).all()
+
+
+def test_augmentation_prepares_the_poster_tagger_for_distortions(spark, store):
+    tags = poster_genre_tagger(spark, given_dir("sf0.1"), store.root).toPandas()
+    plain, augmented = (tags[(tags.training == name) & (tags.split == "test")] for name in ("plain", "augmented"))
+    assert len(tags) == 2 * tags.movie_id.nunique() > 2000
+    report = store.latest_report("poster_genre_accuracy")
+    assert report["plain"]["undistorted"] == pytest.approx((plain.predicted_genre == plain.genre).mean())
+    assert report["augmented"]["distorted"] == pytest.approx((augmented.field_genre == augmented.genre).mean())
+    assert report["plain"]["undistorted"] >= 0.9 > 0.6 > report["brightness"]["undistorted"]
+    assert report["augmented"]["distorted"] >= max(0.6, report["plain"]["distorted"])
+
+
+def test_the_taggers_reach_their_targets_on_a_thousand_titles(spark, store):
+    genre_text_tagger(spark, given_dir("sf0.1"), store.root)
+    assert store.read("genre_text_tagger_quality").where("audience = 'test'").first().macro_f1 >= 0.85
+    titles = genre_embedding_tagger(spark, given_dir("sf0.1"), store.root).toPandas().dropna(subset="genre")
+    assert (titles.genre == titles.predicted_genre).groupby(titles.split).mean().min() >= 0.8
+
+
+def test_a_bound_on_training_rows_leaves_no_title_untagged(spark, tmp_path):
+    # The descriptions are made up for the test.
+    words = {"Drama": "tears grief", "Comedy": "jokes laughs"}
+    movies = [
+        {"movie_id": title, "genre": genre, "original_lang": "en", "description": words[genre]}
+        for title, genre in enumerate([*words] * 50)
+    ]
+    tags = genre_text_tagger(spark, land(tmp_path, movies=movies), max_training_rows=20).collect()
+    assert len(tags) == 100 and all(tag.genre == tag.predicted_genre for tag in tags)
 
 
-@pytest.mark.parametrize(
-    ("class_weight", "expected"), [("none", (0.1, 0.5)), ("w10", (10 / 19, 10 / 11)), ("balanced", (7 / 34, 0.7))]
-)
-def test_sharded_forests_give_the_weighted_share_of_each_leaf(spark, class_weight, expected):
-    side, draw = F.col("id") % 2, F.floor(F.col("id") / 2) % 10
-    rows = spark.range(2200).select(
-        F.col("id").alias("user_id"),
-        (F.col("id") < 200).cast("int").alias("fold"),
-        (draw < 1 + 4 * side).cast("int").alias("label"),
-        feature_vector([side]).alias("features"),
-    )
-    scores = held_out_forest_scores(rows, [ForestSetting(class_weight, 30, 1)], 1, rows_per_shard=1100)
-    assert sorted({row.score for row in scores.collect()}) == pytest.approx(expected, abs=0.02)
+def test_a_stream_does_not_make_up_a_model_for_a_warehouse(spark, store, data_dir):
+    with pytest.raises(FileNotFoundError, match="No churn model"):
+        stream_churn_scores(spark, data_dir, store.root)
 
 
 def test_models_can_be_applied_in_a_session_that_has_used_observations(spark):

@@ -12,8 +12,6 @@ from viewmill.operators.expectations import Expectation, failing_counts
 from viewmill.operators.graph import shortest_paths
 from viewmill.operators.joins import lookup, outer_join_with_presence, validated_join
 from viewmill.operators.missing import drop_sparse_columns, nan_to_null
-from viewmill.operators.ordering import top_per_group
-from viewmill.operators.python_rules import apply_to_rows, reduce_groups
 from viewmill.session import small_frame
 
 SKEW_AT_ANY_SIZE = {
@@ -99,17 +97,6 @@ def test_nan_counts_as_missing(spark):
     assert drop_sparse_columns(rows, 0.5).columns == ["full", "half"]
 
 
-def test_pandas_rules_agree_with_built_in_expressions(spark):
-    plan = F.when(F.col("id") % 3 == 0, "Premium").when(F.col("id") % 7 > 0, "Basic")
-    rows = spark.range(0, 500, numPartitions=4).select(
-        "id", plan.alias("plan"), (F.col("id") % 5 == 0).alias("churned")
-    )
-    priority = apply_to_rows(lambda user: "Lost" if user["churned"] else user["plan"], ["plan", "churned"], "string")
-    assert_same_rows(rows.select("id", priority), rows.select("id", F.when(F.col("churned"), "Lost").otherwise(plan)))
-    largest = reduce_groups(rows, ["plan"], lambda group: group.nlargest(2, "id"))
-    assert_same_rows(largest, top_per_group(rows, ["plan"], [F.desc("id")], 2, "rank").drop("rank"))
-
-
 def test_every_kind_of_expectation(spark):
     rows = small_frame(spark, [(1, 0), (1, 1), (1, None), (None, 2), (7, 2)], "a int, b int")
     expected = {

@@ -52,6 +52,21 @@ def model_input(
     return resample(image, F.array(*[F.lit(value).cast("double") for value in (mirrored, degrees, shift_x, shift_y)]))
 
 
+def texture(pixels: ColumnOrName, side: int, waves: int = 5) -> Column:
+    """The strength of each wave of up to `waves` cycles, in any direction, in a square image of `model_input`.
+
+    It tells stripes by their direction and width, and changes little when the image is shifted.
+    """
+
+    @F.arrow_udf("array<double>")
+    def strengths(images: pa.Array) -> pa.Array:
+        spectrum = np.fft.rfft2(to_matrix(images, side * side).reshape(-1, side, side), norm="forward")
+        slow = np.abs(spectrum[:, np.arange(-waves, waves + 1), : waves + 1])
+        return from_matrix(slow.reshape(len(images), (2 * waves + 1) * (waves + 1)))
+
+    return strengths(pixels)
+
+
 def _source_points(
     side: int, mirrored: np.ndarray, degrees: np.ndarray, shift_x: np.ndarray, shift_y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

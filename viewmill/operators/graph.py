@@ -16,33 +16,40 @@ from viewmill.sources.storage import stage
 _CANDIDATES_PER_PAIR = 16
 
 
-def shortest_paths(edges: DataFrame, source: str, target: str, paths_per_task: int = 5_000_000) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, source: str, target: str, paths_per_task: int = 5_000_000, *, roots: DataFrame | None = None
+) -> DataFrame:
     """Every pair joined by a path of one or more edges, with the fewest `hops`. Cycles are allowed.
 
-    Once all pairs up to some distance are known, the furthest of them are extended by known paths. Extending by
-    the longest doubles the distance, so a long chain takes few steps. In a dense graph that would find each pair
-    through very many midpoints, so each step counts its candidates first and shortens its stride to suit.
+    With `roots`, a table of `source` values, only the paths from those are followed, a hop at a time. Without, the
+    furthest pairs are extended by known paths. Extending by the longest doubles the distance, so a long chain takes few
+    steps. In a dense graph that would find each pair through very many midpoints, so each step counts its candidates
+    first and shortens its stride to suit. A step writes only the pairs that it finds.
     """
-    direct = project(edges.where(present(source, target)), start=source, end=target, hops=F.lit(1))
-    known, distance = stage(direct.distinct()), 1
-    while step := _plan_step(known, distance):
+    direct = stage(project(edges.where(present(source, target)), start=source, end=target, hops=F.lit(1)).distinct())
+    frontier = direct if roots is None else stage(direct.join(project(roots, start=source), "start", "left_semi"))
+    known, distance = frontier, 1
+    while True:
+        furthest = project(frontier.where(F.col("hops") == distance), "start", via="end")
+        paths = (known if roots is None else direct).withColumnRenamed("start", "via")
+        if not (step := _plan_step(furthest, paths)):
+            return known.withColumnsRenamed({"start": source, "end": target})
         stride, busiest = step
-        furthest = project(known.where(F.col("hops") == distance), "start", via="end")
-        onward = project(known.where(F.col("hops") <= stride), "end", via="start", hops=F.col("hops") + distance)
+        onward = paths.where(F.col("hops") <= stride)
         through_hub = busiest > paths_per_task
         extended = salted_join(furthest, onward, "via", paths_per_task) if through_hub else furthest.join(onward, "via")
-        known = stage(summarise(known.unionByName(extended.drop("via")), "start", "end", hops=F.min("hops")))
-        distance += stride
-    return known.withColumnsRenamed({"start": source, "end": target})
+        reached = summarise(extended, "start", "end", hops=F.min("hops") + distance)
+        frontier = stage(reached.join(known, ["start", "end"], "left_anti"))
+        known, distance = known.unionByName(frontier), distance + stride
 
 
-def _plan_step(known: DataFrame, distance: int) -> tuple[int, float] | None:
+def _plan_step(furthest: DataFrame, paths: DataFrame) -> tuple[int, float] | None:
     """How many hops to extend by, and at most how many candidates pass through one node; None if no path goes on."""
-    arriving = summarise(known.where(F.col("hops") == distance), F.col("end").alias("start"), arriving=F.count("*"))
-    leaving = summarise(known, "start", "hops", leaving=F.count("*"))
+    arriving = summarise(furthest, "via", arriving=F.count("*"))
+    leaving = summarise(paths, "via", "hops", leaving=F.count("*"))
     through_node = F.col("leaving").cast("double") * or_else("arriving", 0)
     by_length = summarise(
-        leaving.join(arriving, "start", "left"),
+        leaving.join(arriving, "via", "left"),
         "hops",
         pairs=F.sum("leaving"),
         candidates=F.sum(through_node),

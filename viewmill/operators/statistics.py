@@ -8,9 +8,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import ColumnOrName, as_rows, present, ratio, record
+from viewmill.functions.columns import ColumnOrName, as_rows, is_true, present, ratio, record
 from viewmill.functions.distributions import chi_square_p_value, student_p_value
-from viewmill.operators.frames import project, summarise, summary_rows
+from viewmill.operators.frames import project, summarise, summary_rows, totals
 from viewmill.session import small_frame
 
 # Normal quantiles for a two-sided 5% test with 80% power.
@@ -72,6 +72,21 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary_rows(rows, pairs)
 
 
+def stratified_correlation(rows: DataFrame, stratum: str, x: str, y: str) -> DataFrame:
+    """Pearson's r in each stratum and, as the stratum 'All', over all rows, each set against the latter."""
+    measures = {"pair_rows": F.count_if(present(x, y)), "correlation": correlation(x, y)}
+    strata = summarise(rows, F.col(stratum).cast("string").alias("stratum"), is_pooled=F.lit(False), **measures)
+    pooled = totals(rows, **measures)
+    overall = F.lit(pooled["correlation"]).cast("double")
+    return project(
+        strata.union(small_frame(rows.sparkSession, [("All", True, *pooled.values())], strata.schema)),
+        "*",
+        pooled_correlation=overall,
+        gap=F.col("correlation") - overall,
+        reversed=is_true(F.round("correlation", 9) * F.round(overall, 9) < 0),
+    )
+
+
 def _contingency_summaries(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair of columns: the table's size and shape, its uncorrected `statistic` and its largest `gap`.
 

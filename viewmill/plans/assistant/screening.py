@@ -188,12 +188,14 @@ def ticket_keyword_routing(
     return routed
 
 
-def ticket_intent_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticket_intent_extraction(
+    spark: SparkSession, data_dir: str, *, intents: Mapping[str, Sequence[str]] = INTENT_PHRASES
+) -> DataFrame:
     """Reduce each ticket to a fixed intent, so that an agent with the power to act never reads what a user wrote."""
     tickets = with_injection_pattern(load(spark, data_dir, "support_tickets"), "description")
     mentions = {
         intent: any_of(F.col("lowered").contains(phrase) for phrase in phrases)
-        for intent, phrases in INTENT_PHRASES.items()
+        for intent, phrases in intents.items()
     }
     return project(
         tickets.withColumn("lowered", F.lower("description")),

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import CHARACTERS_PER_TOKEN
-from viewmill.functions.columns import first_label, known_elements, or_else, or_unknown, present, record
+from viewmill.functions.columns import first_label, known_elements, or_else, or_unknown, present, record, whole_quotient
 from viewmill.functions.text import zero_padded
-from viewmill.functions.timestamps import HOUR, floor_time
+from viewmill.functions.timestamps import HOUR, day_of, floor_time, micros_between, midnight
 from viewmill.functions.vectors import largest_index
 from viewmill.operators.frames import along_dimensions, project, summarise
 from viewmill.operators.ordering import with_running_totals
@@ -23,8 +23,9 @@ from viewmill.sources.warehouse import Warehouse
 LOW_SCORE = 0.70
 QUESTION_LENGTHS = ((1, 5), (6, 10), (11, 15), (16, 25))
 TIMED_STAGES = ("embedding", "rerank", "llm")
+SEVERITIES = ("warning", "critical")
 
-_COMPARISONS = {"above": operator.gt, "below": operator.lt}
+_COMPARISONS = {"above": operator.gt, "from": operator.ge, "below": operator.lt}
 
 
 def _duration(span: Column) -> Column:
@@ -97,29 +98,66 @@ def request_trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fired_alerts(metrics: DataFrame, keys: Sequence[str], rules: Sequence[Mapping]) -> DataFrame:
-    """One row per rule that a row of metrics breaks, with the `worst_severity` among them. Null metrics never fire."""
+def fired_alerts(
+    metrics: DataFrame, keys: Sequence[str], rules: Sequence[Mapping], severities: Sequence[str] = SEVERITIES
+) -> DataFrame:
+    """One row per rule that a row of metrics breaks, with the rule's `phase` and `action`. Null metrics never fire.
+
+    `worst_severity` is the last of the rising `severities` that the row's alerts have.
+    """
+    if unknown := {rule["severity"] for rule in rules} - set(severities):
+        raise ValueError(f"The severities {sorted(unknown)} have no place in {list(severities)}")
 
     def alert(rule: Mapping) -> Column:
         value = F.round(F.col(rule["metric"]).cast("double"), 6)
         threshold = float(rule["threshold"])
-        details = record(rule=rule["rule"], metric_value=value, threshold=threshold, severity=rule["severity"])
+        advice = {name: F.lit(rule.get(name)).cast("string") for name in ("phase", "action")}
+        details = record(
+            rule=rule["rule"], metric_value=value, threshold=threshold, severity=rule["severity"], **advice
+        )
         return F.when(_COMPARISONS[rule["fires"]](value, threshold), details)
 
     checked = project(metrics, *keys, fired=F.array_compact(F.array(*map(alert, rules))))
-    worst = F.when(F.array_contains("fired.severity", "critical"), "critical").otherwise("warning")
+    worst = first_label({severity: F.array_contains("fired.severity", severity) for severity in reversed(severities)})
     return project(checked, *keys, F.inline("fired"), worst_severity=worst)
 
 
 def hourly_assistant_alerts(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, rules_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    rules_path: str | None = None,
+    severities: Sequence[str] = SEVERITIES,
 ) -> DataFrame:
-    """Apply a JSON list of threshold rules to each hour of the log and store the alerts that fire."""
+    """Apply a JSON list of threshold rules to each hour of the log, and store the alerts with what to do about them."""
     requests = load(spark, data_dir, "assistant_requests").withColumn("hour_start", floor_time("requested_at", HOUR))
     rules = read_settings(spark, rules_path, __package__, "alert_rules.json")
-    alerts = fired_alerts(service_levels(requests, ["hour_start"]), ["hour_start"], rules)
-    return Warehouse(spark, warehouse).publish(
-        "assistant_alerts", alerts.withColumnRenamed("worst_severity", "hour_severity")
+    alerts = fired_alerts(service_levels(requests, ["hour_start"]), ["hour_start"], rules, severities)
+    named = alerts.withColumnRenamed("worst_severity", "hour_severity")
+    return Warehouse(spark, warehouse).publish("assistant_alerts", named).drop("phase", "action")
+
+
+def assistant_cost_gate(
+    spark: SparkSession, data_dir: str, *, daily_budget_sgd: float = 90, alert_pct: float = 120, stop_pct: float = 150
+) -> DataFrame:
+    """Project each day's spend from the requests so far, and say where it calls for an alert or a hard stop.
+
+    The first six minutes of a day count as six, so that its first request does not look like a flood.
+    """
+    requests = load(spark, data_dir, "assistant_requests")
+    dated = project(requests, "request_id", "requested_at", "cost_sgd", request_date=day_of("requested_at"))
+    running = with_running_totals(
+        dated, ["request_date"], ["requested_at", "request_id"], queries_today=F.lit(1), spend_today_sgd="cost_sgd"
+    )
+    seconds = whole_quotient(micros_between(midnight("request_date"), "requested_at"), 10**6)
+    projected = F.col("spend_today_sgd") * 24 / F.greatest(seconds / 3600, F.lit(0.1))
+    limits = {"HARD_STOP": daily_budget_sgd * stop_pct / 100, "ALERT": daily_budget_sgd * alert_pct / 100}
+    return project(
+        running,
+        *("request_id", "request_date", "queries_today", "spend_today_sgd"),
+        projected_daily_sgd=projected,
+        action=first_label({action: F.round(projected, 6) >= limit for action, limit in limits.items()}, "ALLOW"),
     )
 
 

@@ -12,7 +12,13 @@ from viewmill.domain import DEVICES, has_valid_minutes
 from viewmill.functions.columns import each_of, is_true, or_else, present, ratio, whole_quotient
 from viewmill.functions.timestamps import day_of, moment
 from viewmill.operators.frames import project, summarise, with_overall
-from viewmill.operators.statistics import chi_square_tests, correlations, sample_size_per_arm, t_tests
+from viewmill.operators.statistics import (
+    chi_square_tests,
+    correlations,
+    sample_size_per_arm,
+    stratified_correlation,
+    t_tests,
+)
 from viewmill.sources.raw import load, load_many
 
 
@@ -81,10 +87,9 @@ def ticket_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def completion_simpson_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether Premium's lead over Basic in completion reverses once views are split by device."""
     events, users = load_many(spark, data_dir, "watch_events", "users")
-    views = events.where(present("completed") & F.col("device").isin(*DEVICES)).join(
-        users.where(F.col("plan").isin("Premium", "Basic")), "user_id"
-    )
-    cells = summarise(views, "device", "plan", sessions=F.count("*"), finished=F.count_if("completed"))
+    views = events.where(present("completed") & F.col("device").isin(*DEVICES))
+    by_user = summarise(views, "user_id", "device", sessions=F.count("*"), finished=F.count_if("completed"))
+    cells = by_user.join(users.where(F.col("plan").isin("Premium", "Basic")), "user_id")
 
     def total(column: str, plan: str) -> Column:
         return F.sum(F.when(F.col("plan") == plan, F.col(column)).otherwise(0))
@@ -115,6 +120,12 @@ def completion_simpson_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spend_watch_confounding(spark: SparkSession, data_dir: str, *, stratum: str = "plan") -> DataFrame:
+    """Check whether the correlation of spend and watch time survives, or even reverses, within each plan."""
+    samples = load(spark, data_dir, "churn_samples")
+    return stratified_correlation(samples, stratum, "monthly_spend_sgd", "watch_minutes_avg")
+
+
 def rollout_diff_in_diff(
     spark: SparkSession, data_dir: str, *, treated_device: str = "TV", rolled_out: date | str = date(2025, 1, 1)
 ) -> DataFrame:

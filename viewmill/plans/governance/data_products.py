@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import REPORTING_DATE
-from viewmill.functions.columns import all_labels, is_true, known_elements, or_else, present, record
+from viewmill.functions.columns import all_labels, as_rows, each_of, is_true, known_elements, or_else, present, record
 from viewmill.functions.timestamps import elapsed, moment
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.graph import shortest_paths
 from viewmill.operators.ordering import first_per_group, with_position
 from viewmill.plans.ingest.load_health import freshness
+from viewmill.session import small_frame
 from viewmill.sources.raw import load
 
 BREAKING_CHANGES = ("removed", "type_changed", "now_required", "values_removed")
 
+_DIRECTIONS = {"downstream": ("source_table", "target_table"), "upstream": ("target_table", "source_table")}
+
 
 def field_changes(old: Column, new: Column) -> Column:
     """The ways in which one field differs between two declarations; either side may be absent."""
@@ -113,7 +117,36 @@ def data_product_audit(
     )
 
 
-def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every table with everything downstream of it, at any depth. Filter on either column for impact or origin."""
+def lineage_closure(spark: SparkSession, data_dir: str, *, roots: Sequence[str] | None = None) -> DataFrame:
+    """Pair every table, or only the `roots`, with everything downstream of it, at any depth."""
     edges = project(load(spark, data_dir, "query_log"), upstream_table="source_table", downstream_table="target_table")
-    return shortest_paths(edges, "upstream_table", "downstream_table")
+    chosen = None if roots is None else small_frame(spark, zip(roots), "upstream_table string")
+    return shortest_paths(edges, "upstream_table", "downstream_table", roots=chosen)
+
+
+def trace_lineage(log: DataFrame, roots: DataFrame, direction: str = "both") -> DataFrame:
+    """For each `root_table` the tables that it feeds (downstream), that feed it (upstream) or both, at any depth."""
+    if direction not in (*_DIRECTIONS, "both"):
+        raise ValueError("direction must be 'downstream', 'upstream' or 'both'")
+
+    # Each direction gets its own copy of the graph, so one walk serves both.
+    def node(way: str, table: str) -> Column:
+        return record(direction=way, table=F.col(table))
+
+    ways = {way: ends for way, ends in _DIRECTIONS.items() if direction in (way, "both")}
+    steps = as_rows(record(root=node(way, here), related=node(way, there)) for way, (here, there) in ways.items())
+    edges = log.where(present("source_table", "target_table")).select(steps)
+    starts = project(roots, root=each_of(node(way, "root_table") for way in ways))
+    paths = shortest_paths(edges, "root", "related", roots=starts)
+    return project(
+        paths, root_table="root.table", direction="root.direction", related_table="related.table", hops="hops"
+    )
+
+
+def incident_impact_lineage(
+    spark: SparkSession, data_dir: str, *, roots: Sequence[str] | None = None, direction: str = "both"
+) -> DataFrame:
+    """Trace what the tables hit by an incident, or other chosen `roots`, affect and what feeds them."""
+    log = load(spark, data_dir, "query_log")
+    hit = project(log.where(present("incident")), root_table="target_table")
+    return trace_lineage(log, hit if roots is None else small_frame(spark, zip(roots), "root_table string"), direction)

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import SEED
-from viewmill.functions.columns import each_of, seeded_uniform
-from viewmill.functions.images import is_whole_image, model_input
-from viewmill.operators.frames import project, spread
+from viewmill.functions.columns import each_of, present, seeded_uniform
+from viewmill.functions.images import is_whole_image, model_input, texture
+from viewmill.operators.frames import project, spread, stack, summarise
+from viewmill.operators.sampling import stratified_split
+from viewmill.plans.models.genre_tagging import fit_genres
+from viewmill.session import concurrently
 from viewmill.sources.raw import load
+from viewmill.sources.storage import materialize
+from viewmill.sources.warehouse import Warehouse
 
 SIDE = 32
+MAX_DEGREES = 15.0
+MAX_SHIFT = 0.12
+
+# The variant numbers of a poster as it is, and of the one distortion of it that no model is trained on.
+_PLAIN, _FIELD = -2, -1
 
 
 def _intact_posters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +34,31 @@ def _intact_posters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poster_preprocessing(spark: SparkSession, data_dir: str, *, side: int = SIDE) -> DataFrame:
     """Resize and normalise every intact poster, plain and mirrored, so that all have the shape that a model takes."""
-    posters = (_intact_posters(spark, data_dir).withColumn("mirrored", each_of([False, True])))
+    posters = _intact_posters(spark, data_dir).withColumn("mirrored", each_of([False, True]))
     return project(posters, "movie_id", "mirrored", pixels=model_input("poster", side, mirrored=F.col("mirrored")))
 
 
+def random_moves(max_degrees: float, max_shift: float, seed: int) -> dict[str, Column]:
+    """A distortion for `model_input` that depends only on the seed, the `movie_id` and the `variant`."""
+
+    def draw(purpose: str) -> Column:
+        return 2 * seeded_uniform(seed, "movie_id", "variant", F.lit(purpose)) - 1
+
+    return {
+        "mirrored": draw("mirror") < 0,
+        "degrees": draw("turn") * max_degrees,
+        "shift_x": draw("across") * max_shift,
+        "shift_y": draw("down") * max_shift,
+    }
+
+
 def poster_augmentation(
     spark: SparkSession,
     data_dir: str,
     *,
     variants: int = 4,
-    max_degrees: float = 15.0,
-    max_shift: float = 0.12,
+    max_degrees: float = MAX_DEGREES,
+    max_shift: float = MAX_SHIFT,
     side: int = SIDE,
     seed: int = SEED,
 ) -> DataFrame:
@@ -38,15 +66,54 @@ def poster_augmentation(
 
     Each row records its own draws, which depend only on the seed, the title and the variant's number.
     """
+    posters = _intact_posters(spark, data_dir).withColumn("variant", each_of(range(variants)))
+    moves = random_moves(max_degrees, max_shift, seed)
+    return project(posters, "movie_id", "variant", **moves, pixels=model_input("poster", side, **moves))
 
-    def draw(purpose: str) -> Column:
-        return 2 * seeded_uniform(seed, "movie_id", "variant", F.lit(purpose)) - 1
 
-    posters = (_intact_posters(spark, data_dir).withColumn("variant", each_of(range(variants))))
-    moves = {
-        "mirrored": draw("mirror") < 0,
-        "degrees": draw("turn") * max_degrees,
-        "shift_x": draw("across") * max_shift,
-        "shift_y": draw("down") * max_shift,
+def poster_genre_tagger(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, variants: int = 15, seed: int = SEED
+) -> DataFrame:
+    """Learn genres from posters with and without augmentation, and tag each poster as it is and once distorted.
+
+    The report gives the test accuracy of both models on both kinds, beside that of mean brightness alone.
+    """
+    posters = materialize(_intact_posters(spark, data_dir).select("movie_id", "genre", "poster"))
+    dealt = stratified_split(posters.where(present("genre")).drop("poster"), "movie_id", "genre", test=0.25, seed=seed)
+    posters = materialize(posters.join(dealt.select("movie_id", "split"), "movie_id", "left").fillna("other", "split"))
+    is_train, moves = F.col("split") == "train", random_moves(MAX_DEGREES, MAX_SHIFT, seed)
+
+    def seen(rows: DataFrame, numbers: Iterable[int], look: Column) -> DataFrame:
+        copies = rows.withColumn("variant", each_of(numbers))
+        return materialize(project(copies, "movie_id", "variant", "genre", "split", features=array_to_vector(look)))
+
+    straight, distorted = (texture(model_input("poster", SIDE, **chosen), SIDE) for chosen in ({}, moves))
+    brightness = F.aggregate("poster.pixels", F.lit(0.0), lambda total, level: total + level) / F.size("poster.pixels")
+    plain, field = seen(posters, [_PLAIN], straight), seen(posters, [_FIELD], distorted)
+    dim = seen(posters, [_PLAIN], F.array(brightness / 255))
+    lessons = {
+        "plain": (plain, plain.union(field)),
+        "augmented": (seen(posters.where(is_train), range(variants), distorted), plain.union(field)),
+        "brightness": (dim, dim),
     }
-    return project(posters, "movie_id", "variant", **moves, pixels=model_input("poster", side, **moves))
+
+    def tagged(training: str) -> DataFrame:
+        examples, questions = lessons[training]
+        tag = fit_genres(examples.where(is_train), "movie_id", "variant")
+        return tag(questions).withColumn("training", F.lit(training))
+
+    tags = {
+        name: F.max(F.when(F.col("variant") == variant, F.col("predicted_genre")))
+        for name, variant in (("predicted_genre", _PLAIN), ("field_genre", _FIELD))
+    }
+    answers = stack(concurrently(spark, [partial(tagged, training) for training in lessons]))
+    results = materialize(summarise(answers, "movie_id", "training", "genre", "split", **tags))
+    accuracy = summarise(
+        results.where(F.col("split") == "test"),
+        "training",
+        undistorted=F.avg((F.col("predicted_genre") == F.col("genre")).cast("int")),
+        distorted=F.avg((F.col("field_genre") == F.col("genre")).cast("int")),
+    )
+    report = {row.training: {name: row[name] for name in accuracy.columns[1:]} for row in accuracy.collect()}
+    Warehouse(spark, warehouse).report("poster_genre_accuracy", report)
+    return results.where(F.col("training") != "brightness")

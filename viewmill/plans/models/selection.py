@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import SEED
-from viewmill.functions.columns import or_else, seeded_hash, seeded_uniform
+from viewmill.functions.columns import map_values, or_else, seeded_hash, seeded_uniform
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.learning import (
+    FOLDS,
     Forest,
     Learner,
     cross_predict,
@@ -31,7 +32,7 @@ from viewmill.operators.learning import (
     mllib_learner,
 )
 from viewmill.operators.ordering import with_position
-from viewmill.operators.sampling import stratified_split
+from viewmill.operators.sampling import sample_rows, stratified_split
 from viewmill.plans.features.ranking import BEHAVIOUR, behaviour_features, candidate_features
 from viewmill.session import small_frame
 from viewmill.sources.raw import load
@@ -129,6 +130,38 @@ def churn_learning_curve(
     )
 
 
+def churn_bias_variance(
+    spark: SparkSession, data_dir: str, *, max_training_rows: int | None = None, seed: int = SEED
+) -> DataFrame:
+    """Set training against cross-validated AUC for ever more complex models, to tell underfitting from overfitting.
+
+    A quarter of the rows is set aside untouched. The deep forest grows with the rest; if that outgrows the driver,
+    `max_training_rows` runs the comparison on a random sample, whose size `train_rows` then reports.
+    """
+    rows = behaviour_folds(load(spark, data_dir, "churn_samples"), seed, test=0.25).where(F.col("fold") > 0)
+    rows = fixed_layout(sample_rows(rows, "user_id", max_training_rows, seed + 1), "user_id")
+    tuned = Forest(numTrees=389, maxDepth=5, minInstancesPerNode=7, featureSubsetStrategy="all", seed=seed)
+    models = {
+        "deep_forest": mllib_learner(Forest(numTrees=100, maxDepth=30, seed=seed)),
+        "tuned_forest": mllib_learner(tuned.setWeightCol("weight")),
+        "stump": mllib_learner(DecisionTreeClassifier(maxDepth=1, weightCol="weight", seed=seed)),
+    }
+    # No row is in the extra fold, so its fit learns from them all.
+    scores = fold_scores(cross_predict(rows, models, folds=FOLDS + 1, score_training=True))
+    on_all = F.col("held_fold") > FOLDS
+    trained, validated = F.max(F.when(on_all, F.col("auc"))), F.avg(_on_side(True, "auc"))
+    return summarise(
+        scores,
+        F.col("learner").alias("model"),
+        map_values("learner", {name: rank for rank, name in enumerate(reversed(models), 1)}).alias("complexity"),
+        train_rows=F.max(F.when(on_all, F.col("rows"))),
+        train_auc=trained,
+        validation_auc=validated,
+        validation_stddev=F.stddev_pop(_on_side(True, "auc")),
+        gap=trained - validated,
+    )
+
+
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, *, keep: int = 8, seed: int = SEED) -> DataFrame:
     """Choose churn features by dropping, one refit at a time, the one that a random forest finds least useful."""
     samples = load(spark, data_dir, "churn_samples")
