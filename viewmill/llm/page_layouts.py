@@ -20,7 +20,7 @@ _NEUTRAL_CLASSES = ("row", "col", "box", "wrap", "inner", "x1")
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
 
 
-def composed_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
     """Rows of `html` and `main_text`. The same seed gives the same pages."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,6 +35,7 @@ class _Page:
         self.random = random.Random(seed)
         self.style = self.random.choice(["semantic", "semantic", "named", "named", "bare"])
         self.main: list[str] = []
+        self.in_article = False
 
     def build(self) -> dict[str, str]:
         above = self.some(self.notice, self.header, self.menu, self.advert)
@@ -42,14 +43,21 @@ class _Page:
         column = self.article() + self.some(self.advert, self.sidebar, self.comments, self.form)
         if self.style != "bare" and self.chance(0.4):
             column = self.part("content", self.some(self.menu, self.notice, chance=0.2) + column, "main")
-        middle = beside + column if self.chance(0.3) else column + beside
-        if self.chance(0.4):
-            # Wrappers are often named after what they make room for.
-            middle = f'<div class="{self.random.choice([*_NEUTRAL_CLASSES, "with-sidebar"])}">{middle}</div>'
         below = self.some(self.footer, chance=0.9) + self.some(self.notice, self.advert, chance=0.2)
-        return {"html": f"<html><body>{above}{middle}{below}</body></html>", "main_text": "\n\n".join(self.main)}
+        left, right = (beside, column) if self.chance(0.3) else (column, beside)
+        if self.style != "semantic" and self.chance(0.2):
+            body = f"<table><tr><td>{above}<tr><td>{left}<td>{right}<tr><td>{below}</table>"
+        else:
+            body = self.wrapped(above + self.wrapped(left + right) + below)
+        return {"html": f"<html><body>{body}</body></html>", "main_text": "\n\n".join(self.main)}
+
+    def wrapped(self, inner: str) -> str:
+        """Wrappers are often named after just one of the parts that they hold."""
+        name = self.random.choice(["wrap", "row", "with-sidebar", "main"])
+        return f'<div class="{name}">{inner}</div>' if self.chance(0.4) else inner
 
     def article(self) -> str:
+        self.in_article = True
         title = self.kept("h1", self.words(1, 12) + self.random.choice(["", "", "."])) if self.chance(0.9) else ""
         if self.style != "bare" and self.chance(0.2):
             title = self.part("header", title + self.some(lambda: f"<p>{self.words(2, 6)}</p>"))
@@ -62,6 +70,7 @@ class _Page:
             body = self.part("content", body, "div")
         if self.style != "bare":
             body += self.some(self.footer, self.comments, self.sidebar, chance=0.12)
+        self.in_article = False
         return self.part("content", title + body, self.random.choice(["article", "article", "article", "main"]))
 
     def paragraph(self) -> str:
@@ -136,7 +145,8 @@ class _Page:
     def part(self, kind: str, inner: str, semantic_tag: str | None = None) -> str:
         tag = (semantic_tag or _SEMANTIC_TAGS.get(kind, "div")) if self.style == "semantic" else "div"
         speaks_for_itself = tag != "div" and kind != "comment"
-        if self.style == "bare" or speaks_for_itself and self.chance(0.7):
+        overlooked = tag == "div" and kind in ("menu", "header", "footer") and not self.in_article and self.chance(0.3)
+        if self.style == "bare" or overlooked or speaks_for_itself and self.chance(0.7):
             return f'<{tag} class="{self.random.choice(_NEUTRAL_CLASSES)}">{inner}</{tag}>'
         tag = "p" if tag == "div" and "<" not in inner and self.chance(0.3) else tag
         return f'<{tag} class="{self.random.choice(PART_WORDS[kind].split())}">{inner}</{tag}>'
