@@ -19,7 +19,14 @@ from viewmill.session import is_single_machine
 Stage = Callable[[DataFrame], DataFrame]
 
 _CHECKPOINT_SETUP = threading.Lock()
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SCRATCH_SWITCHES = (
+    # Drops the shuffle files of a step once its table is written, so a job needs the disk of its largest step only.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    # A task that combines rows batch by batch may combine them differently when it is run again after the loss of an
+    # executor. This makes Spark notice, and redo the readers of its first output too.
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 
 def working_root(spark: SparkSession) -> str:
@@ -60,14 +67,14 @@ def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
 def scratch(spark: SparkSession) -> Iterator[Stage]:
     """Give a `stage` function for intermediate tables, which are removed when the block ends.
 
-    Whatever is used after the block must be stored by `stage` itself. Inside the block Spark drops the shuffle files
-    of each step once its table is written, so a job needs the disk of its largest step and not that of all.
+    Whatever is used after the block must be stored by `stage` itself.
     """
     folder = new_working_folder(spark, "scratch")
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
+    switched = [name for name in _SCRATCH_SWITCHES if spark.conf.get(name) != "true"]
+    for name in switched:
+        spark.conf.set(name, "true")
     spark.sparkContext.addJobTag(location.getName())
     try:
         yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
@@ -75,8 +82,8 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
         # Adaptive execution leaves a stage running once it no longer needs it, and that may be reading the folder.
         spark.sparkContext.cancelJobsWithTag(location.getName())
         spark.sparkContext.removeJobTag(location.getName())
-        if before != "true":
-            spark.conf.set(_DROP_SHUFFLES, before)
+        for name in switched:
+            spark.conf.set(name, "false")
         filesystem.delete(location, True)
 
 
