@@ -142,7 +142,7 @@ def churn_bias_variance(
     rows = fixed_layout(sample_rows(rows, "user_id", max_training_rows, seed + 1), "user_id")
     tuned = Forest(numTrees=389, maxDepth=5, minInstancesPerNode=7, featureSubsetStrategy="all", seed=seed)
     models = {
-        "deep_forest": mllib_learner(Forest(numTrees=100, maxDepth=30, seed=seed)),
+        "deep_forest": mllib_learner(Forest(numTrees=100, maxDepth=30, cacheNodeIds=True, seed=seed)),
         "tuned_forest": mllib_learner(tuned.setWeightCol("weight")),
         "stump": mllib_learner(DecisionTreeClassifier(maxDepth=1, weightCol="weight", seed=seed)),
     }
