@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewmill.functions.arrow import from_matrix, to_matrix
-from viewmill.functions.columns import ColumnOrName, seeded_hash
+from viewmill.functions.columns import ColumnOrName, map_values, seeded_hash, seeded_uniform
 from viewmill.llm.presence import Presence
 from viewmill.llm.words import SLICE_ROWS, offsets, sliced_batches, slices
 from viewmill.operators.frames import project, summarise
@@ -159,15 +159,17 @@ def _sample(
     labelled: DataFrame, size: int, most_languages: int, seed: int, stage: Stage
 ) -> tuple[DataFrame, tuple[str, ...]]:
     """Only hashes are ranked; a second scan then fetches the texts at or below each language's last hash."""
-    texts = project(labelled, "lang", text=F.make_valid_utf8("text"), draw=seeded_hash(seed, "text"))
+    texts = project(labelled, "lang", text=F.make_valid_utf8("text"), draw=seeded_uniform(seed, "text"))
     usable = texts.where(F.col("lang").isNotNull() & _has_letter("text"))
-    lowest = top_per_group(usable.select("lang", "draw").distinct(), ["lang"], ["draw"], size, "rank")
-    cutoffs = stage(summarise(lowest, "lang", cutoff=F.max("draw")))
-    languages = tuple(sorted(row.lang for row in cutoffs.take(most_languages + 1)))
-    if len(languages) > most_languages:
+    draws = stage(usable.select("lang", "draw").distinct())
+    counts = dict(draws.groupBy("lang").count().take(most_languages + 1))
+    if len(counts) > most_languages:
         raise ValueError(f"Every language needs a landmark, but there are more than {most_languages} languages")
+    # Hashes are uniform, so all but about twice the sample can be left behind before a language meets in one task.
+    likely = draws.where(F.col("draw") * map_values("lang", counts, 0) < 2 * size + 100)
+    cutoffs = summarise(top_per_group(likely, ["lang"], ["draw"], size, "rank"), "lang", cutoff=F.max("draw"))
     sample = usable.join(F.broadcast(cutoffs), "lang").where(F.col("draw") <= F.col("cutoff"))
-    return sample.select("lang", "text"), languages
+    return sample.select("lang", "text"), tuple(sorted(counts))
 
 
 def _with_passages(sample: DataFrame, seed: int) -> DataFrame:
