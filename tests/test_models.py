@@ -87,9 +87,8 @@ def test_the_retention_queue(run, samples, data_dir):
     assert_same_rows([(row.user_id, *row[4:]) for row in run.rows], query(data_dir, summaries))
 
 
-@pytest.mark.job("churn_forest_tuning")
-def test_tuning_marks_one_winner_and_grades_it(run):
-    trials = run.table
+def test_tuning_marks_one_winner_and_grades_it(spark, data_dir):
+    trials = churn_forest_tuning(spark, data_dir, trees=8).toPandas()
     (winner,) = trials[trials.is_best].itertuples()
     assert len(trials.drop_duplicates(["class_weight", "max_depth", "min_leaf"])) == 48
     assert (

@@ -1,0 +1,48 @@
+"""Folds sparse vectors of any length into 256 bytes, from which their dot products can be bounded."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from viewmill.operators.frames import project, summarise
+
+_FOLDS = 256
+_LEVELS = 255
+
+
+def folded(entries: DataFrame, key: str, weight: str, name: str) -> DataFrame:
+    """Per key a struct `name`: terms are hashed into folds, and the vector's length in each is rounded up to a byte."""
+
+    @F.arrow_udf("binary")
+    def as_bytes(parts: pa.Array) -> pa.Array:
+        fold, level = parts.flatten().flatten()
+        levels = np.zeros((len(parts), _FOLDS), np.uint8)
+        levels[pc.list_parent_indices(parts), fold] = level
+        return pa.Array.from_buffers(pa.binary(_FOLDS), len(parts), [None, pa.py_buffer(levels)]).cast(pa.binary())
+
+    def rounded_up(part: Column) -> Column:
+        return F.struct(part["fold"], F.least(F.ceil(part["length"] / F.col("unit")), F.lit(_LEVELS)))
+
+    fold = F.pmod(F.hash("term"), _FOLDS).alias("fold")
+    lengths = summarise(entries, key, fold, length=F.sqrt(F.sum(F.col(weight) ** 2))).where(F.col("length") > 0)
+    vectors = summarise(lengths, key, parts=F.collect_list(F.struct("fold", "length")), unit=F.max("length") / _LEVELS)
+    return project(vectors, key, **{name: F.struct(as_bytes(F.transform("parts", rounded_up)).alias("levels"), "unit")})
+
+
+def product_bound(one: str, other: str) -> Column:
+    """At least the dot product of two folded vectors, by Cauchy and Schwarz within each fold. Null counts as zero."""
+
+    @F.arrow_udf("int")
+    def level_product(left: pa.Array, right: pa.Array) -> pa.Array:
+        filled = (side.fill_null(bytes(_FOLDS)).cast(pa.binary(_FOLDS)) for side in (left, right))
+        levels = [
+            np.frombuffer(side.buffers()[1], np.uint8, len(side) * _FOLDS, side.offset * _FOLDS) for side in filled
+        ]
+        return pa.array(np.einsum("ij,ij->i", *[side.reshape(-1, _FOLDS) for side in levels], dtype=np.int32))
+
+    units = F.coalesce(F.col(f"{one}.unit") * F.col(f"{other}.unit"), F.lit(0.0))
+    return level_product(f"{one}.levels", f"{other}.levels") * units
