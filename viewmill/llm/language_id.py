@@ -91,6 +91,7 @@ def predict_language(text: ColumnOrName, model: LanguageModel) -> Column:
 
     Text in a script that the model never saw scores near 0. A null text, one without a letter, and any text under a
     model that knows no language give `und` with score 0. Of tied languages the alphabetically first wins.
+    Only this column is read and each row is judged alone, so repeated rows agree and an empty table stays empty.
     """
 
     @F.arrow_udf("lang_pred string, score double")

@@ -103,7 +103,8 @@ def scan_licenses(text: ColumnOrName, notices: Mapping[str, str] = NOTICES) -> C
     - `terms`: the strictest of `TERMS` among the tags, or among the notices if there is no tag; else null.
     - `score`: how reliable the best evidence is, and 0 without any.
 
-    A null text is an empty one. Each row is judged alone, so repeated rows get the same result.
+    A null text is an empty one. Only this column is read and each row is judged alone, so repeated rows agree and an
+    empty table stays empty.
     """
 
     @F.arrow_udf(from_arrow_type(_SCAN))

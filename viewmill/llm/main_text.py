@@ -55,8 +55,8 @@ def main_text(html: ColumnOrName, extractor: Extractor) -> Column:
     """The blocks of the whole page that belong to its article, in order, with an empty line between them.
 
     Character references are decoded, and white space within a block becomes one space. A null or empty page, or one
-    without an article, gives an empty string. Broken markup never fails. Each row is judged alone, so repeated rows
-    get the same text.
+    without an article, gives an empty string. Broken markup never fails. Only this column is read and each row is
+    judged alone, so repeated rows agree and an empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -157,7 +157,8 @@ def personal_spans(
 
     Positions count code points from 0, and the end is excluded. Matches of one kind are leftmost and do not overlap;
     one that fails its validator is dropped without trying a part of it. Different kinds may overlap. A null or empty
-    text has no spans. Each row is judged alone, so repeated rows get the same spans.
+    text has no spans, and a long one is searched to its end. Only this column is read and each row is judged alone, so
+    repeated rows agree and an empty table stays empty.
     """
     triggers = list(dict.fromkeys(recognizer.trigger for recognizer in recognizers))
     whole = or_else(text, "")
