@@ -23,32 +23,47 @@ from viewmill.sources.storage import scratch, stage
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+
+    Null and empty texts go with those. A row without a label or an id is judged like any other, and so are repeats.
+    """
     return keep_languages(spread(docs, "doc_id"), fit_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ at most in the case of A to Z, keep the row with the largest id."""
+    """Of texts that differ at most in the case of A to Z, keep the row with the largest id.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by an 80% overlap of five-word shingles, keep the row with the smallest id."""
+    """Of each group linked by an 80% overlap of five-word shingles, keep the row with the smallest id.
+
+    Shorter texts, also null ones, match only the same words. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table, even with other numbers, names or units."""
+    """Drop the documents that hold an item of the `benchmark` table, even with other numbers, names or units.
+
+    Null and empty texts are clean. Repeated rows stay or go together, whether or not they have an id.
+    """
     return drop_contaminated(spread(docs, "doc_id"), load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or cut each source to its share of the words. A document has a row for every `epoch` that takes it."""
+    """Repeat or cut each source to its share of the words. A document has a row for every `epoch` that takes it.
+
+    Texts without words go. The null source is a source, and repeated rows count each time.
+    """
     mixed = mix_documents(docs, repeating_weights(SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-# Every stage takes nulls, repeated rows and empty tables as its operator documents, and hands other columns through.
+# Every stage reads texts whole, gives an empty table for an empty one, and hands other columns through by any name.
 STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", remove_exact_copies),
