@@ -58,7 +58,10 @@ def monthly_kpi_series(
         "mrr_sgd": (subscriptions, F.col("amount_sgd"), billed_from, billed_until),
     }
     residents = users.where(present("country")).select("user_id", "country")
-    located = stack(facts(rows, metric, *rest) for metric, (rows, *rest) in sources.items()).join(residents, "user_id")
+    amounts = stack(facts(rows, metric, *rest) for metric, (rows, *rest) in sources.items())
+    located = summarise(
+        amounts, "user_id", "metric", "first", "last", amount=F.sum("amount")
+    ).join(residents, "user_id")
     ranges = summarise(located, "country", "metric", "first", "last", amount=F.sum("amount"))
     every_series = residents.select("country").distinct().withColumn("metric", each_of(sources))
     values = [

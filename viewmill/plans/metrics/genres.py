@@ -34,11 +34,10 @@ def watch_minutes_histogram(spark: SparkSession, data_dir: str, *, bin_minutes:
     """Give each genre's histogram and cumulative distribution of session length."""
     events, movies = load_many(spark, data_dir, "watch_events", "movies")
     minutes = F.col("watch_minutes").cast("bigint")
+    bin_start = (minutes - F.pmod(minutes, F.lit(bin_minutes))).alias("bin_start")
+    by_title = summarise(events.where(present("watch_minutes")), "movie_id", bin_start, views=F.count("*"))
     bins = summarise(
-        events.where(present("watch_minutes")).join(movies, "movie_id", "left"),
-        or_unknown("genre"),
-        (minutes - F.pmod(minutes, F.lit(bin_minutes))).alias("bin_start"),
-        sessions=F.count("*"),
+        by_title.join(movies, "movie_id", "left"), or_unknown("genre"), "bin_start", sessions=F.sum("views")
     )
     genre = Window.partitionBy("genre")
     in_genre = F.sum("sessions").over(genre)
@@ -66,12 +65,8 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     so that step depends on the length of the genre list and not on the number of viewers.
     """
     events, movies = load_many(spark, data_dir, "watch_events", "movies")
-    audience = (
-        events.where(present("user_id"))
-        .join(movies.where(present("genre")), "movie_id")
-        .select("user_id", "genre")
-        .distinct()
-    )
+    watched = events.where(present("user_id")).select("user_id", "movie_id").distinct()
+    audience = watched.join(movies.where(present("genre")), "movie_id").select("user_id", "genre").distinct()
     tastes = summarise(audience, "user_id", genres=F.sort_array(F.collect_list("genre")))
     combinations = materialize(summarise(tastes, "genres", viewers=F.count("*")))
 

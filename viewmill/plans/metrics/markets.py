@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.domain import PLANS, attributed_revenue, has_valid_minutes
-from viewmill.functions.columns import map_values, or_else, or_unknown, present
+from viewmill.functions.columns import map_values, or_else, or_unknown, present, ratio
 from viewmill.functions.timestamps import day_of, moment
 from viewmill.operators.frames import named, project, summarise
 from viewmill.operators.ordering import top_per_group
@@ -73,12 +73,23 @@ def subscriber_priority_mix(
 def country_plan_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out sessions, mean minutes and completion with a row per country and a group of columns per plan."""
     events, users = load_many(spark, data_dir, "watch_events", "users")
-    views = events.join(project(users.where(F.col("plan").isin(*PLANS)), "user_id", tier=F.lower("plan")), "user_id")
+    finished = F.col("completed").cast("int")
+    by_user = summarise(
+        events,
+        "user_id",
+        "country",
+        views=F.count("*"),
+        timed=F.count("watch_minutes"),
+        minutes=F.sum("watch_minutes"),
+        judged=F.count(finished),
+        finished=F.sum(finished),
+    )
+    views = by_user.join(project(users.where(F.col("plan").isin(*PLANS)), "user_id", tier=F.lower("plan")), "user_id")
     tiers = [plan.lower() for plan in PLANS]
     measures = named(
-        sessions=F.count("tier"),
-        avg_minutes=F.avg("watch_minutes"),
-        completion_rate=F.avg(F.col("completed").cast("int")),
+        sessions=F.sum("views"),
+        avg_minutes=ratio(F.sum("minutes"), F.sum("timed")),
+        completion_rate=ratio(F.sum("finished"), F.sum("judged")),
     )
     return (
         views.groupBy(or_unknown("country"))
@@ -92,17 +103,15 @@ def quarterly_revenue_grid(spark: SparkSession, data_dir: str, *, year: int = 20
     """Give each country's attributed revenue in all four quarters of a year, with the change between them."""
     events, users = load_many(spark, data_dir, "watch_events", "users")
     started = F.col("watch_started")
-    views = (
-        events.where((started >= moment(f"{year}-01-01")) & (started < moment(f"{year + 1}-01-01")))
-        .drop("country")
-        .join(users, "user_id")
-    )
+    in_year = events.where((started >= moment(f"{year}-01-01")) & (started < moment(f"{year + 1}-01-01")))
+    quarter = F.concat(F.lit("Q"), F.quarter(day_of(started))).alias("quarter")
     quarters = ["Q1", "Q2", "Q3", "Q4"]
     wide = (
-        views.withColumn("quarter", F.concat(F.lit("Q"), F.quarter(day_of(started))))
+        summarise(in_year, "user_id", "completed", quarter, views=F.count("*"))
+        .join(users, "user_id")
         .groupBy(or_unknown("country"))
         .pivot("quarter", quarters)
-        .agg(F.sum(attributed_revenue("plan", "completed")))
+        .agg(F.sum(attributed_revenue("plan", "completed") * F.col("views")))
     )
     revenue = or_else("revenue", 0)
     return project(

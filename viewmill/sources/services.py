@@ -145,8 +145,8 @@ def look_up(
     Pass one row per key. The status is ok, not_found where the client returns None, or request_error where
     it still raises after `backoff`, with the cause in the executor's log; no row is lost.
 
-    Tasks times threads never exceeds `max_in_flight`, whatever the cluster's size.
-    So few tasks would each run for very long, which is why the keys are worked off in waves.
+    Tasks times threads never exceeds `max_in_flight`, whatever the cluster's size. So few tasks would each run for
+    very long, which is why the keys are worked off in waves.
     """
     added = StructType.fromDDL(f"status string, {schema}")
     layout = to_arrow_schema(added)
