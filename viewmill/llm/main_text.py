@@ -38,7 +38,7 @@ class Extractor:
 def fit_extractor(labelled: DataFrame, *, max_pages: int = 2000, penalty: float = 0.3) -> Extractor:
     """Learn from at most `max_pages` rows of `html` and `main_text`, whose blocks are separated by empty lines.
 
-    The pages are drawn by a hash of their content and fitted on the driver. Rows with a null are passed over.
+    The pages are drawn by a hash of their content and fitted in one process. Rows with a null are passed over.
     """
     complete = labelled.where(present("html", "main_text")).select("html", "main_text")
     sample = complete.orderBy(F.xxhash64("html", "main_text")).take(max_pages)
