@@ -135,7 +135,7 @@ def churn_bias_variance(
 ) -> DataFrame:
     """Set training against cross-validated AUC for ever more complex models, to tell underfitting from overfitting.
 
-    A quarter of the rows is set aside untouched. The deep forest grows with the rest; if that outgrows the driver,
+    A quarter of the rows is set aside untouched. The deep forest grows with the rest; if that outgrows one process,
     `max_training_rows` runs the comparison on a random sample, whose size `train_rows` then reports.
     """
     rows = behaviour_folds(load(spark, data_dir, "churn_samples"), seed, test=0.25).where(F.col("fold") > 0)
