@@ -1,10 +1,12 @@
 """The addresses here are made up for the tests."""
 
+from dataclasses import astuple
+
 import pytest
 
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, documents, with_clashing_columns
 from viewmill.llm.queries import URL_RULES
-from viewmill.llm.url_filter import ALLOW, BLOCK, Rule, declared_aliases, judge_urls
+from viewmill.llm.url_filter import ALLOW, BLOCK, Rule, declared_aliases, drop_blocked, judge_urls
 
 SCHEMA = "page_id long, url string, html string"
 
@@ -17,7 +19,19 @@ def canonical(target):
     return f'<head><LINK href="{target}" rel="Canonical"></head>'
 
 
-def test_the_longest_fitting_rule_decides(spark):
+def rule_table(spark, rows):
+    return with_clashing_columns(documents(spark, rows, "action string, site string, path string")).selectExpr(
+        "* except (verdict, host)", "action as verdict", "site as host"
+    )
+
+
+@pytest.fixture(params=["listed", "joined"])
+def given(request, spark):
+    """Hands over rules as a list or as a table."""
+    return lambda rules: rules if request.param == "listed" else rule_table(spark, map(astuple, rules))
+
+
+def test_the_longest_fitting_rule_decides(spark, given):
     cases = {
         "https://WWW.Example.ORG/es/1?x=/en/#top": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
         "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", BLOCK),
@@ -33,11 +47,11 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    found = judge_urls(pages(spark, *[(url, None) for url in cases]), URL_RULES)
+    found = judge_urls(pages(spark, *[(url, None) for url in cases]), given(URL_RULES))
     assert [tuple(row[1:5]) for row in sorted(found.collect())] == list(cases.values())
 
 
-def test_a_block_reaches_every_alias_without_a_rule(spark):
+def test_a_block_reaches_every_alias_without_a_rule(spark, given):
     blocked = "shop.com/de/item"
     cases = [
         ("http://a.net/1", canonical(f"https://{blocked}#part"), blocked),
@@ -52,7 +66,7 @@ def test_a_block_reaches_every_alias_without_a_rule(spark):
         ("http://loop.net/b", canonical("a") + '<meta http-equiv="refresh" content="30">', None),
         (None, canonical("http://a.net/1"), None),
     ]
-    found = sorted(judge_urls(pages(spark, *[case[:2] for case in cases]), URL_RULES).collect())
+    found = sorted(judge_urls(pages(spark, *[case[:2] for case in cases]), given(URL_RULES)).collect())
     assert [(row.verdict, row.blocked_alias) for row in found] == [
         (BLOCK if case[2] else ALLOW, case[2]) for case in cases
     ]
@@ -73,9 +87,30 @@ def test_a_log_of_redirects_adds_chains_and_hubs(spark):
 
 
 @pytest.mark.parametrize("rules", [[], [Rule(BLOCK, "net", "/xy"), Rule(ALLOW, "a.net"), Rule(BLOCK, "a.net")]])
-def test_an_allow_wins_a_tie_and_is_the_default(spark, rules):
-    assert judge_urls(pages(spark, ("http://a.net/xy", "")), rules).first().verdict == ALLOW
+def test_an_allow_wins_a_tie_and_is_the_default(spark, given, rules):
+    assert judge_urls(pages(spark, ("http://a.net/xy", "")), given(rules)).first().verdict == ALLOW
+
+
+def test_a_large_blocklist_removes_pages_and_leaves_the_others_whole(spark):
+    blocklist = [
+        *[(BLOCK, f"site{number}.net", None) for number in range(20_000)],
+        *[(BLOCK, "forum.net", f"/user/{number}/") for number in range(20_000)],
+        *[(ALLOW, "help.site7.net", None), (BLOCK, None, "/"), (BLOCK, "", "")],
+    ]
+    allowed = ["http://help.site7.net/", "http://forum.net/user/20000/", "http://forum.net/user/7", None, None]
+    blocked = ["http://" + "a." * 10**5 + "site7.net/", "http://m.forum.net/user/7/posts"]
+    alias = ("http://short.net/", canonical("//site8.net/"))
+    crawled = pages(spark, *[(url, None) for url in allowed + blocked], alias)
+    kept = drop_blocked(crawled, rule_table(spark, blocklist))
+    assert kept.columns == crawled.columns
+    assert [row.url for row in kept.orderBy("page_id").collect()] == allowed
+    assert_clashing_columns_survive(kept)
+
+
+def test_a_table_of_rules_needs_verdicts(spark):
+    with pytest.raises(ValueError, match="2 do neither"):
+        judge_urls(pages(spark), rule_table(spark, [("deny", "a.net", None), (None, "b.net", None)]))
 
 
-def test_an_empty_table_has_no_verdicts(spark):
-    assert judge_urls(pages(spark), URL_RULES).collect() == []
+def test_an_empty_table_has_no_verdicts(spark, given):
+    assert judge_urls(pages(spark), given(URL_RULES)).collect() == []

@@ -7,9 +7,10 @@ if its component holds a blocked one, whether or not that one was crawled. An ex
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import urljoin
 
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from viewmill.functions.columns import ColumnOrName, first_label, map_values, or_else, present
 from viewmill.llm.components import connected_components
 from viewmill.llm.markup import attributes, tags
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
 from viewmill.sources.storage import scratch, stage
 
 ALLOW, BLOCK = "allow", "block"
 
+_RULE_KEY = ["domain", "prefix"]
+
 _REFRESH_TARGET = re.compile(r"""\s*+[\d.]*+\s*+[;,]\s*+(?:url\s*+=\s*+)?['"]?([^'"]+)""", re.IGNORECASE)
 
 
@@ -46,30 +49,32 @@ class Rule:
         return self.host + self.path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], aliases: DataFrame | None = None) -> DataFrame:
+# Adds the `rule` that wins and its `verdict` to rows with a `host` and a `path`.
+_Ruling = Callable[[DataFrame], DataFrame]
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame, aliases: DataFrame | None = None) -> DataFrame:
     """One row per page: `page_id`, `host`, `path`, the `rule` that fits, its `verdict` and `blocked_alias`.
 
     The longest rule wins, and of equally long ones an allow. Without a rule a page is allowed, unless it is the same
     as the blocked address `blocked_alias`. `aliases` has rows of `url` and `target`, by default those of
-    `declared_aliases`; add a crawler's log of redirects to them. Rules become part of the plan, so they should number
-    hundreds at most.
+    `declared_aliases`; add a crawler's log of redirects to them.
+
+    A list of rules becomes part of the plan, and suits up to some hundreds. A table of `verdict`, `host` and `path` is
+    joined, and may be of any size. There a null path is `/`, and a row without a host is passed over.
 
     A URL that is null or lacks `://` has an empty host and path, and neither rule nor alias. Cycles of redirects are
     harmless. Repeated rows get the same verdict, an empty table gives no rows, and other columns are ignored.
     """
+    return _judged(pages, F.col("page_id"), rules, aliases).withColumnRenamed("carried", "page_id")
+
+
+def drop_blocked(pages: DataFrame, rules: Sequence[Rule] | DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """The rows that `judge_urls` allows, with all their columns unchanged. Only their URLs go through the rules."""
     aliases = declared_aliases(pages) if aliases is None else aliases
-    located = project(pages, "page_id", address=_address("url"), **_host_and_path("url"))
-    judged = _with_rule(located, rules).join(_blocked_aliases(aliases, rules), "address", "left")
-    # A page is also an alias of its own address in normal form, which a port or a user name may have hidden.
-    normal_form = _with_rule(project(judged, "address", page=F.struct("*"), **_address_parts()), rules)
-    alias = F.coalesce("page.blocked_alias", F.when(F.col("verdict") == BLOCK, F.col("address")))
-    inherited = F.when(F.col("page.rule").isNull(), alias)
-    return project(
-        normal_form,
-        *("page.page_id", "page.host", "page.path", "page.rule"),
-        verdict=F.coalesce("page.verdict", F.when(inherited.isNotNull(), BLOCK), F.lit(ALLOW)),
-        blocked_alias=inherited,
-    )
+    judged = _judged(pages.select("url").distinct(), F.col("url"), rules, aliases)
+    blocked = stage(project(judged.where(F.col("verdict") == BLOCK), url="carried"))
+    return project(pages, "url", row=F.struct("*")).join(blocked, "url", "left_anti").select("row.*")
 
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
@@ -85,19 +90,38 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     return project(readable.mapInArrow(find, "url string, targets array<string>"), "url", target=F.explode("targets"))
 
 
-def _blocked_aliases(aliases: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _judged(
+    pages: DataFrame, carried: Column, rules: Sequence[Rule] | DataFrame, aliases: DataFrame | None
+) -> DataFrame:
+    ruling = _joined_rules(rules) if isinstance(rules, DataFrame) else partial(_with_listed_rule, rules=rules)
+    aliases = declared_aliases(pages) if aliases is None else aliases
+    located = project(pages, carried=carried, address=_address("url"), **_host_and_path("url"))
+    judged = ruling(located).join(_blocked_aliases(aliases, ruling), "address", "left")
+    # A page is also an alias of its own address in normal form, which a port or a user name may have hidden.
+    normal_form = ruling(project(judged, "address", page=F.struct("*"), **_address_parts()))
+    alias = F.coalesce("page.blocked_alias", F.when(F.col("verdict") == BLOCK, F.col("address")))
+    inherited = F.when(F.col("page.rule").isNull(), alias)
+    return project(
+        normal_form,
+        *("page.carried", "page.host", "page.path", "page.rule"),
+        verdict=F.coalesce("page.verdict", F.when(inherited.isNotNull(), BLOCK), F.lit(ALLOW)),
+        blocked_alias=inherited,
+    )
+
+
+def _blocked_aliases(aliases: DataFrame, ruling: _Ruling) -> DataFrame:
     """Each `address` of a component with a blocked address, and the first of those."""
     with scratch(aliases.sparkSession) as step:
         edges = project(aliases, one=_address("url"), other=_address("target"))
         links = connected_components(edges, "one", "other", step)
         roots = project(links, node="component", component="component").distinct()
         members = links.unionByName(roots).withColumnRenamed("node", "address")
-        blocked = _with_rule(members.withColumns(_address_parts()), rules).where(F.col("verdict") == BLOCK)
+        blocked = ruling(members.withColumns(_address_parts())).where(F.col("verdict") == BLOCK)
         tainted = summarise(blocked, "component", blocked_alias=F.min("address"))
         return stage(lookup(members, tainted, "component", "inner").drop("component"))
 
 
-def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _with_listed_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def fits(rule: Rule) -> Column:
         return F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
 
@@ -109,6 +133,40 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return ruled.withColumn("verdict", map_values("rule", verdicts).cast("string"))
 
 
+def _joined_rules(rules: DataFrame) -> _Ruling:
+    """Look up each domain above a host, and then the path cut to each length that the rules of that domain have.
+
+    Both are equi-joins that find one row at most, so a site with many pages and many rules never pairs them all.
+    """
+    given = project(rules.where(F.col("host") != ""), "verdict", domain="host", prefix=or_else("path", "/"))
+    known = totals(
+        given,
+        labels=or_else(F.max(_label_count("domain")), 1),
+        undecided=F.count_if(~or_else("verdict", "").isin(ALLOW, BLOCK)),
+    )
+    if known["undecided"]:
+        raise ValueError(f"A rule must {ALLOW} or {BLOCK}, and {known['undecided']} do neither")
+    # An allow sorts before a block.
+    verdicts = stage(summarise(given, *_RULE_KEY, verdict=F.min("verdict")))
+    lengths = summarise(verdicts, "domain", lengths=F.collect_set(F.length("prefix")))
+
+    def ruling(rows: DataFrame) -> DataFrame:
+        depths = F.sequence(F.lit(1), F.least(_label_count("host"), F.lit(known["labels"])))
+        domains = F.transform(depths, lambda depth: F.call_function("substring_index", "host", F.lit("."), -depth))
+        places = project(rows.select("host", "path").distinct(), "*", domain=F.explode(domains))
+        prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+        tried = project(lookup(places, lengths, "domain", "inner"), *places.columns, prefix=F.explode(prefixes))
+        fitting = lookup(tried.withColumn("rule", F.concat("domain", "prefix")), verdicts, _RULE_KEY, "inner")
+        winners = summarise(fitting, "host", "path", winner=F.min(F.struct(-F.length("rule"), "verdict", "rule")))
+        return lookup(rows, winners.select("host", "path", "winner.rule", "winner.verdict"), ["host", "path"])
+
+    return ruling
+
+
+def _label_count(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
+
+
 def _host_and_path(url: ColumnOrName) -> dict[str, Column]:
     return {"host": F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase), "path": _part(url, 2)}
 
