@@ -27,13 +27,17 @@ _MIN_STEPS = 7
 _OVERSHOOT = 1.6
 
 
-def line_fits(rows: DataFrame, group_by: Sequence[str], x: str, y: str, variance_ratio: float = 1.0) -> DataFrame:
+def line_fits(
+    rows: DataFrame, group_by: Sequence[str], x: str, y: str, variance_ratio: float = 1.0, *, copies: str | None = None
+) -> DataFrame:
     """Per group, the least-squares line of `y` on `x` with its errors, and the Deming line.
 
     `variance_ratio` is the variance of the errors in y over that in x; 1 gives orthogonal regression.
     Whole-number inputs are summed exactly, so that "does not vary" is never a matter of rounding.
+    The column `copies` may say how many points each row stands for.
     """
-    points = materialize(summarise(rows.where(present(x, y)), *group_by, x, y, weight=F.count("*")))
+    count = F.sum(copies) if copies else F.count("*")
+    points = materialize(summarise(rows.where(present(x, y)), *group_by, x, y, weight=count))
     whole = {data_type for name, data_type in points.dtypes if name in (x, y)} <= {"tinyint", "smallint", "int"}
     weight = F.col("weight").cast("decimal(38,0)" if whole else "double")
 

@@ -34,11 +34,15 @@ MIN_DISTINCT_TENURES = 12
 
 
 def runtime_line_fits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit watched minutes against runtime per genre, by ordinary and by orthogonal regression."""
+    """Fit watched minutes against runtime per genre, by ordinary and by orthogonal regression.
+
+    Sessions are counted by their length first, so even the most watched title brings a few hundred rows to the join.
+    """
     events, movies = load_many(spark, data_dir, "watch_events", "movies")
-    views = events.where(has_valid_minutes()).join(movies.where(present("genre")), "movie_id")
+    lengths = summarise(events.where(has_valid_minutes()), "movie_id", "watch_minutes", sessions=F.count("*"))
+    views = lengths.join(movies.where(present("genre")), "movie_id")
     measures = ("slope", "intercept", "mae", "rmse", "r2", "deming_slope", "deming_intercept")
-    fits = line_fits(views, ["genre"], "runtime_min", "watch_minutes")
+    fits = line_fits(views, ["genre"], "runtime_min", "watch_minutes", copies="sessions")
     return project(fits, "genre", sessions="rows", **{name: F.round(name, 9) for name in measures})
 
 
