@@ -1,16 +1,45 @@
-"""Every job that has a SQL statement beside it must return what that statement does."""
+"""Every job that has a SQL statement beside it must return what that statement does, by plans that can scale."""
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, physical_plan
 from viewmill.catalog import jobs, sql_statement
+from viewmill.sources.storage import materialize, stage
 
 STATED_JOBS = [pytest.param(name, marks=pytest.mark.job(name)) for name, job in jobs().items() if sql_statement(job)]
 
+# Joins of all rows with all rows, and Python called row by row.
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def after_plan_check(action):
+    def checked(rows, *arguments, **options):
+        plan = physical_plan(rows)
+        found = [node for node in UNSCALABLE_NODES if node in plan]
+        assert not found, f"This step cannot scale:\n{plan}"
+        return action(rows, *arguments, **options)
+
+    return checked
+
+
+@pytest.fixture(scope="module", autouse=True)
+def every_step_is_checked(spark):
+    """Check each plan that a job checkpoints, writes or fetches. That of its result shows only the last step."""
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame, name, after_plan_check(getattr(frame, name)))
+        patch.setattr(frame, "write", property(after_plan_check(frame.write.fget)))
+        yield
+
+
+@pytest.mark.parametrize("store_step", [materialize, stage])
+def test_a_cross_join_cannot_hide_behind_a_stored_step(spark, store_step):
+    with pytest.raises(AssertionError, match="cannot scale"):
+        store_step(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_agrees_with_its_statement(name, run, data_dir):
     assert run.rows
     assert_matches_sql(run.frame, sql_statement(jobs()[name]), data_dir, run.rows)
-    plan = physical_plan(run.frame)
-    assert not any(node in plan for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
