@@ -2,6 +2,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import (
@@ -17,6 +18,7 @@ from tests.support.compare import assert_same_rows
 from viewmill.llm.components import connected_components
 from viewmill.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
 from viewmill.llm.lsh_forest import Forest, chance_of_meeting
+from viewmill.llm.shingles import all_connected, all_linked, shingle_sets
 from viewmill.sources.storage import stage
 
 BASE, LONG, DRIFT, STOCK = prose("base", 200), prose("long", 150_000), prose("drift", 400).split(), prose("stock", 70)
@@ -68,9 +70,12 @@ def classes(links):
     return members
 
 
-@pytest.mark.parametrize(
+in_any_blocks = pytest.mark.parametrize(
     "similarity", [Similarity(), Similarity(block_texts=7, block_shingles=1000)], ids=["whole", "tiled"]
 )
+
+
+@in_any_blocks
 def test_classes_and_link_counts_agree_with_brute_force(spark, links, classes, similarity):
     expected = [
         (
@@ -96,9 +101,10 @@ def test_pairs_name_every_link_between_different_texts_once(spark, links):
     assert_same_rows(similar_pairs(documents(spark, ROWS), Similarity(block_texts=20)), list(expected))
 
 
-def test_one_row_of_each_class_stays(spark, classes):
+@in_any_blocks
+def test_one_row_of_each_class_stays(spark, classes, similarity):
     docs = with_clashing_columns(documents(spark, ROWS))
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, similarity)
     assert kept.columns == docs.columns
     assert_same_rows(
         kept.select("doc_id"), [(smallest(ROWS[row][0] for row in rows),) for rows in set(map(frozenset, classes))]
@@ -106,6 +112,29 @@ def test_one_row_of_each_class_stays(spark, classes):
     assert_clashing_columns_survive(kept)
 
 
+def test_a_group_of_many_blocks_is_counted_in_full(spark):
+    rows = [(number, f"{edited(BASE, number, 1)} {number}") for number in range(3000)]
+    found = similarity_classes(documents(spark, [*rows, *rows[:10]]), Similarity(block_texts=20))
+    assert_same_rows(found.groupBy("class_id", "class_size", "n_links").count(), [(0, 3010, 3009, 3010)])
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_texts_near_the_consensus_are_linked_across_blocks(threshold):
+    texts = [edited(BASE, number, number % 12) for number in range(120)]
+    panel, core = [prose("stranger", 200), *texts[1:5]], []
+    for block in (texts[:60], texts[60:]):
+        core += itertools.compress(block, all_linked(shingle_sets(pa.array(panel + block), 5), 5, threshold)[5:])
+    assert {BASE} < set(core) < set(texts)
+    pairs = itertools.combinations(map(shingles, core), 2)
+    assert all(len(one & other) / len(one | other) >= threshold for one, other in pairs)
+
+
+def test_a_connected_core_grows_from_the_most_typical_text_of_the_panel():
+    chain = [" ".join(DRIFT[8 * step : 8 * step + 100]) for step in range(12)]
+    block = [prose("stranger", 100), *chain[:8], *chain[10:]]
+    assert all_connected(shingle_sets(pa.array(block), 5), 3, 0.8).tolist() == [False] + [True] * 8 + [False] * 2
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 

@@ -6,6 +6,9 @@
    tile for each block that holds a candidate of it, so every candidate pair meets exactly once and none becomes a row.
 4. A tile compares the actual shingles by matrix products. Only link counts and a spanning forest leave it.
 
+The tiles of a group that fills many blocks would grow with its square. So each of its texts is first compared with a
+small panel drawn from the group. That proves a core of them to belong together, and blocks of one core never meet.
+
 Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text too short for one shingle,
 also an empty or null one, is linked only to texts with the same words.
 """
@@ -25,14 +28,20 @@ from pyspark.sql import functions as F
 from viewmill.functions.columns import or_else
 from viewmill.llm.components import connected_components
 from viewmill.llm.lsh_forest import Forest
-from viewmill.llm.presence import Presence
 from viewmill.llm.rows import ROW_KEY, keep_once, keyed
+from viewmill.llm.shingles import CoreRule, all_connected, all_linked, linked_pairs, shingle_sets, spanning_forest
 from viewmill.llm.words import offsets, sliced_batches, split_words, window_hashes, window_starts
 from viewmill.operators.frames import project, summarise
 from viewmill.operators.joins import lookup
+from viewmill.operators.ordering import top_per_group
 from viewmill.session import shuffle_width
 from viewmill.sources.storage import Stage, scratch, stage
 
+_PANEL_TEXTS = 5
+
+# A core is named by a node, and those are numbered from 0.
+_NO_CORE = -1
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -62,7 +71,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch(docs.sparkSession) as step:
         sketches = step(_sketches(docs, similarity))
-        nodes = step(_linked_nodes(docs, sketches, similarity, step))
+        nodes = step(_linked_nodes(docs, sketches, similarity, all_linked, step))
         classes = summarise(nodes, "component", class_id=F.min("doc_id"), class_size=F.sum("copies"))
         by_text = lookup(nodes, classes, "component", "inner").select("digest", "class_id", "class_size", "n_links")
         return stage(sketches.select("doc_id", "digest").join(by_text, "digest").drop("digest"))
@@ -71,7 +80,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of `similarity_classes`, that with the smallest id, with all its columns unchanged."""
     with scratch(docs.sparkSession) as step:
-        nodes = _linked_nodes(docs, _sketches(docs, similarity), similarity, step)
+        nodes = _linked_nodes(docs, _sketches(docs, similarity), similarity, all_connected, step)
         firsts = summarise(nodes, "component", first=F.min(F.struct(*ROW_KEY)))
         return keep_once(docs, stage(firsts.select("first.*")))
 
@@ -88,8 +97,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         return pa.table({"one": tile["doc_id"].take(one), "other": tile["doc_id"].take(other), "jaccard": jaccard})
 
     with scratch(docs.sparkSession) as step:
-        tiles = _tiles(docs, step(_nodes(_sketches(docs, similarity))), similarity, step)
-        found = tiles.applyInArrow(pairs, "one long, other long, jaccard double")
+        members, blocks = _candidates(step(_nodes(_sketches(docs, similarity))), similarity, step)
+        found = _tiles(docs, members, blocks).applyInArrow(pairs, "one long, other long, jaccard double")
         ids = F.array_sort(F.array("one", "other"))
         return stage(project(found, doc_id=ids[0], other_id=ids[1], jaccard="jaccard"))
 
@@ -127,18 +136,23 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return project(distinct, "digest", "copies", "first.*", node=F.monotonically_increasing_id())
 
 
-def _linked_nodes(docs: DataFrame, sketches: DataFrame, similarity: Similarity, step: Stage) -> DataFrame:
-    """The nodes with their `component` and the `n_links` of each of their rows."""
+def _linked_nodes(
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, in_core: CoreRule, step: Stage
+) -> DataFrame:
+    """The nodes with their `component` and the `n_links` of each of their rows, where all of a core count as linked."""
 
     def tally(tile: pa.Table) -> pa.Table:
         one, other, _ = _verify(tile, similarity)
         numbers, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-        anchors = numbers[_spanning_forest(len(tile), one, other, np.argsort(numbers))]
+        anchors = numbers[spanning_forest(one, other, np.argsort(numbers))]
         return pa.table({"node": numbers, "anchor": anchors, "links": links.astype(np.int64)}).filter(links > 0)
 
     nodes = step(_nodes(sketches))
-    tallies = step(_tiles(docs, nodes, similarity, step).applyInArrow(tally, "node long, anchor long, links long"))
+    members, blocks = _candidates(nodes, similarity, step)
+    blocks = _with_cores(docs, blocks, similarity, in_core, step)
+    in_tiles = _tiles(docs, members, blocks).applyInArrow(tally, "node long, anchor long, links long")
+    tallies = step(in_tiles.unionByName(_core_tallies(blocks)))
     links = summarise(tallies, "node", links=F.sum("links"))
     components = connected_components(tallies, "node", "anchor", step)
     return project(
@@ -149,66 +163,83 @@ def _linked_nodes(docs: DataFrame, sketches: DataFrame, similarity: Similarity,
     )
 
 
-def _tiles(docs: DataFrame, nodes: DataFrame, similarity: Similarity, step: Stage) -> GroupedData:
-    """The texts of all candidates, grouped by the pair of blocks in which they are to be compared."""
+def _candidates(nodes: DataFrame, similarity: Similarity, step: Stage) -> tuple[DataFrame, DataFrame]:
+    """Each `node` of every `bucket` that has several, and the blocks of those nodes.
+
+    A node follows the smallest one that it shares a bucket with, its `leader`.
+    """
     members = similarity.forest.buckets(nodes, similarity.threshold, step)
     crowded = summarise(members, "bucket", leader=F.min("node"), size=F.count("*")).where(F.col("size") > 1)
     members = step(lookup(members, crowded.drop("size"), "bucket", "inner"))
-    blocks = step(_blocks(summarise(members, "node", leader=F.min("leader")).join(nodes, "node"), similarity))
+    followers = summarise(members, "node", leader=F.min("leader")).join(nodes.drop("stems", "branches"), "node")
+    return members, step(_blocks(followers.withColumn("core", F.lit(_NO_CORE)), similarity))
 
-    placed = members.join(blocks.select("node", "block"), "node")
-    reached = lookup(placed, summarise(placed, "bucket", blocks=F.collect_set("block")), "bucket", "inner")
+
+def _blocks(followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add a `block`. A leader's core and its other followers are each split at random, into as many `pieces` as fit."""
+    share = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
+    group = ["leader", "core"]
+    sized = lookup(followers, summarise(followers, *group, pieces=F.ceil(F.sum(share))), group, "inner")
+    return sized.withColumn("block", F.xxhash64(*group, F.pmod(F.xxhash64("digest"), "pieces")))
+
+
+def _with_cores(
+    docs: DataFrame, blocks: DataFrame, similarity: Similarity, in_core: CoreRule, step: Stage
+) -> DataFrame:
+    """Find the `core` of each following that fills several blocks, and give it blocks of its own."""
+
+    def pick(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("seat", "descending")])
+        panel = np.count_nonzero(block["seat"].to_numpy())
+        shingles = shingle_sets(block["text"].combine_chunks(), similarity.shingle_words)
+        chosen = in_core(shingles, panel, similarity.threshold)
+        return pa.table({"node": block["node"], "core": block["leader"]})[panel:].filter(chosen[panel:])
+
+    crowds = blocks.where(F.col("pieces") > 1).select("node", "leader", "block", "digest", *ROW_KEY)
+    if crowds.isEmpty():
+        return blocks
+    texts = step(keyed(docs, "text").join(crowds, ROW_KEY).distinct())
+    panels = top_per_group(texts.drop("block"), ["leader"], ["digest"], _PANEL_TEXTS, "seat")
+    seated = lookup(crowds.select("leader", "block").distinct(), panels, "leader", "inner")
+    cores = _dealt(project(texts, "*", seat=F.lit(0)).unionByName(seated), "block").applyInArrow(
+        pick, "node long, core long"
+    )
+    followers = blocks.drop("core", "pieces", "block").join(step(cores), "node", "left").fillna(_NO_CORE, "core")
+    return step(_blocks(followers, similarity))
+
+
+def _core_tallies(blocks: DataFrame) -> DataFrame:
+    """The links within each core follow from its size."""
+    inside = blocks.where(F.col("core") != _NO_CORE)
+    cores = summarise(inside, "core", anchor=F.min("node"), rows=F.sum("copies"))
+    return project(lookup(inside, cores, "core", "inner"), "node", "anchor", links=F.col("rows") - F.col("copies"))
+
+
+def _tiles(docs: DataFrame, members: DataFrame, blocks: DataFrame) -> GroupedData:
+    """The texts of all candidates, grouped by the pair of blocks in which they are to be compared."""
+    placed = members.join(blocks.select("node", "block", "core"), "node")
+    buckets = summarise(placed, "bucket", blocks=F.collect_set(F.struct("block", "core")))
+    by_core = buckets.withColumn("core", F.explode(F.array_distinct("blocks.core")))
+    unproven = F.filter("blocks", lambda other: (other["core"] != F.col("core")) | (other["core"] == _NO_CORE))
+    to_meet = by_core.withColumn("blocks", unproven["block"]).where(F.size("blocks") > 0)
+    reached = lookup(placed, to_meet, ["bucket", "core"], "inner")
     partners = summarise(reached, "node", partners=F.array_distinct(F.flatten(F.collect_list("blocks"))))
     texts = keyed(docs, "text").join(blocks.join(partners, "node"), ROW_KEY).distinct()
-    dealt = project(
+    tiled = project(
         texts.withColumn("partner", F.explode("partners")),
         *("node", "doc_id", "copies", "block", "text"),
         low=F.least("block", "partner"),
         high=F.greatest("block", "partner"),
     )
-    return dealt.repartition(shuffle_width(docs.sparkSession), "low", "high").groupBy("low", "high")
+    return _dealt(tiled, "low", "high")
 
 
-def _blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Nodes follow the smallest node that they share a bucket with, and a large following is split at random."""
-    share = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / similarity.block_texts))
-    sized = lookup(candidates, summarise(candidates, "leader", pieces=F.ceil(F.sum(share))), "leader", "inner")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("digest"), "pieces"))
-    return project(sized, "node", "doc_id", "copies", *ROW_KEY, block=block)
+def _dealt(texts: DataFrame, *keys: str) -> GroupedData:
+    return texts.repartition(shuffle_width(texts.sparkSession), *keys).groupBy(*keys)
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The linked pairs of rows across the tile's two blocks, or within its only one, and their similarities."""
-    shingles = _shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-    sizes, shared = shingles.sizes(), shingles.only_shared()
-    hopeful = shared.sizes() / sizes >= similarity.threshold
-    low, high = (hopeful & pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
-    common = shared.only_rows(low).overlaps(shared.only_rows(high))
-    jaccard = common / (sizes[low][:, None] + sizes[high] - common)
-    linked = jaccard >= similarity.threshold
-    one, other = np.nonzero(np.triu(linked, 1) if tile["low"][0] == tile["high"][0] else linked)
-    return np.flatnonzero(low)[one], np.flatnonzero(high)[other], jaccard[one, other]
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> Presence:
-    """Shingles are numbered by their words themselves here, so no collision of hashes can pass for a match."""
-    words = split_words(pc.ascii_lower(texts))
-    owners = words.owners()
-    starts = window_starts(owners, width)
-    spelled = np.lib.stride_tricks.sliding_window_view(words.numbers(), width)[starts]
-    shingles = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * width), len(starts), [None, pa.py_buffer(spelled)])
-    numbers = shingles.dictionary_encode().indices.to_numpy().astype(np.int64)
-    return Presence.of(numbers << 32 | owners[starts], 32, len(texts))
-
-
-def _spanning_forest(size: int, one: np.ndarray, other: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each row the first row, in the given order, of its connected group."""
-    rank = np.argsort(order)
-    parents, one, other = np.arange(size), rank[one], rank[other]
-    while len(one):
-        np.minimum.at(parents, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(parents, parents[parents]):
-            parents = parents[parents]
-        one, other = parents[one], parents[other]
-        one, other = one[one != other], other[one != other]
-    return order[parents[rank]]
+    shingles = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
+    low, high = (pc.equal(tile["block"], tile[side]).to_numpy() for side in ("low", "high"))
+    return linked_pairs(shingles, low, high, similarity.threshold)
