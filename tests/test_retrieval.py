@@ -49,6 +49,30 @@ def test_item_picks_come_close_to_the_best_however_few_neighbours_they_start_fro
     assert picks.groupby("user_id").true.sum().div(best[best > 0], fill_value=0).mean() > 0.97
 
 
+def test_viewers_of_a_series_longer_than_the_neighbour_list_get_the_exact_picks(spark, tmp_path):
+    series = dict.fromkeys(range(100, 170), 40)
+    histories = {user: series for user in range(1, 6)} | {
+        6: series | {1: 50, 2: 40, 3: 30, 4: 20},
+        7: series | {5: 1},
+        8: {1: 5, 2: 10, 3: 15, 4: 20},
+        9: {5: 90, 6: 30, 7: 30, 8: 30},
+        10: {9: 30},
+    }
+    views = [
+        {"user_id": user, "movie_id": title, "watch_minutes": minutes}
+        for user, history in histories.items()
+        for title, minutes in history.items()
+    ]
+    data = land(tmp_path, watch_events=views)
+    scores = true_item_scores(data)
+    picks = item_based_recommendations(spark, data).toPandas().sort_values("pick_rank")
+    assert picks.groupby("user_id").size().to_dict() == dict.fromkeys(range(1, 10), 3) | {6: 1}
+    for user in (1, 2, 3, 4, 5, 7):
+        found = picks[picks.user_id == user]
+        assert found.movie_id.tolist() == [1, 2, 3]
+        assert found.score.tolist() == pytest.approx(scores.loc[user].nlargest(3).tolist())
+
+
 def test_hybrid_picks_are_exact_when_most_users_need_a_search(spark, data_dir):
     found = hybrid_recommendations(spark, data_dir, hits=5)
     assert_matches_sql(found, sql_statement(hybrid_recommendations), data_dir)
