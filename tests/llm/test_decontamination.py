@@ -74,6 +74,29 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark, monke
     ]
 
 
+def test_short_and_number_dense_questions_are_caught_with_other_values(spark):
+    table = "What is the median of the scores in the test? "
+    items = [
+        "Tom ran 5 miles in 2 hours 30 minutes. How fast was he?",
+        "What is 12 times 7?",
+        "Find the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19.",
+        "3, 5, 7, 9, 11, 13 and 15, 17, 19, 21, 23, 25",
+        table + ", ".join(map(str, [1, 2, 3, 4, 5] * 4)),
+    ]
+    cases = {
+        "Ann ran 8 km in 3 hours 15 minutes. How fast was he?": (0, "template", 13),
+        "What is 31 times 4?": (1, "template", 5),
+        "What is 31 plus 4?": (None, None, 0),
+        "Find the mean of 2, 4, 6, 8, 10, 12, 14, 16, 18.": (2, "template", 13),
+        "Find the mean of 2, 4, 6, 8, 10, 12, 14, 16.": (None, None, 0),
+        "2, 4, 6, 8, 10, 12 and 14, 16, 18, 20, 22, 24": (None, None, 0),
+        table + ", ".join(map(str, range(50, 70))): (4, "template", 15),
+    }
+    docs = documents(spark, enumerate(map(within_prose, cases)))
+    found = sorted(flag_contamination(docs, benchmark(spark, enumerate(items))).collect())
+    assert [(row.item_id, row.match, row.n_matched) for row in found] == list(cases.values())
+
+
 def test_clean_rows_stay_even_if_repeated_or_without_an_id(spark):
     rows = [(1, PASSAGE), (1, PASSAGE), (1, "clean"), (1, "clean"), (None, PASSAGE), (None, "nameless"), (2, "")]
     kept = drop_contaminated(with_clashing_columns(documents(spark, rows)), benchmark(spark))

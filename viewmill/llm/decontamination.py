@@ -2,7 +2,8 @@
 
 Items and documents are cut into windows of tokens, as they stand and as templates, and joined on the hashes of those
 windows. Template matches at one offset between a document and an item form an alignment, which counts only if its
-slots are filled consistently: what is one value in the item must be one value in the document, and the reverse.
+slots are filled consistently: what is one value in the item must be one value in the document, and the reverse. It
+must also hold a few literal words, as slots alone would match any table of figures.
 
 A Bloom filter of the items' windows, of bounded size, keeps nearly all of the corpus out of the join. It never hides a
 match, and a benchmark that overfills it costs time but nothing else.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.arrow import from_matrix
 from viewmill.functions.columns import or_else, ratio, record
 from viewmill.llm.rows import ROW_KEY, keyed, without
-from viewmill.llm.templates import WORD, Tokens, read_twice
+from viewmill.llm.templates import NUMBER, WORD, Tokens, read_twice
 from viewmill.llm.words import sliced_batches, window_hashes, window_starts
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.sources.storage import scratch, stage
@@ -37,8 +38,9 @@ _WINDOWS = "window long, templated boolean, position long, slots array<long>"
 class Evidence:
     """A document holds an item if matching windows of `window` tokens cover `min_tokens` of it, or all of a shorter.
 
-    An item of fewer tokens than a window must occur whole and verbatim, and one under `shortest_item` tokens says too
-    little to be looked for. `min_consistency` is the share of an alignment's slots that must be free of conflict.
+    An item of fewer tokens than a window must occur whole, and verbatim unless it has a number: with only another name
+    it is another question. One under `shortest_item` tokens says too little to be looked for. `min_consistency` is the
+    share of an alignment's slots that must be free of conflict.
     """
 
     window: int = 8
@@ -55,7 +57,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     """
     with scratch(docs.sparkSession) as step:
         items = step(_item_windows(benchmark, evidence))
-        met = _document_windows(docs, items).join(items, ["window", "templated"])
+        met = _matching_windows(step(_document_windows(docs, items)), items)
         aligned = _alignments(met).where(F.col("consistency") >= evidence.min_consistency)
         windows = project(aligned, *ROW_KEY, "item", "templated", start=F.explode("starts"))
         found = summarise(windows, *ROW_KEY, "item", "templated", starts=F.sort_array(F.collect_set("start")))
@@ -99,10 +101,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     def of_width(tokens: Tokens, templated: bool, width: int, ids: pa.Array) -> pa.RecordBatch:
         starts, lengths = window_starts(tokens.owners, width), np.diff(tokens.bounds)
-        slots_before = np.append(0, np.cumsum(tokens.kinds != WORD))
-        # A window of mostly slots would match any table of figures.
-        telling = 2 * (slots_before[starts + width] - slots_before[starts]) <= width + 2
-        starts = starts[telling & (np.minimum(lengths, evidence.window)[tokens.owners[starts]] == width)]
+        starts = starts[np.minimum(lengths, evidence.window)[tokens.owners[starts]] == width]
+        if templated and width < evidence.window:
+            numbers_before = np.append(0, np.cumsum(tokens.kinds == NUMBER))
+            starts = starts[numbers_before[starts + width] > numbers_before[starts]]
         row = tokens.owners[starts]
         item = {"item_id": ids.take(row), "n_tokens": lengths[row], "width": np.full(len(row), width)}
         hashes = window_hashes(tokens.symbols(), width)[starts]
@@ -111,8 +113,8 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             verbatim, template = read_twice(batch["text"])
-            yield of_width(template, True, evidence.window, batch["item_id"])
             for width in range(min(evidence.shortest_item, evidence.window), evidence.window + 1):
+                yield of_width(template, True, width, batch["item_id"])
                 yield of_width(verbatim, False, width, batch["item_id"])
 
     items = project(benchmark, item_id=F.col("item_id").cast("long"), text=F.make_valid_utf8("text")).distinct()
@@ -157,19 +159,43 @@ def _windows(tokens: Tokens, templated: bool, width: int, starts: np.ndarray, ha
     }
 
 
+def _matching_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Pair the windows of documents with the equal ones of items.
+
+    A window of nothing but slots is looked up only at the offsets where one with a word has matched. It could count
+    nowhere else, and a join on its hash alone would pair all tables of figures with each other.
+    """
+    wordless = F.col("templated") & ~F.array_contains("item_slots", 0)
+    worded = windows.join(items.where(~wordless), ["window", "templated"])
+    offsets = project(worded.where("templated"), *ROW_KEY, "item", offset=F.col("position") - F.col("item_position"))
+    expected = offsets.distinct().join(items.where(wordless), "item")
+    placed = expected.withColumn("position", F.col("offset") + F.col("item_position")).drop("offset")
+    return worded.unionByName(placed.join(windows, [*ROW_KEY, "position", "window", "templated"]))
+
+
 def _alignments(met: DataFrame) -> DataFrame:
-    """Group matches by their offset. A group has one entry per window of the item at most, whatever the document."""
+    """Group matches by their offset. A group has one entry per window of the item at most, whatever the document.
+
+    A template is aligned both whole and by its windows of prose alone, so that conflicts within a table of figures do
+    not hide the question around it.
+    """
+
+    def suffice(words: Column) -> Column:
+        return 2 * F.size(words) + 2 >= F.col("item.width")
 
     def filling(value: Column, index: Column) -> Column:
         return record(place=F.col("item_position") + index, change=record(old=value, new=F.col("slots")[index]))
 
     fillings = F.filter(F.transform("item_slots", filling), lambda slot: slot["change"]["old"] != 0)
+    words = F.array_compact(F.transform("item_slots", lambda slot, at: F.when(slot == 0, F.col("item_position") + at)))
+    ways = F.when(suffice(words), F.lit([True, False])).otherwise(F.lit([True]))
     aligned = summarise(
-        met,
-        *(*ROW_KEY, "item", "templated", (F.col("position") - F.col("item_position")).alias("offset")),
+        met.withColumn("whole", F.explode(ways)),
+        *(*ROW_KEY, "item", "templated", "whole", (F.col("position") - F.col("item_position")).alias("offset")),
         starts=F.collect_set("item_position"),
         changes=F.array_distinct(F.flatten(F.collect_set(fillings)))["change"],
-    )
+        words=F.array_distinct(F.flatten(F.collect_set(words))),
+    ).where(~F.col("templated") | suffice(F.col("words")))
     pairs, old, new = (F.size(F.array_distinct(values)) for values in ("changes", "changes.old", "changes.new"))
     return aligned.withColumn("consistency", 1 - ratio(2 * pairs - old - new, F.size("changes"), 0.0))
 
