@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,6 +34,10 @@ RECOMMENDED_SETTINGS = {
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_SETTINGS_LOCK = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_displaced: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
@@ -41,6 +48,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def holding_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Keep session settings in force for a block. Of blocks that overlap, the last to end restores the old values."""
+    with _SETTINGS_LOCK:
+        for name, value in settings.items():
+            _displaced.setdefault((spark, name), spark.conf.get(name, None))
+            _holders[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in settings:
+                _holders[spark, name] -= 1
+                if _holders[spark, name]:
+                    continue
+                del _holders[spark, name]
+                if (earlier := _displaced.pop((spark, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, earlier)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,19 +14,21 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from viewmill.session import is_single_machine
+from viewmill.session import holding_settings, is_single_machine
 
 Stage = Callable[[DataFrame], DataFrame]
 
 _CHECKPOINT_SETUP = threading.Lock()
 
-_SCRATCH_SWITCHES = (
+_SCRATCH_SETTINGS = {
     # Drops the shuffle files of a step once its table is written, so a job needs the disk of its largest step only.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A task that combines rows batch by batch may combine them differently when it is run again after the loss of an
     # executor. This makes Spark notice, and redo the readers of its first output too.
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
-)
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    # This rule ends a join as soon as one side is empty and leaves the other running, on files that are about to go.
+    "spark.sql.adaptive.optimizer.excludedRules": "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+}
 
 
 def working_root(spark: SparkSession) -> str:
@@ -72,18 +74,10 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
     folder = new_working_folder(spark, "scratch")
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
-    switched = [name for name in _SCRATCH_SWITCHES if spark.conf.get(name) != "true"]
-    for name in switched:
-        spark.conf.set(name, "true")
-    spark.sparkContext.addJobTag(location.getName())
     try:
-        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+        with holding_settings(spark, _SCRATCH_SETTINGS):
+            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        # Adaptive execution leaves a stage running once it no longer needs it, and that may be reading the folder.
-        spark.sparkContext.cancelJobsWithTag(location.getName())
-        spark.sparkContext.removeJobTag(location.getName())
-        for name in switched:
-            spark.conf.set(name, "false")
         filesystem.delete(location, True)
 
 
