@@ -1,12 +1,17 @@
-"""The corpus operators applied to the raw tables, each reduced to a report with one row per document or page."""
+"""The corpus operators applied to the raw tables, each reduced to a report."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import is_true, or_else
+from viewmill.llm.byte_pairs import Tokenizer, read_ranks
 from viewmill.llm.decontamination import flag_contamination
+from viewmill.llm.divergence import audit_sources
 from viewmill.llm.exact_dedup import exact_duplicates
 from viewmill.llm.jaccard_join import similarity_classes
 from viewmill.llm.language_id import fit_language_model, predict_language
@@ -120,5 +125,25 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(load(spark, data_dir, "documents"))
 
 
+def token_report(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again; count its tokens, and digest the ids and the decoded bytes.
+
+    The vocabulary defaults to `byte_bpe_50k.tiktoken` in the folder that the variable TOKENIZER_DIR names.
+    """
+    tokenizer = Tokenizer(spark, read_ranks(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    return project(
+        project(_documents(spark, data_dir), "doc_id", ids=tokenizer.encode("text")),
+        "doc_id",
+        n_tokens=F.size("ids").cast("long"),
+        ids_sha256=F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
+        decoded_sha256=F.sha2(tokenizer.decode("ids"), 256),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source of a language, the others by how differently they use words, and its 50 typical terms."""
+    return audit_sources(_documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "documents"), "doc_id")

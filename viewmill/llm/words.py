@@ -53,10 +53,13 @@ class Words:
 
     def numbers(self) -> np.ndarray:
         """A 32-bit number for each word that is equal for equal words and for no others."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
-        return words_and_gaps.dictionary_encode().indices.to_numpy()[::2].copy()
+        return self._words_and_gaps().indices.to_numpy()[::2].copy()
+
+    def encoded(self) -> pa.DictionaryArray:
+        """The words as `numbers`, with a dictionary that gives each number's string."""
+        both = self._words_and_gaps()
+        strings = both.dictionary.view(pa.large_string()).cast(pa.string())
+        return pa.DictionaryArray.from_arrays(both.indices.to_numpy()[::2].copy(), strings)
 
     def joined(self, first: np.ndarray, end: np.ndarray) -> list[bytes]:
         """The words from each `first` up to its `end`, with one space between them."""
@@ -68,6 +71,11 @@ class Words:
         line, starts = spaced.tobytes(), places[first]
         return [line[start:stop] for start, stop in zip(starts.tolist(), np.maximum(places[end] - 1, starts).tolist())]
 
+    def _words_and_gaps(self) -> pa.DictionaryArray:
+        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+
     def _eight_bytes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         at_each_byte = np.ndarray((len(self.data) - 7,), "<u8", self.data, strides=(1,))
         return at_each_byte[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
