@@ -1,6 +1,7 @@
 """Loads must give the same tables when they are cut into runs, replayed or restarted."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from viewmill.catalog import sql_statement
 from viewmill.errors import CheckFailed
 from viewmill.plans.ingest.billing_sync import subscription_sync, sync_billing_events
 from viewmill.plans.ingest.crm_migration import legacy_crm_migration
-from viewmill.plans.ingest.daily_load import load_event_files
+from viewmill.plans.ingest.daily_load import load_days, load_event_files
 from viewmill.plans.ingest.load_health import daily_health, load_health_monitor
 from viewmill.plans.ingest.orders import load_order_export, merge_order_changes, order_change_merge
 from viewmill.plans.ingest.table_changes import insert_ratings, user_table_maintenance
@@ -58,6 +59,15 @@ def test_a_reload_replaces_its_own_days_and_spares_blocked_ones(spark, store, tm
     )
 
 
+def test_reloading_a_day_does_not_look_at_the_others(spark, store):
+    load_days(frame(spark, "watch_events", [view(day, day) for day in (1, 2)]), store)
+    (first_day,) = Path(store.root).glob("daily_watch_events/data/*/event_date=2025-01-01")
+    out_of_sight = first_day.rename(first_day.with_name("elsewhere"))
+    load_days(frame(spark, "watch_events", [view(20, 2)]), store, (date(2025, 1, 2), date(2025, 1, 2)))
+    out_of_sight.rename(first_day)
+    assert_same_rows(store.read("daily_watch_events").select("event_id"), [(1,), (20,)])
+
+
 def test_volume_and_freshness_grades(spark):
     week = [3820, 3910, 3780, 4050, 3890, 3930, 3860]
     counts = [

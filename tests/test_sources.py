@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, physical_plan
 from viewmill.errors import ServiceUnavailable
 from viewmill.plans.ingest.catalog_services import pull_catalog, rate_watched_titles
-from viewmill.session import small_frame
+from viewmill.session import holding_settings, small_frame
 from viewmill.sources.files import read_csv, read_json, write_csv, write_json
 from viewmill.sources.services import Backoff, look_up, pull_cursor_pages, pull_numbered_pages
-from viewmill.sources.storage import create_document, exists, new_working_folder, read_document, scratch, stage
+from viewmill.sources.storage import (
+    create_document,
+    exists,
+    new_working_folder,
+    read_document,
+    scratch,
+    stage,
+    stage_only_result,
+)
 from viewmill.sources.warehouse import Warehouse
 
 NO_PAUSE = Backoff(retries=2, first_pause_seconds=0)
@@ -51,13 +59,36 @@ def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert (len(table.read().inputFiles()), table.read().count()) == (1, 5)
 
 
-def test_many_small_appends_leave_few_folders(spark, store):
+def test_compacting_gathers_appends_in_one_folder(spark, store):
     table = store.table("numbers")
-    for number in range(66):
+    for number in range(5):
         table.append(spark.range(number, number + 1, numPartitions=1))
-    assert_same_rows(store.read("numbers"), list(zip(range(66))))
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
-    assert spark.read.parquet(f"{table.path}/data").count() < 3 * 66
+    table.compact()
+    assert_same_rows(store.read("numbers"), list(zip(range(5))))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_the_rows_of_one_key_can_be_written_by_several_tasks(spark, store, many_blocks):
+    rows = spark.range(1000).withColumn("run", F.lit("only"))
+    store.table("scores").replace_keys(rows.select("run"), rows, then_by=["id"])
+    assert (store.read("scores").count(), len(store.read("scores").inputFiles())) == (1000, 4)
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_the_catalog_clean(spark, tmp_path):
+    store, names = Warehouse(spark, str(tmp_path / "it's here")), spark.catalog.listTables()
+    store.table("digits").replace(spark.range(100).withColumn("digit", F.col("id") % 10), buckets=("digit", 4, "id"))
+    counts = Warehouse(spark.newSession(), store.root).read("digits").groupBy("digit").count()
+    assert_same_rows(counts, [(digit, 10) for digit in range(10)])
+    assert "Exchange" not in physical_plan(counts) and spark.catalog.listTables() == names
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    first, second = (holding_settings(spark, {"test.setting": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("test.setting") == "on"
+    assert spark.conf.get("test.setting", None) is None
 
 
 def test_scratch_tables_go_when_their_block_ends(spark):
@@ -67,6 +98,17 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert lasting.count() == 3 and not exists(spark, passing.inputFiles()[0])
 
 
+def test_a_job_can_leave_only_its_result(spark):
+    files = []
+
+    def job():
+        step = stage(spark.range(3))
+        files.extend(step.inputFiles())
+        return step.where("id > 0")
+
+    assert stage_only_result(spark, job).count() == 2 and not exists(spark, files[0])
+
+
 def test_partitions_are_replaced_cleared_and_pruned(spark, store):
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     table = store.table("days")

@@ -81,7 +81,8 @@ def assistant_release_gate(
     if run is not None:
         requests = requests.where(F.col("eval_run") == run)
     scores = materialize(score_answers(requests))
-    Warehouse(spark, warehouse).table("assistant_answer_scores").replace_keys(scores.select("eval_run"), scores)
+    stored = Warehouse(spark, warehouse).table("assistant_answer_scores")
+    stored.replace_keys(scores.select("eval_run"), scores, then_by=["request_id"])
 
     def falls_short(limits: Mapping[str, float]) -> Column:
         return any_of(F.round(F.avg(name), 9) < limit for name, limit in limits.items())

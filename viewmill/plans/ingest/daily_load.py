@@ -13,6 +13,7 @@ from viewmill.functions.columns import first_label, or_else, percent, present
 from viewmill.functions.timestamps import day_of, moment
 from viewmill.operators.expectations import Expectation, failures_by_group
 from viewmill.operators.frames import project, summarise, totals
+from viewmill.session import small_frame
 from viewmill.sources.files import read_csv
 from viewmill.sources.raw import SCHEMAS
 from viewmill.sources.storage import stage
@@ -59,7 +60,8 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     """Stage, validate and publish a range of days in one pass and one commit.
 
     A day that fails a check keeps whatever it held before. Every other day of the range is replaced, by
-    nothing if it has no rows any more, so a rerun or a restart neither loses nor doubles rows.
+    nothing if it has no rows any more, so a rerun or a restart neither loses nor doubles rows. The files of
+    days outside the range are not even listed.
     """
     dated = events.withColumn("event_date", day_of("watch_started"))
     in_range = F.col("event_date").between(*days) if days else present("event_date")
@@ -71,9 +73,9 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
         {"session_bucket": session_bucket("watch_minutes"), "loaded_at": moment(datetime.now(UTC).replace(tzinfo=None))}
     )
     table = store.table("daily_watch_events")
-    stored_days = table.read(like=accepted).where(in_range).select("event_date").distinct()
-    outdated = stored_days.join(verdicts.where(F.col("status") != "blocked"), "event_date", "left_semi")
-    table.replace_partitions(accepted, "event_date", [row.event_date for row in outdated.collect()])
+    stored = project(small_frame(store.spark, zip(table.partitions()), "day string"), event_date=day_of("day"))
+    emptied = stored.join(verdicts.where(F.col("status") == "empty"), "event_date", "left_semi")
+    table.replace_partitions(accepted, "event_date", cleared=[row.event_date for row in emptied.collect()])
     failures = {str(row.event_date): row.failed_checks for row in blocked_days.orderBy("event_date").collect()}
     store.report("daily_load", {"days": verdicts.count(), "failed_days": failures})
 

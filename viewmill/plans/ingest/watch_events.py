@@ -24,7 +24,7 @@ from viewmill.sources.warehouse import Table, Warehouse
 def upsert_events(batch: DataFrame, store: Warehouse) -> DataFrame:
     """Merge a batch into the stored events by id and return them. Invalid rows go to quarantine with every reason.
 
-    A later delivery corrects only the minutes. Only files that hold an id of the batch are rewritten.
+    A later delivery corrects only the minutes. Only the ranges that hold an id of the batch are rewritten.
     """
     reasons = all_labels(
         {

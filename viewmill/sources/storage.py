@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import urlparse
 
@@ -19,6 +20,7 @@ from viewmill.session import holding_settings, is_single_machine
 Stage = Callable[[DataFrame], DataFrame]
 
 _CHECKPOINT_SETUP = threading.Lock()
+_STAGING_FOLDER: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 _SCRATCH_SETTINGS = {
     # Drops the shuffle files of a step once its table is written, so a job needs the disk of its largest step only.
@@ -62,7 +64,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Like `materialize`, but as Parquet, so later steps prune columns and plan with the true size."""
-    return _written(rows, new_working_folder(rows.sparkSession, "stage"), read_as)
+    parent = _STAGING_FOLDER.get() or working_root(rows.sparkSession)
+    return _written(rows, f"{parent}/stage-{uuid.uuid4().hex}", read_as)
+
+
+def stage_only_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """`stage` what the job returns, and remove the tables that it staged on its way there."""
+    with _passing_folder(spark) as folder:
+        earlier = _STAGING_FOLDER.set(folder)
+        try:
+            result = job()
+        finally:
+            _STAGING_FOLDER.reset(earlier)
+        return stage(result)
 
 
 @contextmanager
@@ -71,12 +85,18 @@ def scratch(spark: SparkSession) -> Iterator[Stage]:
 
     Whatever is used after the block must be stored by `stage` itself.
     """
+    with _passing_folder(spark) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def _passing_folder(spark: SparkSession) -> Iterator[str]:
     folder = new_working_folder(spark, "scratch")
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)
     try:
         with holding_settings(spark, _SCRATCH_SETTINGS):
-            yield lambda rows: _written(rows, f"{folder}/{uuid.uuid4().hex}")
+            yield folder
     finally:
         filesystem.delete(location, True)
 
@@ -113,12 +133,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def read_document(spark: SparkSession, path: str) -> Any:
     """Read a small JSON file from any file system that Spark can reach."""
     filesystem, location = _locate(spark, path)

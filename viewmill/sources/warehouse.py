@@ -1,43 +1,39 @@
 """Parquet tables that change in one step.
 
-Plain Parquet folders cannot be updated, and overwriting one shows readers a half-written table. A change
-here writes new files beside the old ones and then adds a small version document that lists the files in
-force. A job that stops before that last step has changed nothing. Each table expects one writer at a time.
-Nothing is ever deleted, so queries that are reading an older version run to their end.
+Overwriting a Parquet folder shows readers a half-written table. Here Spark writes each change to a new folder, and a
+small pointer document then names the folders and partitions in force. A job that stops before that last step has
+changed nothing. Each table expects one writer at a time. Nothing is ever deleted, so queries that are reading an older
+version run to their end.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewmill.functions.columns import whole_quotient
 from viewmill.operators.changes import in_range_of
 from viewmill.session import small_frame
-from viewmill.sources.storage import (
-    all_matches,
-    create_document,
-    exists,
-    last_match,
-    new_working_folder,
-    read_document,
-    stored_bytes,
-)
+from viewmill.sources.storage import all_matches, create_document, exists, last_match, new_working_folder, read_document
 
 Properties = Mapping[str, Any] | None
 
 ROWS_PER_FILE = 2_000_000
 
-# So many appends are folded into one folder, and so many of those into one again, as long as they are small.
-_FOLD = 8
-_MAX_FOLDED_BYTES = 2**30
+# The most that Spark allows by default.
+MAX_BUCKETS = 100_000
+
+_KEY_RANGE = "key_range"
 
 _log = logging.getLogger(__name__)
 
@@ -47,6 +43,7 @@ class _Version:
     number: int = 0
     schema: dict | None = None
     partition_by: Sequence[str] = ()
+    buckets: Sequence = ()
     paths: Sequence[str] = ()
     properties: dict = field(default_factory=dict)
 
@@ -79,64 +76,91 @@ class Table:
             raise FileNotFoundError(f"No table at {self.path}")
         return small_frame(self.spark, [], like if isinstance(like, str) else like.schema)
 
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), properties: Properties = None) -> None:
-        """Make `rows` the whole content."""
-        self._commit(self._current(), rows, [], partition_by, properties)
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        buckets: Sequence = (),
+        properties: Properties = None,
+    ) -> None:
+        """Make `rows` the whole content.
+
+        `buckets` is a column, a number of buckets and a column to sort them by. Readers can then group by the first
+        column without a shuffle.
+        """
+        layout = replace(self._current(), partition_by=list(partition_by), buckets=list(buckets))
+        self._commit(layout, rows.schema, self._write(layout, rows), properties)
 
     def append(self, rows: DataFrame, *, properties: Properties = None) -> None:
-        """Add rows. Every eighth small append takes the seven before it along, so a stream leaves few folders."""
-        current = self._current()
-        kept, folds = list(current.paths), 0
-        while self._are_foldable(kept[1 - _FOLD :], folds):
-            del kept[1 - _FOLD :]
-            folds += 1
-        if folds:
-            self._check_columns(current, rows)
-            rows = self._scan(current, current.paths[len(kept) :]).unionByName(rows)
-        self._commit(current, rows, kept, current.partition_by, properties, folds)
-
-    def replace_partitions(self, rows: DataFrame, column: str, values: Iterable) -> None:
-        """Swap the partitions named in `values` for `rows`. Those that get no rows are cleared."""
+        """Add rows, in a folder of their own. `compact` gathers many such folders in one."""
+        current = self._accepting(rows)
+        self._commit(current, rows.schema, [*current.paths, *self._write(current, rows)], properties)
+
+    def partitions(self) -> set[str]:
+        """The values of the first partition column that have rows, as text. No file is listed to find them."""
         current = self._current()
+        return set(map(_partition_value, current.paths)) if current.partition_by else set()
+
+    def replace_partitions(self, rows: DataFrame, column: str, cleared: Iterable = ()) -> None:
+        """Overwrite the partitions that `rows` fall into, and empty those named in `cleared` if they get none.
+
+        Other partitions are neither read nor listed.
+        """
+        current = self._accepting(rows)
         if current.schema and list(current.partition_by) != [column]:
             raise ValueError(f"{self.path} is not partitioned by {column}")
-        replaced = {f"{column}={value}" for value in values}
-        kept = [path for path in self._files(current, current.paths) if unquote(path.split("/")[1]) not in replaced]
-        self._commit(current, rows, kept, [column], None)
+        layout = replace(current, partition_by=[column])
+        written = self._write(layout, rows)
+        replaced = {*map(_partition_value, written), *map(str, cleared)}
+        kept = [path for path in current.paths if _partition_value(path) not in replaced]
+        self._commit(layout, rows.schema, [*kept, *written], None)
 
     def merge(
-        self, keys: DataFrame, rewrite: Callable[[DataFrame | None], DataFrame], *, properties: Properties = None
+        self,
+        keys: DataFrame,
+        rewrite: Callable[[DataFrame | None], DataFrame],
+        *,
+        then_by: Sequence[str] = (),
+        properties: Properties = None,
     ) -> None:
-        """Rewrite only the files that hold one of `keys`.
+        """Rewrite only the partitions that hold one of `keys`.
 
-        `rewrite` gets all rows of those files, or None if there are none, and returns the rows that take their place
-        together with any new ones. They are written in ranges of the key. Keys that lie close together, as recent ids
-        and times do, then touch few files, and the others are passed over by the ranges in their Parquet footers.
+        `rewrite` gets all rows of those, or None if there are none, and returns the rows that take their place together
+        with any new ones. They are partitioned into ranges of the key, and of `then_by` where a key has many rows. Keys
+        that lie close together, as recent ids and times do, then touch few partitions.
         """
         current = self._current()
+        if current.partition_by or current.buckets:
+            raise ValueError(f"{self.path} has a layout of its own, and cannot be merged by ranges of a key")
         touched: set[str] = set()
-        if current.schema:
+        if current.paths:
             nearby = self._scan(current, current.paths).where(in_range_of(keys, keys.columns[0]))
-            hit = nearby.select(*keys.columns, "_metadata.file_path").join(keys.distinct(), keys.columns, "left_semi")
-            touched = {_relative(row.file_path) for row in hit.select("file_path").distinct().collect()}
+            folder = F.regexp_extract("_metadata.file_path", r".*/(write=.*)/", 1).alias("_folder")
+            hit = nearby.select(*keys.columns, folder).join(keys.distinct(), keys.columns, "left_semi")
+            touched = {row[0] for row in hit.select("_folder").distinct().collect()}
         rows = rewrite(self._scan(current, sorted(touched)) if touched else None)
-        ranged = rows.repartitionByRange(*keys.columns).sortWithinPartitions(*keys.columns)
-        if touched:
-            self._commit(current, ranged, self._without(current, touched), current.partition_by, properties)
-        else:
-            self.append(ranged, properties=properties)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, *, properties: Properties = None) -> None:
+        order = [*keys.columns, *then_by]
+        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        key_range = whole_quotient(F.monotonically_increasing_id(), self.rows_per_file)
+        written = self._write(self._accepting(rows), ranged.withColumn(_KEY_RANGE, key_range), _KEY_RANGE)
+        kept = [path for path in current.paths if path not in touched]
+        self._commit(current, rows.schema, [*kept, *written], properties)
+
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, *, then_by: Sequence[str] = (), properties: Properties = None
+    ) -> None:
         """Remove the stored rows that have one of `keys`, and add `rows`."""
 
         def swap(stored: DataFrame | None) -> DataFrame:
             return rows if stored is None else rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
 
-        self.merge(keys, swap, properties=properties)
+        self.merge(keys, swap, then_by=then_by, properties=properties)
 
     def compact(self) -> None:
         """Rewrite the same rows as evenly sized files."""
-        self.replace(self.read().hint("rebalance"), partition_by=self._current().partition_by)
+        current = self._current()
+        self.replace(self.read().hint("rebalance"), partition_by=current.partition_by, buckets=current.buckets)
 
     def drop(self) -> None:
         """Make the table cease to exist for readers. Its files stay."""
@@ -167,59 +191,74 @@ class Table:
         return f"{self.path}/versions/{number:012d}.json"
 
     def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/data/{path}" for path in paths]).select(*schema.names)
+        schema, folders = StructType.fromJson(version.schema), [f"{self.path}/data/{path}" for path in paths]
+        if not folders:
+            return small_frame(self.spark, [], schema.toNullable())
+        if version.buckets:
+            column, count, _ = version.buckets
+            with _passing_name(self.spark) as name:
+                self.spark.sql(
+                    f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
+                    f"CLUSTERED BY ({column}) INTO {count} BUCKETS LOCATION {sql_text(*folders)}"
+                )
+                return self.spark.table(name)
+        reader = self.spark.read.schema(schema)
+        reader = reader.option("basePath", f"{self.path}/data") if version.partition_by else reader
+        return reader.parquet(*folders).select(*schema.names)
+
+    def _accepting(self, rows: DataFrame) -> _Version:
+        """The current version, provided that these rows can be added to it."""
+        current = self._current()
+        if current.buckets:
+            raise ValueError(f"{self.path} is bucketed, and can only be replaced whole")
+        if current.paths:
+            stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(current.schema)}
+            if stored != dict(rows.dtypes):
+                raise ValueError(f"{self.path} has columns {stored}, but the new rows have {dict(rows.dtypes)}")
+        return current
+
+    def _write(self, layout: _Version, rows: DataFrame, *ranges: str) -> list[str]:
+        """Write a new folder, and return it or its partitions."""
+        folder, partition_by = f"write=w{uuid.uuid4().hex}", [*layout.partition_by, *ranges]
+        options = {"path": f"{self.path}/data/{folder}", "compression": self.compression, "format": "parquet"}
+        if layout.buckets:
+            column, count, order = layout.buckets
+            with _passing_name(self.spark) as name:
+                rows.repartition(count, column).write.bucketBy(count, column).sortBy(order).saveAsTable(name, **options)
+            return [folder]
+        # Rebalancing gives each partition few files and still splits one that is far larger than the rest.
+        arranged = rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
+        arranged.write.save(partitionBy=partition_by, maxRecordsPerFile=self.rows_per_file, **options)
+        if not partition_by:
+            return [folder]
+        written = all_matches(self.spark, "/".join([options["path"], *(f"{name}=*" for name in partition_by)]))
+        return [path[path.rindex(folder) :] for path in written]
 
-    def _files(self, version: _Version, paths: Sequence[str]) -> list[str]:
-        return [_relative(uri) for uri in self._scan(version, paths).inputFiles()] if paths else []
+    def _commit(self, base: _Version, schema: StructType, paths: Sequence[str], properties: Properties) -> None:
+        merged = {**base.properties, **(properties or {})}
+        self._announce(replace(base, number=base.number + 1, schema=schema.jsonValue(), paths=paths, properties=merged))
 
-    def _without(self, version: _Version, files: set[str]) -> list[str]:
-        """The version's paths less some files. Only the folders that lose one are spelled out file by file."""
-        opened = {file.partition("/")[0] for file in files}.intersection(version.paths)
-        paths = [*self._files(version, sorted(opened)), *(path for path in version.paths if path not in opened)]
-        return [path for path in paths if path not in files]
+    def _announce(self, version: _Version) -> None:
+        create_document(self.spark, self._document(version.number), asdict(version))
 
-    def _are_foldable(self, paths: Sequence[str], folds: int) -> bool:
-        alike = len(paths) == _FOLD - 1 and all(path.startswith(f"write=w{folds}-") for path in paths)
-        return alike and sum(stored_bytes(self.spark, f"{self.path}/data/{path}") for path in paths) < _MAX_FOLDED_BYTES
 
-    def _check_columns(self, version: _Version, rows: DataFrame) -> None:
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
-        if stored != dict(rows.dtypes):
-            raise ValueError(f"{self.path} has columns {stored}, but the new rows have {dict(rows.dtypes)}")
+def sql_text(text: str) -> str:
+    """A string constant for the places in SQL that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _commit(
-        self,
-        base: _Version,
-        rows: DataFrame,
-        kept: Sequence[str],
-        partition_by: Sequence[str],
-        properties: Properties,
-        folds: int = 0,
-    ) -> None:
-        if kept:
-            self._check_columns(base, rows)
-        folder = f"write=w{folds}-{uuid.uuid4().hex}"
-        # Rebalancing gives each partition few files and still splits one that is far larger than the rest.
-        arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-        writer = arranged.write.options(compression=self.compression, maxRecordsPerFile=self.rows_per_file)
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
-        version = _Version(
-            number=base.number + 1,
-            schema=rows.schema.jsonValue(),
-            partition_by=list(partition_by),
-            paths=[*kept, folder],
-            properties={**base.properties, **(properties or {})},
-        )
-        self._announce(version)
 
-    def _announce(self, version: _Version) -> None:
-        create_document(self.spark, self._document(version.number), asdict(version))
+def _partition_value(path: str) -> str:
+    return unquote(path.split("/")[1].partition("=")[2])
 
 
-def _relative(uri: str) -> str:
-    return unquote(uri[uri.rindex("/write=") + 1 :])
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+    name = f"viewmill_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 class Warehouse:
