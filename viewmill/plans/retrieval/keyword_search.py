@@ -1,8 +1,12 @@
-"""Answering every logged question from the catalogue by its words."""
+"""Answering every logged question from the catalogue by its words.
+
+`catalog_keyword_index` builds and stores the indexes. A search that is given the same warehouse uses them as they are
+and reads no title. Given one without indexes it stores them first, and without a warehouse it indexes for itself.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,13 +24,17 @@ from viewmill.functions.columns import (
     ratio,
     record,
 )
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, stack, summarise
 from viewmill.operators.joins import lookup
 from viewmill.operators.sparse_search import top_matches
-from viewmill.operators.text_index import Bm25Index, TfidfIndex, fuse_rankings, search_terms, term_counts
+from viewmill.operators.text_index import Bm25Index, KeywordIndex, TfidfIndex, fuse_rankings, search_terms, term_counts
 from viewmill.session import concurrently
-from viewmill.sources.raw import load_many
+from viewmill.sources.raw import load, load_many
 from viewmill.sources.storage import materialize
+from viewmill.sources.warehouse import Warehouse
+
+# The catalogue's indexes by name: how each weighs its terms, and the fields that make up a title's document.
+INDEXES = {"tfidf": (TfidfIndex, ["description"]), "bm25": (Bm25Index, ["title", "description"])}
 
 # Vague words and the catalogue's words for them.
 REWRITES = {"scary": "thriller suspense", "hacker": "hacker cybercrime", "funny": "comedy", "sad": "tragic drama"}
@@ -65,53 +73,85 @@ class Questions:
             term_counts(project(keyed, "query", terms=F.sort_array("terms")).distinct(), "query", "terms")
         )
 
-    @classmethod
-    def logged_in(cls, requests: DataFrame) -> Questions:
-        """The questions of a request log, as asked."""
-        return cls(_asked_terms(requests))
-
     def answered_with(self, hits: DataFrame) -> DataFrame:
         """Hand each query's hits to every row that asked it."""
         return lookup(self.askers, hits, "query", "inner")
 
 
-def _asked_terms(requests: DataFrame) -> DataFrame:
+def _asked_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = load(spark, data_dir, "assistant_requests")
     return project(requests.where(present("query_text")), "request_id", terms=search_terms("query_text"))
 
 
-def _description_index(movies: DataFrame) -> TfidfIndex:
-    return TfidfIndex.build(movies, "movie_id", search_terms("description"))
+def build_keyword_indexes(movies: DataFrame, store: Warehouse, names: Iterable[str] = INDEXES) -> None:
+    """Index the titles and store the indexes in place of any earlier ones."""
 
+    def rebuild(name: str) -> None:
+        _built(movies, name).save(store.table(f"{name}_index"))
 
-def _full_text_index(movies: DataFrame) -> Bm25Index:
-    return Bm25Index.build(movies, "movie_id", search_terms(F.concat_ws(" ", "title", "description")))
+    concurrently(store.spark, [partial(rebuild, name) for name in names])
 
 
-def _fused_search(movies: DataFrame, questions: Questions, k: int) -> tuple[DataFrame, Bm25Index]:
-    def ranked(build) -> tuple[DataFrame, TfidfIndex | Bm25Index]:
-        index = build(movies)
-        return index.search(questions.counts, FUSED_LIST_LENGTH), index
+def stored_keyword_index(store: Warehouse, name: str) -> KeywordIndex:
+    """The index "tfidf" or "bm25" as it was last stored."""
+    return INDEXES[name][0].load(store.table(f"{name}_index"))
 
-    (by_cosine, _), (by_bm25, index) = concurrently(
-        movies.sparkSession, [partial(ranked, build) for build in (_description_index, _full_text_index)]
-    )
-    return fuse_rankings([by_cosine, by_bm25], k), index
+
+def search_titles(index: KeywordIndex, questions: DataFrame, k: int, text: str = "query_text") -> DataFrame:
+    """Each row of any table of questions with its `k` best titles: `movie_id`, `rank`, `score` and `coverage`."""
+    asked = Questions(project(questions, row=F.struct("*"), terms=search_terms(text)))
+    hits = asked.answered_with(index.search(asked.counts, k))
+    return project(hits, "row.*", movie_id="document", rank="rank", score="score", coverage="coverage")
+
+
+def catalog_keyword_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build and store the catalogue's TF-IDF and BM25 indexes, so that later searches need not read its texts.
+
+    Returns every posting of both, as read back from storage.
+    """
+    store = Warehouse(spark, warehouse)
+    build_keyword_indexes(load(spark, data_dir, "movies"), store)
+    both = stack(project(stored_keyword_index(store, name).postings, "*", index_name=F.lit(name)) for name in INDEXES)
+    renamed = both.withColumnsRenamed({"document": "movie_id", "count": "term_count"})
+    return renamed.select("index_name", "term", "movie_id", "term_count", "document_count", "weight")
+
+
+def _built(movies: DataFrame, name: str) -> KeywordIndex:
+    kind, fields = INDEXES[name]
+    return kind.build(movies, "movie_id", search_terms(F.concat_ws(" ", *fields)))
 
 
-def tfidf_search(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def _index(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> KeywordIndex:
+    if warehouse is None:
+        return _built(load(spark, data_dir, "movies"), name)
+    store = Warehouse(spark, warehouse)
+    if not store.table(f"{name}_index").exists():
+        build_keyword_indexes(load(spark, data_dir, "movies"), store, [name])
+    return stored_keyword_index(store, name)
+
+
+def _ready(asked: DataFrame, data_dir: str, warehouse: str | None, *names: str) -> list:
+    """The `Questions` and the named indexes, prepared side by side."""
+    spark = asked.sparkSession
+    indexes = [partial(_index, spark, data_dir, warehouse, name) for name in names]
+    return concurrently(spark, [partial(Questions, asked), *indexes])
+
+
+def _fused(questions: Questions, indexes: Iterable[KeywordIndex], k: int) -> DataFrame:
+    return fuse_rankings([index.search(questions.counts, FUSED_LIST_LENGTH) for index in indexes], k)
+
+
+def tfidf_search(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, k: int = 3) -> DataFrame:
     """Find the descriptions closest to each question by TF-IDF cosine."""
-    requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
-    questions = Questions.logged_in(requests)
-    hits = questions.answered_with(_description_index(movies).search(questions.counts, k))
+    questions, index = _ready(_asked_terms(spark, data_dir), data_dir, warehouse, "tfidf")
+    hits = questions.answered_with(index.search(questions.counts, k))
     return project(hits, "request_id", hit_rank="rank", movie_id="document", score="score")
 
 
-def bm25_search_reranked(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
+def bm25_search_reranked(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, k: int = 4) -> DataFrame:
     """Shortlist titles for each question by BM25, then put first those that cover most of the question."""
-    requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
-    questions = Questions.logged_in(requests)
-    index = _full_text_index(movies)
-    shortlist = index.with_coverage(index.search(questions.counts, k), questions.counts)
+    questions, index = _ready(_asked_terms(spark, data_dir), data_dir, warehouse, "bm25")
+    shortlist = index.search(questions.counts, k)
     reranked = shortlist.withColumn(
         "final_rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("coverage"), "rank"))
     )
@@ -126,25 +166,24 @@ def bm25_search_reranked(spark: SparkSession, data_dir: str, *, k: int = 4) -> D
     )
 
 
-def hybrid_rank_fusion(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+def hybrid_rank_fusion(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, k: int = 5) -> DataFrame:
     """Merge each question's TF-IDF and BM25 rankings into one shortlist."""
-    requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
-    questions = Questions.logged_in(requests)
-    fused, _ = _fused_search(movies, questions, k)
+    questions, *indexes = _ready(_asked_terms(spark, data_dir), data_dir, warehouse, *INDEXES)
+    fused = _fused(questions, indexes, k)
     return project(
         questions.answered_with(fused), "request_id", fused_rank="rank", movie_id="document", fused_score="score"
     )
 
 
-def expanded_query_search(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
+def expanded_query_search(spark: SparkSession, data_dir: str, warehouse: str | None = None, *, k: int = 3) -> DataFrame:
     """Search each question in two expanded forms, with vague words rewritten and with theme words added."""
-    requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
     variants = [
         record(variant="rewrite", terms=rewritten(F.col("terms"))),
         record(variant="themes", terms=with_theme_words(F.col("terms"))),
     ]
-    questions = Questions(_asked_terms(requests).select("request_id", as_rows(variants)))
-    hits = questions.answered_with(_description_index(movies).search(questions.counts, k))
+    expanded = _asked_terms(spark, data_dir).select("request_id", as_rows(variants))
+    questions, index = _ready(expanded, data_dir, warehouse, "tfidf")
+    hits = questions.answered_with(index.search(questions.counts, k))
     return project(hits, "request_id", "variant", hit_rank="rank", movie_id="document", score="score")
 
 
@@ -171,20 +210,22 @@ def permitted_overlap_search(spark: SparkSession, data_dir: str, *, k: int = 3)
     return project(hits, "request_id", hit_rank="rank", movie_id="document", shared_words=F.col("score").cast("bigint"))
 
 
-def corrective_retrieval(spark: SparkSession, data_dir: str, *, k: int = 3, min_coverage: float = 0.30) -> DataFrame:
+def corrective_retrieval(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, *, k: int = 3, min_coverage: float = 0.30
+) -> DataFrame:
     """Answer a question only from titles that bear on it: as asked, else after one rewrite, else not at all.
 
     A shortlist passes if one of its titles contains more than `min_coverage` of the question's distinct terms. Both
     forms are searched in the same pass, since the rewrite leaves most questions as they are and then costs nothing.
     """
-    requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
-    asked = _asked_terms(requests)
+    asked = _asked_terms(spark, data_dir)
     forms = {"first": F.col("terms"), "retry": rewritten(F.col("terms"))}
-    questions = Questions(project(asked, terms=each_of(forms.values())))
-    fused, index = _fused_search(movies, questions, k)
+    both_forms = project(asked, terms=each_of(forms.values()))
+    questions, by_cosine, by_bm25 = _ready(both_forms, data_dir, warehouse, "tfidf", "bm25")
+    fused = _fused(questions, [by_cosine, by_bm25], k)
     shortlists = materialize(
         summarise(
-            index.with_coverage(fused, questions.counts),
+            by_bm25.with_matched_terms(fused, questions.counts),
             "query",
             matched=F.max("matched"),
             titles=ranked_list("rank", "document"),
