@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from viewmill.sources import warehouse
 from viewmill.streaming.aggregates import stream_hourly_windows, stream_trending_titles
 from viewmill.streaming.detectors import stream_binge_alerts, stream_rate_limit, stream_still_watching_prompts
 from viewmill.streaming.ingest import stream_deduplicated_ingest
-from viewmill.streaming.runner import MicroBatch
+from viewmill.streaming.runner import StreamJob
 from viewmill.streaming.viewer_state import stream_resume_positions
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_") and sql_statement(job)}
@@ -183,14 +184,31 @@ def test_a_job_that_cannot_take_decisions_back_stops_at_files_out_of_order(spark
     assert job(spark, data, store.root, check_order=False).count() > 0
 
 
-def test_the_rows_written_for_a_state_stay_in_proportion_to_its_changes(spark, store):
-    state = store.table("state")
-    for number in range(50):
-        changes = spark.range(10 * number, 10 * number + 20, numPartitions=1)
-        MicroBatch(changes, "reader", number).amend(state, changes, lambda rows: rows.distinct())
-    assert state.read().distinct().count() == 510
-    assert len({Path(file).parent for file in state.read().inputFiles()}) < 10
-    assert spark.read.parquet(f"{state.path}/data").count() < 4 * 50 * 20
+def test_cleared_positions_leave_the_state_at_once(spark, store, tmp_path):
+    land(tmp_path / "data", watch_events=[view(title, 0, movie_id=title, completed=False) for title in range(100)])
+    data = land(tmp_path / "data", watch_events=[view(100 + title, 0, movie_id=title) for title in range(40)])
+    assert stream_resume_positions(spark, data, store.root, as_of=None, files_per_batch=1).count() == 60
+    assert StreamJob(spark, data, store.root, "resume_positions").keyed_state("movie_id bigint").count() == 60
+
+
+def test_recent_repeats_need_no_stored_row_and_old_ones_are_still_recognised(spark, store, tmp_path):
+    def ingest(days_later: int, *event_ids: int):
+        at = NOON + timedelta(days=days_later, seconds=len(event_ids))
+        rows = [view(event_id, 0, received_at=at, watch_minutes=days_later) for event_id in event_ids]
+        return stream_deduplicated_ingest(spark, land(tmp_path / "data", watch_events=rows), store.root)
+
+    files = [Path(urlparse(file).path) for file in ingest(0, 10, 30).inputFiles()]
+    stored = {file: file.read_bytes() for file in files}
+    # The stored files are damaged on purpose, so that reading one would fail the next batch.
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    ingest(0, 10, 20, 40)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    ingest(10, 50)
+    assert spark.read.format("statestore").load(f"{store.root}/streams/streamed_watch_events").count() == 1
+    events = ingest(11, 5, 30, 50).select("event_id", "watch_minutes")
+    assert_same_rows(events, [(5, 11), (10, 0), (20, 0), (30, 0), (40, 0), (50, 10)])
 
 
 def test_trending_titles_rewrite_only_the_files_of_changed_moments(spark, store, tmp_path):
@@ -205,12 +223,12 @@ def test_trending_titles_rewrite_only_the_files_of_changed_moments(spark, store,
 
 def test_each_reader_keeps_its_own_position(spark, store, tmp_path):
     data = land(tmp_path / "data", watch_events=[view(1, 0)])
-    counts = [
-        stream_deduplicated_ingest(spark, data, store.root, reader=reader).count()
-        for reader in ("first", "first", "second")
-    ]
-    assert counts == [1, 1, 1]
-    assert store.table("first_watch_events").properties == {"batch of first_watch_events": 0}
+    positions = []
+    for reader in ("first", "first", "second"):
+        assert stream_deduplicated_ingest(spark, data, store.root, reader=reader).count() == 1
+        positions.append(store.table("first_watch_events").properties["batch of first_watch_events"])
+    # One batch reads the file, and an empty one lets the state forget.
+    assert positions == [1, 1, 1]
 
 
 def test_window_state_can_live_on_disk(spark, store, tmp_path, monkeypatch):

@@ -72,11 +72,19 @@ def load_many(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFram
     return [load(spark, data_dir, table) for table in tables]
 
 
-def load_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a raw table as files land in it, oldest file first."""
+def load_stream(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
+    """Follow a raw table as files land in it, oldest file first. A bound in files goes before one in bytes."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path would have to be a folder; as a glob it matches a single file too.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 

@@ -1,89 +1,43 @@
-"""Rules that depend on the order of each key's events.
+"""Jobs that depend on the order of each key's events.
 
-`applyInPandasWithState` would hand all of a key's rows in a batch to one Python call, which a shared account or a
-flooding client can overwhelm. Here the state is a table, and each batch is combined with it by operators that
-spread a busy key over the cluster. The same functions therefore serve a backfill over the whole history.
+Rules with a small memory per user keep it in Spark's keyed state. Two jobs cannot: alerts that take rows however late
+need the whole history, and a flooding client is the very case that a rate limit is for. They combine each batch with a
+table, by operators that spread a busy key over the cluster and that serve a backfill as well.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import each_of, or_else, present
-from viewmill.functions.timestamps import HOUR, MICROSECOND, epoch_micros, from_epoch_micros
+from viewmill.functions.timestamps import HOUR, MICROSECOND, epoch_micros, from_epoch_micros, micros_between
 from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.joins import lookup
-from viewmill.operators.ordering import first_per_group, top_per_group, with_running_totals
+from viewmill.operators.ordering import with_running_totals
 from viewmill.operators.timeline import spaced_times, with_trailing_sum
 from viewmill.sources.storage import materialize
+from viewmill.sources.warehouse import Table
+from viewmill.streaming.keyed_state import BYTES_PER_BATCH, with_keyed_state
 from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
+from viewmill.streaming.viewing_rules import (
+    BINGE_COMPLETIONS,
+    BINGE_GAP,
+    BINGE_WINDOW,
+    alert_changes,
+    break_notifications,
+    first_crossing,
+)
 
-PROMPTS = "user_id bigint, event_id bigint, prompted_at timestamp_ntz, total_minutes bigint, events_seen bigint"
 BINGE_ALERTS = "user_id bigint, alert_at timestamp_ntz, completions bigint"
 RATE_DECISIONS = (
     "request_id bigint, client_key string, window_start timestamp_ntz, request_number bigint, allowed boolean"
 )
 
-BINGE_COMPLETIONS = 3
-BINGE_WINDOW = 2 * HOUR
-BINGE_PAUSE = 4 * HOUR
-
-_FIRST_FEW = 8
-_WINDOW_MICROS = BINGE_WINDOW // MICROSECOND
-# The next alert must come strictly later than the pause.
-_ALERT_GAP_MICROS = BINGE_PAUSE // MICROSECOND + 1
-
-
-def _arrival_order() -> list[Column]:
-    return [F.asc_nulls_first("received_at"), F.asc_nulls_last("event_id")]
-
-
-def _deciding_arrivals(arrivals: DataFrame, earlier: DataFrame, threshold: int) -> DataFrame:
-    """Leave out arrivals that come after a user's crossing, where a look at their first few shows it.
-
-    Nearly everyone crosses that early. For the others all arrivals are kept.
-    """
-    first_few = top_per_group(arrivals, ["user_id"], _arrival_order(), _FIRST_FEW, "place")
-    user = Window.partitionBy("user_id")
-    watched = or_else("minutes", 0) + F.sum("watch_minutes").over(user.orderBy("place"))
-    running = first_few.join(earlier, "user_id", "left").withColumn("watched", watched)
-    placed = running.withColumn("crossing", F.min(F.when(F.col("watched") >= threshold, F.col("place"))).over(user))
-    telling = materialize(
-        placed.where(F.coalesce(F.col("place") <= F.col("crossing"), F.col("place") == _FIRST_FEW))
-    )
-    undecided = materialize(telling.where(F.col("crossing").isNull()).select("user_id"))
-    decided = telling.where(present("crossing")).select(*arrivals.columns)
-    return decided.unionByName(lookup(arrivals, undecided, "user_id", "left_semi"))
-
-
-def first_crossings(arrivals: DataFrame, earlier: DataFrame | None, threshold: int) -> DataFrame:
-    """The arrival at which each user's accumulated minutes first reach the threshold.
-
-    `earlier` holds the `minutes` and `events` that users brought with them.
-    """
-    # Copies of one delivery tie in every column, so they travel as one row that says how many there are.
-    steps = summarise(
-        arrivals, "user_id", "received_at", "event_id", events=F.count("*"), minutes=or_else(F.sum("watch_minutes"), 0)
-    )
-    if earlier is not None:
-        steps = steps.unionByName(earlier, allowMissingColumns=True)
-    running = with_running_totals(steps, ["user_id"], _arrival_order(), watched="minutes", seen="events")
-    crossing = first_per_group(running.where(F.col("watched") >= threshold), ["user_id"], ["seen"])
-    per_copy = (F.col("minutes") / F.col("events")).cast("bigint")
-    spare_copies = F.floor((F.col("watched") - threshold) / per_copy)
-    return project(
-        crossing,
-        "user_id",
-        "event_id",
-        prompted_at="received_at",
-        total_minutes=F.col("watched") - spare_copies * per_copy,
-        events_seen=F.col("seen") - spare_copies,
-    )
-
 
 def stream_still_watching_prompts(
     spark: SparkSession,
@@ -94,35 +48,68 @@ def stream_still_watching_prompts(
     check_order: bool = True,
     **pacing: Unpack[Pacing],
 ) -> DataFrame:
-    """Prompt each user once, when their accumulated watch time reaches 90 minutes. Only the unprompted have state.
+    """Prompt each user once, when their accumulated watch time reaches 90 minutes. Their state is two numbers.
 
     The job stops at a batch that goes back in arrival order; without `check_order` it takes the rows as they come.
     """
     if after_minutes <= 0:
         raise ValueError("after_minutes must be positive")
     job = StreamJob(spark, data_dir, warehouse, "still_watching_prompts", **pacing)
-    prompts = job.store.table(job.name)
-    progress = job.store.table("still_watching_progress")
+    crossings = with_keyed_state(
+        job.source("watch_events", BYTES_PER_BATCH),
+        ["user_id"],
+        [or_else("watch_minutes", 0)],
+        partial(first_crossing, threshold=after_minutes),
+        memory="minutes bigint, events bigint",
+        output="event_id bigint, prompted_at bigint, total_minutes bigint, events_seen bigint",
+        check_order=check_order,
+    )
+    return _appended(job, crossings, "prompted_at")
+
+
+def stream_break_notifications(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    lateness_hours: float = 24,
+    check_order: bool = True,
+    **pacing: Unpack[Pacing],
+) -> DataFrame:
+    """Tell users to take a break as their third completion in two hours arrives, at most once per four hours.
+
+    A notification is never revised. Only rows that arrive within `lateness_hours` after their start count, so a user's
+    state holds just their recent starts, and goes once they have been idle for longer than any such row can reach back.
+    The job stops at a batch that goes back in arrival order; without `check_order` it takes the rows as they come.
+    """
+    job = StreamJob(spark, data_dir, warehouse, "break_notifications", **pacing)
+    completions, lateness = _timely_completions(job, lateness_hours)
+    notifications = with_keyed_state(
+        completions.where(F.col("watch_started") <= F.col("received_at")),
+        ["user_id"],
+        [epoch_micros("watch_started")],
+        partial(break_notifications, lateness=lateness),
+        memory="starts array<bigint>, free_from bigint",
+        output="watch_started bigint, event_id bigint, received_at bigint, completions bigint",
+        check_order=check_order,
+    )
+    return _appended(job, notifications, "watch_started", "received_at")
 
-    def unprompted(rows: DataFrame) -> DataFrame:
-        return lookup(rows, prompts.read(like=PROMPTS), "user_id", "left_anti")
 
-    def added_up(rows: DataFrame) -> DataFrame:
-        return summarise(rows, "user_id", events=F.sum("events"), minutes=F.sum("minutes"))
+def _timely_completions(job: StreamJob, lateness_hours: float) -> tuple[DataFrame, int]:
+    """The completions that arrive no later than allowed, and that allowance in microseconds."""
+    if lateness_hours < 0:
+        raise ValueError("lateness_hours must not be negative")
+    lateness = HOUR * lateness_hours // MICROSECOND
+    is_timely = micros_between("watch_started", "received_at") <= lateness
+    return job.source("watch_events", BYTES_PER_BATCH).where(F.col("completed") & is_timely), lateness
 
-    def advance(batch: MicroBatch) -> None:
-        batch = batch.following(progress, "received_at", "event_id") if check_order else batch
-        added = added_up(project(batch.rows, "user_id", events=F.lit(1), minutes=or_else("watch_minutes", 0)))
-        if batch.is_new_to(prompts):
-            earlier = added_up(progress.read(like=added).join(unprompted(added), "user_id", "left_semi"))
-            earlier = materialize(earlier) if progress.exists() else earlier
-            deciding = _deciding_arrivals(unprompted(batch.rows), earlier, after_minutes)
-            prompts.append(first_crossings(deciding, earlier, after_minutes), properties=batch.receipt)
-        batch.amend(progress, unprompted(added), lambda rows: unprompted(added_up(rows)))
 
-    arrivals = job.source("watch_events").where(present("user_id"))
-    job.run(arrivals.select("user_id", "received_at", "event_id", "watch_minutes"), advance, progress)
-    return prompts.read(like=PROMPTS)
+def _appended(job: StreamJob, messages: DataFrame, *times: str) -> DataFrame:
+    """Run the stream into the job's table, with the named microseconds as timestamps, and return that table."""
+    table, dated = job.store.table(job.name), messages.withColumns({name: from_epoch_micros(name) for name in times})
+    job.run(dated, lambda batch: table.append(batch.rows, properties=batch.receipt), table)
+    return table.read(like=dated)
 
 
 def completion_times(events: DataFrame) -> DataFrame:
@@ -133,31 +120,67 @@ def completion_times(events: DataFrame) -> DataFrame:
 
 def binges(completions: DataFrame, is_judged: Column | str = "true") -> DataFrame:
     """The alerts that `completion_times` give rise to. Rows that are not judged still count towards later ones."""
-    counted = with_trailing_sum(completions, "user_id", "at", "finished", _WINDOW_MICROS, "completions")
+    counted = with_trailing_sum(completions, "user_id", "at", "finished", BINGE_WINDOW, "completions")
     bursts = counted.where(is_judged).where(F.col("completions") >= BINGE_COMPLETIONS)
     bursts = materialize(bursts.select("user_id", "at", "completions").distinct())
-    fired = bursts.join(spaced_times(bursts, "user_id", "at", _ALERT_GAP_MICROS), ["user_id", "at"])
+    fired = bursts.join(spaced_times(bursts, "user_id", "at", BINGE_GAP), ["user_id", "at"])
     return project(fired, "user_id", alert_at=from_epoch_micros("at"), completions="completions")
 
 
 def _revised_alerts(standing: DataFrame, changed: DataFrame, history: DataFrame) -> DataFrame:
     """Each user's alerts from their `since` on, given the `standing` ones before it."""
-    pauses = summarise(standing, "user_id", paused_until=F.max(epoch_micros("alert_at")) + _ALERT_GAP_MICROS)
+    pauses = summarise(standing, "user_id", paused_until=F.max(epoch_micros("alert_at")) + BINGE_GAP)
     starts = project(changed.join(pauses, "user_id", "left"), "user_id", start=F.greatest("since", "paused_until"))
-    relevant = lookup(history, starts, "user_id", "inner").where(F.col("at") > F.col("start") - _WINDOW_MICROS)
+    relevant = lookup(history, starts, "user_id", "inner").where(F.col("at") > F.col("start") - BINGE_WINDOW)
     return binges(relevant, is_judged=F.col("at") >= F.col("start"))
 
 
 def stream_binge_alerts(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, **pacing: Unpack[Pacing]
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    *,
+    lateness_hours: float | None = None,
+    **pacing: Unpack[Pacing],
 ) -> DataFrame:
     """Alert when a user finishes three titles within two hours, at most once per four hours.
 
-    A late row can create, move or cancel alerts, so each batch redoes its users' alerts from their earliest new row on.
-    Only the files that hold such an alert are rewritten, and none that ends before the batch can matter is read.
+    A late row can create, move or cancel alerts. By default it does so however late it is, which takes a table of all
+    completions. With `lateness_hours`, rows that arrive longer than that after their start are ignored, and the job
+    keeps only recent completions, in Spark's state. Files must then land in order of arrival.
     """
-    job = StreamJob(spark, data_dir, warehouse, "binge_alerts", **pacing)
+    name = "binge_alerts" if lateness_hours is None else "timely_binge_alerts"
+    job = StreamJob(spark, data_dir, warehouse, name, **pacing)
     alerts = job.store.table(job.name)
+    if lateness_hours is None:
+        _revise_from_history(job, alerts)
+    else:
+        _revise_from_state(job, alerts, lateness_hours)
+    return alerts.read(like=BINGE_ALERTS)
+
+
+def _revise_from_state(job: StreamJob, alerts: Table, lateness_hours: float) -> None:
+    completions, lateness = _timely_completions(job, lateness_hours)
+    changes = with_keyed_state(
+        completions,
+        ["user_id"],
+        [epoch_micros("watch_started")],
+        partial(alert_changes, lateness=lateness),
+        memory="starts array<bigint>, counts array<bigint>, open_from bigint, free_from bigint",
+        output="alert_at bigint, completions bigint",
+        check_order=True,
+    )
+
+    def revise(batch: MicroBatch) -> None:
+        changed = materialize(batch.rows.withColumn("alert_at", from_epoch_micros("alert_at")))
+        standing = changed.where(F.col("completions") > 0)
+        alerts.replace_keys(changed.select("alert_at", "user_id"), standing, properties=batch.receipt)
+
+    job.run(changes, revise, alerts)
+
+
+def _revise_from_history(job: StreamJob, alerts: Table) -> None:
+    """Each batch redoes its users' alerts from their earliest new row on, and reads no file that ends before that."""
     history = job.store.table("binge_completions")
 
     def advance(batch: MicroBatch) -> None:
@@ -165,7 +188,7 @@ def stream_binge_alerts(
         if batch.is_new_to(history):
             history.append(arrived, properties=batch.receipt)
         changed = materialize(summarise(arrived, "user_id", since=F.min("at")))
-        horizon = (totals(changed, earliest=F.min("since"))["earliest"] or 0) - max(_ALERT_GAP_MICROS, _WINDOW_MICROS)
+        horizon = (totals(changed, earliest=F.min("since"))["earliest"] or 0) - max(BINGE_GAP, BINGE_WINDOW)
         recent = history.read().where(F.col("at") >= horizon)
         stored = alerts.read(like=BINGE_ALERTS).where(F.col("alert_at") >= from_epoch_micros(F.lit(horizon)))
         theirs, stands = stored.join(changed, "user_id"), epoch_micros("alert_at") < F.col("since")
@@ -173,7 +196,6 @@ def stream_binge_alerts(
         alerts.replace_keys(theirs.where(~stands).select("alert_at", "user_id"), revised, properties=batch.receipt)
 
     job.run(job.source("watch_events").select("user_id", "watch_started", "completed"), advance, alerts)
-    return alerts.read(like=BINGE_ALERTS)
 
 
 def number_requests(requests: DataFrame, open_windows: DataFrame | None, window: timedelta) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
 from typing import Unpack
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import as_rows, is_true, or_else, present, record
-from viewmill.functions.timestamps import moment
+from viewmill.functions.timestamps import HOUR, MICROSECOND, epoch_micros, moment
 from viewmill.operators.changes import in_range_of
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.ordering import first_per_group
 from viewmill.session import small_frame
 from viewmill.sources.raw import load
@@ -22,6 +24,49 @@ from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
 # For each consumer of the event log, the time before which it has committed every message.
 COMMITTED_BEFORE = {"warehouse": date(2025, 6, 30), "recommender": date(2025, 6, 1)}
 
+_HOUR = HOUR // MICROSECOND
+
+
+def first_sightings_within(events: DataFrame, hours: int) -> DataFrame:
+    """Each `event_id` when it arrives, unless it has done so within the last hours or arrives older than that.
+
+    A stream drops duplicates only after the shuffle, so each task first drops its own and a hot id stays small.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by("event_id", use_threads=False).aggregate([("at", "max")]).to_batches()
+
+    ids = project(events.where(present("event_id")), "event_id", at=epoch_micros("received_at"))
+    latest = ids.mapInArrow(thinned, "event_id bigint, at_max bigint")
+    timed = project(latest, "event_id", at=F.timestamp_micros("at_max"))
+    return timed.withWatermark("at", f"{hours} hours").dropDuplicatesWithinWatermark(["event_id"]).select("event_id")
+
+
+@dataclass(frozen=True)
+class _Horizon:
+    """What Spark's state is sure to remember: every stored id above `forgotten`.
+
+    `clock` is the latest arrival so far, and `recent` pairs the start of each hour that is not yet forgotten with the
+    highest id that arrived in it. Times are microseconds.
+    """
+
+    clock: int = _HOUR
+    forgotten: int = -(2**63)
+    recent: list = field(default_factory=list)
+
+    def in_order(self) -> Column:
+        return epoch_micros("received_at") >= self.clock
+
+    def after(self, arrived: DataFrame, hours: int) -> _Horizon:
+        at = epoch_micros("received_at")
+        clock = max(self.clock, totals(arrived, latest=F.max(at))["latest"] or 0)
+        cutoff = clock - hours * _HOUR
+        hour = F.greatest(at - F.pmod(at, F.lit(_HOUR)), F.lit(max(cutoff, 0))).alias("hour")
+        highest = dict(sorted(map(tuple, [*self.recent, *summarise(arrived, hour, id=F.max("event_id")).collect()])))
+        recent = [(start, event_id) for start, event_id in highest.items() if start > max(cutoff, 0)]
+        return _Horizon(clock, max([self.forgotten, *(top for _, top in highest.items() - set(recent))]), recent)
+
 
 def stream_deduplicated_ingest(
     spark: SparkSession,
@@ -29,32 +74,43 @@ def stream_deduplicated_ingest(
     warehouse: str | None = None,
     *,
     reader: str = "streamed",
+    memory_hours: int = 24,
     **pacing: Unpack[Pacing],
 ) -> DataFrame:
     """Append the first delivery of each event id to `<reader>_watch_events`; rows without an id are set aside.
 
-    The table itself is the memory of what was seen, so a redelivery is recognised however late it comes. Only two of
-    its columns are read, and only within the batch's range of ids. If files land out of order, an earlier delivery
-    takes the place of the stored one.
+    Spark's state knows the ids of the last `memory_hours`. That settles recent redeliveries, and all ids above those it
+    has forgotten, without a look at the table. The other rows are compared with the stored ones in their range of ids,
+    so a redelivery is recognised however late it comes. If files land out of order, an earlier delivery takes the place
+    of the stored one.
     """
+    if memory_hours < 1:
+        raise ValueError("memory_hours must be positive")
     job = StreamJob(spark, data_dir, warehouse, f"{reader}_watch_events", **pacing)
     events = job.store.table(job.name)
     set_aside = job.store.table(f"{job.name}_without_id")
     stream = job.source("watch_events").drop("completed_status", "subtitle_lang")
+    sightings = first_sightings_within(stream, memory_hours).withColumn("is_sighting", F.lit(True))
 
     def land(batch: MicroBatch) -> None:
+        rows, horizon = materialize(batch.rows), _Horizon(**events.properties.get("horizon", {}))
+        deliveries = rows.where(~is_true("is_sighting")).drop("is_sighting")
         if batch.is_new_to(set_aside):
-            set_aside.append(batch.rows.where(~present("event_id")), properties=batch.receipt)
-        seen = events.read(like=stream)
-        if events.exists():
-            seen = seen.where(in_range_of(batch.rows, "event_id"))
-        firsts = first_per_group(batch.rows.where(present("event_id")), ["event_id"], ["received_at"])
-        compared = firsts.join(project(seen, "event_id", stored_at="received_at"), "event_id", "left")
+            set_aside.append(deliveries.where(~present("event_id")), properties=batch.receipt)
+        identified = deliveries.where(present("event_id"))
+        firsts = first_per_group(identified, ["event_id"], ["received_at"])
+        receipt = batch.receipt | {"horizon": asdict(horizon.after(identified, memory_hours))}
+
+        marked = firsts.join(rows.where("is_sighting").select("event_id", "is_sighting"), "event_id", "left")
+        offered = materialize(marked.where(F.col("is_sighting") | ~horizon.in_order()).drop("is_sighting"))
+        doubtful = offered.where(~horizon.in_order() | (F.col("event_id") <= horizon.forgotten))
+        seen = events.read(like=stream).where(in_range_of(doubtful, "event_id"))
+        compared = offered.join(project(seen, "event_id", stored_at="received_at"), "event_id", "left")
         better = materialize(compared.where(~is_true(F.col("stored_at") <= F.col("received_at"))))
         displaced = better.where(present("stored_at")).select("event_id")
-        events.replace_keys(displaced, better.drop("stored_at"), properties=batch.receipt)
+        events.replace_keys(displaced, better.drop("stored_at"), properties=receipt)
 
-    job.run(stream, land, events)
+    job.run(stream.unionByName(sightings, allowMissingColumns=True), land, events)
     return events.read(like=stream)
 
 

@@ -1,36 +1,46 @@
 """What the apps show each viewer: where they stopped, and what they watched last.
 
-A batch is first cut down to the few rows per key that can matter, in the tasks that read it, and then appended to
-the stored state. Rows that have been displaced are ignored on reading, and dropped whenever the state is settled.
+Both live in Spark's keyed state. A batch is first cut down to the few rows per key that can matter, in the tasks that
+read it. While a job runs, `StreamJob.keyed_state` reads the state; once it has caught up, it publishes it as a table.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import chain
 from typing import Unpack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.domain import REPORTING_DATE
-from viewmill.functions.columns import is_true, present, ranked_list
-from viewmill.functions.timestamps import moment
-from viewmill.operators.frames import project, summarise
-from viewmill.operators.ordering import first_per_group, top_per_group
-from viewmill.streaming.runner import MicroBatch, Pacing, StreamJob
+from viewmill.functions.columns import present
+from viewmill.functions.timestamps import MICROSECOND, from_epoch_micros, moment
+from viewmill.operators.frames import project
+from viewmill.streaming.keyed_state import BYTES_PER_BATCH, Step, with_keyed_state
+from viewmill.streaming.runner import Pacing, StreamJob
 
+_POSITION = "written_at bigint, event_id bigint, minutes bigint, device string"
+_RECENT_VIEWS = "arrivals array<bigint>, event_ids array<bigint>, movie_ids array<bigint>"
 
-def _newest_first() -> list[Column]:
-    return [F.desc("received_at"), F.desc_nulls_first("event_id")]
+_CLEARED = -1
 
 
-def live_positions(writes: DataFrame, lifetime: timedelta, now: Column) -> DataFrame:
-    """The last write per user and title, unless it was a completion or has expired.
+def _latest(rows: Iterator[tuple], count: int) -> list[tuple]:
+    return heapq.nlargest(count, rows, key=lambda row: (row[0], row[1] is None, row[1] or 0))
 
-    Expired rows are dropped before the shuffle: whatever they did, any row that outlives them overrides it.
-    """
-    recent = writes.where(F.col("received_at") > now - F.lit(lifetime))
-    return first_per_group(recent, ["user_id", "movie_id"], _newest_first()).where(~is_true("completed"))
+
+def _last_position(memory: tuple | None, writes: Iterator[tuple], *, lifetime: int) -> Step:
+    (last,) = _latest(chain([memory] if memory else [], writes), 1)
+    written_at, _, minutes, _ = last
+    return Step(None if minutes == _CLEARED else last, written_at + lifetime)
+
+
+def _last_views(memory: tuple | None, views: Iterator[tuple], *, keep: int) -> Step:
+    return Step(tuple(map(list, zip(*_latest(chain(zip(*memory or ()), views), keep)))))
 
 
 def stream_resume_positions(
@@ -44,61 +54,41 @@ def stream_resume_positions(
 ) -> DataFrame:
     """Keep each user's position in each unfinished title until a week after it was last written.
 
-    Expiry is judged at `as_of`. If that is None, or the job keeps running, it is judged at the latest arrival so far.
+    A completion removes the position from the state at once, and a timeout does when it expires. Expiry is judged at
+    `as_of`. If that is None, or the job keeps running, it is judged at the latest arrival so far.
     """
     job = StreamJob(spark, data_dir, warehouse, "resume_positions", **pacing)
-    table = job.store.table(job.name)
-    lifetime = timedelta(days=lifetime_days)
-    writes = (
-        job.source("watch_events")
-        .where(present("user_id", "movie_id") & (F.col("completed") | (F.col("watch_minutes") >= 0)))
-        .select("user_id", "movie_id", "received_at", "event_id", "completed", "watch_minutes", "device")
+    lifetime, clock = timedelta(days=lifetime_days), F.col("received_at")
+    writes = job.source("watch_events", BYTES_PER_BATCH).where(F.col("completed") | (F.col("watch_minutes") >= 0))
+    if as_of and not job.every:
+        # Whatever an expired row did, any row that outlives it overrides it.
+        writes, clock = writes.where(clock > moment(as_of) - F.lit(lifetime)), F.least(clock, moment(as_of))
+    values = [F.when(F.col("completed"), _CLEARED).otherwise(F.col("watch_minutes")), "device"]
+    rule = partial(_last_position, lifetime=lifetime // MICROSECOND)
+    job.run_for_state(
+        with_keyed_state(writes, ["user_id", "movie_id"], values, rule, memory=_POSITION, clock=clock, keep_last=1)
     )
-
-    def settled(known: DataFrame) -> DataFrame:
-        now = moment(as_of) if as_of and not job.every else known.agg(F.max("received_at")).scalar()
-        return live_positions(known, lifetime, now)
-
-    def advance(batch: MicroBatch) -> None:
-        batch.amend(table, first_per_group(batch.rows, ["user_id", "movie_id"], _newest_first()), settled)
-
-    job.run(writes, advance, table)
-    return project(
-        settled(table.read(like=writes)),
+    positions = project(
+        job.keyed_state(f"user_id bigint, movie_id bigint, {_POSITION}"),
         "user_id",
         "movie_id",
-        resume_sec=F.col("watch_minutes").cast("bigint") * 60,
+        resume_sec=F.col("minutes") * 60,
         device="device",
-        expires_at=F.col("received_at") + F.lit(lifetime),
-    )
-
-
-def latest_views(views: DataFrame, keep: int) -> DataFrame:
-    """Each user's last arrivals, numbered by `recency` from 1."""
-    return top_per_group(views, ["user_id"], _newest_first(), keep, "recency")
-
-
-def recent_titles(views: DataFrame, keep: int) -> DataFrame:
-    """Each user's last titles as one list, and when it last changed."""
-    return summarise(
-        latest_views(views, keep),
-        "user_id",
-        recent_movie_ids=ranked_list("recency", "movie_id"),
-        updated_at=F.max("received_at"),
+        expires_at=from_epoch_micros("written_at") + F.lit(lifetime),
     )
+    return job.store.publish(job.name, positions)
 
 
 def stream_recent_titles(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, *, keep: int = 5, **pacing: Unpack[Pacing]
 ) -> DataFrame:
     """Keep each user's five most recently arrived titles, newest first, repeats included."""
-    job = StreamJob(spark, data_dir, warehouse, "recent_views", **pacing)
-    table = job.store.table(job.name)
-    events = job.source("watch_events").where(present("user_id", "movie_id"))
-    views = events.select("user_id", "movie_id", "received_at", "event_id")
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_views(rows, keep).drop("recency")
-
-    job.run(views, lambda batch: batch.amend(table, latest(batch.rows), latest), table)
-    return recent_titles(table.read(like=views), keep)
+    if keep < 1:
+        raise ValueError("keep must be positive")
+    job = StreamJob(spark, data_dir, warehouse, "recent_titles", **pacing)
+    views = job.source("watch_events", BYTES_PER_BATCH).where(present("movie_id"))
+    rule = partial(_last_views, keep=keep)
+    job.run_for_state(with_keyed_state(views, ["user_id"], ["movie_id"], rule, memory=_RECENT_VIEWS, keep_last=keep))
+    state = job.keyed_state(f"user_id bigint, {_RECENT_VIEWS}")
+    lists = project(state, "user_id", recent_movie_ids="movie_ids", updated_at=from_epoch_micros(F.col("arrivals")[0]))
+    return job.store.publish(job.name, lists)
