@@ -14,17 +14,30 @@ from viewmill.sources.raw import load_many
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Table, Warehouse
 
+MAX_RESULTS = 100
 
-def index_descriptions(movies: DataFrame, index: Table, encoder: TextEncoder = phrase_count_encoder) -> None:
+# The vectors of a sentence model are wide, so a tile of this many on each side is already plenty of work.
+_ROWS_PER_TASK = 2048
+
+
+def index_descriptions(
+    movies: DataFrame, index: Table, encoder: TextEncoder = phrase_count_encoder, max_k: int = MAX_RESULTS
+) -> None:
     """Store the vector and access level of each title that the index lacks, or holds with another text or level.
 
     Other titles are neither encoded again nor removed. A title without words, or without a usable vector, gets no row.
+    All vectors are then filed in cells, which are stored too and serve searches for up to `max_k` titles.
     """
     revision = F.xxhash64(F.to_json(F.struct("description", "access_level")))
     offered = project(spread(movies, "movie_id"), "movie_id", "access_level", "description", revision=revision)
     changed = materialize(offered.join(index.read(like=offered), ["movie_id", "revision"], "left_anti"))
     vectors = materialize(changed.withColumn("vector", encoded("description", encoder)).drop("description"))
     index.replace_keys(changed.select("movie_id"), vectors.where(present("vector")))
+    VectorIndex.build(index.read(), "movie_id", "vector", "cosine", max_k, scope="access_level").save(_cells_of(index))
+
+
+def _cells_of(index: Table) -> Table:
+    return Table(index.spark, f"{index.path}/cells")
 
 
 def search_descriptions(
@@ -34,8 +47,9 @@ def search_descriptions(
     questions = requests.where(present("query_text")).select("query_text").distinct()
     vectors = materialize(questions.withColumn("vector", encoded("query_text", encoder))).where(present("vector"))
     asked = lookup(requests.select("request_id", "access_levels", "query_text"), vectors, "query_text", "inner")
-    titles = VectorIndex.build(index.read(), "movie_id", "vector", "cosine", k, scope="access_level")
-    hits = titles.nearest(materialize(asked), "request_id", "vector", k, scopes="access_levels")
+    hits = VectorIndex.load(_cells_of(index)).nearest(
+        materialize(asked), "request_id", "vector", k, scopes="access_levels", rows_per_task=_ROWS_PER_TASK
+    )
     similarity = F.round(1 - F.col("distance"), 9)
     return project(hits, "request_id", hit_rank="rank", movie_id="neighbour", similarity=similarity)
 
@@ -55,5 +69,5 @@ def catalog_semantic_search(
     """
     requests, movies = load_many(spark, data_dir, "assistant_requests", "movies")
     index = Warehouse(spark, warehouse).table(index_name)
-    index_descriptions(movies, index, encoder)
+    index_descriptions(movies, index, encoder, max(k, MAX_RESULTS))
     return search_descriptions(requests, index, encoder, k)
