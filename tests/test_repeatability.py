@@ -15,6 +15,7 @@ SEEDED_JOBS = (
     "character_training_windows",
     "poster_augmentation",
     "training_data_fingerprint",
+    "synthetic_churn_samples",
 )
 
 

@@ -1,13 +1,14 @@
-"""Tail probabilities for test statistics.
+"""Tail probabilities for test statistics, and the normal distribution.
 
-Spark has no special functions, so these run in Python. They are meant for aggregated rows, one per test.
+Spark has no special functions, so the tails run in Python. They are meant for aggregated rows, one per test. The
+normal distribution is made of column expressions and serves whole tables.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ from viewmill.functions.columns import ColumnOrName, as_column
 # Smaller p-values are rounding noise and are reported as 0.
 SMALLEST_P_VALUE = 1e-12
 
+# Constants of formulas 26.2.17 (error below 1e-7) and 26.2.23 (below 5e-4) in Abramowitz and Stegun's handbook.
+_NORMAL_TAIL_SCALE = 0.2316419
+_NORMAL_TAIL = (0.0, 0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+_QUANTILE_NUMERATOR = (2.515517, 0.802853, 0.010328)
+_QUANTILE_DENOMINATOR = (1.0, 1.432788, 0.189269, 0.001308)
+
 _PRECISION = 1e-15
 
 
@@ -108,3 +115,27 @@ def kolmogorov_p_value(scaled_gap: ColumnOrName) -> Column:
         lambda total, k: total + 2 * F.pow(F.lit(-1.0), k - 1) * F.exp(-2 * k * k * x * x),
     )
     return _without_noise(F.when(x < 0.1, 1.0).when(x.isNotNull(), F.least(series, F.lit(1.0))))
+
+
+def normal_cdf(z: ColumnOrName) -> Column:
+    """The share of the standard normal distribution below `z`."""
+    z = as_column(z)
+    tail = _normal_density(z) * _polynomial(_NORMAL_TAIL, 1 / (1 + _NORMAL_TAIL_SCALE * F.abs(z)))
+    return F.when(z < 0, tail).otherwise(1 - tail)
+
+
+def normal_density_at_share(share: ColumnOrName) -> Column:
+    """The standard normal density at the point below which lies this share of the distribution."""
+    tail = F.least(as_column(share), 1 - as_column(share))
+    root = F.sqrt(-2 * F.log(tail))
+    z = root - _polynomial(_QUANTILE_NUMERATOR, root) / _polynomial(_QUANTILE_DENOMINATOR, root)
+    return F.when(tail > 0, _normal_density(z)).otherwise(0.0)
+
+
+def _normal_density(z: Column) -> Column:
+    return F.exp(-(z**2) / 2) / math.sqrt(2 * math.pi)
+
+
+def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
+    first, *higher = coefficients
+    return first + x * _polynomial(higher, x) if higher else F.lit(first)

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, present, record, whole_quotient
+from viewmill.functions.columns import as_rows, or_else, present, record, whole_quotient
 from viewmill.functions.text import short_digest, strip, zero_padded
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, summarise, totals
 from viewmill.operators.ordering import with_running_totals
 from viewmill.sources.storage import stage
 
@@ -40,16 +40,22 @@ def leaked_rows(released: DataFrame, real: DataFrame, column: str) -> DataFrame:
 
 
 def draw_like(
-    real: DataFrame, column_groups: Sequence[Sequence[str]], key: str, seed: int, size: int | None = None
+    real: DataFrame,
+    column_groups: Sequence[Sequence[str]],
+    key: str,
+    seed: int,
+    size: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Draw `size` rows, by default as many as `real` has, numbered from 1 in `key`.
+    """Draw `size` rows, by default as many as `real` has, numbered from 1 in `key`. A row may stand for `weight` rows.
 
     The columns of a group keep their joint distribution. Groups are drawn independently of each other, so no
     row is a copy of a real one. Every combination of values owns a run of tickets as long as its count. Each
     group walks through its tickets with its own irrational step, which meets the shares far more closely than
     random draws do.
     """
-    population = real.count()
+    real = real.withColumn("_copies", F.col(weight) if weight else F.lit(1))
+    population = totals(real, rows=or_else(F.sum("_copies"), 0))["rows"]
     bucket_width = max(1, math.ceil(population / _TICKET_BUCKETS))
     runs = _ticket_runs(real, column_groups, bucket_width)
     drawn = real.sparkSession.range(1, (population if size is None else size) + 1).toDF(key)
@@ -69,12 +75,13 @@ def _ticket_runs(real: DataFrame, column_groups: Sequence[Sequence[str]], bucket
     """Each combination's run of tickets, once per bucket that it touches, so that a draw is an equi-join."""
     columns = [name for group in column_groups for name in group]
     combinations = real.select(
+        "_copies",
         as_rows(
             record(_column_group=index, **{name: F.when(F.lit(name in group), F.col(name)) for name in columns})
             for index, group in enumerate(column_groups)
-        )
+        ),
     )
-    counts = summarise(combinations, "_column_group", *columns, _count=F.count("*"))
+    counts = summarise(combinations, "_column_group", *columns, _count=F.sum("_copies"))
     first = F.col("_reached") - F.col("_count")
     last = F.col("_reached") - 1
     return stage(

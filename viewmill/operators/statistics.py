@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from viewmill.functions.columns import ColumnOrName, as_rows, is_true, present, ratio, record
 from viewmill.functions.distributions import chi_square_p_value, student_p_value
 from viewmill.operators.frames import project, summarise, summary_rows, totals
+from viewmill.operators.joins import lookup
+from viewmill.operators.ordering import with_running_totals
 from viewmill.session import small_frame
+from viewmill.sources.storage import materialize
 
 # Normal quantiles for a two-sided 5% test with 80% power.
 Z_ALPHA, Z_POWER = 1.96, 0.842
@@ -72,6 +75,28 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary_rows(rows, pairs)
 
 
+def rank_correlations(rows: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
+    """Spearman's coefficient, as `strength`, for every two columns over the rows that have both. Ties share a rank."""
+    pair = [*group_by, *_PAIR]
+    points = [
+        record(column_a=a, column_b=b, x=F.col(a).cast("double"), y=F.col(b).cast("double"))
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    complete = rows.select(*group_by, as_rows(points)).where(present("x", "y"))
+    cells = materialize(complete.groupBy(*pair, "x", "y").count())
+    sides = cells.unpivot([*pair, "count"], ["x", "y"], "side", "at")
+    margins = summarise(sides, *pair, "side", "at", tied=F.sum("count"))
+    ranked = with_running_totals(margins, [*pair, "side"], ["at"], reached="tied")
+    centred = (F.col("reached") - F.col("tied") / 2) / F.col("reached_total") - 0.5
+    ranks = materialize(project(ranked, *pair, "side", "at", rank=centred))
+    for side in ("x", "y"):
+        of_side = project(ranks.where(F.col("side") == side), *pair, **{side: "at", f"{side}_rank": "rank"})
+        cells = lookup(cells, of_side, [*pair, side], match_nulls=True)
+    x, y, weight = F.col("x_rank"), F.col("y_rank"), F.col("count")
+    spread = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
+    return summarise(cells, *pair, strength=ratio(F.sum(weight * x * y), spread))
+
+
 def stratified_correlation(rows: DataFrame, stratum: str, x: str, y: str) -> DataFrame:
     """Pearson's r in each stratum and, as the stratum 'All', over all rows, each set against the latter."""
     measures = {"pair_rows": F.count_if(present(x, y)), "correlation": correlation(x, y)}
