@@ -18,6 +18,7 @@ from viewmill.operators.ordering import (
     with_running_totals,
 )
 from viewmill.operators.quantiles import outlier_fences, quantiles
+from viewmill.operators.series import with_exponential_mean
 from viewmill.operators.timeline import spaced_times, with_trailing_sum
 from viewmill.session import small_frame
 
@@ -114,3 +115,17 @@ def test_trailing_sums_see_across_stretches(spark, timelines):
     times = small_frame(spark, timelines, "key string, time bigint").withColumn("amount", F.col("time") % 5)
     expected = times.select("*", F.sum("amount").over(Window.partitionBy("key").orderBy("time").rangeBetween(-19, 0)))
     assert_same_rows(with_trailing_sum(times, "key", "time", "amount", 20, "recent"), expected)
+
+
+@pytest.mark.parametrize("span", [7, 200_000])
+def test_the_exponential_mean_of_a_long_series_matches_the_plain_recurrence(spark, many_blocks, span):
+    draw, decay, expected = random.Random(4), 1 - 2 / (span + 1), []
+    for series, length in ((None, 3), ("long", 100_000), ("short", 50)):
+        total = weight = 0.0
+        for step in range(length):
+            value = draw.randrange(1000) if step % 11 else None
+            if value is not None:
+                total, weight = total * decay + value, weight * decay + 1
+            expected.append((series, step, value, total / weight if weight else None))
+    rows = small_frame(spark, [row[:3] for row in expected[::-1]], "series string, step int, value int")
+    assert_same_rows(with_exponential_mean(rows, ["series"], ["step"], "value", span, "mean"), expected)

@@ -9,8 +9,9 @@ holds a third of the table, or all of it, is spread over the cluster like any ot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -130,6 +131,48 @@ def with_known_neighbours(
     )
 
 
+def with_recurrence(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], factor: Column, **terms: Column
+) -> DataFrame:
+    """For each term add `<name>`: the term plus `factor` times the previous row's result, or 0 before the first.
+
+    Each block is run through once as if it started from 0, keeping the product of its factors so far. The same
+    recurrence over the ends of the blocks then gives their true starting values, which enter by that product. The work
+    is linear in the rows. Neither factors nor terms may be null.
+    """
+    blocks = _one_task_each(_ordered_blocks(rows, group_by, order_by))
+    local = materialize(_run_through(blocks.withColumns({"_product": factor, **terms}), _PIECE, "_row", [*terms]))
+    ends = local.groupBy(*_PIECE).agg(*[F.max_by(name, "_row").alias(name) for name in ("_product", *terms)])
+    spanning = ends.withColumn("_blocks", F.count("*").over(Window.partitionBy("_group"))).where("_blocks > 1")
+    starts = _run_through(spanning, ["_group"], "_block", [*terms]).select(
+        *_PIECE, *[F.lag(name).over(_across()).alias(f"_start_{name}") for name in terms]
+    )
+    results = [(F.col(name) + F.col("_product") * or_else(f"_start_{name}", 0.0)).alias(name) for name in terms]
+    # Only a block's first and last group can span blocks, so there are two starts per block at most.
+    return local.join(F.broadcast(starts), _PIECE, "left").select(*rows.columns, *results)
+
+
+def _run_through(rows: DataFrame, run: Sequence[str], order: str, terms: Sequence[str]) -> DataFrame:
+    """Turn the factors in `_product` into their running product, and the terms into their recurrence, per run."""
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = dict.fromkeys(["_product", *terms], 0.0)
+        for batch in batches:
+            opens, factors = batch["_opens"].to_pylist(), batch["_product"].to_numpy().tolist()
+            for name, value in reached.items():
+                start = float(name == "_product")
+                amounts = [0.0] * len(batch) if name == "_product" else batch[name].to_numpy().tolist()
+                values = [value := (start if new else value) * a + b for new, a, b in zip(opens, factors, amounts)]
+                batch = batch.set_column(batch.column_names.index(name), name, pa.array(values, pa.float64()))
+                reached[name] = value
+            yield batch
+
+    doubles = {name: F.col(name).cast("double") for name in ("_product", *terms)}
+    opens = F.row_number().over(Window.partitionBy(*run).orderBy(order)) == 1
+    in_order = rows.withColumns({**doubles, "_opens": opens}).sortWithinPartitions(*run, order)
+    return in_order.mapInArrow(advance, in_order.schema).drop("_opens")
+
+
 def _ordered_blocks(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Sort into blocks. Their bounds come from a sample, so they are fixed by a checkpoint before reuse."""
     order = [*group_by, *order_by]

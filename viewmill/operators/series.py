@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import percent, record
+from viewmill.functions.columns import or_else, percent, present, ratio
+from viewmill.operators.ordering import with_recurrence
 
 
 def rolling_mean(
@@ -23,17 +24,18 @@ def rolling_mean(
     return F.when(F.count(value).over(frame) >= (min_rows or size), F.avg(value).over(frame))
 
 
-def exponential_mean(value: str, series: WindowSpec, span: float) -> Column:
-    """The mean of this and earlier values, each weighing 1 - 2 / (span + 1) times the next."""
+def with_exponential_mean(
+    rows: DataFrame, series_keys: Sequence[str], order_by: Sequence[str], value: str, span: float, name: str
+) -> DataFrame:
+    """Add the mean of this and all earlier values, each weighing 1 - 2 / (span + 1) times the next.
+
+    Null values are passed over. The work is linear, and a series of any length is spread over the cluster.
+    """
     if span <= 1:
         raise ValueError("span must exceed 1")
-    decay = 1 - 2 / (span + 1)
-    return F.aggregate(
-        F.collect_list(value).over(series.rowsBetween(Window.unboundedPreceding, 0)),
-        record(total=0.0, weight=0.0),
-        lambda state, item: record(total=state["total"] * decay + item, weight=state["weight"] * decay + 1),
-        lambda state: F.try_divide(state["total"], state["weight"]),
-    )
+    decay = F.when(present(value), 1 - 2 / (span + 1)).otherwise(1.0)
+    sums = with_recurrence(rows, series_keys, order_by, decay, _total=or_else(value, 0), _weight=present(value))
+    return sums.select(*rows.columns, ratio("_total", "_weight").alias(name))
 
 
 def detrended(value: str, series: WindowSpec, size: int) -> Column:

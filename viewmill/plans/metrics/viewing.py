@@ -13,7 +13,7 @@ from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import equal_part, with_position, with_running_totals
 from viewmill.operators.quantiles import describe
 from viewmill.operators.reshaping import crosstab
-from viewmill.operators.series import detrended, exponential_mean, rolling_mean, yearly_change_pct
+from viewmill.operators.series import detrended, rolling_mean, with_exponential_mean, yearly_change_pct
 from viewmill.sources.raw import load
 
 # The time zone of each market; events from anywhere else stay in UTC.
@@ -108,12 +108,12 @@ def daily_minutes_trend(spark: SparkSession, data_dir: str, *, span_days: int =
     )
     series = Window.partitionBy("country").orderBy("event_date")
     return project(
-        days,
-        "*",
+        with_exponential_mean(days, ["country"], ["event_date"], "total_minutes", span_days, "smoothed"),
+        *days.columns,
         change=F.col("total_minutes") - F.lag("total_minutes").over(series),
         running_total=F.sum("total_minutes").over(series),
         rolling_mean=rolling_mean("total_minutes", series, span_days),
-        smoothed=exponential_mean("total_minutes", series, span_days),
+        smoothed="smoothed",
         detrended=detrended("total_minutes", series, 3),
         yearly_change_pct=yearly_change_pct("total_minutes", ["country"], "event_date"),
     )
