@@ -43,14 +43,14 @@ def library(ranks, pattern=SPLIT_PATTERN):
 
 
 @pytest.fixture(scope="module")
-def tokenizer(spark):
-    return Tokenizer(spark, public_ranks())
+def tokenizer():
+    return Tokenizer(public_ranks())
 
 
 @pytest.mark.parametrize("name, shard_bytes", [("byte_bpe_50k", 2**25), ("byte_bpe_multi_50k", 40)])
 def test_odd_texts_get_the_ids_of_the_library_and_come_back_whole(spark, name, shard_bytes):
     ranks = public_ranks(name)
-    tokenizer, expected = Tokenizer(spark, ranks), library(ranks)
+    tokenizer, expected = Tokenizer(ranks), library(ranks)
     encoded = documents(spark, enumerate(ODD_TEXTS)).withColumn("ids", tokenizer.encode("text", shard_bytes))
     rows = encoded.withColumn("back", tokenizer.decode("ids")).collect()
     assert len(rows) == len(ODD_TEXTS)

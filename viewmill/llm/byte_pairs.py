@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from viewmill.functions.columns import ColumnOrName, as_column
@@ -26,7 +26,7 @@ from viewmill.llm.words import offsets, slices
 # The split pattern of the public GPT-2 vocabulary: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bounds the broadcast. Public vocabularies have a quarter of a million tokens at most.
+# Bounds what is sent to the executors. Public vocabularies have a quarter of a million tokens at most.
 MAX_TOKENS = 2**21
 
 _DECODED_ROWS = 256
@@ -76,13 +76,13 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class Tokenizer:
-    """Column functions for one vocabulary, which is sent to each executor once.
+    """Column functions for one vocabulary, which travels with them.
 
     They work on any table, also an empty one, and leave its other columns alone. Repeated rows get equal results.
     """
 
-    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.vocabulary = spark.sparkContext.broadcast(Vocabulary.from_ranks(ranks))
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+        self.vocabulary = Vocabulary.from_ranks(ranks)
         self.pattern = regex.compile(pattern)
         if self.pattern.groups:
             raise ValueError("The split pattern must not have capturing groups")
@@ -99,7 +99,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for shard in _split_in_shards(batches, pattern, shard_bytes):
-                yield from _encode_shard(shard, vocabulary.value)
+                yield from _encode_shard(shard, vocabulary)
 
         return token_ids(as_column(text).cast("binary"))
 
@@ -113,7 +113,7 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def token_bytes(batch: pa.Array) -> pa.Array:
             starts = range(0, max(len(batch), 1), _DECODED_ROWS)
-            return pa.concat_arrays([vocabulary.value.decode(batch.slice(at, _DECODED_ROWS)) for at in starts])
+            return pa.concat_arrays([vocabulary.decode(batch.slice(at, _DECODED_ROWS)) for at in starts])
 
         return token_bytes(ids)
 

@@ -130,7 +130,7 @@ def token_report(spark: SparkSession, data_dir: str, ranks_file: str | None = No
 
     The vocabulary defaults to `byte_bpe_50k.tiktoken` in the folder that the variable TOKENIZER_DIR names.
     """
-    tokenizer = Tokenizer(spark, read_ranks(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    tokenizer = Tokenizer(read_ranks(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     return project(
         project(_documents(spark, data_dir), "doc_id", ids=tokenizer.encode("text")),
         "doc_id",
