@@ -1,5 +1,6 @@
 import random
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +71,43 @@ def test_texts_without_a_letter_are_undetermined_and_long_ones_are_read_to_the_e
     assert late.lang_pred == "far"
 
 
+def test_fit_and_prediction_agree_with_dense_kernel_ridge_regression(spark):
+    # Texts this short are their own passages, so every example is a landmark and the regression is exact.
+    labelled = {text[:15]: lang for _, text, lang in LABELLED[:30]}
+    unseen = [sentence(lang, -1, 12) for lang in SYLLABLES]
+    fitted = fit_language_model(documents(spark, labelled.items(), "text string, lang string"), landmarks=30)
+
+    def dense_kernel(texts):
+        def grams(text):
+            spaced = f" {' '.join(text.split())} "
+            return {spaced[at : at + n] for n in range(1, 5) for at in range(len(spaced) - n + 1)}
+
+        pairs = [[(grams(text), grams(other)) for other in labelled] for text in texts]
+        return np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for a, b in row] for row in pairs])
+
+    indicators = np.array([*labelled.values()])[:, None] == np.array(fitted.languages)
+    scores = dense_kernel(unseen) @ np.linalg.solve(dense_kernel(labelled) + 0.1 * np.eye(30), indicators)
+    found = predictions(spark, fitted, *unseen)
+    assert [guess.lang_pred for guess in found] == [fitted.languages[best] for best in scores.argmax(axis=1)]
+    assert [guess.score for guess in found] == pytest.approx(scores.max(axis=1).clip(0, 1), abs=2e-4)
+
+
+def test_long_texts_can_be_landmarks(spark):
+    ending = "qz xj"
+    rows = [(0, f"{sentence('open', 0, 3000)} {ending}", "open")]
+    known = fit_language_model(documents(spark, rows, SCHEMA)).grams
+    assert set(gram_presence(pa.array([ending]), 4, character_classes())[0].items) <= set(known)
+
+
+def test_a_very_long_text_of_varied_prose_scores_like_its_pieces_and_stays(spark, model):
+    draw = random.Random(0)
+    rare_words = ["".join(draw.choices(ascii_lowercase, k=7)) for _ in range(11_000)]
+    novel = " ".join(f"{sentence('open', word, 8)} {word}" for word in rare_words)
+    whole, piece = predictions(spark, model, novel, novel[:2000])
+    assert len(novel) > 500_000 and whole.lang_pred == "open" and whole.score == pytest.approx(piece.score, abs=0.03)
+    assert keep_languages(documents(spark, [(1, novel)]), model).count() == 1
+
+
 def test_the_filter_keeps_rows_as_they_are(spark, model):
     rows = [(1, sentence("open", 1)), (1, sentence("open", 1)), (None, sentence("far", 2)), (3, None), (4, "这是一个句子")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -6,6 +6,9 @@ solution to the span of a few hundred landmark texts, and each language is regre
 
 The kernel is a product of presence matrices, so `K(texts, landmarks) @ coefficients` is computed from the right: the
 landmarks are folded into the coefficients once, and a batch of texts is then scored by one product.
+
+The longer a text, the more n-grams it holds that no landmark has, and the lower all its kernels are. A text is
+therefore scored window by window, and the scores of all its windows are pooled.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from viewmill.operators.ordering import top_per_group
 from viewmill.sources.storage import Stage, scratch
 
 UNDETERMINED = "und"
+WINDOW_CHARACTERS = 2000
 
 # A row number and the hash of an n-gram share 32 bits, which leaves two million values for the hash.
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
@@ -39,7 +43,6 @@ _COMBINING_MARKS = [code for code in range(0x3100) if unicodedata.category(chr(c
 
 # Each sampled text also lends passages of these lengths, from which the model learns what short texts look like.
 _PASSAGE_CHARACTERS = (16, 64)
-_LONGEST_LANDMARK = 4000
 _FITTING_TASKS = 8
 
 
@@ -65,7 +68,8 @@ def fit_language_model(
     """Learn from the `text` and `lang` of at most `texts_per_language` distinct texts of each language.
 
     The sample is drawn by a hash of the text, so it does not depend on ids, order, repeats or other columns. Rows
-    without a language or without a letter are passed over; if none remains, the model knows no language.
+    without a language or without a letter are passed over; if none remains, the model knows no language. Texts of any
+    length are read whole, and any of them may become a landmark.
     """
     if landmarks > SLICE_ROWS:
         raise ValueError(f"At most {SLICE_ROWS} landmarks are supported")
@@ -74,9 +78,8 @@ def fit_language_model(
         if not languages:
             return LanguageModel((), longest_gram, np.empty(0, np.uint32), np.empty((0, 0), np.float32))
         examples = stage(_with_passages(sample, seed))
-        short_enough = examples.where(F.length("text") <= _LONGEST_LANDMARK)
-        drawn = top_per_group(short_enough, ["lang"], ["draw"], landmarks // len(languages), "rank")
-        anchors, _ = gram_presence(drawn.toArrow()["text"].sort().combine_chunks(), longest_gram, character_classes())
+        drawn = top_per_group(examples, ["lang"], ["draw"], landmarks // len(languages), "rank")
+        anchors = _presence_of(drawn, longest_gram)
         moments = _moments(examples, anchors, languages, longest_gram)
 
     gram_matrix, targets = moments[:, : anchors.height], moments[:, anchors.height :]
@@ -86,9 +89,12 @@ def fit_language_model(
     return LanguageModel(languages, longest_gram, anchors.columns(), weights.astype(np.float32))
 
 
-def predict_language(text: ColumnOrName, model: LanguageModel) -> Column:
+def predict_language(text: ColumnOrName, model: LanguageModel, window: int = WINDOW_CHARACTERS) -> Column:
     """A struct with the `lang_pred` of the whole text and its `score`, the regression's estimate that it is right.
 
+    A text is cut into equal windows of at most `window` characters, each of which counts by its number of distinct
+    n-grams, so the score does not fall with length.
+
     Text in a script that the model never saw scores near 0. A null text, one without a letter, and any text under a
     model that knows no language give `und` with score 0. Of tied languages the alphabetically first wins.
     Only this column is read and each row is judged alone, so repeated rows agree and an empty table stays empty.
@@ -98,9 +104,8 @@ def predict_language(text: ColumnOrName, model: LanguageModel) -> Column:
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         classes, names = character_classes(), pa.array([*model.languages, UNDETERMINED])
         for texts in columns:
-            for rows in slices(texts, 2**19):
-                presence, has_letter = gram_presence(texts[rows], model.longest_gram, classes)
-                scores = presence.times(model.grams, model.weights) / _norms(presence)
+            for rows in slices(texts, 2**22):
+                scores, has_letter = _pooled_scores(texts[rows], model, window, classes)
                 scores = np.column_stack([scores, np.where(has_letter, -np.inf, np.inf)])
                 score = np.where(has_letter, scores.max(axis=1).clip(0, 1).round(4), 0.0)
                 yield pa.StructArray.from_arrays([names.take(scores.argmax(axis=1)), score], ["lang_pred", "score"])
@@ -156,6 +161,37 @@ def character_classes() -> np.ndarray:
     return classes
 
 
+def _pooled_scores(texts: pa.Array, model: LanguageModel, window: int, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's score for every language, and whether it has a letter. Windows without one have no say."""
+    pieces, owners = [], []
+    for row, text in enumerate(texts.fill_null("").to_pylist()):
+        count = -(-len(text) // window)
+        pieces += [text[len(text) * piece // count : len(text) * (piece + 1) // count] for piece in range(count)]
+        owners += [row] * count
+    windows = pa.array(pieces, pa.large_string())
+    sums, weights = np.zeros((len(texts), len(model.languages))), np.zeros((len(texts), 1))
+    for rows in slices(windows, 2**19):
+        presence, has_letter = gram_presence(windows[rows], model.longest_gram, classes)
+        weight = (presence.sizes() * has_letter)[:, None]
+        np.add.at(sums, owners[rows], weight * presence.times(model.grams, model.weights) / _norms(presence))
+        np.add.at(weights, owners[rows], weight)
+    return sums / weights.clip(1), weights[:, 0] > 0
+
+
+def _presence_of(landmarks: DataFrame, longest_gram: int) -> Presence:
+    """Tasks find the n-grams, so what is fetched of a landmark is bounded by the number of hashes, not by its text."""
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = character_classes()
+        for batch in sliced_batches(batches, 2**19):
+            presence, _ = gram_presence(batch["text"], longest_gram, classes)
+            yield pa.record_batch({"draw": batch["draw"].take(presence.rows), "gram": presence.items.astype(np.int32)})
+
+    found = landmarks.select("text", "draw").mapInArrow(grams, "draw long, gram int").toArrow()
+    draws, rows = np.unique(found["draw"], return_inverse=True)
+    return Presence.of((found["gram"].to_numpy() << _ROW_BITS | rows).astype(np.uint32), _ROW_BITS, len(draws))
+
+
 def _sample(
     labelled: DataFrame, size: int, most_languages: int, seed: int, stage: Stage
 ) -> tuple[DataFrame, tuple[str, ...]]:
