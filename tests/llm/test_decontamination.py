@@ -1,11 +1,13 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from viewmill.llm import decontamination
-from viewmill.llm.decontamination import drop_contaminated, flag_contamination
+from viewmill.llm.decontamination import benchmark_matches, drop_contaminated, flag_contamination
 from viewmill.llm.templates import NAME, NUMBER, UNIT, WORD, read_twice
 
 RACE = "{0} runs {2} {4} a day and {1} runs {3} {4}. After {5} days, how many more {4} has {6} run than {7}?"
@@ -41,7 +43,8 @@ CASES = {
     " extra ".join(" ".join(PASSAGE.split()[at : at + 10]) for at in range(0, 40, 10)): (2, "verbatim"),
     f"{prose('long', 300_000)} {PASSAGE}": (2, "verbatim"),
     within_prose("what is the capital of freedonia"): (3, "verbatim"),
-    within_prose("What is the capital of France? Yes or no?"): None,
+    within_prose("What is the capital of France?"): None,
+    within_prose("yes or no"): (4, "verbatim"),
     prose("nameless", 20): (None, "verbatim"),
     " ; ".join(map(str, range(100, 120))): None,
     prose("clean", 500): None,
@@ -90,13 +93,97 @@ def test_short_and_number_dense_questions_are_caught_with_other_values(spark):
         "Find the mean of 2, 4, 6, 8, 10, 12, 14, 16, 18.": (2, "template", 13),
         "Find the mean of 2, 4, 6, 8, 10, 12, 14, 16.": (None, None, 0),
         "2, 4, 6, 8, 10, 12 and 14, 16, 18, 20, 22, 24": (None, None, 0),
-        table + ", ".join(map(str, range(50, 70))): (4, "template", 15),
+        table + ", ".join(map(str, range(50, 70))): (4, "template", 30),
     }
     docs = documents(spark, enumerate(map(within_prose, cases)))
     found = sorted(flag_contamination(docs, benchmark(spark, enumerate(items))).collect())
     assert [(row.item_id, row.match, row.n_matched) for row in found] == list(cases.values())
 
 
+def best_matches(spark, items, texts):
+    found = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    return [(row.item_id, row.match) if row.contaminated else None for row in sorted(found.collect())]
+
+
+def test_very_short_items_unspaced_scripts_and_numbers_that_are_equal_by_chance(spark):
+    apples = "{} has {} apples and buys {} more at the market. How many apples does he have now?"
+    unspaced = "小明有{}个苹果，又在市场买了{}个，共几个？"
+    items = ["Who wrote Hamlet?", "Defenestration", unspaced.format(3, 4), apples.format("Tom", 3, 3)]
+    cases = {
+        within_prose("Who wrote Hamlet?"): (0, "verbatim"),
+        within_prose("Who wrote Macbeth?"): None,
+        within_prose("(defenestration)"): (1, "verbatim"),
+        f"今天的练习题是{items[2]}请认真回答": (2, "verbatim"),
+        f"今天的练习题是{unspaced.format(12, 9)}": (2, "template"),
+        "小明今天在市场卖了很多个苹果": None,
+        within_prose(apples.format("Ann", 5, 7)): (3, "template"),
+    }
+    assert best_matches(spark, items, cases) == list(cases.values())
+
+
+def test_an_instruction_that_many_items_share_is_no_evidence_and_multiplies_nothing(spark, monkeypatch):
+    instruction, reading = prose("instruction", 15), prose("reading", 80)
+    items = [f"{instruction} {prose(number, 3 + number % 20)}" for number in range(100)]
+    items += [f"{reading} {prose(-number, 9)}" for number in range(1, 9)]
+    cases = {f"{instruction} {prose(f'other {number}', 30)}": None for number in range(200)}
+    cases |= {within_prose(items[number]): (number, "verbatim") for number in (40, 59, 103)}
+    cases |= {" ".join(items[59].split()[:17]): None, within_prose(reading): (100, "verbatim")}
+    joined, align = [], decontamination._alignments
+
+    def count_and_align(met, evidence):
+        joined.append(met.count())
+        return align(met, evidence)
+
+    monkeypatch.setattr(decontamination, "_alignments", count_and_align)
+    assert best_matches(spark, items, cases) == list(cases.values())
+    assert joined[0] < 25 * len(cases)
+
+
+def test_templates_agree_with_trying_every_offset(spark):
+    draw = random.Random(2)
+    fillers = {"number": list("23456"), "name": ["Al", "Bo", "Cy"], "unit": ["kg", "miles", "hours"]}
+    kinds = {value: kind for kind, values in fillers.items() for value in values}
+
+    def question(seed):
+        words = prose(seed, draw.randint(2, 16)).split()
+        return [token for word in words for token in [word, draw.choice([*kinds])][: draw.randint(1, 2)]]
+
+    def variant(item):
+        swaps = {old: new for values in fillers.values() for old, new in zip(values, draw.sample(values, len(values)))}
+        slips = [draw.choice(fillers.get(kinds.get(token), ["typo"])) for token in item]
+        changed = [slip if draw.random() < 0.06 else swaps.get(token, token) for token, slip in zip(item, slips)]
+        return ["before", *changed, "after"]
+
+    def is_sound(pairs):
+        slots = [pair for pair in pairs if pair[0] in kinds]
+        numbers = [pair for pair in slots if kinds[pair[0]] == "number"]
+        conflicts = sum(
+            weight * (2 * len(changes) - sum(len(set(side)) for side in zip(*changes)))
+            for weight, changes in ((0.125, set(numbers)), (1, set(slots) - set(numbers)))
+        )
+        words = len(pairs) - len(slots)
+        enough = words >= max(min(len(pairs), 8) / 2 - 1, 2) and words + 3 * len(numbers) >= 6
+        return enough and conflicts <= 0.15 * len(slots)
+
+    def holds(doc, item):
+        width, covered = min(8, len(item)), set()
+        for offset in range(-len(item), len(doc)):
+            pairs = {at: (token, doc[at + offset]) for at, token in enumerate(item) if 0 <= at + offset < len(doc)}
+            alike = {at for at, (old, new) in pairs.items() if kinds.get(old, old) == kinds.get(new, new)}
+            places = set().union(*filter(alike.issuperset, (range(start, start + width) for start in alike)))
+            if is_sound([pairs[at] for at in places]) or all(len(set(pairs[at])) == 1 for at in places):
+                covered |= places
+        return len(covered) >= min(13, len(item))
+
+    items = [question(seed) for seed in range(25)]
+    docs = [variant(item) for item in items * 8]
+    expected = {(row, number) for row, doc in enumerate(docs) for number, item in enumerate(items) if holds(doc, item)}
+    texts, questions = (enumerate(map(" ".join, rows)) for rows in (docs, items))
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, questions)).collect()
+    assert 50 < len(expected) < 170
+    assert {(row.id_key, row.item_id) for row in found} == expected
+
+
 def test_clean_rows_stay_even_if_repeated_or_without_an_id(spark):
     rows = [(1, PASSAGE), (1, PASSAGE), (1, "clean"), (1, "clean"), (None, PASSAGE), (None, "nameless"), (2, "")]
     kept = drop_contaminated(with_clashing_columns(documents(spark, rows)), benchmark(spark))

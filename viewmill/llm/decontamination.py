@@ -2,9 +2,12 @@
 
 Items and documents are cut into windows of tokens, as they stand and as templates, and joined on the hashes of those
 windows. Template matches at one offset between a document and an item form an alignment, which counts only if its
-slots are filled consistently: what is one value in the item must be one value in the document, and the reverse. It
+slots are filled consistently: what is one name or unit in the item must be one in the document, and the reverse. It
 must also hold a few literal words, as slots alone would match any table of figures.
 
+A window that many items share, such as one of a common instruction, is joined for the first of them only. For the
+others it is looked up where their own windows have matched, so documents are never paired with all those items.
+
 A Bloom filter of the items' windows, of bounded size, keeps nearly all of the corpus out of the join. It never hides a
 match, and a benchmark that overfills it costs time but nothing else.
 """
@@ -16,15 +19,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewmill.functions.arrow import from_matrix
 from viewmill.functions.columns import or_else, ratio, record
 from viewmill.llm.rows import ROW_KEY, keyed, without
 from viewmill.llm.templates import NUMBER, WORD, Tokens, read_twice
-from viewmill.llm.words import sliced_batches, window_hashes, window_starts
+from viewmill.llm.words import scramble, sliced_batches, window_hashes, window_starts
 from viewmill.operators.frames import project, summarise, totals
+from viewmill.operators.joins import lookup
 from viewmill.sources.storage import scratch, stage
 
 # The filter has at most 2 ** 28 bits, which is 32 MB. Its probes read a window's hash from these bits upward.
@@ -33,20 +37,34 @@ _PROBES = (0, 18, 36)
 
 _WINDOWS = "window long, templated boolean, position long, slots array<long>"
 
+# The lowest bits of a slot's value hold its kind.
+_KIND_BITS = 3
+
+# A question is varied by its numbers, so each supports a template as much as this many literal words do.
+_WORDS_PER_NUMBER = 3
+
+# Two numbers of an item are often equal by chance, so a conflict between numbers counts this little.
+_NUMBER_CONFLICT = 0.125
+
 
 @dataclass(frozen=True)
 class Evidence:
     """A document holds an item if matching windows of `window` tokens cover `min_tokens` of it, or all of a shorter.
 
-    An item of fewer tokens than a window must occur whole, and verbatim unless it has a number: with only another name
-    it is another question. One under `shortest_item` tokens says too little to be looked for. `min_consistency` is the
-    share of an alignment's slots that must be free of conflict.
+    Every item with a token is looked for, however short. A template alignment of any length needs `min_support` from
+    its literal words and numbers, since a few words around another name make another question. `min_consistency` is
+    the share of its slots that must be free of conflict.
+
+    Text that more than `max_sharing` different items have in common says little about any of them. The item's other
+    windows must then reach `min_tokens` by themselves, or all match, unless `min_shared_tokens` are covered anyway.
     """
 
     window: int = 8
     min_tokens: int = 13
-    shortest_item: int = 5
+    min_support: int = 6
     min_consistency: float = 0.85
+    max_sharing: int = 3
+    min_shared_tokens: int = 50
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -56,13 +74,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
     of the item's tokens found. Case and punctuation do not matter.
     """
     with scratch(docs.sparkSession) as step:
-        items = step(_item_windows(benchmark, evidence))
+        items = step(_with_sharing(step(_item_windows(benchmark, evidence)), evidence))
         met = _matching_windows(step(_document_windows(docs, items)), items)
-        aligned = _alignments(met).where(F.col("consistency") >= evidence.min_consistency)
-        windows = project(aligned, *ROW_KEY, "item", "templated", start=F.explode("starts"))
-        found = summarise(windows, *ROW_KEY, "item", "templated", starts=F.sort_array(F.collect_set("start")))
-        covered = found.withColumn("n_matched", _covered_tokens(F.col("starts"), F.col("item.width")))
-        enough = covered.where(F.col("n_matched") >= F.least("item.n_tokens", F.lit(evidence.min_tokens)))
+        windows = _alignments(met, evidence).select(*ROW_KEY, "item", "templated", F.inline("starts"))
+        covered = summarise(windows, *ROW_KEY, "item", "templated", n_matched=_covered(), n_own=_covered("is_own"))
+
+        def reaches(found: str, possible: str) -> Column:
+            return F.col(found) >= F.least(possible, F.lit(evidence.min_tokens))
+
+        is_telling = reaches("n_own", "item.n_own") | (F.col("n_matched") >= evidence.min_shared_tokens)
+        enough = covered.where(reaches("n_matched", "item.n_tokens") & is_telling)
         match = record(
             match=F.when(F.col("templated"), "template").otherwise("verbatim"),
             n_matched=F.col("n_matched"),
@@ -77,7 +98,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
     The best match is that of most tokens, and on a tie that of the smallest item id; a clean document has nulls and
     zeros there. Null and empty texts match nothing on either side. Repeated rows get the same verdict, a repeated item
-    counts once, and ids may be null. An empty benchmark leaves all documents clean. Other columns are ignored.
+    counts once, and ids may be null. An empty benchmark leaves all documents clean. Other columns are ignored. Texts
+    and items of any length are read whole.
     """
     matches = benchmark_matches(docs, benchmark, evidence)
     best = F.min(F.struct(-F.col("n_matched"), "item_id", "match", "n_matched", "coverage"))
@@ -102,32 +124,49 @@ def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     def of_width(tokens: Tokens, templated: bool, width: int, ids: pa.Array) -> pa.RecordBatch:
         starts, lengths = window_starts(tokens.owners, width), np.diff(tokens.bounds)
         starts = starts[np.minimum(lengths, evidence.window)[tokens.owners[starts]] == width]
-        if templated and width < evidence.window:
-            numbers_before = np.append(0, np.cumsum(tokens.kinds == NUMBER))
-            starts = starts[numbers_before[starts + width] > numbers_before[starts]]
         row = tokens.owners[starts]
-        item = {"item_id": ids.take(row), "n_tokens": lengths[row], "width": np.full(len(row), width)}
-        hashes = window_hashes(tokens.symbols(), width)[starts]
-        return pa.record_batch(_windows(tokens, templated, width, starts, hashes) | item)
+        windows = _windows(tokens, templated, width, starts, window_hashes(tokens.symbols(), width)[starts])
+        wordings = np.zeros(len(ids), np.uint64)
+        np.add.at(wordings, row, scramble((windows["window"] + windows["position"]).view(np.uint64)))
+        item = {"item_id": ids.take(row), "wording": wordings[row].view(np.int64), "n_tokens": lengths[row]}
+        return pa.record_batch(windows | item | {"width": np.full(len(row), width)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             verbatim, template = read_twice(batch["text"])
-            for width in range(min(evidence.shortest_item, evidence.window), evidence.window + 1):
+            for width in range(1, evidence.window + 1):
                 yield of_width(template, True, width, batch["item_id"])
                 yield of_width(verbatim, False, width, batch["item_id"])
 
     items = project(benchmark, item_id=F.col("item_id").cast("long"), text=F.make_valid_utf8("text")).distinct()
     return project(
-        items.mapInArrow(cut, f"{_WINDOWS}, item_id long, n_tokens long, width long"),
+        items.mapInArrow(cut, f"{_WINDOWS}, item_id long, wording long, n_tokens long, width long"),
         "window",
         "templated",
-        item=F.struct("item_id", "n_tokens", "width"),
+        item=F.struct("item_id", "wording", "n_tokens", "width"),
         item_position="position",
         item_slots="slots",
     )
 
 
+def _with_sharing(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """Say which windows are an item's own, how many tokens those cover, and which windows seed alignments.
+
+    Items of equal wording count as one. If all of an item's windows are shared, its least shared ones are its own.
+    """
+    has_word = ~F.col("templated") | F.array_contains("item_slots", 0)
+    uses = summarise(items, "window", "templated", sharing=F.count_distinct("item.wording"), first=F.min("item"))
+    least = F.min(F.when(has_word, F.col("sharing"))).over(Window.partitionBy("item", "templated"))
+    is_own = ~has_word | (F.col("sharing") <= F.greatest(least, F.lit(evidence.max_sharing)))
+    judged = lookup(items, uses, ["window", "templated"], "inner").withColumn("is_own", is_own)
+    return project(
+        judged.join(summarise(judged, "item", "templated", n_own=_covered("is_own")), ["item", "templated"]),
+        *("window", "templated", "item_position", "item_slots", "is_own"),
+        is_seed=has_word & (F.col("is_own") | (F.col("item") == F.col("first"))),
+        item=F.col("item").withField("n_own", F.col("n_own")),
+    )
+
+
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The windows of the documents that the filter cannot rule out."""
     known = totals(items, windows=F.count("*"), shapes=F.collect_set(F.struct("templated", "item.width")))
@@ -149,39 +188,39 @@ def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _windows(tokens: Tokens, templated: bool, width: int, starts: np.ndarray, hashes: np.ndarray) -> dict:
-    """`slots` has the value of each token of a template window that is a slot, and 0 for the others."""
+    """`slots` has the value and kind of each token of a template window that is a slot, and 0 for the others."""
     places = starts[:, None] + np.arange(width if templated else 0)
+    kinds, values = tokens.kinds[places], tokens.values[places].view(np.int64)
     return {
         "window": hashes.view(np.int64),
         "templated": np.full(len(starts), templated),
         "position": starts - tokens.bounds[tokens.owners[starts]],
-        "slots": from_matrix(np.where(tokens.kinds[places] == WORD, 0, tokens.values[places].view(np.int64))),
+        "slots": from_matrix(np.where(kinds == WORD, 0, values & ~_KIND_BITS | kinds)),
     }
 
 
 def _matching_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Pair the windows of documents with the equal ones of items.
 
-    A window of nothing but slots is looked up only at the offsets where one with a word has matched. It could count
-    nowhere else, and a join on its hash alone would pair all tables of figures with each other.
+    A window that is no seed is looked up only at the offsets where a seed has matched. A join on its hash alone would
+    pair all tables of figures with each other, and all texts that quote an instruction with all items that have it.
     """
-    wordless = F.col("templated") & ~F.array_contains("item_slots", 0)
-    worded = windows.join(items.where(~wordless), ["window", "templated"])
-    offsets = project(worded.where("templated"), *ROW_KEY, "item", offset=F.col("position") - F.col("item_position"))
-    expected = offsets.distinct().join(items.where(wordless), "item")
+    seeded = lookup(windows, items.where("is_seed"), ["window", "templated"], "inner")
+    offsets = project(seeded, *ROW_KEY, "item", "templated", offset=F.col("position") - F.col("item_position"))
+    expected = lookup(offsets.distinct(), items.where("not is_seed"), ["item", "templated"], "inner")
     placed = expected.withColumn("position", F.col("offset") + F.col("item_position")).drop("offset")
-    return worded.unionByName(placed.join(windows, [*ROW_KEY, "position", "window", "templated"]))
+    return seeded.unionByName(placed.join(windows, [*ROW_KEY, "position", "window", "templated"]))
 
 
-def _alignments(met: DataFrame) -> DataFrame:
-    """Group matches by their offset. A group has one entry per window of the item at most, whatever the document.
+def _alignments(met: DataFrame, evidence: Evidence) -> DataFrame:
+    """Group matches by their offset, and keep the sound groups. Each has one entry per window of the item at most.
 
     A template is aligned both whole and by its windows of prose alone, so that conflicts within a table of figures do
     not hide the question around it.
     """
 
     def suffice(words: Column) -> Column:
-        return 2 * F.size(words) + 2 >= F.col("item.width")
+        return F.size(words) >= F.greatest(F.col("item.width") / 2 - 1, F.lit(2))
 
     def filling(value: Column, index: Column) -> Column:
         return record(place=F.col("item_position") + index, change=record(old=value, new=F.col("slots")[index]))
@@ -192,17 +231,35 @@ def _alignments(met: DataFrame) -> DataFrame:
     aligned = summarise(
         met.withColumn("whole", F.explode(ways)),
         *(*ROW_KEY, "item", "templated", "whole", (F.col("position") - F.col("item_position")).alias("offset")),
-        starts=F.collect_set("item_position"),
+        starts=F.collect_set(F.struct("item_position", "is_own")),
         changes=F.array_distinct(F.flatten(F.collect_set(fillings)))["change"],
         words=F.array_distinct(F.flatten(F.collect_set(words))),
-    ).where(~F.col("templated") | suffice(F.col("words")))
-    pairs, old, new = (F.size(F.array_distinct(values)) for values in ("changes", "changes.old", "changes.new"))
-    return aligned.withColumn("consistency", 1 - ratio(2 * pairs - old - new, F.size("changes"), 0.0))
+    )
+    numbers, others = (
+        F.filter("changes", lambda change: (change["old"].bitwiseAND(_KIND_BITS) == NUMBER) == wanted)
+        for wanted in (True, False)
+    )
+    consistency = 1 - ratio(_NUMBER_CONFLICT * _conflicts(numbers) + _conflicts(others), F.size("changes"), 0.0)
+    support = F.size("words") + _WORDS_PER_NUMBER * F.size(numbers)
+    is_sound = suffice(F.col("words")) & (support >= evidence.min_support) & (consistency >= evidence.min_consistency)
+    return aligned.where(~F.col("templated") | is_sound)
+
+
+def _conflicts(changes: Column) -> Column:
+    """How many of the distinct changes give a value a second replacement, or a replacement a second value."""
+    pairs, old, new = (F.size(F.array_distinct(values)) for values in (changes, changes["old"], changes["new"]))
+    return 2 * pairs - old - new
+
+
+def _covered(counted: str = "true") -> Column:
+    """An aggregate of the tokens of the item that lie in the counted windows."""
 
+    def add(so_far: Column, start: Column) -> Column:
+        end = start + F.col("item.width")
+        return record(tokens=so_far["tokens"] + end - F.greatest(start, so_far["end"]), end=end)
 
-def _covered_tokens(starts: Column, width: Column) -> Column:
-    until_next = F.transform(starts, lambda start, index: F.least(F.get(starts, index + 1) - start, width))
-    return F.aggregate(until_next, F.lit(0).cast("long"), lambda total, tokens: total + tokens)
+    starts, zero = F.sort_array(F.collect_set(F.when(F.expr(counted), F.col("item_position")))), F.lit(0).cast("long")
+    return F.aggregate(starts, record(tokens=zero, end=zero), add)["tokens"]
 
 
 def _bloom_filter(items: DataFrame, bits: int) -> np.ndarray:

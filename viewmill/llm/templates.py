@@ -37,6 +37,10 @@ OPENERS = """
 
 # Symbols, punctuation and currency signs beyond ASCII, which separate tokens just as those within it do.
 _WIDE_PUNCTUATION = "[ -¿×÷ -⃏　-〿]"
+
+# A character, with its marks, of a script that is written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\p{M}*"
+
 _TOKEN_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 
@@ -58,9 +62,10 @@ def read_twice(texts: pa.Array) -> tuple[Tokens, Tokens]:
     """The texts word for word, without case and punctuation, and as templates.
 
     A token that starts with a digit is a number, and one with a capital is a name. Both may run over several tokens,
-    as in "1,250.50" and "Mary Ann", and are then one slot.
+    as in "1,250.50" and "Mary Ann", and are then one slot. In a script without spaces each character is a token.
     """
     spaced = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
     written, folded = split_words(spaced, _TOKEN_BYTES), split_words(pc.utf8_lower(spaced), _TOKEN_BYTES)
     values, owners = folded.hashes(), folded.owners()
     verbatim = Tokens(values, np.zeros(len(values), np.uint8), owners, folded.bounds)
