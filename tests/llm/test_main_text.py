@@ -40,6 +40,37 @@ BARE = f"""<div><a href="/">Home</a> <a href="/x">More</a></div>
 <div><h3>Popular</h3><ul><li><a href="/1">Another story</a><li><a href="/2">Yet another</a></ul></div>
 <div>© Site</div>"""
 
+# Written apart from the training layouts, to measure the extractor on markup that it was not shaped by.
+SITE_LAYOUTS = [
+    """<div id="page"><header id="masthead"><p class="site-title"><a href="/">Blog</a></p><nav>{menu}</nav></header>
+    <div id="primary"><main><article class="post-7 post type-post status-publish tag-reply category-ads">
+    <header class="entry-header"><h1>{title}</h1></header><div class="entry-content"><p>{one}<p>{two}</div>
+    <footer class="entry-footer">Posted in <a href="/c">Things</a></footer></article>
+    <div id="comments" class="comments-area"><ol><li><article class="comment-body"><p>{aside}</article></ol></div>
+    </main></div><footer id="colophon">Proudly hosted</footer></div>""",
+    """<div class="navbar">{menu}</div><div class="container"><div class="row"><div class="col-8"><h1>{title}</h1>
+    <p class="lead">{one}</p><p>{two}</p></div><div class="col-4"><h4>Archive</h4>{menu}</div></div></div>""",
+    """<div role="navigation">{menu}</div><div role="main"><section id="intro"><h1>{title}</h1><p>{one}</p></section>
+    <section id="responses"><p>{two}</p></section></div><div role="contentinfo"><p>© The authors</p></div>""",
+    """<form id="aspnetForm"><div id="top">{menu}</div><div id="content"><h1>{title}</h1><p>{one}</p><p>{two}</p></div>
+    <div id="footer">All rights reserved.</div></form>""",
+    """<header>{menu}</header><main class="layout layout--with-rail"><article class="story paywall"><h1>{title}</h1>
+    <p>{one}</p><div class="dfp-ad"><span>Advertisement</span></div><p>{two}</p></article>
+    <div class="rail"><h2>Most read</h2>{menu}</div></main><footer>{menu}</footer>""",
+    """<table><tr><td colspan=2><a href="/">Club</a><tr><td>{menu}<td><h2>{title}</h2><p>{one}<p>{two}</table>
+    <center>© Club</center>""",
+    """<amp-sidebar>{menu}</amp-sidebar><article><h1>{title}</h1><p>{one}</p>
+    <amp-ad><div fallback><p>{aside}</p></div></amp-ad><p>{two}</p></article><amp-consent><p>{aside}</amp-consent>""",
+    """<div class="css-1x2y"><nav class="css-9a">{menu}</nav><main class="css-7b"><div class="css-3c"><h1>{title}</h1>
+    </div><div class="css-4d"><p>{one}</p></div><div class="css-4d"><p>{two}</p></div></main>
+    <footer class="css-5e"><p>{aside}</p></footer></div>""",
+    """<div id="siteHeader">{menu}</div><div itemprop="articleBody"><h1>{title}</h1><p>{one}</p>
+    <div class="newsletterSignup"><p>Get our letter every week.</p></div><p>{two}</p></div>
+    <div id="disqus_thread"><p>{aside}</p></div>""",
+    """<dialog open><p>{aside}</p></dialog><article><h1>{title}</h1><p>{one}</p><p>{two}</p></article>
+    <section class="related-posts"><article><h3><a href="/x">Another one</a></h3><p>{aside}</p></article></section>""",
+]
+
 
 @pytest.fixture(scope="module")
 def extractor(spark):
@@ -92,6 +123,32 @@ def test_hand_written_layouts_give_their_article(spark, extractor):
     assert extracted(spark, extractor, SEMANTIC, NAMED, BARE) == [article] * 3
 
 
+def test_misleading_names_cost_no_text_and_inline_adverts_go(spark, extractor):
+    a, b, c, d = (f"<p>{prose(seed, 45)}.</p>" for seed in range(4))
+    classes = "has-comments comments-open no-comments category-discussion ad-free sponsored legal social-media".split()
+    adverts = ['<ins class="adsbygoogle">{}</ins>', '<span class="advertisement">{}</span>', "<amp-ad>{}</amp-ad>"]
+    adverts = [advert.format("Buy our things today and save.") for advert in adverts]
+    articles = [
+        *(f'<article class="{name}">{a}{b}{c}{d}</article>' for name in classes),
+        f'<article>{a}{b}<section id="discussion">{c}{d}</section></article>',
+        *(f"<article>{a}{b}{advert}{c}{d}</article>" for advert in adverts),
+        *(f"<article>{a}{b.replace(' ', f' {advert} ', 1)}{c}{d}</article>" for advert in adverts),
+        f'<article>{a}{b}{c}{d}</article><article class="comment"><p>{REMARK} {REMARK}</p></article>',
+        f'<article>{a}{b}{c}{d}</article><section id="discussion"><p>{REMARK} {REMARK}</p></section>',
+    ]
+    framed = [f'<nav><a href="/">Home</a></nav>{article}<footer>© Site</footer>' for article in articles]
+    expected = "\n\n".join(f"{prose(seed, 45)}." for seed in range(4))
+    found = extracted(spark, extractor, *articles, *framed)
+    assert [number for number, text in enumerate(found) if text != expected] == []
+
+
+def test_pages_in_the_style_of_common_site_generators(spark, extractor):
+    menu = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
+    parts = {"menu": menu, "title": "A short title", "one": FIRST, "two": SECOND, "aside": REMARK}
+    found = extracted(spark, extractor, *[layout.format(**parts) for layout in SITE_LAYOUTS])
+    assert found.count(f"A short title\n\n{FIRST}\n\n{SECOND}") >= 0.8 * len(SITE_LAYOUTS)
+
+
 def test_held_out_layouts(spark, extractor):
     rows = composed_pages(spark, 300, seed=1).select("main_text", main_text("html", extractor)).collect()
     wanted, found = ([set(row[side].split("\n\n")) for row in rows] for side in (0, 1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from viewmill.llm.markup import attributes, decoded, tags
@@ -39,11 +40,19 @@ PART_WORDS = {
     "notice": "notice cookie cookies consent gdpr alert popup modal overlay disclaimer paywall",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle banner sponsor sponsored promo promotion",
     "form": "form newsletter subscribe signup login search",
-    "comment": "comment comments reply replies respond responses discussion disqus feedback",
+    "comment": "comment comments reply replies respond disqus",
+    "talk": "discussion responses feedback",
 }
+
+# With one of these, a name says what an element has, lacks or is about, as "has-comments" does, and not what it is.
+MODIFIER_WORDS = frozenset("has have no non with without free open closed enabled disabled category tag topic".split())
+
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 _PART_OF_TAG = {"article": "content", "main": "content", "nav": "menu", "aside": "sidebar", "dialog": "notice"}
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that may belong to the page's own article or to a chapter of it, and that mean comments anywhere later.
+_MAYBE_COMMENT = frozenset({"claim:comment", "claim:talk", "part:talk"})
+_ADVERT_HINT = re.compile("|".join(PART_WORDS["advert"].split()), re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -57,13 +66,18 @@ class Block(NamedTuple):
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An open element with what it inherits, so that no step has to walk up the tree."""
+    """An open element with what it inherits, so that no step has to walk up the tree.
+
+    `container`, `article` and `inset` number the nearest such element. An inset is an inline one named as an advert.
+    """
 
     tag: str = "body"
     block_tag: str = "body"
     ancestry: frozenset[str] = frozenset()
     zone: str = "none"
     container: int = 0
+    article: int = 0
+    inset: int = 0
     in_link: bool = False
     hidden: bool = False
 
@@ -72,9 +86,15 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """The page's visible blocks in order, with references decoded and white space reduced to single spaces."""
     leaves = _leaves(html or "")
     prose: Counter[int] = Counter()
+    # The article element, or 0 for none, in which the page's marked content first amounts to a paragraph.
+    opening = None
     for text, linked, element in leaves:
-        if element.zone.endswith(("none", "content")) and "part:comment" not in element.ancestry:
+        if opening not in (None, element.article) and not _MAYBE_COMMENT.isdisjoint(element.ancestry):
+            element.ancestry, element.zone = element.ancestry | {"part:comment"}, "none>comment"
+        if element.zone.endswith(("none", "content", "contested")) and "part:comment" not in element.ancestry:
             prose[element.container] += len(text) * (1 - linked)
+            if opening is None and prose[element.container] >= 100 and element.zone != "none":
+                opening = element.article
     heaviest = max(prose, key=prose.get, default=None)
     titled = {element.container for _, linked, element in leaves if element.block_tag == "h1" and linked < 1}
     # What a page marks most plainly as its content decides what it means to be outside the marked part.
@@ -84,10 +104,14 @@ def leaf_blocks(html: str | None) -> list[Block]:
     blocks, previous = [], None
     for text, linked, element in leaves:
         placement = f"{mark}:{mark in element.ancestry}"
+        nearest = element.zone.rpartition(">")[2]
+        in_opening = f"opening:{opening and opening == element.article}"
         features = (
             f"tag:{element.block_tag}",
             f"zone:{element.zone}",
-            f"nearest:{element.zone.rpartition('>')[2]}",
+            f"nearest:{nearest}",
+            in_opening,
+            f"{in_opening}:nearest:{nearest}",
             f"zone:{element.zone}:title:{element.block_tag == 'h1'}",
             f"{placement}:heaviest:{element.container == heaviest}",
             f"{placement}:titled:{element.container in titled}",
@@ -107,10 +131,13 @@ def _leaves(html: str) -> list[tuple[str, float, _Element]]:
     stack, open_tags = [_Element(tag="")], Counter()
 
     def end_block() -> None:
-        if text := " ".join("".join(decoded(piece) for piece, _ in pieces).split()):
-            visible = [(len(piece.strip()), element) for piece, element in pieces if not piece.isspace()]
-            linked = sum(size for size, element in visible if element.in_link) / sum(size for size, _ in visible)
-            leaves.append((text, linked, visible[0][1]))
+        """An inset becomes a block of its own, and the text around it stays one."""
+        for _, run in groupby(sorted(pieces, key=_inset_of), _inset_of):
+            run = list(run)
+            if text := " ".join("".join(decoded(piece) for piece, _ in run).split()):
+                visible = [(len(piece.strip()), element) for piece, element in run if not piece.isspace()]
+                linked = sum(size for size, element in visible if element.in_link) / sum(size for size, _ in visible)
+                leaves.append((text, linked, visible[0][1]))
         pieces.clear()
 
     def close(name: str) -> None:
@@ -143,24 +170,52 @@ def _leaves(html: str) -> list[tuple[str, float, _Element]]:
     return leaves
 
 
+def _inset_of(piece: tuple[str, _Element]) -> int:
+    return piece[1].inset
+
+
 def _opened(parent: _Element, tag: str, raw: str, number: int) -> _Element:
     is_block = tag in _BLOCK_TAGS
-    named = attributes(raw) if raw and (is_block or "hidden" in raw or "none" in raw) else {}
+    is_described = is_block or _ADVERT_HINT.search(f"{tag} {raw}")
+    named = attributes(raw) if raw and (is_described or "hidden" in raw or "none" in raw) else {}
     invisible = "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
     hidden = parent.hidden or tag in _NEVER_PROSE or invisible
-    element = _Element(
-        tag, parent.block_tag, parent.ancestry, parent.zone, parent.container, parent.in_link or tag == "a", hidden
-    )
-    if is_block and tag not in ("html", "body"):
-        names = " ".join(named.get(attribute, "") for attribute in ("class", "id", "role", "itemprop")) if named else ""
-        parts = [_PART_OF_WORD[word] for word in map(str.lower, _NAME_WORD.findall(names)) if word in _PART_OF_WORD]
-        parts += [_PART_OF_TAG.get(tag, tag)] if tag in _SECTIONING else []
+    inherited = (parent.block_tag, parent.ancestry, parent.zone, parent.container, parent.article, parent.inset)
+    element = _Element(tag, *inherited, parent.in_link or tag == "a", hidden)
+    if not is_described or tag in ("html", "body"):
+        return element
+    parts = _named_parts(tag, named) if named or "-" in tag else []
+    if not is_block:
+        if "advert" not in parts:
+            return element
+        parts, element.inset = ["advert"], number
+    else:
         element.block_tag = tag
-        element.ancestry = parent.ancestry.union([f"in:{tag}"], (f"part:{part}" for part in parts))
-        # A zone is the nearest named part within the one around it. In "comment-text" the first word is what counts.
-        part, around = min(parts, key="content".__eq__, default=None), parent.zone.rpartition(">")[2]
-        if part and part != around:
-            element.zone = f"{around}>{part}"
-        if tag in _CONTAINERS or part:
-            element.container = number
+
+    # In "comment-text" the first word is what counts.
+    part = min(parts, key="content".__eq__, default=None)
+    by_tag = _PART_OF_TAG.get(tag, tag) if tag in _SECTIONING else None
+    if by_tag == "content" and part not in (None, "content"):
+        # The tag and the name disagree, as they do on a sponsored article and on a comment. The model has to decide.
+        part, marks = "contested", [f"claim:{part}"]
+    else:
+        marks = [f"part:{name}" for name in (*parts, by_tag) if name]
+        part = (by_tag or part) if part in (None, "content") else part
+    element.ancestry = parent.ancestry.union(marks, [f"in:{tag}" if is_block else "in:inset"])
+    # A zone is the nearest named part within the one around it.
+    around = parent.zone.rpartition(">")[2]
+    if part and part != around and (around, part) != ("contested", "content"):
+        element.zone = f"{'content' if around == 'contested' else around}>{part}"
+    if tag in _CONTAINERS or part:
+        element.container = number
+    if by_tag == "content":
+        element.article = number
     return element
+
+
+def _named_parts(tag: str, named: dict[str, str]) -> list[str]:
+    """The parts of a page that the element is named as. The tag of a custom element, such as `amp-ad`, is a name."""
+    names = " ".join(named.get(attribute, "") for attribute in ("class", "id", "role", "itemprop")).split()
+    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in (*names, tag if "-" in tag else ""))
+    plain = (word for words in split if MODIFIER_WORDS.isdisjoint(words) for word in words)
+    return [_PART_OF_WORD[word] for word in plain if word in _PART_OF_WORD]

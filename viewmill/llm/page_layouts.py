@@ -1,8 +1,8 @@
 """Labelled pages for training the extractor where no hand-labelled ones are at hand.
 
 Pages are assembled at random from the usual parts of a site, so their main text is known by construction. A part is
-marked by a semantic tag, by a class name, or not at all. The words are filler: the extractor sees markup, lengths,
-links and punctuation, and no vocabulary.
+marked by a semantic tag, by a class name, or not at all, and some names mislead. The words are filler: the extractor
+sees markup, lengths, links and punctuation, and no vocabulary.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ class _Page:
 
     def wrapped(self, inner: str) -> str:
         """Wrappers are often named after just one of the parts that they hold."""
-        name = self.random.choice(["wrap", "row", "with-sidebar", "main"])
+        name = self.random.choice(["wrap", "row", "with-sidebar", "sidebar-right", "main"])
         return f'<div class="{name}">{inner}</div>' if self.chance(0.4) else inner
 
     def article(self) -> str:
@@ -65,19 +65,28 @@ class _Page:
         for _ in range(self.random.choice([0, 1, 2, 4, 6, 10])):
             if self.style != "bare":
                 body += self.some(self.advert, self.sidebar, self.form, self.notice, self.menu, chance=0.03)
+                body += self.some(self.inline_advert, chance=0.03)
             body += self.paragraph() if self.chance(0.75) else self.insert()
+        if self.style == "semantic" and self.chance(0.2):
+            chapter = self.kept("h2", self.words(1, 3)) + self.repeat(1, 4, self.paragraph)
+            body += f'<section id="{self.name_for("talk")}">{chapter}</section>' + self.some(self.paragraph)
         if self.chance(0.3):
             body = self.part("content", body, "div")
         if self.style != "bare":
             body += self.some(self.footer, self.comments, self.sidebar, chance=0.12)
         self.in_article = False
-        return self.part("content", title + body, self.random.choice(["article", "article", "article", "main"]))
+        tag = self.random.choice(["article", "article", "article", "main"])
+        if self.style == "semantic" and self.chance(0.25):
+            return f'<{tag} class="{self.name_for(self.random.choice([*PART_WORDS]))}">{title}{body}</{tag}>'
+        return self.part("content", title + body, tag)
 
     def paragraph(self) -> str:
         # Where the markup is plain about the article, even a stray word in it belongs to it.
         terse = self.chance(0.05 if self.style == "bare" else 0.35)
         text = self.words(1, 8) if terse else self.words(15, self.random.choice([40, 150]))
         text += "." if self.chance(0.8) else ""
+        if self.style != "bare" and self.chance(0.04):
+            return self.kept("p", text, text.replace(" ", f" {self.inline_advert()} ", 1))
         if self.chance(0.2):
             link = self.words(1, 4)
             return self.kept("p", f"{link} {text}", f'<a href="/">{link}</a> {text}')
@@ -118,7 +127,7 @@ class _Page:
 
         extras = self.some(lambda: self.remark(60), lambda: self.repeat(1, 3, teaser), chance=0.3)
         links = self.links(8) if self.style == "bare" or not extras or self.chance(0.5) else ""
-        return self.part("sidebar", self.some(self.heading) + links + extras)
+        return self.part("sidebar", self.some(self.heading) + links + extras, self.random.choice(["aside", "section"]))
 
     def notice(self) -> str:
         return self.part("notice", self.remark(40) + self.some(lambda: '<a href="/">ok</a>'))
@@ -127,29 +136,43 @@ class _Page:
         linked = self.style == "bare" or self.chance(0.3)
         return self.part("advert", f'<a href="/">{self.words(2, 14)}</a>' if linked else self.remark(40))
 
+    def inline_advert(self) -> str:
+        text = self.words(1, 30) + self.random.choice([".", ""])
+        return f'<span class="{self.name_for("advert")}">{text}</span>'
+
     def form(self) -> str:
         fields = self.some(self.heading, lambda: self.remark(25)) + f"<label>{self.words(1, 3)}</label><input>"
         return f"<form>{fields}</form>" if self.style == "bare" else self.part("form", fields)
 
     def comments(self) -> str:
-        tag = self.random.choice(["article", "div", "li"])
+        tag = self.random.choice(["article", "article", "div", "li"])
         each_named, signed = self.chance(0.6), self.style == "bare" or self.chance(0.6)
 
         def comment() -> str:
-            text = self.remark(70) if self.chance(0.7) else self.part("content", self.remark(70), "div")
+            remark = self.remark(70 if self.style == "bare" else self.random.choice([70, 200]))
+            text = remark if self.chance(0.7) else self.part("content", remark, "div")
             body = (f'<div><a href="/">{self.words(1, 2)}</a> {self.words(1, 3)}</div>' if signed else "") + text
             return self.part("comment", body, tag) if each_named else f"<div>{body}</div>" if signed else body
 
-        return self.part("comment", self.some(self.heading, chance=0.7) + self.repeat(1, 5, comment), "section")
+        if each_named and self.style == "semantic" and self.chance(0.3):
+            return self.repeat(1, 2, comment)
+        kind = "talk" if (each_named or signed or not self.in_article) and self.chance(0.3) else "comment"
+        return self.part(kind, self.some(self.heading) + self.repeat(1, 3, comment), "section")
 
     def part(self, kind: str, inner: str, semantic_tag: str | None = None) -> str:
         tag = (semantic_tag or _SEMANTIC_TAGS.get(kind, "div")) if self.style == "semantic" else "div"
-        speaks_for_itself = tag != "div" and kind != "comment"
+        speaks_for_itself = tag not in ("div", "section") and kind not in ("comment", "talk")
         overlooked = tag == "div" and kind in ("menu", "header", "footer") and not self.in_article and self.chance(0.3)
         if self.style == "bare" or overlooked or speaks_for_itself and self.chance(0.7):
             return f'<{tag} class="{self.random.choice(_NEUTRAL_CLASSES)}">{inner}</{tag}>'
+        if kind not in ("content", "header", "talk") and self.chance(0.25):
+            # A part that reads like a paragraph of the article can be told by its name alone.
+            inner = f"<p>{self.words(15, 150)}.</p>"
         tag = "p" if tag == "div" and "<" not in inner and self.chance(0.3) else tag
-        return f'<{tag} class="{self.random.choice(PART_WORDS[kind].split())}">{inner}</{tag}>'
+        return f'<{tag} class="{self.name_for(kind)}">{inner}</{tag}>'
+
+    def name_for(self, kind: str) -> str:
+        return self.random.choice(PART_WORDS[kind].split())
 
     def links(self, longest: int) -> str:
         links = [f'<a href="/">{self.words(1, longest)}</a>' for _ in range(self.random.randint(1, 6))]
