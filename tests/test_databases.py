@@ -23,7 +23,8 @@ def test_events_are_staged_promoted_and_shown_by_a_view_that_follows_its_tables(
     assert store.latest_report("event_promotion") == {"staged": 8, "unknown_user": 2, "bad_minutes": 2, "promoted": 4}
 
     analyst = spark.newSession()
-    assert analyst.sql("SELECT count(*), count_if(is_valid), count(reason) FROM team.staged_events").first() == (8, 4, 4)
+    staged = analyst.sql("SELECT count(*), count_if(is_valid), count(reason) FROM team.staged_events")
+    assert staged.first() == (8, 4, 4)
     analyst.sql("INSERT INTO team.movies (movie_id, title) VALUES (9, 'Added')")
     titles = spark.newSession().sql("SELECT movie_title FROM team.enriched_events")
     assert_same_rows(titles, [("First",), ("First",), ("Added",)])

@@ -26,7 +26,8 @@ def indexed(spark, data_dir, tmp_path_factory):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(sparse_search, "_MOST_ENTRIES", 2000)
         catalog_keyword_index(spark, data_dir, str(folder / "warehouse"))
-    return land(folder / "data", assistant_requests=given_rows(data_dir, "assistant_requests")), str(folder / "warehouse")
+    questions = land(folder / "data", assistant_requests=given_rows(data_dir, "assistant_requests"))
+    return questions, str(folder / "warehouse")
 
 
 @pytest.mark.parametrize(("search", "broadcast"), [(tfidf_search, 10**6), (bm25_search_reranked, 0)])

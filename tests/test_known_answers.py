@@ -506,3 +506,104 @@ def test_filters_and_roles_apply_before_ranking(answer):
     )
     options = {"metrics": ["cosine"], "filters": {"movie_id": [4, 5]}, "role_grants": {"staff": ["secret"]}}
     assert_same_rows(answer("filtered_vector_search", "movie_id", options), [(5,)])
+
+
+def test_drift_needs_a_shift_beyond_fifteen_percent_and_values_on_both_sides(answer):
+    signups = [date(2024, 1, 1), date(2024, 1, 2), None, None, None]
+    found = answer(
+        "feature_drift_report",
+        "feature baseline_count current_count mean_shifted ks_statistic drifted",
+        users=table("user_id signup_date", *enumerate(signups, 1)),
+        watch_events=table("user_id watch_minutes", (1, 90), (2, 110), (3, 110), (4, 120), (4, None)),
+        support_tickets=table("ticket_id user_id", (1, 5)),
+    )
+    assert_same_rows(
+        found,
+        [
+            ("tenure_months", 2, 0, None, None, None),
+            ("watch_minutes_avg", 2, 2, False, 0.5, False),
+            ("support_tickets", 2, 3, True, 1 / 3, False),
+        ],
+    )
+
+
+def test_backtests_of_a_straight_line_and_of_a_single_late_view(answer):
+    months = [datetime(2024 + month // 12, month % 12 + 1, 1) for month in range(19)]
+    views = [(1, month) for count, month in enumerate(months, 1) for _ in range(count)]
+    views += [(2, months[17]), (3, months[18])]
+    found = answer("forecast_backtest", watch_events=table("movie_id watch_started", *views))
+    # The rolling mean predicts 1, 2/3 and 5/9 below the last value, while the line rises by 1, 2 and 3.
+    rising = [(1, fold, 2.0, round(2 + 20 / 27, 9), 0.0, 0.0) for fold in (1, 2, 3, 4)]
+    assert_same_rows(found, [*rising, *((2, fold, *[(fold == 4) / 3] * 4) for fold in (1, 2, 3, 4))])
+
+
+def test_an_ab_test_needs_two_values_and_some_spread(answer):
+    requests = table(
+        "prompt_version latency_ms top_chunk_score refused",
+        ("v1", 1.0, 0.5, False),
+        ("v1", 3.0, None, False),
+        ("v2", 11.0, 0.1, True),
+        ("v2", 13.0, 0.3, True),
+        ("V2", 99.0, 0.9, False),
+    )
+    columns = "metric control_count welch_t welch_dof p_value significant"
+    found = answer("prompt_ab_test", columns, assistant_requests=requests)
+    controls = {"top_chunk_score": 1, "cost_sgd": 0, "refused": 2}
+    undecided = [(name, count, None, None, None, False) for name, count in controls.items()]
+    # With two degrees of freedom the two-sided tail is 1 - t / sqrt(2 + t^2).
+    assert_same_rows(found, [("latency_ms", 2, math.sqrt(50), 2.0, 1 - math.sqrt(50 / 52), True), *undecided])
+
+
+def test_golden_answers_are_matched_without_case_and_with_repeats(answer):
+    expecting = {
+        "should_refuse": False,
+        "expected_keywords": ["RAIN", "snow", "snow", None, "coast"],
+        "relevant_chunk_ids": ["a", "B"],
+        "forbidden": ["Coast", "desert", "rain"],
+    }
+    requests = table(
+        "request_id refused answer golden retrieved",
+        (1, False, "Rainy coasts", expecting, table("chunk_id", "a", "b")),
+        (2, True, None, {"should_refuse": False}, None),
+        (3, False, "Gladly", {"should_refuse": True}, None),
+        (4, True, "No", {"should_refuse": None}, None),
+    )
+    assert_same_rows(
+        answer("golden_answer_audit", assistant_requests=requests),
+        [
+            (1, True, 0.5, 0.5, ["Coast", "rain"], False),
+            (2, False, 1.0, 1.0, [], True),
+            (3, False, 0.0, 0.0, [], False),
+        ],
+    )
+
+
+def test_fusion_adds_reciprocal_ranks_from_the_ten_best_of_each_list(answer):
+    # Title 12 has the word twice and leads by BM25, but its description ties with eleven of smaller id.
+    movies = table("movie_id title description", *[(n, None, "owl") for n in range(1, 12)], (12, "Owl", "owl"))
+    found = answer(
+        "hybrid_rank_fusion",
+        "fused_rank movie_id fused_score",
+        {"k": 12},
+        movies=movies + table("movie_id description", (13, "a long story of quite other birds")),
+        assistant_requests=table("request_id query_text", (1, "The OWL"), (2, "the")),
+    )
+    in_both = [(rank, rank, round(1 / (60 + rank) + 1 / (61 + rank), 9)) for rank in range(1, 10)]
+    assert_same_rows(found, [*in_both, (10, 12, 1 / 61), (11, 10, 1 / 70)])
+
+
+def test_a_daily_trend_skips_absent_dates_and_compares_with_the_same_day_a_year_before(answer):
+    days = [("2024-02-28", 10), ("2024-02-29", 40), ("2025-02-28", 15), ("2025-02-28", 10), ("2025-03-01", None)]
+    found = answer(
+        "daily_minutes_trend",
+        "total_minutes change running_total rolling_mean smoothed detrended yearly_change_pct",
+        watch_events=table("country watch_started watch_minutes", *[("SG", at(day), n) for day, n in days]),
+    )
+    assert_same_rows(
+        found,
+        [
+            (10, None, 10, None, 10.0, -15.0, None),
+            (40, 30, 50, None, 47.5 / 1.75, 15.0, None),
+            (25, -15, 75, None, 60.625 / 2.3125, 0.0, 150.0),
+        ],
+    )
