@@ -63,7 +63,7 @@ def test_the_audit_equals_sums_over_terms_whatever_the_tiles(spark, tiles):
 def test_the_products_give_every_joint_table(spark):
     draw = random.Random(3)
     table = [[draw.choice([0, 0, 1, 2, 2**40]) * (source < 3) for source in range(6)] for _ in range(23)]
-    entries = [("x", term, source, count) for term, row in enumerate(table) for source, count in enumerate(row) if count]
+    entries = [("x", term, source, n) for term, row in enumerate(table) for source, n in enumerate(row) if n]
     cells = joint_cells(
         documents(spark, entries, "lang string, term_number long, source_number long, count long"),
         documents(spark, [("x", 23, 6)], "lang string, n_terms long, n_sources long"),

@@ -1,8 +1,8 @@
 """Groups the spellings of a corpus: each rare word is tied to a much commoner one that is a single edit away.
 
 One edit leaves one half of a word intact. Words are therefore dealt into shards by each of their halves, which brings
-any two near words together without searching a word in more than a few shards. Each shard is indexed and searched on its
-own, by `VocabularyIndex`. Where very many words share a half, the other half is halved again until the group fits.
+any two near words together without searching a word in more than a few shards. Each shard is indexed and searched on
+its own, by `VocabularyIndex`. Where very many words share a half, the other half is halved again until the group fits.
 """
 
 from __future__ import annotations
