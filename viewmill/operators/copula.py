@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import as_rows, or_else, present, ratio, record, seeded_uniform
+from viewmill.functions.columns import as_rows, present, ratio, record, seeded_uniform
 from viewmill.functions.distributions import normal_cdf, normal_density_at_share
 from viewmill.functions.vectors import weighted_sum
 from viewmill.operators.frames import project, summarise, totals
