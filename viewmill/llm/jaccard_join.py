@@ -67,7 +67,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     A class is a connected group of linked rows, named by its smallest id; that is null only if all its ids are.
     Repeated rows are linked to each other like any copies. A similarity equal to the threshold is a link. An empty
-    table gives no rows, and other columns are ignored.
+    table gives no rows, and other columns are ignored. Texts of any length are compared whole.
     """
     with scratch(docs.sparkSession) as step:
         sketches = step(_sketches(docs, similarity))

@@ -48,7 +48,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13, seed_words: int = 7
     input. A removed word takes the white space after it along; all other text stays as it was. The columns `n_words`,
     `n_removed` and `removed_spans` (word positions from 0, end excluded) are added or replaced, and the others are
     handed through. `seed_words` is the length of a minimizer: longer ones shuffle more hashes and let fewer stretches
-    through, with the same result.
+    through, with the same result. Texts of any length are read whole.
 
     Repeats within a document stay, and so do those between rows of one id. A row with a null id is neither earlier
     nor later than any other. A null text stays null and has no words. An empty table gives no rows.

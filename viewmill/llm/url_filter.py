@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] | DataFrame, aliases: Dat
 
     The longest rule wins, and of equally long ones an allow. Without a rule a page is allowed, unless it is the same
     as the blocked address `blocked_alias`. `aliases` has rows of `url` and `target`, by default those of
-    `declared_aliases`; add a crawler's log of redirects to them.
+    `declared_aliases`; add a crawler's log of redirects to them. Addresses and pages of any length are read whole.
 
     A list of rules becomes part of the plan, and suits up to some hundreds. A table of `verdict`, `host` and `path` is
     joined, and may be of any size. There a null path is `/`, and a row without a host is passed over.
