@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from tests.support.compare import assert_same_rows, query
-from tests.support.tables import given_dir
+from tests.support.tables import given_dir, land
 from viewmill.catalog import jobs
 from viewmill.cli import REFUSED, main
 
@@ -69,3 +69,22 @@ def test_a_single_value_stands_for_a_list_and_a_misspelt_setting_is_refused(spar
     assert "it takes: lift_points" in capsys.readouterr().err
     assert main([*command, "lift_points=4"], spark) == 0
     assert {row.lift_points for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {4}
+
+
+def test_an_index_is_built_once_and_searched_by_hand(spark, store, tmp_path, capsys):
+    data = land(tmp_path / "data", movies=[{"movie_id": 4711, "title": "Owls"}, {"movie_id": 815, "title": "Cats"}])
+    assert main(["run", "catalog_keyword_index", "--data", data, "--warehouse", store.root], spark) == 0
+    capsys.readouterr()
+    assert main(["search", "about owls", "--warehouse", store.root], spark) == 0
+    shown = capsys.readouterr().out
+    assert " 4711|" in shown and " 815|" not in shown
+
+
+def test_a_compacted_table_can_still_be_merged_into(spark, store, capsys):
+    table = store.table("numbers")
+    for start in (0, 2):
+        table.replace_keys(spark.range(start, start + 2), spark.range(start, start + 2))
+    assert main(["compact", "numbers", "--warehouse", store.root, "--keys", "id"], spark) == 0
+    assert capsys.readouterr().out.startswith("2 folders")
+    table.replace_keys(spark.range(3), spark.range(1))
+    assert sorted(table.read().collect()) == [(0,), (3,)]

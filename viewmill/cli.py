@@ -19,7 +19,8 @@ from viewmill.plans.ingest.daily_load import load_event_files
 from viewmill.plans.ingest.orders import load_order_export
 from viewmill.plans.ingest.watch_events import load_new_rows
 from viewmill.plans.models.churn import score_users, train_churn_model
-from viewmill.session import build_session
+from viewmill.plans.retrieval.keyword_search import INDEXES, search_titles, stored_keyword_index
+from viewmill.session import build_session, small_frame
 from viewmill.sources.raw import load, run_sql
 from viewmill.sources.warehouse import Warehouse
 from viewmill.streaming.runner import Pacing
@@ -76,6 +77,20 @@ def _copy_new_events(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{run.loaded_rows} new rows up to {run.high_water_mark}; the table holds {run.target_rows}"
 
 
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Search the stored keyword index for some questions."""
+    index = stored_keyword_index(Warehouse(spark, options.warehouse), options.index)
+    questions = small_frame(spark, zip(options.questions), "query_text string")
+    return search_titles(index, questions, options.top).orderBy("query_text", "rank")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Rewrite a table that many small loads have left in many folders. Its writer must be stopped meanwhile."""
+    table = Warehouse(spark, options.warehouse).table(options.table)
+    table.compact(*options.keys)
+    return f"{len(table.superseded_folders())} folders of {options.table} are no longer in use"
+
+
 def _train_churn(spark: SparkSession, options: argparse.Namespace) -> str:
     """Train and save the churn model, and record which data it saw."""
     samples = load(spark, options.data, "churn_samples")
@@ -141,6 +156,12 @@ def _parser() -> argparse.ArgumentParser:
     events.add_argument("--quoted-line-breaks", action="store_true", help="allow them, at one task per file")
     command("load-orders", _load_orders, "csv", "clean", "rejected")
     command("copy-new-events", _copy_new_events, "--data", "--warehouse")
+    search = command("search", _search, "--warehouse")
+    search.add_argument("questions", nargs="+", metavar="question")
+    search.add_argument("--index", choices=INDEXES, default="bm25")
+    search.add_argument("--top", type=int, default=5, help="how many titles to show for each question")
+    compact = command("compact", _compact, "table", "--warehouse")
+    compact.add_argument("--keys", nargs="+", default=[], help="the columns by which loads merge into the table")
     command("train-churn", _train_churn, "--data", "--warehouse")
     command("approve-churn", _approve_churn, "--data", "--warehouse")
     command("score-churn", _score_churn, "--data", "--warehouse")

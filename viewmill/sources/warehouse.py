@@ -131,8 +131,6 @@ class Table:
         that lie close together, as recent ids and times do, then touch few partitions.
         """
         current = self._current()
-        if current.partition_by or current.buckets:
-            raise ValueError(f"{self.path} has a layout of its own, and cannot be merged by ranges of a key")
         touched: set[str] = set()
         if current.paths:
             nearby = self._scan(current, current.paths).where(in_range_of(keys, keys.columns[0]))
@@ -140,10 +138,7 @@ class Table:
             hit = nearby.select(*keys.columns, folder).join(keys.distinct(), keys.columns, "left_semi")
             touched = {row[0] for row in hit.select("_folder").distinct().collect()}
         rows = rewrite(self._scan(current, sorted(touched)) if touched else None)
-        order = [*keys.columns, *then_by]
-        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        key_range = whole_quotient(F.monotonically_increasing_id(), self.rows_per_file)
-        written = self._write(self._accepting(rows), ranged.withColumn(_KEY_RANGE, key_range), _KEY_RANGE)
+        written = self._write_ranges(rows, [*keys.columns, *then_by])
         kept = [path for path in current.paths if path not in touched]
         self._commit(current, rows.schema, [*kept, *written], properties)
 
@@ -157,10 +152,13 @@ class Table:
 
         self.merge(keys, swap, then_by=then_by, properties=properties)
 
-    def compact(self) -> None:
-        """Rewrite the same rows as evenly sized files."""
-        current = self._current()
-        self.replace(self.read().hint("rebalance"), partition_by=current.partition_by, buckets=current.buckets)
+    def compact(self, *keys: str) -> None:
+        """Rewrite the same rows as evenly sized files; for a table that is merged into, as ranges of its `keys`."""
+        current, rows = self._current(), self.read()
+        if keys:
+            self._commit(current, rows.schema, self._write_ranges(rows, keys), None)
+        else:
+            self.replace(rows.hint("rebalance"), partition_by=current.partition_by, buckets=current.buckets)
 
     def drop(self) -> None:
         """Make the table cease to exist for readers. Its files stay."""
@@ -217,6 +215,14 @@ class Table:
                 raise ValueError(f"{self.path} has columns {stored}, but the new rows have {dict(rows.dtypes)}")
         return current
 
+    def _write_ranges(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        layout = self._accepting(rows)
+        if layout.partition_by:
+            raise ValueError(f"{self.path} has partitions of its own, and cannot be kept in ranges of a key")
+        ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        key_range = whole_quotient(F.monotonically_increasing_id(), self.rows_per_file)
+        return self._write(layout, ranged.withColumn(_KEY_RANGE, key_range), _KEY_RANGE)
+
     def _write(self, layout: _Version, rows: DataFrame, *ranges: str) -> list[str]:
         """Write a new folder, and return it or its partitions."""
         folder, partition_by = f"write=w{uuid.uuid4().hex}", [*layout.partition_by, *ranges]
