@@ -58,23 +58,24 @@ def stream_resume_positions(
     `as_of`. If that is None, or the job keeps running, it is judged at the latest arrival so far.
     """
     job = StreamJob(spark, data_dir, warehouse, "resume_positions", **pacing)
-    lifetime, clock = timedelta(days=lifetime_days), F.col("received_at")
-    writes = job.source("watch_events", BYTES_PER_BATCH).where(F.col("completed") | (F.col("watch_minutes") >= 0))
+    lifetime, clock, is_live = timedelta(days=lifetime_days), F.col("received_at"), F.lit(True)
     if as_of and not job.every:
-        # Whatever an expired row did, any row that outlives it overrides it.
-        writes, clock = writes.where(clock > moment(as_of) - F.lit(lifetime)), F.least(clock, moment(as_of))
+        clock, is_live = moment(as_of), F.col("received_at") > moment(as_of) - F.lit(lifetime)
+    # Expired rows are not even read: whatever they did, any row that outlives them overrides it.
+    writes = job.source("watch_events", BYTES_PER_BATCH).where(is_live).where("completed or watch_minutes >= 0")
     values = [F.when(F.col("completed"), _CLEARED).otherwise(F.col("watch_minutes")), "device"]
     rule = partial(_last_position, lifetime=lifetime // MICROSECOND)
     job.run_for_state(
         with_keyed_state(writes, ["user_id", "movie_id"], values, rule, memory=_POSITION, clock=clock, keep_last=1)
     )
+    state = job.keyed_state(f"user_id bigint, movie_id bigint, {_POSITION}")
     positions = project(
-        job.keyed_state(f"user_id bigint, movie_id bigint, {_POSITION}"),
+        state.withColumn("received_at", from_epoch_micros("written_at")).where(is_live),
         "user_id",
         "movie_id",
         resume_sec=F.col("minutes") * 60,
         device="device",
-        expires_at=from_epoch_micros("written_at") + F.lit(lifetime),
+        expires_at=F.col("received_at") + F.lit(lifetime),
     )
     return job.store.publish(job.name, positions)
 
