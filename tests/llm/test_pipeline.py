@@ -1,5 +1,6 @@
 """The reports and the pipeline on the supplied documents, with copies and leaks planted among them."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -13,7 +14,7 @@ from viewmill.llm.queries import benchmark_leaks, exact_copies, repeated_passage
 from viewmill.sources.raw import load
 from viewmill.sources.storage import stage
 
-ORIGINAL, EXACT_COPY, NEAR_COPY, LEAK, NO_LETTERS, NO_TEXT, CLEAN = range(10**6, 10**6 + 7)
+ORIGINAL, EXACT_COPY, NEAR_COPY, LEAK, NO_LETTERS, NO_TEXT, VERY_LONG, CLEAN = range(10**6, 10**6 + 8)
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,7 @@ def corpus(tmp_path_factory):
         LEAK: f"{host} {items[0]['text']}",
         NO_LETTERS: "12 345",
         NO_TEXT: None,
+        VERY_LONG: " ".join(random.Random(0).choices(english, k=100_000)),
         CLEAN: clean,
     }
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
@@ -65,7 +67,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus):
         "jaccard_join": [NEAR_COPY],
         "decontamination": [LEAK],
     }
-    assert planted == {EXACT_COPY: 1, CLEAN: 1} and docs.count() > 160
+    assert planted == {EXACT_COPY: 1, VERY_LONG: 1, CLEAN: 1} and docs.count() > 160
     assert_clashing_columns_survive(docs)
 
     mixed = corpus_pipeline.run(spark, corpus).collect()

@@ -11,10 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import clip, map_values, or_else, seeded_hash, whole_quotient
+from viewmill.functions.columns import clip, map_values, or_else, record, seeded_hash, whole_quotient
 from viewmill.llm.rows import ROW_KEY, keyed
 from viewmill.llm.words import WHITE_SPACE
 from viewmill.operators.frames import project, summarise, totals
+from viewmill.operators.joins import lookup
 from viewmill.sources.storage import materialize, stage
 
 # Adds a `weight` to a table with one row per `source`. A join to a table of weights will do.
@@ -46,7 +47,8 @@ def plan_mix(
 
     A null or blank text has size 0 and a null source is a source. A source without a positive weight gives nothing.
     Repeated rows count each time, and a null id is an id like any other. The result depends on the rows and the seed
-    alone, not on their order or partitions. An empty table gives no rows, and other columns are ignored.
+    alone, not on their order or partitions. An empty table gives no rows, and other columns are ignored. Texts of any
+    length are counted whole, and rows that tie in their draw are taken in the order of their ids.
     """
     sized = materialize(keyed(docs, "doc_id", "source", size=word_count(F.col("text")), serial=_serial()))
     planned = _allot(sized, weigh, total_words, max_epochs, seed)
@@ -62,9 +64,16 @@ def mix_documents(
     appear. All other columns are handed through; any named `epoch` or `n_words` are replaced.
     """
     rows = stage(keyed(docs, "source", row=F.struct("*"), size=word_count(F.col("text")), serial=_serial()))
-    planned = _allot(rows.drop("row"), weigh, total_words, max_epochs, seed).where(F.col("taken") > 0)
+    planned = _allot(rows.drop("row"), weigh, total_words, max_epochs, seed).where(F.col("size") > 0)
+    # In the order of the draw a source's rows get one epoch more up to a turning row, so that row stands for the whole
+    # plan, and the texts need not be shuffled to meet it.
+    place, turn = F.struct(*_draw(seed)), F.col("turn")
+    first_short = F.min(record(epochs=whole_quotient("taken", F.col("size")), place=place, taken=F.col("taken")))
+    turned = lookup(rows, stage(summarise(planned, "source", turn=first_short)), "source", "inner", match_nulls=True)
+    whole_epochs = (turn["epochs"] + (place < turn["place"]).cast("int")) * F.col("size")
+    allotted = turned.withColumn("taken", F.when(place == turn["place"], turn["taken"]).otherwise(whole_epochs))
     epochs = F.sequence(F.lit(0), whole_quotient(F.col("taken") - 1, F.col("size")).cast("int"))
-    copies = rows.join(planned.select("serial", "taken"), "serial").withColumn("epoch", F.explode(epochs))
+    copies = allotted.where(F.col("taken") > 0).withColumn("epoch", F.explode(epochs))
     n_words = F.least("size", F.col("taken") - F.col("epoch") * F.col("size"))
     text = F.when(n_words < F.col("size"), _first_words(F.col("row.text"), n_words)).otherwise(F.col("row.text"))
     mixed = F.col("row").withField("text", text).withField("epoch", F.col("epoch")).withField("n_words", n_words)
@@ -94,10 +103,14 @@ def with_sums_before(rows: DataFrame, group: Column, order: Sequence[Column], **
     return project(carried, *rows.columns, **sums)
 
 
+def _draw(seed: int) -> list[Column]:
+    return [seeded_hash(seed, *ROW_KEY), *map(F.col, ROW_KEY), F.col("serial")]
+
+
 def _allot(sized: DataFrame, weigh: Weighting, total_words: int | None, max_epochs: int, seed: int) -> DataFrame:
     sources = materialize(summarise(sized, "source", source_size=F.sum("size")))
     targets = _targets(weigh(sources), total_words, max_epochs).withColumnRenamed("source", "target_source")
-    draw = [seeded_hash(seed, *ROW_KEY), *map(F.col, ROW_KEY), F.col("serial")]
+    draw = _draw(seed)
     shuffled = with_sums_before(sized, F.col("source"), draw, before=F.col("size"))
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     taken = whole_quotient(budget, epoch) * F.col("size") + clip(budget % epoch - F.col("before"), 0, F.col("size"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewmill.functions.columns import ColumnOrName, or_else
 from viewmill.operators.frames import project
 from viewmill.operators.ordering import first_per_group
+from viewmill.sources.storage import stage
 
 # Never null, and equal only for rows with the same id and text. In this order, null ids come last.
 ROW_KEY = ["id_key", "text_key"]
@@ -26,9 +27,18 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def keep_once(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row for each key in `chosen`. Rows that agree in id and text are told apart by their other columns."""
+    """One row for each key in `chosen`. Rows that agree in id and text are told apart by their other columns.
+
+    Only keys are compared to find the exceptions, so the rows that simply stay need not be shuffled.
+    """
+    counted = keyed(docs).groupBy(ROW_KEY).count().join(chosen.withColumn("is_chosen", F.lit(True)), ROW_KEY, "left")
+    exceptions = stage(counted.where((F.col("count") > 1) | F.col("is_chosen").isNull()).drop("count"))
+    plain, repeated = without(docs, exceptions.select(ROW_KEY)), exceptions.where("is_chosen")
+    if repeated.isEmpty():
+        return plain
     others = F.to_json(F.col("row").dropFields("text"))
-    return first_per_group(packed(docs), ROW_KEY, [others]).join(chosen, ROW_KEY, "left_semi").select("row.*")
+    firsts = first_per_group(packed(docs).join(repeated, ROW_KEY, "left_semi"), ROW_KEY, [others])
+    return plain.union(firsts.select("row.*"))
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
