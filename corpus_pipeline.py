@@ -19,13 +19,14 @@ from viewmill.llm.queries import SOURCE_WEIGHTS
 from viewmill.operators.frames import spread
 from viewmill.session import build_session
 from viewmill.sources.raw import load
-from viewmill.sources.storage import scratch, stage
+from viewmill.sources.storage import stage, stage_only_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
 
     Null and empty texts go with those. A row without a label or an id is judged like any other, and so are repeats.
+    A long text is judged by all its windows. An empty table stays empty, and other columns are handed through.
     """
     return keep_languages(spread(docs, "doc_id"), fit_language_model(docs))
 
@@ -34,6 +35,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of texts that differ at most in the case of A to Z, keep the row with the largest id.
 
     Null and empty texts are copies of each other. Of repeated rows one stays, and a null id loses to any other.
+    Long texts are compared whole. An empty table stays empty, and other columns are handed through.
     """
     return drop_exact_duplicates(docs)
 
@@ -42,6 +44,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Of each group linked by an 80% overlap of five-word shingles, keep the row with the smallest id.
 
     Shorter texts, also null ones, match only the same words. Of repeated rows one stays, and a null id comes last.
+    Long texts are compared whole. An empty table stays empty, and other columns are handed through.
     """
     return drop_near_duplicates(spread(docs, "doc_id"))
 
@@ -50,6 +53,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that hold an item of the `benchmark` table, even with other numbers, names or units.
 
     Null and empty texts are clean. Repeated rows stay or go together, whether or not they have an id.
+    Long texts are searched whole. An empty table stays empty, and other columns are handed through.
     """
     return drop_contaminated(spread(docs, "doc_id"), load(spark, sf_dir, "benchmark"))
 
@@ -58,12 +62,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or cut each source to its share of the words. A document has a row for every `epoch` that takes it.
 
     Texts without words go. The null source is a source, and repeated rows count each time.
+    A long text may be cut at the budget. An empty table stays empty, and other columns are handed through.
     """
     mixed = mix_documents(docs, repeating_weights(SOURCE_WEIGHTS))
     return mixed.withColumn("n_chars", F.length("text").cast("long"))
 
 
-# Every stage reads texts whole, gives an empty table for an empty one, and hands other columns through by any name.
 STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", remove_exact_copies),
@@ -74,13 +78,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read by the next."""
-    docs = load(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with scratch(spark) as hand_over:
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read by the next.
+
+    Only the last one stays there.
+    """
+
+    def through_stages() -> DataFrame:
+        docs = load(spark, sf_dir, "documents")
+        *filters, (_, last) = STAGES
         for _, apply in filters:
-            docs = hand_over(apply(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+            docs = stage(apply(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return stage_only_result(spark, through_stages)
 
 
 def main() -> None:
