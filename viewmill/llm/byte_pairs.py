@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bounds what is sent to the executors. Public vocabularies have a quarter of a million tokens at most.
 MAX_TOKENS = 2**21
 
+SHARD_BYTES = 2**24
+
 _DECODED_ROWS = 256
 
 
@@ -87,7 +89,7 @@ class Tokenizer:
         if self.pattern.groups:
             raise ValueError("The split pattern must not have capturing groups")
 
-    def encode(self, text: ColumnOrName, shard_bytes: int = 2**25) -> Column:
+    def encode(self, text: ColumnOrName, shard_bytes: int = SHARD_BYTES) -> Column:
         """The token ids of each whole text, as an array. Each match of the split pattern is encoded on its own.
 
         Null and empty texts have no ids. The string of a special token is ordinary text, and bytes that are not UTF-8
@@ -117,6 +119,18 @@ class Tokenizer:
 
         return token_bytes(ids)
 
+    def round_trip(self, text: ColumnOrName, shard_bytes: int = SHARD_BYTES) -> Column:
+        """A struct of the `ids` from `encode` and the bytes `decoded` from them, by one worker instead of two."""
+        vocabulary, pattern = self.vocabulary, self.pattern
+
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def decoded_token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for shard in _split_in_shards(batches, pattern, shard_bytes):
+                for ids in _encode_shard(shard, vocabulary):
+                    yield pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+        return decoded_token_ids(as_column(text).cast("binary"))
+
 
 def _split_in_shards(batches: Iterable[pa.Array], pattern: regex.Pattern, size: int) -> Iterator[list[pa.ListArray]]:
     """The words of each text, in lists of slices that together hold about `size` bytes of text."""

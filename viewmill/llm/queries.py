@@ -132,11 +132,11 @@ def token_report(spark: SparkSession, data_dir: str, ranks_file: str | None = No
     """
     tokenizer = Tokenizer(read_ranks(ranks_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
     return project(
-        project(_documents(spark, data_dir), "doc_id", ids=tokenizer.encode("text")),
+        project(_documents(spark, data_dir), "doc_id", trip=tokenizer.round_trip("text")),
         "doc_id",
-        n_tokens=F.size("ids").cast("long"),
-        ids_sha256=F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        decoded_sha256=F.sha2(tokenizer.decode("ids"), 256),
+        n_tokens=F.size("trip.ids").cast("long"),
+        ids_sha256=F.sha2(F.concat_ws(" ", F.col("trip.ids").cast("array<string>")), 256),
+        decoded_sha256=F.sha2("trip.decoded", 256),
     )
 
 
