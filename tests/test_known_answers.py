@@ -11,19 +11,12 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import land
+from tests.support.worked import at, table
 from viewmill.catalog import jobs
 
 TIB = 1024**4
 
 
-def table(columns: str, *rows) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
-
-
-def at(text: str) -> datetime:
-    return datetime.fromisoformat(text)
-
-
 @pytest.fixture
 def answer(spark, tmp_path):
     """Run a job over the given tables, and keep the named columns of its result."""
