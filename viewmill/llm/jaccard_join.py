@@ -8,6 +8,7 @@
 
 The tiles of a group that fills many blocks would grow with its square. So each of its texts is first compared with a
 small panel drawn from the group. That proves a core of them to belong together, and blocks of one core never meet.
+Where links are counted, the looser texts around a core join it as a family, which `families` compares by differences.
 
 Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text too short for one shingle,
 also an empty or null one, is linked only to texts with the same words.
@@ -27,11 +28,12 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import or_else
 from viewmill.llm.components import connected_components
+from viewmill.llm.families import MEMBER, family_members, family_tallies
 from viewmill.llm.lsh_forest import Forest
 from viewmill.llm.rows import ROW_KEY, keep_once, keyed
-from viewmill.llm.shingles import CoreRule, all_connected, all_linked, linked_pairs, shingle_sets, spanning_forest
+from viewmill.llm.shingles import all_connected, linked_pairs, shingle_sets, spanning_forest
 from viewmill.llm.words import offsets, sliced_batches, split_words, window_hashes, window_starts
-from viewmill.operators.frames import project, summarise
+from viewmill.operators.frames import project, stack, summarise
 from viewmill.operators.joins import lookup
 from viewmill.operators.ordering import top_per_group
 from viewmill.session import shuffle_width
@@ -71,7 +73,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     with scratch(docs.sparkSession) as step:
         sketches = step(_sketches(docs, similarity))
-        nodes = step(_linked_nodes(docs, sketches, similarity, all_linked, step))
+        nodes = step(_linked_nodes(docs, sketches, similarity, step, count_links=True))
         classes = summarise(nodes, "component", class_id=F.min("doc_id"), class_size=F.sum("copies"))
         by_text = lookup(nodes, classes, "component", "inner").select("digest", "class_id", "class_size", "n_links")
         return stage(sketches.select("doc_id", "digest").join(by_text, "digest").drop("digest"))
@@ -80,7 +82,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of `similarity_classes`, that with the smallest id, with all its columns unchanged."""
     with scratch(docs.sparkSession) as step:
-        nodes = _linked_nodes(docs, _sketches(docs, similarity), similarity, all_connected, step)
+        nodes = _linked_nodes(docs, _sketches(docs, similarity), similarity, step, count_links=False)
         firsts = summarise(nodes, "component", first=F.min(F.struct(*ROW_KEY)))
         return keep_once(docs, stage(firsts.select("first.*")))
 
@@ -137,9 +139,9 @@ def _nodes(sketches: DataFrame) -> DataFrame:
 
 
 def _linked_nodes(
-    docs: DataFrame, sketches: DataFrame, similarity: Similarity, in_core: CoreRule, step: Stage
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, step: Stage, *, count_links: bool
 ) -> DataFrame:
-    """The nodes with their `component` and the `n_links` of each of their rows, where all of a core count as linked."""
+    """The nodes with their `component` and the `n_links` of each of their rows, which is exact with `count_links`."""
 
     def tally(tile: pa.Table) -> pa.Table:
         one, other, _ = _verify(tile, similarity)
@@ -150,9 +152,9 @@ def _linked_nodes(
 
     nodes = step(_nodes(sketches))
     members, blocks = _candidates(nodes, similarity, step)
-    blocks = _with_cores(docs, blocks, similarity, in_core, step)
+    blocks, in_cores = _with_cores(docs, blocks, similarity, step, count_links)
     in_tiles = _tiles(docs, members, blocks).applyInArrow(tally, "node long, anchor long, links long")
-    tallies = step(in_tiles.unionByName(_core_tallies(blocks)))
+    tallies = step(stack([in_tiles, *in_cores]))
     links = summarise(tallies, "node", links=F.sum("links"))
     components = connected_components(tallies, "node", "anchor", step)
     return project(
@@ -184,35 +186,41 @@ def _blocks(followers: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_cores(
-    docs: DataFrame, blocks: DataFrame, similarity: Similarity, in_core: CoreRule, step: Stage
-) -> DataFrame:
-    """Find the `core` of each following that fills several blocks, and give it blocks of its own."""
+    docs: DataFrame, blocks: DataFrame, similarity: Similarity, step: Stage, count_links: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Give the `core` of each following that fills several blocks its own blocks, and tally the links within it."""
 
     def pick(block: pa.Table) -> pa.Table:
         block = block.sort_by([("seat", "descending")])
-        panel = np.count_nonzero(block["seat"].to_numpy())
-        shingles = shingle_sets(block["text"].combine_chunks(), similarity.shingle_words)
-        chosen = in_core(shingles, panel, similarity.threshold)
-        return pa.table({"node": block["node"], "core": block["leader"]})[panel:].filter(chosen[panel:])
-
-    crowds = blocks.where(F.col("pieces") > 1).select("node", "leader", "block", "digest", *ROW_KEY)
+        panel, texts = np.count_nonzero(block["seat"].to_numpy()), block["text"].combine_chunks()
+        if count_links:
+            chosen, described = family_members(texts, panel, similarity.shingle_words, similarity.threshold)
+        else:
+            chosen = all_connected(shingle_sets(texts, similarity.shingle_words), panel, similarity.threshold)
+            described = {"is_proven": chosen}
+        named = {"node": block["node"], "copies": block["copies"], "core": block["leader"]}
+        return pa.table(named | described)[panel:].filter(chosen[panel:])
+
+    crowds = blocks.where(F.col("pieces") > 1).select("node", "copies", "leader", "block", "digest", *ROW_KEY)
     if crowds.isEmpty():
-        return blocks
+        return blocks, []
     texts = step(keyed(docs, "text").join(crowds, ROW_KEY).distinct())
     panels = top_per_group(texts.drop("block"), ["leader"], ["digest"], _PANEL_TEXTS, "seat")
     seated = lookup(crowds.select("leader", "block").distinct(), panels, "leader", "inner")
-    cores = _dealt(project(texts, "*", seat=F.lit(0)).unionByName(seated), "block").applyInArrow(
-        pick, "node long, core long"
-    )
-    followers = blocks.drop("core", "pieces", "block").join(step(cores), "node", "left").fillna(_NO_CORE, "core")
-    return step(_blocks(followers, similarity))
-
-
-def _core_tallies(blocks: DataFrame) -> DataFrame:
-    """The links within each core follow from its size."""
-    inside = blocks.where(F.col("core") != _NO_CORE)
-    cores = summarise(inside, "core", anchor=F.min("node"), rows=F.sum("copies"))
-    return project(lookup(inside, cores, "core", "inner"), "node", "anchor", links=F.col("rows") - F.col("copies"))
+    with_panels = _dealt(project(texts, "*", seat=F.lit(0)).unionByName(seated), "block")
+    description = MEMBER if count_links else "is_proven boolean"
+    cores = step(with_panels.applyInArrow(pick, f"node long, copies long, core long, {description}"))
+    tallies = [_proven_tallies(cores.where("is_proven").select("node", "copies", "core"))]
+    if count_links:
+        tallies.append(family_tallies(cores, similarity.threshold, similarity.block_texts, similarity.block_shingles))
+    followers = blocks.drop("core", "pieces", "block").join(cores.select("node", "core"), "node", "left")
+    return step(_blocks(followers.fillna(_NO_CORE, "core"), similarity)), tallies
+
+
+def _proven_tallies(proven: DataFrame) -> DataFrame:
+    """The links among the proven texts of a core follow from their number."""
+    cores = summarise(proven, "core", anchor=F.min("node"), rows=F.sum("copies"))
+    return project(lookup(proven, cores, "core", "inner"), "node", "anchor", links=F.col("rows") - F.col("copies"))
 
 
 def _tiles(docs: DataFrame, members: DataFrame, blocks: DataFrame) -> GroupedData:

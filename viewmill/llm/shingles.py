@@ -1,4 +1,7 @@
-"""Compares the word shingles of a bounded number of texts exactly, inside a task."""
+"""Compares the word shingles of a bounded number of texts exactly, inside a task.
+
+A panel is a number of leading rows. What is proven by it holds across all blocks that begin with the same panel.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,26 @@ import pyarrow.compute as pc
 from viewmill.llm.presence import Presence
 from viewmill.llm.words import split_words, window_starts
 
-# Given shingles, the number of leading rows that form a panel and the threshold, says which rows belong to a core.
-# What it promises holds across all blocks that begin with the same panel.
-CoreRule = Callable[[Presence, int, float], np.ndarray]
-
 
 def shingle_sets(texts: pa.Array, width: int) -> Presence:
     """Shingles are numbered by their words themselves here, so no collision of hashes can pass for a match."""
+    return spelled_shingle_sets(texts, width)[0]
+
+
+def spelled_shingle_sets(texts: pa.Array, width: int) -> tuple[Presence, Callable[[np.ndarray], pa.Array]]:
+    """The `shingle_sets`, numbered in order of first appearance, and a function from such numbers to their words."""
     words = split_words(pc.ascii_lower(texts))
     owners = words.owners()
     starts = window_starts(owners, width)
     spelled = np.lib.stride_tricks.sliding_window_view(words.numbers(), width)[starts]
     shingles = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * width), len(starts), [None, pa.py_buffer(spelled)])
     numbers = shingles.dictionary_encode().indices.to_numpy().astype(np.int64)
-    return Presence.of(numbers << 32 | owners[starts], 32, len(texts))
+
+    def spell(wanted: np.ndarray) -> pa.Array:
+        first = starts[np.maximum.accumulate(numbers).searchsorted(wanted)]
+        return pa.array(words.joined(first, first + width), pa.binary())
+
+    return Presence.of(numbers << 32 | owners[starts], 32, len(texts)), spell
 
 
 def linked_pairs(
@@ -59,7 +68,7 @@ def all_linked(shingles: Presence, panel: int, threshold: float) -> np.ndarray:
 
     The Jaccard distance obeys the triangle inequality, so any two of them are linked.
     """
-    return _distances_from_consensus(shingles, panel) < (1 - threshold) / 2 - 1e-12
+    return distances_from_consensus(shingles, panel) < (1 - threshold) / 2 - 1e-12
 
 
 def all_connected(shingles: Presence, panel: int, threshold: float) -> np.ndarray:
@@ -67,11 +76,16 @@ def all_connected(shingles: Presence, panel: int, threshold: float) -> np.ndarra
     everyone = np.ones(shingles.height, bool)
     one, other, _ = linked_pairs(shingles, everyone, everyone, threshold)
     groups = spanning_forest(one, other, np.arange(shingles.height))
-    return groups == groups[np.argmin(_distances_from_consensus(shingles, panel)[:panel])]
+    return groups == groups[np.argmin(distances_from_consensus(shingles, panel)[:panel])]
+
+
+def consensus(shingles: Presence, panel: int) -> np.ndarray:
+    """For each shingle whether most of the panel has it, which undoes the edits of any one text."""
+    return 2 * np.bincount(shingles.items[shingles.rows < panel], minlength=shingles.items[-1] + 1) > panel
 
 
-def _distances_from_consensus(shingles: Presence, panel: int) -> np.ndarray:
-    """The consensus is the set of shingles that most of the panel has, which undoes the edits of any one text."""
-    agreed = 2 * np.bincount(shingles.items[shingles.rows < panel], minlength=shingles.items[-1] + 1) > panel
+def distances_from_consensus(shingles: Presence, panel: int) -> np.ndarray:
+    """Each row's Jaccard distance from the panel's `consensus`."""
+    agreed = consensus(shingles, panel)
     common = np.bincount(shingles.rows[agreed[shingles.items]], minlength=shingles.height)
     return 1 - common / (shingles.sizes() + agreed.sum() - common)
