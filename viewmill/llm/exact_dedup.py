@@ -32,6 +32,7 @@ _GROUP = ["text_sha256", "keep_id", *ROW_KEY, "record", "group_size"]
 _RECORD = ["content", "n_bytes", *_GROUP]
 _BYTES_BESIDE_CONTENT = 200
 _COMBINED_BYTES = 8 * 2**20
+_TASK_BYTES = 64 * 2**20
 
 
 def exact_duplicates(docs: DataFrame, *, fold_case: bool = True, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -103,29 +104,33 @@ def _records(docs: DataFrame, fold_case: bool) -> DataFrame:
 def _groups(records: DataFrame, spill: Stage, bucket_bytes: int, level: int = 0) -> DataFrame:
     """Reduce spilled records to one row per content."""
     n_bytes = totals(records, n_bytes=F.sum("n_bytes"))["n_bytes"] or 0
-    buckets = max(4 * shuffle_width(records.sparkSession), 2 * n_bytes // bucket_bytes)
+    tasks = max(shuffle_width(records.sparkSession), n_bytes // _TASK_BYTES)
+    buckets = tasks * max(4, 2 * n_bytes // (bucket_bytes * tasks) + 1)
     dealt = records.withColumn("bucket", F.pmod(seeded_hash(level, "text_sha256"), buckets))
     # A part has two records or more on average, so that copies always meet and the recursion ends.
     parts = F.least(F.ceil(F.sum("n_bytes") / bucket_bytes), F.ceil(F.count("*") / 2))
     overfull = spill(summarise(dealt, "bucket", parts=parts).where(F.col("parts") > 1))
     if overfull.isEmpty():
-        return _merged(dealt, ["bucket"], _GROUP)
+        return _merged(dealt, ["bucket"], _GROUP, tasks)
 
     # No hash of the content divides the copies of one text, so an overfull bucket is first thinned out in parts.
-    part = F.pmod(seeded_hash(level, "record"), "parts")
-    thinned = spill(_merged(dealt.join(overfull, "bucket").withColumn("part", part), ["bucket", "part"], _RECORD))
-    fitting = _merged(dealt.join(overfull, "bucket", "left_anti"), ["bucket"], _GROUP)
+    in_parts = dealt.join(overfull, "bucket").withColumn("part", F.pmod(seeded_hash(level, "record"), "parts"))
+    thinned = spill(_merged(in_parts, ["bucket", "part"], _RECORD, tasks))
+    fitting = _merged(dealt.join(overfull, "bucket", "left_anti"), ["bucket"], _GROUP, tasks)
     return fitting.unionByName(_groups(thinned, spill, bucket_bytes, level + 1))
 
 
-def _merged(records: DataFrame, bucket: list[str], columns: list[str]) -> DataFrame:
+def _merged(records: DataFrame, bucket: list[str], columns: list[str], tasks: int) -> DataFrame:
+    """Buckets, and the parts of one, are dealt to the tasks in turn. Hashing them would give some tasks far more."""
+
     def merge(rows: pa.Table) -> pa.Table:
         order, bounds = _equal_runs(rows["content"], rows["keep_id"])
         sizes = np.add.reduceat(rows["group_size"].to_numpy()[order], bounds[:-1])
         best = rows.select(columns).take(order[bounds[:-1]])
         return best.set_column(columns.index("group_size"), "group_size", pa.array(sizes))
 
-    return records.groupBy(*bucket).applyInArrow(merge, records.select(columns).schema)
+    dealt = records.withColumn("task", (sum(map(F.col, bucket)) % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", *bucket).applyInArrow(merge, records.select(columns).schema)
 
 
 def _equal_runs(contents: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
