@@ -73,6 +73,18 @@ def test_viewers_of_a_series_longer_than_the_neighbour_list_get_the_exact_picks(
         assert found.score.tolist() == pytest.approx(scores.loc[user].nlargest(3).tolist())
 
 
+@pytest.mark.parametrize("neighbours", [1, 4])
+def test_short_lists_cost_no_viewer_a_pick(spark, tmp_path, neighbours):
+    seen = np.random.default_rng(5).random((60, 40)) < 0.05
+    seen[:4, :8] = True
+    views = [{"user_id": user, "movie_id": title, "watch_minutes": 1 + title} for user, title in np.argwhere(seen)]
+    data = land(tmp_path, watch_events=[*views, {"user_id": 99, "movie_id": 99, "watch_minutes": 5}])
+    due = (true_item_scores(data) > 0).sum(axis=1).clip(upper=3)
+    picks = item_based_recommendations(spark, data, neighbours=neighbours, max_loss=1.0).toPandas()
+    assert set(due) == {0, 1, 2, 3}
+    assert picks.groupby("user_id").size().to_dict() == due[due > 0].to_dict()
+
+
 def test_hybrid_picks_are_exact_when_most_users_need_a_search(spark, data_dir):
     found = hybrid_recommendations(spark, data_dir, hits=5)
     assert_matches_sql(found, sql_statement(hybrid_recommendations), data_dir)
