@@ -11,6 +11,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, query
 from tests.support.tables import frame, given_rows, land
 from viewmill.catalog import sql_statement
 from viewmill.functions.embedding import digest_encoder, phrase_count_encoder
+from viewmill.plans.recommend import content
 from viewmill.plans.recommend.collaborative import item_based_recommendations
 from viewmill.plans.recommend.content import hybrid_recommendations
 from viewmill.plans.retrieval.chunk_index import sync_chunk_index
@@ -90,6 +91,23 @@ def test_hybrid_picks_are_exact_when_most_users_need_a_search(spark, data_dir):
     assert_matches_sql(found, sql_statement(hybrid_recommendations), data_dir)
 
 
+def test_hybrid_picks_seek_only_rivals_that_could_beat_a_hit(spark, tmp_path, monkeypatch):
+    searches, search = [], content.top_matches
+
+    def recorded(*sides, **options):
+        searches.append(search(*sides, **options))
+        return searches[-1]
+
+    monkeypatch.setattr(content, "top_matches", recorded)
+    # The descriptions are made up for the test. Only the last two are alike.
+    movies = [{"movie_id": title, "description": f"film word{min(title, 28)}"} for title in range(30)]
+    views = [{"movie_id": title} for title in range(10) for _ in range(60 - title)] + [{"user_id": 1, "movie_id": 28}]
+    data = land(tmp_path, users=[{"user_id": 1}], movies=movies, watch_events=[*views, {"movie_id": 29}])
+    picks = hybrid_recommendations(spark, data, hits=10).orderBy("pick_rank").collect()
+    assert [pick.movie_id for pick in picks] == [29, 0, 1, 2]
+    assert_same_rows(searches[0].where("query != document").select("query", "document"), [(28, 29), (29, 28)])
+
+
 def test_searches_keep_their_recall_in_many_cells(spark, store, data_dir):
     indexed_vector_search(spark, data_dir, store.root, vectors_per_cell=10)
     report = store.latest_report("vector_search")
