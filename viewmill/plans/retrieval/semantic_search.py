@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewmill.functions.columns import present
 from viewmill.functions.embedding import TextEncoder, encoded, phrase_count_encoder
+from viewmill.operators.cell_tree import tile_rows
 from viewmill.operators.frames import project, spread
 from viewmill.operators.joins import lookup
 from viewmill.operators.vector_index import VectorIndex
@@ -16,9 +17,6 @@ from viewmill.sources.warehouse import Table, Warehouse
 
 MAX_RESULTS = 100
 
-# The vectors of a sentence model are wide, so a tile of this many on each side is already plenty of work.
-_ROWS_PER_TASK = 2048
-
 
 def index_descriptions(
     movies: DataFrame, index: Table, encoder: TextEncoder = phrase_count_encoder, max_k: int = MAX_RESULTS
@@ -47,9 +45,9 @@ def search_descriptions(
     questions = requests.where(present("query_text")).select("query_text").distinct()
     vectors = materialize(questions.withColumn("vector", encoded("query_text", encoder))).where(present("vector"))
     asked = lookup(requests.select("request_id", "access_levels", "query_text"), vectors, "query_text", "inner")
-    hits = VectorIndex.load(_cells_of(index)).nearest(
-        materialize(asked), "request_id", "vector", k, scopes="access_levels", rows_per_task=_ROWS_PER_TASK
-    )
+    cells = VectorIndex.load(_cells_of(index))
+    size = tile_rows(index.spark, max(cells.members.count(), vectors.count()), cells.tree.root.shape[1])
+    hits = cells.nearest(materialize(asked), "request_id", "vector", k, scopes="access_levels", rows_per_task=size)
     similarity = F.round(1 - F.col("distance"), 9)
     return project(hits, "request_id", hit_rank="rank", movie_id="neighbour", similarity=similarity)
 
