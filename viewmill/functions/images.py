@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,13 +43,8 @@ def model_input(
     """
 
     @F.arrow_udf("array<double>")
-    def resample(images: pa.Array, moves: pa.Array) -> pa.Array:
-        settings = to_matrix(moves, 4)
-        levels = np.empty((len(images), side * side))
-        for start in range(0, len(images), _IMAGES_PER_SLICE):
-            part = slice(start, start + _IMAGES_PER_SLICE)
-            levels[part] = _sample(images[part], *_source_points(side, *settings[part].T[:, :, None]))
-        return from_matrix(((levels / 255 - 0.5) / 0.5).round(9))
+    def resample(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _resampled(batches, side)
 
     return resample(image, F.array(*[F.lit(value).cast("double") for value in (mirrored, degrees, shift_x, shift_y)]))
 
@@ -67,6 +64,15 @@ def texture(pixels: ColumnOrName, side: int, waves: int = 5) -> Column:
     return strengths(pixels)
 
 
+def _resampled(batches: Iterable[tuple[pa.Array, pa.Array]], side: int) -> Iterator[pa.Array]:
+    """Results leave a slice at a time, since those of a whole batch can be many times larger than its images."""
+    for images, moves in batches:
+        for start in range(0, len(images), _IMAGES_PER_SLICE):
+            part = slice(start, start + _IMAGES_PER_SLICE)
+            levels = _sample(images[part], *_source_points(side, *to_matrix(moves[part], 4).T[:, :, None]))
+            yield from_matrix(((levels / 255 - 0.5) / 0.5).round(9))
+
+
 def _source_points(
     side: int, mirrored: np.ndarray, degrees: np.ndarray, shift_x: np.ndarray, shift_y: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
