@@ -119,3 +119,14 @@ def test_a_busy_user_reaches_the_shuffle_as_one_row(keep_last, kept):
     packs, clock = keyed_state._packed([pa.record_batch(rows)], ["user"], ["at"], keep_last)
     assert packs.to_pydict() == {"user": [7, 8], "at": [times[:kept][::-1], [1]], "clock": [None, None]}
     assert clock.to_pylist() == [{"user": None, "at": None, "clock": 9001}]
+
+
+def test_users_who_share_a_state_row_are_notified_and_forgotten_one_by_one(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "STATE_GROUPS", 1)
+    days = list(busy_days(5))
+    for some in (days[:2], days[2:]):
+        data = land(tmp_path / "data", watch_events=[row for rows in some for row in rows])
+        sent = stream_break_notifications(spark, data, store.root, lateness_hours=6)
+    assert_same_rows(sent, list(notified_by_hand([row for rows in days for row in rows], 6 * HOUR)))
+    (state,) = spark.read.format("statestore").load(f"{store.root}/streams/break_notifications").collect()
+    assert {-1} <= set(state.value.groupState.user_id) <= {-1, 16, 17, 18, 19}
