@@ -19,3 +19,7 @@ def peak_megabytes(count, move):
 
 def test_the_memory_for_resizing_does_not_grow_with_the_batch():
     assert peak_megabytes(5000, [1.0, 0.0, 0.0, 0.0]) < 1.5 * peak_megabytes(500, [1.0, 0.0, 0.0, 0.0])
+
+
+def test_the_memory_for_distorting_stays_below_the_size_of_the_results():
+    assert peak_megabytes(5000, [1.0, 15.0, 0.12, -0.12]) < 5000 * 32 * 32 * 8 / 1e6
