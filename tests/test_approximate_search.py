@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.tables import given_dir, given_rows, land
-from viewmill.operators import hashed_neighbours
+from viewmill.operators import hashed_neighbours, probe_index
 from viewmill.operators.hashed_neighbours import similar_pairs
 from viewmill.operators.probe_index import ProbeIndex
 from viewmill.plans.retrieval.vector_search import vector_probe_tuning
@@ -99,3 +99,12 @@ def test_hashing_finds_most_pairs_and_all_copies_and_splits_a_crowded_bucket(spa
     assert len(exact & found.keys()) > 0.93 * len(exact) and result.recall >= 0.95
     assert all((copy, 0) in found for copy in range(2500, 3000))
     assert result.comparisons <= 200 * 2500 * result.tables
+
+
+@pytest.mark.parametrize("probes", [10, 12])
+def test_more_probed_cells_bring_no_more_hits_to_shuffle(spark, store, monkeypatch, probes):
+    shuffled, closest = [], probe_index.closest
+    monkeypatch.setattr(probe_index, "closest", lambda hits, k: shuffled.append(hits.count()) or closest(hits, k))
+    ProbeIndex.build(as_frame(spark, clustered(300, 1)), "id", "point", store.table("index"), cells=12)
+    ProbeIndex.load(store.table("index")).nearest(as_frame(spark, clustered(20, 2)), "id", "point", 4, probes)
+    assert shuffled == [20 * 4]

@@ -2,7 +2,8 @@
 
 Each cell is a Parquet partition. A query probes the cells of its nearest few centres and no others, and a search reads
 only the partitions that some query probes. With about as many cells as vectors per cell, a query's work grows with
-the square root of the catalogue. A full or a much-probed cell is spread over several tasks.
+the square root of the catalogue. Cells are searched in bundles, and a query travels once to a bundle however many of
+its cells it probes. A full or a much-probed bundle is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewmill.functions.arrow import from_matrix, to_matrix
 from viewmill.functions.columns import ColumnOrName
-from viewmill.operators.cell_tree import ROWS_PER_TASK, distance_slices
+from viewmill.operators.cell_tree import distance_slices, meet_by_cell, tile_rows
 from viewmill.operators.frames import project
 from viewmill.operators.joins import lookup
 from viewmill.operators.sampling import sample_rows
-from viewmill.operators.vector_index import ANY_REACH, closest, identity_of, visit_cells
+from viewmill.operators.vector_index import ANY_REACH, HIT_COLUMNS, closest, identity_of, tile_hits, visit_cells
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Table
 
@@ -31,6 +33,7 @@ MAX_TRAINING_VECTORS = 2**18
 
 _TRAINING_PER_CELL = 64
 _LLOYD_STEPS = 20
+_HITS_PER_STEP = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class ProbeIndex:
         probes: int,
         *,
         rounded: bool = False,
-        rows_per_task: int = ROWS_PER_TASK,
+        rows_per_task: int | None = None,
     ) -> DataFrame:
         """The `k` nearest members in each row's `probes` nearest cells, as (key, `neighbour`, `distance`, `rank`).
 
@@ -80,14 +83,29 @@ class ProbeIndex:
         """
         identity = identity_of(vector)
         distinct = project(rows, query=identity, vector=vector).distinct()
-        cells = _nearest_cells(rows.sparkSession, "vector", self.centres, probes)
-        routed = materialize(distinct.withColumn("cells", cells))
-        asked = project(routed, "query", "vector", cell=F.explode("cells"), reach=F.lit(ANY_REACH))
-        probed = self.members.where(F.col("cell").isin([row.cell for row in asked.select("cell").distinct().collect()]))
-        hits = visit_cells(asked, probed, k, "rounded_squared" if rounded else "squared", rows_per_task)
+        metric = "rounded_squared" if rounded else "squared"
+        size = rows_per_task or tile_rows(rows.sparkSession, int(self.sizes.sum()), self.centres.shape[-1])
+        if probes >= max(len(self.centres), 1):
+            asked = project(materialize(distinct), "*", cell=F.lit(0), reach=F.lit(ANY_REACH))
+            hits = visit_cells(asked, self.members.withColumn("cell", F.lit(0)), k, metric, size)
+        else:
+            hits = self._probe(distinct, k, probes, metric, size)
         answered = lookup(project(rows, key, query=identity), closest(hits, k), "query", "inner")
         return answered.select(key, "neighbour", "distance", "rank")
 
+    def _probe(self, queries: DataFrame, k: int, probes: int, metric: str, rows_per_task: int) -> DataFrame:
+        cells = _nearest_cells(queries.sparkSession, "vector", self.centres, probes)
+        routed = materialize(project(queries, "*", cells=cells, reach=F.lit(ANY_REACH)))
+        probed = [cell for (cell,) in routed.select(F.explode("cells")).distinct().collect()]
+        # Cells are uneven, so bundles are planned with room to spare.
+        bundles = int(1.25 * self.sizes[probed].sum() / rows_per_task) + 1
+        visits = routed.withColumn("cell", F.explode(F.array_distinct(F.transform("cells", lambda one: one % bundles))))
+        asked = visits.withColumn("cells", F.filter("cells", lambda one: one % bundles == F.col("cell")))
+        wanted = self.members.where(F.col("cell").isin(probed))
+        members = project(wanted, "neighbour", "vector", home="cell", cell=F.col("cell") % bundles)
+        meetings = meet_by_cell(asked, "query", members, "neighbour", rows_per_task)
+        return meetings.applyInArrow(lambda visitors, found: _bundle_hits(visitors, found, k, metric), HIT_COLUMNS)
+
     def scanned(self, vector: ColumnOrName, probes: int) -> Column:
         """How many members `nearest` compares with the vector."""
         sizes = self.sizes
@@ -99,6 +117,23 @@ class ProbeIndex:
         return members_of(_nearest_cells(self.members.sparkSession, vector, self.centres, probes))
 
 
+def _bundle_hits(queries: pa.Table, members: pa.Table, k: int, metric: str) -> pa.Table:
+    """Inside a task, each query's `k` best among the members whose `home` is one of its `cells`."""
+    best = tile_hits(queries[:0], members, k, metric)
+    if not (len(queries) and len(members)):
+        return best
+    cells, home = queries["cells"].combine_chunks(), members["home"].to_numpy()
+    asker, cell = pc.list_parent_indices(cells).to_numpy(), cells.flatten().to_numpy()
+    queries, homes = queries.drop_columns("cells").combine_chunks(), np.unique(home)
+    for some in np.array_split(homes, 1 + len(cell) * k // _HITS_PER_STEP):
+        found = [tile_hits(queries.take(asker[cell == one]), members.filter(home == one), k, metric) for one in some]
+        hits = pa.concat_tables([best, *found])
+        query = pc.index_in(hits["query"], queries["query"]).to_numpy()
+        order = np.lexsort((hits["neighbour"].to_numpy(), hits["distance"].to_numpy(), query))
+        best = hits.take(order[np.arange(len(order)) - query[order].searchsorted(query[order]) < k])
+    return best
+
+
 def _nearest_cells(spark: SparkSession, vector: ColumnOrName, centres: np.ndarray, count: int) -> Column:
     """Nearest first, and of equally near ones the first, so that more probes only ever add cells."""
     if count < 1:
