@@ -15,6 +15,8 @@ from viewmill.functions.text import UNICODE_SPACE
 # From the coarsest break to the finest.
 SEPARATORS = ("\n\n", "\n", ". ", " ")
 
+_CHARACTERS_PER_SLICE = 500_000
+
 # White space between a closing mark and a Latin capital, an accented Latin letter or a Cyrillic one.
 _SENTENCE_BREAK = re.compile(rf"(?<=[.!?])[{UNICODE_SPACE}]+(?=[A-Z\xc0-\U0000024f\U00000400-\U000004ff])")
 
@@ -83,8 +85,20 @@ def separated_chunks(text: ColumnOrName, max_characters: int, overlap_characters
 
 def _chunked(text: ColumnOrName, pack: Callable[[str], Iterator[str]]) -> Column:
     @F.arrow_udf("array<string>")
-    def chunks(texts: pa.Array) -> pa.Array:
-        stripped = ((chunk.strip(UNICODE_SPACE) for chunk in pack(whole or "")) for whole in texts.to_pylist())
-        return pa.array([list(filter(None, found)) for found in stripped], pa.list_(pa.string()))
+    def chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _chunk_slices(texts, pack)
 
     return chunks(text)
+
+
+def _chunk_slices(texts: pa.Array, pack: Callable[[str], Iterator[str]]) -> Iterator[pa.Array]:
+    """The chunks of a few whole texts at a time, so that a batch is never held as Python strings."""
+    found, characters = [], 0
+    for number, text in enumerate(texts, start=1):
+        stripped = (chunk.strip(UNICODE_SPACE) for chunk in pack(text.as_py() or ""))
+        found.append(list(filter(None, stripped)))
+        characters += sum(map(len, found[-1]))
+        if characters >= _CHARACTERS_PER_SLICE or number == len(texts):
+            yield pa.array(found, pa.list_(pa.string()))
+            found, characters = [], 0
