@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import NGram, StopWordsRemover
@@ -21,18 +22,21 @@ from viewmill.operators.joins import with_membership
 from viewmill.operators.learning import fit_model, fixed_layout, with_balanced_weight
 from viewmill.operators.ordering import with_position
 from viewmill.operators.sampling import sample_rows, stratified_split
+from viewmill.operators.sharded_softmax import fit_sharded_softmax
 from viewmill.operators.text_index import smoothed_idf, term_counts, weighted_to_unit_length, word_terms
 from viewmill.sources.raw import load
 from viewmill.sources.storage import materialize, stage
 from viewmill.sources.warehouse import Warehouse
 
-# The text model has a weight for every term that its training descriptions share, and is sent to every task. What
-# bounds its size is therefore the number of those descriptions.
-MAX_TRAINING_ROWS = 200_000
+# MLlib brings a gradient as large as the model to the driver in every iteration. A larger model is fitted in shards.
+_DRIVER_COEFFICIENTS = 750_000
 
 # The weight of half the squared coefficients against the summed log loss.
 PENALTY = 0.1
 
+_MAX_ITERATIONS = 50
+_TOLERANCE = 1e-4
+
 _LABELS = ("movie_id", "genre", "original_lang")
 
 
@@ -59,21 +63,33 @@ def fit_genres(train: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]
     labelled = with_balanced_weight(
         train.withColumn("label", map_values("genre", {genre: index for index, genre in enumerate(genres)}))
     )
+    if train.first().features.size * len(genres) <= _DRIVER_COEFFICIENTS:
+        score = _fit_small_model(labelled)
+    else:
+        model = fit_sharded_softmax(
+            labelled, keys, len(genres), penalty=PENALTY, max_iterations=_MAX_ITERATIONS, tolerance=_TOLERANCE
+        )
+        score = partial(model.transform, keys=keys)
+    confidence = F.array_max("probabilities")
+    return lambda rows: project(
+        score(rows),
+        *rows.drop("features").columns,
+        predicted_genre=F.get(F.lit(genres), (F.array_position("probabilities", confidence) - 1).cast("int")),
+        confidence=confidence,
+    )
+
+
+def _fit_small_model(labelled: DataFrame) -> Callable[[DataFrame], DataFrame]:
     estimator = LogisticRegression(
         family="multinomial",
-        regParam=PENALTY / train.count(),
+        regParam=PENALTY / labelled.count(),
         standardization=False,
         weightCol="weight",
-        maxIter=50,
-        tol=1e-4,
+        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
     )
     model = fit_model(estimator, labelled)
-    return lambda rows: project(
-        model.transform(rows),
-        *rows.drop("features").columns,
-        predicted_genre=F.get(F.lit(genres), F.col("prediction").cast("int")),
-        confidence=F.array_max(vector_to_array(F.col("probability"))),
-    )
+    return lambda rows: model.transform(rows).withColumn("probabilities", vector_to_array(F.col("probability")))
 
 
 def _tagged(titles: DataFrame) -> DataFrame:
@@ -126,12 +142,12 @@ def genre_text_tagger(
     data_dir: str,
     warehouse: str | None = None,
     *,
-    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    max_training_rows: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Tag every described title with a genre learned from English words, and report how far other languages lag.
 
-    The model learns from a random `max_training_rows` of the train rows, or from all if that is None.
+    The model learns from all train rows, unless `max_training_rows` asks for a random part of them.
     """
     described = load(spark, data_dir, "movies").where(F.col("description") != "").select(*_LABELS, "description")
     tagged = _tagged(_with_text_features(_with_split(described, seed, max_training_rows)))
