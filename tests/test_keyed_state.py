@@ -130,3 +130,20 @@ def test_users_who_share_a_state_row_are_notified_and_forgotten_one_by_one(spark
     assert_same_rows(sent, list(notified_by_hand([row for rows in days for row in rows], 6 * HOUR)))
     (state,) = spark.read.format("statestore").load(f"{store.root}/streams/break_notifications").collect()
     assert {-1} <= set(state.value.groupState.user_id) <= {-1, 16, 17, 18, 19}
+
+
+@pytest.mark.parametrize("keep_last", [None, 2])
+def test_many_users_reach_the_shuffle_as_a_row_per_group_and_stretch(monkeypatch, keep_last):
+    monkeypatch.setattr(keyed_state, "_ROWS_PER_STRETCH", 3000)
+    rows = [
+        {"user": at % 1000, "state_group": at % 2, "at": at, "no_id": at == 4998, "event_id": 2**60 + at, "clock": at}
+        for at in reversed(range(5000))
+    ]
+    layout = ["user"], keyed_state._ORDER, keep_last
+    bundles = pa.Table.from_batches(keyed_state._bundled(pa.Table.from_pylist(rows).to_batches(100), *layout))
+    assert bundles["state_group"].to_pylist() == [0, 1, None] * 2
+    assert bundles["clock"].drop_null().to_pylist() == [4999, 1999]
+    unpacked = keyed_state._unpacked([bundles.take([0, 3]).to_pandas()], *layout)
+    found = {user: (first[0], last[0], list(arrivals)) for (user,), first, last, arrivals in unpacked}
+    arrivals = [(at, None if at == 4998 else 2**60 + at) for at in range(5000)]
+    assert found == {user: (user, user + 4000, arrivals[user::1000][-(keep_last or 5) :]) for user in range(0, 1000, 2)}
