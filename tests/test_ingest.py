@@ -68,6 +68,42 @@ def test_reloading_a_day_does_not_look_at_the_others(spark, store):
     assert_same_rows(store.read("daily_watch_events").select("event_id"), [(1,), (20,)])
 
 
+def test_staged_rows_are_read_only_to_check_publish_and_total_them(spark, store, monkeypatch):
+    reads, publish = spark.sparkContext.accumulator(0), store.publish
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(store, "publish", lambda name, rows: publish(name, rows).where(counted()))
+    events = [view(day, day) for day in (1, 2, 4, 5)]
+    load_days(frame(spark, "watch_events", events), store).collect()
+    assert reads.value == 3 * len(events)
+
+
+def test_a_backfill_spans_blocked_days_and_clears_only_the_empty_ones_between(spark, store):
+    load_days(frame(spark, "watch_events", [view(day, day) for day in range(1, 7)]), store)
+    events = [view(None, 2, device=None), view(40, 4), view(50, 5), view(50, 5), view(60, 6, watch_started=None)]
+    assert_same_rows(
+        load_days(frame(spark, "watch_events", events), store),
+        [
+            (date(2025, 1, 2), "blocked", "event_id_null,device", 1, 0, 0, None, None, 0, 0, 0),
+            (date(2025, 1, 3), "empty", "", 0, 0, 0, None, None, 0, 0, 0),
+            (date(2025, 1, 4), "loaded", "", 1, 1, 1, 45.0, 0.0, 0, 1, 0),
+            (date(2025, 1, 5), "blocked", "event_id_repeated", 2, 0, 0, None, None, 0, 0, 0),
+        ],
+    )
+    assert_same_rows(store.read("daily_watch_events").select("event_id"), [(1,), (2,), (40,), (5,), (6,)])
+    failed_days = {"2025-01-02": "event_id_null,device", "2025-01-05": "event_id_repeated"}
+    assert store.latest_report("daily_load") == {"days": 4, "failed_days": failed_days}
+
+
+def test_an_extract_without_dated_rows_clears_only_the_days_asked_for(spark, store):
+    load_days(frame(spark, "watch_events", [view(day, day) for day in (1, 2)]), store)
+    undated = frame(spark, "watch_events", [view(3, 3, watch_started=None)])
+    assert load_days(undated, store).collect() == []
+    assert store.latest_report("daily_load") == {"days": 0, "failed_days": {}}
+    outcome = load_days(undated, store, (date(2025, 1, 2), date(2025, 1, 3)))
+    assert [day.status for day in outcome.collect()] == ["empty", "empty"]
+    assert_same_rows(store.read("daily_watch_events").select("event_id"), [(1,)])
+
+
 def test_volume_and_freshness_grades(spark):
     week = [3820, 3910, 3780, 4050, 3890, 3930, 3860]
     counts = [

@@ -67,17 +67,21 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
     in_range = F.col("event_date").between(*days) if days else present("event_date")
     staged = store.publish("staged_watch_events", dated.where(in_range))
 
-    verdicts = stage(_judge_days(staged, days))
-    good_days, blocked_days = (verdicts.where(F.col("status") == status) for status in ("loaded", "blocked"))
-    accepted = staged.join(good_days, "event_date", "left_semi").withColumns(
+    verdicts = stage(_judge_days(staged))
+    blocked = F.when(F.col("status") == "blocked", F.struct("event_date", "failed_checks"))
+    found = totals(verdicts, first=F.min("event_date"), last=F.max("event_date"), blocked=F.collect_list(blocked))
+    first, last = days or (found["first"], found["last"])
+    day_count = (last - first).days + 1 if first else 0
+
+    accepted = staged.join(verdicts.where(F.col("status") == "loaded"), "event_date", "left_semi").withColumns(
         {"session_bucket": session_bucket("watch_minutes"), "loaded_at": moment(datetime.now(UTC).replace(tzinfo=None))}
     )
     table = store.table("daily_watch_events")
     stored = project(small_frame(store.spark, zip(table.partitions()), "day string"), event_date=day_of("day"))
-    emptied = stored.join(verdicts.where(F.col("status") == "empty"), "event_date", "left_semi")
+    emptied = stored.where(F.col("event_date").between(first, last)).join(verdicts, "event_date", "left_anti")
     table.replace_partitions(accepted, "event_date", cleared=[row.event_date for row in emptied.collect()])
-    failures = {str(row.event_date): row.failed_checks for row in blocked_days.orderBy("event_date").collect()}
-    store.report("daily_load", {"days": verdicts.count(), "failed_days": failures})
+    failures = dict(sorted((str(day["event_date"]), day["failed_checks"]) for day in found["blocked"]))
+    store.report("daily_load", {"days": day_count, "failed_days": failures})
 
     counts = {f"{name}_sessions": F.count_if(F.col("session_bucket") == name) for name in ("short", "medium", "long")}
     loaded = summarise(
@@ -89,18 +93,29 @@ def load_days(events: DataFrame, store: Warehouse, days: tuple[date, date] | Non
         completion_pct=percent(F.count_if("completed"), F.count("*")),
         **counts,
     )
-    return verdicts.join(loaded, "event_date", "left").fillna(0, ["loaded_rows", "unique_users", *counts])
+    every_day = _with_empty_days(verdicts, first, day_count)
+    return every_day.join(loaded, "event_date", "left").fillna(0, ["loaded_rows", "unique_users", *counts])
 
 
-def _judge_days(staged: DataFrame, days: tuple[date, date] | None) -> DataFrame:
-    """Status, failed checks and row count of each calendar day, also of those without rows."""
-    first, last = days or totals(staged, first=F.min("event_date"), last=F.max("event_date")).values()
-    offsets = staged.sparkSession.range((last - first).days + 1 if first else 0)
-    calendar = project(offsets, event_date=F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")))
+def _judge_days(staged: DataFrame) -> DataFrame:
+    """Status, failed checks and row count of each day that has rows."""
     return project(
-        calendar.join(failures_by_group(staged, DAILY_CHECKS, ["event_date"]), "event_date", "left"),
+        failures_by_group(staged, DAILY_CHECKS, ["event_date"]),
         "event_date",
-        status=first_label({"empty": F.col("total_rows").isNull(), "blocked": F.size("failed") > 0}, "loaded"),
+        status=first_label({"blocked": F.size("failed") > 0}, "loaded"),
         failed_checks=F.concat_ws(",", "failed"),
-        extracted_rows=or_else("total_rows", 0),
+        extracted_rows="total_rows",
+    )
+
+
+def _with_empty_days(verdicts: DataFrame, first: date | None, day_count: int) -> DataFrame:
+    """The verdict of each calendar day from `first` on, also of those without rows."""
+    offsets = verdicts.sparkSession.range(day_count)
+    calendar = project(offsets, event_date=F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")))
+    return project(
+        calendar.join(verdicts, "event_date", "left"),
+        "event_date",
+        status=or_else("status", "empty"),
+        failed_checks=or_else("failed_checks", ""),
+        extracted_rows=or_else("extracted_rows", 0),
     )
