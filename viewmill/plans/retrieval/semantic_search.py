catalog_semantic_search: count copies of a vector by hash

Symptom: Indexing and searching 30,000 titles, 24 MB of input, wrote and read 57.8 MB of shuffle.
Evidence: To drop surplus copies of a vector, building the cells sorted and shuffled every title by all its 384 numbers. Those two stages moved 11.3 MB and used 21 of the 42 CPU seconds.
Fix: Count hashes of the vectors first, and rank only the vectors whose hash occurs too often. The index keeps exactly the same members.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 876 -> 849 s, shuffle 1.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 11556 -> 7649 s, shuffle 27.33 -> 18.75 GB, spill 15.58 -> 9.64 GB, read 1.40 -> 1.53 GB, longest task 74 -> 48 s, peak JVM execution memory of a task 2366 -> 1829 MB; with hot keys, at 1 GB of input CPU 1056 -> 642 s, shuffle 1.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -31,7 +31,9 @@ def index_descriptions(
     changed = materialize(offered.join(index.read(like=offered), ["movie_id", "revision"], "left_anti"))
     vectors = materialize(changed.withColumn("vector", encoded("description", encoder)).drop("description"))
     index.replace_keys(changed.select("movie_id"), vectors.where(present("vector")))
-    VectorIndex.build(index.read(), "movie_id", "vector", "cosine", max_k, scope="access_level").save(_cells_of(index))
+    stored = index.read()
+    cells = VectorIndex.build(stored, "movie_id", "vector", "cosine", max_k, scope="access_level", long_vectors=True)
+    cells.save(_cells_of(index))
 
 
 def _cells_of(index: Table) -> Table:
