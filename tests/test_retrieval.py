@@ -11,6 +11,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, query
 from tests.support.tables import frame, given_rows, land
 from viewmill.catalog import sql_statement
 from viewmill.functions.embedding import digest_encoder, phrase_count_encoder
+from viewmill.operators import vector_index
+from viewmill.operators.vector_index import visit_cells
 from viewmill.plans.recommend import content
 from viewmill.plans.recommend.collaborative import item_based_recommendations
 from viewmill.plans.recommend.content import hybrid_recommendations
@@ -139,6 +141,35 @@ def test_a_whole_text_encoder_sees_each_new_text_once_and_unchanged(spark, store
     assert chunks.first().embedding == phrase_count_encoder(["Owls hunt"])[0].tolist()
 
 
+def test_a_question_is_searched_once_per_level_whoever_asks_it(spark, store, monkeypatch):
+    # The descriptions and questions are made up for the test.
+    titles = [(1, "owls", "open"), (2, "owls", "staff"), (3, "cats", "open"), (4, "cats", "staff"), (5, "owls", None)]
+    asked = [
+        (1, "owls", ["open"]),
+        (2, "owls", ["staff", "open", None, "staff"]),
+        (3, "owls", ["staff"]),
+        (3, "owls", ["staff"]),
+        (3, "cats", ["open"]),
+        (None, "owls", ["open"]),
+        *[(4, "owls", levels) for levels in (None, [], [None])],
+        *[(5, text, ["open"]) for text in (None, "", " ")],
+    ]
+    index, searched = store.table("vectors"), []
+    index_descriptions(small_frame(spark, titles, "movie_id bigint, description string, access_level string"), index)
+    requests = small_frame(spark, asked, "request_id bigint, query_text string, access_levels array<string>")
+    assert search_descriptions(requests.limit(0), index).collect() == []
+    monkeypatch.setattr(
+        vector_index, "visit_cells", lambda rows, *rest: searched.append(rows.count()) or visit_cells(rows, *rest)
+    )
+    assert_same_rows(
+        search_descriptions(requests, index, k=2),
+        [(1, 1, 1, 1.0), (1, 2, 3, 0.0), (2, 1, 1, 1.0), (2, 2, 2, 1.0), (None, 1, 1, 1.0), (None, 2, 3, 0.0)]
+        + [(3, 1, 2, 1.0), (3, 2, 4, 0.0)] * 2
+        + [(3, 1, 3, 1.0), (3, 2, 1, 0.0)],
+    )
+    assert searched == [3]
+
+
 @pytest.mark.job("rating_latent_factors")
 def test_taste_factors_are_the_leading_singular_vectors(run, data_dir):
     stars = matrix(

catalog_semantic_search: search a question once per access level

Symptom: Bringing questions and titles together made 27.3 of the 46.7 MB of shuffle.
Evidence: A question was searched again for every combination of access levels among its callers. 34,050 question rows went to the tiles, in two batches, so most titles were sent twice. Requests without a question were shuffled too.
Fix: Drop requests without a question first, search each question once in every level that its callers have, and pick each caller's best from the hits of their own levels. Vectors are no longer joined to requests.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 876 -> 849 s, shuffle 1.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 11556 -> 7649 s, shuffle 27.33 -> 18.75 GB, spill 15.58 -> 9.64 GB, read 1.40 -> 1.53 GB, longest task 74 -> 48 s, peak JVM execution memory of a task 2366 -> 1829 MB; with hot keys, at 1 GB of input CPU 1056 -> 642 s, shuffle 1.45 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewmill.functions.columns import present
+from viewmill.functions.columns import known_elements, present
 from viewmill.functions.embedding import TextEncoder, encoded, phrase_count_encoder
 from viewmill.operators.cell_tree import tile_rows
-from viewmill.operators.frames import project, spread
+from viewmill.operators.frames import project, spread, summarise
 from viewmill.operators.joins import lookup
-from viewmill.operators.vector_index import VectorIndex
+from viewmill.operators.ordering import top_per_group
+from viewmill.operators.vector_index import VectorIndex, identity_of
 from viewmill.sources.raw import load_many
 from viewmill.sources.storage import materialize
 from viewmill.sources.warehouse import Table, Warehouse
@@ -43,13 +44,27 @@ def _cells_of(index: Table) -> Table:
 def search_descriptions(
     requests: DataFrame, index: Table, encoder: TextEncoder = phrase_count_encoder, k: int = 3
 ) -> DataFrame:
-    """The `k` indexed titles of highest cosine that each question's caller may see. A question is encoded once."""
-    questions = requests.where(present("query_text")).select("query_text").distinct()
+    """The `k` indexed titles of highest cosine that each question's caller may see.
+
+    A question is encoded once, and searched once in each access level of its callers. A caller gets the best of the
+    hits in their own levels, so no vector is joined to a request.
+    """
+    levels = F.array_sort(F.array_distinct(known_elements("access_levels")))
+    callers = materialize(project(requests.where(present("query_text")), "request_id", "query_text", levels=levels))
+    grants = project(callers, "query_text", "levels", level=F.explode_outer("levels"))
+    questions = summarise(grants, "query_text", levels=F.collect_set("level"))
     vectors = materialize(questions.withColumn("vector", encoded("query_text", encoder))).where(present("vector"))
-    asked = lookup(requests.select("request_id", "access_levels", "query_text"), vectors, "query_text", "inner")
+
+    search = identity_of("query_text", "level")
+    asked = vectors.withColumn("level", F.explode("levels")).withColumn("search", search)
     cells = VectorIndex.load(_cells_of(index))
     size = tile_rows(index.spark, max(cells.members.count(), vectors.count()), cells.tree.root.shape[1])
-    hits = cells.nearest(materialize(asked), "request_id", "vector", k, scopes="access_levels", rows_per_task=size)
+    found = cells.nearest(asked, "search", "vector", k, scopes=F.array("level"), rows_per_task=size, by_key=True)
+
+    wanted = project(grants.distinct(), "query_text", "levels", search=search)
+    visible = lookup(wanted, found.drop("rank"), "search", "inner")
+    best = top_per_group(visible, ["query_text", "levels"], ["distance", "neighbour"], k, "rank")
+    hits = lookup(callers, best, ["query_text", "levels"], "inner")
     similarity = F.round(1 - F.col("distance"), 9)
     return project(hits, "request_id", hit_rank="rank", movie_id="neighbour", similarity=similarity)
 
